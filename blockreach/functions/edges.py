@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockreach.functions.geometry import BOX_FIELDS, is_closed_sql, ring_steps_sql, sum_sql
+from blockreach.functions.geometry import BOX_FIELDS, is_closed_sql, ring_steps_sql
 from blockreach.functions.sqltext import double, let, struct
 
 RUN_EDGES = 12
@@ -108,10 +108,11 @@ def reach_paths(distance: float, geometry: str = "geometry") -> Column:
     """
     step, box = double(distance), f"{geometry}.bbox"
     chains = f"transform({geometry}.parts, part -> {chain_sql(geometry, 'part')})"
-    xs, ys = (f"transform(sequence(ceil({box}.{k}min / {step}), floor({box}.{k}max / {step})), n -> n * {step})" for k in "xy")
+    multiples = (f"sequence(ceil({box}.{k}min / {step}), floor({box}.{k}max / {step}))" for k in "xy")
+    xs, ys = (f"transform({numbers}, n -> n * {step})" for numbers in multiples)
     left_of = "({b}[0] - {a}[0]) * (y - {a}[1]) > ({b}[1] - {a}[1]) * (x - {a}[0])"
-    crossing = f"if(({{a}}[1] > y) != ({{b}}[1] > y) AND ({left_of}) = ({{b}}[1] > y), 1, 0)"
-    crossings = sum_sql(f"{geometry}.parts", "ring", sum_sql(ring_steps_sql("ring", crossing), "hit", "hit"))
+    crosses = ring_steps_sql("ring", f"({{a}}[1] > y) != ({{b}}[1] > y) AND ({left_of}) = ({{b}}[1] > y)")
+    crossings = f"size(array_remove(flatten(transform({geometry}.parts, ring -> {crosses})), false))"
     row = f"transform(filter({xs}, x -> {crossings} % 2 = 1), x -> array(array(x, y), array(x, y)))"
     is_wide = f"{geometry}.kind = 'polygon' AND least({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) > 1.9 * {step}"
     return F.expr(

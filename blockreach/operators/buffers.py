@@ -6,23 +6,22 @@ them: the distance joins are exact and cheaper.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import evaluated, on_batches
 from blockreach.functions.edges import reach_paths
 from blockreach.functions.geometry import PARTS_TYPE
 from blockreach.functions.projection import METRES
-from blockreach.functions.sqltext import double
 from blockreach.kernels import disks
+from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
 from blockreach.operators.skew import bundle
 from blockreach.session import checkpoint, spread
 
-_POLYGON = f"struct<parts: {PARTS_TYPE}, bbox: struct<xmin: double, ymin: double, xmax: double, ymax: double>, area: double>"
+_BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
+_POLYGON = f"struct<parts: {PARTS_TYPE}, bbox: {_BOX}, area: double>"
 _POINTS = "array<struct<x: double, y: double>>"
 _ARCS = "array<struct<x: double, y: double, start: double, sweep: double, head: bigint, tail: bigint>>"
 _TILE_IN_DISTANCES = 12
@@ -33,8 +32,10 @@ def buffer(layer: DataFrame, distance: float, area: str | None = None) -> DataFr
 
     An unusable shape gets a null geometry. ``area`` names a column for the polygon's area.
     """
-    polygon = _disk_step(disks.buffer_paths, _POLYGON, distance)(reach_paths(distance))
-    return _as_layer(reproject(layer).withColumn("_polygon", polygon), area)
+    _require_positive(distance)
+    paths = reproject(layer).withColumn("_paths", evaluated(reach_paths(distance)))
+    polygon = on_batches(disks.buffer_paths, _POLYGON, "_paths", distance=distance)
+    return _as_layer(paths.withColumn("_polygon", polygon).drop("_paths"), area)
 
 
 def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | None = None) -> DataFrame:
@@ -43,40 +44,35 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
     Disks are set along all shapes, thinned cell by cell and reduced to their uncovered arcs tile by tile.
     Only the arcs of the finished outline are gathered by group, however many shapes the group has.
     """
-    find_arcs, join_arcs = _disk_step(disks.outline_arcs, _ARCS, distance), _disk_step(disks.join_arcs, _POLYGON, distance)
+    _require_positive(distance)
     edges = path_segments(reproject(layer).select(by, reach_paths(distance).alias("paths")), "paths")
-    lattice = double(disks.LATTICE * distance)
-    snapped = [F.expr(f"rint({k}1 / {lattice}) * {lattice} AS {k}") for k in "xy"]
+    lattice = disks.LATTICE * distance
+    snapped = [(F.rint(F.col(f"{k}1") / lattice) * lattice).alias(k) for k in "xy"]
     centres = outer_centres(cut_segments(edges, disks.SPACING * distance).select(by, *snapped), distance, (by,))
 
-    tile, halo = double(_TILE_IN_DISTANCES * distance), double(2 * disks.INFLATION * distance)
+    size, tile = _TILE_IN_DISTANCES * distance, (by, "tile_x", "tile_y")
+    tiles = spread(with_halo_tiles(centres, size, 2 * disks.INFLATION * distance), *tile).groupBy(*tile)
+    tiles = tiles.agg(F.collect_list(F.struct("x", "y")).alias("centres"))
+    arcs = tiles.withColumn("arc", F.explode(on_batches(disks.outline_arcs, _ARCS, "centres", distance=distance)))
     for k in "xy":
-        centres = centres.selectExpr("*", f"explode(sequence(floor(({k} - {halo}) / {tile}), floor(({k} + {halo}) / {tile}))) AS tile_{k}")
-    tiles = spread(centres, by, "tile_x", "tile_y").groupBy(by, "tile_x", "tile_y")
-    arcs = tiles.agg(F.collect_list(F.struct("x", "y")).alias("centres")).withColumn("arc", F.explode(find_arcs("centres")))
-    own_arcs = arcs.where(f"floor(arc.x / {tile}) = tile_x AND floor(arc.y / {tile}) = tile_y")
-    outlines = own_arcs.groupBy(by).agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
-    return _as_layer(outlines.select(by, join_arcs("arcs").alias("_polygon")), area)
+        arcs = arcs.where(F.floor(F.col("arc")[k] / size) == F.col(f"tile_{k}"))
+    outlines = arcs.groupBy(by).agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
+    polygon = on_batches(disks.join_arcs, _POLYGON, "arcs", distance=distance)
+    return _as_layer(outlines.select(by, polygon.alias("_polygon")), area)
 
 
 def outer_centres(points: DataFrame, distance: float, by: tuple[str, ...] = ()) -> DataFrame:
     """Few of the points ``x``, ``y``, whose disks cover exactly the same ground as those of all of them."""
-    cell = disks.CELL * distance
-    placed = points.select(*by, "x", "y").distinct()
-    placed = checkpoint(placed.withColumns({f"cell_{k}": F.floor(F.col(k) / cell) for k in "xy"}))
-    cells = spread(bundle(placed, [*by, "cell_x", "cell_y"], F.struct("x", "y")), "cell_x", "cell_y", "piece")
-    return cells.select(*by, F.inline(_disk_step(disks.outer_centres, _POINTS, distance)("items")))
+    cell = {f"cell_{k}": F.floor(F.col(k) / (disks.CELL * distance)) for k in "xy"}
+    placed = checkpoint(points.select(*by, "x", "y").distinct()).withColumns(cell)
+    cells = spread(bundle(placed, [*by, *cell], F.struct("x", "y")), *cell, "piece")
+    return cells.select(*by, F.inline(on_batches(disks.outer_centres, _POINTS, "items", distance=distance)))
 
 
-def _disk_step(kernel: Callable[[pa.Array, float], pa.Array], result_type: str, distance: float) -> Callable[..., Column]:
+def _require_positive(distance: float) -> None:
     if not 0 < distance < float("inf"):
         raise ValueError(f"the buffer distance must be finite and positive, got {distance}")
 
-    def step(batch: pa.Array) -> pa.Array:
-        return kernel(batch, distance)
-
-    return F.arrow_udf(step, result_type)
-
 
 def _as_layer(df: DataFrame, area: str | None) -> DataFrame:
     geometry = F.expr("if(_polygon IS NULL, NULL, struct('polygon' AS kind, _polygon.parts, _polygon.bbox))")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import edges
+from blockreach.functions.batches import on_batches
 from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
 from blockreach.kernels import segments as kernel
@@ -85,8 +85,4 @@ def _weight_within(sites: DataFrame, key: str, segments: DataFrame, distance: fl
     return pairs.select(key, F.when(on_rim, cut).otherwise(F.col("total")).alias("amount")).groupBy(key).agg(F.sum("amount").alias("amount"))
 
 
-def _weight_in_reach(paths: Column, segments: Column, distance: float) -> Column:
-    def measure(path_lists: pa.Array, segment_lists: pa.Array) -> pa.Array:
-        return kernel.weight_in_reach(path_lists, segment_lists, distance)
-
-    return F.arrow_udf(measure, "double")(paths, segments)
+def _weight_in_reach(paths: Column, segments: Column, distance: float) -> Column:    return on_batches(kernel.weight_in_reach, "double", paths, segments, distance=distance)

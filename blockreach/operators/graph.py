@@ -8,17 +8,18 @@ from __future__ import annotations
 import functools
 import itertools
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.sqltext import double
+from blockreach.functions.batches import on_batches
 from blockreach.kernels import graphs
+from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.skew import bundle, lookup
 from blockreach.session import checkpoint
 
 _STEPS_PER_TILE = 250_000
 _TILE_IN_LIMITS = 5
+_DISTANCES = "array<struct<node: bigint, distance: double>>"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,21 +64,15 @@ def shortest_distances(steps: DataFrame, seeds: DataFrame, limit: float, steps_p
     tile widened by the limit, and one pass over such tiles is exact. Only if a crowded tile had to be split are
     passes repeated, until no distance falls.
     """
-
-    def relax(batch: pa.Array) -> pa.Array:
-        return graphs.relax(batch, limit)
-
-    tile, reach = double(_TILE_IN_LIMITS * limit), double(limit)
     steps = checkpoint(steps.where(F.col("length") <= limit))
     best = seeds.where(F.col("distance") <= limit).groupBy("node").agg(F.min("distance").alias("distance"))
     best = checkpoint(best)
     while True:
         known = steps.join(best.selectExpr("node AS source", "distance AS known"), "source", "left")
-        for k in "xy":
-            known = known.selectExpr("*", f"explode(sequence(floor(({k} - {reach}) / {tile}), floor(({k} + {reach}) / {tile}))) AS tile_{k}")
+        known = with_halo_tiles(known, _TILE_IN_LIMITS * limit, limit)
         step = F.struct("source", "target", "length", F.coalesce("known", F.lit(float("inf"))).alias("known"))
         tiles = bundle(known, ["tile_x", "tile_y"], step, size=steps_per_tile)
-        found = tiles.select("piece", F.inline_outer(F.arrow_udf(relax, "array<struct<node: bigint, distance: double>>")("items")))
+        found = tiles.select("piece", F.inline_outer(on_batches(graphs.relax, _DISTANCES, "items", limit=limit)))
         merged = found.unionByName(best.selectExpr("*", "distance AS before"), allowMissingColumns=True)
         merged = checkpoint(merged.groupBy("node").agg(*[F.min(name).alias(name) for name in ("distance", "before")], F.max("piece").alias("piece")))
         best = merged.where("node IS NOT NULL").select("node", "distance")

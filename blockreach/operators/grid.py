@@ -69,6 +69,14 @@ def flatten_box(df: DataFrame, prefix: str) -> DataFrame:
     return df.selectExpr("*", *[f"bbox.{k} AS {prefix}{k}" for k in BOX_FIELDS]).drop("bbox")
 
 
+def with_halo_tiles(points: DataFrame, size: float, halo: float) -> DataFrame:
+    """Copy each row with ``x`` and ``y`` to every square tile that it is in or near, as ``tile_x`` and ``tile_y``."""
+    for k in "xy":
+        first, last = (F.floor((F.col(k) + shift) / size) for shift in (-halo, halo))
+        points = points.withColumn(f"tile_{k}", F.explode(F.sequence(first, last)))
+    return points
+
+
 def _with_level(df: DataFrame, prefix: str, margin: float, cell: float) -> DataFrame:
     widest = f"greatest({prefix}xmax - {prefix}xmin, {prefix}ymax - {prefix}ymin)"
     spanned = flatten_box(df, prefix).selectExpr("*", f"({widest} + {double(2 * margin)}) / {double(cell)} AS {prefix}span")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
+from blockreach.functions.batches import on_batches
 from blockreach.functions.documents import to_document
 from blockreach.functions.projection import DEGREES, METRES, project_parts_sql
 from blockreach.kernels import mvt
@@ -47,13 +47,6 @@ def vector_tiles(
     their size does not grow with the data. Every feature has its number of ``rows`` and the means of ``measures``,
     and a polygon also its ``label``. A tile with very many features comes as several, numbered by ``piece``.
     """
-
-    def draw(parts: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> pa.Array:
-        return mvt.draw_polygons(parts, zoom, tile_x, tile_y)
-
-    def pack(features: pa.Array) -> pa.Array:
-        return mvt.pack_tiles(features, name)
-
     totals = {"rows": F.count("*")}
     for measure in measures:
         totals |= {f"sum_{measure}": F.sum(measure), f"count_{measure}": F.count(measure)}
@@ -67,7 +60,7 @@ def vector_tiles(
     squares = _squares(shapes, list(totals), overview_zooms)
     features = _details(shapes, detail_zooms).unionByName(squares, allowMissingColumns=True)
     means = [F.round(F.try_divide(f"sum_{measure}", f"count_{measure}"), 2).alias(measure) for measure in measures]
-    drawing = F.arrow_udf(draw, "binary")("parts", *_TILE).alias("drawing")
+    drawing = on_batches(mvt.draw_polygons, "binary", "parts", *_TILE).alias("drawing")
     features = checkpoint(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
     feature = F.struct("drawing", label, "rows", *measures)
     tiles = bundle(features, _TILE, feature, F.sum("rows").alias("rows"), size=_FEATURES_PER_TILE)
@@ -76,7 +69,7 @@ def vector_tiles(
         F.col("piece").cast("int"),
         F.array_size("items").alias("features"),
         "rows",
-        F.arrow_udf(pack, "binary")(F.sort_array("items")).alias("tile"),
+        on_batches(mvt.pack_tiles, "binary", F.sort_array("items"), layer=name).alias("tile"),
     )
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import edges
 from blockreach.functions import geometry as geo
+from blockreach.functions.batches import evaluated, on_batches
 from blockreach.functions.projection import METRES
 from blockreach.functions.sqltext import double, let, struct
 from blockreach.kernels import rings, shortcuts, trapezoids
@@ -20,11 +20,7 @@ from blockreach.session import checkpoint, spread
 
 def ground_area(parts: Column) -> Column:
     """The area inside rings by the even-odd rule, however they cross or nest; 0 for null."""
-
-    def measure(batch: pa.Array) -> pa.Array:
-        return trapezoids.ground_area(batch)
-
-    return F.arrow_udf(measure, "double")(parts)
+    return on_batches(trapezoids.ground_area, "double", parts)
 
 
 def find_faults(layer: DataFrame) -> DataFrame:
@@ -75,13 +71,9 @@ def repair(layer: DataFrame) -> DataFrame:
         y="(geometry.bbox.ymin + geometry.bbox.ymax) / 2",
         steps=f"transform(slice(ring, 2, size(ring)), (v, i) -> {step})",
     )
-
-    def clean(batch: pa.Array) -> pa.Array:
-        return rings.clean_rings(batch)
-
     layer = reproject(layer).withColumn("_rings", geo.closed_rings())
-    layer = layer.withColumn("_tidy", F.expr(f"if(size(_rings) = 1, {tidy}, NULL)"))
-    rebuilt = F.arrow_udf(clean, geo.PARTS_TYPE)(F.when(F.col("_tidy").isNull(), F.col("_rings")))
+    layer = layer.withColumn("_tidy", evaluated(F.expr(f"if(size(_rings) = 1, {tidy}, NULL)")))
+    rebuilt = on_batches(rings.clean_rings, geo.PARTS_TYPE, F.when(F.col("_tidy").isNull(), F.col("_rings")))
     layer = layer.withColumn("_rings", F.coalesce("_tidy", rebuilt, F.array().cast(geo.PARTS_TYPE)))
     return with_geometry(layer, geo.shape("'polygon'", "_rings", None), METRES).drop("_rings", "_tidy")
 
@@ -93,11 +85,9 @@ def simplify(layer: DataFrame, tolerance: float) -> DataFrame:
     """
     if not tolerance > 0:
         raise ValueError(f"the tolerance must be positive, got {tolerance}")
-
-    def thin(batch: pa.Array) -> pa.Array:
-        return shortcuts.simplify_rings(batch, tolerance)
-
-    layer = reproject(layer).withColumn("_rings", F.arrow_udf(thin, geo.PARTS_TYPE)(geo.closed_rings()))
+    layer = reproject(layer).withColumn("_rings", evaluated(geo.closed_rings()))
+    thinned = on_batches(shortcuts.simplify_rings, geo.PARTS_TYPE, "_rings", tolerance=tolerance)
+    layer = layer.withColumn("_rings", thinned)
     return with_geometry(layer, geo.shape("'polygon'", "_rings", None), METRES).drop("_rings")
 
 

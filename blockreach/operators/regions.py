@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import on_batches
 from blockreach.kernels import regions as kernel
 from blockreach.operators.graph import summarise_components
 from blockreach.operators.neighbourhoods import STREET_M, BlockNetwork
@@ -18,6 +18,7 @@ from blockreach.session import checkpoint, spread
 # first, then whole regions, and the shifted last pass mends what tile borders cut off.
 _PASSES = ((4_000.0, 0.0, 0.2, False), (20_000.0, 0.3, 1.0, False), (20_000.0, 0.8, 1.0, True))
 _SCORES = ("first", "second")
+_MOVES = "array<struct<region: bigint, into: bigint>>"
 
 
 def access_regions(
@@ -69,17 +70,13 @@ def _merge_in_tiles(
     areas: DataFrame, links: DataFrame, tile: float, shift: float, target: float, absorb: bool
 ) -> DataFrame:
     """Each merged ``region`` and the one it goes ``into``. Only links within one piece of a tile are looked at."""
-
-    def merge(batch: pa.Array) -> pa.Array:
-        return kernel.merge_areas(batch, target, absorb)
-
     tiled = areas.withColumn("tile", F.struct(*[F.floor(F.col(k) / tile + shift).alias(k) for k in "xy"]))
     tiled = scatter(tiled, hot_keys(tiled.groupBy("tile").count(), ROWS_PER_PIECE), ["tile"], ["region"], "piece")
     for side in "ab":
         links = links.join(tiled.toDF(*[f"{side}_{name}" for name in tiled.columns]), f"{side}_region")
     link = F.struct(*[f"{side}_{name}" for side in "ab" for name in kernel.AREA_FIELDS])
     inner = spread(links.where("a_tile = b_tile AND a_piece = b_piece"), "a_tile", "a_piece")
-    merged = F.arrow_udf(merge, "array<struct<region: bigint, into: bigint>>")("links")
+    merged = on_batches(kernel.merge_areas, _MOVES, "links", target=target, absorb=absorb)
     return inner.groupBy("a_tile", "a_piece").agg(F.collect_list(link).alias("links")).select(F.inline(merged))
 
 

@@ -5,10 +5,10 @@ A stretch of line weighs its length. A thin horizontal strip of ground is its mi
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import on_batches
 from blockreach.functions.geometry import usable_parts
 from blockreach.functions.sqltext import double
 from blockreach.kernels import trapezoids as kernel
@@ -50,11 +50,7 @@ def line_segments(lines: DataFrame, longest: float) -> DataFrame:
 
 def with_trapezoids(polygons: DataFrame) -> DataFrame:
     """Add ``trapezoids``: the ground of each polygon by the even-odd rule, in pieces with level tops and bottoms."""
-
-    def cut(rings: pa.Array) -> pa.Array:
-        return kernel.trapezoids(rings)
-
-    return reproject(polygons).withColumn("trapezoids", F.arrow_udf(cut, _TRAPEZOIDS)(usable_parts()))
+    return reproject(polygons).withColumn("trapezoids", on_batches(kernel.trapezoids, _TRAPEZOIDS, usable_parts()))
 
 
 def side_at_sql(side: str, y: str) -> str:

@@ -96,7 +96,7 @@ def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) ->
     ``pairs`` has the outlines and flattened boxes of both sides, under the prefixes ``a_`` and ``b_``.
     """
     bounded = pairs.selectExpr("*", f"least({squared_limit}, {edges.box_reach_sql('a_', 'b_')}) AS _bound")
-    unfolded = _edge_pairs(bounded, "false").withColumn("_limit", F.expr(squared_limit))
+    unfolded = _edge_pairs(bounded).withColumn("_limit", F.expr(squared_limit))
     folded = unfolded.groupBy(*keys).agg(F.max("_limit").alias("_limit"), *_contact_aggregates())
     steps = double(1 / RESOLUTION_M)
     distance = F.expr(f"rint(sqrt({_SQUARED_DISTANCE}) * {steps}) / {steps} AS distance_m")
@@ -148,7 +148,7 @@ def _matches(
     # Edges matter only up to the largest radius that the boxes leave in doubt.
     in_doubt = " ".join(f"WHEN _reach > {limit} THEN {limit}" for limit in reversed(limits))
     pairs = pairs.selectExpr("*", f"CASE {in_doubt} ELSE -1D END AS _bound", f"{band('_reach')} AS band")
-    unfolded = _edge_pairs(pairs.selectExpr("*", "_gap > _bound AS _settled"), "_settled")
+    unfolded = _edge_pairs(pairs.selectExpr("*", "_gap > _bound AS _settled"), "_settled", f"band < {len(radii)}")
 
     identity = [F.expr("if(_settled, -1L, b_row) AS _pair")]
     identity += [F.when(~F.col("_settled"), F.col(name)) for name in attribute_columns(left) if name not in by]
@@ -163,18 +163,19 @@ def _once(folded: DataFrame, amount: str) -> Column:
     return F.expr(f"{quoted(amount)} {divided_by} if(_pair < 0, 1L, _rows)").alias(amount)
 
 
-def _edge_pairs(pairs: DataFrame, settled: str) -> DataFrame:
+def _edge_pairs(pairs: DataFrame, settled: str = "false", certain: str = "false") -> DataFrame:
     """Unfold pairs into edges ``e_`` of the left and ``f_`` of the right shape; a settled pair stays one row.
 
     Two runs are needed if they lie within ``_bound``, or if the ray that tests one for lying inside the
-    other's shape may cross the other.
+    other's shape may cross the other. A pair that is ``certain`` to match keeps its first runs in any case.
     """
     pairs = pairs.selectExpr("*", f"{edges.box_gap_sql('a_', 'b_')} = 0 AS _overlap")
     for side, run in (("b_", "_q"), ("a_", "_p")):
         pairs = pairs.selectExpr("*", f"explode_outer(if({settled}, NULL, {side}runs)) AS {run}")
     casts_ray = "(b_solid AND _p.opens > 0 OR a_solid AND _q.opens > 0)"
     on_ray = f"_overlap AND {casts_ray} AND _p.ymin <= _q.ymax AND _q.ymin <= _p.ymax"
-    runs = pairs.where(f"_p IS NULL OR {edges.box_gap_sql('_p.', '_q.')} <= _bound OR {on_ray}")
+    stands_in = f"{certain} AND _p.opens = 1 AND _q.opens = 1"
+    runs = pairs.where(f"_p IS NULL OR {edges.box_gap_sql('_p.', '_q.')} <= _bound OR {on_ray} OR {stands_in}")
     return unfold_edges(unfold_edges(runs, "_q", "f_"), "_p", "e_")
 
 

@@ -3,3 +3,13 @@
 They apply the operators and jobs with the standard settings, such as the 800 m walk. A query that stores
 something does so in a new folder under ``spark.checkpoint.dir``; call the job itself to choose the location.
 """
+
+from importlib import resources
+
+
+def plain_sql(name: str) -> str:
+    """A query's result stated as plain DuckDB SQL over the input tables, from ``sql/<name>.sql``.
+
+    The SQL makes no attempt to scale. It documents the result, and the tests hold the query to it.
+    """
+    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

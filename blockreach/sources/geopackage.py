@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from blockreach.functions import documents
 from blockreach.functions import geometry as geo
+from blockreach.functions.batches import on_batches
 from blockreach.functions.projection import DEGREES, METRES, well_known_text
 from blockreach.functions.sqltext import quoted
 from blockreach.kernels import gpkg_files, wkb
@@ -54,15 +55,11 @@ def decode_blobs(df: DataFrame, blob: str) -> DataFrame:
 
     The shape is null for a corrupt blob.
     """
-
-    def decode(bodies: pa.Array) -> pa.Array:
-        return wkb.decode(bodies)
-
     envelope_bytes = f"get(array(0, 32, 48, 48, 64), shiftright({_flags_sql(blob)}, 1) & 7)"
     body = F.expr(f"if(source_srid IS NULL, NULL, substring({blob}, 9 + {envelope_bytes}))")
     decoded = {
         "is_empty": F.expr(f"{_flags_sql(blob)} & 16 != 0"),
-        "shape": F.arrow_udf(decode, f"struct<kind: string, members: int, parts: {geo.PARTS_TYPE}>")(body),
+        "shape": on_batches(wkb.decode, f"struct<kind: string, members: int, parts: {geo.PARTS_TYPE}>", body),
     }
     return df.withColumn("source_srid", blob_srid(blob)).withColumns(decoded).drop(blob)
 
@@ -136,12 +133,8 @@ def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_tas
 
     Files without the layer are passed over. Raises ``ValueError`` if none has it, or if they disagree about it.
     """
-
-    def describe(paths: pa.Array) -> pa.Array:
-        return gpkg_files.describe(paths, name)
-
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(require_edition(spark, location)).select("path")
-    described = checkpoint(listed.withColumn("layer", F.from_json(F.arrow_udf(describe, "string")("path"), _DESCRIPTION)))
+    described = checkpoint(listed.withColumn("layer", F.from_json(on_batches(gpkg_files.describe, "string", "path", layer=name), _DESCRIPTION)))
     described = described.where("layer IS NOT NULL").select("path", "layer.*")
     layouts = described.select("srid", "columns").distinct().head(2)
     if len(layouts) != 1:
