@@ -11,32 +11,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blockreach.functions.geometry import BOX_FIELDS, is_closed_sql, ring_steps_sql
-from blockreach.functions.sqltext import double, let, struct
+from blockreach.functions.sqltext import double, let, square, struct
 
 RUN_EDGES = 12
 
 
 def box_gap_sql(a: str, b: str) -> str:
     """A lower bound on the distance between two shapes: the distance between their boxes."""
-    gaps = (f"pow(greatest({a}{k}min - {b}{k}max, {b}{k}min - {a}{k}max, 0D), 2)" for k in "xy")
+    gaps = (square(f"greatest({a}{k}min - {b}{k}max, {b}{k}min - {a}{k}max, 0D)") for k in "xy")
     return f"({' + '.join(gaps)})"
 
 
+def box_edge_gap_sql(box: str, edge: str) -> str:
+    """The distance between a box and the box of an edge."""
+    ends = {k: f"({edge}{k}1, {edge}{k}2)" for k in "xy"}
+    gaps = (square(f"greatest({box}{k}min - greatest{ends[k]}, least{ends[k]} - {box}{k}max, 0D)") for k in "xy")
+    return f"({' + '.join(gaps)})"
+
+
+def boxes_meet_sql(a: str, b: str, margin: float = 0.0) -> str:
+    """Whether two boxes are at most ``margin`` apart along each axis."""
+    tests = (f"{p}{k}min - {q}{k}max <= {double(margin)}" for k in "xy" for p, q in ((a, b), (b, a)))
+    return f"({' AND '.join(tests)})"
+
+
 def box_reach_sql(a: str, b: str) -> str:
     """An upper bound on the distance between two shapes, as each touches every side of its box."""
 
     def facing(k: str) -> str:
-        return f"pow(least(abs({a}{k}min - {b}{k}max), abs({b}{k}min - {a}{k}max)), 2)"
+        return square(f"least(abs({a}{k}min - {b}{k}max), abs({b}{k}min - {a}{k}max))")
 
     def across(k: str) -> str:
-        return f"pow(greatest({a}{k}max - {b}{k}min, {b}{k}max - {a}{k}min), 2)"
+        return square(f"greatest({a}{k}max - {b}{k}min, {b}{k}max - {a}{k}min)")
 
     return f"least({facing('x')} + {across('y')}, {facing('y')} + {across('x')})"
 
 
 def farthest_corner_sql(box: str, x: str, y: str) -> str:
     """The distance from a point to the farthest corner of a box."""
-    return f"(pow(greatest({x} - {box}xmin, {box}xmax - {x}), 2) + pow(greatest({y} - {box}ymin, {box}ymax - {y}), 2))"
+    spans = (square(f"greatest({at} - {box}{k}min, {box}{k}max - {at})") for k, at in (("x", x), ("y", y)))
+    return f"({' + '.join(spans)})"
 
 
 def side_sql(edge: str, x: str, y: str) -> str:
@@ -57,8 +71,10 @@ def point_edge_distance_sql(x: str, y: str, edge: str) -> str:
     """The distance from a point to an edge, which may have no length."""
     dx, dy = f"({edge}x2 - {edge}x1)", f"({edge}y2 - {edge}y1)"
     px, py = f"({x} - {edge}x1)", f"({y} - {edge}y1)"
-    along = f"least(greatest(({px} * {dx} + {py} * {dy}) / ({dx} * {dx} + {dy} * {dy} + 1e-300D), 0D), 1D)"
-    return f"(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"
+    foot = f"(({px} * {dx} + {py} * {dy}) / ({dx} * {dx} + {dy} * {dy} + 1e-300D))"
+    # The foot clamped to the range from 0 to 1, without the branches of least and greatest.
+    along = f"((abs({foot}) - abs({foot} - 1) + 1) * 0.5D)"
+    return f"({square(f'{px} - {along} * {dx}')} + {square(f'{py} - {along} * {dy}')})"
 
 
 def ray_crosses_sql(x: str, y: str, edge: str) -> str:

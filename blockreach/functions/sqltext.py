@@ -12,6 +12,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def square(term: str) -> str:
+    """A product, as Spark's ``pow`` is a slow library call even for an exponent of 2."""
+    return f"(({term}) * ({term}))"
+
+
 def let(body: str, **bindings: str) -> str:
     """Evaluate each binding once, in order, and then ``body``, which may use them by name.
 

@@ -10,7 +10,7 @@ from blockreach.operators.counts import WALK_M
 from blockreach.operators.layers import reproject
 from blockreach.operators.master import BLOCK_ID, CODE, STOPS, code_as_text, code_counts
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 from blockreach.sources.csv_table import write_csv
 from blockreach.sources.stored import write_layer
 
@@ -49,7 +49,7 @@ def store_counted_buffers(
     at_least_one: bool = True,
 ) -> DataFrame:
     """Store each block's buffer with the number of amenities that touch that very polygon, summed by code."""
-    buffers = checkpoint(buffer(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), distance, area="area_m2"))
+    buffers = materialize(buffer(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), distance, area="area_m2"))
     counts = code_counts(buffers, {column: amenities}, 0.0, at_least_one, cell=3 * distance)
     return write_layer(_with_count(buffers, counts, column), target)
 

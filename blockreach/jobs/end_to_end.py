@@ -7,11 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from blockreach.jobs.ingest import BLOCK_FIELDS, ingest_layer
+from blockreach.jobs.ingest import ingest_layers
 from blockreach.jobs.master_table import update_master_table
 from blockreach.operators import master
 from blockreach.operators.counts import WALK_M
-from blockreach.sources import pages
+from blockreach.sources import downloads
 from blockreach.sources.csv_table import read_master_csv
 from blockreach.sources.editions import current_edition
 from blockreach.sources.stored import read_layer, write_table
@@ -37,17 +37,16 @@ def rank_from_downloads(
     """
     spark, report, table = tables.spark, f"{folder}/incomplete_downloads", f"{folder}/master"
     if not current_edition(spark, report):
-        audited = pages.audit(tables.read_spread("layer_pages"), tables.read("layer_downloads"))
+        audited = downloads.audit(tables.read_spread("layer_pages"), tables.read("layer_downloads"))
         incomplete = write_table(audited.where("verdict != 'complete'"), report).count()
         if incomplete:
             _log.warning("%d downloads came back incomplete; see %s", incomplete, report)
 
-    def layer(name: str, fields: Mapping[str, str] | None = None) -> DataFrame:
-        if not current_edition(spark, f"{folder}/{name}"):
-            ingest_layer(tables, name, f"{folder}/{name}", f"{folder}/{name}_rejects", fields)
-        return read_layer(spark, f"{folder}/{name}")
+    layers = {name: f"{folder}/{name}" for name in ("blocks", *AMENITY_LAYERS.values())}
+    if not all(current_edition(spark, location) for location in layers.values()):
+        ingest_layers(tables, layers, f"{folder}/rejects")
 
     if not current_edition(spark, table):
-        blocks = layer("blocks", BLOCK_FIELDS)
-        update_master_table(blocks, {name: layer(source) for name, source in AMENITY_LAYERS.items()}, table, distance)
+        amenities = {name: read_layer(spark, layers[source]) for name, source in AMENITY_LAYERS.items()}
+        update_master_table(read_layer(spark, layers["blocks"]), amenities, table, distance)
     return master.rank_blocks(read_master_csv(spark, table), weights or dict.fromkeys(AMENITY_LAYERS, 1.0), n)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from blockreach.operators.layers import reproject
 from blockreach.operators.master import BLOCK_ID
-from blockreach.session import checkpoint
-from blockreach.sources import files, pages
+from blockreach.session import materialize
+from blockreach.sources import downloads, files, pages
 from blockreach.sources.service import FeatureService
 from blockreach.sources.stored import write_layer, write_table
 from blockreach.sources.tables import SCHEMAS, Tables
 
-BLOCK_FIELDS = {"MANCODIGO": "string"}
+DEFAULT_FIELDS = {"blocks": {"MANCODIGO": "string"}}
 
 
 class IncompleteDownload(RuntimeError):
@@ -47,41 +47,41 @@ def finish_download(tables: Tables, service: FeatureService, download_id: int, a
         return tables.read("layer_pages").where(own), tables.read("layer_downloads").where(own)
 
     for _ in range(attempts):
-        pending = checkpoint(pages.pending_requests(*saved()))
+        pending = materialize(downloads.pending_requests(*saved()))
         if pending.isEmpty():
             break
         page_id = F.expr(f"result_offset DIV {service.page_size}") + _next_id(tables.read("layer_pages"), "page_id")
         _append(tables, "layer_pages", service.fetch_pages(pending).withColumn("page_id", page_id))
-    report = pages.audit(*saved()).first()
+    report = downloads.audit(*saved()).first()
     if report is None or report.verdict != "complete":
         raise IncompleteDownload(f"download {download_id} is {report.asDict() if report else 'unknown'}")
 
 
-def ingest_layer(
-    tables: Tables, layer: str, target: str, rejects: str, fields: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Store the downloaded features of one layer in metres, and return the stored layer.
+def ingest_layers(
+    tables: Tables, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] = DEFAULT_FIELDS
+) -> dict[str, DataFrame]:
+    """Store the downloaded features of each layer in ``targets`` there, in metres, and return the stored layers.
 
-    ``fields`` maps the attributes to keep to their types; their columns are named in lower case. Features with a
-    usable shape and polygons without rings are kept. The others, and the pages that failed, are stored at
-    ``rejects`` with a reason.
+    ``fields`` gives, by layer, the attributes to keep and their types; their columns are named in lower case.
+    Features with a usable shape and polygons without rings are kept. The others, and the pages that failed, are
+    stored at ``rejects`` with a reason. All layers are decoded in one pass.
     """
-    replies = pages.of_downloads(tables.read_spread("layer_pages"), tables.read("layer_downloads"), layer)
+    replies = pages.of_downloads(tables.read_spread("layer_pages"), tables.read("layer_downloads"), *targets)
     replies = pages.parse_pages(replies)
-    features = pages.decode_geometry(pages.explode_features(pages.latest_good_pages(replies))).select(
-        F.monotonically_increasing_id().alias(BLOCK_ID),
-        "page_id",
-        "feature_no",
-        *[pages.attribute(name, kind).alias(name.lower()) for name, kind in (fields or {}).items()],
-        "geometry",
-        F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome) AS reason"),
-    )
-    features = checkpoint(reproject(features))
-
-    dropped = features.select("page_id", "feature_no", "reason")
-    failed = replies.select("page_id", F.col("fault").alias("reason"))
+    features = reproject(pages.decode_geometry(pages.explode_features(pages.latest_good_pages(replies))))
+    reason = F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome)")
+    features = materialize(features.withColumns({BLOCK_ID: F.monotonically_increasing_id(), "reason": reason}))
+
+    dropped = features.select("layer", "page_id", "feature_no", "reason")
+    failed = replies.select("layer", "page_id", F.col("fault").alias("reason"))
     write_table(dropped.unionByName(failed, allowMissingColumns=True).where(F.isnotnull("reason")), rejects)
-    return write_layer(features.where(F.isnull("reason")).drop("reason"), target)
+
+    stored = {}
+    for layer, target in targets.items():
+        cells = [pages.attribute(name, kind).alias(name.lower()) for name, kind in fields.get(layer, {}).items()]
+        kept = features.where((F.col("layer") == layer) & F.isnull("reason"))
+        stored[layer] = write_layer(kept.select(BLOCK_ID, "page_id", "feature_no", *cells, "geometry"), target)
+    return stored
 
 
 def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
@@ -91,7 +91,7 @@ def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
     ``target``. The others are stored at ``rejects``.
     """
     features = pages.page_features(tables.read_spread("layer_pages"), tables.read("layer_downloads"))
-    features = checkpoint(pages.decode_geometry(features).withColumn("attributes", F.to_json("attributes")))
+    features = materialize(pages.decode_geometry(features).withColumn("attributes", F.to_json("attributes")))
     write_layer(features.where("outcome = 'ok'").drop("outcome"), target, partition_by=["layer"])
     write_table(features.where("outcome != 'ok'").drop("geometry"), rejects)
     return features

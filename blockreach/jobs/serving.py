@@ -14,7 +14,7 @@ from blockreach.functions.urls import ImageStore
 from blockreach.operators import master
 from blockreach.operators.listings import newest_listings, with_galleries
 from blockreach.operators.ordering import row_positions
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 from blockreach.sources.stored import write_documents
 
 
@@ -43,7 +43,7 @@ def browse(
     """
     scored = [name[: -len("_score")] for name in table.columns if name.lower().endswith("_score")]
     passing = master.as_figures(master.filter_minimums(table, minimums), master.metric_columns([*scored, *minimums]))
-    page = checkpoint(master.paginate(passing, limit, offset))
+    page = materialize(master.paginate(passing, limit, offset))
     total = passing.agg(F.count("*")).scalar() if page.isEmpty() else F.max("total")
     paging = (total.alias("total"), F.lit(limit).alias("limit"), F.lit(offset).alias("offset"))
     return Answer(page, page.agg(to_document(*paging, _in_order("place", _cells(table)).alias("data"))))
@@ -51,7 +51,7 @@ def browse(
 
 def top(table: DataFrame, weights: Mapping[str, float], n: int = master.DEFAULT_TOP_ROWS) -> Answer:
     """The best master rows by a weighted sum of scores, with weights by layer: ``{n, weights, data}``."""
-    best = checkpoint(master.rank_blocks(table, weights, n))
+    best = materialize(master.rank_blocks(table, weights, n))
     asked = F.struct(*[F.lit(float(weight)).alias(layer) for layer, weight in weights.items()])
     data = _in_order("place", best.columns[1:]).alias("data")
     return Answer(best, best.agg(to_document(F.lit(n).alias("n"), asked.alias("weights"), data)))
@@ -59,7 +59,7 @@ def top(table: DataFrame, weights: Mapping[str, float], n: int = master.DEFAULT_
 
 def feed(listings: DataFrame, store: ImageStore, limit: int = 20, columns: Sequence[str] | None = None) -> Answer:
     """The newest listings with their cover addresses: ``{items}``."""
-    newest = checkpoint(newest_listings(listings, store, limit, columns))
+    newest = materialize(newest_listings(listings, store, limit, columns))
     return Answer(newest, newest.agg(to_document(_in_order("place", newest.columns[1:]).alias("items"))))
 
 
@@ -70,7 +70,7 @@ def publish_details(
     if ids is not None:
         is_wanted = F.col("listing_id").isin([listing_id.lower() for listing_id in ids])
         listings, images = listings.where(is_wanted), images.where(is_wanted)
-    details = checkpoint(with_galleries(listings, images, store))
+    details = materialize(with_galleries(listings, images, store))
     listing = F.struct(*map(quoted, listings.columns), "cover_url").alias("listing")
     write_documents(details.select(to_document(listing, "images")), target)
     return details
@@ -90,7 +90,7 @@ def publish_pages(table: DataFrame, target: str, page_rows: int = master.DEFAULT
         _in_order("position", _cells(table)).alias("data"),
     )
     document = to_document("total", F.lit(page_rows).alias("limit"), F.col("page_offset").alias("offset"), "data")
-    pages = checkpoint(pages.withColumn("page_json", document).drop("data"))
+    pages = materialize(pages.withColumn("page_json", document).drop("data"))
     write_documents(pages.select("page_json"), target)
     return pages
 

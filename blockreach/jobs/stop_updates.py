@@ -10,7 +10,7 @@ from blockreach.operators.counts import WALK_M, attach_counts, count_within, wei
 from blockreach.operators.layers import point_layer
 from blockreach.operators.master import BLOCK_ID
 from blockreach.operators.scoring import score_counts
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 from blockreach.sources.editions import new_edition, require_edition
 from blockreach.sources.keyed_table import KeyedTable, keep_latest
 from blockreach.sources.stored import write_table
@@ -66,7 +66,7 @@ class StopScores:
             raise ValueError(f"there are stop scores at {self._scores.location} already")
         states = stop_edits.initial_states(stops).distinct()
         counts = count_within(self._blocks, BLOCK_ID, {"stop_count": point_layer(states)}, self._distance)
-        self._commit(score_counts(checkpoint(counts.drop("geometry")), {"stop_count": "stop_score"}), states, 0)
+        self._commit(score_counts(materialize(counts.drop("geometry")), {"stop_count": "stop_score"}), states, 0)
 
     def apply(self, edits: DataFrame) -> DataFrame:
         """Apply edits, and return the blocks that changed with their old and new count and score.
@@ -76,13 +76,13 @@ class StopScores:
         batch = self._stops.next_batch()
         if not batch:
             raise FileNotFoundError(f"there are no stop scores at {self._scores.location}; call start() first")
-        moved = checkpoint(stop_edits.transitions(self._stops.read(), stop_edits.edited_states(edits)))
+        moved = materialize(stop_edits.transitions(self._stops.read(), stop_edits.edited_states(edits)))
         shifts = weights_within(self._blocks, BLOCK_ID, stop_edits.signed_points(moved), ["stop_count"], self._distance)
         stored = self.read().selectExpr(BLOCK_ID, "stop_count AS old_count", "stop_score AS old_score")
         counts = attach_counts(stored, shifts, BLOCK_ID).withColumn("new_count", F.expr("old_count + stop_count"))
-        scored = score_counts(checkpoint(counts), {"new_count": "new_score"})
+        scored = score_counts(materialize(counts), {"new_count": "new_score"})
         changed = scored.where("new_count != old_count OR new_score != old_score")
-        changed = checkpoint(changed.select(BLOCK_ID, "old_count", "new_count", "old_score", "new_score"))
+        changed = materialize(changed.select(BLOCK_ID, "old_count", "new_count", "old_score", "new_score"))
         self._commit(changed.selectExpr(BLOCK_ID, "new_count AS stop_count", "new_score AS stop_score"), moved, batch)
         return changed
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-import os
+import posixpath
 import sqlite3
 import struct
 import urllib.parse
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 
 from blockreach.kernels import wkb
 
@@ -35,62 +36,83 @@ INSERT INTO gpkg_spatial_ref_sys VALUES
   ('Undefined Cartesian SRS', -1, 'NONE', -1, 'undefined', NULL),
   ('Undefined geographic SRS', 0, 'NONE', 0, 'undefined', NULL);
 """
+_ADD_SYSTEM = "INSERT INTO gpkg_spatial_ref_sys VALUES ('EPSG:' || :srid, :srid, 'EPSG', :srid, :definition, NULL)"
+_ADD_CONTENTS = """
+INSERT INTO gpkg_contents (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)
+VALUES (:name, 'features', :name, :xmin, :ymin, :xmax, :ymax, :srid)
+"""
+_ADD_GEOMETRY_COLUMN = "INSERT INTO gpkg_geometry_columns VALUES (:name, 'geom', :type, :srid, 0, 0)"
+_FIND_LAYER = "SELECT column_name, srs_id FROM gpkg_geometry_columns WHERE table_name = ?"
+
 _GEOMETRY_TYPES = {frozenset(["polygon"]): "MULTIPOLYGON", frozenset(["line"]): "MULTILINESTRING"}
 _ROWS_PER_BATCH = 10_000
 
 
-def write_file(rows: pa.Table, path: str, layer: str, columns: Mapping[str, str], srid: int, systems: Mapping[int, str]) -> None:
-    """Write rows as one layer. ``columns`` gives SQLite types, and ``systems`` the definitions of EPSG codes."""
-    shapes = rows["geometry"].to_pylist()
-    boxes = [shape["bbox"] for shape in shapes if shape]
-    extent = [pick((box[side] for box in boxes), default=None) for side, pick in (("xmin", min), ("ymin", min), ("xmax", max), ("ymax", max))]
-    geometry_type = _GEOMETRY_TYPES.get(frozenset(shape["kind"] for shape in shapes if shape), "GEOMETRY")
-    definition = ", ".join(f"{_quoted(name)} {kind}" for name, kind in {**columns, "geom": geometry_type}.items())
-    records = zip(*(rows[name].to_pylist() for name in columns), (shape and _blob(shape, srid) for shape in shapes))
-    with closing(sqlite3.connect(":memory:")) as file:
-        file.executescript(f"{_REQUIRED_TABLES} CREATE TABLE {_quoted(layer)} ({definition});")
-        for code, text in systems.items():
-            file.execute("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, 'EPSG', ?, ?, NULL)", (f"EPSG:{code}", code, code, text))
-        file.execute(
-            "INSERT INTO gpkg_contents (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id) "
-            "VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
-            (layer, layer, *extent, srid),
-        )
-        file.execute("INSERT INTO gpkg_geometry_columns VALUES (?, 'geom', ?, ?, 0, 0)", (layer, geometry_type, srid))
-        file.executemany(f"INSERT INTO {_quoted(layer)} VALUES ({'?, ' * len(columns)}?)", records)
-        file.commit()
-        content = file.serialize()
-    # A task may run twice. Both runs write the same rows, and neither shows a file before it is whole.
+class Layout(NamedTuple):
+    """A layer's name, the SQLite types of its attributes, its EPSG code and the definitions of such codes."""
+
+    name: str
+    columns: dict[str, str]
+    srid: int
+    systems: dict[int, str]
+
+
+def write_file(rows: pa.Table, path: str, layout: Layout) -> None:
+    """Write rows as one layer. A task may run twice: both write the same rows, and neither shows half a file."""
     system, target = _locate(path)
-    unfinished = f"{os.path.dirname(target)}/.{uuid.uuid4().hex}"
-    system.create_dir(os.path.dirname(target))
+    unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+    system.create_dir(posixpath.dirname(target))
     with system.open_output_stream(unfinished) as sink:
-        sink.write(content)
+        sink.write(_file_content(rows, layout))
     system.move(unfinished, target)
 
 
 def describe(paths: pa.Array, layer: str) -> pa.Array:
-    """For each file, JSON with the layer's ``srid``, ``columns``, ``geometry_column`` and ``rows``; null if it lacks the layer."""
-    descriptions = []
-    for path in paths.to_pylist():
-        with closing(_open(path)) as file:
-            found = file.execute("SELECT column_name, srs_id FROM gpkg_geometry_columns WHERE table_name = ?", (layer,)).fetchone()
-            if found:
-                columns = file.execute("SELECT name, type FROM pragma_table_info(?) WHERE name != ?", (layer, found[0])).fetchall()
-                rows = file.execute(f"SELECT count(*) FROM {_quoted(layer)}").fetchone()[0]
-                found = json.dumps({"geometry_column": found[0], "srid": found[1], "columns": columns, "rows": rows})
-            descriptions.append(found)
-    return pa.array(descriptions, pa.string())
-
-
-def read_stretches(batches: Iterator[pa.RecordBatch], layer: str, schema: pa.Schema, rows: int) -> Iterator[pa.RecordBatch]:
-    """Read up to ``rows`` rows from each ``path`` and ``first_row``. The last field of ``schema`` takes the geometry blob."""
+    """For each file, JSON with the layer's ``srid``, ``columns``, ``geometry_column`` and ``rows``, or null."""
+    return pa.array([_describe(path, layer) for path in paths.to_pylist()], pa.string())
+
+
+def read_stretches(
+    batches: Iterator[pa.RecordBatch], layer: str, schema: pa.Schema, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Read up to ``rows`` rows from each ``path`` and ``first_row``. The last field takes the geometry blob."""
     for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
         names = ", ".join(map(_quoted, [*schema.names[:-1], stretch["geometry_column"]]))
+        query = f"SELECT {names} FROM {_quoted(layer)} ORDER BY rowid LIMIT ? OFFSET ?"
         with closing(_open(stretch["path"])) as file:
-            cursor = file.execute(f"SELECT {names} FROM {_quoted(layer)} ORDER BY rowid LIMIT ? OFFSET ?", (rows, stretch["first_row"]))
+            cursor = file.execute(query, (rows, stretch["first_row"]))
             while records := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield pa.record_batch([pa.array(cells).cast(kind) for cells, kind in zip(zip(*records), schema.types)], schema)
+                columns = [pa.array(cells).cast(kind, safe=False) for cells, kind in zip(zip(*records), schema.types)]
+                yield pa.record_batch(columns, schema=schema)
+
+
+def _file_content(rows: pa.Table, layout: Layout) -> bytes:
+    shapes, table = rows["geometry"].to_pylist(), _quoted(layout.name)
+    facts = {"name": layout.name, "srid": layout.srid}
+    facts["type"] = _GEOMETRY_TYPES.get(frozenset(shape["kind"] for shape in shapes if shape), "GEOMETRY")
+    for side, pick in (("xmin", min), ("ymin", min), ("xmax", max), ("ymax", max)):
+        facts[side] = pick((shape["bbox"][side] for shape in shapes if shape), default=None)
+    definition = ", ".join(f"{_quoted(name)} {kind}" for name, kind in layout.columns.items())
+    cells = [rows[name].to_pylist() for name in layout.columns]
+    records = zip(*cells, (shape and _blob(shape, layout.srid) for shape in shapes))
+
+    with closing(sqlite3.connect(":memory:")) as file:
+        file.executescript(f"{_REQUIRED_TABLES} CREATE TABLE {table} ({definition}, geom {facts['type']});")
+        file.executemany(_ADD_SYSTEM, [{"srid": srid, "definition": text} for srid, text in layout.systems.items()])
+        file.execute(_ADD_CONTENTS, facts)
+        file.execute(_ADD_GEOMETRY_COLUMN, facts)
+        file.executemany(f"INSERT INTO {table} VALUES ({'?, ' * len(cells)}?)", records)
+        file.commit()
+        return file.serialize()
+
+
+def _describe(path: str, layer: str) -> str | None:
+    with closing(_open(path)) as file:
+        for geometry, srid in file.execute(_FIND_LAYER, (layer,)).fetchall():
+            columns = file.execute("SELECT name, type FROM pragma_table_info(?) WHERE name != ?", (layer, geometry))
+            (rows,) = file.execute(f"SELECT count(*) FROM {_quoted(layer)}").fetchone()
+            return json.dumps({"geometry_column": geometry, "srid": srid, "columns": columns.fetchall(), "rows": rows})
+    return None
 
 
 def _quoted(name: str) -> str:
@@ -103,17 +125,17 @@ def _blob(shape: dict, srid: int) -> bytes:
     return struct.pack("<2sBBi4d", b"GP", 0, 0b011, srid, *envelope) + wkb.encode(shape["kind"], shape["parts"])
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URI as Hadoop spells it."""
     if path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        return fs.LocalFileSystem(), urllib.parse.unquote(urllib.parse.urlsplit(path).path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _open(path: str) -> sqlite3.Connection:
     """Open a mounted file in place. SQLite cannot read from other storage, so such a file is loaded into memory."""
     system, name = _locate(path)
-    if isinstance(system, pyarrow.fs.LocalFileSystem):
+    if isinstance(system, fs.LocalFileSystem):
         return sqlite3.connect(f"file:{urllib.parse.quote(name)}?immutable=1", uri=True)
     file = sqlite3.connect(":memory:")
     with system.open_input_stream(name) as source:

@@ -16,7 +16,7 @@ AREA_FIELDS = ("region", "size", "first", "second")
 _SIZE_PENALTY = 0.25
 
 
-def merge_areas(links: pa.Array, target: float, absorb: bool) -> pa.Array:
+def merge_areas(links: pa.Array, target: float) -> pa.Array:
     """For each list of links, every ``region`` that was merged and the region it went ``into``.
 
     A link names two regions, ``a`` and ``b``, each with its ``size`` and its mean scores ``first`` and ``second``.
@@ -26,24 +26,20 @@ def merge_areas(links: pa.Array, target: float, absorb: bool) -> pa.Array:
     tiles = defaultdict(list)
     for tile, a, b in zip(row.tolist(), *sides):
         tiles[tile].append((a, b))
-    moves = [(tile, *move) for tile, pairs in tiles.items() for move in _merge(pairs, target, absorb).items()]
+    moves = [(tile, *move) for tile, pairs in tiles.items() for move in _merge(pairs, target).items()]
     owner, region, into = np.array(moves, np.int64).reshape(-1, 3).T
     return arrays.write_records(owner, {"region": region, "into": into}, len(links))
 
 
-def _merge(pairs: list[tuple], target: float, absorb: bool) -> dict[int, int]:
-    """Merge the most alike neighbours (Ward's criterion) while one is small and both fit in 1.5 targets.
-
-    With ``absorb``, what stays under half the target then joins a neighbour of any size.
-    """
+def _merge(pairs: list[tuple], target: float) -> dict[int, int]:
+    """Merge the most alike neighbours (Ward's criterion) while one is small and both fit in 1.5 targets."""
     areas, neighbours, parents, queue = {}, defaultdict(set), {}, []
 
     def offer(a: int, b: int) -> None:
         (size_a, scores_a), (size_b, scores_b) = areas[a], areas[b]
-        too_large = size_a + size_b > 1.5 * target
-        if min(size_a, size_b) < (0.5 * absorb if too_large else 0.75) * target:
+        if min(size_a, size_b) < 0.75 * target and size_a + size_b <= 1.5 * target:
             cost = size_a * size_b / (size_a + size_b) * (abs(scores_a - scores_b) ** 2 + _SIZE_PENALTY)
-            heapq.heappush(queue, (too_large, cost, min(a, b), max(a, b), size_a + size_b))
+            heapq.heappush(queue, (cost, min(a, b), max(a, b), size_a + size_b))
 
     for a, b in pairs:
         for (region, size, first, second), other in ((a, b), (b, a)):
@@ -51,7 +47,7 @@ def _merge(pairs: list[tuple], target: float, absorb: bool) -> dict[int, int]:
             neighbours[region].add(other[0])
         offer(a[0], b[0])
     while queue:
-        *_, a, b, size = heapq.heappop(queue)
+        _, a, b, size = heapq.heappop(queue)
         if a in areas and b in areas and areas[a][0] + areas[b][0] == size:
             areas[a] = (size, sum(weight * scores for weight, scores in (areas[a], areas.pop(b))) / size)
             parents[b] = a

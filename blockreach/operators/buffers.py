@@ -18,7 +18,7 @@ from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
 from blockreach.operators.skew import bundle
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 _BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 _POLYGON = f"struct<parts: {PARTS_TYPE}, bbox: {_BOX}, area: double>"
@@ -64,7 +64,7 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
 def outer_centres(points: DataFrame, distance: float, by: tuple[str, ...] = ()) -> DataFrame:
     """Few of the points ``x``, ``y``, whose disks cover exactly the same ground as those of all of them."""
     cell = {f"cell_{k}": F.floor(F.col(k) / (disks.CELL * distance)) for k in "xy"}
-    placed = checkpoint(points.select(*by, "x", "y").distinct()).withColumns(cell)
+    placed = materialize(points.select(*by, "x", "y").distinct()).withColumns(cell)
     cells = spread(bundle(placed, [*by, *cell], F.struct("x", "y")), *cell, "piece")
     return cells.select(*by, F.inline(on_batches(disks.outer_centres, _POINTS, "items", distance=distance)))
 

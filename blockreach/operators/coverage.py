@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions import edges
 from blockreach.functions.batches import on_batches
-from blockreach.functions.geometry import BOX_FIELDS
-from blockreach.functions.sqltext import double
+from blockreach.functions.edges import farthest_corner_sql, reach_paths
+from blockreach.functions.sqltext import double, struct
 from blockreach.kernels import segments as kernel
 from blockreach.operators import segments as seg
 from blockreach.operators.buffers import outer_centres
 from blockreach.operators.grid import box_pairs
 from blockreach.operators.layers import reproject, usable
 from blockreach.operators.skew import bundle
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 _SEGMENTS_PER_BUNDLE = 500
 _STRIPS_PER_SITE = 128
+_BUNDLE_BOX = struct(
+    xmin="min(least(x1, x2))", ymin="min(least(y1, y2))", xmax="max(greatest(x1, x2))", ymax="max(greatest(y1, y2))"
+)
 
 
 def length_within(sites: DataFrame, key: str, lines: DataFrame, distance: float) -> DataFrame:
     """Per site, the exact ``amount`` of metres of all lines within ``distance``. Sites with none may have no row."""
     tile = distance / 4
-    return _weight_within(sites, key, checkpoint(seg.line_segments(lines, tile)), distance, tile)
+    return _weight_within(sites, key, seg.line_segments(lines, tile), distance, tile)
 
 
 def area_within(sites: DataFrame, key: str, polygons: DataFrame, distance: float) -> DataFrame:
@@ -42,47 +44,44 @@ def share_near_points(sites: DataFrame, key: str, points: DataFrame, distance: f
     Sites far from all points have no row. Only sites on the rim of the covered area are cut into strips.
     """
     sites = usable(reproject(sites.select(key, "geometry")))
+    near = _points_near(sites, key, points, distance)
+    rim = spread(sites.join(near.where("NOT whole"), key), key)
+    strips = seg.ground_strips(rim, _STRIPS_PER_SITE, tallest=distance / 100)
+    strips = strips.withColumn("covered", _in_reach(F.col("paths"), F.array(F.struct(*seg.ENDS, "weight")), distance))
+    shares = strips.groupBy(key).agg(F.expr("least(sum(covered) / sum(weight), 1D) AS share"))
+    return near.where("whole").select(key, F.lit(1.0).alias("share")).unionByName(shares)
+
+
+def _points_near(sites: DataFrame, key: str, points: DataFrame, distance: float) -> DataFrame:
+    """Per site, whether one point covers the ``whole`` of it, and otherwise the points near it as ``paths``.
+
+    Points whose disks add nothing are dropped first, so the list stays short even next to a crowded terminal.
+    """
     spots = usable(reproject(points)).selectExpr("geometry.bbox.xmin AS x", "geometry.bbox.ymin AS y")
-    disks = outer_centres(spots, distance).selectExpr("struct(x AS xmin, y AS ymin, x AS xmax, y AS ymax) AS bbox")
-    near = box_pairs(sites.select(key, "geometry.bbox"), disks, distance, "0").groupBy(key)
-    near = checkpoint(
-        near.agg(
-            F.expr(f"bool_or({edges.farthest_corner_sql('a_', 'b_xmin', 'b_ymin')} <= {double(distance**2)}) AS whole"),
-            F.expr("collect_list(array_repeat(array(b_xmin, b_ymin), 2)) AS paths"),
-        ).selectExpr(key, "whole", "if(whole, NULL, paths) AS paths")
+    disks = outer_centres(spots, distance).selectExpr(f"{struct(xmin='x', ymin='y', xmax='x', ymax='y')} AS bbox")
+    pairs = box_pairs(sites.select(key, "geometry.bbox"), disks, distance, "0")
+    near = pairs.groupBy(key).agg(
+        F.expr(f"bool_or({farthest_corner_sql('a_', 'b_xmin', 'b_ymin')} <= {double(distance**2)}) AS whole"),
+        F.expr("collect_list(array_repeat(array(b_xmin, b_ymin), 2)) AS paths"),
     )
-
-    rim = seg.with_trapezoids(spread(sites.join(near.where("NOT whole"), key), key))
-    ground = "aggregate(trapezoids, 0D, (a, t) -> a + ((t.right0 - t.left0) + (t.right1 - t.left1)) * (t.y1 - t.y0) / 2)"
-    pieces = rim.selectExpr(key, "paths", "trapezoids", f"{ground} AS ground").select(key, "paths", "ground", F.inline_outer("trapezoids"))
-    by_area = f"try_divide({_STRIPS_PER_SITE} * {seg.TRAPEZOID_AREA}, ground)"
-    pieces = pieces.selectExpr("*", f"ceil(greatest({by_area}, (y1 - y0) / {double(distance / 100)}, 1D)) AS slices")
-    strips = pieces.selectExpr("*", "explode(sequence(1L, slices)) AS slice")
-    y = "(y0 + (y1 - y0) * (slice - 0.5D) / slices)"
-    strips = strips.selectExpr(
-        key, "paths", f"{seg.side_at_sql('left', y)} AS x1", f"{seg.side_at_sql('right', y)} AS x2", f"{y} AS y", "(y1 - y0) / slices AS height"
-    ).where("x2 > x1")
-    midline = F.expr("array(struct(x1, y AS y1, x2, y AS y2, 1D AS weight))")
-    strips = strips.select(key, F.expr("(x2 - x1) * height AS area"), _weight_in_reach(F.col("paths"), midline, distance).alias("share"))
-    shares = strips.groupBy(key).agg(F.expr("least(try_divide(sum(area * share), sum(area)), 1D) AS share"))
-    return near.where("whole").select(key, F.lit(1.0).alias("share")).unionByName(shares)
+    return materialize(near.withColumn("paths", F.expr("if(whole, NULL, paths)")))
 
 
 def _weight_within(sites: DataFrame, key: str, segments: DataFrame, distance: float, tile: float) -> DataFrame:
     """Bundle the segments by tile. A bundle well inside a catchment adds its total; one on the rim is cut exactly."""
-    tiled = segments.withColumns({f"tile_{k}": F.expr(f"floor(({k}1 + {k}2) / {double(2 * tile)})") for k in "xy"})
-    box = ", ".join(f"{k[1:]}({'least' if 'min' in k else 'greatest'}({k[0]}1, {k[0]}2)) AS {k}" for k in BOX_FIELDS)
-    summaries = (F.sum("weight").alias("total"), F.expr(f"struct({box}) AS bbox"))
-    bundles = bundle(tiled, ["tile_x", "tile_y"], F.struct(*seg.ENDS, "weight"), *summaries, size=_SEGMENTS_PER_BUNDLE)
-
-    anchor = F.col("geometry.parts")[0][0]
-    sites = usable(reproject(sites)).select(
-        key, "geometry.bbox", anchor[0].alias("x"), anchor[1].alias("y"), edges.reach_paths(distance).alias("paths")
-    )
+    tiles = {f"tile_{k}": F.expr(f"floor(({k}1 + {k}2) / {double(2 * tile)})") for k in "xy"}
+    tiled, segment = materialize(segments).withColumns(tiles), F.struct(*seg.ENDS, "weight")
+    summaries = (F.sum("weight").alias("total"), F.expr(_BUNDLE_BOX).alias("bbox"))
+    bundles = bundle(tiled, list(tiles), segment, *summaries, size=_SEGMENTS_PER_BUNDLE)
+
+    anchor = [F.col("geometry.parts")[0][0][n].alias(k) for n, k in enumerate("xy")]
+    sites = usable(reproject(sites)).select(key, "geometry.bbox", *anchor, reach_paths(distance).alias("paths"))
     pairs = box_pairs(sites, bundles.select("bbox", "items", "total"), distance, "56 * size(items)")
-    on_rim = F.expr(f"{edges.farthest_corner_sql('b_', 'x', 'y')} > {double(distance**2)}")
-    cut = _weight_in_reach(F.when(on_rim, F.col("paths")), F.when(on_rim, F.col("items")), distance)
-    return pairs.select(key, F.when(on_rim, cut).otherwise(F.col("total")).alias("amount")).groupBy(key).agg(F.sum("amount").alias("amount"))
+    on_rim = F.expr(f"{farthest_corner_sql('b_', 'x', 'y')} > {double(distance**2)}")
+    cut = _in_reach(F.when(on_rim, F.col("paths")), F.when(on_rim, F.col("items")), distance)
+    amounts = pairs.select(key, F.when(on_rim, cut).otherwise(F.col("total")).alias("amount"))
+    return amounts.groupBy(key).agg(F.sum("amount").alias("amount"))
 
 
-def _weight_in_reach(paths: Column, segments: Column, distance: float) -> Column:    return on_batches(kernel.weight_in_reach, "double", paths, segments, distance=distance)
+def _in_reach(paths: Column, segments: Column, distance: float) -> Column:
+    return on_batches(kernel.weight_in_reach, "double", paths, segments, distance=distance)

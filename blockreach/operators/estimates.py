@@ -16,7 +16,7 @@ from blockreach.operators.layers import reproject, usable
 from blockreach.operators.segments import cut_segments, path_segments
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import sum_within
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 # As shares of the slack: the pitch of the raster, and the largest half-diagonal of a site that may read from it.
 _PITCH = 0.5
@@ -37,14 +37,14 @@ def estimate_counts(
         raise ValueError(f"the slack must be positive and at most a fifth of the distance, got {slack}")
     names, pitch = list(layers), _PITCH * slack
     features = weighted_shapes(indicator_layer(layers), names)
-    features = checkpoint(features.withColumn("feature", F.monotonically_increasing_id()))
+    features = materialize(features.withColumn("feature", F.monotonically_increasing_id()))
     # The worst case of a feature that must count: the site's size, then both lattices and the gaps between samples.
     radius = math.hypot(distance - slack + _SMALL_SITE * slack + pitch / math.sqrt(2), slack / 2) + pitch / math.sqrt(8)
 
     is_small = F.hypot(geo.extent("x"), geo.extent("y")) <= 2 * _SMALL_SITE * slack
     measurable = usable(reproject(sites.select(key, "geometry")))
     node = [F.rint(geo.centre(axis) / pitch).cast("long").alias(name) for axis, name in (("y", "line"), ("x", "col"))]
-    placed = checkpoint(measurable.select(key, *node, is_small.alias("small")))
+    placed = materialize(measurable.select(key, *node, is_small.alias("small")))
     probes = placed.selectExpr("line", "col", "true AS wanted")
     marks = _paint(features, names, radius, pitch, slack).unionByName(probes, allowMissingColumns=True)
     marks = marks.groupBy("line", "col").agg(F.max("wanted").alias("wanted"), *[F.sum(n).alias(n) for n in names])

@@ -1,12 +1,11 @@
 """Connected components and shortest paths on tables of links.
 
-Every pass ends in a checkpoint, so plans stay short and a lost executor costs one pass at most.
+Every pass is stored in the shared folder, so plans stay short and a lost executor costs part of one pass at most.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from blockreach.functions.batches import on_batches
 from blockreach.kernels import graphs
 from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.skew import bundle, lookup
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 
 _STEPS_PER_TILE = 250_000
 _TILE_IN_LIMITS = 5
@@ -30,33 +29,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     only nodes seen in several ranges give links for the next. The number of passes grows with the logarithm
     of the graph's size, not with the length of its chains.
     """
-    links = checkpoint(links.where("source != target").select("source", "target", "place"))
+    links = materialize(links.where("source != target").select("source", "target", "place"))
     merges = []
     while not links.isEmpty():
         contract = functools.partial(graphs.contract, seed=len(merges))
         ranges = links.repartitionByRange("place", "source").sortWithinPartitions("place")
-        roots = checkpoint(ranges.mapInArrow(contract, "node bigint, root bigint, place double"))
+        roots = materialize(ranges.mapInArrow(contract, "node bigint, root bigint, place double"))
         merges.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         disputed = roots.join(merges[-1], "node").where("root != component")
         links = disputed.groupBy(F.col("root").alias("source"), F.col("component").alias("target"))
-        links = checkpoint(links.agg(F.min("place").alias("place")))
+        links = materialize(links.agg(F.min("place").alias("place")))
 
     labels = merges.pop() if merges else links.selectExpr("source AS node", "target AS component")
     for merge in reversed(merges):
-        final = labels.selectExpr("node AS component", "component AS final")
-        labels = lookup(merge, final, ["component"], ["node"]).selectExpr("node", "coalesce(final, component) AS component")
-        labels = checkpoint(labels)
+        traced = lookup(merge, labels.selectExpr("node AS component", "component AS final"), ["component"], ["node"])
+        labels = materialize(traced.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
 def summarise_components(nodes: DataFrame, links: DataFrame, *summaries: Column) -> DataFrame:
     """Add to each ``node`` the given aggregates over the nodes of its component. A node without links stands alone."""
     labelled = nodes.join(connected_components(links), "node", "left")
-    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     return lookup(labelled, labelled.groupBy("component").agg(*summaries), ["component"], ["node"]).drop("component")
 
 
-def shortest_distances(steps: DataFrame, seeds: DataFrame, limit: float, steps_per_tile: int = _STEPS_PER_TILE) -> DataFrame:
+def shortest_distances(
+    steps: DataFrame, seeds: DataFrame, limit: float, steps_per_tile: int = _STEPS_PER_TILE
+) -> DataFrame:
     """Each ``node`` that lies at most ``limit`` from a seed, with its least ``distance``.
 
     ``seeds`` gives nodes their starting ``distance``. ``steps`` has ``source``, ``target``, the source's position
@@ -64,34 +64,39 @@ def shortest_distances(steps: DataFrame, seeds: DataFrame, limit: float, steps_p
     tile widened by the limit, and one pass over such tiles is exact. Only if a crowded tile had to be split are
     passes repeated, until no distance falls.
     """
-    steps = checkpoint(steps.where(F.col("length") <= limit))
-    best = seeds.where(F.col("distance") <= limit).groupBy("node").agg(F.min("distance").alias("distance"))
-    best = checkpoint(best)
+    steps = materialize(steps.where(F.col("length") <= limit))
+    best = materialize(seeds.where(F.col("distance") <= limit).groupBy("node").agg(F.min("distance").alias("distance")))
     while True:
-        known = steps.join(best.selectExpr("node AS source", "distance AS known"), "source", "left")
-        known = with_halo_tiles(known, _TILE_IN_LIMITS * limit, limit)
-        step = F.struct("source", "target", "length", F.coalesce("known", F.lit(float("inf"))).alias("known"))
-        tiles = bundle(known, ["tile_x", "tile_y"], step, size=steps_per_tile)
-        found = tiles.select("piece", F.inline_outer(on_batches(graphs.relax, _DISTANCES, "items", limit=limit)))
-        merged = found.unionByName(best.selectExpr("*", "distance AS before"), allowMissingColumns=True)
-        merged = checkpoint(merged.groupBy("node").agg(*[F.min(name).alias(name) for name in ("distance", "before")], F.max("piece").alias("piece")))
-        best = merged.where("node IS NOT NULL").select("node", "distance")
-        if not merged.selectExpr("max(piece) > 0 AND bool_or(NOT distance <=> before)").first()[0]:
+        relaxed = _relax_in_tiles(steps, best, limit, steps_per_tile)
+        best = relaxed.where("node IS NOT NULL").select("node", "distance")
+        if not relaxed.selectExpr("bool_or(split) AND bool_or(NOT distance <=> before)").first()[0]:
             return best
 
 
+def _relax_in_tiles(steps: DataFrame, best: DataFrame, limit: float, steps_per_tile: int) -> DataFrame:
+    """Each node's ``distance`` after one pass and ``before`` it, and whether any tile was ``split``."""
+    known = steps.join(best.selectExpr("node AS source", "distance AS known"), "source", "left")
+    step = F.struct("source", "target", "length", F.coalesce("known", F.lit(float("inf"))).alias("known"))
+    tiled = with_halo_tiles(known, _TILE_IN_LIMITS * limit, limit)
+    tiles = bundle(tiled, ["tile_x", "tile_y"], step, size=steps_per_tile)
+    found = tiles.select("piece", F.inline_outer(on_batches(graphs.relax, _DISTANCES, "items", limit=limit)))
+    merged = found.unionByName(best.selectExpr("*", "distance AS before"), allowMissingColumns=True).groupBy("node")
+    least = [F.min(name).alias(name) for name in ("distance", "before")]
+    return materialize(merged.agg(*least, F.expr("max(piece) > 0 AS split")))
+
+
 def fewest_hops(members: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the ``seeds``, with its fewest ``hops``.
 
     ``members`` pairs nodes with a ``group``, and one hop leads from a node to any other in the same group. The
     search alternates between nodes and groups, so the pairs within a group are never formed.
     """
-    frontier = seeds.select("node").distinct()
-    reached = checkpoint(frontier.withColumn("hops", F.lit(0)))
-    for hops in itertools.count(1):
-        frontier = reached.where(F.col("hops") == hops - 1)
-        if frontier.isEmpty():
-            return reached
-        entered = members.join(frontier, "node", "left_semi").select("group").distinct()
-        fresh = members.join(entered, "group", "left_semi").select("node", F.lit(hops).alias("hops"))
-        reached = checkpoint(reached.unionByName(fresh).groupBy("node").agg(F.min("hops").alias("hops")))
+    hops = 0
+    frontier = reached = materialize(seeds.select("node", F.lit(hops).alias("hops")).distinct())
+    while not frontier.isEmpty():
+        hops += 1
+        entered = lookup(members, frontier, ["node"], ["group"], "left_semi").select("group").distinct()
+        fresh = lookup(members, entered, ["group"], ["node"], "left_semi").select("node", F.lit(hops).alias("hops"))
+        reached = materialize(reached.unionByName(fresh).groupBy("node").agg(F.min("hops").alias("hops")))
+        frontier = reached.where(F.col("hops") == hops)
+    return reached

@@ -8,14 +8,14 @@ grid of its larger member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.functions.edges import box_gap_sql
+from blockreach.functions.edges import box_gap_sql, boxes_meet_sql
 from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
 from blockreach.operators.skew import hot_keys, replicate, scatter, useful_pieces
-from blockreach.session import checkpoint
+from blockreach.session import broadcast_limit, materialize
 
 BROADCAST_SETTING = "spark.blockreach.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -43,23 +43,23 @@ def box_pairs(
         raise ValueError(f"the distance must be finite and not negative, got {distance}")
     cell = cell or max(2.0 * distance, _MIN_CELL_M)
     left = _with_level(left, "a_", 0.0, cell)
-    right = checkpoint(_with_level(right, "b_", distance, cell).withColumn("b_row", F.monotonically_increasing_id()))
+    right = materialize(_with_level(right, "b_", distance, cell).withColumn("b_row", F.monotonically_increasing_id()))
 
     copies = f"pow(b_span / pow({_SPAN}, b_level) + 1, 2) + {_TOP_LEVEL}"
     size, right_level = right.selectExpr(f"sum(({copies}) * ({_ROW_BYTES} + {right_bytes}))", "max(b_level)").first()
     left_cells = _with_cells(left, "a_", 0.0, cell, right_level or 0)
-    if (size or 0) <= int(left.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if (size or 0) <= _broadcast_bytes(left.sparkSession):
         right_cells = _with_cells(right, "b_", distance, cell, _TOP_LEVEL).drop("_level", "_size")
         pairs = left_cells.join(F.broadcast(right_cells), "_cell")
     else:
-        loads = checkpoint(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
+        loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
         left_level = loads.agg(F.max("top")).first()[0]
         right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
         pairs = _salted_join(left_cells, loads.drop("top"), right_cells)
 
     corner = [f"floor(greatest(a_{k}min, b_{k}min - {double(distance)}) / _size)" for k in "xy"]
     return pairs.where(
-        f"{box_gap_sql('a_', 'b_')} <= {double(distance**2)} "
+        f"{boxes_meet_sql('a_', 'b_', distance)} AND {box_gap_sql('a_', 'b_')} <= {double(distance**2)} "
         f"AND _level = greatest(a_level, b_level) AND _cell = {_cell_key_sql(*corner)}"
     ).drop("_cell", "_level", "_size", "a_level", "b_level", "a_span", "b_span")
 
@@ -77,17 +77,23 @@ def with_halo_tiles(points: DataFrame, size: float, halo: float) -> DataFrame:
     return points
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    default = _DEFAULT_BROADCAST_BYTES if broadcast_limit(spark) > 0 else 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
+
+
 def _with_level(df: DataFrame, prefix: str, margin: float, cell: float) -> DataFrame:
     widest = f"greatest({prefix}xmax - {prefix}xmin, {prefix}ymax - {prefix}ymin)"
-    spanned = flatten_box(df, prefix).selectExpr("*", f"({widest} + {double(2 * margin)}) / {double(cell)} AS {prefix}span")
-    level = " + ".join(f"int({prefix}span > {_SPAN**n})" for n in range(1, _TOP_LEVEL + 1))
-    return spanned.selectExpr("*", f"{level} AS {prefix}level")
+    span = f"({widest} + {double(2 * margin)}) / {double(cell)}"
+    level = " + ".join(f"int({span} > {_SPAN**n})" for n in range(1, _TOP_LEVEL + 1))
+    return flatten_box(df, prefix).selectExpr("*", f"{span} AS {prefix}span", f"{level} AS {prefix}level")
 
 
 def _with_cells(df: DataFrame, prefix: str, margin: float, cell: float, partner_level: int) -> DataFrame:
     """One row per cell that the box covers, on its own grid and on the coarser grids of its possible partners."""
+    sizes = ", ".join(double(cell * _SPAN**level) for level in range(_TOP_LEVEL + 1))
     df = df.selectExpr("*", f"explode(sequence({prefix}level, greatest({prefix}level, {partner_level}))) AS _level")
-    df = df.selectExpr("*", f"{double(cell)} * pow({_SPAN}, _level) AS _size")
+    df = df.selectExpr("*", f"array({sizes})[_level] AS _size")
     for k in "xy":
         low, high = f"{prefix}{k}min - {double(margin)}", f"{prefix}{k}max + {double(margin)}"
         df = df.selectExpr("*", f"explode(sequence(floor(({low}) / _size), floor(({high}) / _size))) AS _{k}")

@@ -81,7 +81,7 @@ def keep_shapes(layer: DataFrame, condition: str) -> DataFrame:
 
 def distinct_shapes(layer: DataFrame, *summaries: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable shape, in metres, so that a pile of copies is measured once."""
-    return reproject(usable(layer).groupBy(*by, "geometry").agg(*summaries))
+    return usable(reproject(layer)).groupBy(*by, "geometry").agg(*summaries)
 
 
 def distinct_features(layer: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -16,7 +16,7 @@ from blockreach.operators.master import BLOCK_ID
 from blockreach.operators.ordering import first_places
 from blockreach.operators.skew import bundle, lookup
 from blockreach.operators.spatial_join import distance_join
-from blockreach.session import checkpoint
+from blockreach.session import materialize, spread
 
 # A pin this close to a block belongs to it: many are set in the street, at the front door.
 BLOCK_SNAP_M = 30.0
@@ -85,8 +85,8 @@ def priced(listings: DataFrame) -> DataFrame:
 
 def distinct_pins(listings: DataFrame) -> DataFrame:
     """The usable positions as a layer numbered by ``pin``. Many listings share a default pin, which is measured once."""
-    pins = reproject(usable(point_layer(listings.select("lon", "lat").distinct())))
-    return checkpoint(pins.withColumn("pin", F.monotonically_increasing_id()))
+    pins = reproject(usable(point_layer(spread(listings.select("lon", "lat").distinct(), "lon", "lat"))))
+    return materialize(pins.withColumn("pin", F.monotonically_increasing_id()))
 
 
 def join_pins(listings: DataFrame, by_pin: DataFrame, how: str = "left") -> DataFrame:

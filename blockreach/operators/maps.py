@@ -15,7 +15,7 @@ from blockreach.kernels import mvt
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.polygons import repair
 from blockreach.operators.skew import bundle
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 _TILE = ("zoom", "tile_x", "tile_y")
 _SQUARES_PER_SIDE = 64
@@ -55,13 +55,13 @@ def vector_tiles(
     shapes = repair(spread(shapes, "geometry.bbox").withColumn("middle", middle))
     outline = geo.shape("'polygon'", _world_sql("geometry.parts"), None)
     shapes = shapes.withColumns({"middle": F.expr(_world_sql("middle"))[0][0], "outline": outline})
-    shapes = checkpoint(shapes.drop("geometry"))
+    shapes = materialize(shapes.drop("geometry"))
 
     squares = _squares(shapes, list(totals), overview_zooms)
     features = _details(shapes, detail_zooms).unionByName(squares, allowMissingColumns=True)
     means = [F.round(F.try_divide(f"sum_{measure}", f"count_{measure}"), 2).alias(measure) for measure in measures]
     drawing = on_batches(mvt.draw_polygons, "binary", "parts", *_TILE).alias("drawing")
-    features = checkpoint(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
+    features = materialize(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
     feature = F.struct("drawing", label, "rows", *measures)
     tiles = bundle(features, _TILE, feature, F.sum("rows").alias("rows"), size=_FEATURES_PER_TILE)
     return spread(tiles, *_TILE, "piece").select(

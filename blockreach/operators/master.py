@@ -19,7 +19,7 @@ from blockreach.operators.layers import require_columns
 from blockreach.operators.ordering import first_places, row_positions
 from blockreach.operators.scoring import score_counts
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 
 BLOCK_ID = "fid"
 CODE = "mancodigo"
@@ -64,7 +64,7 @@ def code_scores(
     blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, the count and score columns of each layer. Scores rank block rows, not codes."""
-    counts = checkpoint(code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one))
+    counts = materialize(code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one))
     scored = score_counts(counts, {f"{name}_count": f"{name}_score" for name in layers}, weight="block_rows")
     return scored.select(CODE, *map(quoted, metric_columns(layers)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.cells import is_positive
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 # Two scores count as collinear if less than this share of their joint variation is independent.
 _COLLINEAR = 1e-11
@@ -37,7 +37,7 @@ def cluster_profiles(df: DataFrame, key: str, measures: Sequence[str], k: int, s
         return df.withColumn("cluster", F.lit(1))
     scaled = [(log - mean) / (deviation or float("inf")) for log, (mean, deviation) in zip(logs, moments)]
     profiles = spread(df.groupBy(*measures).count(), *measures).sortWithinPartitions(*measures)
-    profiles = checkpoint(profiles.withColumn("features", array_to_vector(F.array(*scaled))))
+    profiles = materialize(profiles.withColumn("features", array_to_vector(F.array(*scaled))))
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=2e-3).fit(profiles)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
@@ -92,7 +92,7 @@ def predict_prices(listings: DataFrame, is_training: Column, counts: Sequence[st
 
     terms = [F.log("area_m2"), *[F.log1p(name) ** power for name in counts for power in (1, 2)]]
     examples = rows.select(array_to_vector(F.array(*terms)).alias("features"), error.alias("label"))
-    examples = checkpoint(examples.where(F.isnotnull("label")))
+    examples = materialize(examples.where(F.isnotnull("label")))
     if examples.agg(F.min("label") < F.max("label")).first()[0]:
         model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
         effect = sum((term * float(slope) for term, slope in zip(terms, model.coefficients)), F.lit(model.intercept))
@@ -101,7 +101,7 @@ def predict_prices(listings: DataFrame, is_training: Column, counts: Sequence[st
     shrunken_mean = F.coalesce(F.sum(error), F.lit(0.0)) / (F.count(error) + _PRIOR_LISTINGS)
     for size in _PRICE_CELLS:
         cell = F.struct(*[F.floor(F.col(axis) / size).alias(axis) for axis in ("lon", "lat")])
-        rows = checkpoint(rows.withColumn("_cell", cell))
+        rows = materialize(rows.withColumn("_cell", cell))
         rows = lookup(rows, rows.groupBy("_cell").agg(shrunken_mean.alias("_local")), ["_cell"], ["listing_id"])
         rows = rows.withColumn("_fitted", F.expr("_fitted + _local")).drop("_local")
     price = F.exp("_fitted") * F.col("area_m2")

@@ -3,6 +3,8 @@
 Sites are grouped into nested grid cells. Going from coarse to fine, each cell inherits its parent's candidate
 features and drops those that are farther from all of the cell than k others are from any of it. A cell in a
 town without amenities is thus left with the near rim of the next town, never with all of it.
+
+A cell's box, with the prefix ``c_``, encloses the boxes of its sites.
 """
 
 from __future__ import annotations
@@ -12,18 +14,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions import edges
+from blockreach.functions.edges import box_gap_sql, farthest_corner_sql
 from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
+from blockreach.operators.contact import outlines
 from blockreach.operators.grid import flatten_box
 from blockreach.operators.layers import reproject, usable
 from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
-from blockreach.operators.spatial_join import RESOLUTION_M, measure_pairs, outlines
-from blockreach.session import checkpoint, spread
+from blockreach.operators.spatial_join import RESOLUTION_M, measure_pairs
+from blockreach.session import materialize, spread
 
 _FINEST_CELL_M = 200.0
 _BRANCHING = 8
+_CELL = ["cell_x", "cell_y"]
+_CHILD = ["child_x", "child_y"]
 
 
 def nearest(sites: DataFrame, key: str, features: DataFrame, feature_key: str, by: str, k: int) -> DataFrame:
@@ -31,32 +36,41 @@ def nearest(sites: DataFrame, key: str, features: DataFrame, feature_key: str, b
 
     Equal distances go to the lower feature key, which must be unique for a value of ``by``.
     """
-    # Of the features that share a shape, only the k lowest keys can ever be chosen.
-    features = first_places_per_group(usable(features), [by, "geometry"], [F.col(feature_key)], k)
-    features = usable(reproject(spread(features, feature_key))).selectExpr(
-        by, feature_key, "geometry", "geometry.parts[0][0][0] AS anchor_x", "geometry.parts[0][0][1] AS anchor_y"
-    )
-    features = checkpoint(flatten_box(outlines(features, "b_"), "b_"))
-    sites = checkpoint(flatten_box(outlines(sites.select(key, "geometry"), "a_"), "a_"))
-
-    west, south, east, north = sites.selectExpr("min(a_xmin)", "min(a_ymin)", "max(a_xmin)", "max(a_ymin)").fillna(0.0).first()
-    levels = 1 + int(math.log(1 + max(east - west, north - south) / _FINEST_CELL_M, _BRANCHING))
-    corner = (f"floor((a_{k}min - {double(origin)}) / {double(_FINEST_CELL_M)}) AS cell_{k}" for k, origin in zip("xy", (west, south)))
-    sites = sites.selectExpr("*", *corner)
-    finest = checkpoint(sites.groupBy("cell_x", "cell_y").agg(*_enclosing_box("a_")))
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    features = _contenders(features, feature_key, by, k)
+    sites, levels = _in_cells(materialize(flatten_box(outlines(sites.select(key, "geometry"), "a_"), "a_")))
+    finest = materialize(sites.groupBy(*_CELL).agg(*_enclosing_box("a_")))
 
     candidates = features.drop("b_runs", "b_solid").selectExpr("*", "0L AS cell_x", "0L AS cell_y")
     for level in reversed(range(levels)):
-        cells = finest.groupBy(*[F.expr(f"cell_{k} DIV {_BRANCHING**level} AS child_{k}") for k in "xy"])
-        candidates = checkpoint(_narrow(candidates.drop("bound"), cells.agg(*_enclosing_box("c_")), by, feature_key, k))
+        cells = finest.groupBy(*[F.expr(f"cell_{axis} DIV {_BRANCHING**level} AS child_{axis}") for axis in "xy"])
+        candidates = _narrow(candidates.drop("bound"), cells.agg(*_enclosing_box("c_")), by, feature_key, k)
 
-    shortlist = candidates.select("cell_x", "cell_y", by, feature_key, "bound")
-    shortlist = lookup(shortlist, features, [by, feature_key], ["cell_x", "cell_y"], "inner")
-    pairs = lookup(sites, shortlist, ["cell_x", "cell_y"], [key], "inner").where(f"{edges.box_gap_sql('a_', 'b_')} <= bound")
+    shortlist = spread(candidates.select(*_CELL, by, feature_key, "bound"), *_CELL)
+    shortlist = lookup(shortlist, features, [by, feature_key], _CELL, "inner")
+    pairs = lookup(sites, shortlist, _CELL, [key], "inner").where(f"{box_gap_sql('a_', 'b_')} <= bound")
     measured = measure_pairs(pairs, [key, by, feature_key], "bound")
     return first_places_per_group(measured, [key, by], [F.col("distance_m"), F.col(feature_key)], k)
 
 
+def _contenders(features: DataFrame, feature_key: str, by: str, k: int) -> DataFrame:
+    """The outlines, and one vertex as an anchor, of the k features with the lowest keys on each shape."""
+    leaders = first_places_per_group(usable(reproject(features)), [by, "geometry"], [F.col(feature_key)], k)
+    anchor = [f"geometry.parts[0][0][{n}] AS anchor_{axis}" for n, axis in enumerate("xy")]
+    anchored = spread(leaders, feature_key).selectExpr(by, feature_key, "geometry", *anchor)
+    return materialize(flatten_box(outlines(anchored, "b_"), "b_"))
+
+
+def _in_cells(sites: DataFrame) -> tuple[DataFrame, int]:
+    """The sites with their finest cell, counted from the south-west, and how many levels lead up to a single cell."""
+    extent = sites.selectExpr("min(a_xmin)", "min(a_ymin)", "max(a_xmin)", "max(a_ymin)").first()
+    west, south, east, north = (side or 0.0 for side in extent)
+    levels = 1 + int(math.log(1 + max(east - west, north - south) / _FINEST_CELL_M, _BRANCHING))
+    offsets = (F.col("a_xmin") - west, F.col("a_ymin") - south)
+    return sites.withColumns({name: F.floor(offset / _FINEST_CELL_M) for name, offset in zip(_CELL, offsets)}), levels
+
+
 def _enclosing_box(prefix: str) -> list[Column]:
     return [F.expr(f"{side[1:]}({prefix}{side}) AS c_{side}") for side in BOX_FIELDS]
 
@@ -64,24 +78,27 @@ def _enclosing_box(prefix: str) -> list[Column]:
 def _narrow(candidates: DataFrame, cells: DataFrame, by: str, feature_key: str, k: int) -> DataFrame:
     """Hand candidates down to the child cells that still need them, with the squared ``bound`` that they meet.
 
-    Features are hashed into classes. The k-th least of the classes' minima belongs to k different features, so
-    it bounds the k-th distance, and it needs a plain aggregate instead of a sort.
+    Features are hashed into classes. The k least of the classes' minima belong to k different features, so they
+    bound the k-th distance, and they need a plain aggregate instead of a sort.
     """
     classes = 2 * k + 2
-    reach = edges.farthest_corner_sql("c_", "anchor_x", "anchor_y")
-    offers = _offer(candidates, cells, [], feature_key)
-    offers = offers.selectExpr("child_x", "child_y", by, f"pmod(xxhash64({feature_key}), {classes}) AS class", f"{reach} AS reach")
+    offers = _offer(candidates, cells, [], feature_key).selectExpr(
+        *_CHILD,
+        by,
+        f"pmod(xxhash64({feature_key}), {classes}) AS class",
+        f"{farthest_corner_sql('c_', 'anchor_x', 'anchor_y')} AS reach",
+    )
     minima = ", ".join(f"min(if(class = {n}, reach, double('inf')))" for n in range(classes))
     bound = F.expr(f"pow(sqrt(sort_array(array({minima}))[{k - 1}]) + {double(2 * RESOLUTION_M)}, 2) AS bound")
-    bounded = offers.groupBy("child_x", "child_y", by).agg(bound).join(cells, ["child_x", "child_y"])
-    kept = _offer(candidates, bounded, [by], feature_key).where(f"{edges.box_gap_sql('c_', 'b_')} <= bound")
-    return kept.drop(*[f"c_{side}" for side in BOX_FIELDS]).withColumnsRenamed({"child_x": "cell_x", "child_y": "cell_y"})
+    bounded = materialize(offers.groupBy(*_CHILD, by).agg(bound).join(cells, _CHILD))
+    kept = _offer(candidates, bounded, [by], feature_key).where(f"{box_gap_sql('c_', 'b_')} <= bound")
+    return materialize(kept.drop(*[f"c_{side}" for side in BOX_FIELDS]).withColumnsRenamed(dict(zip(_CHILD, _CELL))))
 
 
 def _offer(candidates: DataFrame, cells: DataFrame, also_on: list[str], feature_key: str) -> DataFrame:
-    """Pair each candidate of a cell with the cell's children. They travel as one array, so the pairs are not shuffled."""
+    """Pair each candidate of a cell with the cell's children. They travel as one array, so no pairs are shuffled."""
     parent = [F.expr(f"child_{axis} DIV {_BRANCHING} AS cell_{axis}") for axis in "xy"]
     child = F.struct(*[name for name in cells.columns if name not in also_on])
     families = cells.groupBy(*parent, *also_on).agg(F.collect_list(child).alias("children"))
-    offers = lookup(candidates, families, ["cell_x", "cell_y", *also_on], [feature_key], "inner", rows_per_piece=1_000)
-    return offers.select("*", F.inline("children")).drop("cell_x", "cell_y", "children")
+    offers = lookup(candidates, families, [*_CELL, *also_on], [feature_key], "inner", rows_per_piece=1_000)
+    return offers.select("*", F.inline("children")).drop(*_CELL, "children")

@@ -12,7 +12,7 @@ from blockreach.operators.graph import shortest_distances, summarise_components
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import pairs_within
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 # Blocks this close face each other across a street.
 STREET_M = 40.0
@@ -31,10 +31,10 @@ class BlockNetwork:
 
     @classmethod
     def of(cls, blocks: DataFrame, key: str, *summaries: Column) -> BlockNetwork:
-        rows = checkpoint(usable(reproject(blocks)).withColumn("shape", geo.shape_key()))
+        rows = materialize(usable(reproject(blocks)).withColumn("shape", geo.shape_key()))
         nodes = rows.groupBy("shape", "geometry").agg(F.min(key).alias("node"), *summaries)
         nodes = nodes.withColumns({"x": geo.centre("x"), "y": geo.centre("y")})
-        return cls(key, rows.select(key, "shape"), checkpoint(spread(nodes, "node")))
+        return cls(key, rows.select(key, "shape"), materialize(spread(nodes, "node")))
 
     def end(self, name: str) -> DataFrame:
         """The nodes as one end of a link: ``<name>``, ``<name>_x``, ``<name>_y`` and the geometry."""

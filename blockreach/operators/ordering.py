@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.operators.skew import join_on
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 
 
 def first_places(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
@@ -32,7 +32,7 @@ def first_places_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Col
 def row_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's 0-based ``position`` in a total order, and the ``total`` number of rows."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shifts = sizes.select(
         "_range",
@@ -62,7 +62,7 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    ranged = checkpoint(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

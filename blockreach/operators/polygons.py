@@ -1,21 +1,16 @@
-"""Checking, measuring and reshaping polygon layers."""
+"""Measuring and reshaping polygons one by one. Nothing here shuffles."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions import edges
 from blockreach.functions import geometry as geo
 from blockreach.functions.batches import evaluated, on_batches
 from blockreach.functions.projection import METRES
-from blockreach.functions.sqltext import double, let, struct
+from blockreach.functions.sqltext import let, struct
 from blockreach.kernels import rings, shortcuts, trapezoids
-from blockreach.operators.grid import box_pairs
-from blockreach.operators.layers import attribute_columns, reproject, usable, with_geometry
-from blockreach.operators.skew import lookup
-from blockreach.operators.spatial_join import unfold_edges
-from blockreach.session import checkpoint, spread
+from blockreach.operators.layers import reproject, usable, with_geometry
 
 
 def ground_area(parts: Column) -> Column:
@@ -23,59 +18,16 @@ def ground_area(parts: Column) -> Column:
     return on_batches(trapezoids.ground_area, "double", parts)
 
 
-def find_faults(layer: DataFrame) -> DataFrame:
-    """One row per polygon and ``fault``, with the layer's attributes, which must tell its rows apart.
-
-    A shape is ``missing``, ``empty`` or otherwise ``unusable``. A usable one may have an ``open_ring``, a
-    ``short_ring`` of under three distinct vertices, a ``doubled_vertex`` or a ``crossing`` of two edges.
-    """
-    keys = attribute_columns(layer)
-    repeats_previous = f"i > 0 AND {geo.same_vertex_sql('v', 'ring[greatest(i - 1, 0)]')}"
-    ring_faults = {
-        "open_ring": f"NOT {geo.is_closed_sql('ring')}",
-        "short_ring": f"size(array_distinct(transform(ring, v -> {struct(x='v[0] + 0D', y='v[1] + 0D')}))) < 3",
-        "doubled_vertex": f"array_contains(transform(ring, (v, i) -> {repeats_previous}), true)",
-    }
-    # Three different vertices at the start spare a long ring the search for distinct ones.
-    opening = " OR ".join(geo.same_vertex_sql(f"ring[{a}]", f"ring[{b}]") for a, b in ((0, 1), (0, 2), (1, 2)))
-    ring_faults["short_ring"] = f"size(ring) < 3 OR ({opening}) AND {ring_faults['short_ring']}"
-    found = ", ".join(f"if(exists(geometry.parts, ring -> {test}), '{fault}', NULL)" for fault, test in ring_faults.items())
-    faults = F.expr(
-        "CASE WHEN geometry.parts IS NULL THEN array('missing') WHEN size(geometry.parts) = 0 THEN array('empty') "
-        f"WHEN geometry.bbox IS NULL THEN array('unusable') ELSE array({found}) END"
-    )
-    listed = layer.select(*keys, F.explode(faults).alias("fault")).where(F.col("fault").isNotNull())
-
-    runs = usable(layer).select(*keys, edges.edge_runs().alias("runs"))
-    runs = runs.selectExpr("*", "posexplode_outer(runs) AS (i, p)").selectExpr("*", "posexplode_outer(runs) AS (j, q)")
-    touching = runs.where(f"i <= j AND {edges.box_gap_sql('p.', 'q.')} = 0")
-    tested = unfold_edges(unfold_edges(touching, "p", "e_"), "q", "f_").groupBy(*keys)
-    crossed = tested.agg(F.expr(f"bool_or({edges.edges_cross_sql('e_', 'f_')}) AS crossed")).where("crossed")
-    return listed.unionByName(crossed.select(*keys, F.lit("crossing").alias("fault")))
-
-
 def repair(layer: DataFrame) -> DataFrame:
     """Rebuild polygons as closed simple rings around the same ground, each clockwise outline before its holes.
 
-    A flat or unusable shape becomes empty. A single ring that winds once around its middle without turning
-    back is already simple, and is tidied in the JVM; only the other shapes are sent to Python.
+    A flat or unusable shape becomes empty. Most shapes are plainly simple and are tidied in the JVM; only the
+    others are sent to Python.
     """
-    changes = f"(v, i) -> i = 0 OR NOT {geo.same_vertex_sql('v', '_rings[0][i - 1]')}"
-    sweep = "({a}[0] - x) * ({b}[1] - y) - ({a}[1] - y) * ({b}[0] - x)".format(a="ring[i]", b="v")
-    step = struct(sweep=sweep, passes="ring[i][1] <= y AND v[1] > y")
-    tidy = let(
-        "CASE WHEN size(array_remove(steps.passes, false)) != 1 THEN NULL "
-        "WHEN array_max(steps.sweep) < -0.1D THEN array(ring) WHEN array_min(steps.sweep) > 0.1D THEN array(reverse(ring)) END",
-        ring=f"filter(_rings[0], {changes})",
-        x="(geometry.bbox.xmin + geometry.bbox.xmax) / 2",
-        y="(geometry.bbox.ymin + geometry.bbox.ymax) / 2",
-        steps=f"transform(slice(ring, 2, size(ring)), (v, i) -> {step})",
-    )
     layer = reproject(layer).withColumn("_rings", geo.closed_rings())
-    layer = layer.withColumn("_tidy", evaluated(F.expr(f"if(size(_rings) = 1, {tidy}, NULL)")))
-    rebuilt = on_batches(rings.clean_rings, geo.PARTS_TYPE, F.when(F.col("_tidy").isNull(), F.col("_rings")))
-    layer = layer.withColumn("_rings", F.coalesce("_tidy", rebuilt, F.array().cast(geo.PARTS_TYPE)))
-    return with_geometry(layer, geo.shape("'polygon'", "_rings", None), METRES).drop("_rings", "_tidy")
+    layer = layer.withColumn("_tidy", evaluated(F.expr(f"if(size(_rings) = 1, {_tidy_sql('_rings[0]')}, NULL)")))
+    rebuilt = on_batches(rings.clean_rings, geo.PARTS_TYPE, F.when(F.isnull("_tidy"), F.col("_rings")))
+    return _with_rings(layer, F.coalesce("_tidy", rebuilt, F.array())).drop("_tidy")
 
 
 def simplify(layer: DataFrame, tolerance: float) -> DataFrame:
@@ -86,9 +38,7 @@ def simplify(layer: DataFrame, tolerance: float) -> DataFrame:
     if not tolerance > 0:
         raise ValueError(f"the tolerance must be positive, got {tolerance}")
     layer = reproject(layer).withColumn("_rings", evaluated(geo.closed_rings()))
-    thinned = on_batches(shortcuts.simplify_rings, geo.PARTS_TYPE, "_rings", tolerance=tolerance)
-    layer = layer.withColumn("_rings", thinned)
-    return with_geometry(layer, geo.shape("'polygon'", "_rings", None), METRES).drop("_rings")
+    return _with_rings(layer, on_batches(shortcuts.simplify_rings, geo.PARTS_TYPE, "_rings", tolerance=tolerance))
 
 
 def split_by_direction(layer: DataFrame) -> DataFrame:
@@ -99,45 +49,30 @@ def split_by_direction(layer: DataFrame) -> DataFrame:
     """
     opens = f"transform(_rings, (ring, n) -> if(n = 0 OR {geo.signed_area_sql('ring')} < 0, n, NULL))"
     layer = usable(reproject(layer)).withColumn("_rings", geo.closed_rings())
-    layer = layer.withColumn("_opens", F.expr(f"array_compact({opens})"))
-    pieces = layer.selectExpr("*", "posexplode_outer(_opens) AS (_no, _first)").selectExpr(
-        "*", "_no + 1 AS piece_no", "slice(_rings, _first + 1, coalesce(get(_opens, _no + 1), size(_rings)) - _first) AS _piece"
-    )
-    return with_geometry(pieces, geo.shape("'polygon'", "_piece", None), METRES).drop("_rings", "_opens", "_no", "_first", "_piece")
+    layer = layer.selectExpr("*", f"array_compact({opens}) AS _opens")
+    pieces = layer.selectExpr("*", "posexplode_outer(_opens) AS (_no, _first)").selectExpr("*", "_no + 1 AS piece_no")
+    own_rings = F.expr("slice(_rings, _first + 1, coalesce(get(_opens, piece_no), size(_rings)) - _first)")
+    return _with_rings(pieces, own_rings).drop("_opens", "_no", "_first")
 
 
-def overlaps(layer: DataFrame, key: str, min_area: float) -> DataFrame:
-    """The pairs of rows that share more than ``min_area`` square metres, the lower key first.
+def _tidy_sql(closed_ring: str) -> str:
+    """The ring as a clockwise polygon without doubled vertices; null unless it is plainly simple.
 
-    Attributes come with the suffixes ``_a`` and ``_b``, followed by ``overlap_m2`` and ``smaller_m2``, the area of the
-    smaller polygon. Each distinct pair of shapes is measured once, however many rows have them.
+    It is if all its edges sweep the same way around the middle of its box, and it passes that height upwards once.
     """
-    attributes = attribute_columns(layer)
-    rows = checkpoint(usable(reproject(layer)).select(*attributes, "geometry", geo.shape_key().alias("shape")))
-    shapes = rows.groupBy("shape", "geometry").count()
-    shapes = spread(shapes, "shape").select("shape", "count", "geometry.bbox", "geometry.parts")
-    shapes = checkpoint(shapes.withColumn("area", ground_area(F.col("parts")))).where(F.col("area") > min_area)
-
-    def side(suffix: str) -> DataFrame:
-        return shapes.select("bbox", *[F.col(name).alias(name + suffix) for name in ("shape", "count", "parts", "area")])
-
-    pairs = box_pairs(side("_a"), side("_b"), 0.0, "48 * size(flatten(parts_b))")
-    common_box = " * ".join(f"(least(a_{k}max, b_{k}max) - greatest(a_{k}min, b_{k}min))" for k in "xy")
-    pairs = pairs.where(f"(shape_a < shape_b OR shape_a = shape_b AND count_a > 1) AND {common_box} > {double(min_area)}")
-    # The rings of both polygons together enclose the ground that lies in exactly one of them.
-    overlap = (F.col("area_a") + F.col("area_b") - ground_area(F.concat("parts_a", "parts_b"))) / 2
-    smaller = F.least("area_a", "area_b")
-    pairs = pairs.select("shape_a", "shape_b", F.least(overlap, smaller).alias("overlap_m2"), smaller.alias("smaller_m2"))
-    pairs = checkpoint(pairs).where(F.col("overlap_m2") > min_area)
-
-    for suffix in ("_a", "_b"):
-        members = rows.select(F.col("shape").alias("shape" + suffix), F.struct(*attributes).alias("row" + suffix))
-        pairs = lookup(members, pairs, ["shape" + suffix], ["row" + suffix], "inner")
-    in_order = F.col(f"row_a.{key}") < F.col(f"row_b.{key}")
-    first, second = F.when(in_order, F.col("row_a")).otherwise(F.col("row_b")), F.when(in_order, F.col("row_b")).otherwise(F.col("row_a"))
-    return pairs.where(in_order | (F.col("shape_a") != F.col("shape_b"))).select(
-        *[first[name].alias(f"{name}_a") for name in attributes],
-        *[second[name].alias(f"{name}_b") for name in attributes],
-        "overlap_m2",
-        "smaller_m2",
+    step = struct(
+        sweep="(ring[i][0] - x) * (v[1] - y) - (ring[i][1] - y) * (v[0] - x)", passes="ring[i][1] <= y AND v[1] > y"
     )
+    return let(
+        "CASE WHEN size(array_remove(steps.passes, false)) != 1 THEN NULL "
+        "WHEN array_max(steps.sweep) < -0.1D THEN array(ring) "
+        "WHEN array_min(steps.sweep) > 0.1D THEN array(reverse(ring)) END",
+        ring=f"filter({closed_ring}, (v, i) -> i = 0 OR NOT {geo.same_vertex_sql('v', f'{closed_ring}[i - 1]')})",
+        x="(geometry.bbox.xmin + geometry.bbox.xmax) / 2",
+        y="(geometry.bbox.ymin + geometry.bbox.ymax) / 2",
+        steps=f"transform(slice(ring, 2, size(ring)), (v, i) -> {step})",
+    )
+
+
+def _with_rings(layer: DataFrame, parts: Column) -> DataFrame:
+    return with_geometry(layer.withColumn("_rings", parts), geo.shape("'polygon'", "_rings", None), METRES).drop("_rings")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import on_batches
@@ -12,11 +13,11 @@ from blockreach.kernels import regions as kernel
 from blockreach.operators.graph import summarise_components
 from blockreach.operators.neighbourhoods import STREET_M, BlockNetwork
 from blockreach.operators.skew import ROWS_PER_PIECE, hot_keys, scatter
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
-# Tile size in metres, tile shift, share of the target size, and whether leftovers are absorbed. Small areas form
-# first, then whole regions, and the shifted last pass mends what tile borders cut off.
-_PASSES = ((4_000.0, 0.0, 0.2, False), (20_000.0, 0.3, 1.0, False), (20_000.0, 0.8, 1.0, True))
+# Tile size in metres, tile shift and share of the target size. Small areas form first and then whole regions, so
+# the borders of the small tiles do not show in the result.
+_PASSES = ((4_000.0, 0.0, 0.2), (25_000.0, 0.3, 1.0))
 _SCORES = ("first", "second")
 _MOVES = "array<struct<region: bigint, into: bigint>>"
 
@@ -34,17 +35,19 @@ def access_regions(
     weight = (F.sum(F.greatest(F.col(size), F.lit(0))) + 1.0).alias("size")
     means = [F.avg(score).alias(name) for score, name in zip(scores, _SCORES, strict=True)]
     network = BlockNetwork.of(blocks.select(key, size, *scores, "geometry"), key, weight, *means)
-    links = checkpoint(network.links(gap).selectExpr("source AS a_region", "target AS b_region"))
+    links = materialize(network.links(gap).selectExpr("source AS a_region", "target AS b_region"))
     areas = _fill_scores(network.nodes.selectExpr("node AS region", "x", "y", "size", *_SCORES), links)
     nodes = network.nodes.selectExpr("shape", "node AS region")
 
     weighted = [F.expr(f"round(sum({name} * size) / sum(size), 6) AS {name}") for name in ("x", "y", *_SCORES)]
     ordered = ("least(a_region, b_region) AS a_region", "greatest(a_region, b_region) AS b_region")
-    for tile, shift, share, absorb in _PASSES:
-        moves = checkpoint(_merge_in_tiles(areas, links, tile, shift, share * target, absorb))
-        areas = checkpoint(_moved(areas, moves, "region").groupBy("region").agg(*weighted, F.sum("size").alias("size")))
+    steps = [partial(_merge_in_tiles, tile=tile, shift=shift, target=share * target) for tile, shift, share in _PASSES]
+    for step in (*steps, partial(_absorb_leftovers, smallest=target / 2)):
+        moves = materialize(step(areas, links))
+        areas = _moved(areas, moves, "region").groupBy("region")
+        areas = materialize(areas.agg(*weighted, F.sum("size").alias("size")))
         links = _moved(_moved(links, moves, "a_region"), moves, "b_region")
-        links = checkpoint(links.where("a_region != b_region").selectExpr(*ordered).distinct())
+        links = materialize(links.where("a_region != b_region").selectExpr(*ordered).distinct())
         nodes = _moved(nodes, moves, "region")
 
     placed = links.selectExpr("a_region AS region", "a_region AS source", "b_region AS target").join(areas, "region")
@@ -57,18 +60,15 @@ def access_regions(
 
 def _fill_scores(areas: DataFrame, links: DataFrame) -> DataFrame:
     """Give an area without a score the mean of its neighbours or, failing that, the overall mean."""
-    both_ways = "array(struct(a_region AS region, b_region AS beside), struct(b_region AS region, a_region AS beside))"
-    around = links.selectExpr(f"inline({both_ways})").join(areas, "region").groupBy(F.col("beside").alias("region"))
-    nearby = around.agg(*[F.avg(name).alias(f"near_{name}") for name in _SCORES])
+    means = [F.avg(f"beside.{name}").alias(f"near_{name}") for name in _SCORES]
+    nearby = _neighbours(areas, links).groupBy("region").agg(*means)
     overall = areas.agg(F.struct(*[F.avg(name).alias(name) for name in _SCORES])).scalar()
     filled = {name: F.expr(f"round(coalesce({name}, near_{name}, overall.{name}, 0D), 6)") for name in _SCORES}
     joined = areas.join(nearby, "region", "left").withColumn("overall", overall)
-    return checkpoint(joined.withColumns(filled).select(*areas.columns))
+    return materialize(joined.withColumns(filled).select(*areas.columns))
 
 
-def _merge_in_tiles(
-    areas: DataFrame, links: DataFrame, tile: float, shift: float, target: float, absorb: bool
-) -> DataFrame:
+def _merge_in_tiles(areas: DataFrame, links: DataFrame, tile: float, shift: float, target: float) -> DataFrame:
     """Each merged ``region`` and the one it goes ``into``. Only links within one piece of a tile are looked at."""
     tiled = areas.withColumn("tile", F.struct(*[F.floor(F.col(k) / tile + shift).alias(k) for k in "xy"]))
     tiled = scatter(tiled, hot_keys(tiled.groupBy("tile").count(), ROWS_PER_PIECE), ["tile"], ["region"], "piece")
@@ -76,10 +76,26 @@ def _merge_in_tiles(
         links = links.join(tiled.toDF(*[f"{side}_{name}" for name in tiled.columns]), f"{side}_region")
     link = F.struct(*[f"{side}_{name}" for side in "ab" for name in kernel.AREA_FIELDS])
     inner = spread(links.where("a_tile = b_tile AND a_piece = b_piece"), "a_tile", "a_piece")
-    merged = on_batches(kernel.merge_areas, _MOVES, "links", target=target, absorb=absorb)
+    merged = on_batches(kernel.merge_areas, _MOVES, "links", target=target)
     return inner.groupBy("a_tile", "a_piece").agg(F.collect_list(link).alias("links")).select(F.inline(merged))
 
 
+def _absorb_leftovers(areas: DataFrame, links: DataFrame, smallest: float) -> DataFrame:
+    """Let each region that is too small join the most alike of its full-grown neighbours, in any tile."""
+    options = areas.where(F.col("size") < smallest).join(_neighbours(areas, links), "region")
+    unlikeness = sum((F.col(name) - F.col("beside")[name]) ** 2 for name in _SCORES)
+    host = F.min_by("beside.region", F.struct(F.round(unlikeness), "beside.size", "beside.region")).alias("host")
+    guests = options.where(F.col("beside.size") >= smallest).groupBy("region").agg(host)
+    members = guests.select(F.explode(F.array("region", "host")).alias("region"), "host").distinct()
+    return members.select("region", F.min("region").over(Window.partitionBy("host")).alias("into"))
+
+
+def _neighbours(areas: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``region`` with every area ``beside`` it, as a struct."""
+    both_ways = "array(struct(a_region AS region, b_region AS other), struct(b_region AS region, a_region AS other))"
+    return links.selectExpr(f"inline({both_ways})").join(areas.selectExpr("region AS other", "struct(*) AS beside"), "other")
+
+
 def _moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     joined = df.join(moves.withColumnRenamed("region", column), column, "left")
     return joined.withColumn(column, F.coalesce("into", column)).drop("into")

@@ -1,39 +1,40 @@
-"""Answering a whole log of read requests in one pass over the tables, without pairing requests with all rows."""
+"""Answering a whole log of detail or ranking requests in one pass, without pairing requests with all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockreach.functions.cells import figure, find_column, is_finite
+from blockreach.functions.cells import figure, is_finite
 from blockreach.functions.urls import ImageStore
 from blockreach.operators import master
 from blockreach.operators.listings import with_galleries
-from blockreach.operators.master import CODE, LINE
-from blockreach.operators.ordering import first_places_per_group, row_positions, running_sum
+from blockreach.operators.master import CODE, LINE, STORED_SCORES
+from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 
-_LAYERS = (master.STOPS, master.PARKS)
 _UUID = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
-
-# Minimums are 32-bit integers. This value is below them all: it stands for no minimum, and for no count.
-_UNSET = -(2**32)
-_CHUNK_ROWS = 1_024
+_WEIGHTS = (f"w_{master.STOPS}", f"w_{master.PARKS}")
 _CLASSES_PER_SHELF = 1_024
 
 
-def requests_to(log: DataFrame, endpoint: str, *arguments: Column | str) -> DataFrame:
+def requests_to(log: DataFrame, endpoint: str, *arguments: Column) -> DataFrame:
     """The id and arguments of each call to one endpoint, once however often it was logged."""
     return log.where(F.col("endpoint") == endpoint).select("request_id", *arguments).distinct()
 
 
+def or_default(argument: str, default: float) -> Column:
+    """A logged argument, with the service's default where it was not given."""
+    return F.coalesce(argument, F.lit(default)).alias(argument)
+
+
 def answer_details(log: DataFrame, listings: DataFrame, images: DataFrame, store: ImageStore) -> DataFrame:
     """Each detail request with its ``outcome`` and, if the listing was found, its title and image addresses."""
-    wanted_id = F.when(F.col("listing_id").rlike(_UUID), F.lower("listing_id")).alias("listing_id")
-    asked = requests_to(log, "detail", wanted_id)
-    wanted = listings.select("listing_id", "title", "cover_path").join(asked.select("listing_id").distinct(), "listing_id", "left_semi")
-    details = with_galleries(wanted, images, store).select("listing_id", "title", "cover_url", F.col("images.url").alias("urls"))
+    wanted_id = F.when(F.col("listing_id").rlike(_UUID), F.lower("listing_id"))
+    asked = materialize(requests_to(log, "detail", wanted_id.alias("listing_id")))
+    wanted = listings.join(asked.select("listing_id").distinct(), "listing_id", "left_semi")
+    details = with_galleries(wanted, images, store).selectExpr("listing_id", "title", "cover_url", "images.url AS urls")
     outcome = F.when(F.isnull("listing_id"), "malformed").when(F.isnull("urls"), "unknown").otherwise("found")
     return lookup(asked, details, ["listing_id"], ["request_id"]).select(
         "request_id", outcome.alias("outcome"), "title", "cover_url", F.coalesce("urls", F.array()).alias("image_urls")
@@ -42,12 +43,11 @@ def answer_details(log: DataFrame, listings: DataFrame, images: DataFrame, store
 
 def screen_rankings(log: DataFrame) -> DataFrame:
     """The ranking requests with their defaults filled in, and the ``reason`` for which each is refused, if any."""
-    weights = [(F.coalesce(f"w_{layer}", F.lit(1.0)) + 0.0).alias(f"w_{layer}") for layer in _LAYERS]
-    asked = requests_to(log, "top", F.coalesce("top_n", F.lit(master.DEFAULT_TOP_ROWS)).alias("top_n"), *weights)
+    weights = [or_default(name, 1.0) for name in _WEIGHTS]
     reason = F.when(~F.col("top_n").between(1, master.MAX_TOP_ROWS), "length_out_of_range")
-    for layer in _LAYERS:
-        reason = reason.when(~is_finite(F.col(f"w_{layer}")), "weight_not_finite")
-    return asked.withColumn("reason", reason)
+    for name in _WEIGHTS:
+        reason = reason.when(~is_finite(F.col(name)), "weight_not_finite")
+    return requests_to(log, "top", or_default("top_n", master.DEFAULT_TOP_ROWS), *weights).withColumn("reason", reason)
 
 
 def answer_rankings(accepted: DataFrame, table: DataFrame, classes_per_shelf: int = _CLASSES_PER_SHELF) -> DataFrame:
@@ -57,108 +57,37 @@ def answer_rankings(accepted: DataFrame, table: DataFrame, classes_per_shelf: in
     can ever be asked for. Scores of 1 to 5 give about 25 classes. Each distinct pair of weights ranks the
     classes, and opens only those that its longest request reaches.
     """
-    weights, scores = [f"w_{layer}" for layer in _LAYERS], [f"{layer}_score" for layer in _LAYERS]
-    figures = table.select(LINE, CODE, *[figure(table, name, 0.0).alias(name) for name in scores])
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in scores))
-    classed = figures.withColumns({name: F.when(complete, F.col(name) + 0.0) for name in scores})
-    leaders = first_places_per_group(classed, scores, master.ranking_order()[1:], master.MAX_TOP_ROWS)
-    classes = checkpoint(leaders.groupBy(*scores).agg(F.collect_list(F.struct(LINE, CODE)).alias("leaders")))
-
-    # Hand-edited scores may give any number of classes, so they are offered in shelves of a bounded size.
-    shelf_count = classes.count() // classes_per_shelf + 1
-    shelves = classes.groupBy(F.pmod(F.hash(*scores), shelf_count).alias("shelf"))
-    shelves = shelves.agg(F.collect_list(F.struct(*scores, F.array_size("leaders").alias("rows"))).alias("classes"))
-    rankings = accepted.groupBy(*weights).agg(F.max("top_n").alias("longest"))
-    rankings = checkpoint(rankings.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelf_count - 1)))))
-    offers = lookup(rankings, shelves, ["shelf"], weights, "inner").select(*weights, "longest", F.inline("classes"))
-    offers = offers.withColumn("total_score", master.weighted_total(zip(map(F.col, scores), map(F.col, weights))))
-
-    best_first = Window.partitionBy(*weights).orderBy(F.desc_nulls_last("total_score"))
+    classes = _score_classes(table)
+    offers = _offer_classes(accepted.groupBy(*_WEIGHTS).agg(F.max("top_n").alias("longest")), classes, classes_per_shelf)
+    best_first = Window.partitionBy(*_WEIGHTS).orderBy(F.desc_nulls_last("total_score"))
     offers = offers.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= master.MAX_TOP_ROWS)
-    ahead = F.sum("rows").over(best_first) - F.sum("rows").over(best_first.rangeBetween(0, 0))
-    opened = checkpoint(offers.withColumn("ahead", ahead).where("ahead < longest"))
-    rows = lookup(opened, classes, scores, weights, "inner").select(*weights, "total_score", F.inline("leaders"))
-    ranked = first_places_per_group(rows, weights, master.ranking_order(), master.MAX_TOP_ROWS)
-    answers = lookup(accepted, ranked, weights, ["request_id"], "inner").where("place <= top_n")
+    ahead = F.sum("rows").over(Window.partitionBy(*_WEIGHTS).orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
+    opened = materialize(offers.withColumn("ahead", ahead).where("coalesce(ahead, 0) < longest"))
+
+    rows = lookup(opened, classes, STORED_SCORES, _WEIGHTS, "inner").select(*_WEIGHTS, "total_score", F.inline("leaders"))
+    ranked = first_places_per_group(rows, _WEIGHTS, master.ranking_order(), master.MAX_TOP_ROWS)
+    answers = lookup(accepted, ranked, _WEIGHTS, ["request_id"], "inner").where("place <= top_n")
     return answers.select("request_id", "place", LINE, CODE, "total_score")
 
 
-def answer_pages(log: DataFrame, table: DataFrame, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
-    """Each browse request with its ``total`` and the size and the first and last line of its page.
+def _score_classes(table: DataFrame) -> DataFrame:
+    """Each pair of scores with its ``leaders``. Rows that lack either score have no total, and form one class."""
+    figures = table.select(LINE, CODE, *[figure(table, name, 0.0).alias(name) for name in STORED_SCORES])
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in STORED_SCORES))
+    classed = figures.withColumns({name: F.when(complete, F.col(name) + 0.0) for name in STORED_SCORES})
+    leaders = first_places_per_group(classed, STORED_SCORES, master.ranking_order()[1:], master.MAX_TOP_ROWS)
+    return materialize(leaders.groupBy(*STORED_SCORES).agg(F.collect_list(F.struct(LINE, CODE)).alias("leaders")))
 
-    The table is cut into chunks of consecutive rows. Cumulative histograms tell how many rows of each chunk pass
-    each distinct filter, a running sum over chunks finds the two chunks in which a page begins and ends, and
-    only those are opened.
-    """
-    minimums = [F.coalesce(f"min_{layer}", F.lit(_UNSET)) if find_column(table, f"{layer}_count") else F.lit(_UNSET) for layer in _LAYERS]
-    asked = requests_to(
-        log,
-        "browse",
-        F.coalesce("page_limit", F.lit(master.DEFAULT_PAGE_ROWS)).alias("page_limit"),
-        F.coalesce("page_offset", F.lit(0)).alias("page_offset"),
-        *[minimum.alias(layer) for minimum, layer in zip(minimums, _LAYERS)],
-    )
-    asked = checkpoint(asked.withColumn("accepted", F.col("page_limit").between(1, master.MAX_PAGE_ROWS) & (F.col("page_offset") >= 0)))
-    chunks = _chunks(table, chunk_rows)
-    passing = checkpoint(running_sum(_passing_rows(chunks, asked.where("accepted").select(*_LAYERS).distinct()), "rows", ["chunk"], _LAYERS))
-
-    totals = passing.where("before = 0").select(*_LAYERS, "overall")
-    sized = lookup(asked, totals, _LAYERS, ["request_id"]).withColumn("total", F.expr("if(accepted, coalesce(overall, 0), NULL)"))
-    sized = checkpoint(sized.withColumn("row_count", F.expr("if(accepted, int(greatest(least(total - page_offset, page_limit), 0)), NULL)")))
-    ends = sized.where("row_count > 0").selectExpr("request_id", *_LAYERS, "explode(array(page_offset, page_offset + row_count - 1)) AS wanted")
-    lines = _lines_at(ends.drop("request_id").distinct(), passing, chunks, chunk_rows)
-    bounds = lookup(ends, lines, [*_LAYERS, "wanted"], ["request_id"]).groupBy("request_id")
-    bounds = bounds.agg(F.min(LINE).alias("first_line_no"), F.max(LINE).alias("last_line_no"))
-    return sized.select("request_id", "accepted", "total", "row_count").join(bounds, "request_id", "left")
-
-
-def _chunks(table: DataFrame, chunk_rows: int) -> DataFrame:
-    """Runs of consecutive rows as arrays. Minimums are whole numbers, so counts are cut to whole numbers too."""
-    counts = []
-    for layer in _LAYERS:
-        count = F.coalesce(figure(table, f"{layer}_count"), F.lit(_UNSET))
-        counts.append(F.floor(F.greatest(F.least(count, F.lit(-_UNSET)), F.lit(_UNSET))).alias(layer))
-    rows = row_positions(table.select(LINE, *counts), [LINE]).groupBy(F.expr(f"position DIV {chunk_rows} AS chunk"))
-    return checkpoint(rows.agg(F.sort_array(F.collect_list(F.struct(LINE, *_LAYERS))).alias("entries")))
-
-
-def _passing_rows(chunks: DataFrame, filters: DataFrame) -> DataFrame:
-    """The number of ``rows`` of each chunk that pass each filter, where there are any.
-
-    One layer after the other, a count is replaced by each asked minimum that it meets.
-    """
-    cube = chunks.select("chunk", F.inline("entries"), F.lit(1).alias("rows"))
-    filters = filters.selectExpr(*_LAYERS, *[f"{layer} AS asked_{layer}" for layer in _LAYERS])
-    for layer in _LAYERS:
-        steps = _steps(chunks.select(F.explode(F.array_distinct(f"entries.{layer}")).alias(layer)), filters.select(layer), layer)
-        filters = filters.join(steps, layer).withColumn(layer, F.col("step")).drop("step")
-        others = ["chunk", *[other for other in _LAYERS if other != layer]]
-        histogram = cube.join(steps, layer).groupBy(*others, "step").agg(F.sum("rows").alias("rows"))
-        downwards = Window.partitionBy(*others).orderBy(F.desc("step"))
-        spans = histogram.withColumns({"rows": F.sum("rows").over(downwards), "next": F.lead("step", 1, 0).over(downwards)})
-        cube = spans.where("step > 0").selectExpr(*others, "rows", f"explode(sequence(next + 1, step)) AS {layer}")
-    return cube.join(filters, list(_LAYERS)).selectExpr(*[f"asked_{layer} AS {layer}" for layer in _LAYERS], "chunk", "rows")
-
-
-def _steps(counts: DataFrame, minimums: DataFrame, layer: str) -> DataFrame:
-    """Number the distinct counts and minimums so that a count meets a minimum if its ``step`` is no lower.
-
-    Minimums with no count between them share a step, so there are never more steps than distinct counts, plus one.
+
+def _offer_classes(rankings: DataFrame, classes: DataFrame, classes_per_shelf: int) -> DataFrame:
+    """Each ranking with every class's number of ``rows`` and ``total_score``.
+
+    Hand-edited scores may give any number of classes, so they are handed out in shelves of a bounded size.
     """
-    marked = counts.selectExpr("*", "true AS is_count").unionByName(minimums.selectExpr("*", "false AS is_count"))
-    values = marked.groupBy(layer).agg(F.max("is_count").alias("is_count"), (~F.min("is_count")).alias("is_minimum"))
-    upwards = Window.orderBy(layer)
-    starts_step = F.col("is_minimum") & F.lag("is_count", 1, True).over(upwards)
-    return checkpoint(values.withColumn("starts", starts_step).select(layer, F.count_if("starts").over(upwards).alias("step")))
-
-
-def _lines_at(probes: DataFrame, passing: DataFrame, chunks: DataFrame, chunk_rows: int) -> DataFrame:
-    """The ``line_no`` of the row at the 0-based position ``wanted`` among those that pass a filter."""
-    # A chunk's passing rows span two slots of positions at most, which turns the range join into an equi-join.
-    slots = passing.selectExpr("*", f"explode(sequence(before DIV {chunk_rows}, (before + rows - 1) DIV {chunk_rows})) AS slot")
-    hits = probes.selectExpr("*", f"wanted DIV {chunk_rows} AS slot").join(slots, [*_LAYERS, "slot"])
-    hits = checkpoint(hits.where("wanted >= before AND wanted < before + rows").groupBy(*_LAYERS, "chunk", "before").agg(F.collect_list("wanted").alias("wanted")))
-    passes = " AND ".join(f"entry.{layer} >= {layer}" for layer in _LAYERS)
-    opened = lookup(hits, chunks, ["chunk"], _LAYERS, "inner", rows_per_piece=500)
-    opened = opened.selectExpr(*_LAYERS, "before", "wanted", f"filter(entries, entry -> {passes}).{LINE} AS lines")
-    return opened.withColumn("wanted", F.explode("wanted")).selectExpr(*_LAYERS, "wanted", f"lines[int(wanted - before)] AS {LINE}")
+    count = classes.count() // classes_per_shelf + 1
+    summary = F.struct(*STORED_SCORES, F.array_size("leaders").alias("rows"))
+    shelves = classes.groupBy(F.pmod(F.hash(*STORED_SCORES), count).alias("shelf"))
+    shelves = shelves.agg(F.collect_list(summary).alias("classes"))
+    rankings = rankings.withColumn("shelf", F.expr(f"explode(sequence(0, {count - 1}))"))
+    offers = lookup(rankings, shelves, ["shelf"], _WEIGHTS, "inner").select(*_WEIGHTS, "longest", F.inline("classes"))
+    return offers.withColumn("total_score", master.weighted_total(zip(map(F.col, STORED_SCORES), map(F.col, _WEIGHTS))))

@@ -1,6 +1,6 @@
 """Lines and ground as weighted straight segments: rows with ``x1``, ``y1``, ``x2``, ``y2``.
 
-A stretch of line weighs its length. A thin horizontal strip of ground is its midline and weighs its area.
+A stretch of line weighs its length. A thin level strip of ground is its midline and weighs its area.
 """
 
 from __future__ import annotations
@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import on_batches
-from blockreach.functions.geometry import usable_parts
+from blockreach.functions.geometry import sum_sql, usable_parts
 from blockreach.functions.sqltext import double
 from blockreach.kernels import trapezoids as kernel
 from blockreach.operators.layers import reproject, usable
-from blockreach.session import checkpoint, spread
+from blockreach.session import spread
 
 ENDS = ("x1", "y1", "x2", "y2")
-LENGTH = "sqrt(pow(x2 - x1, 2) + pow(y2 - y1, 2))"
-TRAPEZOID_AREA = "((right0 - left0) + (right1 - left1)) * (y1 - y0) / 2"
 
+_LENGTH = "sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))"
 _TRAPEZOIDS = "array<struct<y0: double, y1: double, left0: double, left1: double, right0: double, right1: double>>"
 # Within a band, strips begin and end on one of this many levels, so that a band's levels fit a 64-bit mask.
 _LEVELS = 60
@@ -28,34 +27,38 @@ _MAX_SLANT = 4
 
 def path_segments(df: DataFrame, paths: str) -> DataFrame:
     """One row per pair of consecutive vertices in the column ``paths``, which is dropped."""
-    vertices = df.selectExpr("*", f"explode({paths}) AS _path").selectExpr("*", "posexplode(_path) AS (_no, _end)")
+    vertices = df.selectExpr("*", f"explode_outer({paths}) AS _path").selectExpr("*", "posexplode(_path) AS (_no, _end)")
     ends = ("get(_path, _no - 1)[0] AS x1", "get(_path, _no - 1)[1] AS y1", "_end[0] AS x2", "_end[1] AS y2")
     return vertices.where("_no > 0").selectExpr("*", *ends).drop(paths, "_path", "_no", "_end")
 
 
 def cut_segments(segments: DataFrame, longest: float) -> DataFrame:
     """Cut each segment into equal pieces no longer than ``longest``."""
-    counted = segments.selectExpr("*", f"greatest(ceil({LENGTH} / {double(longest)}), 1L) AS _pieces")
+    counted = segments.selectExpr("*", f"greatest(ceil({_LENGTH} / {double(longest)}), 1L) AS _pieces")
     pieces = counted.selectExpr("*", "explode(sequence(0L, _pieces - 1)) AS _piece")
-    ends = {f"{k}{end + 1}": F.expr(f"{k}1 + ({k}2 - {k}1) * (_piece + {end}) / _pieces") for k in "xy" for end in (0, 1)}
+    ends = {f"{k}{n + 1}": F.expr(f"{k}1 + ({k}2 - {k}1) * (_piece + {n}) / _pieces") for k in "xy" for n in (0, 1)}
     return pieces.withColumns(ends).drop("_pieces", "_piece")
 
 
 def line_segments(lines: DataFrame, longest: float) -> DataFrame:
     """A line layer as short segments. A stretch that several lines share comes once, with their summed ``weight``."""
-    edges = path_segments(usable(reproject(lines)).select(F.col("geometry.parts").alias("paths")), "paths")
+    edges = path_segments(usable(reproject(lines)).select("geometry.parts"), "parts")
     shared = edges.where("x1 != x2 OR y1 != y2").groupBy(*ENDS).count()
-    return cut_segments(shared, longest).selectExpr(*ENDS, f"count * {LENGTH} AS weight")
+    return cut_segments(shared, longest).selectExpr(*ENDS, f"count * {_LENGTH} AS weight")
 
 
-def with_trapezoids(polygons: DataFrame) -> DataFrame:
-    """Add ``trapezoids``: the ground of each polygon by the even-odd rule, in pieces with level tops and bottoms."""
-    return reproject(polygons).withColumn("trapezoids", on_batches(kernel.trapezoids, _TRAPEZOIDS, usable_parts()))
-
-
-def side_at_sql(side: str, y: str) -> str:
-    """The x of a trapezoid's ``left`` or ``right`` side at a height, held within the trapezoid."""
-    return f"({side}0 + ({side}1 - {side}0) * least(greatest(({y} - y0) / (y1 - y0), 0D), 1D))"
+def ground_strips(polygons: DataFrame, per_polygon: int, tallest: float) -> DataFrame:
+    """Each polygon's attributes with about ``per_polygon`` strips of its ground, none higher than ``tallest``."""
+    attributes = polygons.drop("geometry").columns
+    pieces = _with_trapezoids(polygons).selectExpr("*", f"{sum_sql('trapezoids', 't', _area_sql('t.'))} AS ground")
+    pieces = pieces.select(*attributes, "ground", F.inline_outer("trapezoids"))
+    count = f"ceil(greatest(try_divide({per_polygon} * {_area_sql('')}, ground), (y1 - y0) / {double(tallest)}, 1D))"
+    strips = pieces.selectExpr("*", f"{count} AS strips").selectExpr("*", "explode(sequence(1L, strips)) AS strip")
+    y = "(y0 + (y1 - y0) * (strip - 0.5D) / strips)"
+    left, right = _side_sql("left", y), _side_sql("right", y)
+    weight = f"({right} - {left}) * (y1 - y0) / strips AS weight"
+    ends = [f"{value} AS {name}" for value, name in zip((left, y, right, y), ENDS)]
+    return strips.selectExpr(*attributes, *ends, weight).where("weight > 0")
 
 
 def merged_ground(polygons: DataFrame, height: float, width: float) -> DataFrame:
@@ -65,36 +68,61 @@ def merged_ground(polygons: DataFrame, height: float, width: float) -> DataFrame
     again at each other's levels, so that overlapping ones lie on the same line and can be merged.
     """
     level = double(height / _LEVELS)
+    middle = f"(band * {_LEVELS} + (low + high) / 2) * {level}"
     shapes = spread(usable(polygons).select("geometry").distinct(), "geometry.bbox")
-    pieces = with_trapezoids(shapes).select(F.inline_outer("trapezoids"))
-    pieces = pieces.selectExpr("*", f"bigint(rint(y0 / {level})) AS floor", f"bigint(rint(y1 / {level})) AS ceiling")
-    slant = f"greatest(abs(left1 - left0), abs(right1 - right0), {level}) / (ceiling - floor)"
-    bands = pieces.where("ceiling > floor").selectExpr(
+    strips = _band_strips(_with_trapezoids(shapes).select(F.inline_outer("trapezoids")), height)
+    # With ends on a lattice, a grid cell holds a bounded number of strips however many polygons pile up on it.
+    sides = [f"rint({_side_sql(side, middle)} / {level}) * {level} AS {side}" for side in ("left", "right")]
+    merged = _without_overlaps(_in_columns(strips.selectExpr("band", "low", "high", *sides), width))
+    weight = f"(x2 - x1) * (high - low) * {level} AS weight"
+    return merged.selectExpr("x1", f"{middle} AS y1", "x2", f"{middle} AS y2", weight)
+
+
+def _with_trapezoids(polygons: DataFrame) -> DataFrame:
+    return reproject(polygons).withColumn("trapezoids", on_batches(kernel.trapezoids, _TRAPEZOIDS, usable_parts()))
+
+
+def _area_sql(t: str) -> str:
+    return f"(({t}right0 - {t}left0) + ({t}right1 - {t}left1)) * ({t}y1 - {t}y0) / 2"
+
+
+def _side_sql(side: str, y: str) -> str:
+    """The x of a trapezoid's ``left`` or ``right`` side at a height, held within the trapezoid."""
+    return f"({side}0 + ({side}1 - {side}0) * least(greatest(({y} - y0) / (y1 - y0), 0D), 1D))"
+
+
+def _band_strips(trapezoids: DataFrame, height: float) -> DataFrame:
+    """Cut trapezoids into strips, each in one ``band`` from level ``low`` to level ``high``."""
+    level = double(height / _LEVELS)
+    levels = (f"bigint(rint(y0 / {level})) AS bottom", f"bigint(rint(y1 / {level})) AS top")
+    pieces = trapezoids.selectExpr("*", *levels).where("top > bottom")
+    slant = f"greatest(abs(left1 - left0), abs(right1 - right0), {level}) / (top - bottom)"
+    bands = pieces.selectExpr(
         "*",
         f"greatest(floor({double(_MAX_SLANT * height)} / ({slant})), 1L) AS stride",
-        f"explode(sequence(floor(floor / {_LEVELS}), floor((ceiling - 1) / {_LEVELS}))) AS band",
+        f"explode(sequence(floor(bottom / {_LEVELS}), floor((top - 1) / {_LEVELS}))) AS band",
     )
-    bands = bands.selectExpr("*", f"least(ceiling - band * {_LEVELS}, {_LEVELS}) AS top")
-    strips = bands.selectExpr("*", f"explode(sequence(greatest(floor - band * {_LEVELS}, 0), top - 1, stride)) AS low")
-    strips = strips.selectExpr("*", "least(low + stride, top) AS high")
-    middle = f"(band * {_LEVELS} + (low + high) / 2) * {level}"
-    strips = strips.selectExpr(
-        "band", "low", "high", *[f"rint({side_at_sql(side, middle)} / {level}) * {level} AS {side}" for side in ("left", "right")]
-    )
-    column = double(width)
-    strips = strips.selectExpr("*", f"explode(sequence(floor(left / {column}), floor(right / {column}))) AS col")
-    clipped = (f"greatest(left, col * {column}) AS x1", f"least(right, (col + 1) * {column}) AS x2")
-    # With ends on a lattice, a grid cell holds a bounded number of strips however many polygons pile up on it.
-    strips = strips.selectExpr("band", "col", "low", "high", *clipped).groupBy("band", "col", "low", "high", "x1")
-    strips = strips.agg(F.max("x2").alias("x2"))
+    first, last = f"greatest(bottom - band * {_LEVELS}, 0)", f"least(top - band * {_LEVELS}, {_LEVELS})"
+    strips = bands.selectExpr("*", f"explode(sequence({first}, {last} - 1, stride)) AS low")
+    return strips.selectExpr("*", f"least(low + stride, {last}) AS high")
+
 
+def _in_columns(strips: DataFrame, width: float) -> DataFrame:
+    """Cut strips at column borders. Of those that start at the same place, only the longest is kept."""
+    size = double(width)
+    cut = strips.selectExpr("*", f"explode(sequence(floor(left / {size}), floor(right / {size}))) AS col")
+    starts = cut.groupBy("band", "col", "low", "high", F.expr(f"greatest(left, col * {size}) AS x1"))
+    return starts.agg(F.expr(f"max(least(right, (col + 1) * {size})) AS x2"))
+
+
+def _without_overlaps(strips: DataFrame) -> DataFrame:
+    """Cut the strips of a grid cell at all its levels in use, and let each start where earlier ones on its line end."""
     cell = Window.partitionBy("band", "col")
     strips = strips.withColumn("cuts", F.expr("bit_or(shiftleft(1L, int(low)) | shiftleft(1L, int(high)))").over(cell))
     strips = strips.withColumn("low", F.expr("explode(sequence(low, high - 1))")).where("bit_get(cuts, int(low)) = 1")
     above = "shiftright(cuts, int(low) + 1)"
-    strips = strips.withColumn("high", F.expr(f"low + 1 + bit_count(({above} & -{above}) - 1)"))
+    next_cut = F.expr(f"low + 1 + bit_count(({above} & -{above}) - 1)")
     earlier = cell.orderBy("low", "x1", "x2").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max(F.struct("low", "x2")).over(earlier)
-    strips = strips.withColumn("x1", F.greatest("x1", F.when(reached["low"] == F.col("low"), reached["x2"])))
-    weight = f"(x2 - x1) * (high - low) * {level} AS weight"
-    return checkpoint(strips.where("x2 > x1").selectExpr("x1", f"{middle} AS y1", "x2", f"{middle} AS y2", weight))
+    start = F.greatest("x1", F.when(reached["low"] == F.col("low"), reached["x2"]))
+    return strips.withColumns({"high": next_cut, "x1": start}).where("x2 > x1")

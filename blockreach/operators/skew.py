@@ -1,7 +1,7 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows.
 
 Hot keys are found by an aggregate over the key columns alone, and only their rows are salted. The table
-whose keys are counted is read twice, so it should be a plain scan or a checkpoint. Salts are hashes of row
+whose keys are counted is read twice, so it should be a plain scan or materialized. Salts are hashes of row
 contents, never random numbers, so a task that runs again sends every row to the same place.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions.sqltext import quoted
-from blockreach.session import shuffle_width
+from blockreach.session import fits_broadcast, task_slots
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -38,7 +38,7 @@ def hot_keys(loads: DataFrame, rows_per_piece: int, max_pieces: int | None = Non
 
 def useful_pieces(spark: SparkSession) -> int:
     """Splitting a join key further than this only adds copies of its partners."""
-    return 4 * shuffle_width(spark)
+    return 4 * max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def scatter(df: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str | Column], salt: str) -> DataFrame:
@@ -63,8 +63,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys match each other.
 
-    ``spread_by`` names columns that tell the rows of one key apart.
+    A table that is small enough is broadcast, and the rows stay where they are. Otherwise the rows of hot keys are
+    salted by ``spread_by``, columns that tell the rows of one key apart.
     """
+    if fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), on, how)
     hot = hot_keys(rows.groupBy(*map(quoted, on)).count(), rows_per_piece, useful_pieces(rows.sparkSession))
     salted = scatter(rows, hot, on, [quoted(name) for name in spread_by], "_salt")
     return join_on(salted, replicate(table, hot, on, "_salt"), [*on, "_salt"], how).drop("_salt")

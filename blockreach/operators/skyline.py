@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockreach.operators.ordering import row_positions, running_max
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 
 
 def skyline(df: DataFrame, key: str, first: str, second: str, third: str) -> DataFrame:
@@ -19,7 +19,7 @@ def skyline(df: DataFrame, key: str, first: str, second: str, third: str) -> Dat
     higher row beats a lower one. Level -1 compares rows of equal rank. Pass as ``third`` the measure with the
     fewest distinct values.
     """
-    peaks = checkpoint(df.groupBy(second, third).agg(F.max(first).alias(first)))
+    peaks = materialize(df.groupBy(second, third).agg(F.max(first).alias(first)))
     ranked = lookup(peaks, row_positions(peaks.select(third).distinct(), [third]), [third], [second])
     contests = ranked.selectExpr("*", "explode(sequence(-1, int(log2(total)))) AS level").selectExpr(
         first,
@@ -30,7 +30,7 @@ def skyline(df: DataFrame, key: str, first: str, second: str, third: str) -> Dat
         "if(level < 0, NULL, bit_get(position, level) = 1) AS higher",
     )
     contests = contests.withColumn("threat", F.when(F.col("higher").isNull() | F.col("higher"), F.col(first)))
-    judged = running_max(contests, "threat", [F.desc(second), F.desc(third)], ["level", "prefix"])
+    compared = running_max(contests, "threat", [F.desc(second), F.desc(third)], ["level", "prefix"])
     beaten = ~F.col("higher").eqNullSafe(True) & (F.col("before") >= F.col(first))
-    unbeaten = judged.groupBy(first, second, third).agg(F.count_if(beaten).alias("defeats")).where("defeats = 0")
+    unbeaten = compared.groupBy(first, second, third).agg(F.count_if(beaten).alias("defeats")).where("defeats = 0")
     return lookup(df, unbeaten.drop("defeats"), [first, second, third], [key], "inner")

@@ -1,11 +1,8 @@
 """Exact distance joins between layers of points, lines and polygons.
 
-The grid proposes pairs and their bounding boxes settle most of them. Each remaining pair is unfolded into
-one row per pair of nearby edges and folded again by a hash aggregate, which finds the least distance and,
-from the parity of ray crossings, whether one shape lies inside the other. Join, unfolding and partial
-aggregate run as one generated loop, so the edge rows are never stored or shuffled.
-
-Both layers are brought to metres, and unusable shapes match nothing. Pass the larger layer on the left.
+``grid`` proposes pairs, their bounding boxes settle most of them, and ``contact`` tests the rest edge by edge.
+Both layers are brought to metres, and unusable shapes match nothing. Pass the larger layer on the left. Its
+attributes must tell its rows apart; they become grouping keys, so pass only those that are needed.
 """
 
 from __future__ import annotations
@@ -16,19 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from blockreach.functions import edges
+from blockreach.functions.edges import box_gap_sql, box_reach_sql
 from blockreach.functions.sqltext import double, quoted
+from blockreach.operators import contact
+from blockreach.operators.contact import SQUARED_DISTANCE
 from blockreach.operators.grid import box_pairs
-from blockreach.operators.layers import attribute_columns, reproject, usable
+from blockreach.operators.layers import attribute_columns, reproject
 from blockreach.operators.skew import repeat_rows
 
 # Distances are good to this many metres. It is far above floating-point noise, so a point on an edge is at
 # distance 0, a limit is met by what lies exactly on it, and equal distances tie.
 RESOLUTION_M = 1e-7
 
-_RUN_BYTES = "aggregate(b_runs, 0L, (bytes, run) -> bytes + 104 + 16 * size(run.xs))"
-_SQUARED_DISTANCE = "if(_cross OR _inside != 0, 0D, _apart)"
-
 
 def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float = 0.0, how: str = "left") -> DataFrame:
     """The attributes of every pair of rows within ``distance``, and their ``distance_m``.
@@ -38,21 +34,16 @@ def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float =
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
-    distinct = right.groupBy(*right.columns).agg(F.count("*").alias("_copies"))
+    distinct = reproject(right).groupBy(*map(quoted, right.columns)).agg(F.count("*").alias("_copies"))
     pairs = distance_join(left.select(key, "geometry"), distinct, distance)
     joined = left.drop("geometry").join(pairs, key, how)
     return repeat_rows(joined.fillna(1, ["_copies"]), "_copies")
 
 
 def distance_join(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
-    """The attributes of every pair within ``distance``, and their least ``distance_m``.
-
-    The left attributes must tell the left rows apart. They become grouping keys, so pass only those needed.
-    """
-    columns = attribute_columns(left) + attribute_columns(right)
-    limit = _squared_limit(distance)
-    measured = measure_pairs(_candidates(left, right, distance, cell), [*columns, "b_row"], limit)
-    return measured.drop("b_row")
+    """The attributes of every pair within ``distance``, and their least ``distance_m``."""
+    keys = [*attribute_columns(left), *attribute_columns(right), "b_row"]
+    return measure_pairs(_candidates(left, right, distance, cell), keys, _squared_limit(distance)).drop("b_row")
 
 
 def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
@@ -62,7 +53,12 @@ def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float
 
 
 def sum_within(
-    left: DataFrame, right: DataFrame, distance: float, by: Sequence[str], amounts: Sequence[str], cell: float | None = None
+    left: DataFrame,
+    right: DataFrame,
+    distance: float,
+    by: Sequence[str],
+    amounts: Sequence[str],
+    cell: float | None = None,
 ) -> DataFrame:
     """Sum columns of either side over the pairs within ``distance``, grouped by columns of either side.
 
@@ -80,38 +76,17 @@ def sum_by_radius(
     return _matches(left, right, radii, by, amounts, None).groupBy(*by, "band").agg(*_sums(amounts))
 
 
-def outlines(layer: DataFrame, prefix: str) -> DataFrame:
-    """The usable rows in the form that is measured: ``bbox``, ``<prefix>runs`` and ``<prefix>solid``."""
-    measurable = {
-        "bbox": F.col("geometry.bbox"),
-        f"{prefix}runs": edges.edge_runs(),
-        f"{prefix}solid": F.col("geometry.kind") == "polygon",
-    }
-    return usable(reproject(layer)).withColumns(measurable).drop("geometry")
-
-
 def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) -> DataFrame:
     """The ``keys`` and ``distance_m`` of the candidate pairs within a limit, given as SQL for its square.
 
     ``pairs`` has the outlines and flattened boxes of both sides, under the prefixes ``a_`` and ``b_``.
     """
-    bounded = pairs.selectExpr("*", f"least({squared_limit}, {edges.box_reach_sql('a_', 'b_')}) AS _bound")
-    unfolded = _edge_pairs(bounded).withColumn("_limit", F.expr(squared_limit))
-    folded = unfolded.groupBy(*keys).agg(F.max("_limit").alias("_limit"), *_contact_aggregates())
+    # The extra square millimetre keeps a pair whose distance equals the boxes' bound from being lost to noise.
+    bounded = pairs.selectExpr("*", f"least({squared_limit}, {box_reach_sql('a_', 'b_')} * 1.000001D + 1e-6D) AS _bound")
+    folded = contact.unfold(bounded).groupBy(*map(quoted, keys)).agg(F.max("_bound").alias("_bound"), *contact.folding())
     steps = double(1 / RESOLUTION_M)
-    distance = F.expr(f"rint(sqrt({_SQUARED_DISTANCE}) * {steps}) / {steps} AS distance_m")
-    return folded.where(f"{_SQUARED_DISTANCE} <= _limit").select(*keys, distance)
-
-
-def unfold_edges(df: DataFrame, run: str, edge: str) -> DataFrame:
-    """One row per edge of the struct column ``run``, in columns with the prefix ``edge``. A null run stays."""
-    ends = df.selectExpr("*", f"posexplode_outer({run}.xs) AS ({edge}no, {edge}x2)").where(f"NOT {edge}no <=> 0")
-    return ends.selectExpr(
-        "*",
-        f"get({run}.ys, {edge}no) AS {edge}y2",
-        f"get({run}.xs, {edge}no - 1) AS {edge}x1",
-        f"get({run}.ys, {edge}no - 1) AS {edge}y1",
-    )
+    distance = f"rint(sqrt({SQUARED_DISTANCE}) * {steps}) / {steps} AS distance_m"
+    return folded.where(f"{SQUARED_DISTANCE} <= _bound").selectExpr(*map(quoted, keys), distance)
 
 
 def _squared_limit(distance: float) -> str:
@@ -126,7 +101,8 @@ def _candidates(left: DataFrame, right: DataFrame, distance: float, cell: float
     shared = set(attribute_columns(left)) & set(attribute_columns(right))
     if shared:
         raise ValueError(f"both layers have the column {', '.join(sorted(shared))}; rename it on one side")
-    return box_pairs(outlines(left, "a_"), outlines(right, "b_"), distance + RESOLUTION_M / 2, _RUN_BYTES, cell)
+    sides = contact.outlines(left, "a_"), contact.outlines(right, "b_")
+    return box_pairs(*sides, distance + RESOLUTION_M / 2, contact.RUN_BYTES, cell)
 
 
 def _matches(
@@ -137,63 +113,28 @@ def _matches(
     amounts: Sequence[str],
     cell: float | None,
 ) -> DataFrame:
-    """Partial sums with their ``band``: one row per group for the pairs that boxes settle, one per pair for the rest."""
+    """Partial sums with their ``band``: a row per group for the pairs that boxes settle, and a row per other pair."""
     limits = [_squared_limit(radius) for radius in radii]
 
     def band(squared: str) -> str:
         return " + ".join(f"int({squared} > {limit})" for limit in limits)
 
+    # The radii between the boxes' lower and upper bound are in doubt; edges are needed for those only.
+    largest_in_doubt = " ".join(f"WHEN _reach > {limit} THEN {limit}" for limit in reversed(limits))
+    smallest_in_doubt = " ".join(f"WHEN _gap <= {limit} THEN {limit}" for limit in limits)
     pairs = _candidates(left, right, radii[-1], cell)
-    pairs = pairs.selectExpr("*", f"{edges.box_gap_sql('a_', 'b_')} AS _gap", f"{edges.box_reach_sql('a_', 'b_')} AS _reach")
-    # Edges matter only up to the largest radius that the boxes leave in doubt.
-    in_doubt = " ".join(f"WHEN _reach > {limit} THEN {limit}" for limit in reversed(limits))
-    pairs = pairs.selectExpr("*", f"CASE {in_doubt} ELSE -1D END AS _bound", f"{band('_reach')} AS band")
-    unfolded = _edge_pairs(pairs.selectExpr("*", "_gap > _bound AS _settled"), "_settled", f"band < {len(radii)}")
+    pairs = pairs.selectExpr("*", f"{box_gap_sql('a_', 'b_')} AS _gap", f"{box_reach_sql('a_', 'b_')} AS _reach")
+    pairs = pairs.selectExpr("*", f"CASE {largest_in_doubt} ELSE -1D END AS _bound", f"{band('_reach')} AS band")
+    rows = contact.unfold(pairs, "_gap > _bound", f"band < {len(radii)}", f"CASE {smallest_in_doubt} END")
 
-    identity = [F.expr("if(_settled, -1L, b_row) AS _pair")]
-    identity += [F.when(~F.col("_settled"), F.col(name)) for name in attribute_columns(left) if name not in by]
-    folded = unfolded.groupBy(*by, "band", *identity).agg(F.count("*").alias("_rows"), *_sums(amounts), *_contact_aggregates())
-    exact_band = F.expr(f"least(band, {band(_SQUARED_DISTANCE)}) AS band")
-    return folded.select(*by, exact_band, *[_once(folded, name) for name in amounts]).where(F.col("band") < len(radii))
+    identity = [F.expr("if(_gap > _bound, -1L, b_row) AS _pair")]
+    identity += [F.expr(f"if(_gap > _bound, NULL, {quoted(n)})") for n in attribute_columns(left) if n not in by]
+    folded = rows.groupBy(*by, "band", *identity).agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
+    exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
+    return folded.select(*by, exact_band, *[_once(folded, name) for name in amounts]).where(f"band < {len(radii)}")
 
 
 def _once(folded: DataFrame, amount: str) -> Column:
     """An unfolded pair repeats its amount on each of its edge rows; take it once."""
     divided_by = "DIV" if isinstance(folded.schema[amount].dataType, LongType) else "/"
     return F.expr(f"{quoted(amount)} {divided_by} if(_pair < 0, 1L, _rows)").alias(amount)
-
-
-def _edge_pairs(pairs: DataFrame, settled: str = "false", certain: str = "false") -> DataFrame:
-    """Unfold pairs into edges ``e_`` of the left and ``f_`` of the right shape; a settled pair stays one row.
-
-    Two runs are needed if they lie within ``_bound``, or if the ray that tests one for lying inside the
-    other's shape may cross the other. A pair that is ``certain`` to match keeps its first runs in any case.
-    """
-    pairs = pairs.selectExpr("*", f"{edges.box_gap_sql('a_', 'b_')} = 0 AS _overlap")
-    for side, run in (("b_", "_q"), ("a_", "_p")):
-        pairs = pairs.selectExpr("*", f"explode_outer(if({settled}, NULL, {side}runs)) AS {run}")
-    casts_ray = "(b_solid AND _p.opens > 0 OR a_solid AND _q.opens > 0)"
-    on_ray = f"_overlap AND {casts_ray} AND _p.ymin <= _q.ymax AND _q.ymin <= _p.ymax"
-    stands_in = f"{certain} AND _p.opens = 1 AND _q.opens = 1"
-    runs = pairs.where(f"_p IS NULL OR {edges.box_gap_sql('_p.', '_q.')} <= _bound OR {on_ray} OR {stands_in}")
-    return unfold_edges(unfold_edges(runs, "_q", "f_"), "_p", "e_")
-
-
-def _contact_aggregates() -> list[Column]:
-    """``_apart``: the least vertex-to-edge distance. ``_cross``: edges cross. ``_inside``: not 0 if one contains the other.
-
-    The first vertex of each part casts a ray, and every crossing flips that part's hash into or out of
-    ``_inside``. Only a part with an odd number of crossings leaves its hash there.
-    """
-    apart = f"least({edges.point_edge_distance_sql('e_x1', 'e_y1', 'f_')}, {edges.point_edge_distance_sql('f_x1', 'f_y1', 'e_')})"
-
-    def flip(run: str, edge: str, other_edge: str, other_solid: str, sign: int) -> str:
-        crosses = edges.ray_crosses_sql(f"{edge}x1", f"{edge}y1", other_edge)
-        casts = f"_overlap AND {other_solid} AND {edge}no = 1 AND {run}.opens > 0"
-        return f"if({casts} AND {crosses}, xxhash64({sign} * {run}.opens), 0L)"
-
-    return [
-        F.expr(f"min({apart}) AS _apart"),
-        F.expr(f"max(_overlap AND {edges.edges_cross_sql('e_', 'f_')}) AS _cross"),
-        F.expr(f"bit_xor({flip('_p', 'e_', 'f_', 'b_solid', 1)} ^ {flip('_q', 'f_', 'e_', 'a_solid', -1)}) AS _inside"),
-    ]

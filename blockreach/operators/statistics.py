@@ -12,7 +12,7 @@ from blockreach.functions.projection import METRES
 from blockreach.operators.layers import point_layer, reproject, usable
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import sum_within
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 
 def grid_summary(layer: DataFrame, value: str, cell_sizes: Sequence[int]) -> DataFrame:
@@ -34,7 +34,7 @@ def getis_ord(layer: DataFrame, key: str, value: str, radius: float) -> DataFram
     all values are equal or all rows are neighbours.
     """
     placed = usable(reproject(layer)).select(key, F.col(value).alias("value"), *[geo.centre(k).alias(k) for k in "xy"])
-    rows = checkpoint(placed.where("value IS NOT NULL"))
+    rows = materialize(placed.where("value IS NOT NULL"))
     spots = rows.groupBy("x", "y").agg(F.count("*").alias("neighbours"), F.sum("value").alias("near_sum"))
     spots, sums = point_layer(spread(spots, "x", "y"), "x", "y", METRES), ["neighbours", "near_sum"]
     around = sum_within(spots.drop(*sums), spots.drop("x", "y"), radius, ["x", "y"], sums)

@@ -12,7 +12,7 @@ from blockreach.operators.graph import fewest_hops, summarise_components
 from blockreach.operators.layers import centres, distinct_features, distinct_shapes
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import distance_join, pairs_within, sum_within
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 
 _ROUTE_CELL_M = 1_000.0
 
@@ -21,7 +21,7 @@ def stop_spots(stops: DataFrame) -> DataFrame:
     """The usable positions as a layer: ``lon``, ``lat``, ``spot`` (the lowest stop id) and the number of ``stops``."""
     once = distinct_features(stops, "stop_id", "lon", "lat")
     spots = distinct_shapes(once, F.min("stop_id").alias("spot"), F.count("*").alias("stops"), by=("lon", "lat"))
-    return checkpoint(spread(spots, "spot"))
+    return materialize(spread(spots, "spot"))
 
 
 def per_stop(stops: DataFrame, spots: DataFrame, how: str) -> DataFrame:
@@ -57,7 +57,7 @@ def floating_catchment_access(blocks: DataFrame, key: str, stops: DataFrame, dis
     """
     homes = blocks.selectExpr(key, "greatest(dwellings, 0) AS homes", "geometry")
     pairs = distance_join(homes, stop_spots(stops).select("spot", "stops", "geometry"), distance)
-    pairs = checkpoint(pairs.withColumn("weight", 1 - F.col("distance_m") / (2 * distance)).drop("distance_m"))
+    pairs = materialize(pairs.withColumn("weight", 1 - F.col("distance_m") / (2 * distance)).drop("distance_m"))
     demand = pairs.groupBy("spot").agg(F.expr("sum(weight * homes) AS demand"))
     access = (
         F.expr("sum(weight * stops) AS weighted_stops"),
@@ -76,13 +76,13 @@ def find_hubs(stops: DataFrame, radius: float, min_stops: int) -> DataFrame:
     around = sum_within(spots.select("spot", "geometry"), weighted, radius, ["spot"], ["neighbours"])
     column, row = (F.floor(geo.centre(k) / (0.99 * radius / math.sqrt(2))) for k in "xy")
     facts = {"core": F.col("neighbours") >= min_stops, "node": F.shiftleft(column, 32) + row, "place": column * 1.0}
-    spots = checkpoint(spots.join(around, "spot").withColumns(facts))
+    spots = materialize(spots.join(around, "spot").withColumns(facts))
     cores = spots.where("core")
 
     # A core spot stands for its cell, and any other spot for itself.
     sources = spots.selectExpr("spot", "core", "if(core, node, spot) AS source", "place", "geometry")
     targets = cores.selectExpr("node AS target", "1 AS pairs", "geometry")
-    links = checkpoint(sum_within(sources, targets, radius, ["core", "source", "place", "target"], ["pairs"]))
+    links = materialize(sum_within(sources, targets, radius, ["core", "source", "place", "target"], ["pairs"]))
     cells = cores.groupBy("node").agg(F.min("spot").alias("lowest"))
     hubs = summarise_components(cells, links.where("core"), F.min("lowest").alias("hub_id"))
 
@@ -99,7 +99,7 @@ def rides_to(stops: DataFrame, routes: DataFrame, goals: DataFrame, boarding: fl
     points = spots.select("node", "geometry")
     lines = distinct_features(routes, "route_id")
     lines = distinct_shapes(lines, F.min("route_id").alias("group"), F.count("*").alias("routes"))
-    serves = checkpoint(pairs_within(points, lines, boarding, cell=max(_ROUTE_CELL_M, 2 * boarding)))
+    serves = materialize(pairs_within(points, lines, boarding, cell=max(_ROUTE_CELL_M, 2 * boarding)))
     arrived = sum_within(points, distinct_shapes(goals, F.count("*").alias("found")), arrival, ["node"], ["found"])
     found = spots.join(serves.groupBy("node").agg(F.sum("routes").alias("routes")), "node", "left")
     found = found.join(fewest_hops(serves, arrived), "node", "left")
@@ -112,16 +112,16 @@ def choose_sites(unserved: DataFrame, key: str, by: str, distance: float, picks:
     This is the greedy rule for maximum coverage; ties go to the lowest key. All groups pick at the same time.
     """
     summaries = (F.min(key).alias("block"), F.count("*").alias("rows"), F.expr("sum(greatest(dwellings, 0)) AS homes"))
-    shapes = checkpoint(spread(distinct_shapes(unserved, *summaries, by=(by,)), "block"))
+    shapes = materialize(spread(distinct_shapes(unserved, *summaries, by=(by,)), "block"))
     sites = distinct_shapes(centres(shapes), F.min("block").alias("site"), by=(by,)).withColumnRenamed(by, "site_group")
     pairs = pairs_within(shapes, sites, distance).where(F.col(by).eqNullSafe(F.col("site_group")))
-    pairs = checkpoint(pairs.drop("site_group"))
+    pairs = materialize(pairs.drop("site_group"))
 
     served = pairs.limit(0).withColumn("pick_no", F.lit(0))
     for pick_no in range(1, picks + 1):
         offers = pairs.join(served, "block", "left_anti")
         gains = offers.groupBy(by, "site").agg(F.sum("homes").alias("gain")).where("gain > 0")
         best = gains.groupBy(by).agg(F.min(F.struct(-F.col("gain"), "site"))["site"].alias("site"))
-        served = checkpoint(served.unionByName(offers.join(best, "site", "left_semi").withColumn("pick_no", F.lit(pick_no))))
+        served = materialize(served.unionByName(offers.join(best, "site", "left_semi").withColumn("pick_no", F.lit(pick_no))))
     gained = (F.sum("homes").alias("gained_dwellings"), F.sum("rows").alias("gained_rows"))
     return served.groupBy(by, "pick_no", F.col("site").alias(key)).agg(*gained)

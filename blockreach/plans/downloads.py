@@ -11,14 +11,14 @@ from blockreach.jobs import ingest
 from blockreach.jobs.end_to_end import AMENITY_LAYERS, rank_from_downloads
 from blockreach.operators.master import metric_columns
 from blockreach.session import run_folder
-from blockreach.sources import geopackage, pages
+from blockreach.sources import blobs, downloads, pages
 from blockreach.sources.tables import Tables
 
 
 def ingest_block_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the downloaded blocks as a layer in metres, and describe each stored block by code, size and bounds."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "ingest")
-    layer = ingest.ingest_layer(tables, "blocks", f"{folder}/blocks", f"{folder}/rejects", ingest.BLOCK_FIELDS)
+    layer = ingest.ingest_layers(tables, {"blocks": f"{folder}/blocks"}, f"{folder}/rejects")["blocks"]
     vertices = F.coalesce(geo.vertex_count(), F.lit(0))
     return layer.select("page_id", "feature_no", "mancodigo", "srid", vertices.alias("vertex_count"), "geometry.bbox.*")
 
@@ -32,12 +32,12 @@ def download_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that the downloads still have to make, so that a restart repeats no finished work."""
-    return pages.pending_requests(*_replies(spark, data_dir))
+    return downloads.pending_requests(*_replies(spark, data_dir))
 
 
 def audit_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download with a verdict on whether it brought what the service announced."""
-    return pages.audit(*_replies(spark, data_dir))
+    return downloads.audit(*_replies(spark, data_dir))
 
 
 def scan_paged_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def scan_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     def if_ok(column: str) -> Column:
         return F.when(F.col("outcome") == "ok", F.col(column))
 
-    layer = geopackage.blobs_in_metres(Tables(spark, data_dir).read_spread("stored_layers"), "geom")
+    layer = blobs.to_layer(Tables(spark, data_dir).read_spread("stored_layers"), "geom")
     code = documents.typed(documents.members(documents.parse_document(F.col("attrs")))["MANCODIGO"], "string")
     return layer.select(
         "feature_id",
@@ -83,7 +83,7 @@ def scan_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived layers can serve as a block layer: they need one defined CRS and the code column."""
-    return geopackage.check_layers(Tables(spark, data_dir).read("stored_layers"), "MANCODIGO")
+    return blobs.check_layers(Tables(spark, data_dir).read("stored_layers"), "MANCODIGO")
 
 
 def _replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

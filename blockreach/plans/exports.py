@@ -9,7 +9,7 @@ from blockreach.functions import geometry as geo
 from blockreach.operators import maps
 from blockreach.operators.layers import attribute_columns, crs_of
 from blockreach.operators.master import STORED_SCORES, with_stored_scores
-from blockreach.session import checkpoint, run_folder
+from blockreach.session import materialize, run_folder
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
 from blockreach.sources.stored import write_documents, write_table
 from blockreach.sources.tables import Tables
@@ -39,7 +39,7 @@ def export_scores_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable blocks with their scores as GeoJSON features, one per line, and return them with bounds."""
     properties = ["mancodigo", *STORED_SCORES]
     features = maps.with_geojson(_scored_blocks(spark, data_dir), "fid", properties)
-    features = checkpoint(features.select("fid", *properties, *geo.degree_bounds(), "feature_json"))
+    features = materialize(features.select("fid", *properties, *geo.degree_bounds(), "feature_json"))
     write_documents(features.select("feature_json"), run_folder(spark, "geojson"))
     return features
 

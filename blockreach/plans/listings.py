@@ -15,7 +15,7 @@ from blockreach.operators import master, models, scoring
 from blockreach.operators.ordering import first_places
 from blockreach.operators.requests import answer_details
 from blockreach.plans.proximity import stops_and_parks
-from blockreach.session import checkpoint, run_folder
+from blockreach.session import materialize, run_folder
 from blockreach.sources.tables import Tables
 
 IMAGE_STORE = ImageStore("https://media.example.test/")
@@ -57,7 +57,7 @@ def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-connected rentals of at least 40 square metres for up to 4,000,000, with stops counting double."""
     tables = Tables(spark, data_dir)
     listings = tables.read("listings").select("listing_id", "offer", "price", "area_m2", "lon", "lat", "cover_path")
-    counted = checkpoint(homes.with_amenity_counts(listings, stops_and_parks(tables)))
+    counted = materialize(homes.with_amenity_counts(listings, stops_and_parks(tables)))
     scored = scoring.score_counts(counted, {"stop_count": "stop_score", "park_count": "park_score"})
     fits = F.expr("offer = 'rent' AND price > 0 AND price <= 4000000 AND area_m2 >= 40") & is_finite(F.col("area_m2"))
     total = master.weighted_total([(F.col("stop_score"), 2.0), (F.col("park_score"), 1.0)])
@@ -78,7 +78,7 @@ def price_by_block_score(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each listing counts once under its scores and once under null, which stands for the whole offer.
     grains = F.explode(F.array(F.struct(*master.STORED_SCORES), F.lit(None))).alias("scores")
     prices = _priced_with_scores(Tables(spark, data_dir)).select("offer", "price_m2", grains)
-    medians = checkpoint(scoring.medians(prices, "price_m2", ["offer", "scores"]))
+    medians = materialize(scoring.medians(prices, "price_m2", ["offer", "scores"]))
     of_offer = medians.where("scores IS NULL").selectExpr("offer", "median AS offer_median")
     compared = medians.where("scores IS NOT NULL").join(of_offer, "offer")
     return compared.selectExpr(
@@ -103,7 +103,7 @@ def predict_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = tables.read("listings").select("listing_id", "offer", "price", "area_m2", "lon", "lat", "created_at")
     sound = F.col("offer").isin("rent", "sale") & is_positive(F.col("area_m2")) & F.isnotnull("created_at")
     layers = stops_and_parks(tables)
-    counted = checkpoint(homes.with_amenity_counts(listings.where(sound), layers))
+    counted = materialize(homes.with_amenity_counts(listings.where(sound), layers))
     predicted = models.predict_prices(counted, F.col("created_at") < TRAINING_ENDS, list(layers))
     return predicted.select("listing_id", "offer", "price", "predicted_price")
 
@@ -115,7 +115,7 @@ def _listings_and_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _located(tables: Tables, listings: DataFrame) -> DataFrame:
     blocks = tables.blocks().select("fid", "mancodigo", "district_code", "geometry")
-    pins = checkpoint(homes.blocks_of_pins(listings, blocks))
+    pins = materialize(homes.blocks_of_pins(listings, blocks))
     return homes.join_pins(listings, master.with_stored_scores(pins, "pin", tables.read("master_table")))
 
 

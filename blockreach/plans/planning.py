@@ -12,7 +12,7 @@ from blockreach.operators.regions import access_regions
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import distance_join, sum_within
 from blockreach.plans.proximity import park_kind, stops_and_parks
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 from blockreach.sources.tables import Tables
 
 HEAT_CELLS_M = (500, 2_000, 8_000)
@@ -36,7 +36,7 @@ def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_parks": f"{homes} * park_count",
     }
     sectors = counted.groupBy("district_code", "sector_code")
-    sectors = checkpoint(sectors.agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]))
+    sectors = materialize(sectors.agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]))
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in terms]
     report = sectors.select(F.lit("sector").alias("grain"), "*")
     for grain, keys in (("district", ["district_code"]), ("all", [])):
@@ -113,7 +113,7 @@ def stop_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     blocks = tables.blocks()
-    changes = checkpoint(stop_edits.monthly_transitions(tables.read("bus_stops"), tables.read("stop_edits")))
+    changes = materialize(stop_edits.monthly_transitions(tables.read("bus_stops"), tables.read("stop_edits")))
     points = weighted_shapes(stop_edits.signed_points(changes, keep=("month",)), ["stop_count"], by=("month",))
     shifts = sum_within(blocks.select("fid", "geometry"), points, WALK_M, ["fid", "month"], ["stop_count"])
     counts = shifts.withColumn("count", F.sum("stop_count").over(Window.partitionBy("fid").orderBy("month")))
@@ -147,9 +147,9 @@ def score_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def delineate_access_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable block with its town and region: a connected area of similar scores and about 4,000 dwellings."""
     blocks = _scored_blocks(Tables(spark, data_dir)).select("fid", "dwellings", *master.STORED_SCORES, "geometry")
-    blocks = checkpoint(blocks)
+    blocks = materialize(blocks)
     regions = access_regions(blocks, "fid", "dwellings", master.STORED_SCORES, REGION_DWELLINGS)
-    members = checkpoint(regions.join(blocks.drop("geometry"), "fid"))
+    members = materialize(regions.join(blocks.drop("geometry"), "fid"))
     summary = members.groupBy("region_id").agg(
         F.count("*").alias("region_rows"),
         F.sum(F.greatest("dwellings", F.lit(0))).alias("region_dwellings"),
@@ -162,7 +162,7 @@ def block_access_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learned types of block by stops, parks and dwellings, as an alternative to fixed score bands."""
     tables, measures = Tables(spark, data_dir), ["stop_count", "park_count", "homes"]
     counted = count_within(usable(tables.blocks()), "fid", stops_and_parks(tables))
-    profiles = checkpoint(counted.withColumn("homes", F.greatest("dwellings", F.lit(0))).select("fid", *measures))
+    profiles = materialize(counted.withColumn("homes", F.greatest("dwellings", F.lit(0))).select("fid", *measures))
     typed = models.cluster_profiles(profiles, "fid", measures, k=5)
     return typed.drop("homes").withColumnRenamed("cluster", "block_type")
 

@@ -15,7 +15,7 @@ from blockreach.operators.nearest import nearest
 from blockreach.operators.polygons import ground_area
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import spatial_join, sum_within
-from blockreach.session import checkpoint, run_folder
+from blockreach.session import materialize, run_folder
 from blockreach.sources.tables import Tables
 
 RADII_M = (0, 200, 400, 800, 1200)
@@ -56,7 +56,7 @@ def route_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each route, its length and the blocks, dwellings and districts within 800 m of it."""
     tables, amounts = Tables(spark, data_dir), ["block_rows", "dwellings"]
     routes = reproject(distinct_features(tables.routes(), "route_id"))
-    routes = checkpoint(routes.withColumns({"length_m": geo.length(), "shape": geo.shape_key()}))
+    routes = materialize(routes.withColumns({"length_m": geo.length(), "shape": geo.shape_key()}))
     lines = routes.groupBy("shape", "geometry").agg(F.min("route_id").alias("line"))
     blocks = tables.blocks().selectExpr("fid", "district_code", "1 AS block_rows", "dwellings", "geometry")
     by_district = sum_within(blocks, lines.drop("shape"), WALK_M, ["line", "district_code"], amounts).groupBy("line")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.jobs import serving
-from blockreach.operators import master, requests
+from blockreach.operators import master, paging, requests
 from blockreach.operators.master import PARKS, STOPS
 from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skyline import skyline
-from blockreach.session import checkpoint, run_folder
+from blockreach.session import materialize, run_folder
 from blockreach.sources.stored import write_table
 from blockreach.sources.tables import Tables
 
@@ -48,7 +48,7 @@ def pareto_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranking without weights: the rows that no other beats on stops, parks and schools at once."""
     counts = ["sitp_count", "parques_count", "school_count"]
     figures = master.as_figures(_master(spark, data_dir), counts).select("line_no", "mancodigo", *counts)
-    return skyline(checkpoint(figures).dropna(subset=counts), "line_no", *counts)
+    return skyline(materialize(figures).dropna(subset=counts), "line_no", *counts)
 
 
 def publish_master_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def publish_master_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_browse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged browse request with its total and the extent of its page."""
     tables = Tables(spark, data_dir)
-    return requests.answer_pages(tables.read("api_requests"), tables.read("master_table"))
+    return paging.answer_pages(tables.read("api_requests"), tables.read("master_table"))
 
 
 def answer_top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking for every logged request under its own weights. Refused requests are stored with the reason."""
     tables = Tables(spark, data_dir)
-    screened = checkpoint(requests.screen_rankings(tables.read("api_requests")))
+    screened = materialize(requests.screen_rankings(tables.read("api_requests")))
     write_table(screened.where(F.isnotnull("reason")), run_folder(spark, "refused-requests"))
     return requests.answer_rankings(screened.where(F.isnull("reason")), tables.read("master_table"))
 

@@ -12,7 +12,7 @@ from blockreach.operators import master, scoring
 from blockreach.operators.counts import count_within, totals_by_code
 from blockreach.operators.master import PARKS, STOPS
 from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint, run_folder
+from blockreach.session import materialize, run_folder
 from blockreach.sources.csv_table import read_master_csv, write_csv
 from blockreach.sources.tables import Tables
 
@@ -52,7 +52,7 @@ def true_count_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks, layers = tables.blocks().select("fid", "mancodigo", "geometry"), _scored_layers(tables)
     padded = {f"{name}_padded": F.col(name) for name in layers}
     counted = count_within(blocks, "fid", layers).withColumns(padded)
-    totals = checkpoint(totals_by_code(counted, "mancodigo", [*layers, *padded], at_least_one=list(padded)))
+    totals = materialize(totals_by_code(counted, "mancodigo", [*layers, *padded], at_least_one=list(padded)))
     scored = scoring.score_counts(totals, {name: f"{name}_score" for name in (*layers, *padded)}, weight="block_rows")
     columns = ["fid"]
     for name in layers:
@@ -64,7 +64,7 @@ def scores_within_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's true stop count, scored against its own district and against the whole region."""
     tables = Tables(spark, data_dir)
     counts = count_within(tables.blocks(), "fid", {"stop_count": tables.stops()})
-    counts = checkpoint(counts.select("fid", "district_code", "stop_count"))
+    counts = materialize(counts.select("fid", "district_code", "stop_count"))
     scored = scoring.score_counts(counts, {"stop_count": "overall_score"})
     scored = scoring.score_counts(scored, {"stop_count": "district_score"}, by=["district_code"])
     return scored.select(*counts.columns, "district_score", "overall_score")
@@ -91,13 +91,13 @@ def rescore_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Tables(spark, data_dir).read("master_table")
     amounts = [figure(table, f"{metric}_count").alias(metric) for metric in (STOPS, PARKS, "school")]
     cells = table.select("line_no", *amounts).fillna(0.0).unpivot("line_no", None, "metric", "amount")
-    return scoring.percentile_scores(checkpoint(cells), "amount", "line_no", by=["metric"])
+    return scoring.percentile_scores(materialize(cells), "amount", "line_no", by=["metric"])
 
 
 def approx_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's perimeter, scored from 1 to 5 by a quantile sketch instead of exact ranks."""
     perimeter = F.coalesce(geo.length(), F.lit(0.0)).alias("perimeter_m")
-    measured = checkpoint(Tables(spark, data_dir).blocks().select("fid", perimeter))
+    measured = materialize(Tables(spark, data_dir).blocks().select("fid", perimeter))
     return scoring.approximate_scores(measured, "perimeter_m")
 
 

@@ -10,7 +10,9 @@ from blockreach.jobs.catchments import store_buffers
 from blockreach.operators import polygons
 from blockreach.operators.buffers import buffer, dissolve_buffers
 from blockreach.operators.counts import WALK_M
+from blockreach.operators.faults import find_faults
 from blockreach.operators.layers import distinct_features, reproject, stack_layers, usable
+from blockreach.operators.overlaps import find_overlaps
 from blockreach.operators.skew import join_on
 from blockreach.session import run_folder, spread
 from blockreach.sources.stored import write_layer
@@ -63,7 +65,7 @@ def geometry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty block and park polygon, with one row for each of its faults."""
     tables = Tables(spark, data_dir)
     blocks, parks = _tagged(tables.blocks(), "blocks", "fid"), _tagged(tables.parks(), "parks", "park_id").distinct()
-    return polygons.find_faults(blocks).unionByName(polygons.find_faults(parks))
+    return find_faults(blocks).unionByName(find_faults(parks))
 
 
 def repair_block_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +82,12 @@ def repair_block_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of blocks that share more than a square metre, such as shapes stored twice."""
     blocks = Tables(spark, data_dir).blocks().select("fid", "mancodigo", "geometry")
-    return polygons.overlaps(blocks, "fid", MIN_OVERLAP_M2).selectExpr(
-        "fid_a",
-        "fid_b",
+    return find_overlaps(blocks, "fid", MIN_OVERLAP_M2).selectExpr(
+        "first.fid AS fid_a",
+        "second.fid AS fid_b",
         "overlap_m2",
         "overlap_m2 / smaller_m2 AS smaller_share",
-        "(mancodigo_a = mancodigo_b) IS TRUE AS same_code",
+        "(first.mancodigo = second.mancodigo) IS TRUE AS same_code",
     )
 
 

@@ -1,11 +1,30 @@
-"""Session set-up and the shared folder that holds checkpoints and intermediate outputs."""
+"""Session set-up, the shared folder for intermediate results, and choices that depend on a table's size."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blockreach.sources import files
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A page that repeats a JSON key is still well-formed; the last value holds.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs have many steps that recur: keep their generated code compiled, and build their plans faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SPLIT_BYTES = 128 << 20
+
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -13,8 +32,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("blockreach")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,35 +46,70 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="blockreach-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new location in the shared folder, for the outputs of one run."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new location in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/blockreach-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor.
 
-
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the session can run at once."""
-    return spark.sparkContext.defaultParallelism
+    This cuts the lineage like ``checkpoint()``. Being Parquet, the result also lets each later step read only its
+    own columns, and tells the optimizer its true size.
+    """
+    folder = run_folder(df.sparkSession, "step")
+    if (made := _intermediates.get()) is not None:
+        made.append(folder)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` made inside it."""
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            files.remove(spark, folder)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions before a step that costs much per byte.
+    """Deal the rows of a small table over all cores, before a step that costs much per byte.
 
-    Adaptive execution sizes partitions by their bytes, and would leave such a step on too few cores.
+    Spark sizes partitions by their bytes and would leave such a step on one core. A table whose inputs give every
+    core a file split is returned as it is, so this adds no shuffle at scale.
     """
-    return df.repartition(shuffle_width(df.sparkSession), *keys)
+    if not has_small_inputs(df):
+        return df
+    # Spark drops a repartitioning by the keys of a preceding aggregate, and then merges that aggregate's partitions.
+    return df.repartition(task_slots(df.sparkSession), F.xxhash64(*keys))
+
 
+def has_small_inputs(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is too little to give every core a file split."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return size < task_slots(df.sparkSession) * _SPLIT_BYTES
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions of a shuffle, but at least one for every core."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` passes Spark's own size check for a broadcast join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(df.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism

@@ -22,15 +22,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def qualified(spark: SparkSession, location: str) -> str:
-    """The location with its scheme, so that it means the same on every machine."""
+    """The location as a full URI, so that it means the same on every machine."""
     system, path = _resolve(spark, location)
-    return system.makeQualified(path).toString()
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def escape_glob(location: str) -> str:
@@ -47,3 +42,9 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if it exists."""
     system, path = _resolve(spark, location)
     system.create(path, False).close()
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder. Only for intermediate results that the caller has just made under a fresh name."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)

@@ -1,31 +1,27 @@
-"""GeoPackage layers: geometry blobs as columns, and folders of files written and read by many tasks."""
+"""Layers as folders of GeoPackage files, which many tasks write and read at once."""
 
 from __future__ import annotations
 
 import functools
-import hashlib
-import re
-from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blockreach.functions import documents
 from blockreach.functions import geometry as geo
 from blockreach.functions.batches import on_batches
-from blockreach.functions.projection import DEGREES, METRES, well_known_text
+from blockreach.functions.projection import DEGREES, well_known_text
 from blockreach.functions.sqltext import quoted
-from blockreach.kernels import gpkg_files, wkb
+from blockreach.kernels import gpkg_files
 from blockreach.operators.layers import attribute_columns, crs_of, with_geometry
-from blockreach.operators.skew import lookup
-from blockreach.session import checkpoint, spread
-from blockreach.sources import files
+from blockreach.operators.skew import hot_keys, scatter
+from blockreach.session import materialize, spread
+from blockreach.sources import blobs, files
 from blockreach.sources.editions import new_edition, require_edition
 
-ROWS_PER_FILE = 100_000
+ROWS_PER_FILE = 25_000
 
 # Spark types and the GeoPackage column types that hold them. Other types are stored as text.
 _COLUMN_TYPES = {
@@ -42,117 +38,68 @@ _SPARK_TYPES = {stored: kind for kind, stored in _COLUMN_TYPES.items()} | {"INT"
 _DESCRIPTION = "geometry_column string, srid int, columns array<array<string>>, rows bigint"
 
 
-def blob_srid(blob: str) -> Column:
-    """The SRS id in a geometry blob's header; null if the blob has no header."""
-    little_endian = ", ".join(f"substring({blob}, {place}, 1)" for place in (8, 7, 6, 5))
-    digits = f"hex(if({_flags_sql(blob)} & 1 = 1, concat({little_endian}), substring({blob}, 5, 4)))"
-    signed = f"int(shiftright(shiftleft(bigint(conv({digits}, 16, 10)), 32), 32))"
-    return F.expr(f"if(length({blob}) >= 8 AND substring({blob}, 1, 2) = X'4750', {signed}, NULL)")
-
-
-def decode_blobs(df: DataFrame, blob: str) -> DataFrame:
-    """Replace a blob column by ``source_srid``, ``is_empty`` and ``shape``, a struct of kind, members and parts.
-
-    The shape is null for a corrupt blob.
-    """
-    envelope_bytes = f"get(array(0, 32, 48, 48, 64), shiftright({_flags_sql(blob)}, 1) & 7)"
-    body = F.expr(f"if(source_srid IS NULL, NULL, substring({blob}, 9 + {envelope_bytes}))")
-    decoded = {
-        "is_empty": F.expr(f"{_flags_sql(blob)} & 16 != 0"),
-        "shape": on_batches(wkb.decode, f"struct<kind: string, members: int, parts: {geo.PARTS_TYPE}>", body),
-    }
-    return df.withColumn("source_srid", blob_srid(blob)).withColumns(decoded).drop(blob)
-
-
-def blobs_in_metres(df: DataFrame, blob: str, systems: Sequence[int] = (METRES, DEGREES)) -> DataFrame:
-    """A layer in metres from blobs that each name one of ``systems``, with ``source_srid``, ``members`` and an ``outcome``.
-
-    The outcome is ``ok``, or the first that applies of ``null``, ``corrupt``, ``no_crs``, ``empty`` and ``unusable``.
-    """
-    decoded = decode_blobs(df.withColumn("_missing", F.isnull(blob)), blob)
-    stored = F.coalesce(*[F.when(F.col("source_srid") == srid, geo.shape("shape.kind", "shape.parts", srid)) for srid in systems])
-    metric = [F.when(F.col("source_srid") == srid, geo.projected("_stored", srid, METRES)) for srid in systems if srid != METRES]
-    layer = with_geometry(decoded.withColumn("_stored", F.when(~F.col("is_empty"), stored)), F.coalesce(*metric, "_stored"), METRES)
-    outcome = (
-        F.when(F.col("_missing"), "null")
-        .when(F.isnull("shape"), "corrupt")
-        .when(~F.col("source_srid").isin(*systems), "no_crs")
-        .when(F.col("is_empty"), "empty")
-        .when(geo.is_usable(), "ok")
-        .otherwise("unusable")
-    )
-    return layer.withColumns({"outcome": outcome, "members": F.col("shape.members")}).drop("_missing", "_stored", "is_empty", "shape")
-
-
-def check_layers(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``file_name`` and ``layer_name`` of archived feature rows: has the layer one defined CRS, and the column ``key``?"""
-    cells = documents.members(documents.parse_document(F.col("attrs")))
-    facts = rows.select("file_name", "layer_name", blob_srid("geom").alias("srid"), cells[key].alias("code"))
-    layers = facts.groupBy("file_name", "layer_name").agg(
-        F.count("*").alias("features"),
-        F.expr("if(min(srid) = max(srid) AND min(srid) > 0, min(srid), NULL) AS srid"),
-        F.bool_or(F.isnotnull("code")).alias("has_key"),
-        F.count_if(F.isnotnull("code") & ~F.is_variant_null("code")).alias("coded_features"),
-    )
-    return layers.withColumn("verdict", F.when(F.isnull("srid"), "no_crs").when(F.col("has_key"), "ok").otherwise("no_key"))
-
-
-def write_geopackages(layer: DataFrame, location: str, name: str, key: str, by: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_geopackages(
+    layer: DataFrame, location: str, name: str, key: str, by: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write a layer as GeoPackage files, replacing the earlier edition. ``key`` is its unique integer id.
 
     No file mixes values of ``by``, and a large group is split over files of about ``rows_per_file`` rows. Open rings
     are closed, and an unusable shape is stored as null.
     """
     spark, srid, types = layer.sparkSession, crs_of(layer), dict(layer.dtypes)
-    columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)} | {key: "INTEGER PRIMARY KEY"}
+    columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)}
     systems = {code: well_known_text(code) for code in (DEGREES, srid)}
+    layout = gpkg_files.Layout(name, columns | {key: "INTEGER PRIMARY KEY"}, srid, systems)
     parts = F.when(F.col("geometry.kind") == "polygon", geo.closed_rings()).otherwise(F.col("geometry.parts"))
-    rows = layer.select(
+    rows = _with_file_names(layer, key, by, rows_per_file).select(
         *[F.col(quoted(column)).cast("string" if kind == "TEXT" else types[column]) for column, kind in columns.items()],
         F.when(geo.is_usable(), F.col("geometry").withField("parts", parts)).alias("geometry"),
-        (F.col(by) if by else F.lit(name)).cast("string").alias("_group"),
+        "_file",
     )
-    shares = rows.groupBy("_group").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    rows = lookup(rows, shares, ["_group"], [key]) if by else rows.withColumn("_files", shares.select("_files").scalar())
-    rows = spread(rows.withColumn("_file", F.pmod(F.xxhash64(key), "_files")), "_group", "_file")
 
     with new_edition(spark, location) as folder:
         target = files.qualified(spark, folder)
 
         def write(group: pa.Table) -> pa.Table:
-            label, number = group["_group"][0].as_py(), group["_file"][0].as_py()
-            readable, exact = re.sub(r"[^A-Za-z0-9]+", "_", str(label))[:40], hashlib.sha256(repr(label).encode()).hexdigest()[:16]
-            gpkg_files.write_file(group, f"{target}/part-{readable}-{exact}-{number:05d}.gpkg", name, columns, srid, systems)
+            gpkg_files.write_file(group, f"{target}/{group['_file'][0].as_py()}", layout)
             return pa.table({"rows": [len(group)]})
 
-        rows.groupBy("_group", "_file").applyInArrow(write, "rows bigint").write.format("noop").mode("append").save()
+        if not spread(rows, "_file").groupBy(F.xxhash64("_file"), "_file").applyInArrow(write, "rows bigint").count():
+            gpkg_files.write_file(to_arrow_schema(rows.schema).empty_table(), f"{target}/part-empty.gpkg", layout)
 
 
-def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_task: int = 5 * ROWS_PER_FILE) -> DataFrame:
+def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_task: int = 4 * ROWS_PER_FILE) -> DataFrame:
     """Load a named layer from a GeoPackage file or a folder of them, with its attributes and CRS.
 
-    Files without the layer are passed over. Raises ``ValueError`` if none has it, or if they disagree about it.
+    A large file is read by several tasks, and files without the layer are passed over. Raises ``ValueError`` if
+    none has it, if they disagree about it, or if it has no CRS.
     """
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(require_edition(spark, location)).select("path")
-    described = checkpoint(listed.withColumn("layer", F.from_json(on_batches(gpkg_files.describe, "string", "path", layer=name), _DESCRIPTION)))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(require_edition(spark, location))
+    description = F.from_json(on_batches(gpkg_files.describe, "string", "path", layer=name), _DESCRIPTION)
+    described = materialize(listed.selectExpr("_metadata.file_path AS path").withColumn("layer", description))
     described = described.where("layer IS NOT NULL").select("path", "layer.*")
     layouts = described.select("srid", "columns").distinct().head(2)
     if len(layouts) != 1:
-        raise ValueError(f"the files at {location} {'disagree on the CRS or columns of' if layouts else 'have no'} layer {name}")
+        raise ValueError(f"the files at {location} {'disagree about the' if layouts else 'have no'} layer {name}")
     srid, columns = layouts[0]
     if srid <= 0:
         raise ValueError(f"layer {name} at {location} has no CRS")
 
     fields = [f"{quoted(column)} {_SPARK_TYPES.get(kind.upper().split('(')[0], 'string')}" for column, kind in columns]
     schema = StructType.fromDDL(", ".join([*fields, "_blob binary"]))
-    stretches = described.selectExpr("path", "geometry_column", f"explode(sequence(0L, rows, {rows_per_task})) AS first_row")
+    stretches = described.withColumn("first_row", F.expr(f"explode(sequence(0L, rows, {rows_per_task}))"))
+    tasks = max(described.agg(F.sum("rows")).first()[0] // rows_per_task, spark.sparkContext.defaultParallelism)
     read = functools.partial(gpkg_files.read_stretches, layer=name, schema=to_arrow_schema(schema), rows=rows_per_task)
-    rows = spread(stretches, "path", "first_row").mapInArrow(read, schema)
-    decoded = decode_blobs(rows.select(F.struct(*[quoted(column) for column, _ in columns]).alias("_row"), "_blob"), "_blob")
-    geometry = F.when(F.isnotnull("shape"), geo.shape("shape.kind", "if(is_empty, array(), shape.parts)", srid))
-    return with_geometry(decoded, geometry, srid).select("_row.*", "geometry")
+    rows = stretches.repartition(tasks, "path", "first_row").mapInArrow(read, schema)
+
+    rows = rows.withColumns({"_shape": blobs.decoded("_blob"), "_empty": blobs.is_empty("_blob")})
+    geometry = F.when(F.isnotnull("_shape"), geo.shape("_shape.kind", "if(_empty, array(), _shape.parts)", srid))
+    return with_geometry(rows, geometry, srid).drop("_blob", "_shape", "_empty")
 
 
-def _flags_sql(blob: str) -> str:
-    """The header's flag byte: bit 0 is set for little-endian, bits 1 to 3 give the envelope and bit 4 means empty."""
-    return f"ascii(decode(substring({blob}, 4, 1), 'ISO-8859-1'))"
+def _with_file_names(layer: DataFrame, key: str, by: str | None, rows_per_file: int) -> DataFrame:
+    """Add ``_file``. The hash keeps apart the groups whose readable names are equal."""
+    grouped = layer.withColumn("_group", (F.col(by) if by else F.col("geometry.kind")).cast("string"))
+    pieces = scatter(grouped, hot_keys(grouped.groupBy("_group").count(), rows_per_file), ["_group"], [key], "_piece")
+    readable = F.substring(F.regexp_replace(F.coalesce("_group", F.lit("null")), "[^A-Za-z0-9]+", "_"), 1, 40)
+    return pieces.withColumn("_file", F.format_string("part-%s-%016x-%05d.gpkg", readable, F.xxhash64("_group"), "_piece"))

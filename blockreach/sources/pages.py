@@ -1,8 +1,8 @@
 """Features from the saved replies of a paged map service.
 
-``downloads`` has one row per paged download, with the reply to its count request, and ``pages`` one row per reply
-to a page request; see ``tables.SCHEMAS``. Pages may have failed, been cut off or been asked for several times.
-All parsing is done by Spark's JSON functions.
+``downloads`` has one row per paged download and ``pages`` one row per reply to a page request; see
+``tables.SCHEMAS``. Pages may have failed, been cut off or been asked for several times. All parsing is done by
+Spark's JSON functions.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import documents
 from blockreach.functions import geometry as geo
+from blockreach.functions.batches import evaluated
 from blockreach.functions.projection import DEGREES
 from blockreach.operators.layers import with_geometry
+from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
 from blockreach.session import spread
 
@@ -23,19 +25,13 @@ PAGE_KEY = ("download_id", "result_offset")
 MAX_FIELDS = 2_000
 
 _NOT_A_NUMBER = r'"(?:[^"\\]++|\\.)*+"|true|false'
-_PAGES_PER_ROW = 4_096
 
 
-def expected_count() -> Column:
-    """The JSON integer under ``count`` in a download's ``count_body``, else null."""
-    return documents.typed(F.try_variant_get(documents.parse_document(F.col("count_body")), "$.count", "variant"), "bigint")
-
-
-def of_downloads(pages: DataFrame, downloads: DataFrame, layer: str | None = None) -> DataFrame:
-    """The pages of known downloads, or of one layer's, with their ``layer``."""
-    if layer is not None:
-        downloads = downloads.where(F.col("layer") == layer)
-    return lookup(pages, downloads.select("download_id", "layer"), ["download_id"], ["page_id"], "inner", rows_per_piece=200)
+def of_downloads(pages: DataFrame, downloads: DataFrame, *layers: str) -> DataFrame:
+    """The pages of known downloads, or only of those for some layers, with their ``layer``."""
+    known = downloads.select("download_id", "layer")
+    wanted = known.where(F.col("layer").isin(*layers)) if layers else known
+    return lookup(pages, wanted, ["download_id"], ["page_id"], "inner", rows_per_piece=200)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -44,23 +40,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A good page has status 200 and a body that is a well-formed JSON object with a ``features`` array.
     """
     body = documents.parse_document(F.when(F.col("http_status") == 200, F.col("page_body")))
-    features = F.transform(F.array(body), lambda parsed: F.struct(
-        parsed.isNotNull().alias("well_formed"), F.try_variant_get(parsed, "$.features", "array<variant>").alias("features")
-    ))
+    parsed = pages.withColumn("page_body", evaluated(body))
+    parsed = parsed.withColumn("features", evaluated(F.try_variant_get("page_body", "$.features", "array<variant>")))
     fault = (
         F.when(F.isnull("http_status"), "no_reply")
         .when(F.col("http_status") != 200, "http_error")
-        .when(~F.col("well_formed"), "malformed_body")
+        .when(F.isnull("page_body"), "malformed_body")
         .when(F.isnull("features"), "no_features")
     )
-    # Filters are not pushed through the generator, so each body is parsed once.
-    return pages.select("*", F.inline_outer(features)).withColumn("fault", fault).drop("page_body", "well_formed")
+    return parsed.withColumn("fault", fault).drop("page_body")
 
 
 def latest_good_pages(parsed: DataFrame) -> DataFrame:
     """For each download and offset, the good page with the highest ``page_id``."""
-    newest = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(F.desc("page_id")))
-    return parsed.where(F.isnull("fault")).withColumn("_newest", newest).where("_newest = 1").drop("_newest", "fault")
+    good = parsed.where(F.isnull("fault"))
+    return first_places_per_group(good, PAGE_KEY, [F.desc("page_id")], 1).drop("place", "fault")
 
 
 def explode_features(good_pages: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -69,18 +63,19 @@ def explode_features(good_pages: DataFrame, keep_empty: bool = False) -> DataFra
     With ``keep_empty``, a page without entries gives one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    entries = spread(good_pages, *PAGE_KEY).select("*", explode("features").alias("feature_no", "_feature"))
-    parts = {"attributes": "$.attributes", "shape": "$.geometry"}
-    return entries.withColumns({name: documents.members(F.col("_feature"), path) for name, path in parts.items()}).drop("features", "_feature")
+    entries = spread(good_pages, "page_id").select("*", explode("features").alias("feature_no", "_entry"))
+    attributes, shape = (documents.members(F.col("_entry"), path) for path in ("$.attributes", "$.geometry"))
+    return entries.withColumns({"attributes": attributes, "shape": shape}).drop("features", "_entry")
 
 
 def decode_geometry(features: DataFrame) -> DataFrame:
     """Replace ``shape`` by a geometry in degrees, and add the ``outcome``.
 
-    The keys decide the kind, whatever their values: ``x`` and ``y`` make a point, else ``paths`` a line, else ``rings`` a
-    polygon. The outcome is ``ok``, ``empty``, ``unusable`` or, as for multipoints, envelopes and curves, ``no_geometry``.
+    The keys decide the kind, whatever their values: ``x`` and ``y`` make a point, else ``paths`` a line, else
+    ``rings`` a polygon. The outcome is ``ok``, ``empty``, ``unusable`` or, as for multipoints, envelopes and curves,
+    ``no_geometry``.
     """
-    kind = (
+    kind = F.expr(
         "CASE WHEN map_contains_key(shape, 'x') AND map_contains_key(shape, 'y') THEN 'point' "
         "WHEN map_contains_key(shape, 'paths') THEN 'line' WHEN map_contains_key(shape, 'rings') THEN 'polygon' END"
     )
@@ -90,8 +85,8 @@ def decode_geometry(features: DataFrame) -> DataFrame:
     )
     # A cast would read "1.5" and true as coordinates, so all that is not a JSON number becomes null first.
     parts = F.from_json(F.regexp_replace(text, _NOT_A_NUMBER, "null"), geo.PARTS_TYPE)
-    shaped = features.withColumn("_kind", F.expr(kind)).withColumn("_parts", parts)
-    layer = with_geometry(shaped, F.explode_outer(F.array(geo.shape("_kind", "_parts", DEGREES))), DEGREES)
+    shaped = features.withColumn("_kind", kind).withColumn("_parts", parts)
+    layer = with_geometry(shaped, evaluated(geo.shape("_kind", "_parts", DEGREES)), DEGREES)
     outcome = F.expr(
         "CASE WHEN geometry.kind IS NULL THEN 'no_geometry' WHEN geometry.bbox IS NOT NULL THEN 'ok' "
         "WHEN size(geometry.parts) = 0 THEN 'empty' ELSE 'unusable' END"
@@ -99,9 +94,9 @@ def decode_geometry(features: DataFrame) -> DataFrame:
     return layer.withColumn("outcome", outcome).drop("shape", "_kind", "_parts")
 
 
-def page_features(pages: DataFrame, downloads: DataFrame, layer: str | None = None) -> DataFrame:
+def page_features(pages: DataFrame, downloads: DataFrame, *layers: str) -> DataFrame:
     """The features of the latest good pages, not yet decoded."""
-    return explode_features(latest_good_pages(parse_pages(of_downloads(pages, downloads, layer))))
+    return explode_features(latest_good_pages(parse_pages(of_downloads(pages, downloads, *layers))))
 
 
 def attribute(name: str, column_type: str = "string") -> Column:
@@ -110,19 +105,24 @@ def attribute(name: str, column_type: str = "string") -> Column:
 
 
 def attribute_types(features: DataFrame) -> DataFrame:
-    """Per layer and ``attribute_name``: the narrowest ``value_type`` that holds all its values, and how many features have one."""
+    """Per layer and ``attribute_name``: the narrowest ``value_type`` for its values, ``filled`` and ``missing``."""
     # Every feature also gives one row without a name, which counts the features in the same pass.
-    entries = "transform(map_entries(attributes), e -> struct(e.key AS attribute_name, e.value AS value))"
-    nameless = "array(struct(string(NULL) AS attribute_name, cast(NULL AS variant) AS value))"
-    values = features.selectExpr("layer", f"inline(concat({nameless}, coalesce({entries}, array())))")
-    counted = values.withColumn("kind", documents.json_type(F.col("value"))).groupBy("layer", "attribute_name")
-    counted = counted.agg(F.count("*").alias("rows"), F.count("kind").alias("filled"), F.collect_set("kind").alias("kinds"))
-    total = F.max(F.when(F.isnull("attribute_name"), F.col("rows"))).over(Window.partitionBy("layer"))
-    value_type = F.expr(
-        "CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN sort_array(kinds) = array('bigint', 'double') THEN 'double' ELSE 'string' END"
+    nameless = "array(struct(string(NULL) AS key, cast(NULL AS variant) AS value))"
+    values = features.selectExpr("layer", f"inline(concat({nameless}, coalesce(map_entries(attributes), array())))")
+    kinds = values.groupBy("layer", "key", documents.json_type(F.col("value")).alias("kind")).count()
+    names = kinds.groupBy("layer", F.col("key").alias("attribute_name")).agg(
+        F.sort_array(F.collect_list("kind")).alias("kinds"),
+        F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
+        F.max(F.sum("count")).over(Window.partitionBy("layer")).alias("features"),
+    )
+    value_type = "CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN kinds = array('bigint', 'double') THEN 'double' END"
+    return names.where(F.isnotnull("attribute_name")).selectExpr(
+        "layer",
+        "attribute_name",
+        f"coalesce({value_type}, 'string') AS value_type",
+        "filled",
+        "features - filled AS missing",
     )
-    typed = counted.select("layer", "attribute_name", value_type.alias("value_type"), "filled", (total - F.col("filled")).alias("missing"))
-    return typed.where(F.col("attribute_name").isNotNull())
 
 
 def read_features(
@@ -141,52 +141,11 @@ def read_features(
     """
     features = page_features(pages, downloads, layer)
     if fields is None:
-        fields = dict(attribute_types(features).select("attribute_name", "value_type").sort("attribute_name").head(MAX_FIELDS + 1))
+        found = attribute_types(features).select("attribute_name", "value_type")
+        fields = dict(found.sort("attribute_name").head(MAX_FIELDS + 1))
         if len(fields) > MAX_FIELDS:
             raise ValueError(f"layer {layer} has more than {MAX_FIELDS} attribute names; pass the fields to read")
     if where is not None:
         features = features.where(where)
-    columns = ["page_id", "feature_no", *[attribute(name, column_type).alias(name) for name, column_type in fields.items()]]
+    columns = ["page_id", "feature_no", *[attribute(name, kind).alias(name) for name, kind in fields.items()]]
     return decode_geometry(features).select(*columns, "geometry") if geometry else features.select(*columns)
-
-
-def pending_requests(pages: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The planned pages of each download that have no good reply yet, with the ``attempts`` made so far."""
-    counted = downloads.withColumn("total", expected_count()).where("total > 0 AND page_size > 0")
-    counted = counted.selectExpr("*", "(total - 1) DIV greatest(page_size, 1) AS last_page")
-    # A very large download is first cut into stretches, so that many tasks list its pages.
-    stretches = counted.selectExpr("*", f"explode(sequence(0L, greatest(last_page, 0L), {_PAGES_PER_ROW})) AS first_page")
-    planned = spread(stretches, "download_id", "first_page").selectExpr(
-        "*", f"explode(sequence(first_page, least(first_page + {_PAGES_PER_ROW - 1}, last_page))) AS page"
-    )
-    replies = parse_pages(pages).groupBy(*PAGE_KEY).agg(F.count("*").alias("attempts"), F.bool_or(F.isnull("fault")).alias("done"))
-    planned = planned.withColumn("result_offset", F.col("page") * F.col("page_size")).join(replies, list(PAGE_KEY), "left")
-    return planned.where("done IS NOT TRUE").select(
-        *PAGE_KEY,
-        F.concat(F.regexp_replace("layer_url", r"/+\z", ""), F.lit("/query")).alias("query_url"),
-        "where_clause",
-        F.expr("least(page_size, total - result_offset) AS expected_features"),
-        F.coalesce("attempts", F.lit(0)).alias("attempts"),
-    )
-
-
-def audit(pages: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each download with what came back, and a ``verdict``: ``no_count``, ``short``, ``long``, ``repeats`` or ``complete``."""
-    object_ids = F.transform("features", lambda entry: F.to_json(F.try_variant_get(entry, "$.attributes.OBJECTID", "variant")))
-    replies = parse_pages(pages).select(*PAGE_KEY, "page_id", "fault", object_ids.alias("ids")).groupBy(*PAGE_KEY)
-    offsets = replies.agg(F.count("fault").alias("failed"), F.max_by("ids", F.when(F.isnull("fault"), F.col("page_id"))).alias("ids"))
-    entries = offsets.select("*", F.posexplode_outer("ids").alias("feature_no", "object_id"))
-    by_id = entries.groupBy("download_id", F.expr("nullif(object_id, 'null') AS object_id")).agg(
-        F.expr("count_if(coalesce(feature_no, 0) = 0 AND ids IS NOT NULL) AS pages"),
-        F.expr("sum(if(coalesce(feature_no, 0) = 0, failed, 0)) AS failed_replies"),
-        F.count("feature_no").alias("features"),
-    )
-    figures = ["pages", "failed_replies", "features", "repeated_features"]
-    by_id = by_id.withColumn("repeated_features", F.expr("if(object_id IS NULL, 0, features - 1)"))
-    found = by_id.groupBy("download_id").agg(*[F.sum(name).alias(name) for name in figures])
-    report = downloads.select("download_id", "layer", expected_count().alias("expected")).join(found, "download_id", "left")
-    verdict = F.expr(
-        "CASE WHEN expected IS NULL THEN 'no_count' WHEN features < expected THEN 'short' WHEN features > expected THEN 'long' "
-        "WHEN repeated_features > 0 THEN 'repeats' ELSE 'complete' END"
-    )
-    return report.fillna(0, figures).withColumn("verdict", verdict)

@@ -15,6 +15,8 @@ from blockreach.sources.pages import PAGE_KEY
 # Takes a URL, query parameters and a timeout in seconds. Returns status and body, both None without a reply.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
 
+_REPLY = "download_id bigint, result_offset bigint, http_status int, page_body string"
+
 
 @dataclass(frozen=True)
 class FeatureService:
@@ -38,7 +40,7 @@ class FeatureService:
         return body if status == 200 else None
 
     def fetch_pages(self, pending: DataFrame) -> DataFrame:
-        """Make the requests of ``pages.pending_requests``, at most ``connections`` at a time. One row per reply."""
+        """Make the requests of ``downloads.pending_requests``, ``connections`` at a time. One row per reply."""
         # The parameters of the service's query operation; features are asked for in degrees.
         parameters = {
             "f": "json",
@@ -49,7 +51,8 @@ class FeatureService:
             "outSR": "4326",
             "resultRecordCount": str(self.page_size),
         }
-        fetch = functools.partial(http.fetch_pages, transport=self.transport, parameters=parameters, timeout=self.page_timeout_s)
+        fetch = functools.partial(
+            http.fetch_pages, transport=self.transport, parameters=parameters, timeout=self.page_timeout_s
+        )
         requests = pending.select(*PAGE_KEY, "query_url").repartition(self.connections, *PAGE_KEY)
-        replies = requests.mapInArrow(fetch, "download_id bigint, result_offset bigint, http_status int, page_body string")
-        return replies.withColumn("fetched_at", F.current_timestamp())
+        return requests.mapInArrow(fetch, _REPLY).withColumn("fetched_at", F.current_timestamp())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockreach.functions.projection import DEGREES, METRES
 from blockreach.operators.layers import line_layer, point_layer, polygon_layer
-from blockreach.session import task_slots
+from blockreach.session import has_small_inputs, task_slots
 from blockreach.sources import files
 
 _PARTS = "array<array<array<double>>>"
@@ -48,7 +48,6 @@ SCHEMAS = {
 
 # People add and drop columns in these tables and the jobs react to that, so the files' own schema is read.
 _OPEN_SCHEMAS = {"city_blocks", "master_table", "listings"}
-_SPLIT_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -71,10 +70,8 @@ class Tables:
 
         One that is too small to give every core a file split is dealt out by its id. Large ones are not shuffled.
         """
-        table, slots = self.read(name), task_slots(self.spark)
-        if files.size_in_bytes(self.spark, self.path(name)) < slots * _SPLIT_BYTES:
-            return table.repartition(slots, SCHEMAS[name].split()[0])
-        return table
+        table = self.read(name)
+        return table.repartition(task_slots(self.spark), table.columns[0]) if has_small_inputs(table) else table
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""
@@ -88,7 +85,7 @@ class Tables:
         return polygon_layer(self.read_spread("city_blocks"), "rings", METRES)
 
     def stops(self) -> DataFrame:
-        return point_layer(self.read("bus_stops"))
+        return point_layer(self.read_spread("bus_stops"))
 
     def parks(self) -> DataFrame:
         return polygon_layer(self.read_spread("parks"), "rings", DEGREES)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockreach.operators import stop_edits
 from blockreach.operators.counts import WALK_M, attach_counts, indicator_layer, weights_within
 from blockreach.operators.master import BLOCK_ID
-from blockreach.session import checkpoint
+from blockreach.session import materialize
 from blockreach.sources.keyed_table import KeyedTable, add_up
 from blockreach.streaming.runner import start_batches
 
@@ -60,6 +60,6 @@ class StopEditCounts(_BlockCounts):
 
     def _apply(self, states: DataFrame, batch: int) -> None:
         current = self._stops.read(before=batch, matching=states.select("stop_id").distinct())
-        moved = checkpoint(stop_edits.transitions(current, states))
+        moved = materialize(stop_edits.transitions(current, states))
         self._add(stop_edits.signed_points(moved), batch)
         self._stops.upsert(moved, batch)

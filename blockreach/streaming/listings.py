@@ -12,7 +12,7 @@ from blockreach.operators.counts import WALK_M
 from blockreach.operators.layers import distinct_shapes
 from blockreach.operators.listings import distinct_pins, join_pins, with_cover_url, with_galleries
 from blockreach.operators.spatial_join import distance_join, sum_within
-from blockreach.session import checkpoint, spread
+from blockreach.session import materialize, spread
 from blockreach.sources.keyed_table import KeyedTable, add_up, keep_latest
 from blockreach.streaming.runner import start_batches
 
@@ -32,7 +32,7 @@ class ListingAccess:
     ) -> StreamingQuery:
         """Follow a stream of listings. The static layers are projected once, and each small batch is sent to them."""
         stops, parks = (
-            checkpoint(spread(distinct_shapes(layer, F.min(key).alias(key), F.count("*").alias(count)), key))
+            materialize(spread(distinct_shapes(layer, F.min(key).alias(key), F.count("*").alias(count)), key))
             for layer, key, count in ((stops, "stop_id", "stop_count"), (parks, "park_id", "park_count"))
         )
 

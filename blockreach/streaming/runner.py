@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blockreach.session import checkpoint
+from blockreach.session import discarding_intermediates, materialize
 
 
 def start_batches(
@@ -21,7 +21,8 @@ def start_batches(
 
     def handle_once(batch: DataFrame, number: int) -> None:
         # Handlers use a batch several times, but its stateful steps must run exactly once and in full.
-        handle(checkpoint(batch), number)
+        with discarding_intermediates(batch.sparkSession):
+            handle(materialize(batch), number)
 
     writer = stream.writeStream.foreachBatch(handle_once).option("checkpointLocation", f"{location}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
