@@ -1,0 +1,11 @@
+"""Count and score the amenities within reach of city blocks, on Apache Spark.
+
+* ``functions``: Column expressions for geometry, projection, numbers, JSON and addresses.
+* ``operators``: DataFrame transformations, from distance joins to scores and rankings.
+* ``kernels``: the few NumPy steps that run inside tasks.
+* ``sources``: readers and writers.
+* ``jobs`` and ``streaming``: whole jobs that store their results.
+* ``plans``: named queries on a folder of input tables.
+"""
+
+__version__ = "0.1.0"

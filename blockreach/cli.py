@@ -1,0 +1,196 @@
+"""The command line: ``python -m blockreach COMMAND ...``.
+
+A LAYER is PATH (stored by this library), PATH#NAME (GeoPackage) or PATH@EPSG (plain Parquet coordinates).
+"""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blockreach.functions.urls import ImageStore
+from blockreach.jobs import catchments, end_to_end, ingest, serving
+from blockreach.jobs.master_table import update_master_table
+from blockreach.operators import master
+from blockreach.operators.counts import WALK_M
+from blockreach.plans import named_queries
+from blockreach.session import build_session, discarding_intermediates
+from blockreach.sources.csv_table import read_master_csv
+from blockreach.sources.geopackage import write_geopackages
+from blockreach.sources.locations import open_layer
+from blockreach.sources.service import FeatureService
+from blockreach.sources.stored import read_table, write_table
+from blockreach.sources.tables import Tables
+from blockreach.sources.views import read_view
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one, and clear its intermediate results afterwards."""
+    arguments = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    with discarding_intermediates(spark):
+        arguments.run(spark, arguments)
+
+
+def _download(spark: SparkSession, args: Arguments) -> None:
+    """Fetch a layer of a paged feature service into the page tables."""
+    tables = Tables(spark, args.tables)
+    service = FeatureService(args.url, args.where, args.fields, args.page_size, connections=args.connections)
+    download_id = args.resume or ingest.start_download(tables, service, args.layer)
+    print(f"download {download_id}")
+    ingest.finish_download(tables, service, download_id)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Turn the downloaded pages of a layer into a stored layer in metres."""
+    ingest.ingest_layers(Tables(spark, args.tables), {args.layer: args.target}, args.rejects)
+
+
+def _buffer(spark: SparkSession, args: Arguments) -> None:
+    """Store the catchment polygon of every shape of a layer."""
+    catchments.store_buffers(open_layer(spark, args.layer), args.target, args.distance)
+
+
+def _count(spark: SparkSession, args: Arguments) -> None:
+    """Store the blocks with their amenity counts, as a layer and as CSV."""
+    layers = open_layer(spark, args.blocks), open_layer(spark, args.amenities)
+    catchments.store_counted_blocks(*layers, args.target, args.csv, args.distance, args.column, args.at_least_one)
+
+
+def _count_buffers(spark: SparkSession, args: Arguments) -> None:
+    """Store the blocks' buffers with the amenities counted on them."""
+    layers = open_layer(spark, args.blocks), open_layer(spark, args.amenities)
+    catchments.store_counted_buffers(*layers, args.target, args.distance, args.column, args.at_least_one)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Build or refresh the master table, and show its first rows."""
+    blocks, layers = open_layer(spark, args.blocks), {name: open_layer(spark, source) for name, source in args.amenity}
+    table = update_master_table(blocks, layers, args.table, args.distance, args.at_least_one)
+    table.orderBy(master.LINE).select(master.CODE, *master.metric_columns(layers)).show(10)
+
+
+def _run_all(spark: SparkSession, args: Arguments) -> None:
+    """Go from downloaded pages to the best-served blocks, reusing the steps that are finished."""
+    best = end_to_end.rank_from_downloads(Tables(spark, args.tables), args.folder, n=args.n, distance=args.distance)
+    best.show(args.n)
+
+
+def _browse(spark: SparkSession, args: Arguments) -> None:
+    """Print one page of the master table as JSON."""
+    minimums = {layer: float(count) for layer, count in args.min}
+    print(serving.browse(read_master_csv(spark, args.table), minimums, args.limit, args.offset).json())
+
+
+def _top(spark: SparkSession, args: Arguments) -> None:
+    """Print the best blocks of the master table as JSON."""
+    weights = {master.STOPS: 1.0, master.PARKS: 1.0} | {layer: float(weight) for layer, weight in args.weight}
+    print(serving.top(read_master_csv(spark, args.table), weights, args.n).json())
+
+
+def _feed(spark: SparkSession, args: Arguments) -> None:
+    """Print the newest listings as JSON."""
+    store = ImageStore(args.base_url, args.bucket)
+    print(serving.feed(_table_or_view(spark, args.listings), store, args.limit, args.columns).json())
+
+
+def _details(spark: SparkSession, args: Arguments) -> None:
+    """Store a JSON document with its images for every listing, or for some."""
+    tables = _table_or_view(spark, args.listings), _table_or_view(spark, args.images)
+    serving.publish_details(*tables, ImageStore(args.base_url, args.bucket), args.target, args.ids)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a layer as GeoPackage files."""
+    write_geopackages(open_layer(spark, args.layer), args.target, args.name, args.key, args.by)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of input tables, and show or store its result."""
+    result = named_queries()[args.name](spark, args.tables)
+    if args.target:
+        write_table(result, args.target)
+    else:
+        result.show()
+
+
+def _table_or_view(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source) if "/" in source else read_view(spark, source)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not (separator and name.isidentifier()):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="blockreach", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[SparkSession, Arguments], None], *positional: str) -> argparse.ArgumentParser:
+        word = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(word, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for name in positional:
+            added.add_argument(name)
+        return added
+
+    _add_layer_commands(command)
+    _add_reading_commands(command)
+    return parser
+
+
+def _add_layer_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    download = command(_download, "url", "tables", "layer")
+    download.add_argument("--where", default=FeatureService.where)
+    download.add_argument("--fields", default=FeatureService.out_fields)
+    download.add_argument("--page-size", type=int, default=FeatureService.page_size)
+    download.add_argument("--connections", type=int, default=FeatureService.connections)
+    download.add_argument("--resume", type=int, metavar="ID", help="finish an earlier download")
+    command(_ingest, "tables", "layer", "target", "rejects")
+    export = command(_export, "layer", "target", "name")
+    export.add_argument("--key", default=master.BLOCK_ID, help="the unique integer id")
+    export.add_argument("--by", help="a column whose values get files of their own")
+
+    count = command(_count, "blocks", "amenities", "target", "csv")
+    count_buffers = command(_count_buffers, "blocks", "amenities", "target")
+    refresh = command(_refresh, "blocks", "table")
+    refresh.add_argument("amenity", type=_pair, nargs="+", metavar="NAME=LAYER")
+    run_all = command(_run_all, "tables", "folder")
+    run_all.add_argument("-n", type=int, default=master.DEFAULT_TOP_ROWS)
+    for counting in (count, count_buffers):
+        counting.add_argument("--column", default=f"{master.STOPS}_count")
+    for counting in (count, count_buffers, refresh):
+        counting.add_argument("--true-counts", dest="at_least_one", action="store_false", help="count no match as 0")
+    for measuring in (command(_buffer, "layer", "target"), count, count_buffers, refresh, run_all):
+        measuring.add_argument("--distance", type=float, default=WALK_M, help="in metres")
+
+
+def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    browse = command(_browse, "table")
+    browse.add_argument("--min", type=_pair, action="append", default=[], metavar="NAME=COUNT")
+    browse.add_argument("--limit", type=int, default=master.DEFAULT_PAGE_ROWS)
+    browse.add_argument("--offset", type=int, default=0)
+    top = command(_top, "table")
+    top.add_argument("--weight", type=_pair, action="append", default=[], metavar="NAME=WEIGHT")
+    top.add_argument("-n", type=int, default=master.DEFAULT_TOP_ROWS)
+
+    feed = command(_feed, "listings", "base_url")
+    feed.add_argument("--limit", type=int, default=20)
+    feed.add_argument("--columns", nargs="+")
+    details = command(_details, "listings", "images", "base_url", "target")
+    details.add_argument("--ids", nargs="+")
+    for addressing in (feed, details):
+        addressing.add_argument("--bucket", default=ImageStore.bucket)
+
+    query = command(_query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("tables")
+    query.add_argument("--target", help="store the result here as Parquet")

@@ -37,7 +37,7 @@ def find_column(df: DataFrame, name: str) -> str | None:
 
 
 def figure(df: DataFrame, name: str, absent: float | None = None) -> Column:
-    """A text or numeric column as doubles, with null for what is no number, or ``absent`` if there is no such column."""
+    """A text or numeric column as doubles, with null for what is no number; ``absent`` if the table lacks it."""
     column = find_column(df, name)
     if column is None:
         return F.lit(absent).cast("double")

@@ -51,8 +51,8 @@ def slices(work: np.ndarray) -> Iterator[slice]:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of 64-bit values (the SplitMix64 finaliser)."""
-    bits = values.view(np.uint64)
+    """A one-to-one hash of 64-bit values (SplitMix64)."""
+    bits = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (bits ^ (bits >> 31)).view(np.int64)

@@ -35,8 +35,8 @@ def buffer_paths(paths: pa.Array, distance: float) -> pa.Array:
     owner, x1, y1, x2, y2 = arrays.read_edges(paths)
     steps = np.maximum(np.ceil(np.hypot(x2 - x1, y2 - y1) / (SPACING * distance)), 1).astype(np.int64)
     edge, step = arrays.spans(steps)
-    lattice = LATTICE * distance
-    x, y = (np.rint((a[edge] + (b - a)[edge] * step / steps[edge]) / lattice) * lattice for a, b in ((x1, x2), (y1, y2)))
+    lattice, along = LATTICE * distance, step / steps[edge]
+    x, y = (np.rint((a[edge] + (b - a)[edge] * along) / lattice) * lattice for a, b in ((x1, x2), (y1, y2)))
     return _trace(*_outline_arcs(owner[edge], x, y, distance), distance, len(paths))
 
 
@@ -169,7 +169,7 @@ def _cycles(group: np.ndarray, arc: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _trace(group: np.ndarray, arc: dict, distance: float, rows: int) -> pa.Array:
-    """Chain arcs into closed rings of chords: a struct of ``parts``, ``bbox`` and ``area`` per row, null without arcs."""
+    """Chain arcs into closed rings of chords: per row a struct of ``parts``, ``bbox`` and ``area``, or null."""
     radius = INFLATION * distance
     walk, arcs_per_ring = _cycles(group, {**arc, "radius": radius})
     chords = np.ceil(arc["sweep"][walk] / _CHORD_ANGLE).astype(np.int64)

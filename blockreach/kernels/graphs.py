@@ -12,7 +12,7 @@ from blockreach.kernels import arrays
 _LINKS_AT_ONCE = 1_000_000
 
 
-def contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Turn links into ``node``, ``root`` and ``place``: nodes that a bounded stretch of links connects share a root."""
     held, rows = [], 0
     for batch in batches:

@@ -30,5 +30,6 @@ def fetch_pages(
         for row, request in enumerate(batch.to_pylist()):
             offset = {"resultOffset": str(request["result_offset"])}
             status, body = transport(request["query_url"], {**parameters, **offset}, timeout)
-            reply = batch.slice(row, 1).drop_columns("query_url").append_column("http_status", pa.array([status], pa.int32()))
+            reply = batch.slice(row, 1).drop_columns("query_url")
+            reply = reply.append_column("http_status", pa.array([status], pa.int32()))
             yield reply.append_column("page_body", pa.array([body], pa.string()))

@@ -47,7 +47,8 @@ def _draw(rings: Iterable[list]) -> bytes:
         area = sum(a[0] * b[1] - b[0] * a[1] for a, b in pairwise(ring))
         if area > 0 or (area < 0 and numbers):
             steps = [_zigzag(b[k] - a[k]) for a, b in pairwise([cursor, *ring[:-1]]) for k in (0, 1)]
-            numbers += [_MOVE_TO | 1 << 3, *steps[:2], _LINE_TO | (len(ring) - 2) << 3, *steps[2:], _CLOSE_PATH | 1 << 3]
+            numbers += [_MOVE_TO | 1 << 3, *steps[:2]]
+            numbers += [_LINE_TO | (len(ring) - 2) << 3, *steps[2:], _CLOSE_PATH | 1 << 3]
             cursor = ring[-2]
     return _varints(numbers)
 

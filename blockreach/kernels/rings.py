@@ -100,7 +100,7 @@ def _bearing(dx: int | Fraction, dy: int | Fraction) -> Fraction:
 
 
 def _inside_on_right(walk: list[Point], edges: Iterable[Edge]) -> bool:
-    """Whether the right side of a closed walk is inside ``edges``, by a ray due east from the middle of a step north."""
+    """Whether the right side of a closed walk is inside ``edges``, by a ray east from the middle of a step north."""
     a, b = next((a, b) for a, b in pairwise(walk) if a[1] < b[1])
     level = a[1] + b[1]
     passing = ((c, d) for c, d in edges if (2 * c[1] > level) != (2 * d[1] > level))

@@ -77,9 +77,8 @@ def _pieces(rings: list) -> list:
     """Group rings in their order: one that stays within the box of the latest outline is taken as its hole."""
     pieces = [rings[:1]]
     for ring in rings[1:]:
-        outline = pieces[-1][0]
-        within = all(min(outer) <= min(inner) and max(inner) <= max(outer) for outer, inner in zip(zip(*outline), zip(*ring)))
-        if within:
+        axes = zip(zip(*pieces[-1][0]), zip(*ring))
+        if all(min(outer) <= min(inner) and max(inner) <= max(outer) for outer, inner in axes):
             pieces[-1].append(ring)
         else:
             pieces.append([ring])

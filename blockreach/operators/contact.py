@@ -99,7 +99,8 @@ def _left_edges(right_edges: DataFrame, enough: str) -> DataFrame:
         f"if(e_no > 1, 0L, _left_flip) ^ {_flip_sql('_casts', 'f_x1', 'f_y1', 'e_', '-_q.opens')} AS _flip",
     )
     is_first = "coalesce(e_no, 1) = 1"
-    return _keep(measured, f"_flip != 0 OR _kept AND {is_first} OR _apart <= _bound AND ({is_first} OR _apart < _known)")
+    improves = f"_apart <= _bound AND ({is_first} OR _apart < _known)"
+    return _keep(measured, f"_flip != 0 OR _kept AND {is_first} OR {improves}")
 
 
 def _to_run_start_sql(x: str, y: str) -> str:

@@ -18,9 +18,11 @@ def indicator_layer(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Stack named layers, with one column per name that is 1 on that layer's rows and 0 on the others."""
     if not layers:
         raise ValueError("name at least one layer to count")
-    return stack_layers(
-        [layer.select("geometry", *[F.lit(int(name == own)).alias(name) for name in layers]) for own, layer in layers.items()]
-    )
+    flagged = [
+        layer.select("geometry", *[F.lit(int(name == own)).alias(name) for name in layers])
+        for own, layer in layers.items()
+    ]
+    return stack_layers(flagged)
 
 
 def weighted_shapes(features: DataFrame, weights: Sequence[str], by: tuple[str, ...] = ()) -> DataFrame:

@@ -16,12 +16,13 @@ from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.skew import bundle, lookup
 from blockreach.session import materialize
 
+_LINKS_PER_TASK = 250_000
 _STEPS_PER_TILE = 250_000
 _TILE_IN_LIMITS = 5
 _DISTANCES = "array<struct<node: bigint, distance: double>>"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is one of the component's nodes.
 
     ``links`` has the bigint columns ``source`` and ``target``, and a double ``place`` that is similar for links
@@ -31,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.where("source != target").select("source", "target", "place"))
     merges = []
-    while not links.isEmpty():
-        contract = functools.partial(graphs.contract, seed=len(merges))
-        ranges = links.repartitionByRange("place", "source").sortWithinPartitions("place")
-        roots = materialize(ranges.mapInArrow(contract, "node bigint, root bigint, place double"))
+    while remaining := links.count():
+        collapse = functools.partial(graphs.collapse, seed=len(merges))
+        ranges = links.repartitionByRange(remaining // links_per_task + 1, "place", "source")
+        roots = materialize(ranges.mapInArrow(collapse, "node bigint, root bigint, place double"))
         merges.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         disputed = roots.join(merges[-1], "node").where("root != component")
         links = disputed.groupBy(F.col("root").alias("source"), F.col("component").alias("target"))
@@ -75,7 +76,7 @@ def shortest_distances(
 
 def _relax_in_tiles(steps: DataFrame, best: DataFrame, limit: float, steps_per_tile: int) -> DataFrame:
     """Each node's ``distance`` after one pass and ``before`` it, and whether any tile was ``split``."""
-    known = steps.join(best.selectExpr("node AS source", "distance AS known"), "source", "left")
+    known = lookup(steps, best.selectExpr("node AS source", "distance AS known"), ["source"], ["target"])
     step = F.struct("source", "target", "length", F.coalesce("known", F.lit(float("inf"))).alias("known"))
     tiled = with_halo_tiles(known, _TILE_IN_LIMITS * limit, limit)
     tiles = bundle(tiled, ["tile_x", "tile_y"], step, size=steps_per_tile)

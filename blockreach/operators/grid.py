@@ -17,12 +17,15 @@ from blockreach.functions.sqltext import double
 from blockreach.operators.skew import hot_keys, replicate, scatter, useful_pieces
 from blockreach.session import broadcast_limit, materialize
 
+# Where a pair was found. An aggregate that also groups by these columns needs no shuffle after a shuffled join.
+MEETING_PLACE = ("_cell", "_salt")
+
 BROADCAST_SETTING = "spark.blockreach.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 128
 
 _MIN_CELL_M = 250.0
-_ROWS_PER_CELL_PIECE = 2_000
+_ROWS_PER_CELL_PIECE = 1_000
 
 # A box is at most this many cells wide on its own grid, and the next grid's cells are this many times larger.
 _SPAN = 32
@@ -50,18 +53,13 @@ def box_pairs(
     left_cells = _with_cells(left, "a_", 0.0, cell, right_level or 0)
     if (size or 0) <= _broadcast_bytes(left.sparkSession):
         right_cells = _with_cells(right, "b_", distance, cell, _TOP_LEVEL).drop("_level", "_size")
-        pairs = left_cells.join(F.broadcast(right_cells), "_cell")
-    else:
-        loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
-        left_level = loads.agg(F.max("top")).first()[0]
-        right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
-        pairs = _salted_join(left_cells, loads.drop("top"), right_cells)
+        pairs = _once_each(left_cells.join(F.broadcast(right_cells), "_cell"), distance)
+        return pairs.withColumns(dict.fromkeys(MEETING_PLACE, F.lit(0)))
 
-    corner = [f"floor(greatest(a_{k}min, b_{k}min - {double(distance)}) / _size)" for k in "xy"]
-    return pairs.where(
-        f"{boxes_meet_sql('a_', 'b_', distance)} AND {box_gap_sql('a_', 'b_')} <= {double(distance**2)} "
-        f"AND _level = greatest(a_level, b_level) AND _cell = {_cell_key_sql(*corner)}"
-    ).drop("_cell", "_level", "_size", "a_level", "b_level", "a_span", "b_span")
+    loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
+    left_level = loads.agg(F.max("top")).first()[0]
+    right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
+    return _once_each(_salted_join(left_cells, loads.drop("top"), right_cells), distance)
 
 
 def flatten_box(df: DataFrame, prefix: str) -> DataFrame:
@@ -83,6 +81,7 @@ def _broadcast_bytes(spark: SparkSession) -> int:
 
 
 def _with_level(df: DataFrame, prefix: str, margin: float, cell: float) -> DataFrame:
+    """Add the widened box's ``span`` in cells of the finest grid, and the ``level`` of its own grid."""
     widest = f"greatest({prefix}xmax - {prefix}xmin, {prefix}ymax - {prefix}ymin)"
     span = f"({widest} + {double(2 * margin)}) / {double(cell)}"
     level = " + ".join(f"int({span} > {_SPAN**n})" for n in range(1, _TOP_LEVEL + 1))
@@ -91,9 +90,9 @@ def _with_level(df: DataFrame, prefix: str, margin: float, cell: float) -> DataF
 
 def _with_cells(df: DataFrame, prefix: str, margin: float, cell: float, partner_level: int) -> DataFrame:
     """One row per cell that the box covers, on its own grid and on the coarser grids of its possible partners."""
-    sizes = ", ".join(double(cell * _SPAN**level) for level in range(_TOP_LEVEL + 1))
-    df = df.selectExpr("*", f"explode(sequence({prefix}level, greatest({prefix}level, {partner_level}))) AS _level")
-    df = df.selectExpr("*", f"array({sizes})[_level] AS _size")
+    grids = ", ".join(f"({level}, {double(cell * _SPAN**level)})" for level in range(_TOP_LEVEL + 1))
+    needed = f"slice(array({grids}), {prefix}level + 1, greatest({partner_level} - {prefix}level, 0) + 1)"
+    df = df.selectExpr("*", f"inline({needed}) AS (_level, _size)")
     for k in "xy":
         low, high = f"{prefix}{k}min - {double(margin)}", f"{prefix}{k}max + {double(margin)}"
         df = df.selectExpr("*", f"explode(sequence(floor(({low}) / _size), floor(({high}) / _size))) AS _{k}")
@@ -104,12 +103,21 @@ def _cell_key_sql(x: str, y: str) -> str:
     return f"(shiftleft({x}, 32) + shiftleft({y}, 2) + _level)"
 
 
+def _once_each(joined: DataFrame, distance: float) -> DataFrame:
+    """Of the rows that share a cell, keep the pairs within the distance, each in just one cell."""
+    corner = [f"floor(greatest(a_{k}min, b_{k}min - {double(distance)}) / _size)" for k in "xy"]
+    near = f"{boxes_meet_sql('a_', 'b_', distance)} AND {box_gap_sql('a_', 'b_')} <= {double(distance**2)}"
+    at_home = f"_level = greatest(a_level, b_level) AND _cell = {_cell_key_sql(*corner)}"
+    return joined.where(f"{near} AND {at_home}").drop("_level", "_size", "a_level", "b_level", "a_span", "b_span")
+
+
 def _salted_join(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> DataFrame:
     """Join on the cell. Where one side is crowded it is split, and the other side is copied to every piece."""
-    pieces = useful_pieces(left.sparkSession)
+    pieces, on = useful_pieces(left.sparkSession), ["_cell"]
     hot_left = hot_keys(left_loads, _ROWS_PER_CELL_PIECE, pieces)
-    hot_right = hot_keys(right.groupBy("_cell").count(), _ROWS_PER_CELL_PIECE, pieces)
-    left = replicate(scatter(left, hot_left, ["_cell"], left.columns, "_a_salt"), hot_right, ["_cell"], "_b_salt")
-    right = replicate(scatter(right, hot_right, ["_cell"], ["b_row"], "_b_salt"), hot_left, ["_cell"], "_a_salt")
+    hot_right = hot_keys(right.groupBy(*on).count(), _ROWS_PER_CELL_PIECE, pieces)
+    left = replicate(scatter(left, hot_left, on, left.columns, "_a"), hot_right, on, "_b")
+    right = replicate(scatter(right, hot_right, on, ["b_row"], "_b"), hot_left, on, "_a")
+    left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
     # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
-    return left.join(right.hint("merge"), ["_cell", "_a_salt", "_b_salt"]).drop("_a_salt", "_b_salt")
+    return left.join(right.hint("merge"), list(MEETING_PLACE))

@@ -26,7 +26,9 @@ def with_cover_url(listings: DataFrame, store: ImageStore) -> DataFrame:
     return listings.withColumn("cover_url", store.url(F.col("cover_path")))
 
 
-def newest_listings(listings: DataFrame, store: ImageStore, limit: int = 20, columns: Sequence[str] | None = None) -> DataFrame:
+def newest_listings(
+    listings: DataFrame, store: ImageStore, limit: int = 20, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The newest listings with their ``place``, the chosen columns (all by default) and ``cover_url``."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
@@ -35,7 +37,7 @@ def newest_listings(listings: DataFrame, store: ImageStore, limit: int = 20, col
 
 
 def with_galleries(listings: DataFrame, images: DataFrame, store: ImageStore) -> DataFrame:
-    """Add ``cover_url`` and ``images``: the listing's images by ``sort_order`` (nulls last) and id, each with its ``url``.
+    """Add ``cover_url`` and ``images``: the images by ``sort_order`` (nulls last) and id, each with its ``url``.
 
     Images are first packed into bounded bundles, so that a pile of them under a deleted listing is never
     gathered. Only a gallery that is part of the result comes together in one row.
@@ -84,7 +86,7 @@ def priced(listings: DataFrame) -> DataFrame:
 
 
 def distinct_pins(listings: DataFrame) -> DataFrame:
-    """The usable positions as a layer numbered by ``pin``. Many listings share a default pin, which is measured once."""
+    """The usable positions as a layer numbered by ``pin``, so that a much-used default pin is measured once."""
     pins = reproject(usable(point_layer(spread(listings.select("lon", "lat").distinct(), "lon", "lat"))))
     return materialize(pins.withColumn("pin", F.monotonically_increasing_id()))
 

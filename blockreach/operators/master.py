@@ -64,7 +64,8 @@ def code_scores(
     blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, the count and score columns of each layer. Scores rank block rows, not codes."""
-    counts = materialize(code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one))
+    by_column = {f"{name}_count": layer for name, layer in layers.items()}
+    counts = materialize(code_counts(blocks, by_column, distance, at_least_one))
     scored = score_counts(counts, {f"{name}_count": f"{name}_score" for name in layers}, weight="block_rows")
     return scored.select(CODE, *map(quoted, metric_columns(layers)))
 
@@ -95,14 +96,16 @@ def first_row_per_code(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each non-null code with the given cells of its row that has the lowest ``line_no``."""
     require_columns(table, LINE, CODE)
     coded = table.where(F.col(CODE).isNotNull()).groupBy(F.col(CODE).alias(CODE))
-    return coded.agg(F.min_by(F.struct(LINE, *map(quoted, columns)), LINE).alias("_row")).select(CODE, "_row.*").drop(LINE)
+    first = F.min_by(F.struct(LINE, *map(quoted, columns)), LINE)
+    return coded.agg(first.alias("_row")).select(CODE, "_row.*").drop(LINE)
 
 
 def conflicting_codes(table: DataFrame) -> DataFrame:
     """The codes whose rows disagree, with their number of ``versions`` and the line that is taken."""
     cells = F.struct(*[quoted(name) for name in table.columns if name.lower() not in (LINE, CODE)])
     versions = table.where(F.col(CODE).isNotNull()).groupBy(F.col(CODE).alias(CODE), cells).agg(F.min(LINE).alias(LINE))
-    return versions.groupBy(CODE).agg(F.count("*").alias("versions"), F.min(LINE).alias("line_taken")).where("versions > 1")
+    codes = versions.groupBy(CODE).agg(F.count("*").alias("versions"), F.min(LINE).alias("line_taken"))
+    return codes.where("versions > 1")
 
 
 def stored_figures(table: DataFrame, columns: Sequence[str] = STORED_SCORES) -> DataFrame:
@@ -139,7 +142,8 @@ def paginate(table: DataFrame, limit: int = DEFAULT_PAGE_ROWS, offset: int = 0)
         page = row_positions(table, [LINE]).where((F.col("position") - offset).between(0, limit - 1))
         return page.select(*map(quoted, table.columns), (F.col("position") + 1).alias("place"), "total")
     place = F.row_number().over(Window.orderBy(LINE)).cast("long") + offset
-    return table.orderBy(LINE).offset(offset).limit(limit).withColumns({"place": place, "total": table.agg(F.count("*")).scalar()})
+    page = table.orderBy(LINE).offset(offset).limit(limit)
+    return page.withColumns({"place": place, "total": table.agg(F.count("*")).scalar()})
 
 
 def weighted_total(terms: Iterable[tuple[Column, Column | float]]) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.cells import is_positive
 from blockreach.operators.skew import lookup
-from blockreach.session import materialize, spread
+from blockreach.session import materialize
 
+_PROFILES_PER_TASK = 20_000
 # Two scores count as collinear if less than this share of their joint variation is independent.
 _COLLINEAR = 1e-11
 # A price that is off by more than this, in logarithms, is taken to be mistyped and is pulled in to it.
@@ -32,12 +33,14 @@ def cluster_profiles(df: DataFrame, key: str, measures: Sequence[str], k: int, s
     logs = [F.log1p(name) for name in measures]
     # The last digits of a distributed sum depend on the order of its terms, so they are cut off.
     moments = [F.struct(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]
-    rows, *moments = df.agg(F.count("*"), *moments).first()
-    if not rows:
+    moments = df.agg(*moments).first()
+    if not any(deviation for _, deviation in moments):
         return df.withColumn("cluster", F.lit(1))
     scaled = [(log - mean) / (deviation or float("inf")) for log, (mean, deviation) in zip(logs, moments)]
-    profiles = spread(df.groupBy(*measures).count(), *measures).sortWithinPartitions(*measures)
-    profiles = materialize(profiles.withColumn("features", array_to_vector(F.array(*scaled))))
+    profiles = materialize(df.groupBy(*measures).count())
+    tasks = profiles.count() // _PROFILES_PER_TASK + 1
+    profiles = profiles.repartition(tasks, *measures).sortWithinPartitions(*measures)
+    profiles = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=2e-3).fit(profiles)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

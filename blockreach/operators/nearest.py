@@ -42,24 +42,27 @@ def nearest(sites: DataFrame, key: str, features: DataFrame, feature_key: str, b
     sites, levels = _in_cells(materialize(flatten_box(outlines(sites.select(key, "geometry"), "a_"), "a_")))
     finest = materialize(sites.groupBy(*_CELL).agg(*_enclosing_box("a_")))
 
-    candidates = features.drop("b_runs", "b_solid").selectExpr("*", "0L AS cell_x", "0L AS cell_y")
+    candidates = features.drop("b_runs", "b_solid")
     for level in reversed(range(levels)):
         cells = finest.groupBy(*[F.expr(f"cell_{axis} DIV {_BRANCHING**level} AS child_{axis}") for axis in "xy"])
         candidates = _narrow(candidates.drop("bound"), cells.agg(*_enclosing_box("c_")), by, feature_key, k)
 
     shortlist = spread(candidates.select(*_CELL, by, feature_key, "bound"), *_CELL)
-    shortlist = lookup(shortlist, features, [by, feature_key], _CELL, "inner")
+    shortlist = lookup(shortlist, features.drop(*_CELL), [by, feature_key], _CELL, "inner")
     pairs = lookup(sites, shortlist, _CELL, [key], "inner").where(f"{box_gap_sql('a_', 'b_')} <= bound")
     measured = measure_pairs(pairs, [key, by, feature_key], "bound")
     return first_places_per_group(measured, [key, by], [F.col("distance_m"), F.col(feature_key)], k)
 
 
 def _contenders(features: DataFrame, feature_key: str, by: str, k: int) -> DataFrame:
-    """The outlines, and one vertex as an anchor, of the k features with the lowest keys on each shape."""
+    """The outlines, and one vertex as an anchor, of the k features with the lowest keys on each shape.
+
+    They start as the candidates of the one coarsest cell.
+    """
     leaders = first_places_per_group(usable(reproject(features)), [by, "geometry"], [F.col(feature_key)], k)
     anchor = [f"geometry.parts[0][0][{n}] AS anchor_{axis}" for n, axis in enumerate("xy")]
     anchored = spread(leaders, feature_key).selectExpr(by, feature_key, "geometry", *anchor)
-    return materialize(flatten_box(outlines(anchored, "b_"), "b_"))
+    return materialize(flatten_box(outlines(anchored, "b_"), "b_").selectExpr("*", "0L AS cell_x", "0L AS cell_y"))
 
 
 def _in_cells(sites: DataFrame) -> tuple[DataFrame, int]:

@@ -70,7 +70,8 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     """
     network = BlockNetwork.of(blocks.select(key, "geometry"), key)
     length = "hypot(source_x - target_x, source_y - target_y)"
-    spots = distinct_shapes(points, F.count("*")).select(*[geo.centre(k).alias(f"target_{k}") for k in "xy"], "geometry")
+    position = [geo.centre(k).alias(f"target_{k}") for k in "xy"]
+    spots = distinct_shapes(points, F.count("*")).select(*position, "geometry")
     last_steps = pairs_within(network.end("source"), spots, gap).selectExpr("source AS node", f"{length} AS distance")
     ends = (("source", "target"), ("target", "source"))
     both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in ends)

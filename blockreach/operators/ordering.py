@@ -1,8 +1,8 @@
 """Positions and running aggregates in a global order, without sending a table or a large group to one task.
 
 Rows are range-partitioned, each range is summarised in one row, and the summaries of the earlier ranges are
-carried into a window over the range. The ranges come from a sample, so they are fixed by a checkpoint
-before they are used twice.
+carried into a window over the range. The ranges come from a sample, so they are stored before they are
+used twice.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ def first_places_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Col
 
     For ``n`` up to 1,000 Spark keeps each task's own leaders before the shuffle, so a large group does no harm.
     """
-    return df.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("place") <= n)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("place", place).where(F.col("place") <= n)
 
 
 def row_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's 0-based ``position`` in a total order, and the ``total`` number of rows."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shifts = sizes.select(
         "_range",
@@ -68,7 +69,10 @@ def _running(
     earlier_rows = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy(*by, "_range").agg(aggregate(value).alias("_part"))
     carried = parts.select(
-        *by, "_range", aggregate("_part").over(earlier_ranges).alias("_carried"), aggregate("_part").over(group).alias("overall")
+        *by,
+        "_range",
+        aggregate("_part").over(earlier_ranges).alias("_carried"),
+        aggregate("_part").over(group).alias("overall"),
     )
     before = combine(F.col("_carried"), aggregate(value).over(earlier_rows))
     return join_on(ranged, carried, [*by, "_range"]).withColumn("before", before).drop("_range", "_carried")

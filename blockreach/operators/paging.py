@@ -72,13 +72,13 @@ def _passing_rows(chunks: DataFrame, filters: DataFrame) -> DataFrame:
 
     One layer after the other, a count is replaced by each step of minimums that it meets.
     """
-    cube = chunks.select("chunk", F.inline("entries"), F.lit(1).alias("rows"))
+    cube = chunks.select("chunk", F.inline("entries")).groupBy("chunk", *_LAYERS).agg(F.count("*").alias("rows"))
     stepped = filters.selectExpr("*", *[f"{layer} AS asked_{layer}" for layer in _LAYERS])
     for layer in _LAYERS:
         steps = _steps(chunks.select(F.explode(f"entries.{layer}").alias(layer)), filters.select(layer), layer)
         stepped = stepped.join(steps, layer).withColumn(layer, F.col("step")).drop("step")
         others = ["chunk", *[other for other in _LAYERS if other != layer]]
-        histogram = cube.join(steps, layer).groupBy(*others, "step").agg(F.sum("rows").alias("rows"))
+        histogram = lookup(cube, steps, [layer], ["chunk"]).groupBy(*others, "step").agg(F.sum("rows").alias("rows"))
         downwards = Window.partitionBy(*others).orderBy(F.desc("step"))
         running = {"rows": F.sum("rows").over(downwards), "next": F.lead("step", 1, 0).over(downwards)}
         spans = histogram.where("step > 0").withColumns(running)

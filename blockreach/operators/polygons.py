@@ -75,4 +75,5 @@ def _tidy_sql(closed_ring: str) -> str:
 
 
 def _with_rings(layer: DataFrame, parts: Column) -> DataFrame:
-    return with_geometry(layer.withColumn("_rings", parts), geo.shape("'polygon'", "_rings", None), METRES).drop("_rings")
+    rebuilt = with_geometry(layer.withColumn("_rings", parts), geo.shape("'polygon'", "_rings", None), METRES)
+    return rebuilt.drop("_rings")

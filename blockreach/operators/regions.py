@@ -12,7 +12,7 @@ from blockreach.functions.batches import on_batches
 from blockreach.kernels import regions as kernel
 from blockreach.operators.graph import summarise_components
 from blockreach.operators.neighbourhoods import STREET_M, BlockNetwork
-from blockreach.operators.skew import ROWS_PER_PIECE, hot_keys, scatter
+from blockreach.operators.skew import split_groups
 from blockreach.session import materialize, spread
 
 # Tile size in metres, tile shift and share of the target size. Small areas form first and then whole regions, so
@@ -71,7 +71,7 @@ def _fill_scores(areas: DataFrame, links: DataFrame) -> DataFrame:
 def _merge_in_tiles(areas: DataFrame, links: DataFrame, tile: float, shift: float, target: float) -> DataFrame:
     """Each merged ``region`` and the one it goes ``into``. Only links within one piece of a tile are looked at."""
     tiled = areas.withColumn("tile", F.struct(*[F.floor(F.col(k) / tile + shift).alias(k) for k in "xy"]))
-    tiled = scatter(tiled, hot_keys(tiled.groupBy("tile").count(), ROWS_PER_PIECE), ["tile"], ["region"], "piece")
+    tiled = split_groups(tiled, ["tile"], ["region"])
     for side in "ab":
         links = links.join(tiled.toDF(*[f"{side}_{name}" for name in tiled.columns]), f"{side}_region")
     link = F.struct(*[f"{side}_{name}" for side in "ab" for name in kernel.AREA_FIELDS])
@@ -93,7 +93,8 @@ def _absorb_leftovers(areas: DataFrame, links: DataFrame, smallest: float) -> Da
 def _neighbours(areas: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``region`` with every area ``beside`` it, as a struct."""
     both_ways = "array(struct(a_region AS region, b_region AS other), struct(b_region AS region, a_region AS other))"
-    return links.selectExpr(f"inline({both_ways})").join(areas.selectExpr("region AS other", "struct(*) AS beside"), "other")
+    others = areas.selectExpr("region AS other", "struct(*) AS beside")
+    return links.selectExpr(f"inline({both_ways})").join(others, "other")
 
 
 def _moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:

@@ -58,13 +58,15 @@ def answer_rankings(accepted: DataFrame, table: DataFrame, classes_per_shelf: in
     classes, and opens only those that its longest request reaches.
     """
     classes = _score_classes(table)
-    offers = _offer_classes(accepted.groupBy(*_WEIGHTS).agg(F.max("top_n").alias("longest")), classes, classes_per_shelf)
-    best_first = Window.partitionBy(*_WEIGHTS).orderBy(F.desc_nulls_last("total_score"))
-    offers = offers.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= master.MAX_TOP_ROWS)
-    ahead = F.sum("rows").over(Window.partitionBy(*_WEIGHTS).orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
-    opened = materialize(offers.withColumn("ahead", ahead).where("coalesce(ahead, 0) < longest"))
-
-    rows = lookup(opened, classes, STORED_SCORES, _WEIGHTS, "inner").select(*_WEIGHTS, "total_score", F.inline("leaders"))
+    rankings = accepted.groupBy(*_WEIGHTS).agg(F.max("top_n").alias("longest"))
+    offers, ranking = _offer_classes(rankings, classes, classes_per_shelf), Window.partitionBy(*_WEIGHTS)
+    offers = offers.withColumn("rank", F.rank().over(ranking.orderBy(F.desc_nulls_last("total_score"))))
+    ahead = F.sum("rows").over(ranking.orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
+    offers = offers.where(F.col("rank") <= master.MAX_TOP_ROWS).withColumn("ahead", ahead)
+    reached = materialize(offers.where("coalesce(ahead, 0) < longest"))
+
+    opened = lookup(reached, classes, STORED_SCORES, _WEIGHTS, "inner")
+    rows = opened.select(*_WEIGHTS, "total_score", F.inline("leaders"))
     ranked = first_places_per_group(rows, _WEIGHTS, master.ranking_order(), master.MAX_TOP_ROWS)
     answers = lookup(accepted, ranked, _WEIGHTS, ["request_id"], "inner").where("place <= top_n")
     return answers.select("request_id", "place", LINE, CODE, "total_score")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockreach.functions.sqltext import quoted
+from blockreach.functions.sqltext import quoted, struct
 from blockreach.operators.ordering import running_sum
 from blockreach.operators.skew import lookup
 
@@ -32,23 +32,28 @@ def score_counts(
     """Add a score column for each non-null count column; ``scores`` maps count names to score names.
 
     Counts take few distinct values, so their histogram fits a plain window and boils down to four thresholds.
-    A row stands for ``weight`` rows. ``df`` is read twice, so checkpoint it if it is costly.
+    A row stands for ``weight`` rows. ``df`` is read twice, so materialize it if it is costly.
     """
     counts = [F.col(quoted(name)) for name in scores]
     rows = F.col(weight) if weight else F.lit(1)
     stacked = df.select(*by, rows.alias("_rows"), F.posexplode(F.array(*counts)).alias("_measure", "_value"))
     histogram = stacked.groupBy(*by, "_measure", "_value").agg(F.sum("_rows").alias("_ties"))
-    measure, ties = Window.partitionBy(*by, "_measure"), F.col("_ties")
-    before = F.sum(ties).over(measure.orderBy("_value")) - ties
-    scored = histogram.withColumn("_score", score_of_rank(before, ties, F.sum(ties).over(measure)))
+    group, ties = Window.partitionBy(*by, "_measure"), F.col("_ties")
+    before = F.sum(ties).over(group.orderBy("_value")) - ties
+    scored = histogram.withColumn("_score", score_of_rank(before, ties, F.sum(ties).over(group)))
 
+    # Field m0_3 holds the lowest value of the first count that scores 3 or more.
     steps = range(2, TOP_SCORE + 1)
-    lowest = (f"min(if(_measure = {m} AND _score >= {s}, _value, NULL)) AS m{m}_{s}" for m in range(len(counts)) for s in steps)
-    thresholds = scored.groupBy(*by).agg(F.expr(f"struct({', '.join(lowest)}) AS _from"))
+    lowest = {
+        f"m{measure}_{step}": f"min(if(_measure = {measure} AND _score >= {step}, _value, NULL))"
+        for measure in range(len(counts))
+        for step in steps
+    }
+    thresholds = scored.groupBy(*by).agg(F.expr(struct(**lowest)).alias("_from"))
     df = lookup(df, thresholds, by, df.columns) if by else df.withColumn("_from", thresholds.scalar())
     columns = {
-        score: F.expr("1 + " + " + ".join(f"if({quoted(count)} >= _from.m{m}_{s}, 1, 0)" for s in steps))
-        for m, (count, score) in enumerate(scores.items())
+        score: F.expr("1 + " + " + ".join(f"if({quoted(count)} >= _from.m{measure}_{step}, 1, 0)" for step in steps))
+        for measure, (count, score) in enumerate(scores.items())
     }
     return df.withColumns(columns).drop("_from")
 
@@ -56,9 +61,8 @@ def score_counts(
 def percentile_scores(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the exact ``pct_rank`` and ``score`` of a non-null measure with any number of distinct values."""
     before, ties, rows = F.col("before"), F.col("count"), F.col("overall")
-    ranks = _ranked_histogram(df, value, by).select(
-        *by, value, ((2 * before + ties + 1) / (2 * rows)).alias("pct_rank"), score_of_rank(before, ties, rows).alias("score")
-    )
+    share, score = (2 * before + ties + 1) / (2 * rows), score_of_rank(before, ties, rows)
+    ranks = _ranked_histogram(df, value, by).select(*by, value, share.alias("pct_rank"), score.alias("score"))
     return lookup(df, ranks, [*by, value], [key])
 
 
@@ -66,7 +70,8 @@ def medians(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's ``rows`` and exact ``median``. Spark's own ``median`` would hold a whole group in memory."""
     histogram = _ranked_histogram(df, value, by)
     middle = histogram.where("before <= overall DIV 2 AND before + count > (overall - 1) DIV 2")
-    return middle.groupBy(*by).agg(F.max("overall").alias("rows"), (F.min(value) / 2 + F.max(value) / 2).alias("median"))
+    median = F.min(value) / 2 + F.max(value) / 2
+    return middle.groupBy(*by).agg(F.max("overall").alias("rows"), median.alias("median"))
 
 
 def approximate_scores(df: DataFrame, value: str, accuracy: int = 2_000) -> DataFrame:

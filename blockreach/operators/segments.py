@@ -27,7 +27,8 @@ _MAX_SLANT = 4
 
 def path_segments(df: DataFrame, paths: str) -> DataFrame:
     """One row per pair of consecutive vertices in the column ``paths``, which is dropped."""
-    vertices = df.selectExpr("*", f"explode_outer({paths}) AS _path").selectExpr("*", "posexplode(_path) AS (_no, _end)")
+    vertices = df.selectExpr("*", f"explode_outer({paths}) AS _path")
+    vertices = vertices.selectExpr("*", "posexplode(_path) AS (_no, _end)")
     ends = ("get(_path, _no - 1)[0] AS x1", "get(_path, _no - 1)[1] AS y1", "_end[0] AS x2", "_end[1] AS y2")
     return vertices.where("_no > 0").selectExpr("*", *ends).drop(paths, "_path", "_no", "_end")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions.sqltext import quoted
-from blockreach.session import fits_broadcast, task_slots
+from blockreach.session import fits_broadcast, materialize, task_slots
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -27,11 +27,9 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     return left.join(renamed, matches, how).drop(*[f"_other_{key}" for key in on])
 
 
-def hot_keys(loads: DataFrame, rows_per_piece: int, max_pieces: int | None = None) -> DataFrame:
+def hot_keys(loads: DataFrame, rows_per_piece: int, max_pieces: int) -> DataFrame:
     """From keys and their row ``count``, the keys to split and into how many ``_pieces``."""
-    pieces = F.ceil(F.col("count") / rows_per_piece)
-    if max_pieces is not None:
-        pieces = F.least(pieces, F.lit(max_pieces))
+    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(max_pieces))
     hottest = loads.where(F.col("count") > rows_per_piece).orderBy(F.desc("count"), *map(quoted, loads.columns))
     return F.broadcast(hottest.limit(MAX_HOT_KEYS).withColumn("_pieces", pieces).drop("count"))
 
@@ -41,9 +39,9 @@ def useful_pieces(spark: SparkSession) -> int:
     return 4 * max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def scatter(df: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str | Column], salt: str) -> DataFrame:
+def scatter(df: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], salt: str) -> DataFrame:
     """Deal the rows of each hot key over its pieces. Other rows get salt 0."""
-    piece = F.when(F.col("_pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64(*spread_by), F.col("_pieces")))
+    piece = F.coalesce(F.pmod(F.xxhash64(*map(quoted, spread_by)), "_pieces"), F.lit(0))
     return join_on(df, hot, on, "left").withColumn(salt, piece).drop("_pieces")
 
 
@@ -69,14 +67,24 @@ def lookup(
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
     hot = hot_keys(rows.groupBy(*map(quoted, on)).count(), rows_per_piece, useful_pieces(rows.sparkSession))
-    salted = scatter(rows, hot, on, [quoted(name) for name in spread_by], "_salt")
+    salted = scatter(rows, hot, on, spread_by, "_salt")
     return join_on(salted, replicate(table, hot, on, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
+def split_groups(
+    df: DataFrame, by: Sequence[str], spread_by: Sequence[str], size: int = ROWS_PER_PIECE, piece: str = "piece"
+) -> DataFrame:
+    """Add a ``piece`` number that divides every group, however large, into parts of about ``size`` rows at most."""
+    large = df.groupBy(*by).count().where(F.col("count") > size)
+    pieces = materialize(large.select(*by, F.ceil(F.col("count") / size).alias("_parts")))
+    number = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_parts"), F.lit(0))
+    return lookup(df, pieces, by, spread_by).withColumn(piece, number).drop("_parts")
+
+
 def bundle(df: DataFrame, by: Sequence[str], item: Column, *summaries: Column, size: int = ROWS_PER_PIECE) -> DataFrame:
     """Collect distinct items into arrays called ``items``; a group much larger than ``size`` gives several."""
-    salted = scatter(df, hot_keys(df.groupBy(*by).count(), size), by, [item], "piece")
-    return salted.groupBy(*by, "piece").agg(F.collect_list(item).alias("items"), *summaries)
+    pieces = split_groups(df.withColumn("_item", item), by, ["_item"], size)
+    return pieces.groupBy(*by, "piece").agg(F.collect_list("_item").alias("items"), *summaries)
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:

@@ -17,9 +17,10 @@ from blockreach.functions.edges import box_gap_sql, box_reach_sql
 from blockreach.functions.sqltext import double, quoted
 from blockreach.operators import contact
 from blockreach.operators.contact import SQUARED_DISTANCE
-from blockreach.operators.grid import box_pairs
+from blockreach.operators.grid import MEETING_PLACE, box_pairs
 from blockreach.operators.layers import attribute_columns, reproject
 from blockreach.operators.skew import repeat_rows
+from blockreach.session import materialize
 
 # Distances are good to this many metres. It is far above floating-point noise, so a point on an edge is at
 # distance 0, a limit is met by what lies exactly on it, and equal distances tie.
@@ -35,15 +36,20 @@ def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float =
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
     distinct = reproject(right).groupBy(*map(quoted, right.columns)).agg(F.count("*").alias("_copies"))
-    pairs = distance_join(left.select(key, "geometry"), distinct, distance)
-    joined = left.drop("geometry").join(pairs, key, how)
-    return repeat_rows(joined.fillna(1, ["_copies"]), "_copies")
+    pairs = repeat_rows(distance_join(left, distinct, distance), "_copies")
+    if how == "inner":
+        return pairs
+    # Joining the pairs back by key would shuffle them all, and send a crowded site's pairs to one task.
+    pairs = materialize(pairs)
+    alone = left.drop("geometry").join(pairs.select(key).distinct(), key, "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
 def distance_join(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
     """The attributes of every pair within ``distance``, and their least ``distance_m``."""
-    keys = [*attribute_columns(left), *attribute_columns(right), "b_row"]
-    return measure_pairs(_candidates(left, right, distance, cell), keys, _squared_limit(distance)).drop("b_row")
+    keys = [*attribute_columns(left), *attribute_columns(right), "b_row", *MEETING_PLACE]
+    measured = measure_pairs(_candidates(left, right, distance, cell), keys, _squared_limit(distance))
+    return measured.drop("b_row", *MEETING_PLACE)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
@@ -62,7 +68,7 @@ def sum_within(
 ) -> DataFrame:
     """Sum columns of either side over the pairs within ``distance``, grouped by columns of either side.
 
-    Pairs are summed where they are found, so the shuffle carries groups and borderline pairs only.
+    Pairs are summed where they are found, and only the partial sums are shuffled.
     """
     return _matches(left, right, [distance], by, amounts, cell).groupBy(*by).agg(*_sums(amounts))
 
@@ -81,9 +87,10 @@ def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) ->
 
     ``pairs`` has the outlines and flattened boxes of both sides, under the prefixes ``a_`` and ``b_``.
     """
-    # The extra square millimetre keeps a pair whose distance equals the boxes' bound from being lost to noise.
-    bounded = pairs.selectExpr("*", f"least({squared_limit}, {box_reach_sql('a_', 'b_')} * 1.000001D + 1e-6D) AS _bound")
-    folded = contact.unfold(bounded).groupBy(*map(quoted, keys)).agg(F.max("_bound").alias("_bound"), *contact.folding())
+    # The bound is widened a little, so that a pair whose distance equals it is not lost to floating-point noise.
+    reach = f"{box_reach_sql('a_', 'b_')} * 1.000001D + 1e-6D"
+    rows = contact.unfold(pairs.selectExpr("*", f"least({squared_limit}, {reach}) AS _bound"))
+    folded = rows.groupBy(*map(quoted, keys)).agg(F.max("_bound").alias("_bound"), *contact.folding())
     steps = double(1 / RESOLUTION_M)
     distance = f"rint(sqrt({SQUARED_DISTANCE}) * {steps}) / {steps} AS distance_m"
     return folded.where(f"{SQUARED_DISTANCE} <= _bound").selectExpr(*map(quoted, keys), distance)
@@ -129,9 +136,11 @@ def _matches(
 
     identity = [F.expr("if(_gap > _bound, -1L, b_row) AS _pair")]
     identity += [F.expr(f"if(_gap > _bound, NULL, {quoted(n)})") for n in attribute_columns(left) if n not in by]
-    folded = rows.groupBy(*by, "band", *identity).agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
+    groups = rows.groupBy(*map(quoted, by), "band", *identity, *MEETING_PLACE)
+    folded = groups.agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
     exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
-    return folded.select(*by, exact_band, *[_once(folded, name) for name in amounts]).where(f"band < {len(radii)}")
+    banded = folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts])
+    return banded.where(f"band < {len(radii)}")
 
 
 def _once(folded: DataFrame, amount: str) -> Column:

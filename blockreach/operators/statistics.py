@@ -1,4 +1,4 @@
-"""Where values are high and low on the map."""
+"""Where values are high and low on the map, and how unevenly they are shared."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blockreach.functions import geometry as geo
 from blockreach.functions.projection import METRES
 from blockreach.operators.layers import point_layer, reproject, usable
+from blockreach.operators.ordering import running_sum
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import sum_within
 from blockreach.session import materialize, spread
@@ -27,6 +28,21 @@ def grid_summary(layer: DataFrame, value: str, cell_sizes: Sequence[int]) -> Dat
     )
 
 
+def gini(df: DataFrame, value: str, weight: str, by: Sequence[str]) -> DataFrame:
+    """Per group: its summed ``weight``, the weighted ``mean`` of a non-negative value, and its ``gini`` coefficient.
+
+    That is 0 if all have the same, near 1 if one has everything, and null if there is nothing to share. The mean
+    difference over all pairs follows from the ranked histogram, so no pairs are formed.
+    """
+    histogram = materialize(df.groupBy(*by, F.col(value).alias("value")).agg(F.sum(weight).alias("weight")))
+    ranked = running_sum(histogram, "weight", ["value"], by).withColumn("held", F.expr("double(weight) * value"))
+    return ranked.groupBy(*by).agg(
+        F.sum("weight").alias(weight),
+        F.expr("try_divide(sum(held), sum(weight)) AS mean"),
+        F.expr("try_divide(sum(held * (2 * before + weight - overall)), sum(held * overall)) AS gini"),
+    )
+
+
 def getis_ord(layer: DataFrame, key: str, value: str, radius: float) -> DataFrame:
     """Per usable row with a value: its ``neighbours`` by centre, itself included, and the Gi* ``z_score``.
 
@@ -43,4 +59,5 @@ def getis_ord(layer: DataFrame, key: str, value: str, radius: float) -> DataFram
     overall = rows.selectExpr(f"struct(count(*) AS n, avg(value) AS mean, {deviation} AS deviation)").scalar()
     by_chance = "overall.deviation * sqrt(try_divide(double(neighbours) * (overall.n - neighbours), overall.n - 1))"
     joined = lookup(rows, around, ["x", "y"], [key]).withColumn("overall", overall)
-    return joined.selectExpr(key, "neighbours", f"try_divide(near_sum - neighbours * overall.mean, {by_chance}) AS z_score")
+    z_score = f"try_divide(near_sum - neighbours * overall.mean, {by_chance})"
+    return joined.selectExpr(key, "neighbours", f"{z_score} AS z_score")

@@ -27,12 +27,14 @@ def edit_fault() -> Column:
 
 def initial_states(stops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The states of a stop layer that no edit has touched. Their null times sort before every edit."""
-    return stops.selectExpr("stop_id", *keep, "timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id", "true AS present", "lon", "lat")
+    unedited = ("timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id", "true AS present")
+    return stops.selectExpr("stop_id", *keep, *unedited, "lon", "lat")
 
 
 def edited_states(edits: DataFrame) -> DataFrame:
     """The state that each valid edit asks for."""
-    return edits.where(edit_fault().isNull()).withColumn("present", F.col("edit_kind") == "upsert").select("stop_id", *_STATE)
+    valid = edits.where(edit_fault().isNull())
+    return valid.withColumn("present", F.col("edit_kind") == "upsert").select("stop_id", *_STATE)
 
 
 def latest_states(states: DataFrame, *summaries: Column, by: tuple[str, ...] = ()) -> DataFrame:
@@ -49,9 +51,10 @@ def transitions(current: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def monthly_transitions(stops: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each stop's state at the end of every UTC ``month`` in which it was edited. The first state has an empty month."""
+    """Each stop's state at the end of every UTC ``month`` in which it was edited; the first has an empty month."""
     states = initial_states(stops).unionByName(edited_states(edits))
-    monthly = latest_states(states.withColumn("month", F.coalesce(utc_month(F.col("edited_at")), F.lit(""))), by=("month",))
+    month = F.coalesce(utc_month(F.col("edited_at")), F.lit(""))
+    monthly = latest_states(states.withColumn("month", month), by=("month",))
     return monthly.withColumn("old", F.lag(F.struct(*_STATE)).over(Window.partitionBy("stop_id").orderBy("month")))
 
 
@@ -61,8 +64,8 @@ def signed_points(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``stop_count`` weighs all stops and ``edited_stops`` only those placed by an edit. Summed around a block, they
     give the change in its counts.
     """
-    points = [
-        f"struct({state}present, {state}lon, {state}lat, {sign} AS stop_count, if({state}edit_id IS NULL, 0, {sign}) AS edited_stops)"
-        for state, sign in (("old.", -1), ("", 1))
-    ]
+    points = []
+    for state, sign in (("old.", -1), ("", 1)):
+        weights = f"{sign} AS stop_count, if({state}edit_id IS NULL, 0, {sign}) AS edited_stops"
+        points.append(f"struct({state}present, {state}lon, {state}lat, {weights})")
     return point_layer(changes.selectExpr(*keep, f"inline(array({', '.join(points)}))").where("present"))

@@ -87,7 +87,7 @@ def find_hubs(stops: DataFrame, radius: float, min_stops: int) -> DataFrame:
     hubs = summarise_components(cells, links.where("core"), F.min("lowest").alias("hub_id"))
 
     borders = links.where("NOT core").selectExpr("source AS spot", "target AS node")
-    reached = borders.unionByName(cores.select("spot", "node")).join(hubs, "node")
+    reached = lookup(borders.unionByName(cores.select("spot", "node")), hubs, ["node"], ["spot"])
     found = spots.join(reached.groupBy("spot").agg(F.min("hub_id").alias("hub_id")), "spot", "left")
     role = F.when(F.col("core"), "core").when(F.isnotnull("hub_id"), "border").otherwise("single")
     return per_stop(stops, found.select("lon", "lat", "neighbours", role.alias("stop_role"), "hub_id"), "inner")
@@ -122,6 +122,7 @@ def choose_sites(unserved: DataFrame, key: str, by: str, distance: float, picks:
         offers = pairs.join(served, "block", "left_anti")
         gains = offers.groupBy(by, "site").agg(F.sum("homes").alias("gain")).where("gain > 0")
         best = gains.groupBy(by).agg(F.min(F.struct(-F.col("gain"), "site"))["site"].alias("site"))
-        served = materialize(served.unionByName(offers.join(best, "site", "left_semi").withColumn("pick_no", F.lit(pick_no))))
+        newly_served = offers.join(best, "site", "left_semi").withColumn("pick_no", F.lit(pick_no))
+        served = materialize(served.unionByName(newly_served))
     gained = (F.sum("homes").alias("gained_dwellings"), F.sum("rows").alias("gained_rows"))
     return served.groupBy(by, "pick_no", F.col("site").alias(key)).agg(*gained)

@@ -4,8 +4,26 @@ They apply the operators and jobs with the standard settings, such as the 800 m
 something does so in a new folder under ``spark.checkpoint.dir``; call the job itself to choose the location.
 """
 
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's modules that takes ``spark`` and ``data_dir``, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                found[name] = function
+    return found
+
 
 def plain_sql(name: str) -> str:
     """A query's result stated as plain DuckDB SQL over the input tables, from ``sql/<name>.sql``.

@@ -62,7 +62,8 @@ def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = F.expr("offer = 'rent' AND price > 0 AND price <= 4000000 AND area_m2 >= 40") & is_finite(F.col("area_m2"))
     total = master.weighted_total([(F.col("stop_score"), 2.0), (F.col("park_score"), 1.0)])
     order = [F.desc("total_score"), F.asc("price"), F.asc("listing_id")]
-    best = homes.with_cover_url(first_places(scored.where(fits).withColumn("total_score", total), order, 20), IMAGE_STORE)
+    best = first_places(scored.where(fits).withColumn("total_score", total), order, 20)
+    best = homes.with_cover_url(best, IMAGE_STORE)
     metrics = master.metric_columns(["stop", "park"])
     return best.select("listing_id", "place", "price", *metrics, "total_score", "cover_url")
 

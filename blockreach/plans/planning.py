@@ -45,6 +45,16 @@ def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumns({name: F.try_divide(name, "dwellings") for name in ("mean_stops", "mean_parks")})
 
 
+def access_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each district, how unevenly its dwellings share the stops and the parks within 800 m."""
+    tables = Tables(spark, data_dir)
+    layers = {"stops": tables.stops(), "parks": tables.parks()}
+    counted = count_within(tables.blocks(), "fid", layers).withColumn("dwellings", F.greatest("dwellings", F.lit(0)))
+    counts = counted.unpivot(["district_code", "dwellings"], list(layers), "layer", "count")
+    report = statistics.gini(counts, "count", "dwellings", ["district_code", "layer"])
+    return report.withColumnRenamed("mean", "mean_count")
+
+
 def approx_district_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: its served blocks, the distinct stops they reach, and sketched quantiles of the nearest one."""
     tables = Tables(spark, data_dir)

@@ -52,17 +52,27 @@ def block_park_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial_join(blocks, parks, "fid", WALK_M, "inner").withColumn("touches", F.col("distance_m") == 0)
 
 
+def block_route_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every block with each distinct bus route within 800 m and its distance, or with nulls if there is none."""
+    tables = Tables(spark, data_dir)
+    blocks, routes = tables.blocks().select("fid", "geometry"), distinct_features(tables.routes(), "route_id")
+    return spatial_join(blocks, routes, "fid", WALK_M)
+
+
 def route_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each route, its length and the blocks, dwellings and districts within 800 m of it."""
-    tables, amounts = Tables(spark, data_dir), ["block_rows", "dwellings"]
-    routes = reproject(distinct_features(tables.routes(), "route_id"))
-    routes = materialize(routes.withColumns({"length_m": geo.length(), "shape": geo.shape_key()}))
-    lines = routes.groupBy("shape", "geometry").agg(F.min("route_id").alias("line"))
-    blocks = tables.blocks().selectExpr("fid", "district_code", "1 AS block_rows", "dwellings", "geometry")
-    by_district = sum_within(blocks, lines.drop("shape"), WALK_M, ["line", "district_code"], amounts).groupBy("line")
-    reach = by_district.agg(*[F.sum(name).alias(name) for name in amounts], F.count("district_code").alias("districts"))
-    found = lookup(routes.drop("geometry"), lines.select("shape", "line").join(reach, "line"), ["shape"], ["route_id"])
-    return found.drop("shape", "line").fillna(0, [*amounts, "districts"])
+    tables = Tables(spark, data_dir)
+    routes = reproject(distinct_features(tables.routes(), "route_id")).withColumn("length_m", geo.length())
+    return _with_blocks_in_reach(routes, "route_id", tables.blocks())
+
+
+def park_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each park, its area, the blocks, dwellings and districts within 800 m, and its area per such dwelling."""
+    tables = Tables(spark, data_dir)
+    parks = reproject(distinct_features(tables.parks(), "park_id"))
+    parks = parks.withColumn("area_m2", ground_area(geo.usable_parts()))
+    found = _with_blocks_in_reach(parks, "park_id", tables.blocks())
+    return found.withColumn("m2_per_dwelling", F.when(F.col("dwellings") > 0, F.try_divide("area_m2", "dwellings")))
 
 
 def route_length_in_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,8 @@ def park_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = {**kinds, "other_count": ~park_kind().isin(*PARK_KINDS).eqNullSafe(True)}
     parks = tables.parks().withColumns({name: flag.cast("int") for name, flag in weights.items()})
     blocks = tables.blocks()
-    found = attach_counts(blocks.select("fid"), counts.weights_within(blocks, "fid", parks, list(weights), WALK_M), "fid")
+    found = counts.weights_within(blocks, "fid", parks, list(weights), WALK_M)
+    found = attach_counts(blocks.select("fid"), found, "fid")
     variety = " + ".join(f"int({name} > 0)" for name in kinds)
     return found.selectExpr("*", f"{' + '.join(weights)} AS park_count", f"{variety} AS variety")
 
@@ -131,3 +142,14 @@ def stops_and_parks(tables: Tables) -> dict[str, DataFrame]:
 def park_kind() -> Column:
     """The kind of a park, whatever its case and padding."""
     return F.lower(F.trim("park_kind"))
+
+
+def _with_blocks_in_reach(features: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
+    """The features' attributes with the ``block_rows``, ``dwellings`` and ``districts`` within 800 m of each."""
+    features, amounts = materialize(features.withColumn("shape", geo.shape_key())), ["block_rows", "dwellings"]
+    shapes = materialize(features.groupBy("shape", "geometry").agg(F.min(key).alias("first")))
+    blocks = blocks.selectExpr("fid", "district_code", "1 AS block_rows", "dwellings", "geometry")
+    by_district = sum_within(blocks, shapes.drop("shape"), WALK_M, ["first", "district_code"], amounts).groupBy("first")
+    reach = by_district.agg(*[F.sum(name).alias(name) for name in amounts], F.count("district_code").alias("districts"))
+    found = lookup(features.drop("geometry"), shapes.drop("geometry").join(reach, "first"), ["shape"], [key])
+    return found.drop("shape", "first").fillna(0, [*amounts, "districts"])

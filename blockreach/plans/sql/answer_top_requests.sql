@@ -13,8 +13,8 @@ asked AS (
     WHERE endpoint = 'top' AND n BETWEEN 1 AND 100 AND isfinite(stop_weight) AND isfinite(park_weight)
 ),
 totals AS (
-    SELECT request_id, n, line_no, mancodigo, total_score
-    FROM asked, LATERAL (SELECT *, sitp_score * stop_weight + parques_score * park_weight + 0 AS total_score FROM figures)
+    SELECT request_id, n, line_no, mancodigo, sitp_score * stop_weight + parques_score * park_weight + 0 AS total_score
+    FROM asked, figures
 )
 SELECT request_id, CAST(row_number() OVER best_first AS INTEGER) AS place, line_no, mancodigo, total_score
 FROM totals

@@ -1,6 +1,6 @@
 -- Each download with what came back and a verdict on whether that is complete.
 WITH replies AS (
-    SELECT *, coalesce(http_status = 200 AND json_type(try_cast(page_body AS JSON), '$.features') = 'ARRAY', false) AS good
+    SELECT *, (http_status = 200 AND json_type(try_cast(page_body AS JSON), '$.features') = 'ARRAY') IS TRUE AS good
     FROM layer_pages
 ),
 downloads AS (

@@ -1,6 +1,6 @@
 -- The planned pages of each download that have no good reply yet.
 WITH replies AS (
-    SELECT *, coalesce(http_status = 200 AND json_type(try_cast(page_body AS JSON), '$.features') = 'ARRAY', false) AS good
+    SELECT *, (http_status = 200 AND json_type(try_cast(page_body AS JSON), '$.features') = 'ARRAY') IS TRUE AS good
     FROM layer_pages
 ),
 downloads AS (

@@ -16,7 +16,13 @@ from blockreach.operators.master import LINE
 from blockreach.operators.ordering import row_positions
 from blockreach.sources.editions import new_edition, require_edition
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # A file whose cells may hold line breaks is read by a single task, so files are kept short.
 _ROWS_PER_FILE = 1_000_000
 
@@ -30,15 +36,20 @@ def write_csv(df: DataFrame, location: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Load a CSV file, folder or output of ``write_csv``. Empty cells are null, and all is text unless a schema is given."""
+    """Load a CSV file, folder or output of ``write_csv``: all as text unless a schema is given, empty cells as null."""
     table = spark.read.options(multiLine=True, **_DIALECT).csv(require_edition(spark, location), schema)
-    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name, kind in table.dtypes if kind == "string"})
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in texts})
 
 
 def read_master_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Load a master table. Files without a ``line_no`` column get one from the order of their names and rows."""
+    """Load a master table. Files without a ``line_no`` column get one from the order of their names and rows.
+
+    A row that someone added without a line number comes after all others.
+    """
     table = read_csv(spark, location)
     if find_column(table, LINE):
-        return table.withColumn(LINE, F.col(LINE).cast("bigint"))
+        return table.withColumn(LINE, F.coalesce(F.col(LINE).try_cast("bigint"), F.lit(2**63 - 1)))
     located = table.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
-    return row_positions(located, ["_file", "_row"]).select((F.col("position") + 1).alias(LINE), *map(quoted, table.columns))
+    numbered = row_positions(located, ["_file", "_row"])
+    return numbered.select((F.col("position") + 1).alias(LINE), *map(quoted, table.columns))

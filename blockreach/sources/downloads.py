@@ -66,7 +66,7 @@ def _received(pages: DataFrame) -> DataFrame:
     replies = parse_pages(pages).withColumn("ids", ids).groupBy(*PAGE_KEY)
     latest_ids = F.expr("max_by(ids, if(fault IS NULL, page_id, NULL)) AS ids")
     offsets = replies.agg(F.count("fault").alias("failed"), latest_ids)
-    entries = offsets.selectExpr("download_id", "failed", "ids IS NOT NULL AS good", "posexplode_outer(ids) AS (no, id)")
+    entries = offsets.selectExpr("download_id", "failed", "isnotnull(ids) AS good", "posexplode_outer(ids) AS (no, id)")
     by_id = entries.groupBy("download_id", "id").agg(
         F.expr("count_if(coalesce(no, 0) = 0 AND good) AS pages"),
         F.expr("sum(if(coalesce(no, 0) = 0, failed, 0)) AS failed_replies"),

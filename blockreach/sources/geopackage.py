@@ -16,12 +16,13 @@ from blockreach.functions.projection import DEGREES, well_known_text
 from blockreach.functions.sqltext import quoted
 from blockreach.kernels import gpkg_files
 from blockreach.operators.layers import attribute_columns, crs_of, with_geometry
-from blockreach.operators.skew import hot_keys, scatter
+from blockreach.operators.skew import split_groups
 from blockreach.session import materialize, spread
 from blockreach.sources import blobs, files
 from blockreach.sources.editions import new_edition, require_edition
 
 ROWS_PER_FILE = 25_000
+_ROWS_PER_TASK = 100_000
 
 # Spark types and the GeoPackage column types that hold them. Other types are stored as text.
 _COLUMN_TYPES = {
@@ -52,7 +53,7 @@ def write_geopackages(
     layout = gpkg_files.Layout(name, columns | {key: "INTEGER PRIMARY KEY"}, srid, systems)
     parts = F.when(F.col("geometry.kind") == "polygon", geo.closed_rings()).otherwise(F.col("geometry.parts"))
     rows = _with_file_names(layer, key, by, rows_per_file).select(
-        *[F.col(quoted(column)).cast("string" if kind == "TEXT" else types[column]) for column, kind in columns.items()],
+        *[F.col(quoted(name)).cast("string" if kind == "TEXT" else types[name]) for name, kind in columns.items()],
         F.when(geo.is_usable(), F.col("geometry").withField("parts", parts)).alias("geometry"),
         "_file",
     )
@@ -68,7 +69,7 @@ def write_geopackages(
             gpkg_files.write_file(to_arrow_schema(rows.schema).empty_table(), f"{target}/part-empty.gpkg", layout)
 
 
-def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_task: int = 4 * ROWS_PER_FILE) -> DataFrame:
+def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """Load a named layer from a GeoPackage file or a folder of them, with its attributes and CRS.
 
     A large file is read by several tasks, and files without the layer are passed over. Raises ``ValueError`` if
@@ -100,6 +101,7 @@ def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_tas
 def _with_file_names(layer: DataFrame, key: str, by: str | None, rows_per_file: int) -> DataFrame:
     """Add ``_file``. The hash keeps apart the groups whose readable names are equal."""
     grouped = layer.withColumn("_group", (F.col(by) if by else F.col("geometry.kind")).cast("string"))
-    pieces = scatter(grouped, hot_keys(grouped.groupBy("_group").count(), rows_per_file), ["_group"], [key], "_piece")
+    pieces = split_groups(grouped, ["_group"], [key], rows_per_file, "_piece")
     readable = F.substring(F.regexp_replace(F.coalesce("_group", F.lit("null")), "[^A-Za-z0-9]+", "_"), 1, 40)
-    return pieces.withColumn("_file", F.format_string("part-%s-%016x-%05d.gpkg", readable, F.xxhash64("_group"), "_piece"))
+    file_name = F.format_string("part-%s-%016x-%05d.gpkg", readable, F.xxhash64("_group"), "_piece")
+    return pieces.withColumn("_file", file_name)

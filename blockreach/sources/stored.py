@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.operators.layers import crs_of
+from blockreach.session import spread
 from blockreach.sources.editions import new_edition, require_edition
 
 
@@ -32,7 +33,8 @@ def write_layer(layer: DataFrame, location: str, partition_by: Sequence[str] = (
 
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
     """Load a layer that ``write_layer`` stored."""
-    return read_table(spark, location).drop("srid")
+    layer = read_table(spark, location).drop("srid")
+    return spread(layer, "geometry.bbox")
 
 
 def write_documents(documents: DataFrame, location: str) -> None:

@@ -13,7 +13,9 @@ from blockreach.sources import files
 
 _PARTS = "array<array<array<double>>>"
 SCHEMAS = {
-    "city_blocks": f"fid bigint, mancodigo string, district_code string, sector_code string, dwellings int, rings {_PARTS}",
+    "city_blocks": (
+        f"fid bigint, mancodigo string, district_code string, sector_code string, dwellings int, rings {_PARTS}"
+    ),
     "bus_stops": "stop_id bigint, stop_name string, lon double, lat double",
     "parks": f"park_id bigint, park_name string, park_kind string, rings {_PARTS}",
     "bus_routes": f"route_id bigint, route_name string, paths {_PARTS}",

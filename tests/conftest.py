@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the session's time zone, so it is not UTC here.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

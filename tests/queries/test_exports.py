@@ -69,7 +69,8 @@ def test_geojson_features(rows, world):
     assert sorted(row["fid"] for row in rows) == sorted(blocks)
     for row in rows:
         (block, shape), feature = blocks[row["fid"]], json.loads(row["feature_json"])
-        cells = dict(zip(("mancodigo", "sitp_score", "parques_score"), (block["mancodigo"], *world.stored_scores(block))))
+        stops, parks = world.stored_scores(block)
+        cells = {"mancodigo": block["mancodigo"], "sitp_score": stops, "parques_score": parks}
         assert (feature["type"], feature["id"], feature["geometry"]["type"]) == ("Feature", row["fid"], "Polygon")
         assert feature["properties"] == cells == {name: row[name] for name in cells}
         rings = feature["geometry"]["coordinates"]

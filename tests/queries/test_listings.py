@@ -33,7 +33,7 @@ def test_feed(rows, world):
         return -listing["created_at"].timestamp() if listing["created_at"] else math.inf, listing["listing_id"]
 
     newest = enumerate(sorted(world["listings"], key=newest_first)[:20], 1)
-    expected = [(row["listing_id"], place, *list(row.values())[1:], address(row["cover_path"])) for place, row in newest]
+    expected = [(row["listing_id"], n, *list(row.values())[1:], address(row["cover_path"])) for n, row in newest]
     assert_rows(rows, expected)
 
 

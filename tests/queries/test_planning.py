@@ -37,7 +37,7 @@ def test_rollup(rows, world):
     groups = defaultdict(list)
     for block, stops, parks in zip(world.blocks, world.counts("bus_stops"), world.counts("parks")):
         district, size = block["district_code"], block["dwellings"] or 0
-        terms = (1, size, size * (stops > 0), size * (parks > 0), size * (stops * parks > 0), size * stops, size * parks)
+        terms = [1, *(size * factor for factor in (1, stops > 0, parks > 0, stops * parks > 0, stops, parks))]
         for key in (("sector", district, block["sector_code"]), ("district", district, None), ("all", None, None)):
             groups[key].append(terms)
     expected = []
@@ -47,6 +47,19 @@ def test_rollup(rows, world):
     assert_rows(rows, expected)
 
 
+@checks(planning.access_inequality)
+def test_gini_is_half_the_relative_mean_difference_of_all_pairs(rows, world):
+    expected = []
+    for layer, table in (("stops", "bus_stops"), ("parks", "parks")):
+        districts = grouped(zip(world.blocks, world.counts(table)), lambda pair: pair[0]["district_code"])
+        for district, members in districts.items():
+            sizes, counts = np.array([(homes(block), count) for block, count in members], float).T
+            total, held = sizes.sum(), sizes @ counts
+            gini = sizes @ np.abs(counts[:, None] - counts) @ sizes / (2 * total * held) if held else None
+            expected.append((district, layer, int(total), held / total if total else None, gini))
+    assert_rows(rows, expected, tolerance=1e-9)
+
+
 @checks(planning.approx_district_reach)
 def test_district_reach(rows, world):
     districts = grouped(zip(world.blocks, world.near_ids("bus_stops")), lambda pair: pair[0]["district_code"])
@@ -96,7 +109,7 @@ def test_hubs(rows, world):
 
 @checks(planning.rides_to_regional_park)
 def test_fewest_rides(rows, world):
-    regional = {park["park_id"] for park in world["parks"] if (park["park_kind"] or "").strip(" ").lower() == "regional"}
+    regional = {row["park_id"] for row in world["parks"] if (row["park_kind"] or "").strip(" ").lower() == "regional"}
     routes = per_usable_stop(world, world.near_ids("bus_routes", 30, "bus_stops"))
     parks = per_usable_stop(world, world.near_ids("parks", 100, "bus_stops"))
     rides, frontier, taken = {}, [stop for stop in parks if regional & set(parks[stop])], 0
@@ -122,7 +135,8 @@ def test_greedy_sites(rows, world):
     shapes, expected = world.shapes("city_blocks"), []
     for district, members in grouped(unserved_blocks(world), lambda n: world.blocks[n]["district_code"]).items():
         members.sort(key=lambda n: world.blocks[n]["fid"])
-        sites, sizes = np.array([shapes[n].centre for n in members]), np.array([homes(world.blocks[n]) for n in members])
+        sites = np.array([shapes[n].centre for n in members])
+        sizes = np.array([homes(world.blocks[n]) for n in members])
         reaches = np.array([shapes[n].distance_to_points(sites) <= 800 for n in members])
         for pick in range(1, 6):
             gains = sizes @ reaches
@@ -184,7 +198,8 @@ def test_hot_spots(rows, world):
     for n, centre in zip(members, centres):
         near = values[np.hypot(*(centres - centre).T) <= 300]
         z = (near.sum() - len(near) * mean) / (deviation * math.sqrt(len(near) * (count - len(near)) / (count - 1)))
-        expected.append((world.blocks[n]["fid"], len(near), z, "hot" if z >= 1.96 else "cold" if z <= -1.96 else "none"))
+        spot = "hot" if z >= 1.96 else "cold" if z <= -1.96 else "none"
+        expected.append((world.blocks[n]["fid"], len(near), z, spot))
     assert_rows(rows, expected, tolerance=1e-8)
 
 

@@ -18,6 +18,17 @@ def in_block_order(rows, world):
     return [by_fid[fid] for fid in world.fids]
 
 
+def catchments(world, table):
+    """Each distinct feature's id and shape, with the block rows, dwellings and districts that it reaches."""
+    reached = defaultdict(list)
+    for block, found in zip(world.blocks, world.near_ids(table)):
+        for key in found:
+            reached[key].append(block)
+    for key, shape in world.shapes_by_id(table).items():
+        districts = {block["district_code"] for block in reached[key]} - {None}
+        yield key, shape, [len(reached[key]), sum(block["dwellings"] or 0 for block in reached[key]), len(districts)]
+
+
 def weight_within(world, rows, points, weights):
     """For the odd blocks and about 150 others: the row, and the weight of the points within 798 m and 802 m."""
     order = np.argsort(points[:, 0])
@@ -63,18 +74,26 @@ def test_block_park_pairs(rows, world):
     assert_rows(rows, [(fid, park, distance, distance == 0) for fid, found in near for park, distance in found.items()])
 
 
+@checks(proximity.block_route_pairs)
+def test_block_route_pairs(rows, world):
+    near = zip(world.fids, world.near_ids("bus_routes"))
+    assert_rows(rows, [(fid, *partner) for fid, found in near for partner in found.items() or [(None, None)]])
+
+
 @checks(proximity.route_catchments)
 def test_route_catchments(rows, world):
-    reached, expected = defaultdict(list), {}
-    for block, found in zip(world.blocks, world.near_ids("bus_routes")):
-        for route in found:
-            reached[route].append(block)
-    for row, line in zip(world["bus_routes"], world.shapes("bus_routes")):
-        blocks = reached[row["route_id"]]
-        districts = {block["district_code"] for block in blocks} - {None}
-        dwellings = sum(block["dwellings"] or 0 for block in blocks)
-        expected[row["route_id"]] = (row["route_id"], line and line.length, len(blocks), dwellings, len(districts))
-    assert_rows(rows, expected.values())
+    assert_rows(rows, [(key, line and line.length, *reach) for key, line, reach in catchments(world, "bus_routes")])
+
+
+@checks(proximity.park_catchments)
+def test_park_catchments(rows, world):
+    found = {row["park_id"]: list(row.values())[1:] for row in rows}
+    assert len(found) == len(rows)
+    for key, park, reach in catchments(world, "parks"):
+        area, *others = found.pop(key)
+        assert area == pytest.approx(park.area() if park else 0.0, rel=1e-4)
+        assert others == [*reach, area / reach[1] if reach[1] > 0 else None]
+    assert not found
 
 
 @checks(proximity.route_length_in_catchment)
@@ -142,7 +161,7 @@ def test_counts_by_kind(rows, world):
 def test_three_nearest_however_far(rows, world):
     expected = []
     for layer, table in (("stops", "bus_stops"), ("parks", "parks")):
-        features = {next(iter(row.values())): s for row, s in zip(world[table], world.shapes(table)) if s}
+        features = {key: shape for key, shape in world.shapes_by_id(table).items() if shape}
         ids, boxes = list(features), plane.Shapes(features.values()).boxes
         for fid, block in zip(world.fids, world.shapes("city_blocks")):
             best, gaps = [], plane.box_gaps(block.box, boxes) if block else []

@@ -22,8 +22,8 @@ def test_first_run(rows, world):
 
 @checks(plans.refresh_master_table)
 def test_refresh_keeps_the_added_columns(rows, world):
-    counted = metrics(world, "bus_stops", "parks")
-    assert_rows(rows, [(b["fid"], b["mancodigo"], *world.stored(b, "school_count", "note"), *new) for b, new in counted])
+    kept, counted = ("school_count", "note"), metrics(world, "bus_stops", "parks")
+    assert_rows(rows, [(b["fid"], b["mancodigo"], *world.stored(b, *kept), *new) for b, new in counted])
 
 
 @checks(plans.add_route_layer)
@@ -52,7 +52,8 @@ def test_true_counts_and_their_shift(rows, world):
 @checks(plans.scores_within_district)
 def test_scores_within_district(rows, world):
     counts, expected = world.counts("bus_stops"), []
-    for district, members in grouped(zip(world.blocks, counts, scores(counts)), lambda m: m[0]["district_code"]).items():
+    districts = grouped(zip(world.blocks, counts, scores(counts)), lambda member: member[0]["district_code"])
+    for district, members in districts.items():
         local = scores([count for _, count, _ in members])
         expected += [(b["fid"], district, count, own, overall) for (b, count, overall), own in zip(members, local)]
     assert_rows(rows, expected)

@@ -13,10 +13,6 @@ from tests.support.world import grouped
 AMENITIES = {"stops": "bus_stops", "parks": "parks", "routes": "bus_routes"}
 
 
-def by_id(world, table):
-    return {next(iter(row.values())): shape for row, shape in zip(world[table], world.shapes(table))}
-
-
 def faults_of(rings, srid):
     if not plane.is_usable(rings, srid):
         return ["missing" if rings is None else "empty" if rings == [] else "unusable"]
@@ -35,7 +31,7 @@ def faults_of(rings, srid):
 def test_block_buffers(rows, world):
     attributes = ["fid", "mancodigo", "district_code", "sector_code", "dwellings"]
     assert_rows([[row[name] for name in attributes] for row in rows], [list(b.values())[:5] for b in world.blocks])
-    blocks = by_id(world, "city_blocks")
+    blocks = world.shapes_by_id("city_blocks")
     for row in rows:
         if blocks[row["fid"]]:
             assert_buffer(row, [blocks[row["fid"]]])
@@ -45,7 +41,7 @@ def test_block_buffers(rows, world):
 
 @checks(shapes.buffer_amenities)
 def test_amenity_buffers(rows, world):
-    usable = {(layer, n): s for layer, table in AMENITIES.items() for n, s in by_id(world, table).items() if s}
+    usable = {(layer, n): s for layer, table in AMENITIES.items() for n, s in world.shapes_by_id(table).items() if s}
     assert sorted((row["layer"], row["feature_id"]) for row in rows) == sorted(usable)
     for row in rows:
         assert_buffer(row, [usable[row["layer"], row["feature_id"]]])
@@ -55,7 +51,7 @@ def test_amenity_buffers(rows, world):
 def test_district_outlines(rows, world):
     usable = [pair for pair in zip(world.blocks, world.shapes("city_blocks")) if pair[1]]
     districts = grouped(usable, lambda pair: pair[0]["district_code"])
-    assert_rows([(row["district_code"], row["block_rows"]) for row in rows], [(d, len(m)) for d, m in districts.items()])
+    assert_rows([list(row.values())[:2] for row in rows], [(code, len(members)) for code, members in districts.items()])
     for row in rows:
         assert_buffer(row, [shape for _, shape in districts[row["district_code"]]])
 
@@ -65,7 +61,7 @@ def test_projected_layers(rows, world):
     expected = []
     for layer, table in AMENITIES.items():
         copies = grouped(world[table], lambda row: next(iter(row.values())))
-        for feature, shape in by_id(world, table).items():
+        for feature, shape in world.shapes_by_id(table).items():
             measures = (len(shape.vertices), *shape.vertices[0], *shape.box) if shape else 7 * [None]
             expected.append((layer, feature, len(copies[feature]), *measures))
     assert_rows(rows, expected, tolerance=1e-5)
@@ -80,7 +76,7 @@ def test_faults(rows, world):
 
 @checks(shapes.repair_block_polygons)
 def test_repaired_blocks_are_clean_and_cover_the_same_ground(rows, world):
-    blocks = by_id(world, "city_blocks")
+    blocks = world.shapes_by_id("city_blocks")
     assert sorted(row["fid"] for row in rows) == sorted(blocks)
     for row in rows:
         block = blocks[row["fid"]]
@@ -107,7 +103,7 @@ def test_overlaps(rows, world):
 @checks(shapes.split_park_polygons)
 def test_pieces_by_ring_direction(rows, world):
     expected = []
-    for park, shape in by_id(world, "parks").items():
+    for park, shape in world.shapes_by_id("parks").items():
         pieces = []
         for ring in shape.parts if shape else []:
             if not pieces or plane.signed_area(ring) < 0:
@@ -121,7 +117,7 @@ def test_pieces_by_ring_direction(rows, world):
 
 @checks(shapes.simplify_park_outlines)
 def test_simplified_outlines_stay_within_five_metres(rows, world):
-    parks = {park: shape for park, shape in by_id(world, "parks").items() if shape}
+    parks = {park: shape for park, shape in world.shapes_by_id("parks").items() if shape}
     assert sorted(row["park_id"] for row in rows) == sorted(parks)
     for row in rows:
         rings = [plane.closed(ring) for ring in parks[row["park_id"]].parts]

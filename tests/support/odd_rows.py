@@ -158,7 +158,8 @@ def _downloads():
     counts = ['{"count":30}', ' {"count": 5} ', '{"count":"3"}', '{"count":3.0}', '{"count":3} x', '{"count":-1}']
     rows = [(layer, 2, count) for layer, count in zip(["blocks", "parks", *4 * ["stops"]], counts)]
     rows += [("routes", 0, '{"count":9}'), ("routes", 2, '{"count":9001}'), ("other", 5, '{"count":2}')]
-    return [(layer, "https://maps.example.test/odd//", "1=1", size, moment(12, 1), count) for layer, size, count in rows]
+    url = "https://maps.example.test/odd//"
+    return [(layer, url, "1=1", size, moment(12, 1), count) for layer, size, count in rows]
 
 
 def _pages():
@@ -258,7 +259,7 @@ def _listings():
     times = [moment(12, 31), moment(12, 31), None, *6 * [moment(9, 1)]]
     offers = ["rent", "swap", "rent", "rent", "Rent", "rent", None, "sale", "lone"]
     columns = zip(UUIDS, offers, prices, spots, covers, times)
-    return [(uuid, None, "odd", offer, price, 50.0, *spot, cover, at) for uuid, offer, price, spot, cover, at in columns]
+    return [(key, None, "odd", offer, price, 50.0, *spot, cover, at) for key, offer, price, spot, cover, at in columns]
 
 
 def _images():
@@ -281,7 +282,11 @@ def _requests():
         call("detail", "late", logged=moment(12, 2, 23, 1), listing_id=UUIDS[0]),
         call("detail", None, listing_id=UUIDS[1]),
         *[call("top", top_n=n, w_sitp=a, w_parques=b) for n in (0, 1, 100, 101, None) for a, b in weights],
-        *[call("browse", page_limit=n, page_offset=at, min_sitp=a, min_parques=b) for n, at in pages for a, b in minimums],
+        *[
+            call("browse", page_limit=limit, page_offset=offset, min_sitp=stops, min_parques=parks)
+            for limit, offset in pages
+            for stops, parks in minimums
+        ],
     ]
 
 

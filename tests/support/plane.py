@@ -68,10 +68,6 @@ def signed_area(ring):
     return float(np.sum(x * np.roll(y, -1) - y * np.roll(x, -1)) / 2)
 
 
-def path_length(path):
-    return float(np.hypot(*np.diff(path, axis=0).T).sum())
-
-
 def distance_to_edges(points, edges):
     """The distance from each point to the nearest edge."""
     start, step = edges[:, 0] + 1j * edges[:, 1], edges[:, 2] - edges[:, 0] + 1j * (edges[:, 3] - edges[:, 1])

@@ -107,6 +107,9 @@ class World:
         kind, column = ("line", "paths") if name == "bus_routes" else ("polygon", "rings")
         return Shapes(shape_of(kind, row[column], 3116 if name == "city_blocks" else 4326) for row in self[name])
 
+    def shapes_by_id(self, name):
+        return {next(iter(row.values())): shape for row, shape in zip(self[name], self.shapes(name))}
+
     @cache
     def near(self, features, limit=800, sites="city_blocks"):
         """For each site row, the distance to every feature row within the limit, by row number."""
