@@ -1,7 +1,7 @@
 """Formulas on bounding boxes and straight edges, as SQL text.
 
-A box or edge is named by the prefix of its columns: box ``a_`` is ``a_xmin`` to ``a_ymax``, and edge ``e_``
-runs from (``e_x1``, ``e_y1``) to (``e_x2``, ``e_y2``). A prefix such as ``box.`` reads a struct instead.
+A box or edge is named by the prefix of its columns: box ``a_`` is ``a_xmin`` to ``a_ymax``, and edge ``a_``
+runs from (``a_x1``, ``a_y1``) to (``a_x2``, ``a_y2``). A prefix such as ``box.`` reads a struct instead.
 All distances are squared.
 """
 

@@ -55,4 +55,4 @@ def store_counted_buffers(
 
 
 def _with_count(layer: DataFrame, counts: DataFrame, column: str) -> DataFrame:
-    return lookup(layer, counts.select(CODE, quoted(column)), [CODE], [BLOCK_ID])
+    return lookup(layer, materialize(counts.select(CODE, quoted(column))), [CODE], [BLOCK_ID])

@@ -1,9 +1,12 @@
 """The exact test for candidate pairs of shapes, as rows of edge pairs.
 
-A pair is unfolded into one row per pair of nearby edges, rows that decide nothing are dropped, and a hash aggregate
-folds the rest into the least distance and, from the parity of ray crossings, whether one shape lies inside the
-other. The join that proposes the pairs, the unfolding and the partial aggregate run as one generated loop, so edge
-rows are never stored or shuffled. Array functions could say the same, but are interpreted and several times slower.
+Two shapes are as far apart as their nearest edges, unless one lies inside the other. To find that out, the first
+vertex of every part casts a ray due east: it is inside a polygon if the ray crosses an odd number of its edges.
+
+A pair is unfolded in three steps: into pairs of runs, the right run's edges, and the left run's edges. Each step
+drops the rows that are neither close nor on a ray, and a hash aggregate folds what is left. The join that proposes
+the pairs, the unfolding and the partial aggregate run as one generated loop, so edge rows are never stored or
+shuffled. Array functions could say the same, but are interpreted and several times slower.
 
 The left shape's columns have the prefix ``a_`` and the right shape's ``b_``. Distances are squared.
 """
@@ -21,6 +24,10 @@ from blockreach.operators.layers import reproject, usable
 SQUARED_DISTANCE = "if(_inside != 0, 0D, _apart)"
 RUN_BYTES = "aggregate(b_runs, 0L, (bytes, run) -> bytes + 104 + 16 * size(run.xs))"
 
+# A run casts a ray if it opens a part, and the other shape is a polygon whose box could hold it.
+_LEFT_CASTS = "_boxes_meet AND b_solid AND a_run.opens > 0"
+_RIGHT_CASTS = "_boxes_meet AND a_solid AND b_run.opens > 0"
+
 
 def outlines(layer: DataFrame, prefix: str) -> DataFrame:
     """The usable rows in the form that is measured: ``bbox``, ``<prefix>runs`` and ``<prefix>solid``."""
@@ -32,22 +39,24 @@ def outlines(layer: DataFrame, prefix: str) -> DataFrame:
     return usable(reproject(layer)).withColumns(measurable).drop("geometry")
 
 
-def unfold_edges(df: DataFrame, run: str, edge: str, skip: str = "false") -> DataFrame:
-    """One row per edge of the struct column ``run``, under the prefix ``edge``. A null or skipped run stays one row."""
-    ends = df.selectExpr("*", f"posexplode_outer(if({skip}, NULL, {run}.xs)) AS ({edge}no, {edge}x2)")
-    return ends.where(f"NOT {edge}no <=> 0").selectExpr(
+def unfold_edges(df: DataFrame, prefix: str, skip: str = "false") -> DataFrame:
+    """One row per edge of ``<prefix>run``, numbered from 1 as ``<prefix>edge``. A null or skipped run stays one row."""
+    run, number = f"{prefix}run", f"{prefix}edge"
+    ends = df.selectExpr("*", f"posexplode_outer(if({skip}, NULL, {run}.xs)) AS ({number}, {prefix}x2)")
+    return ends.where(f"NOT {number} <=> 0").selectExpr(
         "*",
-        f"get({run}.ys, {edge}no) AS {edge}y2",
-        f"get({run}.xs, {edge}no - 1) AS {edge}x1",
-        f"get({run}.ys, {edge}no - 1) AS {edge}y1",
+        f"get({run}.ys, {number}) AS {prefix}y2",
+        f"get({run}.xs, {number} - 1) AS {prefix}x1",
+        f"get({run}.ys, {number} - 1) AS {prefix}y1",
     )
 
 
 def unfold(pairs: DataFrame, settled: str = "false", certain: str = "false", enough: str = "-1D") -> DataFrame:
     """The edge pairs that lie within the column ``_bound`` of each other or bear on containment.
 
-    The options are SQL on the pair. A ``settled`` pair stays one row with a null distance. A ``certain`` pair keeps a
-    row even if nothing is within the bound. A distance of at most ``enough`` need not be the least one.
+    The options are SQL on the pair, and save work when the exact distance is not needed. A ``settled`` pair stays one
+    row with a null distance. A ``certain`` pair keeps a row even if nothing is within the bound. Once two vertices
+    are at most ``enough`` apart, their runs are not unfolded any further.
     """
     return _left_edges(_right_edges(_run_pairs(pairs, settled, certain), enough), enough)
 
@@ -62,52 +71,57 @@ def folding() -> list[Column]:
 
 
 def _run_pairs(pairs: DataFrame, settled: str, certain: str) -> DataFrame:
-    """Runs ``_p`` of the left and ``_q`` of the right shape, with ``_sampled``: the distance of a few vertices."""
-    pairs = pairs.selectExpr("*", f"{edges.boxes_meet_sql('a_', 'b_')} AS _overlap")
-    for side, run in (("b_", "_q"), ("a_", "_p")):
-        pairs = pairs.selectExpr("*", f"explode_outer(if({settled}, NULL, {side}runs)) AS {run}")
-    # The first vertex of each part casts a ray due east, which far edges at its height may cross.
-    casts_ray = "_overlap AND (b_solid AND _p.opens > 0 OR a_solid AND _q.opens > 0)"
-    on_ray = f"{casts_ray} AND _p.ymin <= _q.ymax AND _q.ymin <= _p.ymax"
-    stands_in = f"_p IS NULL OR {certain} AND _p.opens = 1 AND _q.opens = 1"
-    runs = _keep(pairs, f"{stands_in} OR {edges.box_gap_sql('_p.', '_q.')} <= _bound OR {on_ray}")
-    samples = (_to_run_start_sql(*(f"element_at(_q.{k}s, {n})" for k in "xy")) for n in (1, "size(_q.xs) >> 1", -1))
-    return runs.selectExpr("*", f"{stands_in} AS _stands_in", f"least({', '.join(samples)}) AS _sampled")
+    """The pairs of runs that matter, with ``_sampled``: the least distance among a few of their vertices."""
+    pairs = pairs.selectExpr("*", f"{edges.boxes_meet_sql('a_', 'b_')} AS _boxes_meet")
+    for side in ("b_", "a_"):
+        pairs = pairs.selectExpr("*", f"explode_outer(if({settled}, NULL, {side}runs)) AS {side}run")
+    must_stay = f"a_run IS NULL OR {certain} AND a_run.opens = 1 AND b_run.opens = 1"
+    close = f"{edges.box_gap_sql('a_run.', 'b_run.')} <= _bound"
+    on_ray = f"({_LEFT_CASTS} OR {_RIGHT_CASTS}) AND a_run.ymin <= b_run.ymax AND b_run.ymin <= a_run.ymax"
+    runs = _keep(pairs, f"{must_stay} OR {close} OR {on_ray}")
+
+    first_middle_last = (1, "size(b_run.xs) >> 1", -1)
+    samples = (_to_left_run_sql(*(f"element_at(b_run.{k}s, {n})" for k in "xy")) for n in first_middle_last)
+    return runs.selectExpr("*", f"{must_stay} AS _run_stays", f"least({', '.join(samples)}) AS _sampled")
 
 
 def _right_edges(runs: DataFrame, enough: str) -> DataFrame:
-    """The edges ``f_`` of ``_q`` that are close to ``_p``, cross its ray or cast one."""
-    left_ray = _flip_sql("_overlap AND b_solid AND _p.opens > 0", "_p.xs[0]", "_p.ys[0]", "f_", "_p.opens")
-    tested = unfold_edges(runs, "_q", "f_", skip=f"_sampled <= {enough}").selectExpr(
+    """The right edges that are close to the left run, cross its ray or cast one, with the least ``_known`` gap."""
+    tested = unfold_edges(runs, "b_", skip=f"_sampled <= {enough}").selectExpr(
         "*",
-        "f_no IS NULL OR _stands_in AND f_no = 1 AS _kept",
-        "_overlap AND a_solid AND f_no = 1 AND _q.opens > 0 AS _casts",
-        f"{edges.box_edge_gap_sql('_p.', 'f_')} <= _bound AS _close",
-        f"least(_sampled, {_to_run_start_sql('f_x1', 'f_y1')}) AS _known",
-        f"{left_ray} AS _left_flip",
+        "b_edge IS NULL OR _run_stays AND b_edge = 1 AS _edge_stays",
+        f"{edges.box_edge_gap_sql('a_run.', 'b_')} <= _bound AS _close",
+        f"{_RIGHT_CASTS} AND b_edge = 1 AS _casts",
+        f"{_flip_sql(_LEFT_CASTS, 'a_run.xs[0]', 'a_run.ys[0]', 'b_', 'a_run.opens')} AS _left_flip",
+        f"least(_sampled, {_to_left_run_sql('b_x1', 'b_y1')}) AS _known",
     )
-    return _keep(tested, "_kept OR _close OR _casts OR _left_flip != 0")
+    return _keep(tested, "_edge_stays OR _close OR _casts OR _left_flip != 0")
 
 
 def _left_edges(right_edges: DataFrame, enough: str) -> DataFrame:
-    """The edges ``e_`` of ``_p``, measured against ``f_``."""
-    distances = [edges.point_edge_distance_sql(f"{a}x1", f"{a}y1", b) for a, b in (("e_", "f_"), ("f_", "e_"))]
-    distances.append(f"if(_overlap AND {edges.edges_cross_sql('e_', 'f_')}, 0D, NULL)")
-    measured = unfold_edges(right_edges, "_p", "e_", skip=f"_known <= {enough} OR NOT (_close OR _casts)").selectExpr(
+    """The left edges, measured against the right one. The first of them also carries what was found before."""
+    is_first = "coalesce(a_edge, 1) = 1"
+    unfolded = unfold_edges(right_edges, "a_", skip=f"_known <= {enough} OR NOT (_close OR _casts)")
+    needed = unfolded.where(f"{is_first} OR _close OR (a_y1 > b_y1) != (a_y2 > b_y1)")
+
+    distances = [edges.point_edge_distance_sql(f"{p}x1", f"{p}y1", q) for p, q in (("a_", "b_"), ("b_", "a_"))]
+    distances.append(f"if(_boxes_meet AND {edges.edges_cross_sql('a_', 'b_')}, 0D, NULL)")
+    measured = needed.selectExpr(
         "*",
         f"least(_known, {', '.join(distances)}) AS _apart",
-        f"if(e_no > 1, 0L, _left_flip) ^ {_flip_sql('_casts', 'f_x1', 'f_y1', 'e_', '-_q.opens')} AS _flip",
+        f"if({is_first}, _left_flip, 0L) ^ {_flip_sql('_casts', 'b_x1', 'b_y1', 'a_', '-b_run.opens')} AS _flip",
     )
-    is_first = "coalesce(e_no, 1) = 1"
     improves = f"_apart <= _bound AND ({is_first} OR _apart < _known)"
-    return _keep(measured, f"_flip != 0 OR _kept AND {is_first} OR {improves}")
+    return _keep(measured, f"_edge_stays AND {is_first} OR {improves} OR _flip != 0")
 
 
-def _to_run_start_sql(x: str, y: str) -> str:
-    return f"{square(f'{x} - _p.xs[0]')} + {square(f'{y} - _p.ys[0]')}"
+def _to_left_run_sql(x: str, y: str) -> str:
+    """The distance from a point to the first vertex of the left run."""
+    return f"{square(f'{x} - a_run.xs[0]')} + {square(f'{y} - a_run.ys[0]')}"
 
 
 def _flip_sql(casts: str, x: str, y: str, edge: str, part: str) -> str:
+    """The hash of ``part`` if its ray from (``x``, ``y``) crosses the edge, else 0."""
     return f"if({casts} AND {edges.ray_crosses_sql(x, y, edge)}, xxhash64({part}), 0L)"
 
 

@@ -14,12 +14,12 @@ from blockreach.operators.spatial_join import sum_by_radius, sum_within
 WALK_M = 800.0
 
 
-def indicator_layer(layers: Mapping[str, DataFrame]) -> DataFrame:
+def indicator_layer(layers: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Stack named layers, with one column per name that is 1 on that layer's rows and 0 on the others."""
     if not layers:
         raise ValueError("name at least one layer to count")
     flagged = [
-        layer.select("geometry", *[F.lit(int(name == own)).alias(name) for name in layers])
+        layer.select(*keep, "geometry", *[F.lit(int(name == own)).alias(name) for name in layers])
         for own, layer in layers.items()
     ]
     return stack_layers(flagged)

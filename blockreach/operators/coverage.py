@@ -48,7 +48,7 @@ def share_near_points(sites: DataFrame, key: str, points: DataFrame, distance: f
     rim = spread(sites.join(near.where("NOT whole"), key), key)
     strips = seg.ground_strips(rim, _STRIPS_PER_SITE, tallest=distance / 100)
     strips = strips.withColumn("covered", _in_reach(F.col("paths"), F.array(F.struct(*seg.ENDS, "weight")), distance))
-    shares = strips.groupBy(key).agg(F.expr("least(sum(covered) / sum(weight), 1D) AS share"))
+    shares = strips.groupBy(key).agg(F.expr("round(sum(covered) / sum(weight), 9) AS share"))
     return near.where("whole").select(key, F.lit(1.0).alias("share")).unionByName(shares)
 
 

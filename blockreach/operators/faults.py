@@ -44,8 +44,9 @@ def _ring_faults() -> Column:
 def _self_crossing(layer: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of the shapes in which two edges cross. Only runs whose boxes meet are compared."""
     runs = usable(layer).select(*keys, edges.edge_runs().alias("runs"))
-    runs = runs.selectExpr("*", "posexplode_outer(runs) AS (i, p)").selectExpr("*", "posexplode_outer(runs) AS (j, q)")
-    touching = runs.where(f"i <= j AND {edges.boxes_meet_sql('p.', 'q.')}")
-    edge_pairs = unfold_edges(unfold_edges(touching, "p", "e_"), "q", "f_")
-    crossed = F.expr(f"bool_or({edges.edges_cross_sql('e_', 'f_')}) AS crossed")
+    for side in ("a_", "b_"):
+        runs = runs.selectExpr("*", f"posexplode_outer(runs) AS ({side}place, {side}run)")
+    touching = runs.where(f"a_place <= b_place AND {edges.boxes_meet_sql('a_run.', 'b_run.')}")
+    edge_pairs = unfold_edges(unfold_edges(touching, "a_"), "b_")
+    crossed = F.expr(f"bool_or({edges.edges_cross_sql('a_', 'b_')}) AS crossed")
     return edge_pairs.groupBy(*keys).agg(crossed).where("crossed").drop("crossed")

@@ -14,7 +14,7 @@ from blockreach.operators.counts import WALK_M, count_within
 from blockreach.operators.layers import attribute_columns, point_layer, reproject, usable
 from blockreach.operators.master import BLOCK_ID
 from blockreach.operators.ordering import first_places
-from blockreach.operators.skew import bundle, lookup
+from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import distance_join
 from blockreach.session import materialize, spread
 
@@ -39,13 +39,12 @@ def newest_listings(
 def with_galleries(listings: DataFrame, images: DataFrame, store: ImageStore) -> DataFrame:
     """Add ``cover_url`` and ``images``: the images by ``sort_order`` (nulls last) and id, each with its ``url``.
 
-    Images are first packed into bounded bundles, so that a pile of them under a deleted listing is never
-    gathered. Only a gallery that is part of the result comes together in one row.
+    Images without a listing are dropped first, so that a pile of them is never gathered. Only a gallery that is
+    part of the result comes together in one row.
     """
     image = F.struct(F.isnull("sort_order").alias("unplaced"), "sort_order", "image_id", "image_path")
-    bundles = bundle(images.where(F.col("listing_id").isNotNull()), ["listing_id"], image)
-    wanted = bundles.join(listings, "listing_id", "left_semi").groupBy("listing_id")
-    galleries = wanted.agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("images"))
+    wanted = lookup(images, listings.select("listing_id"), ["listing_id"], ["image_id"], "left_semi")
+    galleries = wanted.groupBy("listing_id").agg(F.sort_array(F.collect_list(image)).alias("images"))
 
     def addressed(item: Column) -> Column:
         fields = [item[name].alias(name) for name in ("image_id", "sort_order", "image_path")]

@@ -19,8 +19,9 @@ _PROFILES_PER_TASK = 20_000
 _COLLINEAR = 1e-11
 # A price that is off by more than this, in logarithms, is taken to be mistyped and is pulled in to it.
 _MAX_LOG_ERROR = 1.2
-# Local price levels: cell sizes in degrees, and how many neutral listings each cell's mean is shrunk with.
+# The cell sizes, in degrees, of the local price levels.
 _PRICE_CELLS = (0.04, 0.01)
+# A local level is shrunk as if this many more listings had shown none, which steadies small cells.
 _PRIOR_LISTINGS = 8
 
 
@@ -91,15 +92,10 @@ def predict_prices(listings: DataFrame, is_training: Column, counts: Sequence[st
     if fallback is None:
         return listings.where(~is_training).withColumn("predicted_price", F.lit(None).cast("double"))
     rows = lookup(rows, levels.fillna(fallback), ["offer"], ["listing_id"])
-    error = F.when(F.isnotnull("_known"), _pulled_in(F.col("_known") - F.col("_fitted")))
+    error = F.when(F.isnotnull("_known"), _clipped(F.expr("_known - _fitted"), -_MAX_LOG_ERROR, _MAX_LOG_ERROR))
 
     terms = [F.log("area_m2"), *[F.log1p(name) ** power for name in counts for power in (1, 2)]]
-    examples = rows.select(array_to_vector(F.array(*terms)).alias("features"), error.alias("label"))
-    examples = materialize(examples.where(F.isnotnull("label")))
-    if examples.agg(F.min("label") < F.max("label")).first()[0]:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
-        effect = sum((term * float(slope) for term, slope in zip(terms, model.coefficients)), F.lit(model.intercept))
-        rows = rows.withColumn("_fitted", F.col("_fitted") + _pulled_in(effect))
+    rows = rows.withColumn("_fitted", F.col("_fitted") + _linear_effect(rows, terms, error))
 
     shrunken_mean = F.coalesce(F.sum(error), F.lit(0.0)) / (F.count(error) + _PRIOR_LISTINGS)
     for size in _PRICE_CELLS:
@@ -111,5 +107,19 @@ def predict_prices(listings: DataFrame, is_training: Column, counts: Sequence[st
     return rows.where(~is_training).select(*listings.columns, price.alias("predicted_price"))
 
 
-def _pulled_in(log_ratio: Column) -> Column:
-    return F.greatest(F.least(log_ratio, F.lit(_MAX_LOG_ERROR)), F.lit(-_MAX_LOG_ERROR))
+def _linear_effect(rows: DataFrame, terms: Sequence[Column], label: Column) -> Column:
+    """The regression of ``label`` on the terms, never extrapolated, and scaled down by the part that is chance."""
+    examples = rows.where(label.isNotNull()).select(F.array(*terms).alias("terms"), label.alias("label"))
+    examples = materialize(examples).withColumn("features", array_to_vector("terms"))
+    ranges = [F.expr(f"struct(min(terms[{n}]), max(terms[{n}]))") for n in range(len(terms))]
+    count, varied, *ranges = examples.agg(F.count("*"), F.min("label") < F.max("label"), *ranges).first()
+    if count <= len(terms) + 1 or not varied:
+        return F.lit(0.0)
+    model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
+    effects = (_clipped(term, *seen) * float(slope) for term, seen, slope in zip(terms, ranges, model.coefficients))
+    trust = model.summary.r2adj / model.summary.r2 if model.summary.r2adj > 0 else 0.0
+    return sum(effects, F.lit(model.intercept)) * trust
+
+
+def _clipped(value: Column, low: float, high: float) -> Column:
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))

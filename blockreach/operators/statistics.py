@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
-from blockreach.functions.projection import METRES
-from blockreach.operators.layers import point_layer, reproject, usable
+from blockreach.operators.layers import reproject, usable
 from blockreach.operators.ordering import running_sum
+from blockreach.operators.point_sums import sum_near_points
 from blockreach.operators.skew import lookup
-from blockreach.operators.spatial_join import sum_within
 from blockreach.session import materialize, spread
 
 
@@ -52,8 +51,8 @@ def getis_ord(layer: DataFrame, key: str, value: str, radius: float) -> DataFram
     placed = usable(reproject(layer)).select(key, F.col(value).alias("value"), *[geo.centre(k).alias(k) for k in "xy"])
     rows = materialize(placed.where("value IS NOT NULL"))
     spots = rows.groupBy("x", "y").agg(F.count("*").alias("neighbours"), F.sum("value").alias("near_sum"))
-    spots, sums = point_layer(spread(spots, "x", "y"), "x", "y", METRES), ["neighbours", "near_sum"]
-    around = sum_within(spots.drop(*sums), spots.drop("x", "y"), radius, ["x", "y"], sums)
+    spots = materialize(spread(spots, "x", "y"))
+    around = sum_near_points(spots.select("x", "y"), spots, radius, ["x", "y"], ["neighbours", "near_sum"])
 
     deviation = "if(min(value) = max(value), 0D, stddev_pop(value))"
     overall = rows.selectExpr(f"struct(count(*) AS n, avg(value) AS mean, {deviation} AS deviation)").scalar()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blockreach.functions import geometry as geo
 from blockreach.operators.graph import fewest_hops, summarise_components
 from blockreach.operators.layers import centres, distinct_features, distinct_shapes
+from blockreach.operators.point_sums import sum_near_points
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import distance_join, pairs_within, sum_within
 from blockreach.session import materialize, spread
@@ -71,18 +72,18 @@ def find_hubs(stops: DataFrame, radius: float, min_stops: int) -> DataFrame:
 
     Core stops in one small grid cell are all neighbours of each other, so cells rather than stops are linked.
     """
-    spots = stop_spots(stops)
-    weighted = spots.selectExpr("stops AS neighbours", "geometry")
-    around = sum_within(spots.select("spot", "geometry"), weighted, radius, ["spot"], ["neighbours"])
-    column, row = (F.floor(geo.centre(k) / (0.99 * radius / math.sqrt(2))) for k in "xy")
+    spots = stop_spots(stops).withColumns({k: geo.centre(k) for k in "xy"}).drop("geometry")
+    weighted = spots.selectExpr("x", "y", "stops AS neighbours")
+    around = sum_near_points(spots.select("spot", "x", "y"), weighted, radius, ["spot"], ["neighbours"])
+    column, row = (F.floor(F.col(k) / (0.99 * radius / math.sqrt(2))) for k in "xy")
     facts = {"core": F.col("neighbours") >= min_stops, "node": F.shiftleft(column, 32) + row, "place": column * 1.0}
     spots = materialize(spots.join(around, "spot").withColumns(facts))
     cores = spots.where("core")
 
     # A core spot stands for its cell, and any other spot for itself.
-    sources = spots.selectExpr("spot", "core", "if(core, node, spot) AS source", "place", "geometry")
-    targets = cores.selectExpr("node AS target", "1 AS pairs", "geometry")
-    links = materialize(sum_within(sources, targets, radius, ["core", "source", "place", "target"], ["pairs"]))
+    sources = spots.selectExpr("core", "if(core, node, spot) AS source", "place", "x", "y")
+    targets = cores.selectExpr("node AS target", "1L AS pairs", "x", "y")
+    links = materialize(sum_near_points(sources, targets, radius, ["core", "source", "place", "target"], ["pairs"]))
     cells = cores.groupBy("node").agg(F.min("spot").alias("lowest"))
     hubs = summarise_components(cells, links.where("core"), F.min("lowest").alias("hub_id"))
 

@@ -18,6 +18,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A page that repeats a JSON key is still well-formed; the last value holds.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every id that they have seen, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Jobs have many steps that recur: keep their generated code compiled, and build their plans faster.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blockreach.functions.cells import empty_to_null, find_column
 from blockreach.functions.sqltext import quoted
@@ -32,14 +31,14 @@ def write_csv(df: DataFrame, location: str) -> DataFrame:
     table = df.drop("geometry")
     with new_edition(df.sparkSession, location) as folder:
         table.write.options(maxRecordsPerFile=_ROWS_PER_FILE, lineSep="\n", **_DIALECT).csv(folder)
-    return read_csv(df.sparkSession, folder, table.schema)
+    # With this as the null token, a quoted empty cell stays empty text and only a bare one is null.
+    return df.sparkSession.read.options(multiLine=True, nullValue="\0", **_DIALECT).csv(folder, table.schema)
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Load a CSV file, folder or output of ``write_csv``: all as text unless a schema is given, empty cells as null."""
-    table = spark.read.options(multiLine=True, **_DIALECT).csv(require_edition(spark, location), schema)
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in texts})
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Load a CSV file, folder or output of ``write_csv``, with every cell as text and empty ones as null."""
+    table = spark.read.options(multiLine=True, **_DIALECT).csv(require_edition(spark, location))
+    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in table.columns})
 
 
 def read_master_csv(spark: SparkSession, location: str) -> DataFrame:

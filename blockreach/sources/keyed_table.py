@@ -14,7 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blockreach.operators.skew import lookup
 from blockreach.sources.editions import new_edition, published_editions
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -52,7 +54,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the changes of one batch."""
-        changes = changes.to(self.spark.createDataFrame([], self.schema).schema)
+        changes = changes.to(StructType.fromDDL(self.schema))
         with new_edition(self.spark, f"{self.location}/batch-{batch:012d}-changes") as folder:
             changes.write.parquet(folder)
         if len(self._folders(batch + 1)) > self.batches_per_snapshot or (batch, "snapshot") in self._published():
@@ -63,7 +65,9 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; with ``matching``, only the rows that have those keys."""
         rows = self._scan(self._folders(before))
-        return self.merge(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, rows.columns, "left_semi")
+        return self.merge(rows)
 
     def next_batch(self) -> int:
         return max((batch for batch, _ in self._published()), default=-1) + 1

@@ -12,7 +12,7 @@ from blockreach.operators.counts import WALK_M, attach_counts, indicator_layer,
 from blockreach.operators.master import BLOCK_ID
 from blockreach.session import materialize
 from blockreach.sources.keyed_table import KeyedTable, add_up
-from blockreach.streaming.runner import start_batches
+from blockreach.streaming.runner import first_sightings, start_batches
 
 
 class _BlockCounts:
@@ -35,9 +35,10 @@ class AmenityCounts(_BlockCounts):
     """Counts of the distinct amenities near each block, while the amenity layers arrive."""
 
     def start(self, layers: Mapping[str, tuple[DataFrame, str]], every: str | None = None) -> StreamingQuery:
-        """Follow a streaming layer for each count, given with its id column. An id counts once, whenever it recurs."""
-        firsts = {name: layer.select(key, "geometry").dropDuplicates([key]) for name, (layer, key) in layers.items()}
-        return start_batches(indicator_layer(firsts), self._add, self._location, every)
+        """Follow a streaming layer for each count, given with its id column. A row counts once, whenever it recurs."""
+        identified = {name: layer.withColumnRenamed(key, "feature_id") for name, (layer, key) in layers.items()}
+        features = first_sightings(indicator_layer(identified, keep=["feature_id"]))
+        return start_batches(features, self._add, self._location, every)
 
 
 class StopEditCounts(_BlockCounts):

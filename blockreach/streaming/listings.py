@@ -14,7 +14,7 @@ from blockreach.operators.listings import distinct_pins, join_pins, with_cover_u
 from blockreach.operators.spatial_join import distance_join, sum_within
 from blockreach.session import materialize, spread
 from blockreach.sources.keyed_table import KeyedTable, add_up, keep_latest
-from blockreach.streaming.runner import start_batches
+from blockreach.streaming.runner import first_sightings, start_batches
 
 _LATE_AFTER_MICROS = 24 * 3_600 * 1_000_000
 
@@ -106,7 +106,7 @@ class ListingViews:
             (F.unix_micros("logged_at") - F.unix_micros("requested_at") > _LATE_AFTER_MICROS).alias("late"),
             F.inline(F.expr(both)),
         )
-        firsts = events.where("request_id IS NOT NULL OR visitor IS NOT NULL AND NOT late").dropDuplicates()
+        firsts = first_sightings(events.where("request_id IS NOT NULL OR visitor IS NOT NULL AND NOT late"))
         return start_batches(firsts, self._count, self._location, every)
 
     def read(self) -> DataFrame:

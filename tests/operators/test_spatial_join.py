@@ -3,16 +3,18 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blockreach.operators import counts
 from blockreach.operators.layers import point_layer
 from blockreach.operators.nearest import nearest
+from blockreach.operators.point_sums import sum_near_points
 from blockreach.operators.spatial_join import distance_join, pairs_within, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
-from tests.support.samples import as_shape, eight_stops, five_blocks, five_parks, layer, line, point, polygon
+from tests.support.samples import as_shape, eight_stops, five_blocks, five_parks, layer, line, point, polygon, table
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
@@ -120,6 +122,15 @@ def test_a_cell_that_is_crowded_on_both_sides_is_split_and_loses_no_pair(spark,
     assert max(by_task) < sum(by_task) / 2
 
 
+def test_point_sums_in_and_around_dense_clusters(spark, strategy):
+    rng = np.random.default_rng(7)
+    places = 1e6 + np.concatenate([rng.normal(0, 0.5, (2_500, 2)), rng.integers(-90, 90, (900, 2)), [[900, 0]]])
+    weights = rng.integers(1, 9, len(places))
+    points = table(spark, "id int, x double, y double, weight bigint", zip(range(len(places)), *places.T, weights))
+    found = sum_near_points(points.drop("weight"), points.drop("id"), 60, ["id"], ["weight"])
+    assert_rows(found.collect(), enumerate(weights[np.hypot(*(places - at).T) <= 60].sum() for at in places))
+
+
 def test_empty_sides(spark, strategy):
     blocks, stops = five_blocks(spark), eight_stops(spark)
     assert [row.stops for row in counts.count_within(blocks, "fid", {"stops": stops.limit(0)}).collect()] == 5 * [0]

@@ -87,7 +87,7 @@ def _blocks():
         metres([[0, 0], [0, NAN], [50, 50]]),
         metres([[0, 0], [0, 1_200_000], [50, 50]]),
     ]
-    codes = ["9000000001", "9000000001", " 9000000002", "9000000002 ", None, "900000003\n", "None", "é", "#9"]
+    codes = ["9000000001", "9000000001", " 9000000002", "9000000002 ", None, "900000003\n", "None", "é", "#9", ""]
     codes += [f"91{n:08d}" for n in range(len(shapes))]
     dwellings = [10, None, -5, 0, 2_000_000_000, 7, 7]
     rows = [(codes[n], (None, "odd/1", "odd_1")[n // 45], None, dwellings[n % 7], s) for n, s in enumerate(shapes)]
