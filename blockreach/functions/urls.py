@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the storage service serves the objects of a public bucket.
+_PUBLIC_PREFIX = "{base_url}/storage/v1/object/public/{bucket}/"
+
 
 @dataclass(frozen=True)
 class ImageStore:
@@ -17,5 +20,5 @@ class ImageStore:
 
     def url(self, path: Column) -> Column:
         """The address of a path, which is neither trimmed nor escaped. Null for a null or empty path."""
-        prefix = f"{self.base_url.rstrip('/')}/storage/v1/object/public/{self.bucket}/"
+        prefix = _PUBLIC_PREFIX.format(base_url=self.base_url.rstrip("/"), bucket=self.bucket)
         return F.when(path != "", F.concat(F.lit(prefix), path))

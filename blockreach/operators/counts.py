@@ -11,6 +11,7 @@ from blockreach.functions.sqltext import quoted
 from blockreach.operators.layers import distinct_shapes, stack_layers
 from blockreach.operators.spatial_join import sum_by_radius, sum_within
 
+# The standard catchment, in metres: about a ten-minute walk.
 WALK_M = 800.0
 
 

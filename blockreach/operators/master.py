@@ -21,6 +21,7 @@ from blockreach.operators.scoring import score_counts
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize
 
+# The names of the block id, block code and row order columns, and of the stop and park layers.
 BLOCK_ID = "fid"
 CODE = "mancodigo"
 LINE = "line_no"

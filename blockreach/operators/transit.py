@@ -120,10 +120,11 @@ def choose_sites(unserved: DataFrame, key: str, by: str, distance: float, picks:
 
     served = pairs.limit(0).withColumn("pick_no", F.lit(0))
     for pick_no in range(1, picks + 1):
-        offers = pairs.join(served, "block", "left_anti")
-        gains = offers.groupBy(by, "site").agg(F.sum("homes").alias("gain")).where("gain > 0")
-        best = gains.groupBy(by).agg(F.min(F.struct(-F.col("gain"), "site"))["site"].alias("site"))
-        newly_served = offers.join(best, "site", "left_semi").withColumn("pick_no", F.lit(pick_no))
-        served = materialize(served.unionByName(newly_served))
+        gains = pairs.join(served, "block", "left_anti").groupBy(by, "site").agg(F.sum("homes").alias("gain"))
+        best = materialize(gains.where("gain > 0").groupBy(by).agg(F.expr("min_by(site, (-gain, site)) AS site")))
+        if best.isEmpty():
+            break
+        newly_served = pairs.join(best, "site", "left_semi").join(served, "block", "left_anti")
+        served = materialize(served.unionByName(newly_served.withColumn("pick_no", F.lit(pick_no))))
     gained = (F.sum("homes").alias("gained_dwellings"), F.sum("rows").alias("gained_rows"))
     return served.groupBy(by, "pick_no", F.col("site").alias(key)).agg(*gained)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import resources
 
@@ -28,6 +29,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def plain_sql(name: str) -> str:
     """A query's result stated as plain DuckDB SQL over the input tables, from ``sql/<name>.sql``.
 
-    The SQL makes no attempt to scale. It documents the result, and the tests hold the query to it.
+    The SQL makes no attempt to scale. It documents the result, and the tests hold the query to it. A line
+    ``-- include <name>`` stands for another such file.
     """
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"^-- include (\S+)\n", lambda line: plain_sql(line[1]), text, flags=re.MULTILINE)

@@ -66,15 +66,15 @@ def materialize(df: DataFrame) -> DataFrame:
     own columns, and tells the optimizer its true size.
     """
     folder = run_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
     if (made := _intermediates.get()) is not None:
         made.append(folder)
-    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` made inside it."""
+    """When the block ends, remove the folders that ``materialize`` made inside it, and nothing else."""
     made: list[str] = []
     token = _intermediates.set(made)
     try:
@@ -82,7 +82,8 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _intermediates.reset(token)
         for folder in made:
-            files.remove(spark, folder)
+            system, path = files.resolve(spark, folder)
+            system.delete(path, True)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that it means the same on every machine."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -34,17 +36,11 @@ def escape_glob(location: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
-    system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    system, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if it exists."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.create(path, False).close()
-
-
-def remove(spark: SparkSession, location: str) -> None:
-    """Delete a folder. Only for intermediate results that the caller has just made under a fresh name."""
-    system, path = _resolve(spark, location)
-    system.delete(path, True)

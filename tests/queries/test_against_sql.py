@@ -4,7 +4,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from blockreach.plans import downloads, listings, plain_sql, rankings, scores, updates
+from blockreach.plans import downloads, listings, plain_sql, proximity, rankings, scores, updates
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, checks
 
@@ -13,6 +13,8 @@ QUERIES = [
     downloads.resume_downloads,
     listings.listing_image_audit,
     listings.price_percentile_scores,
+    proximity.count_stops_near_blocks,
+    proximity.park_counts_by_kind,
     rankings.answer_browse_requests,
     rankings.answer_top_requests,
     rankings.browse_blocks,
@@ -20,10 +22,15 @@ QUERIES = [
     rankings.top_blocks,
     rankings.top_blocks_missing_layer,
     rankings.top_blocks_per_district,
+    scores.best_served_blocks,
     scores.block_code_audit,
+    scores.build_master_table,
     scores.master_csv_round_trip,
+    scores.refresh_master_table,
     scores.rescore_master_table,
+    scores.true_count_scores,
     updates.merge_stop_edits,
+    updates.stream_amenity_counts,
     updates.stream_listing_views,
 ]
 
