@@ -18,6 +18,7 @@ def to_number(cell: Column) -> Column:
 
 
 def empty_to_null(cell: Column) -> Column:
+    """The text, or null if it is empty. Blank text stays."""
     return F.when(cell != "", cell)
 
 

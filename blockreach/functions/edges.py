@@ -7,13 +7,7 @@ All distances are squared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from blockreach.functions.geometry import BOX_FIELDS, is_closed_sql, ring_steps_sql
-from blockreach.functions.sqltext import double, let, square, struct
-
-RUN_EDGES = 12
+from blockreach.functions.sqltext import double, square
 
 
 def box_gap_sql(a: str, b: str) -> str:
@@ -80,58 +74,3 @@ def point_edge_distance_sql(x: str, y: str, edge: str) -> str:
 def ray_crosses_sql(x: str, y: str, edge: str) -> str:
     """Whether the ray from a point due east crosses the edge."""
     return f"(({edge}y1 > {y}) != ({edge}y2 > {y}) AND ({side_sql(edge, x, y)} > 0) = ({edge}y2 > {y}))"
-
-
-def chain_sql(geometry: str, part: str) -> str:
-    """A part as a chain in which every vertex starts an edge: rings are closed, other parts repeat their end."""
-    closed = f"{geometry}.kind = 'polygon' AND size({part}) > 1 AND {is_closed_sql(part)}"
-    last = f"element_at({part}, if({geometry}.kind = 'polygon', 1, -1))"
-    return f"if({closed}, {part}, concat({part}, array({last})))"
-
-
-def edge_runs(geometry: str = "geometry") -> Column:
-    """A usable shape as short runs of edges, each with its own box, so that far stretches can be skipped.
-
-    A run has the box fields, ``xs`` and ``ys``. ``opens`` is the part's number, from 1, on the first run of a
-    part and 0 on the others.
-    """
-    coordinates = {"xs": "transform(chain, v -> v[0])", "ys": "transform(chain, v -> v[1])"}
-    whole = struct(**{k: f"{geometry}.bbox.{k}" for k in BOX_FIELDS}, opens="1", **coordinates)
-    run = let(
-        struct(
-            **{k: f"array_{k[1:]}(run.{k[0]}s)" for k in BOX_FIELDS},
-            opens="if(start = 1, part_no + 1, 0)",
-            xs="run.xs",
-            ys="run.ys",
-        ),
-        run=struct(**{k: f"slice(axes.{k}, start, {RUN_EDGES + 1})" for k in coordinates}),
-    )
-    runs = let(
-        f"transform(sequence(1, size(chain) - 1, {RUN_EDGES}), start -> {run})",
-        chain=chain_sql(geometry, "part"),
-        axes=struct(**coordinates),
-    )
-    is_short = f"size({geometry}.parts) = 1 AND size({geometry}.parts[0]) <= {RUN_EDGES}"
-    one_run = f"transform(array({chain_sql(geometry, f'{geometry}.parts[0]')}), chain -> {whole})"
-    return F.expr(f"if({is_short}, {one_run}, flatten(transform({geometry}.parts, (part, part_no) -> {runs})))")
-
-
-def reach_paths(distance: float, geometry: str = "geometry") -> Column:
-    """Paths such that the ground within ``distance`` of them is the ground within ``distance`` of the shape.
-
-    These are the shape's own chains and, for a polygon so wide that its middle may be out of their reach, a
-    lattice of points inside it. Null for an unusable shape.
-    """
-    step, box = double(distance), f"{geometry}.bbox"
-    chains = f"transform({geometry}.parts, part -> {chain_sql(geometry, 'part')})"
-    multiples = (f"sequence(ceil({box}.{k}min / {step}), floor({box}.{k}max / {step}))" for k in "xy")
-    xs, ys = (f"transform({numbers}, n -> n * {step})" for numbers in multiples)
-    left_of = "({b}[0] - {a}[0]) * (y - {a}[1]) > ({b}[1] - {a}[1]) * (x - {a}[0])"
-    crosses = ring_steps_sql("ring", f"({{a}}[1] > y) != ({{b}}[1] > y) AND ({left_of}) = ({{b}}[1] > y)")
-    crossings = f"size(array_remove(flatten(transform({geometry}.parts, ring -> {crosses})), false))"
-    row = f"transform(filter({xs}, x -> {crossings} % 2 = 1), x -> array(array(x, y), array(x, y)))"
-    is_wide = f"{geometry}.kind = 'polygon' AND least({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) > 1.9 * {step}"
-    return F.expr(
-        f"CASE WHEN {box} IS NULL THEN NULL "
-        f"WHEN {is_wide} THEN concat({chains}, flatten(transform({ys}, y -> {row}))) ELSE {chains} END"
-    )

@@ -8,16 +8,19 @@ A geometry is ``struct<kind, parts, bbox>``:
 * ``bbox`` is set only if the shape is *usable*: it has a vertex, no null or empty part, and all its
   vertices lie in the mapped area. Other shapes keep their rows but are near nothing.
 
-Arguments of type ``str`` are column names or SQL expressions.
+The measures read the column ``geometry`` and are null for an unusable shape. Arguments of type ``str`` are column
+names or SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blockreach.functions.projection import mapped_area, project_parts_sql
-from blockreach.functions.sqltext import double, let, struct
+from blockreach.functions.sqltext import double, let, struct, total
 
 PARTS_TYPE = "array<array<array<double>>>"
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
@@ -33,16 +36,10 @@ def shape(kind: str, parts: str, srid: int | None) -> Column:
         west, south, east, north = map(double, mapped_area(srid))
         usable += f" AND box.xmin >= {west} AND box.ymin >= {south} AND box.xmax <= {east} AND box.ymax <= {north}"
     # A missing number becomes NaN, which Spark sorts above every limit.
-    axis = "transform(flatten(members), v -> coalesce(get(v, {}), double('NaN')))"
-    return F.expr(
-        let(
-            struct(kind=kind, parts="members", bbox=f"if({usable}, box, NULL)"),
-            members=parts,
-            xs=axis.format(0),
-            ys=axis.format(1),
-            box=struct(xmin="array_min(xs)", ymin="array_min(ys)", xmax="array_max(xs)", ymax="array_max(ys)"),
-        )
-    )
+    xs, ys = (f"transform(flatten(members), v -> coalesce(get(v, {n}), double('NaN')))" for n in (0, 1))
+    box = struct(xmin="array_min(xs)", ymin="array_min(ys)", xmax="array_max(xs)", ymax="array_max(ys)")
+    geometry = struct(kind=kind, parts="members", bbox=f"if({usable}, box, NULL)")
+    return F.expr(let(geometry, members=parts, xs=xs, ys=ys, box=box))
 
 
 def projected(geometry: str, source: int, target: int) -> Column:
@@ -52,95 +49,85 @@ def projected(geometry: str, source: int, target: int) -> Column:
     return shape(f"{geometry}.kind", parts, None)
 
 
-def is_usable(geometry: str = "geometry") -> Column:
-    return F.col(f"{geometry}.bbox").isNotNull()
-
-
-def usable_parts(geometry: str = "geometry") -> Column:
-    """The parts of a usable shape, else null."""
-    return F.when(is_usable(geometry), F.col(f"{geometry}.parts"))
-
-
-def part_count(geometry: str = "geometry") -> Column:
-    return F.array_size(usable_parts(geometry))
-
-
-def vertex_count(geometry: str = "geometry") -> Column:
-    return F.array_size(F.flatten(usable_parts(geometry)))
+def is_usable() -> Column:
+    """Whether the shape can be measured; never null."""
+    return F.isnotnull("geometry.bbox")
 
 
-def centre(axis: str, geometry: str = "geometry") -> Column:
-    """The middle of the bounding box along ``x`` or ``y``."""
-    return F.expr(f"({geometry}.bbox.{axis}min + {geometry}.bbox.{axis}max) / 2")
+def usable_parts() -> Column:
+    """The parts as they are stored."""
+    return F.when(is_usable(), F.col("geometry.parts"))
 
 
-def extent(axis: str, geometry: str = "geometry") -> Column:
-    """The size of the bounding box along ``x`` or ``y``."""
-    return F.expr(f"{geometry}.bbox.{axis}max - {geometry}.bbox.{axis}min")
+def closed_rings() -> Column:
+    """A polygon's rings without heights, open ones closed by one more vertex."""
+    closed = f"if({is_closed_sql('ring')}, ring, concat(ring, array(ring[0])))"
+    return _if_usable(f"transform(geometry.parts, ring -> transform({closed}, v -> array(v[0], v[1])))")
 
 
-def same_vertex_sql(a: str, b: str) -> str:
-    return f"({a}[0] = {b}[0] AND {a}[1] = {b}[1])"
+def part_count() -> Column:
+    """The number of rings, paths or points."""
+    return F.array_size(usable_parts())
 
 
-def is_closed_sql(ring: str) -> str:
-    return same_vertex_sql(f"{ring}[0]", f"element_at({ring}, -1)")
+def vertex_count() -> Column:
+    """The number of stored vertices."""
+    return F.array_size(F.flatten(usable_parts()))
 
 
-def closed_rings(geometry: str = "geometry") -> Column:
-    """The rings of a usable polygon without heights, open ones closed by one more vertex."""
-    closed = f"if({is_closed_sql('ring')}, ring, concat(ring, array(ring[0])))"
-    rings = f"transform({geometry}.parts, ring -> transform({closed}, v -> array(v[0], v[1])))"
-    return F.when(is_usable(geometry), F.expr(rings))
+def centre(axis: str) -> Column:
+    """The middle of the bounding box along ``x`` or ``y``."""
+    return F.expr(f"(geometry.bbox.{axis}min + geometry.bbox.{axis}max) / 2")
 
 
-def sum_sql(values: str, item: str, term: str) -> str:
-    """The sum of ``term`` with ``item`` standing for each element of ``values``."""
-    return f"aggregate({values}, 0D, (so_far, {item}) -> so_far + {term})"
+def extent(axis: str) -> Column:
+    """The size of the bounding box along ``x`` or ``y``."""
+    return F.expr(f"geometry.bbox.{axis}max - geometry.bbox.{axis}min")
 
 
-def ring_steps_sql(ring: str, term: str) -> str:
-    """An array of ``term`` for every edge of a ring, from vertex ``{a}`` to vertex ``{b}``."""
-    return f"transform({ring}, (v, i) -> {term.format(a='v', b=f'{ring}[(i + 1) % size({ring})]')})"
+def degree_bounds() -> list[Column]:
+    """The bounding box of a shape in degrees, as four named columns."""
+    names = ("lon_min", "lat_min", "lon_max", "lat_max")
+    return [F.col(f"geometry.bbox.{side}").alias(name) for side, name in zip(BOX_FIELDS, names)]
 
 
-_STEP_LENGTH = "sqrt(pow({b}[0] - {a}[0], 2) + pow({b}[1] - {a}[1], 2))"
+def length() -> Column:
+    """The perimeter of a polygon or the length of a line."""
+    steps = each_edge_sql("part", lambda a, b: f"hypot({b}[0] - {a}[0], {b}[1] - {a}[1])")
+    drawn = f"slice({steps}, 1, size(part) - int(geometry.kind != 'polygon'))"
+    return _if_usable(total(f"flatten(transform(geometry.parts, part -> {drawn}))"))
 
 
-def ring_length_sql(ring: str) -> str:
-    return sum_sql(ring_steps_sql(ring, _STEP_LENGTH), "step", "step")
+def ring_areas() -> Column:
+    """The signed area of each ring of a polygon: positive if it runs clockwise, as outlines do."""
 
+    def under_edge(a: str, b: str) -> str:
+        # Heights are taken from the first vertex, to keep the digits that matter.
+        return f"({b}[0] - {a}[0]) * (({a}[1] - ring[0][1]) + ({b}[1] - ring[0][1]))"
 
-def signed_area_sql(ring: str) -> str:
-    """Positive for an anticlockwise ring. Taken about the first vertex, to keep its digits."""
-    trapezoid = f"(({{a}}[0] - {ring}[0][0]) + ({{b}}[0] - {ring}[0][0])) * ({{b}}[1] - {{a}}[1])"
-    return f"({sum_sql(ring_steps_sql(ring, trapezoid), 'step', 'step')} / 2)"
+    return _if_usable(f"transform(geometry.parts, ring -> {total(each_edge_sql('ring', under_edge))} / 2)")
 
 
-def length(geometry: str = "geometry") -> Column:
-    """The perimeter of a polygon or the length of a line; null for an unusable shape."""
-    path_steps = f"transform(part, (v, i) -> {_STEP_LENGTH.format(a='part[greatest(i - 1, 0)]', b='v')})"
-    of_part = f"if({geometry}.kind = 'polygon', {ring_length_sql('part')}, {sum_sql(path_steps, 'step', 'step')})"
-    return F.when(is_usable(geometry), F.expr(sum_sql(f"{geometry}.parts", "part", of_part)))
+def shape_key() -> Column:
+    """A 128-bit fingerprint that copies of a shape share, to join on in place of all its vertices; never null."""
+    content = "geometry.kind, transform(geometry.parts, part -> size(part)), geometry.parts"
+    return F.expr(struct(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})"))
 
 
-def oriented_area(geometry: str = "geometry") -> Column:
-    """The area of a clean polygon, whose outlines run clockwise and whose holes run anticlockwise."""
-    return F.when(is_usable(geometry), F.expr(sum_sql(f"{geometry}.parts", "ring", f"-{signed_area_sql('ring')}")))
+def same_vertex_sql(a: str, b: str) -> str:
+    """Whether two vertices are exactly equal, heights aside."""
+    return f"({a}[0] = {b}[0] AND {a}[1] = {b}[1])"
 
 
-def outline_count(geometry: str = "geometry") -> Column:
-    """The number of clockwise rings, which in a clean polygon is its number of pieces."""
-    return F.expr(f"array_size(filter({geometry}.parts, ring -> {signed_area_sql('ring')} < 0))")
+def is_closed_sql(ring: str) -> str:
+    """Whether a ring lists its first vertex again at the end."""
+    return same_vertex_sql(f"{ring}[0]", f"element_at({ring}, -1)")
 
 
-def shape_key(geometry: str = "geometry") -> Column:
-    """A 128-bit fingerprint that copies of a shape share, to join on in place of all its vertices."""
-    content = f"{geometry}.kind, transform({geometry}.parts, part -> size(part)), {geometry}.parts"
-    return F.expr(struct(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})"))
+def each_edge_sql(ring: str, term: Callable[[str, str], str]) -> str:
+    """An array of ``term`` for every edge of a ring, given its two ends. The last edge leads back to the start."""
+    return f"transform({ring}, (v, i) -> {term('v', f'{ring}[(i + 1) % size({ring})]')})"
 
 
-def degree_bounds(geometry: str = "geometry") -> list[Column]:
-    """The bounding box of a shape in degrees, as four named columns."""
-    names = ("lon_min", "lat_min", "lon_max", "lat_max")
-    return [F.col(f"{geometry}.bbox.{side}").alias(name) for side, name in zip(BOX_FIELDS, names)]
+def _if_usable(measure: str) -> Column:
+    return F.when(is_usable(), F.expr(measure))

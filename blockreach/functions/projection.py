@@ -55,10 +55,12 @@ class TransverseMercator:
 
     @property
     def radius(self) -> float:
+        """Metres on the map per radian of the series."""
         return self.scale * _RECTIFYING_RADIUS
 
     @property
     def equator_northing(self) -> float:
+        """The y coordinate of the equator."""
         phi = math.radians(self.latitude)
         isometric = math.asinh(math.tan(phi)) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * math.sin(phi))
         xi = math.atan(math.sinh(isometric))

@@ -17,6 +17,11 @@ def square(term: str) -> str:
     return f"(({term}) * ({term}))"
 
 
+def total(values: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
+
+
 def let(body: str, **bindings: str) -> str:
     """Evaluate each binding once, in order, and then ``body``, which may use them by name.
 

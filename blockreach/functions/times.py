@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def utc_day(instant: Column) -> Column:
+    """The date on which an instant falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from blockreach.functions.sqltext import quoted
 from blockreach.operators.buffers import buffer
-from blockreach.operators.counts import WALK_M
+from blockreach.operators.counts import WALK_M, count_on_buffers, totals_by_code
 from blockreach.operators.layers import reproject
 from blockreach.operators.master import BLOCK_ID, CODE, STOPS, code_as_text, code_counts
 from blockreach.operators.skew import lookup
@@ -49,9 +49,11 @@ def store_counted_buffers(
     at_least_one: bool = True,
 ) -> DataFrame:
     """Store each block's buffer with the number of amenities that touch that very polygon, summed by code."""
-    buffers = materialize(buffer(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), distance, area="area_m2"))
-    counts = code_counts(buffers, {column: amenities}, 0.0, at_least_one, cell=3 * distance)
-    return write_layer(_with_count(buffers, counts, column), target)
+    blocks = code_as_text(reproject(blocks)).selectExpr(BLOCK_ID, CODE, "geometry", "geometry.bbox AS core")
+    buffers = materialize(buffer(blocks, distance, area="area_m2"))
+    counted = count_on_buffers(buffers, BLOCK_ID, {column: amenities}, distance)
+    counts = totals_by_code(counted, CODE, [column], [column] if at_least_one else [])
+    return write_layer(_with_count(buffers.drop("core"), counts, column), target)
 
 
 def _with_count(layer: DataFrame, counts: DataFrame, column: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Answer:
     document: DataFrame
 
     def json(self) -> str:
+        """The document as text."""
         return self.document.first()[0]
 
     def deliver(self, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_WORK_PER_SLICE = 200_000
+_WORK_PER_SLICE = 50_000
 
 
 class Parts(NamedTuple):
@@ -31,10 +31,12 @@ class Edges(NamedTuple):
 
 
 def starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each list begins, when lists of these sizes are laid end to end."""
     return np.cumsum(sizes) - sizes
 
 
 def owners(sizes: np.ndarray) -> np.ndarray:
+    """The list that each element belongs to."""
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
@@ -44,6 +46,12 @@ def spans(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - starts(sizes)[owner]
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row and for each row that differs from the one before."""
+    differs = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.append(True, differs)[: len(columns[0])]
+
+
 def slices(work: np.ndarray) -> Iterator[slice]:
     """Consecutive slices with a bounded sum of ``work``, which keeps temporary arrays small."""
     cuts = np.flatnonzero(np.diff(starts(work) // _WORK_PER_SLICE)) + 1
@@ -64,6 +72,7 @@ def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def nest(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """The reverse of ``unnest``."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
@@ -80,6 +89,7 @@ def write_records(owner: np.ndarray, fields: dict[str, np.ndarray], rows: int) -
 
 
 def read_parts(shapes: pa.Array) -> Parts:
+    """The first two numbers of every vertex. A null shape has no parts."""
     parts, shape_sizes = unnest(shapes)
     vertices, part_sizes = unnest(parts)
     numbers, widths = unnest(vertices)
@@ -88,6 +98,7 @@ def read_parts(shapes: pa.Array) -> Parts:
 
 
 def write_parts(parts: Parts) -> pa.Array:
+    """The reverse of ``read_parts``."""
     vertices = nest(pa.array(np.column_stack([parts.x, parts.y]).ravel()), np.full(len(parts.x), 2))
     return nest(nest(vertices, parts.part_sizes), parts.shape_sizes)
 

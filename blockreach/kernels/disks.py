@@ -1,4 +1,4 @@
-"""The outline of a union of equal disks.
+"""The arcs that bound a union of equal disks.
 
 A buffer is drawn as the union of disks set along a shape. Its outline consists of the arcs that no other disk
 covers. Each circle finds those from its neighbours alone, so the work can be split by tile, and concave,
@@ -11,23 +11,33 @@ For a distance of 800 m, disks are at most 80 m apart (up to 1.0 m short), centr
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from blockreach.kernels import arrays
+from blockreach.kernels import arrays, chords
 
+# As shares of the distance: the gap between disks, the lattice of their centres, and a cell so small that the disks
+# in it all hold one another's centres. There, a disk whose circle is covered is covered entirely.
 SPACING = 1 / 10
 LATTICE = 1 / 1600
-# Disks whose centres share a cell of this size all hold one another's centres.
 CELL = 0.7
 
-_CHORD_ANGLE = math.tau / 64
-# Circles are drawn slightly large, so that the polygon of their chords has the area of the true disk.
-INFLATION = math.sqrt(_CHORD_ANGLE / math.sin(_CHORD_ANGLE))
-
+# Angles are integers, this many to a full turn.
 _TURN = 1 << 40
 _FIRST_CHUNK = 24
+_CURVE_BITS = 8
+
+
+class _Gaps(NamedTuple):
+    """Uncovered arcs: the index of each one's circle and of the circles at its two ends, and its angles."""
+
+    circle: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    start: np.ndarray
+    sweep: np.ndarray
 
 
 def buffer_paths(paths: pa.Array, distance: float) -> pa.Array:
@@ -37,70 +47,21 @@ def buffer_paths(paths: pa.Array, distance: float) -> pa.Array:
     edge, step = arrays.spans(steps)
     lattice, along = LATTICE * distance, step / steps[edge]
     x, y = (np.rint((a[edge] + (b - a)[edge] * along) / lattice) * lattice for a, b in ((x1, x2), (y1, y2)))
-    return _trace(*_outline_arcs(owner[edge], x, y, distance), distance, len(paths))
+    centres = arrays.write_records(owner[edge], {"x": x, "y": y}, len(paths))
+    return chords.join_arcs(outline_arcs(centres, distance), distance)
 
 
 def outer_centres(centres: pa.Array, distance: float) -> pa.Array:
-    """Each list of centres without most of those whose disks add nothing to the union."""
-    group, point = arrays.read_records(centres)
-    group, x, y = _thin(group, point["x"], point["y"], distance)
-    return arrays.write_records(group, {"x": x, "y": y}, len(centres))
-
-
-def outline_arcs(centres: pa.Array, distance: float) -> pa.Array:
-    """For each list of centres, the arcs that bound the union of their disks."""
-    group, point = arrays.read_records(centres)
-    return arrays.write_records(*_outline_arcs(group, point["x"], point["y"], distance), len(centres))
+    """Each list of centres without repeats, and without most of those whose disks add nothing to the union.
 
-
-def join_arcs(arcs: pa.Array, distance: float) -> pa.Array:
-    """For each complete list of arcs, the polygon that they bound."""
-    return _trace(*arrays.read_records(arcs), distance, len(arcs))
-
-
-def _uncovered(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, radius: float) -> list[np.ndarray]:
-    """The uncovered arcs of circles whose neighbours are given as index ranges, a row of ranges per circle.
-
-    Returns each arc's circle, the circles at its two ends, its start and its anticlockwise sweep. Angles
-    are integers with a stretch of their own for each circle, so one sort and one running maximum serve all.
+    Within a crowded cell, centres are compared in ever larger chunks, so that few are left when all meet.
     """
-    found = []
-    for rows in arrays.slices((last - first).sum(axis=1)):
-        slot, step = arrays.spans((last[rows] - first[rows]).ravel())
-        circle, other = rows.start + slot // first.shape[1], first[rows].ravel()[slot] + step
-        dx, dy = x[other] - x[circle], y[other] - y[circle]
-        apart = np.sqrt(dx * dx + dy * dy) / (2 * radius)
-        meets = (apart > 0) & (apart < 1)
-        circle, half = circle[meets], np.arccos(apart[meets]) * (_TURN / math.tau)
-        begin = (np.arctan2(dy[meets], dx[meets]) * (_TURN / math.tau) - half).astype(np.int64) % _TURN
-        begin += (circle - rows.start) * 4 * _TURN
-        order = np.argsort(begin, kind="stable")
-        other, begin, end = other[meets][order], begin[order], (begin + (2 * half).astype(np.int64))[order]
-
-        reach = np.maximum.accumulate(end)
-        holder = other[np.maximum.accumulate(np.where(end == reach, np.arange(len(end)), 0))]
-        neighbours = np.bincount(circle - rows.start, minlength=rows.stop - rows.start)
-        final = (np.cumsum(neighbours) - 1)[circle - rows.start]
-        wrapped, previous = reach[final] - _TURN, np.append(-2 * _TURN, reach)[:-1]
-        free_from = np.maximum(wrapped, previous)
-        gap = np.flatnonzero(begin > free_from)
-        before = holder[np.where(wrapped[gap] > previous[gap], final[gap], gap - 1)]
-        found.append((circle[gap], before, other[gap], free_from[gap] % _TURN, begin[gap] - free_from[gap]))
-        lone = rows.start + np.flatnonzero(neighbours == 0)
-        found.append((lone, lone, lone, np.zeros_like(lone), np.full_like(lone, _TURN)))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-def _thin(group: np.ndarray, x: np.ndarray, y: np.ndarray, distance: float) -> tuple[np.ndarray, ...]:
-    """Drop repeated centres, and those in crowded cells whose circle is covered, in ever larger chunks of a Z curve."""
-    column, row = (np.floor(axis / (CELL * distance) * 256).astype(np.int64) for axis in (x, y))
-    curve = ((column >> 8) << 40) + ((row >> 8) << 16)
-    for bit in range(8):
-        curve += (column >> bit & 1) << 2 * bit | (row >> bit & 1) << 2 * bit + 1
-    order = np.lexsort((y, x, curve, group))
-    order = order[_changes(group[order], x[order], y[order])]
-    group, x, y = group[order], x[order], y[order]
-    cell = np.cumsum(_changes(group, curve[order] >> 16)) - 1
+    group, point = arrays.read_records(centres)
+    curve = _z_curve(point["x"], point["y"], CELL * distance)
+    order = np.lexsort((point["y"], point["x"], curve, group))
+    order = order[arrays.changes(group[order], point["x"][order], point["y"][order])]
+    group, x, y = group[order], point["x"][order], point["y"][order]
+    cell = np.cumsum(arrays.changes(group, curve[order] >> 2 * _CURVE_BITS)) - 1
 
     kept, chunk = np.ones(len(x), bool), _FIRST_CHUNK
     busy = np.flatnonzero(np.bincount(cell)[cell] > chunk)
@@ -109,85 +70,82 @@ def _thin(group: np.ndarray, x: np.ndarray, y: np.ndarray, distance: float) -> t
         first = np.arange(len(busy)) - arrays.spans(sizes)[1] % chunk
         last = np.minimum(first + chunk, np.cumsum(sizes)[cell[busy]])
         kept[busy] = False
-        kept[busy[_uncovered(x[busy], y[busy], first[:, None], last[:, None], distance)[0]]] = True
+        kept[busy[_uncovered(x[busy], y[busy], first[:, None], last[:, None], distance).circle]] = True
         busy, chunk = busy[kept[busy] & (sizes[cell[busy]] > chunk)], 2 * chunk
-    return group[kept], x[kept], y[kept]
-
+    return arrays.write_records(group[kept], {"x": x[kept], "y": y[kept]}, len(centres))
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """True for the first row and for each row that differs from the one before."""
-    differs = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.append(True, differs)[: len(columns[0])]
 
-
-def _outline_arcs(group: np.ndarray, x: np.ndarray, y: np.ndarray, distance: float) -> tuple[np.ndarray, dict]:
-    """The bounding arcs by group. ``head`` and ``tail`` name an arc's ends after the two circles that meet there."""
-    radius = INFLATION * distance
-    group, x, y = _thin(group, x, y, distance)
+def outline_arcs(centres: pa.Array, distance: float) -> pa.Array:
+    """For each list of centres, the arcs that bound the union of their disks, in the form that ``chords`` joins."""
+    radius = chords.INFLATION * distance
+    group, point = arrays.read_records(outer_centres(centres, distance))
     # Complex numbers sort by their real part first: here by group and strip, then by height.
-    place = group * 2.0**32 + np.floor(x / (2 * radius)) + 1j * y
+    place = group * 2.0**32 + np.floor(point["x"] / (2 * radius)) + 1j * point["y"]
     order = np.argsort(place, kind="stable")
-    group, x, y, place = group[order], x[order] + 0.0, y[order] + 0.0, place[order]
+    group, x, y, place = group[order], point["x"][order], point["y"][order], place[order]
     first, last = (
         np.column_stack([np.searchsorted(place, place + strip + 2j * radius * side) for strip in (-1, 0, 1)])
         for side in (-1, 1)
     )
-    arcs = _uncovered(x, y, first, last, radius)
-    by_circle = np.argsort(arcs[0], kind="stable")
-    circle, before, after, start, sweep = (column[by_circle] for column in arcs)
-    name = arrays.scramble(arrays.scramble(x) ^ y.view(np.int64))
-    return group[circle], {
-        "x": x[circle],
-        "y": y[circle],
-        "start": start * (math.tau / _TURN),
-        "sweep": sweep * (math.tau / _TURN),
-        "head": arrays.scramble(name[before]) ^ name[circle],
-        "tail": arrays.scramble(name[circle]) ^ name[after],
+    gaps = _uncovered(x, y, first, last, radius)
+
+    # An arc's end is named after the two circles that meet there, so any task gives it the same name.
+    name = arrays.scramble(arrays.scramble(x + 0.0) ^ (y + 0.0).view(np.int64))
+    arcs = {
+        "x": x[gaps.circle],
+        "y": y[gaps.circle],
+        "start": gaps.start * (math.tau / _TURN),
+        "sweep": gaps.sweep * (math.tau / _TURN),
+        "head": arrays.scramble(name[gaps.before]) ^ name[gaps.circle],
+        "tail": arrays.scramble(name[gaps.circle]) ^ name[gaps.after],
     }
+    return arrays.write_records(group[gaps.circle], arcs, len(centres))
 
 
-def _cycles(group: np.ndarray, arc: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The arcs in clockwise ring order, and the number in each ring."""
-    head, tail = arc["head"] + group, arc["tail"] + group
-    # Where three circles meet in one point, an end may lack its match; such ends pair up from west to east.
-    orders = []
-    for own, other, angle in ((head, tail, arc["start"]), (tail, head, arc["start"] + arc["sweep"])):
-        loose = ~np.isin(own, other)
-        orders.append(np.lexsort((own, loose * (arc["x"] + arc["radius"] * np.cos(angle)), loose, group)))
-    preceding = np.empty(len(group), np.int64)
-    preceding[orders[0]] = orders[1]
-
-    links, walk, sizes = preceding.tolist(), [], []
-    for index in range(len(links)):
-        walked = len(walk)
-        while links[index] >= 0:
-            walk.append(index)
-            links[index], index = -1, links[index]
-        if len(walk) > walked:
-            sizes.append(len(walk) - walked)
-    return np.array(walk, np.int64), np.array(sizes, np.int64)
-
-
-def _trace(group: np.ndarray, arc: dict, distance: float, rows: int) -> pa.Array:
-    """Chain arcs into closed rings of chords: per row a struct of ``parts``, ``bbox`` and ``area``, or null."""
-    radius = INFLATION * distance
-    walk, arcs_per_ring = _cycles(group, {**arc, "radius": radius})
-    chords = np.ceil(arc["sweep"][walk] / _CHORD_ANGLE).astype(np.int64)
-    slot, step = arrays.spans(chords)
-    index = walk[slot]
-    angle = arc["start"][index] + arc["sweep"][index] * (1 - step / chords[slot])
-    x, y = arc["x"][index] + radius * np.cos(angle), arc["y"][index] + radius * np.sin(angle)
-
-    open_sizes = np.bincount(arrays.owners(arcs_per_ring), chords).astype(np.int64)
-    x, y = (np.insert(axis, np.cumsum(open_sizes), axis[arrays.starts(open_sizes)]) for axis in (x, y))
-    sizes, ring_owner = open_sizes + 1, group[walk[arrays.starts(arcs_per_ring)]]
-    first, owner = arrays.starts(sizes), np.repeat(ring_owner, sizes)
-    dx, dy = x - np.repeat(x[first], sizes), y - np.repeat(y[first], sizes)
-    area = np.bincount(owner[1:], dx[1:] * dy[:-1] - dx[:-1] * dy[1:], minlength=rows) / 2
-
-    rings = np.bincount(ring_owner, minlength=rows)
-    box = {name: np.zeros(rows) for name in ("xmin", "ymin", "xmax", "ymax")}
-    for side, axis, pick in zip(box.values(), (x, y, x, y), (np.minimum, np.minimum, np.maximum, np.maximum)):
-        side[rings > 0] = pick.reduceat(axis, first[_changes(ring_owner)])
-    fields = [arrays.write_parts(arrays.Parts(x, y, sizes, rings)), pa.StructArray.from_arrays(box.values(), box), area]
-    return pa.StructArray.from_arrays(fields, ["parts", "bbox", "area"], mask=pa.array(rings == 0))
+def _z_curve(x: np.ndarray, y: np.ndarray, cell: float) -> np.ndarray:
+    """A sort key with the cell in its high bits, that keeps points which are close within the cell together."""
+    column, row = (np.floor(axis / cell * 2**_CURVE_BITS).astype(np.int64) for axis in (x, y))
+    key = (((column >> _CURVE_BITS) << 24) + (row >> _CURVE_BITS)) << (2 * _CURVE_BITS)
+    for bit in range(_CURVE_BITS):
+        key += ((column >> bit & 1) + 2 * (row >> bit & 1)) << (2 * bit)
+    return key
+
+
+def _uncovered(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, radius: float) -> _Gaps:
+    """The uncovered arcs, by circle. Each circle's possible neighbours are given as a row of index ranges."""
+    found, has_neighbour = [], np.zeros(len(x), bool)
+    for rows in arrays.slices((last - first).sum(axis=1)):
+        slot, step = arrays.spans((last[rows] - first[rows]).ravel())
+        circle, other = rows.start + slot // first.shape[1], first[rows].ravel()[slot] + step
+        dx, dy = x[other] - x[circle], y[other] - y[circle]
+        apart = np.sqrt(dx * dx + dy * dy) / (2 * radius)
+        meets = (apart > 0) & (apart < 1)
+        has_neighbour[circle[meets]] = True
+        bearing, half = np.arctan2(dy[meets], dx[meets]), np.arccos(apart[meets])
+        begin, width = ((angle * (_TURN / math.tau)).astype(np.int64) for angle in (bearing - half, 2 * half))
+        found.append(_gaps_between(circle[meets], other[meets], begin % _TURN, width))
+    lone = np.flatnonzero(~has_neighbour)
+    found.append(_Gaps(lone, lone, lone, np.zeros_like(lone), np.full_like(lone, _TURN)))
+    columns = np.concatenate(found, axis=1)
+    return _Gaps(*columns[:, np.argsort(columns[0], kind="stable")])
+
+
+def _gaps_between(circle: np.ndarray, other: np.ndarray, begin: np.ndarray, width: np.ndarray) -> _Gaps:
+    """The gaps between the stretches of each ``circle``, given in ascending order, that ``other`` disks cover.
+
+    Each circle's angles are moved to a range of their own, so one sort and one running maximum serve all.
+    """
+    rank = np.cumsum(arrays.changes(circle)) - 1
+    begin = begin + rank * 4 * _TURN
+    order = np.argsort(begin, kind="stable")
+    other, begin, end = other[order], begin[order], (begin + width)[order]
+    reach = np.maximum.accumulate(end)
+    reached_by = other[np.maximum.accumulate(np.where(end == reach, np.arange(len(end)), 0))]
+
+    # A circle's last stretches may run past a full turn, and cover its first ones.
+    final = (np.cumsum(np.bincount(rank)) - 1)[rank]
+    wrapped, previous = reach[final] - _TURN, np.append(-2 * _TURN, reach)[:-1]
+    free_from = np.maximum(wrapped, previous)
+    gap = np.flatnonzero(begin > free_from)
+    before = reached_by[np.where(wrapped[gap] > previous[gap], final[gap], gap - 1)]
+    return _Gaps(circle[gap], before, other[gap], free_from[gap] % _TURN, begin[gap] - free_from[gap])

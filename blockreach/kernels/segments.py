@@ -6,46 +6,64 @@ import numpy as np
 import pyarrow as pa
 
 from blockreach.kernels import arrays
+from blockreach.kernels.arrays import Edges
 
 
 def weight_in_reach(paths: pa.Array, segments: pa.Array, distance: float) -> pa.Array:
     """Per row, the sum over its segments of ``weight`` times the share within ``distance`` of its paths.
 
-    Every segment needs a length. A row with null paths gives 0.
+    Every segment needs a length. A row without segments gives 0; the others need paths.
     """
-    given, total = paths.is_valid(), np.zeros(len(paths))
-    total[given.to_numpy(zero_copy_only=False)] = _weights(paths.filter(given), segments.filter(given), distance)
+    sizes, total = arrays.unnest(segments)[1], np.zeros(len(paths))
+    given = np.flatnonzero(sizes)
+    for part in arrays.slices(sizes[given]):
+        rows = given[part]
+        owner, fields = arrays.read_records(segments.take(rows))
+        weight = fields.pop("weight")
+        shares = _shares(Edges(owner, **fields), arrays.read_edges(paths.take(rows)), distance)
+        total[rows] = np.bincount(owner, shares * weight)
     return pa.array(total)
 
 
-def _weights(paths: pa.Array, segments: pa.Array, distance: float) -> np.ndarray:
-    """Settle the segments that are near the first vertex or far from the bounding box, and cut the others."""
-    edges = arrays.read_edges(paths)
-    edge_counts = np.bincount(edges.owner, minlength=len(paths))
+def _shares(segments: Edges, edges: Edges, distance: float) -> np.ndarray:
+    """Each segment's share within ``distance`` of its owner's edges."""
+    edge_counts = np.bincount(edges.owner)
     first_edge = arrays.starts(edge_counts)
     length = np.hypot(edges.x2 - edges.x1, edges.y2 - edges.y1)
     heading = np.arctan2(edges.y2 - edges.y1, edges.x2 - edges.x1)
-    ux, uy = np.cos(heading), np.sin(heading)
-
-    row, segment = arrays.read_records(segments)
-    x1, y1, x2, y2 = (segment[name] for name in ("x1", "y1", "x2", "y2"))
-    ax, ay = edges.x1[first_edge][row], edges.y1[first_edge][row]
-    inside = np.maximum((x1 - ax) ** 2 + (y1 - ay) ** 2, (x2 - ax) ** 2 + (y2 - ay) ** 2) <= distance**2
-    gap = 0.0
-    for axis, a, b in ((edges.x1, x1, x2), (edges.y1, y1, y2)):
-        low, high = np.minimum.reduceat(axis, first_edge)[row], np.maximum.reduceat(axis, first_edge)[row]
-        gap = gap + np.maximum(np.maximum(low - np.maximum(a, b), np.minimum(a, b) - high), 0) ** 2
-
-    share, doubtful = inside.astype(float), np.flatnonzero(~inside & (gap <= distance**2))
+    unit_x, unit_y = np.cos(heading), np.sin(heading)
+
+    row, x1, y1, x2, y2 = segments
+    inside, outside = _settle(segments, edges, first_edge, distance)
+    shares, doubtful = inside.astype(float), np.flatnonzero(~inside & ~outside)
     for part in arrays.slices(edge_counts[row[doubtful]]):
         chosen = doubtful[part]
         slot, step = arrays.spans(edge_counts[row[chosen]])
-        s = chosen[slot]
-        e = first_edge[row[s]] + step
-        px, py, dx, dy, cos, sin = x1[s] - edges.x1[e], y1[s] - edges.y1[e], x2[s] - x1[s], y2[s] - y1[s], ux[e], uy[e]
-        along, across = (px * cos + py * sin, dx * cos + dy * sin), (py * cos - px * sin, dy * cos - dx * sin)
-        share[chosen] = _union_length(slot, *_stretch_near_edge(along, across, length[e], distance), len(chosen))
-    return np.bincount(row, share * segment["weight"], minlength=len(paths))
+        segment = chosen[slot]
+        edge = first_edge[row[segment]] + step
+        start = (x1[segment] - edges.x1[edge], y1[segment] - edges.y1[edge])
+        change = (x2[segment] - x1[segment], y2[segment] - y1[segment])
+        cos, sin = unit_x[edge], unit_y[edge]
+        along, across = zip(*((x * cos + y * sin, y * cos - x * sin) for x, y in (start, change)))
+        shares[chosen] = _union_length(slot, *_stretch_near_edge(along, across, length[edge], distance), len(chosen))
+    return shares
+
+
+def _settle(segments: Edges, edges: Edges, first_edge: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments are surely in reach, and which surely not.
+
+    A row's segments lie close together, so one vertex faces them all: the one that is farthest in their direction.
+    What is near that vertex is in reach, and what lies too far beyond it in that direction is not.
+    """
+    row, x1, y1, x2, y2 = segments
+    sample = arrays.starts(np.bincount(row))
+    bearing = np.arctan2(y1[sample] - edges.y1[first_edge], x1[sample] - edges.x1[first_edge])
+    cos, sin = np.cos(bearing), np.sin(bearing)
+    facing = np.lexsort((-edges.x1 * cos[edges.owner] - edges.y1 * sin[edges.owner], edges.owner))[first_edge]
+    x, y, cos, sin = edges.x1[facing][row], edges.y1[facing][row], cos[row], sin[row]
+    ends = ((x1 - x, y1 - y), (x2 - x, y2 - y))
+    inside = np.maximum(*(dx * dx + dy * dy for dx, dy in ends)) <= distance**2
+    return inside, np.minimum(*(dx * cos + dy * sin for dx, dy in ends)) > distance
 
 
 def _stretch_near_edge(along: tuple, across: tuple, length: np.ndarray, distance: float) -> tuple[np.ndarray, ...]:

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import evaluated, on_batches
-from blockreach.functions.edges import reach_paths
+from blockreach.functions.chains import reach_paths
 from blockreach.functions.geometry import PARTS_TYPE
 from blockreach.functions.projection import METRES
-from blockreach.kernels import disks
+from blockreach.kernels import chords, disks
 from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
 from blockreach.operators.skew import bundle
 from blockreach.session import materialize, spread
 
+# How far an outline may be from the true distance, as a share of it.
+BUFFER_TOLERANCE = 0.0025
+
 _BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 _POLYGON = f"struct<parts: {PARTS_TYPE}, bbox: {_BOX}, area: double>"
 _POINTS = "array<struct<x: double, y: double>>"
@@ -51,13 +54,13 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
     centres = outer_centres(cut_segments(edges, disks.SPACING * distance).select(by, *snapped), distance, (by,))
 
     size, tile = _TILE_IN_DISTANCES * distance, (by, "tile_x", "tile_y")
-    tiles = spread(with_halo_tiles(centres, size, 2 * disks.INFLATION * distance), *tile).groupBy(*tile)
+    tiles = spread(with_halo_tiles(centres, size, 2 * chords.INFLATION * distance), *tile).groupBy(*tile)
     tiles = tiles.agg(F.collect_list(F.struct("x", "y")).alias("centres"))
     arcs = tiles.withColumn("arc", F.explode(on_batches(disks.outline_arcs, _ARCS, "centres", distance=distance)))
     for k in "xy":
         arcs = arcs.where(F.floor(F.col("arc")[k] / size) == F.col(f"tile_{k}"))
     outlines = arcs.groupBy(by).agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
-    polygon = on_batches(disks.join_arcs, _POLYGON, "arcs", distance=distance)
+    polygon = on_batches(chords.join_arcs, _POLYGON, "arcs", distance=distance)
     return _as_layer(outlines.select(by, polygon.alias("_polygon")), area)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import edges
+from blockreach.functions.chains import edge_runs
 from blockreach.functions.sqltext import square
 from blockreach.operators.layers import reproject, usable
 
@@ -33,7 +34,7 @@ def outlines(layer: DataFrame, prefix: str) -> DataFrame:
     """The usable rows in the form that is measured: ``bbox``, ``<prefix>runs`` and ``<prefix>solid``."""
     measurable = {
         "bbox": F.col("geometry.bbox"),
-        f"{prefix}runs": edges.edge_runs(),
+        f"{prefix}runs": edge_runs(),
         f"{prefix}solid": F.expr("geometry.kind = 'polygon'"),
     }
     return usable(reproject(layer)).withColumns(measurable).drop("geometry")

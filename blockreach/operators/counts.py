@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.sqltext import quoted
+from blockreach.operators.buffers import BUFFER_TOLERANCE
 from blockreach.operators.layers import distinct_shapes, stack_layers
-from blockreach.operators.spatial_join import sum_by_radius, sum_within
+from blockreach.operators.spatial_join import sum_by_radius, sum_on_buffers, sum_within
 
 # The standard catchment, in metres: about a ten-minute walk.
 WALK_M = 800.0
@@ -32,10 +33,10 @@ def weighted_shapes(features: DataFrame, weights: Sequence[str], by: tuple[str,
 
 
 def weights_within(
-    sites: DataFrame, key: str, features: DataFrame, weights: Sequence[str], distance: float, cell: float | None = None
+    sites: DataFrame, key: str, features: DataFrame, weights: Sequence[str], distance: float
 ) -> DataFrame:
     """For each site that has features within ``distance``, its key and the sums of their weight columns."""
-    return sum_within(sites.select(key, "geometry"), weighted_shapes(features, weights), distance, [key], weights, cell)
+    return sum_within(sites.select(key, "geometry"), weighted_shapes(features, weights), distance, [key], weights)
 
 
 def attach_counts(df: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -43,14 +44,22 @@ def attach_counts(df: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return df.join(counts, key, "left").fillna(0, [quoted(name) for name in counts.columns if name != key])
 
 
-def count_within(
-    sites: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float = WALK_M, cell: float | None = None
-) -> DataFrame:
+def count_within(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float = WALK_M) -> DataFrame:
     """Add to ``sites`` one column per named layer: the number of its rows within ``distance`` of the site's shape.
 
     All layers are counted in one spatial join.
     """
-    return attach_counts(sites, weights_within(sites, key, indicator_layer(layers), list(layers), distance, cell), key)
+    return attach_counts(sites, weights_within(sites, key, indicator_layer(layers), list(layers), distance), key)
+
+
+def count_on_buffers(buffers: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float) -> DataFrame:
+    """Add to buffer polygons of that ``distance`` the number of each layer's rows that touch them.
+
+    The column ``core`` must hold the bounding box of the shape that was buffered.
+    """
+    features, slack = weighted_shapes(indicator_layer(layers), list(layers)), BUFFER_TOLERANCE * distance
+    counts = sum_on_buffers(buffers, key, features, distance - slack, distance + slack, list(layers))
+    return attach_counts(buffers, counts, key)
 
 
 def count_by_radius(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], radii: Sequence[float]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import on_batches
-from blockreach.functions.edges import farthest_corner_sql, reach_paths
+from blockreach.functions.chains import reach_paths
+from blockreach.functions.edges import farthest_corner_sql
 from blockreach.functions.sqltext import double, struct
 from blockreach.kernels import segments as kernel
 from blockreach.operators import segments as seg

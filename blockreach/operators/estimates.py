@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
-from blockreach.functions.edges import reach_paths
+from blockreach.functions.chains import reach_paths
 from blockreach.functions.sqltext import double
 from blockreach.operators.counts import attach_counts, indicator_layer, weighted_shapes
 from blockreach.operators.layers import reproject, usable

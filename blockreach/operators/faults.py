@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import edges
+from blockreach.functions.chains import edge_runs
 from blockreach.functions.geometry import is_closed_sql, same_vertex_sql
 from blockreach.operators.contact import unfold_edges
 from blockreach.operators.layers import attribute_columns, usable
@@ -43,7 +44,7 @@ def _ring_faults() -> Column:
 
 def _self_crossing(layer: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of the shapes in which two edges cross. Only runs whose boxes meet are compared."""
-    runs = usable(layer).select(*keys, edges.edge_runs().alias("runs"))
+    runs = usable(layer).select(*keys, edge_runs().alias("runs"))
     for side in ("a_", "b_"):
         runs = runs.selectExpr("*", f"posexplode_outer(runs) AS ({side}place, {side}run)")
     touching = runs.where(f"a_place <= b_place AND {edges.boxes_meet_sql('a_run.', 'b_run.')}")

@@ -22,7 +22,8 @@ def with_geometry(df: DataFrame, geometry: Column, srid: int) -> DataFrame:
 
 def point_layer(df: DataFrame, x: str = "lon", y: str = "lat", srid: int = DEGREES) -> DataFrame:
     """A layer of the points in two coordinate columns, which stay."""
-    return with_geometry(df, geo.shape("'point'", f"array(array(array({quoted(x)}, {quoted(y)})))", srid), srid)
+    vertex = f"array(double({quoted(x)}), double({quoted(y)}))"
+    return with_geometry(df, geo.shape("'point'", f"array(array({vertex}))", srid), srid)
 
 
 def line_layer(df: DataFrame, paths: str, srid: int) -> DataFrame:
@@ -52,6 +53,7 @@ def require_columns(df: DataFrame, *names: str) -> None:
 
 
 def attribute_columns(layer: DataFrame) -> list[str]:
+    """All columns but the geometry."""
     return [name for name in layer.columns if name != "geometry"]
 
 
@@ -63,15 +65,15 @@ def reproject(layer: DataFrame, srid: int = METRES) -> DataFrame:
 
 def drop_null_geometry(layer: DataFrame) -> DataFrame:
     """Drop the rows without a geometry. Empty and faulty shapes stay."""
-    return keep_shapes(layer, "g.kind IS NOT NULL")
+    return _keep_shapes(layer, "g.kind IS NOT NULL")
 
 
 def usable(layer: DataFrame) -> DataFrame:
     """Keep the rows whose shape can be measured."""
-    return keep_shapes(layer, "g.bbox IS NOT NULL")
+    return _keep_shapes(layer, "g.bbox IS NOT NULL")
 
 
-def keep_shapes(layer: DataFrame, condition: str) -> DataFrame:
+def _keep_shapes(layer: DataFrame, condition: str) -> DataFrame:
     """Keep the rows whose geometry, called ``g``, meets a SQL condition.
 
     A plain filter would be pushed below the steps that build the geometry, and repeat them several times.

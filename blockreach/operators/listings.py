@@ -23,6 +23,7 @@ BLOCK_SNAP_M = 30.0
 
 
 def with_cover_url(listings: DataFrame, store: ImageStore) -> DataFrame:
+    """Add the public address of each cover image."""
     return listings.withColumn("cover_url", store.url(F.col("cover_path")))
 
 

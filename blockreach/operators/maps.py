@@ -84,7 +84,7 @@ def _zoom_levels(zooms: Sequence[int]) -> Column:
 
 
 def _details(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    placed = shapes.where(geo.is_usable("outline")).withColumn("zoom", _zoom_levels(zooms))
+    placed = shapes.where(F.isnotnull("outline.bbox")).withColumn("zoom", _zoom_levels(zooms))
     for k in "xy":
         first, last = (f"floor(outline.bbox.{k}{side} * pow(2, zoom))" for side in ("min", "max"))
         placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{k}")

@@ -40,6 +40,7 @@ _MAX_SKIPPED_ROWS = 20_000
 
 
 def metric_columns(layers: Iterable[str]) -> list[str]:
+    """The names of each layer's count and score columns."""
     return [f"{layer}_{metric}" for layer in layers for metric in ("count", "score")]
 
 
@@ -50,14 +51,10 @@ def code_as_text(blocks: DataFrame) -> DataFrame:
 
 
 def code_counts(
-    blocks: DataFrame,
-    layers: Mapping[str, DataFrame],
-    distance: float = WALK_M,
-    at_least_one: bool = True,
-    cell: float | None = None,
+    blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, its ``block_rows`` and one count for each layer, under the layer's name."""
-    counted = count_within(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), BLOCK_ID, layers, distance, cell)
+    counted = count_within(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), BLOCK_ID, layers, distance)
     return totals_by_code(counted, CODE, list(layers), list(layers) if at_least_one else [])
 
 

@@ -31,6 +31,7 @@ class BlockNetwork:
 
     @classmethod
     def of(cls, blocks: DataFrame, key: str, *summaries: Column) -> BlockNetwork:
+        """Fold and store the blocks, with the given aggregates over the rows of each shape."""
         rows = materialize(usable(reproject(blocks)).withColumn("shape", geo.shape_key()))
         nodes = rows.groupBy("shape", "geometry").agg(F.min(key).alias("node"), *summaries)
         nodes = nodes.withColumns({"x": geo.centre("x"), "y": geo.centre("y")})

@@ -47,9 +47,8 @@ def split_by_direction(layer: DataFrame) -> DataFrame:
     Map services list a clockwise outline and then its holes. So the first ring and every later clockwise ring
     start a piece, and any other ring is a hole of the latest piece.
     """
-    opens = f"transform(_rings, (ring, n) -> if(n = 0 OR {geo.signed_area_sql('ring')} < 0, n, NULL))"
-    layer = usable(reproject(layer)).withColumn("_rings", geo.closed_rings())
-    layer = layer.selectExpr("*", f"array_compact({opens}) AS _opens")
+    opens = F.array_compact(F.transform(geo.ring_areas(), lambda area, n: F.when((n == 0) | (area > 0), n)))
+    layer = usable(reproject(layer)).withColumns({"_rings": geo.closed_rings(), "_opens": opens})
     pieces = layer.selectExpr("*", "posexplode_outer(_opens) AS (_no, _first)").selectExpr("*", "_no + 1 AS piece_no")
     own_rings = F.expr("slice(_rings, _first + 1, coalesce(get(_opens, piece_no), size(_rings)) - _first)")
     return _with_rings(pieces, own_rings).drop("_opens", "_no", "_first")

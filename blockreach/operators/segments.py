@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import on_batches
-from blockreach.functions.geometry import sum_sql, usable_parts
-from blockreach.functions.sqltext import double
+from blockreach.functions.geometry import usable_parts
+from blockreach.functions.sqltext import double, total
 from blockreach.kernels import trapezoids as kernel
 from blockreach.operators.layers import reproject, usable
 from blockreach.session import spread
@@ -51,7 +51,8 @@ def line_segments(lines: DataFrame, longest: float) -> DataFrame:
 def ground_strips(polygons: DataFrame, per_polygon: int, tallest: float) -> DataFrame:
     """Each polygon's attributes with about ``per_polygon`` strips of its ground, none higher than ``tallest``."""
     attributes = polygons.drop("geometry").columns
-    pieces = _with_trapezoids(polygons).selectExpr("*", f"{sum_sql('trapezoids', 't', _area_sql('t.'))} AS ground")
+    ground = total(f"transform(trapezoids, t -> {_area_sql('t.')})")
+    pieces = _with_trapezoids(polygons).selectExpr("*", f"{ground} AS ground")
     pieces = pieces.select(*attributes, "ground", F.inline_outer("trapezoids"))
     count = f"ceil(greatest(try_divide({per_polygon} * {_area_sql('')}, ground), (y1 - y0) / {double(tallest)}, 1D))"
     strips = pieces.selectExpr("*", f"{count} AS strips").selectExpr("*", "explode(sequence(1L, strips)) AS strip")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from blockreach.functions.edges import box_gap_sql, box_reach_sql
+from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double, quoted
 from blockreach.operators import contact
 from blockreach.operators.contact import SQUARED_DISTANCE
@@ -55,22 +56,19 @@ def distance_join(left: DataFrame, right: DataFrame, distance: float, cell: floa
 def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
     """Like ``distance_join`` without the distance, which spares most pairs the edge tests."""
     columns = attribute_columns(left) + attribute_columns(right)
-    return _matches(left, right, [distance], [*columns, "b_row"], [], cell).select(*columns)
+    matches = _matches(_candidates(left, right, distance, cell), [], [distance], [*columns, "b_row"], [])
+    return matches.select(*map(quoted, columns))
 
 
 def sum_within(
-    left: DataFrame,
-    right: DataFrame,
-    distance: float,
-    by: Sequence[str],
-    amounts: Sequence[str],
-    cell: float | None = None,
+    left: DataFrame, right: DataFrame, distance: float, by: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Sum columns of either side over the pairs within ``distance``, grouped by columns of either side.
 
-    Pairs are summed where they are found, and only the partial sums are shuffled.
+    Pairs are summed where they are found. Only partial sums and, after a broadcast, borderline pairs are shuffled.
     """
-    return _matches(left, right, [distance], by, amounts, cell).groupBy(*by).agg(*_sums(amounts))
+    matches = _matches(_candidates(left, right, distance), attribute_columns(left), [distance], by, amounts)
+    return matches.groupBy(*by).agg(*_sums(amounts))
 
 
 def sum_by_radius(
@@ -79,7 +77,25 @@ def sum_by_radius(
     """``sum_within`` for ascending radii in one join. ``band`` is the index of the first radius that holds a pair."""
     if list(radii) != sorted(set(radii)):
         raise ValueError(f"the radii must ascend, got {list(radii)}")
-    return _matches(left, right, radii, by, amounts, None).groupBy(*by, "band").agg(*_sums(amounts))
+    matches = _matches(_candidates(left, right, radii[-1]), attribute_columns(left), radii, by, amounts)
+    return matches.groupBy(*by, "band").agg(*_sums(amounts))
+
+
+def sum_on_buffers(
+    buffers: DataFrame, key: str, right: DataFrame, inner: float, outer: float, amounts: Sequence[str]
+) -> DataFrame:
+    """Per buffer polygon, the sums over the right rows that touch that very polygon.
+
+    The column ``core`` holds the box of the shape that the polygon was drawn around, at a distance between ``inner``
+    and ``outer``. That box settles all pairs but those near the outline.
+    """
+    left = contact.outlines(buffers.select(key, "core", "geometry"), "a_")
+    left = left.withColumnRenamed("bbox", "whole").withColumnRenamed("core", "bbox")
+    pairs = box_pairs(left, contact.outlines(right, "b_"), outer, contact.RUN_BYTES)
+    reach = F.expr(f"if({box_reach_sql('a_', 'b_')} <= {double(inner**2)}, 0D, double('inf'))")
+    own_box = {f"a_{side}": F.col("whole")[side] for side in BOX_FIELDS}
+    bounded = pairs.withColumns({"_gap": F.lit(0.0), "_reach": reach, **own_box})
+    return _matches(bounded, [key], [0.0], [key], amounts).groupBy(key).agg(*_sums(amounts))
 
 
 def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) -> DataFrame:
@@ -96,54 +112,50 @@ def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) ->
     return folded.where(f"{SQUARED_DISTANCE} <= _bound").selectExpr(*map(quoted, keys), distance)
 
 
-def _squared_limit(distance: float) -> str:
-    return double((distance + RESOLUTION_M / 2) ** 2)
-
-
-def _sums(amounts: Sequence[str]) -> list[Column]:
-    return [F.sum(quoted(name)).alias(name) for name in amounts]
-
-
-def _candidates(left: DataFrame, right: DataFrame, distance: float, cell: float | None) -> DataFrame:
+def _candidates(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
+    """The pairs whose boxes are near, with a lower bound ``_gap`` and an upper bound ``_reach`` on their distance."""
     shared = set(attribute_columns(left)) & set(attribute_columns(right))
     if shared:
         raise ValueError(f"both layers have the column {', '.join(sorted(shared))}; rename it on one side")
     sides = contact.outlines(left, "a_"), contact.outlines(right, "b_")
-    return box_pairs(*sides, distance + RESOLUTION_M / 2, contact.RUN_BYTES, cell)
+    pairs = box_pairs(*sides, distance + RESOLUTION_M / 2, contact.RUN_BYTES, cell)
+    return pairs.selectExpr("*", f"{box_gap_sql('a_', 'b_')} AS _gap", f"{box_reach_sql('a_', 'b_')} AS _reach")
 
 
 def _matches(
-    left: DataFrame,
-    right: DataFrame,
-    radii: Sequence[float],
-    by: Sequence[str],
-    amounts: Sequence[str],
-    cell: float | None,
+    pairs: DataFrame, left_keys: Sequence[str], radii: Sequence[float], by: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Partial sums with their ``band``: a row per group for the pairs that boxes settle, and a row per other pair."""
+    """Partial sums with their ``band``: a row per group for the pairs that bounds settle, and a row per other pair."""
     limits = [_squared_limit(radius) for radius in radii]
+    is_match = f"band < {len(radii)}"
 
     def band(squared: str) -> str:
         return " + ".join(f"int({squared} > {limit})" for limit in limits)
 
-    # The radii between the boxes' lower and upper bound are in doubt; edges are needed for those only.
+    # The radii between the two bounds are in doubt. Edges are needed for those only, and with none a pair is settled.
     largest_in_doubt = " ".join(f"WHEN _reach > {limit} THEN {limit}" for limit in reversed(limits))
     smallest_in_doubt = " ".join(f"WHEN _gap <= {limit} THEN {limit}" for limit in limits)
-    pairs = _candidates(left, right, radii[-1], cell)
-    pairs = pairs.selectExpr("*", f"{box_gap_sql('a_', 'b_')} AS _gap", f"{box_reach_sql('a_', 'b_')} AS _reach")
     pairs = pairs.selectExpr("*", f"CASE {largest_in_doubt} ELSE -1D END AS _bound", f"{band('_reach')} AS band")
-    rows = contact.unfold(pairs, "_gap > _bound", f"band < {len(radii)}", f"CASE {smallest_in_doubt} END")
+    is_settled = "_gap > _bound"
+    rows = contact.unfold(pairs, settled=is_settled, certain=is_match, enough=f"CASE {smallest_in_doubt} END")
 
-    identity = [F.expr("if(_gap > _bound, -1L, b_row) AS _pair")]
-    identity += [F.expr(f"if(_gap > _bound, NULL, {quoted(n)})") for n in attribute_columns(left) if n not in by]
+    identity = [F.expr(f"if({is_settled}, -1L, b_row) AS _pair")]
+    identity += [F.expr(f"if({is_settled}, NULL, {quoted(name)})") for name in left_keys if name not in by]
     groups = rows.groupBy(*map(quoted, by), "band", *identity, *MEETING_PLACE)
     folded = groups.agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
     exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
-    banded = folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts])
-    return banded.where(f"band < {len(radii)}")
+    return folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts]).where(is_match)
 
 
 def _once(folded: DataFrame, amount: str) -> Column:
     """An unfolded pair repeats its amount on each of its edge rows; take it once."""
     divided_by = "DIV" if isinstance(folded.schema[amount].dataType, LongType) else "/"
     return F.expr(f"{quoted(amount)} {divided_by} if(_pair < 0, 1L, _rows)").alias(amount)
+
+
+def _squared_limit(distance: float) -> str:
+    return double((distance + RESOLUTION_M / 2) ** 2)
+
+
+def _sums(amounts: Sequence[str]) -> list[Column]:
+    return [F.sum(quoted(name)).alias(name) for name in amounts]

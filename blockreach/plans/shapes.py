@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
+from blockreach.functions.sqltext import total
 from blockreach.jobs.catchments import store_buffers
 from blockreach.operators import polygons
 from blockreach.operators.buffers import buffer, dissolve_buffers
@@ -71,11 +72,11 @@ def geometry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_block_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the blocks as valid polygons on the same ground, and return each with its pieces and area."""
     stored = write_layer(polygons.repair(Tables(spark, data_dir).blocks()), run_folder(spark, "repaired"))
-    return stored.select(
+    return stored.withColumn("areas", F.coalesce(geo.ring_areas(), F.array())).selectExpr(
         "fid",
-        F.col("geometry.parts").alias("rings"),
-        geo.outline_count().alias("pieces"),
-        F.coalesce(geo.oriented_area(), F.lit(0.0)).alias("area_m2"),
+        "geometry.parts AS rings",
+        "size(filter(areas, area -> area > 0)) AS pieces",
+        f"{total('areas')} AS area_m2",
     )
 
 
@@ -94,12 +95,12 @@ def overlapping_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_park_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of each park when its rings are read by their direction, with holes, area and perimeter."""
     pieces = polygons.split_by_direction(distinct_features(Tables(spark, data_dir).parks(), "park_id"))
-    ring_areas = f"transform(geometry.parts, (ring, n) -> if(n = 0, 1, -1) * abs({geo.signed_area_sql('ring')}))"
-    return pieces.select(
+    outline_less_holes = total("transform(areas, (area, n) -> if(n = 0, abs(area), -abs(area)))")
+    return pieces.withColumn("areas", geo.ring_areas()).select(
         "park_id",
         "piece_no",
         (geo.part_count() - 1).alias("holes"),
-        F.expr(geo.sum_sql(ring_areas, "area", "area")).alias("area_m2"),
+        F.expr(outline_less_holes).alias("area_m2"),
         geo.length().alias("perimeter_m"),
     )
 

@@ -15,11 +15,13 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
     system, path = resolve(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
@@ -31,6 +33,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def escape_glob(location: str) -> str:
+    """A pattern that matches just this location."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 

@@ -70,6 +70,7 @@ class KeyedTable:
         return self.merge(rows)
 
     def next_batch(self) -> int:
+        """The number after that of the last stored batch; 0 for a new table."""
         return max((batch for batch, _ in self._published()), default=-1) + 1
 
     def _published(self) -> dict[tuple[int, str], str]:

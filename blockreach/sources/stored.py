@@ -20,6 +20,7 @@ def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ())
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """Load the current edition of a table, or plain Parquet files."""
     return spark.read.parquet(require_edition(spark, location))
 
 

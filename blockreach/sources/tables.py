@@ -60,6 +60,7 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
@@ -84,15 +85,19 @@ class Tables:
         return reader.parquet(f"{files.escape_glob(path[:-1])}[t]" if files.is_file(self.spark, path) else path)
 
     def blocks(self) -> DataFrame:
+        """The city blocks as polygons, in metres."""
         return polygon_layer(self.read_spread("city_blocks"), "rings", METRES)
 
     def stops(self) -> DataFrame:
+        """The bus stops as points, in degrees. Rows may repeat."""
         return point_layer(self.read_spread("bus_stops"))
 
     def parks(self) -> DataFrame:
+        """The parks as polygons, in degrees. Rows may repeat."""
         return polygon_layer(self.read_spread("parks"), "rings", DEGREES)
 
     def routes(self) -> DataFrame:
+        """The bus routes as lines, in degrees. Rows may repeat."""
         return line_layer(self.read_spread("bus_routes"), "paths", DEGREES)
 
     def _existing_path(self, name: str) -> str:

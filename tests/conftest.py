@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         # Results must not depend on the session's time zone, so it is not UTC here.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
