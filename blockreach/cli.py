@@ -30,10 +30,14 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one, and clear its intermediate results afterwards."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
-    with discarding_intermediates(spark):
-        arguments.run(spark, arguments)
+    try:
+        with discarding_intermediates(spark):
+            arguments.run(spark, arguments)
+    except (ValueError, FileNotFoundError, ingest.IncompleteDownload) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _download(spark: SparkSession, args: Arguments) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blockreach.operators.layers import reproject
 from blockreach.operators.master import BLOCK_ID
+from blockreach.operators.ordering import running_sum
 from blockreach.session import materialize
 from blockreach.sources import downloads, files, pages
 from blockreach.sources.service import FeatureService
@@ -50,7 +51,7 @@ def finish_download(tables: Tables, service: FeatureService, download_id: int, a
         pending = materialize(downloads.pending_requests(*saved()))
         if pending.isEmpty():
             break
-        page_id = F.expr(f"result_offset DIV {service.page_size}") + _next_id(tables.read("layer_pages"), "page_id")
+        page_id = F.col("result_offset") + _next_id(tables.read("layer_pages"), "page_id")
         _append(tables, "layer_pages", service.fetch_pages(pending).withColumn("page_id", page_id))
     report = downloads.audit(*saved()).first()
     if report is None or report.verdict != "complete":
@@ -64,13 +65,15 @@ def ingest_layers(
 
     ``fields`` gives, by layer, the attributes to keep and their types; their columns are named in lower case.
     Features with a usable shape and polygons without rings are kept. The others, and the pages that failed, are
-    stored at ``rejects`` with a reason. All layers are decoded in one pass.
+    stored at ``rejects`` with a reason. ``fid`` numbers a layer's features in the order of the service, so a rerun
+    gives the same ids.
     """
-    replies = pages.of_downloads(tables.read_spread("layer_pages"), tables.read("layer_downloads"), *targets)
-    replies = pages.parse_pages(replies)
-    features = reproject(pages.decode_geometry(pages.explode_features(pages.latest_good_pages(replies))))
+    saved = tables.read_spread("layer_pages")
+    replies = pages.parse_pages(pages.of_downloads(saved, tables.read("layer_downloads"), *targets))
+    replies = materialize(replies.withColumn("entries", F.array_size("features")).drop("features"))
+    features = reproject(pages.decode_geometry(_numbered_features(saved, pages.latest_good_pages(replies))))
     reason = F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome)")
-    features = materialize(features.withColumns({BLOCK_ID: F.monotonically_increasing_id(), "reason": reason}))
+    features = materialize(features.withColumn("reason", reason))
 
     dropped = features.select("layer", "page_id", "feature_no", "reason")
     failed = replies.select("layer", "page_id", F.col("fault").alias("reason"))
@@ -97,6 +100,13 @@ def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
     return features
 
 
+def _numbered_features(saved: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The features of the chosen pages. Their ids follow from the pages' sizes, so no feature has to be sorted."""
+    starts = materialize(running_sum(chosen, "entries", pages.PAGE_KEY, ["layer"]).select("page_id", "layer", "before"))
+    features = pages.explode_features(pages.parse_pages(saved.join(starts, "page_id")))
+    return features.withColumn(BLOCK_ID, F.expr("before + feature_no + 1"))
+
+
 def _append(tables: Tables, name: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(tables.path(name))
 

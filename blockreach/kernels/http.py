@@ -28,8 +28,12 @@ def fetch_pages(
     """One reply per request. Each is handed on at once, as bodies are large."""
     for batch in batches:
         for row, request in enumerate(batch.to_pylist()):
-            offset = {"resultOffset": str(request["result_offset"])}
-            status, body = transport(request["query_url"], {**parameters, **offset}, timeout)
-            reply = batch.slice(row, 1).drop_columns("query_url")
+            page = {
+                "where": request["where_clause"],
+                "resultOffset": str(request["result_offset"]),
+                "resultRecordCount": str(request["expected_features"]),
+            }
+            status, body = transport(request["query_url"], {**parameters, **page}, timeout)
+            reply = batch.slice(row, 1).select(["download_id", "result_offset"])
             reply = reply.append_column("http_status", pa.array([status], pa.int32()))
             yield reply.append_column("page_body", pa.array([body], pa.string()))

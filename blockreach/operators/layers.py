@@ -13,6 +13,7 @@ from blockreach.functions import geometry as geo
 from blockreach.functions.cells import find_column
 from blockreach.functions.projection import DEGREES, METRES
 from blockreach.functions.sqltext import quoted
+from blockreach.session import spread
 
 
 def with_geometry(df: DataFrame, geometry: Column, srid: int) -> DataFrame:
@@ -88,7 +89,7 @@ def distinct_shapes(layer: DataFrame, *summaries: Column, by: tuple[str, ...] =
 
 def distinct_features(layer: DataFrame, key: str, *columns: str) -> DataFrame:
     """The key, some attributes and the geometry of a layer whose rows may have been delivered twice."""
-    return layer.select(key, *columns, "geometry").distinct()
+    return spread(layer.select(key, *columns, "geometry").distinct(), key)
 
 
 def centres(layer: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, NumericType
 
 from blockreach.functions.edges import box_gap_sql, box_reach_sql
 from blockreach.functions.geometry import BOX_FIELDS
@@ -140,7 +140,10 @@ def _matches(
     rows = contact.unfold(pairs, settled=is_settled, certain=is_match, enough=f"CASE {smallest_in_doubt} END")
 
     identity = [F.expr(f"if({is_settled}, -1L, b_row) AS _pair")]
-    identity += [F.expr(f"if({is_settled}, NULL, {quoted(name)})") for name in left_keys if name not in by]
+    for name in (name for name in left_keys if name not in by):
+        # Spark's quickest hash table takes no null keys.
+        blank = "0" if isinstance(pairs.schema[name].dataType, NumericType) else "NULL"
+        identity.append(F.expr(f"if({is_settled}, {blank}, {quoted(name)})"))
     groups = rows.groupBy(*map(quoted, by), "band", *identity, *MEETING_PLACE)
     folded = groups.agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
     exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")

@@ -122,9 +122,10 @@ def park_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every usable block, its three nearest stops and three nearest parks, however far away."""
     tables = Tables(spark, data_dir)
-    stops = tables.stops().selectExpr("'stops' AS layer", "stop_id AS feature_id", "geometry").distinct()
-    parks = tables.parks().selectExpr("'parks' AS layer", "park_id AS feature_id", "geometry").distinct()
-    found = nearest(tables.blocks(), "fid", stack_layers([stops, parks]), "feature_id", "layer", k=3)
+    stops = tables.stops().selectExpr("'stops' AS layer", "stop_id AS feature_id", "geometry")
+    parks = tables.parks().selectExpr("'parks' AS layer", "park_id AS feature_id", "geometry")
+    features = distinct_features(stack_layers([stops, parks]), "feature_id", "layer")
+    found = nearest(tables.blocks(), "fid", features, "feature_id", "layer", k=3)
     return found.select("fid", "layer", "place", "feature_id", "distance_m")
 
 

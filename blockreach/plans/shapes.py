@@ -48,7 +48,7 @@ def project_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stops, parks and routes in metres, one row per id, and describe each stored shape."""
     folder, stored = run_folder(spark, "amenities"), []
     for name, key, layer in _amenities(Tables(spark, data_dir)):
-        once = layer.groupBy(*layer.columns).agg(F.count("*").alias("copies"))
+        once = spread(layer.groupBy(*layer.columns).agg(F.count("*").alias("copies")), key)
         stored.append(_tagged(write_layer(reproject(once), f"{folder}/{name}"), name, key, "copies"))
     first = geo.usable_parts()[0][0]
     return stack_layers(stored).select(

@@ -9,7 +9,7 @@ makes a replay after a failure harmless.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockreach.operators.skew import lookup
+from blockreach.sources import files
 from blockreach.sources.editions import new_edition, published_editions
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -53,40 +54,37 @@ class KeyedTable:
     batches_per_snapshot: int = 32
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store the changes of one batch."""
-        changes = changes.to(StructType.fromDDL(self.schema))
-        with new_edition(self.spark, f"{self.location}/batch-{batch:012d}-changes") as folder:
-            changes.write.parquet(folder)
-        if len(self._folders(batch + 1)) > self.batches_per_snapshot or (batch, "snapshot") in self._published():
-            merged = self.merge(self._scan([*self._folders(batch), folder]))
-            with new_edition(self.spark, f"{self.location}/batch-{batch:012d}-snapshot") as snapshot:
-                merged.write.parquet(snapshot)
+        """Store the changes of one batch. The last batch of a series also stores a snapshot."""
+        series, place = divmod(batch, self.batches_per_snapshot)
+        prefix = f"{self.location}/series-{series:010d}/batch-{batch:012d}"
+        with new_edition(self.spark, f"{prefix}-changes") as folder:
+            changes.to(StructType.fromDDL(self.schema)).write.parquet(folder)
+        if place == self.batches_per_snapshot - 1:
+            with new_edition(self.spark, f"{prefix}-snapshot") as snapshot:
+                self.merge(self._scan([*self._folders(batch).values(), folder])).write.parquet(snapshot)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; with ``matching``, only the rows that have those keys."""
-        rows = self._scan(self._folders(before))
+        rows = self._scan(self._folders(before).values())
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, rows.columns, "left_semi")
         return self.merge(rows)
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
-        return max((batch for batch, _ in self._published()), default=-1) + 1
-
-    def _published(self) -> dict[tuple[int, str], str]:
-        """The last edition of each batch's changes and snapshot, in the order of batches."""
-        found = {}
-        for folder in published_editions(self.spark, self.location, "batch-*/"):
-            batch, kind = re.findall(r"/batch-(\d+)-(\w+)/", folder)[-1]
-            found[int(batch), kind] = folder
-        return found
-
-    def _folders(self, before: int | None) -> list[str]:
-        folders = []
-        for (batch, kind), folder in self._published().items():
-            if before is None or batch < before:
-                folders = [folder] if kind == "snapshot" else [*folders, folder]
+        return max(self._folders(None), default=-1) + 1
+
+    def _folders(self, before: int | None) -> dict[int, str]:
+        """By batch, the last edition of what is stored back to the latest snapshot. Older series are not opened."""
+        folders: dict[int, str] = {}
+        for series in reversed(files.find(self.spark, self.location, "series-*")):
+            for folder in reversed(published_editions(self.spark, series, "batch-*/")):
+                batch, kind = re.findall(r"/batch-(\d+)-(\w+)/", folder)[-1]
+                if before is None or int(batch) < before:
+                    folders.setdefault(int(batch), folder)
+                    if kind == "snapshot":
+                        return folders
         return folders
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -40,19 +40,20 @@ class FeatureService:
         return body if status == 200 else None
 
     def fetch_pages(self, pending: DataFrame) -> DataFrame:
-        """Make the requests of ``downloads.pending_requests``, ``connections`` at a time. One row per reply."""
+        """Make the requests of ``downloads.pending_requests``, ``connections`` at a time. One row per reply.
+
+        Address, filter and paging are those that the download was started with.
+        """
         # The parameters of the service's query operation; features are asked for in degrees.
         parameters = {
             "f": "json",
-            "where": self.where,
             "outFields": self.out_fields,
             "orderByFields": self.order_by,
             "returnGeometry": "true",
             "outSR": "4326",
-            "resultRecordCount": str(self.page_size),
         }
         fetch = functools.partial(
             http.fetch_pages, transport=self.transport, parameters=parameters, timeout=self.page_timeout_s
         )
-        requests = pending.select(*PAGE_KEY, "query_url").repartition(self.connections, *PAGE_KEY)
+        requests = pending.repartition(self.connections, *PAGE_KEY)
         return requests.mapInArrow(fetch, _REPLY).withColumn("fetched_at", F.current_timestamp())

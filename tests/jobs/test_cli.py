@@ -72,3 +72,9 @@ def test_a_malformed_layer_argument_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["refresh", "blocks", "table", "stops"])
     assert "expected NAME=VALUE" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_explained(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["top", str(tmp_path / "nowhere")])
+    assert "there is no finished table" in capsys.readouterr().err

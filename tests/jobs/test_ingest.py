@@ -68,7 +68,8 @@ def test_ingest_sets_aside_what_it_cannot_use(spark, tables, tmp_path):
     for _ in range(2):
         ingest.ingest_layers(tables, {"blocks": f"{tmp_path}/blocks"}, f"{tmp_path}/rejects")
     blocks = read_layer(spark, f"{tmp_path}/blocks")
-    assert (crs_of(blocks), sorted(row.mancodigo for row in blocks.collect())) == (3116, ["000", "001", "002", "003"])
+    assert crs_of(blocks) == 3116
+    assert sorted(blocks.select("fid", "mancodigo").collect()) == [(1, "000"), (2, "001"), (3, "002"), (4, "003")]
     reasons = sorted(row.reason for row in read_table(spark, f"{tmp_path}/rejects").collect())
     assert reasons == ["http_error", "http_error", "no_geometry"]
 

@@ -1,6 +1,5 @@
 """The distance joins, by hand and against brute force, both when broadcasting and when shuffling."""
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -14,7 +13,18 @@ from blockreach.operators.point_sums import sum_near_points
 from blockreach.operators.spatial_join import distance_join, pairs_within, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
-from tests.support.samples import as_shape, eight_stops, five_blocks, five_parks, layer, line, point, polygon, table
+from tests.support.samples import (
+    as_shape,
+    eight_stops,
+    five_blocks,
+    five_parks,
+    layer,
+    line,
+    point,
+    polygon,
+    scribbles,
+    table,
+)
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
@@ -24,18 +34,6 @@ def strategy(request):
     return request.param
 
 
-def scribbles(seed, count):
-    """Points, lines and tangled polygons of very different sizes, on a coarse lattice so that many touch exactly."""
-    rng, found = random.Random(seed), []
-    for _ in range(count):
-        x, y, reach = rng.randrange(-30, 30), rng.randrange(-30, 30), rng.choice([1, 2, 2, 5, 40])
-        kind = rng.choice(["point", "line", "polygon", "polygon"])
-        sizes = rng.choices([1] if kind == "point" else [1, 2, 3, 4, 5, 12, 13, 30], k=rng.choice([1, 1, 3]))
-        corners = [[[50 * (at + rng.randint(-reach, reach)) for at in (x, y)] for _ in range(size)] for size in sizes]
-        found.append((kind, corners))
-    return found
-
-
 @pytest.fixture(scope="module")
 def tangle(spark):
     """Two layers of scribbles, and the true distance of every pair."""

@@ -22,7 +22,7 @@ def faults_of(rings, srid):
         "open_ring": any(ring[0] != ring[-1] for ring in rings),
         "short_ring": any(len(set(ring)) < 3 for ring in rings),
         "doubled_vertex": any(a == b for ring in rings for a, b in itertools.pairwise(ring)),
-        "crossing": plane.crossings(edges, edges).any(),
+        "crossing": plane.crosses_itself(edges),
     }
     return [fault for fault, present in found.items() if present]
 

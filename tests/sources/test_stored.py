@@ -74,13 +74,13 @@ def test_reading_a_view(spark):
 def test_increments_add_up_across_snapshots_and_replays(spark, tmp_path):
     sums = KeyedTable(spark, str(tmp_path), "key int, n bigint", add_up("key"), batches_per_snapshot=2)
     assert sums.read().isEmpty()
-    for batch, amount in [(0, 1), (1, 10), (1, 20), (2, 100), (2, 300), (3, 4_000)]:
+    for batch, amount in [(0, 1), (1, 10), (1, 20), (2, 100), (2, 300), (3, 4_000), (4, 50_000)]:
         sums.upsert(table(spark, "n int, key int", [(amount, batch % 2)]), batch)
-    assert dict(sums.read().collect()) == {0: 301, 1: 4_020}
+    assert dict(sums.read().collect()) == {0: 50_301, 1: 4_020}
     assert dict(sums.read(before=2).collect()) == {0: 1, 1: 20}
     assert dict(sums.read(matching=table(spark, "key int", [(1,)])).collect()) == {1: 4_020}
     assert len({Path(path).parent for path in sums.read().inputFiles()}) == 2
-    assert sums.next_batch() == 4
+    assert sums.next_batch() == 5
 
 
 def test_the_highest_version_wins_whenever_it_arrives(spark, tmp_path):

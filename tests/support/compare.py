@@ -27,7 +27,7 @@ def assert_buffer(row, shapes, distance=800.0):
     rings = [np.array(ring) for ring in row["rings"]]
     outline, slack = plane.Shape("polygon", rings), distance / 400
     assert all((ring[0] == ring[-1]).all() and len(ring) >= 4 for ring in rings)
-    assert not plane.crossings(outline.edges, outline.edges).any()
+    assert not plane.crosses_itself(outline.edges)
 
     on_outline = np.concatenate([outline.edges[:, :2], (outline.edges[:, :2] + outline.edges[:, 2:]) / 2])
     assert np.abs(plane.distance_to_any(on_outline, shapes, 2 * distance) - distance).max() <= slack
@@ -47,7 +47,7 @@ def assert_clean_rings(rings, original):
     rings = [np.array(ring) for ring in rings]
     cleaned = plane.Shape("polygon", rings)
     assert all((ring[0] == ring[-1]).all() and len(np.unique(ring, axis=0)) == len(ring) - 1 >= 3 for ring in rings)
-    assert not plane.crossings(cleaned.edges, cleaned.edges).any()
+    assert not plane.crosses_itself(cleaned.edges)
 
     probes = np.random.default_rng(0).uniform(original.box[:2], original.box[2:], (200, 2))
     pieces = []

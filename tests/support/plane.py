@@ -87,6 +87,13 @@ def crossings(first, second):
     return splits(first, second) & splits(second, first).T
 
 
+def crosses_itself(edges):
+    """Whether any two edges cross. Each slice of them, from west to east, meets only those that reach into it."""
+    west, east = np.sort(edges[:, ::2], axis=1).T
+    slices = np.array_split(np.argsort(west), len(edges) // 200 + 1)
+    return any(crossings(edges[s], edges[(west <= east[s].max()) & (east >= west[s].min())]).any() for s in slices)
+
+
 def box_gaps(box, boxes):
     return np.hypot(*np.maximum(np.maximum(box[:2] - boxes[:, 2:], boxes[:, :2] - box[2:]), 0).T)
 
