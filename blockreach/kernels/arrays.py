@@ -46,15 +46,29 @@ def spans(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - starts(sizes)[owner]
 
 
+def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of consecutive numbers with these first values and sizes, laid end to end."""
+    numbers = np.repeat(firsts - starts(sizes), sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each list of whole numbers, when lists of these sizes are laid end to end."""
+    running = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=running[1:])
+    return np.diff(running[np.cumsum(sizes)], prepend=0)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True for the first row and for each row that differs from the one before."""
     differs = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.append(True, differs)[: len(columns[0])]
 
 
-def slices(work: np.ndarray) -> Iterator[slice]:
+def slices(work: np.ndarray, limit: int = _WORK_PER_SLICE) -> Iterator[slice]:
     """Consecutive slices with a bounded sum of ``work``, which keeps temporary arrays small."""
-    cuts = np.flatnonzero(np.diff(starts(work) // _WORK_PER_SLICE)) + 1
+    cuts = np.flatnonzero(np.diff(starts(work) // limit)) + 1
     return map(slice, [0, *cuts], [*cuts, len(work)])
 
 

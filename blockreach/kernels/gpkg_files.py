@@ -15,7 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow import fs
 
-from blockreach.kernels import wkb
+from blockreach.kernels import storage, wkb
 
 # The file identifiers and the three tables that the GeoPackage standard, version 1.3, requires.
 _REQUIRED_TABLES = """
@@ -59,7 +59,7 @@ class Layout(NamedTuple):
 
 def write_file(rows: pa.Table, path: str, layout: Layout) -> None:
     """Write rows as one layer. A task may run twice: both write the same rows, and neither shows half a file."""
-    system, target = _locate(path)
+    system, target = storage.locate(path)
     unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
     system.create_dir(posixpath.dirname(target))
     with system.open_output_stream(unfinished) as sink:
@@ -125,16 +125,9 @@ def _blob(shape: dict, srid: int) -> bytes:
     return struct.pack("<2sBBi4d", b"GP", 0, 0b011, srid, *envelope) + wkb.encode(shape["kind"], shape["parts"])
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a URI as Hadoop spells it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), urllib.parse.unquote(urllib.parse.urlsplit(path).path)
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _open(path: str) -> sqlite3.Connection:
     """Open a mounted file in place. SQLite cannot read from other storage, so such a file is loaded into memory."""
-    system, name = _locate(path)
+    system, name = storage.locate(path)
     if isinstance(system, fs.LocalFileSystem):
         return sqlite3.connect(f"file:{urllib.parse.quote(name)}?immutable=1", uri=True)
     file = sqlite3.connect(":memory:")

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from blockreach.kernels import arrays
 
-_LINKS_AT_ONCE = 1_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
 def collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -18,7 +18,7 @@ def collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Record
     for batch in batches:
         held.append(batch)
         rows += len(batch)
-        if rows >= _LINKS_AT_ONCE:
+        if rows >= LINKS_AT_ONCE:
             yield _roots(pa.Table.from_batches(held), seed)
             held, rows = [], 0
     if rows:

@@ -19,6 +19,7 @@ from blockreach.session import materialize
 _LINKS_PER_TASK = 250_000
 _STEPS_PER_TILE = 250_000
 _TILE_IN_LIMITS = 5
+_ROOTS = "node bigint, root bigint, place double"
 _DISTANCES = "array<struct<node: bigint, distance: double>>"
 
 
@@ -34,8 +35,12 @@ def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK
     merges = []
     while remaining := links.count():
         collapse = functools.partial(graphs.collapse, seed=len(merges))
+        if remaining < min(links_per_task, graphs.LINKS_AT_ONCE):
+            roots = links.coalesce(1).mapInArrow(collapse, _ROOTS)
+            merges.append(materialize(roots.selectExpr("node", "root AS component")))
+            break
         ranges = links.repartitionByRange(remaining // links_per_task + 1, "place", "source")
-        roots = materialize(ranges.mapInArrow(collapse, "node bigint, root bigint, place double"))
+        roots = materialize(ranges.mapInArrow(collapse, _ROOTS))
         merges.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         disputed = roots.join(merges[-1], "node").where("root != component")
         links = disputed.groupBy(F.col("root").alias("source"), F.col("component").alias("target"))

@@ -58,17 +58,22 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     rows_per_piece: int = ROWS_PER_PIECE,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys match each other.
 
     A table that is small enough is broadcast, and the rows stay where they are. Otherwise the rows of hot keys are
-    salted by ``spread_by``, columns that tell the rows of one key apart.
+    salted by ``spread_by``, columns that tell the rows of one key apart. If the keys' row ``count`` is already known,
+    passing it as ``loads`` saves a pass over the rows.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
-    hot = hot_keys(rows.groupBy(*map(quoted, on)).count(), rows_per_piece, useful_pieces(rows.sparkSession))
+    keys = [quoted(key) for key in on]
+    loads = rows.groupBy(*keys).count() if loads is None else loads.select(*keys, "count")
+    hot = hot_keys(loads, rows_per_piece, useful_pieces(rows.sparkSession))
     salted = scatter(rows, hot, on, spread_by, "_salt")
-    return join_on(salted, replicate(table, hot, on, "_salt"), [*on, "_salt"], how).drop("_salt")
+    # Without the hint Spark would trust its own estimate and broadcast the table all the same.
+    return join_on(salted, replicate(table, hot, on, "_salt").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def split_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
+from blockreach.functions.sqltext import quoted
 from blockreach.sources import files
 
 _SESSION_DEFAULTS = {
@@ -86,6 +89,15 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
             system.delete(path, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, before another wide step needs the disks.
+
+    Spark notices that no plan uses a shuffle any more only when garbage is collected, by default every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a small table over all cores, before a step that costs much per byte.
 
@@ -100,14 +112,44 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def has_small_inputs(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is too little to give every core a file split."""
+    return input_bytes(df) < task_slots(df.sparkSession) * _SPLIT_BYTES
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of all that ``df`` reads. An input of unknown size counts as enormous."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    return size < task_slots(df.sparkSession) * _SPLIT_BYTES
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` passes Spark's own size check for a broadcast join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(df.sparkSession)
+    """Whether the rows of ``df``, as they are held in memory, stay within Spark's limit for a broadcast join.
+
+    Spark's own estimate comes from compressed files and may be far too low, so a table that passes it is measured.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit:
+        return False
+    row = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+    return (df.selectExpr(f"sum({row})").first()[0] or 0) <= limit
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in a row: a slot of eight bytes, and whatever does not fit into it."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case VariantType():
+            content = f"octet_length(to_json({value}))"
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_bytes_sql('item', kind.elementType)})"
+        case MapType():
+            keys = _bytes_sql(f"map_keys({value})", ArrayType(kind.keyType))
+            content = f"{keys} + {_bytes_sql(f'map_values({value})', ArrayType(kind.valueType))}"
+        case StructType():
+            content = " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind) or "0"
+        case _:
+            return "8L"
+    return f"(8L + coalesce({content}, 0))"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
