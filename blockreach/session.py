@@ -5,9 +5,9 @@ from __future__ import annotations
 import gc
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,15 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
             system.delete(path, True)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the disk that the steps on the way to it took."""
+    outer = copy_context()
+    with discarding_intermediates(spark):
+        result = outer.run(materialize, build())
+    release_shuffles(spark)
+    return result
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now, before another wide step needs the disks.
 
