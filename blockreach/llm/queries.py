@@ -6,19 +6,34 @@ The folder holds ``documents.parquet`` and, for the queries that need them, ``la
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.llm import language, mixing, quality, token_counts, toxicity
+from blockreach.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_spans,
+    token_counts,
+    token_shards,
+    toxicity,
+)
 from blockreach.operators.ordering import row_positions
-from blockreach.session import materialize
+from blockreach.session import materialize, run_folder
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
 
+_LOG = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -37,6 +52,15 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
     return sources.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
 
 
+def store_tokens(docs: DataFrame) -> DataFrame:
+    """Write token shards to a new folder under the shared one, and describe each document as read back from them."""
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "tokens")
+    token_shards.write_token_shards(docs, folder, tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
+    _LOG.info("the token shards are in %s", folder)
+    stored = token_shards.read_token_shards(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with the 32,000 pieces and their scores read as a unigram model."""
     model = token_counts.read_unigram_model(tokenizer_file(PIECE_VOCABULARY))
@@ -71,6 +95,33 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's position, length and checksum in grammar-compressed token files."""
+    return store_tokens(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, with a similarity of 0.8 or more."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 50 bytes that an earlier one has are cut out, and a digest of the rest."""
+    return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
