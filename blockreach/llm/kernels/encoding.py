@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ class Encoder:
     """Encodes the texts of one task. ``by_word`` does each distinct word once and remembers the first million or so."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # A task has one core, and the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
