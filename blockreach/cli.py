@@ -1,6 +1,7 @@
 """The command line: ``python -m blockreach COMMAND ...``.
 
 A LAYER is PATH (stored by this library), PATH#NAME (GeoPackage) or PATH@EPSG (plain Parquet coordinates).
+The target of a layer is PATH or PATH#NAME.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _download(spark: SparkSession, args: Arguments) -> None:
     """Fetch a layer of a paged feature service into the page tables."""
     tables = Tables(spark, args.tables)
-    service = FeatureService(args.url, args.where, args.fields, args.page_size, connections=args.connections)
+    service = FeatureService(args.url, args.where, args.fields, args.page_size, args.order_by, args.connections)
     download_id = args.resume or ingest.start_download(tables, service, args.layer)
     print(f"download {download_id}")
     ingest.finish_download(tables, service, download_id)
@@ -51,7 +52,8 @@ def _download(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn the downloaded pages of a layer into a stored layer in metres."""
-    ingest.ingest_layers(Tables(spark, args.tables), {args.layer: args.target}, args.rejects)
+    fields = args.fields and {args.layer: dict(args.fields)}
+    ingest.ingest_layers(Tables(spark, args.tables), {args.layer: args.target}, args.rejects, fields)
 
 
 def _buffer(spark: SparkSession, args: Arguments) -> None:
@@ -98,13 +100,19 @@ def _top(spark: SparkSession, args: Arguments) -> None:
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
     """Print the newest listings as JSON."""
-    store = ImageStore(args.base_url, args.bucket)
-    print(serving.feed(_table_or_view(spark, args.listings), store, args.limit, args.columns).json())
+    settings = ImageStore(args.base_url, args.bucket), args.limit, args.columns
+    if "/" in args.listings:
+        print(serving.feed(read_table(spark, args.listings), *settings).json())
+    else:
+        print(serving.feed_from_view(spark, args.listings, *settings, dict(args.jdbc)).json())
 
 
 def _details(spark: SparkSession, args: Arguments) -> None:
     """Store a JSON document with its images for every listing, or for some."""
-    tables = _table_or_view(spark, args.listings), _table_or_view(spark, args.images)
+    tables = (
+        read_table(spark, source) if "/" in source else read_view(spark, source, jdbc=dict(args.jdbc))
+        for source in (args.listings, args.images)
+    )
     serving.publish_details(*tables, ImageStore(args.base_url, args.bucket), args.target, args.ids)
 
 
@@ -122,8 +130,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-def _table_or_view(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source) if "/" in source else read_view(spark, source)
+def _field(text: str) -> tuple[str, str]:
+    name, _, column_type = text.partition(":")
+    return name, column_type or "string"
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -156,9 +165,12 @@ def _add_layer_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     download.add_argument("--where", default=FeatureService.where)
     download.add_argument("--fields", default=FeatureService.out_fields)
     download.add_argument("--page-size", type=int, default=FeatureService.page_size)
+    download.add_argument("--order-by", default=FeatureService.order_by, help="the field that keeps pages apart")
     download.add_argument("--connections", type=int, default=FeatureService.connections)
     download.add_argument("--resume", type=int, metavar="ID", help="finish an earlier download")
-    command(_ingest, "tables", "layer", "target", "rejects")
+    command(_ingest, "tables", "layer", "target", "rejects").add_argument(
+        "--fields", type=_field, nargs="+", metavar="NAME[:TYPE]", help="keep these as columns, not all as JSON"
+    )
     export = command(_export, "layer", "target", "name")
     export.add_argument("--key", default=master.BLOCK_ID, help="the unique integer id")
     export.add_argument("--by", help="a column whose values get files of their own")
@@ -193,6 +205,7 @@ def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     details.add_argument("--ids", nargs="+")
     for addressing in (feed, details):
         addressing.add_argument("--bucket", default=ImageStore.bucket)
+        addressing.add_argument("--jdbc", type=_pair, action="append", default=[], metavar="OPTION=VALUE")
 
     query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _WRITE_OPTIONS = {
@@ -20,12 +20,14 @@ def to_document(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(spark: SparkSession, text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one well-formed JSON value.
 
     Spark stops reading after the first value, so the text is parsed as the head of a two-element array;
-    anything that trails it then shows.
+    anything that trails it then shows. An object may repeat a key, and the last value holds. Spark has only a
+    session setting for that, which this turns on.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
     return F.transform(F.array(values), lambda pair: F.when(F.array_size(pair) == 2, pair[0]))[0]
 
@@ -38,9 +40,11 @@ def members(value: Column, path: str = "$") -> Column:
 def json_type(value: Column) -> Column:
     """``bigint``, ``double``, ``boolean`` or, for all else, ``string``. Null for a null or absent value."""
     initials = F.substring(F.schema_of_variant(value), 1, 3)
+    # Spark holds an integer beyond 64 bits as a decimal, as it does a number like 1.0.
+    is_long_integer = F.schema_of_variant(value).endswith(",0)") & F.try_variant_get(value, "$", "bigint").isNull()
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit(None))
-        .when(initials == "BIG", "bigint")
+        .when((initials == "BIG") | (initials == "DEC") & is_long_integer, "bigint")
         .when(initials.isin("DEC", "DOU"), "double")
         .when(initials == "BOO", "boolean")
         .otherwise("string")

@@ -13,6 +13,15 @@ from blockreach.functions.sqltext import double, let, struct
 
 DEGREES = 4326
 METRES = 3116
+WEB_MERCATOR = 3857
+# By EPSG code: the name, datum and ellipsoid of each system of degrees. They need no shift from one to the other.
+GEOGRAPHIC_SYSTEMS = {
+    DEGREES: '"WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]]',
+    4686: (
+        '"MAGNA-SIRGAS",DATUM["Marco_Geocentrico_Nacional_de_Referencia",'
+        'SPHEROID["GRS 1980",6378137,298.257222101],TOWGS84[0,0,0,0,0,0,0]]'
+    ),
+}
 
 # The GRS80 ellipsoid.
 _SEMI_MAJOR_AXIS = 6378137.0
@@ -85,16 +94,21 @@ _AREA_REACH_M = 1_500_000.0
 
 
 def projected_system(srid: int) -> TransverseMercator:
-    """The parameters of a projected system, by EPSG code."""
+    """The parameters of a Transverse Mercator system, by EPSG code."""
     if srid not in PROJECTED_SYSTEMS:
-        raise ValueError(f"EPSG:{srid} is not supported; use {DEGREES} or one of {sorted(PROJECTED_SYSTEMS)}")
+        known = sorted([WEB_MERCATOR, *GEOGRAPHIC_SYSTEMS, *PROJECTED_SYSTEMS])
+        raise ValueError(f"EPSG:{srid} is not supported; use one of {known}")
     return PROJECTED_SYSTEMS[srid]
 
 
 def mapped_area(srid: int) -> tuple[float, float, float, float]:
     """The box outside which a coordinate is a mistake, such as (0, 0) or swapped axes."""
-    if srid == DEGREES:
+    if srid in GEOGRAPHIC_SYSTEMS:
         return _AREA_DEGREES
+    if srid == WEB_MERCATOR:
+        west, south, east, north = map(math.radians, _AREA_DEGREES)
+        sides = west, math.asinh(math.tan(south)), east, math.asinh(math.tan(north))
+        return tuple(_SEMI_MAJOR_AXIS * side for side in sides)
     system = projected_system(srid)
     x, y = system.false_easting, system.false_northing
     return x - _AREA_REACH_M, y - _AREA_REACH_M, x + _AREA_REACH_M, y + _AREA_REACH_M
@@ -104,8 +118,13 @@ def well_known_text(srid: int) -> str:
     """The system's definition in the form that map files carry."""
     angles = 'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]'
     authority = f'AUTHORITY["EPSG","{srid}"]'
-    if srid == DEGREES:
-        return f'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],{angles},{authority}]'
+    if srid in GEOGRAPHIC_SYSTEMS:
+        return f"GEOGCS[{GEOGRAPHIC_SYSTEMS[srid]},{angles},{authority}]"
+    if srid == WEB_MERCATOR:
+        return (
+            f'PROJCS["WGS 84 / Pseudo-Mercator",{well_known_text(DEGREES)},'
+            f'PROJECTION["Popular_Visualisation_Pseudo_Mercator"],UNIT["metre",1],{authority}]'
+        )
     system = projected_system(srid)
     datum = 'DATUM["GRS_1980",SPHEROID["GRS 1980",6378137,298.257222101],TOWGS84[0,0,0,0,0,0,0]]'
     names = ("latitude_of_origin", "central_meridian", "scale_factor", "false_easting", "false_northing")
@@ -119,10 +138,17 @@ def well_known_text(srid: int) -> str:
 def project_parts_sql(parts: str, source: int, target: int) -> str:
     """SQL that moves every vertex of ``parts`` to another system, leaving heights out."""
     vertex = "vertex"
-    if source != DEGREES:
+    radius = double(_SEMI_MAJOR_AXIS)
+    if source == WEB_MERCATOR:
+        vertex = f"array(degrees(vertex[0] / {radius}), degrees(atan(sinh(vertex[1] / {radius}))))"
+    elif source not in GEOGRAPHIC_SYSTEMS:
         vertex = _inverse(vertex, projected_system(source))
-    if target != DEGREES:
+    if target == WEB_MERCATOR:
+        vertex = let(f"array({radius} * radians(place[0]), {radius} * asinh(tan(radians(place[1]))))", place=vertex)
+    elif target not in GEOGRAPHIC_SYSTEMS:
         vertex = let(_forward("place", projected_system(target)), place=vertex)
+    elif source in GEOGRAPHIC_SYSTEMS:
+        vertex = "slice(vertex, 1, 2)"
     return f"transform({parts}, part -> transform(part, vertex -> {vertex}))"
 
 

@@ -1,8 +1,12 @@
-"""Storing the catchments of blocks and the amenities counted in them. A rerun replaces each output."""
+"""Storing the catchments of blocks and the amenities counted in them. A rerun replaces each output.
+
+A layer's target is a folder for Parquet, or ``PATH#NAME`` for GeoPackage files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockreach.functions.sqltext import quoted
 from blockreach.operators.buffers import buffer
@@ -12,12 +16,12 @@ from blockreach.operators.master import BLOCK_ID, CODE, STOPS, code_as_text, cod
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize
 from blockreach.sources.csv_table import write_csv
-from blockreach.sources.stored import write_layer
+from blockreach.sources.locations import store_layer
 
 
 def store_buffers(layer: DataFrame, target: str, distance: float = WALK_M) -> DataFrame:
     """Store every row with its buffer polygon and ``area_m2``, and return the stored layer."""
-    return write_layer(buffer(layer, distance, area="area_m2"), target)
+    return store_layer(buffer(layer, distance, area="area_m2"), target)
 
 
 def store_counted_blocks(
@@ -35,7 +39,7 @@ def store_counted_blocks(
     """
     blocks = code_as_text(reproject(blocks)).drop(column)
     counted = _with_count(blocks, code_counts(blocks, {column: amenities}, distance, at_least_one), column)
-    stored = write_layer(counted, layer_target)
+    stored = store_layer(counted, layer_target)
     write_csv(stored.drop("srid"), csv_target)
     return stored
 
@@ -48,13 +52,17 @@ def store_counted_buffers(
     column: str = f"{STOPS}_count",
     at_least_one: bool = True,
 ) -> DataFrame:
-    """Store each block's buffer with the number of amenities that touch that very polygon, summed by code."""
-    blocks = code_as_text(reproject(blocks)).selectExpr(BLOCK_ID, CODE, "geometry", "geometry.bbox AS core")
-    buffers = materialize(buffer(blocks, distance, area="area_m2"))
-    counted = count_on_buffers(buffers, BLOCK_ID, {column: amenities}, distance)
+    """Store each block's buffer with the number of amenities that touch that very polygon, summed by code.
+
+    Buffers are much larger than their blocks, so the counts are joined first and the stored ones are never shuffled.
+    """
+    blocks = code_as_text(reproject(blocks)).select(BLOCK_ID, CODE, "geometry")
+    counted = count_on_buffers(blocks, BLOCK_ID, {column: amenities}, distance)
     counts = totals_by_code(counted, CODE, [column], [column] if at_least_one else [])
-    return write_layer(_with_count(buffers.drop("core"), counts, column), target)
+    return store_buffers(_with_count(blocks, counts, column), target, distance)
 
 
 def _with_count(layer: DataFrame, counts: DataFrame, column: str) -> DataFrame:
-    return lookup(layer, materialize(counts.select(CODE, quoted(column))), [CODE], [BLOCK_ID])
+    counts = materialize(counts)
+    loads = counts.select(CODE, F.col("block_rows").alias("count"))
+    return lookup(layer, counts.select(CODE, quoted(column)), [CODE], [BLOCK_ID], loads=loads)

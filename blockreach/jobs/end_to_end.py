@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from blockreach.jobs.ingest import ingest_layers
+from blockreach.jobs import ingest
 from blockreach.jobs.master_table import update_master_table
 from blockreach.operators import master
 from blockreach.operators.counts import WALK_M
-from blockreach.sources import downloads
+from blockreach.session import side_by_side
 from blockreach.sources.csv_table import read_master_csv
 from blockreach.sources.editions import current_edition
 from blockreach.sources.stored import read_layer, write_table
@@ -35,18 +36,26 @@ def rank_from_downloads(
     Each step stores its output under ``folder``. A step whose output is complete is skipped, so calling this again
     after a stop goes on where it left off. Use a new folder for new downloads.
     """
-    spark, report, table = tables.spark, f"{folder}/incomplete_downloads", f"{folder}/master"
-    if not current_edition(spark, report):
-        audited = downloads.audit(tables.read_spread("layer_pages"), tables.read("layer_downloads"))
-        incomplete = write_table(audited.where("verdict != 'complete'"), report).count()
-        if incomplete:
-            _log.warning("%d downloads came back incomplete; see %s", incomplete, report)
-
-    layers = {name: f"{folder}/{name}" for name in ("blocks", *AMENITY_LAYERS.values())}
-    if not all(current_edition(spark, location) for location in layers.values()):
-        ingest_layers(tables, layers, f"{folder}/rejects")
-
+    spark, table = tables.spark, f"{folder}/master"
+    layers = {name: f"{folder}/{name}" for name in (ingest.BLOCK_LAYER, *AMENITY_LAYERS.values())}
+    _audit_and_ingest(tables, layers, f"{folder}/rejects", f"{folder}/incomplete_downloads")
     if not current_edition(spark, table):
         amenities = {name: read_layer(spark, layers[source]) for name, source in AMENITY_LAYERS.items()}
-        update_master_table(read_layer(spark, layers["blocks"]), amenities, table, distance)
+        update_master_table(read_layer(spark, layers[ingest.BLOCK_LAYER]), amenities, table, distance)
     return master.rank_blocks(read_master_csv(spark, table), weights or dict.fromkeys(AMENITY_LAYERS, 1.0), n)
+
+
+def _audit_and_ingest(tables: Tables, layers: Mapping[str, str], rejects: str, report: str) -> None:
+    """Do those of the two steps that are not finished, from one pass over the pages."""
+    spark, known = tables.spark, tables.read("layer_downloads")
+
+    def audit(delivery: ingest.Delivery) -> None:
+        incomplete = write_table(ingest.audit_delivery(delivery, known).where("verdict != 'complete'"), report).count()
+        if incomplete:
+            _log.warning("%d downloads came back incomplete; see %s", incomplete, report)
+
+    outputs = {audit: [report], partial(ingest.store_delivery, targets=layers, rejects=rejects): [*layers.values(), rejects]}
+    steps = [step for step, locations in outputs.items() if not all(current_edition(spark, at) for at in locations)]
+    if steps:
+        delivery = ingest.parse_delivery(tables.read_spread("layer_pages"), known, layers)
+        side_by_side(spark, *[partial(step, delivery) for step in steps])

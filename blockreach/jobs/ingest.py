@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+import time
+from collections.abc import Collection, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.operators.layers import reproject
-from blockreach.operators.master import BLOCK_ID
+from blockreach.operators.master import BLOCK_ID, CODE
 from blockreach.operators.ordering import running_sum
-from blockreach.session import materialize
+from blockreach.operators.skew import lookup
+from blockreach.session import materialize, side_by_side
 from blockreach.sources import downloads, files, pages
+from blockreach.sources.locations import store_layer
 from blockreach.sources.service import FeatureService
 from blockreach.sources.stored import write_layer, write_table
 from blockreach.sources.tables import SCHEMAS, Tables
 
-DEFAULT_FIELDS = {"blocks": {"MANCODIGO": "string"}}
+BLOCK_LAYER = "blocks"
 
 
 class IncompleteDownload(RuntimeError):
     """A download did not bring the features that the service announced. Its good pages are kept."""
 
 
+class Delivery(NamedTuple):
+    """All saved replies, parsed once: the ``failed`` pages, and the ``features`` of the latest good ones.
+
+    A good page without features is one row with a null ``feature_no``.
+    """
+
+    failed: DataFrame
+    features: DataFrame
+
+
 def start_download(tables: Tables, service: FeatureService, layer: str) -> int:
     """Ask the service how many features it has, record the download in ``layer_downloads`` and return its id."""
     spark = tables.spark
@@ -40,6 +55,7 @@ def start_download(tables: Tables, service: FeatureService, layer: str) -> int:
 def finish_download(tables: Tables, service: FeatureService, download_id: int, attempts: int = 3) -> None:
     """Fetch the pages that a download still lacks into ``layer_pages``; call it again to resume after a stop.
 
+    The rest of a page that came back short is asked for as well. The service may fail in ``attempts`` passes.
     Raises ``IncompleteDownload`` if the result is short, too long, repeats features or has no count to go by.
     """
 
@@ -47,44 +63,72 @@ def finish_download(tables: Tables, service: FeatureService, download_id: int, a
         own = F.col("download_id") == download_id
         return tables.read("layer_pages").where(own), tables.read("layer_downloads").where(own)
 
-    for _ in range(attempts):
-        pending = materialize(downloads.pending_requests(*saved()))
-        if pending.isEmpty():
-            break
+    pending, failures = materialize(downloads.missing_stretches(*saved())), 0
+    while failures < attempts and not pending.isEmpty():
         page_id = F.col("result_offset") + _next_id(tables.read("layer_pages"), "page_id")
         _append(tables, "layer_pages", service.fetch_pages(pending).withColumn("page_id", page_id))
+        asked, pending = pending, materialize(downloads.missing_stretches(*saved()))
+        if not pending.join(asked, "result_offset", "left_semi").isEmpty():
+            failures += 1
+            time.sleep(service.retry_pause_s * 2 ** (failures - 1) if failures < attempts else 0)
     report = downloads.audit(*saved()).first()
     if report is None or report.verdict != "complete":
         raise IncompleteDownload(f"download {download_id} is {report.asDict() if report else 'unknown'}")
 
 
 def ingest_layers(
-    tables: Tables, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] = DEFAULT_FIELDS
+    tables: Tables, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] | None = None
 ) -> dict[str, DataFrame]:
     """Store the downloaded features of each layer in ``targets`` there, in metres, and return the stored layers.
 
-    ``fields`` gives, by layer, the attributes to keep and their types; their columns are named in lower case.
-    Features with a usable shape and polygons without rings are kept. The others, and the pages that failed, are
-    stored at ``rejects`` with a reason. ``fid`` numbers a layer's features in the order of the service, so a rerun
+    ``fields`` gives, by layer, the attributes to keep and their types; their columns are named in lower case. Any
+    other layer keeps all its attributes as the JSON object ``attributes``, and its block code, if it has one, as a
+    column. Features with a usable shape and polygons without rings are kept. The others, and the pages that failed,
+    are stored at ``rejects`` with a reason. ``fid`` numbers a layer's features in the order of the service, so a rerun
     gives the same ids.
     """
-    saved = tables.read_spread("layer_pages")
-    replies = pages.parse_pages(pages.of_downloads(saved, tables.read("layer_downloads"), *targets))
-    replies = materialize(replies.withColumn("entries", F.array_size("features")).drop("features"))
-    features = reproject(pages.decode_geometry(_numbered_features(saved, pages.latest_good_pages(replies))))
-    reason = F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome)")
-    features = materialize(features.withColumn("reason", reason))
+    wanted = tables.read("layer_downloads").where(F.col("layer").isin(*targets))
+    return store_delivery(parse_delivery(tables.read_spread("layer_pages"), wanted, targets), targets, rejects, fields)
+
+
+def parse_delivery(saved: DataFrame, known: DataFrame, layers: Collection[str]) -> Delivery:
+    """Parse the ``saved`` pages of the ``known`` downloads, and decode the shapes of these ``layers``.
+
+    The ids follow from the sizes of the pages, so no feature has to be sorted.
+    """
+    replies = pages.parse_pages(pages.of_downloads(saved, known)).withColumn("count", F.array_size("features"))
+    entries = pages.explode_features(replies, keep_empty=True)
+    entries = entries.withColumn("shape", F.when(F.col("layer").isin(*layers), F.col("shape")))
+    facts = {
+        "reason": F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome)"),
+        "object_id": pages.attribute(pages.OBJECT_ID),
+        CODE: pages.attribute(CODE.upper()),
+    }
+    entries = materialize(reproject(pages.decode_geometry(entries)).withColumns(facts))
+
+    replies = entries.where("coalesce(feature_no, 0) = 0").select("layer", *pages.PAGE_KEY, "page_id", "fault", "count")
+    starts = materialize(running_sum(pages.latest_good_pages(replies), "count", pages.PAGE_KEY, ["layer"]))
+    features = lookup(entries, starts.select("page_id", "before"), ["page_id"], ["feature_no"], "inner", loads=starts)
+    return Delivery(replies.where("fault IS NOT NULL"), features.withColumn(BLOCK_ID, F.expr("before + feature_no + 1")))
+
+
+def store_delivery(
+    delivery: Delivery, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] | None = None
+) -> dict[str, DataFrame]:
+    """The storing half of ``ingest_layers``."""
+    features = delivery.features.where("feature_no IS NOT NULL")
+    failed = delivery.failed.select("layer", "page_id", F.col("fault").alias("reason"))
+    refused = features.select("layer", "page_id", "feature_no", "reason").unionByName(failed, allowMissingColumns=True)
+    refused = refused.where(F.isnotnull("reason") & F.col("layer").isin(*targets))
+    writes = [partial(_store, features, layer, target, (fields or {}).get(layer)) for layer, target in targets.items()]
+    return dict(zip(targets, side_by_side(features.sparkSession, *writes, partial(write_table, refused, rejects))))
 
-    dropped = features.select("layer", "page_id", "feature_no", "reason")
-    failed = replies.select("layer", "page_id", F.col("fault").alias("reason"))
-    write_table(dropped.unionByName(failed, allowMissingColumns=True).where(F.isnotnull("reason")), rejects)
 
-    stored = {}
-    for layer, target in targets.items():
-        cells = [pages.attribute(name, kind).alias(name.lower()) for name, kind in fields.get(layer, {}).items()]
-        kept = features.where((F.col("layer") == layer) & F.isnull("reason"))
-        stored[layer] = write_layer(kept.select(BLOCK_ID, "page_id", "feature_no", *cells, "geometry"), target)
-    return stored
+def audit_delivery(delivery: Delivery, known: DataFrame) -> DataFrame:
+    """``downloads.audit`` without parsing the pages again."""
+    good = delivery.features.selectExpr("download_id", "0 failed", "true good", "feature_no no", "object_id id")
+    failed = delivery.failed.selectExpr("download_id", "1 failed", "false good")
+    return downloads.audit_entries(good.unionByName(failed, allowMissingColumns=True), known)
 
 
 def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
@@ -100,11 +144,14 @@ def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
     return features
 
 
-def _numbered_features(saved: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The features of the chosen pages. Their ids follow from the pages' sizes, so no feature has to be sorted."""
-    starts = materialize(running_sum(chosen, "entries", pages.PAGE_KEY, ["layer"]).select("page_id", "layer", "before"))
-    features = pages.explode_features(pages.parse_pages(saved.join(starts, "page_id")))
-    return features.withColumn(BLOCK_ID, F.expr("before + feature_no + 1"))
+def _store(features: DataFrame, layer: str, target: str, fields: Mapping[str, str] | None) -> DataFrame:
+    kept = features.where((F.col("layer") == layer) & F.isnull("reason"))
+    if fields is None:
+        has_code = layer == BLOCK_LAYER or not kept.where(F.isnotnull(CODE)).isEmpty()
+        cells = [*([CODE] if has_code else []), F.to_json("attributes").alias("attributes")]
+    else:
+        cells = [cell.alias(name.lower()) for name, cell in pages.attribute_cells(fields).items()]
+    return store_layer(kept.select(BLOCK_ID, "page_id", "feature_no", *cells, "geometry"), target)
 
 
 def _append(tables: Tables, name: str, rows: DataFrame) -> None:

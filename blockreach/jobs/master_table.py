@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from blockreach.operators.counts import WALK_M
 from blockreach.operators.master import conflicting_codes, refresh_scores
+from blockreach.session import materialize, side_by_side
 from blockreach.sources.csv_table import read_master_csv, write_csv
 from blockreach.sources.editions import current_edition
 from blockreach.sources.stored import write_table
@@ -31,8 +32,13 @@ def update_master_table(
     or recounted on its own. The earlier edition stays the current one until the new one is complete.
     """
     spark = blocks.sparkSession
-    previous = read_master_csv(spark, location) if current_edition(spark, location) else None
-    table = refresh_scores(blocks, layers, previous, distance, at_least_one)
-    if previous is not None:
-        write_table(conflicting_codes(previous), conflicts_location(location))
+    if not current_edition(spark, location):
+        return write_csv(refresh_scores(blocks, layers, None, distance, at_least_one), location)
+    previous = materialize(read_master_csv(spark, location))
+    table, conflicts = side_by_side(
+        spark,
+        lambda: refresh_scores(blocks, layers, previous, distance, at_least_one),
+        lambda: materialize(conflicting_codes(previous)),
+    )
+    write_table(conflicts, conflicts_location(location))
     return write_csv(table, location)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions.documents import to_document
 from blockreach.functions.sqltext import quoted
 from blockreach.functions.urls import ImageStore
 from blockreach.operators import master
-from blockreach.operators.listings import newest_listings, with_galleries
+from blockreach.operators.listings import FEED_COLUMNS, newest_listings, with_galleries
 from blockreach.operators.ordering import row_positions
 from blockreach.session import materialize
 from blockreach.sources.stored import write_documents
+from blockreach.sources.views import read_view
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,26 @@ def top(table: DataFrame, weights: Mapping[str, float], n: int = master.DEFAULT_
 
 
 def feed(listings: DataFrame, store: ImageStore, limit: int = 20, columns: Sequence[str] | None = None) -> Answer:
-    """The newest listings with their cover addresses: ``{items}``."""
+    """The newest listings with their cover addresses: ``{items}``. As one document, it is no longer than a page."""
+    if limit > master.MAX_PAGE_ROWS:
+        raise ValueError(f"limit must be at most {master.MAX_PAGE_ROWS}, got {limit}")
     newest = materialize(newest_listings(listings, store, limit, columns))
     return Answer(newest, newest.agg(to_document(_in_order("place", newest.columns[1:]).alias("items"))))
 
 
+def feed_from_view(
+    spark: SparkSession,
+    view: str,
+    store: ImageStore,
+    limit: int = 20,
+    columns: Sequence[str] | None = None,
+    jdbc: Mapping[str, str] | None = None,
+) -> Answer:
+    """The ``feed`` from a view of the catalog or of a database, which is asked only for the columns that it needs."""
+    needed = columns and list(dict.fromkeys([*columns, *FEED_COLUMNS]))
+    return feed(read_view(spark, view, needed, jdbc=jdbc), store, limit, columns)
+
+
 def publish_details(
     listings: DataFrame, images: DataFrame, store: ImageStore, target: str, ids: Sequence[str] | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _WORK_PER_SLICE = 50_000
 
@@ -90,6 +91,22 @@ def nest(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
+def binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values with these numbers of bytes, from an array that holds them end to end."""
+    offsets = pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(data.ravel())])
+
+
+def joined(*columns: pa.Array | bytes) -> pa.Array:
+    """Binary values put together row by row. Plain bytes go into every row."""
+    return pc.binary_join_element_wise(*columns, b"")
+
+
+def chained(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Runs of so many binary values, each put together."""
+    return pc.binary_join(nest(values, sizes), b"")
+
+
 def read_records(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Lists of structs as each element's row and one array per field."""
     records, sizes = unnest(lists)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import posixpath
 import sqlite3
@@ -12,10 +13,12 @@ from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
-from blockreach.kernels import storage, wkb
+from blockreach.kernels import arrays, storage, wkb
 
 # The file identifiers and the three tables that the GeoPackage standard, version 1.3, requires.
 _REQUIRED_TABLES = """
@@ -67,34 +70,42 @@ def write_file(rows: pa.Table, path: str, layout: Layout) -> None:
     system.move(unfinished, target)
 
 
-def describe(paths: pa.Array, layer: str) -> pa.Array:
-    """For each file, JSON with the layer's ``srid``, ``columns``, ``geometry_column`` and ``rows``, or null."""
-    return pa.array([_describe(path, layer) for path in paths.to_pylist()], pa.string())
+def describe(paths: pa.Array, layer: str, rows: int) -> pa.Array:
+    """For each file, JSON with the layer's ``srid``, ``columns`` and ``geometry_column``, or null if it has none.
+
+    ``first_rows`` lists the row id at which each stretch of so many ``rows`` begins.
+    """
+    return pa.array([_describe(path, layer, rows) for path in paths.to_pylist()], pa.string())
 
 
 def read_stretches(
     batches: Iterator[pa.RecordBatch], layer: str, schema: pa.Schema, rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Read up to ``rows`` rows from each ``path`` and ``first_row``. The last field takes the geometry blob."""
-    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        names = ", ".join(map(_quoted, [*schema.names[:-1], stretch["geometry_column"]]))
-        query = f"SELECT {names} FROM {_quoted(layer)} ORDER BY rowid LIMIT ? OFFSET ?"
-        with closing(_open(stretch["path"])) as file:
-            cursor = file.execute(query, (rows, stretch["first_row"]))
-            while records := cursor.fetchmany(_ROWS_PER_BATCH):
-                columns = [pa.array(cells).cast(kind, safe=False) for cells, kind in zip(zip(*records), schema.types)]
+    """Read up to ``rows`` rows from each ``path`` and ``first_row``. The last field takes the geometry blob.
+
+    A file is opened once for all its stretches that follow each other.
+    """
+    stretches = (stretch for batch in batches for stretch in batch.to_pylist())
+    for (path, geometry), own in itertools.groupby(stretches, lambda row: (row["path"], row["geometry_column"])):
+        names = ", ".join(map(_quoted, [*schema.names[:-1], geometry]))
+        query = f"SELECT {names} FROM {_quoted(layer)} WHERE rowid >= ? ORDER BY rowid LIMIT ?"
+        with closing(_open(path)) as file:
+            records = itertools.chain.from_iterable(file.execute(query, (row["first_row"], rows)) for row in own)
+            while some := list(itertools.islice(records, _ROWS_PER_BATCH)):
+                columns = [pa.array(cells).cast(kind, safe=False) for cells, kind in zip(zip(*some), schema.types)]
                 yield pa.record_batch(columns, schema=schema)
 
 
 def _file_content(rows: pa.Table, layout: Layout) -> bytes:
-    shapes, table = rows["geometry"].to_pylist(), _quoted(layout.name)
-    facts = {"name": layout.name, "srid": layout.srid}
-    facts["type"] = _GEOMETRY_TYPES.get(frozenset(shape["kind"] for shape in shapes if shape), "GEOMETRY")
-    for side, pick in (("xmin", min), ("ymin", min), ("xmax", max), ("ymax", max)):
-        facts[side] = pick((shape["bbox"][side] for shape in shapes if shape), default=None)
+    (kinds, parts, boxes), table = rows["geometry"].combine_chunks().flatten(), _quoted(layout.name)
+    sides = {field.name: values for field, values in zip(boxes.type, boxes.flatten())}
+    facts = {side: pc.min_max(values)[side[1:]].as_py() for side, values in sides.items()}
+    facts |= {"name": layout.name, "srid": layout.srid}
+    facts["type"] = _GEOMETRY_TYPES.get(frozenset(kinds.drop_null().unique().to_pylist()), "GEOMETRY")
     definition = ", ".join(f"{_quoted(name)} {kind}" for name, kind in layout.columns.items())
     cells = [rows[name].to_pylist() for name in layout.columns]
-    records = zip(*cells, (shape and _blob(shape, layout.srid) for shape in shapes))
+    blobs = arrays.joined(_headers(sides, layout.srid), wkb.encode(kinds, parts))
+    records = zip(*cells, pc.if_else(kinds.is_valid(), blobs, None).to_pylist())
 
     with closing(sqlite3.connect(":memory:")) as file:
         file.executescript(f"{_REQUIRED_TABLES} CREATE TABLE {table} ({definition}, geom {facts['type']});")
@@ -106,23 +117,33 @@ def _file_content(rows: pa.Table, layout: Layout) -> bytes:
         return file.serialize()
 
 
-def _describe(path: str, layer: str) -> str | None:
+def _describe(path: str, layer: str, rows: int) -> str | None:
     with closing(_open(path)) as file:
         for geometry, srid in file.execute(_FIND_LAYER, (layer,)).fetchall():
             columns = file.execute("SELECT name, type FROM pragma_table_info(?) WHERE name != ?", (layer, geometry))
-            (rows,) = file.execute(f"SELECT count(*) FROM {_quoted(layer)}").fetchone()
-            return json.dumps({"geometry_column": geometry, "srid": srid, "columns": columns.fetchall(), "rows": rows})
+            facts = {"geometry_column": geometry, "srid": srid, "columns": columns.fetchall()}
+            return json.dumps({**facts, "first_rows": list(_first_rows(file, _quoted(layer), rows))})
     return None
 
 
+def _first_rows(file: sqlite3.Connection, table: str, rows: int) -> Iterator[int]:
+    """Each step starts at the row id that the last one found, so the table is walked once."""
+    query = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
+    found = file.execute(query, (-(2**63), 0)).fetchone()
+    while found:
+        yield found[0]
+        found = file.execute(query, (found[0], rows)).fetchone()
+
+
 def _quoted(name: str) -> str:
     return '"{}"'.format(name.replace('"', '""'))
 
 
-def _blob(shape: dict, srid: int) -> bytes:
-    """The header is little-endian and has an x and y envelope."""
-    envelope = (shape["bbox"][side] for side in ("xmin", "xmax", "ymin", "ymax"))
-    return struct.pack("<2sBBi4d", b"GP", 0, 0b011, srid, *envelope) + wkb.encode(shape["kind"], shape["parts"])
+def _headers(sides: dict[str, pa.Array], srid: int) -> pa.Array:
+    """A blob's header is little-endian and has an x and y envelope."""
+    corners = [sides[side].to_numpy(zero_copy_only=False) for side in ("xmin", "xmax", "ymin", "ymax")]
+    envelopes = arrays.binary(np.column_stack(corners).astype("<f8"), np.full(len(corners[0]), 32))
+    return arrays.joined(struct.pack("<2sBBi", b"GP", 0, 0b011, srid), envelopes)
 
 
 def _open(path: str) -> sqlite3.Connection:

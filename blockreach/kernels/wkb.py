@@ -1,49 +1,74 @@
-"""ISO well-known binary for points, lines, polygons and their multi forms."""
+"""ISO well-known binary for points, lines, polygons and their multi forms. Coordinates move as whole arrays."""
 
 from __future__ import annotations
 
 import io
 import struct
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from blockreach.kernels import arrays
 
 # By type code. A multi form adds 3; heights, measures or both add 1000, 2000 or 3000.
-_KINDS = {1: "point", 2: "line", 3: "polygon"}
+_POINT, _LINE, _POLYGON = 1, 2, 3
+_KINDS = {_POINT: "point", _LINE: "line", _POLYGON: "polygon"}
 _NUMBERS_PER_VERTEX = {0: 2, 1: 3, 2: 3, 3: 4}
-
-_DECODED = pa.struct({"kind": pa.string(), "members": pa.int32(), "parts": pa.list_(pa.list_(pa.list_(pa.float64())))})
+_PROBES_PER_RING = 32
 
 
 def decode(blobs: pa.Array) -> pa.Array:
     """Each blob's ``kind``, number of ``members`` and ``parts``; null if it is cut off or of another type."""
-    return pa.array([_decode(blob) for blob in blobs.to_pylist()], _DECODED)
-
-
-def encode(kind: str, parts: list) -> bytes:
-    """Little-endian bytes of a shape. Lines and polygons, whose rings must be closed, take their multi form."""
-    if kind == "point":
-        members = [struct.pack("<BIdd", 1, 1, *part[0][:2]) for part in parts]
-        return members[0] if len(members) == 1 else _multi(4, members)
-    if kind == "line":
-        return _multi(5, [struct.pack("<BI", 1, 2) + _vertices(part) for part in parts])
-    return _multi(6, [_multi(3, [_vertices(ring) for ring in piece]) for piece in _pieces(parts)])
-
-
-def _decode(blob: bytes | None) -> dict | None:
+    shapes = [_decode(blob) for blob in blobs.to_numpy(zero_copy_only=False)]
+    parts = [part for _, _, own in shapes for part in own]
+    sizes = (np.array(list(map(len, lists)), np.int64) for lists in (parts, [own for _, _, own in shapes]))
+    fields = {
+        "kind": pa.array([kind for kind, _, _ in shapes], pa.string()),
+        "members": pa.array([members for _, members, _ in shapes], pa.int32()),
+        "parts": arrays.write_parts(arrays.Parts(*np.concatenate([np.zeros((0, 2)), *parts]).T, *sizes)),
+    }
+    return pa.StructArray.from_arrays(fields.values(), fields, mask=fields["kind"].is_null())
+
+
+def encode(kinds: pa.Array, shapes: pa.Array) -> pa.Array:
+    """Little-endian bytes of shapes. Lines and polygons, whose rings must be closed, take their multi form.
+
+    A polygon's rings may come in any order; each outline is written with the holes that lie directly in it.
+    """
+    x, y, part_sizes, shape_sizes = arrays.read_parts(shapes)
+    code = pc.index_in(kinds, pa.array(_KINDS.values())).fill_null(0).to_numpy() + 1
+    owner, vertices = arrays.owners(shape_sizes), np.column_stack([x, y]).astype("<f8")
+    outline, first_part, ends = np.arange(len(owner)), arrays.starts(shape_sizes), np.cumsum(part_sizes)
+    for shape in np.flatnonzero((code == _POLYGON) & (shape_sizes > 1)):
+        own = first_part[shape] + np.arange(shape_sizes[shape])
+        outline[own] = own[_outlines([vertices[ends[part] - part_sizes[part] : ends[part]] for part in own])]
+
+    parts = arrays.joined(_counts(part_sizes, code[owner] != _POINT), arrays.binary(vertices, 16 * part_sizes))
+    leads, member_sizes = np.unique(outline, return_counts=True)
+    bodies = arrays.chained(parts.take(np.lexsort((outline != np.arange(len(owner)), outline))), member_sizes)
+    member_code, members = code[owner[leads]], np.bincount(owner[leads], minlength=len(code))
+    bodies = arrays.joined(_headers(member_code), _counts(member_sizes, member_code == _POLYGON), bodies)
+    is_multi = (code != _POINT) | (members != 1)
+    opening = pc.if_else(is_multi, _headers(code + 3), b"")
+    return arrays.joined(opening, _counts(members, is_multi), arrays.chained(bodies, members))
+
+
+def _decode(blob: bytes | None) -> tuple[str | None, int, list[np.ndarray]]:
     stream = io.BytesIO(blob or b"")
     try:
         order, code, width = _read_header(stream)
         if code in _KINDS:
-            return {"kind": _KINDS[code], "members": 1, "parts": _read_parts(stream, order, code, width)}
+            return _KINDS[code], 1, _read_parts(stream, order, code, width)
         kind, members, parts = _KINDS[code - 3], _read_count(stream, order), []
         for _ in range(members):
             order, member_code, width = _read_header(stream)
             if member_code != code - 3:
-                return None
+                return None, 0, []
             parts += _read_parts(stream, order, member_code, width)
-        return {"kind": kind, "members": members, "parts": parts}
-    except (struct.error, KeyError):
-        return None
+        return kind, members, parts
+    except (struct.error, KeyError, ValueError):
+        return None, 0, []
 
 
 def _read_count(stream: io.BytesIO, order: str) -> int:
@@ -56,30 +81,43 @@ def _read_header(stream: io.BytesIO) -> tuple[str, int, int]:
     return order, code, _NUMBERS_PER_VERTEX[extras]
 
 
-def _read_parts(stream: io.BytesIO, order: str, code: int, width: int) -> list:
+def _read_parts(stream: io.BytesIO, order: str, code: int, width: int) -> list[np.ndarray]:
     parts = []
-    for _ in range(_read_count(stream, order) if _KINDS[code] == "polygon" else 1):
-        count = width * (1 if _KINDS[code] == "point" else _read_count(stream, order))
-        numbers = struct.unpack(f"{order}{count}d", stream.read(8 * count))
-        parts.append(list(zip(numbers[::width], numbers[1::width])))
+    for _ in range(_read_count(stream, order) if code == _POLYGON else 1):
+        count = 1 if code == _POINT else _read_count(stream, order)
+        parts.append(np.frombuffer(stream.read(8 * count * width), f"{order}f8").reshape(count, width)[:, :2])
     return parts
 
 
-def _multi(code: int, members: list[bytes]) -> bytes:
-    return struct.pack("<BII", 1, code, len(members)) + b"".join(members)
+def _headers(codes: np.ndarray) -> pa.Array:
+    return pa.array([struct.pack("<BI", 1, code) for code in range(_POLYGON + 4)]).take(codes)
+
+
+def _counts(numbers: np.ndarray, written: np.ndarray) -> pa.Array:
+    return arrays.binary(numbers[written].astype("<u4"), 4 * written)
 
 
-def _vertices(part: list) -> bytes:
-    return struct.pack(f"<I{2 * len(part)}d", len(part), *(number for vertex in part for number in vertex[:2]))
+def _outlines(rings: list[np.ndarray]) -> np.ndarray:
+    """For a hole, the outline directly around it; for an outline, which may be an island in a hole, itself."""
+    local = [ring - ring[0] for ring in rings]
+    areas = [abs(ring[:-1, 0] @ ring[1:, 1] - ring[1:, 0] @ ring[:-1, 1]) for ring in local]
+    outline, larger = np.arange(len(rings)), []
+    for ring in np.argsort(np.negative(areas), kind="stable"):
+        around = next((other for other in reversed(larger) if _encloses(rings[other], rings[ring])), None)
+        if around is not None and outline[around] == around:
+            outline[ring] = around
+        larger.append(ring)
+    return outline
 
 
-def _pieces(rings: list) -> list:
-    """Group rings in their order: one that stays within the box of the latest outline is taken as its hole."""
-    pieces = [rings[:1]]
-    for ring in rings[1:]:
-        axes = zip(zip(*pieces[-1][0]), zip(*ring))
-        if all(min(outer) <= min(inner) and max(inner) <= max(outer) for outer, inner in axes):
-            pieces[-1].append(ring)
-        else:
-            pieces.append([ring])
-    return pieces
+def _encloses(outer: np.ndarray, inner: np.ndarray) -> bool:
+    """Rings may touch, so this is a vote among those points of the inner ring that are not on the outer one."""
+    if (inner.min(axis=0) > outer.max(axis=0)).any() or (inner.max(axis=0) < outer.min(axis=0)).any():
+        return False
+    stride = len(inner) // _PROBES_PER_RING + 1
+    probes = np.vstack([inner[::stride], ((inner[:-1] + inner[1:]) / 2)[::stride]])
+    (ax, ay), (bx, by) = ((ends[:, None] - probes).T for ends in (outer[:-1], outer[1:]))
+    turn = ax * by - ay * bx
+    touches = ((np.abs(turn) <= 1e-9 * ((bx - ax) ** 2 + (by - ay) ** 2)) & (ax * bx + ay * by <= 0)).any(axis=1)
+    inside = (((ay > 0) != (by > 0)) & ((turn > 0) == (by > 0))).sum(axis=1) % 2
+    return 2 * inside[~touches].sum() >= (~touches).sum()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.sqltext import quoted
-from blockreach.operators.buffers import BUFFER_TOLERANCE
-from blockreach.operators.layers import distinct_shapes, stack_layers
+from blockreach.operators.buffers import BUFFER_TOLERANCE, buffer
+from blockreach.operators.layers import distinct_shapes, reproject, stack_layers
 from blockreach.operators.spatial_join import sum_by_radius, sum_on_buffers, sum_within
+from blockreach.session import materialize
 
 # The standard catchment, in metres: about a ten-minute walk.
 WALK_M = 800.0
@@ -52,14 +53,34 @@ def count_within(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], di
     return attach_counts(sites, weights_within(sites, key, indicator_layer(layers), list(layers), distance), key)
 
 
-def count_on_buffers(buffers: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float) -> DataFrame:
-    """Add to buffer polygons of that ``distance`` the number of each layer's rows that touch them.
+def count_by_code(
+    sites: DataFrame, key: str, code: str, layers: Mapping[str, DataFrame], distance: float, at_least_one: bool
+) -> DataFrame:
+    """``totals_by_code`` of the counts within ``distance``. The code passes through the spatial join with its site.
+
+    Every site first counts the least that it can, and one with matches adds the rest, so none is joined back.
+    """
+    names, least, sites = list(layers), int(at_least_one), sites.select(key, code, "geometry")
+    coded = sites.where(F.isnotnull(code))
+    found = sum_within(coded, weighted_shapes(indicator_layer(layers), names), distance, [key, code], names)
+    further = [F.greatest(F.col(quoted(name)) - least, F.lit(0)) for name in names]
+    floors = [(F.isnotnull(code).cast("bigint") * least).alias(name) for name in names]
+    tallies = sites.select(code, F.lit(1).alias("block_rows"), *floors).union(found.select(code, F.lit(0), *further))
+    return tallies.groupBy(code).agg(*[F.sum(quoted(name)).alias(name) for name in ("block_rows", *names)])
+
+
+def count_on_buffers(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float) -> DataFrame:
+    """Add to ``sites`` the number of each layer's rows that touch the very polygon that ``buffer`` draws around them.
 
-    The column ``core`` must hold the bounding box of the shape that was buffered.
+    Its outline keeps within a narrow band around the distance, so it is drawn only for the sites with a row in there.
     """
-    features, slack = weighted_shapes(indicator_layer(layers), list(layers)), BUFFER_TOLERANCE * distance
-    counts = sum_on_buffers(buffers, key, features, distance - slack, distance + slack, list(layers))
-    return attach_counts(buffers, counts, key)
+    names, slack, shapes = list(layers), BUFFER_TOLERANCE * distance, reproject(sites.select(key, "geometry"))
+    features, band = materialize(weighted_shapes(indicator_layer(layers), names)), [distance - slack, distance + slack]
+    totals = [F.max("band").alias("_in_band"), *[F.sum(quoted(name)).alias(name) for name in names]]
+    found = materialize(sum_by_radius(shapes, features, band, [key], names).groupBy(key).agg(*totals))
+    doubtful = shapes.join(found.where("_in_band = 1"), key, "left_semi").withColumn("core", F.col("geometry.bbox"))
+    tested = sum_on_buffers(materialize(buffer(doubtful, distance)), key, features, *band, names)
+    return attach_counts(sites, found.where("_in_band = 0").drop("_in_band").unionByName(tested), key)
 
 
 def count_by_radius(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], radii: Sequence[float]) -> DataFrame:

@@ -98,6 +98,14 @@ def centres(layer: DataFrame) -> DataFrame:
     return point_layer(placed, "x", "y", METRES)
 
 
+def line_runs(lines: DataFrame, edges: int = 10) -> DataFrame:
+    """One row for each run of so many edges along the paths of the usable lines."""
+    paths = usable(lines).withColumn("_path", F.explode("geometry.parts")).drop("geometry")
+    runs = paths.withColumn("_first", F.expr(f"explode(sequence(1, greatest(size(_path) - 1, 1), {edges}))"))
+    run = geo.shape("'line'", f"array(slice(_path, _first, {edges + 1}))", None)
+    return with_geometry(runs, run, crs_of(lines)).drop("_path", "_first")
+
+
 def stack_layers(layers: list[DataFrame]) -> DataFrame:
     """The rows of several layers with the same columns; in metres unless they share a system."""
     systems = {crs_of(layer) for layer in layers}

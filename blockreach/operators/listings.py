@@ -20,6 +20,8 @@ from blockreach.session import materialize, spread
 
 # A pin this close to a block belongs to it: many are set in the street, at the front door.
 BLOCK_SNAP_M = 30.0
+# What the feed needs for its order and its addresses, whichever columns it shows.
+FEED_COLUMNS = ("listing_id", "created_at", "cover_path")
 
 
 def with_cover_url(listings: DataFrame, store: ImageStore) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.cells import figure, find_column
 from blockreach.functions.sqltext import quoted
-from blockreach.operators.counts import WALK_M, count_within, totals_by_code
+from blockreach.operators.counts import WALK_M, count_by_code
 from blockreach.operators.layers import require_columns
 from blockreach.operators.ordering import first_places, row_positions
 from blockreach.operators.scoring import score_counts
@@ -54,8 +54,7 @@ def code_counts(
     blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, its ``block_rows`` and one count for each layer, under the layer's name."""
-    counted = count_within(code_as_text(blocks).select(BLOCK_ID, CODE, "geometry"), BLOCK_ID, layers, distance)
-    return totals_by_code(counted, CODE, list(layers), list(layers) if at_least_one else [])
+    return count_by_code(code_as_text(blocks), BLOCK_ID, CODE, layers, distance, at_least_one)
 
 
 def code_scores(
@@ -80,14 +79,19 @@ def refresh_scores(
     Every column of ``previous`` that is not recomputed is carried over from the code's first row, and the fresh
     counts and scores come last. Codes that are no longer among the blocks vanish.
     """
-    table = code_scores(blocks, layers, distance, at_least_one)
+    table = code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one)
     fresh, carried = metric_columns(layers), []
     if previous is not None:
         replaced = {name.lower() for name in (LINE, CODE, *fresh)}
         carried = [name for name in previous.columns if name.lower() not in replaced]
-        table = table.join(first_row_per_code(previous, carried), CODE, "left")
+        earlier = first_row_per_code(previous, carried)
+        table = table.join(earlier.select(CODE, F.struct(*map(quoted, earlier.columns)).alias("earlier")), CODE, "left")
+    table = materialize(table)
     rows = code_as_text(blocks).select(F.col(BLOCK_ID).alias(LINE), CODE)
-    return lookup(rows, table, [CODE], [LINE]).select(LINE, CODE, *map(quoted, carried + fresh))
+    rows = lookup(rows, table, [CODE], [LINE], loads=table.withColumnRenamed("block_rows", "count"))
+    scores = {f"{name}_count": f"{name}_score" for name in layers}
+    scored = score_counts(rows, scores, weight="block_rows", ranked=table)
+    return scored.select(LINE, CODE, *[F.col("earlier")[name].alias(name) for name in carried], *map(quoted, fresh))
 
 
 def first_row_per_code(table: DataFrame, columns: Sequence[str]) -> DataFrame:

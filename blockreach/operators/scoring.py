@@ -27,16 +27,22 @@ def score_of_rank(before: Column, ties: Column, rows: Column) -> Column:
 
 
 def score_counts(
-    df: DataFrame, scores: Mapping[str, str], by: Sequence[str] = (), weight: str | None = None
+    df: DataFrame,
+    scores: Mapping[str, str],
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """Add a score column for each non-null count column; ``scores`` maps count names to score names.
 
     Counts take few distinct values, so their histogram fits a plain window and boils down to four thresholds.
-    A row stands for ``weight`` rows. ``df`` is read twice, so materialize it if it is costly.
+    They come from the rows of ``ranked``, each standing for ``weight`` rows. By default that is ``df``, which is then
+    read twice, so materialize it if it is costly.
     """
     counts = [F.col(quoted(name)) for name in scores]
     rows = F.col(weight) if weight else F.lit(1)
-    stacked = df.select(*by, rows.alias("_rows"), F.posexplode(F.array(*counts)).alias("_measure", "_value"))
+    ranked = df if ranked is None else ranked
+    stacked = ranked.select(*by, rows.alias("_rows"), F.posexplode(F.array(*counts)).alias("_measure", "_value"))
     histogram = stacked.groupBy(*by, "_measure", "_value").agg(F.sum("_rows").alias("_ties"))
     group, ties = Window.partitionBy(*by, "_measure"), F.col("_ties")
     before = F.sum(ties).over(group.orderBy("_value")) - ties

@@ -68,7 +68,7 @@ def scan_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("outcome") == "ok", F.col(column))
 
     layer = blobs.to_layer(Tables(spark, data_dir).read_spread("stored_layers"), "geom")
-    code = documents.typed(documents.members(documents.parse_document(F.col("attrs")))["MANCODIGO"], "string")
+    code = documents.typed(documents.members(documents.parse_document(spark, F.col("attrs")))["MANCODIGO"], "string")
     return layer.select(
         "feature_id",
         code.alias("mancodigo"),

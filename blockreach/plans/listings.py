@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,13 @@ TRAINING_ENDS = datetime.datetime(2025, 9, 1, tzinfo=datetime.UTC)
 
 
 def listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 newest listings with the address of their cover image; also stored as JSON."""
-    rows = serving.feed(Tables(spark, data_dir).read("listings"), IMAGE_STORE).deliver(run_folder(spark, "feed"))
+    """The 20 newest listings of a catalog view with the address of their cover image; also stored as JSON."""
+    view = f"listings_feed_{uuid.uuid4().hex}"
+    Tables(spark, data_dir).read("listings").createTempView(view)
+    try:
+        rows = serving.feed_from_view(spark, view, IMAGE_STORE).deliver(run_folder(spark, "feed"))
+    finally:
+        spark.catalog.dropTempView(view)
     return rows.select("listing_id", *rows.drop("listing_id").columns)
 
 

@@ -10,7 +10,7 @@ from blockreach.jobs import catchments
 from blockreach.operators import counts, coverage
 from blockreach.operators.counts import WALK_M, attach_counts, count_within
 from blockreach.operators.estimates import estimate_counts
-from blockreach.operators.layers import distinct_features, reproject, stack_layers
+from blockreach.operators.layers import attribute_columns, distinct_features, line_runs, reproject, stack_layers
 from blockreach.operators.nearest import nearest
 from blockreach.operators.polygons import ground_area
 from blockreach.operators.skew import lookup
@@ -63,7 +63,7 @@ def route_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each route, its length and the blocks, dwellings and districts within 800 m of it."""
     tables = Tables(spark, data_dir)
     routes = reproject(distinct_features(tables.routes(), "route_id")).withColumn("length_m", geo.length())
-    return _with_blocks_in_reach(routes, "route_id", tables.blocks())
+    return _with_blocks_in_reach(routes, "route_id", tables.blocks(), by_run=True)
 
 
 def park_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +145,22 @@ def park_kind() -> Column:
     return F.lower(F.trim("park_kind"))
 
 
-def _with_blocks_in_reach(features: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
-    """The features' attributes with the ``block_rows``, ``dwellings`` and ``districts`` within 800 m of each."""
+def _with_blocks_in_reach(features: DataFrame, key: str, blocks: DataFrame, by_run: bool = False) -> DataFrame:
+    """The features' attributes with the ``block_rows``, ``dwellings`` and ``districts`` within 800 m of each.
+
+    ``by_run`` is for lines, whose boxes are mostly empty: each short run then meets only the blocks around it.
+    """
     features, amounts = materialize(features.withColumn("shape", geo.shape_key())), ["block_rows", "dwellings"]
-    shapes = materialize(features.groupBy("shape", "geometry").agg(F.min(key).alias("first")))
+    first = F.min(key).alias("first")
+    shapes = features.groupBy("geometry").agg(first)
     blocks = blocks.selectExpr("fid", "district_code", "1 AS block_rows", "dwellings", "geometry")
-    by_district = sum_within(blocks, shapes.drop("shape"), WALK_M, ["first", "district_code"], amounts).groupBy("first")
-    reach = by_district.agg(*[F.sum(name).alias(name) for name in amounts], F.count("district_code").alias("districts"))
-    found = lookup(features.drop("geometry"), shapes.drop("geometry").join(reach, "first"), ["shape"], [key])
+    if by_run:
+        runs = line_runs(shapes).withColumn("runs", F.lit(1))
+        near = sum_within(blocks.fillna(0, "dwellings"), runs, WALK_M, ["first", *attribute_columns(blocks)], ["runs"])
+    else:
+        near = sum_within(blocks, shapes, WALK_M, ["first", "district_code"], amounts)
+    districts = F.count_distinct("district_code").alias("districts")
+    reach = near.groupBy("first").agg(*[F.sum(name).alias(name) for name in amounts], districts)
+    reach = materialize(features.groupBy("shape").agg(first).join(reach, "first"))
+    found = lookup(features.drop("geometry"), reach, ["shape"], [key])
     return found.drop("shape", "first").fillna(0, [*amounts, "districts"])

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import gc
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
@@ -19,8 +24,6 @@ from blockreach.sources import files
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A page that repeats a JSON key is still well-formed; the last value holds.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every id that they have seen, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +48,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -53,6 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="blockreach-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -102,11 +106,20 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now, before another wide step needs the disks.
 
     Spark notices that no plan uses a shuffle any more only when garbage is collected, by default every half hour.
+    Its listeners hold on to the plan of the latest query, so an empty one is run first.
     """
+    spark.range(0).count()
     gc.collect()
     spark._jvm.System.gc()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results, so that each fills the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a small table over all cores, before a step that costs much per byte.
 
@@ -139,7 +152,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit:
         return False
     row = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
-    return (df.selectExpr(f"sum({row})").first()[0] or 0) <= limit
+    return (df.coalesce(1).selectExpr(f"sum({row})").first()[0] or 0) <= limit
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:

@@ -62,7 +62,7 @@ def to_layer(df: DataFrame, blob: str, systems: Sequence[int] = (METRES, DEGREES
 
 def check_layers(rows: DataFrame, key: str) -> DataFrame:
     """Per ``file_name`` and ``layer_name`` of archived feature rows: is there one defined CRS, and a column ``key``?"""
-    cells = documents.members(documents.parse_document(F.col("attrs")))
+    cells = documents.members(documents.parse_document(rows.sparkSession, F.col("attrs")))
     facts = rows.select("file_name", "layer_name", srid_of("geom").alias("srid"), cells[key].alias("code"))
     layers = facts.groupBy("file_name", "layer_name").agg(
         F.count("*").alias("features"),

@@ -6,6 +6,12 @@ mistyped cell change a whole column.
 
 from __future__ import annotations
 
+import functools
+import re
+import urllib.parse
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +19,7 @@ from blockreach.functions.cells import empty_to_null, find_column
 from blockreach.functions.sqltext import quoted
 from blockreach.operators.master import LINE
 from blockreach.operators.ordering import row_positions
+from blockreach.sources import files
 from blockreach.sources.editions import new_edition, require_edition
 
 _DIALECT = {
@@ -24,6 +31,9 @@ _DIALECT = {
 }
 # A file whose cells may hold line breaks is read by a single task, so files are kept short.
 _ROWS_PER_FILE = 1_000_000
+_FIRST_RECORD = re.compile(rb'[\r\n]*((?:"[^"]*"?|[^"\r\n]+)*)')
+_HEADER_BYTES = 2_048
+_FILES_AT_ONCE = 16
 
 
 def write_csv(df: DataFrame, location: str) -> DataFrame:
@@ -36,8 +46,13 @@ def write_csv(df: DataFrame, location: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Load a CSV file, folder or output of ``write_csv``, with every cell as text and empty ones as null."""
-    table = spark.read.options(multiLine=True, **_DIALECT).csv(require_edition(spark, location))
+    """Load a CSV file, folder or output of ``write_csv``, with every cell as text and empty ones as null.
+
+    The files of a folder may have different headers. Columns are matched by name, and are null where a file lacks them.
+    """
+    groups = _files_by_header(spark, require_edition(spark, location))
+    parts = [spark.read.options(multiLine=True, **_DIALECT).csv(paths) for paths in groups]
+    table = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in table.columns})
 
 
@@ -52,3 +67,20 @@ def read_master_csv(spark: SparkSession, location: str) -> DataFrame:
     located = table.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
     numbered = row_positions(located, ["_file", "_row"])
     return numbered.select((F.col("position") + 1).alias(LINE), *map(quoted, table.columns))
+
+
+def _files_by_header(spark: SparkSession, edition: str) -> list[list[str]]:
+    """Patterns for the files, in groups with the same first record. Spark would read them all by one file's header."""
+    paths = sorted(map(urllib.parse.unquote, spark.read.text(edition).inputFiles()))
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for path, header in zip(paths, pool.map(functools.partial(_header, spark), paths)):
+            groups[header].append(files.escape_glob(path))
+    return [group for header, group in groups.items() if header] if len(groups) > 1 else [[edition]]
+
+
+def _header(spark: SparkSession, path: str) -> bytes:
+    size = _HEADER_BYTES
+    while (record := _FIRST_RECORD.match(files.first_bytes(spark, path, size))).end() == size:
+        size *= 4
+    return record[1]

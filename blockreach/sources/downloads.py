@@ -2,42 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions import documents
 from blockreach.functions.batches import evaluated
-from blockreach.sources.pages import PAGE_KEY, parse_pages
+from blockreach.sources.pages import OBJECT_ID, PAGE_KEY, parse_pages
 
 _PAGES_PER_STRETCH = 4_096
 
 
-def expected_count() -> Column:
+def expected_count(downloads: DataFrame) -> Column:
     """The JSON integer under ``count`` in a download's ``count_body``, else null."""
-    return documents.typed(documents.members(documents.parse_document(F.col("count_body")))["count"], "bigint")
+    body = documents.parse_document(downloads.sparkSession, F.col("count_body"))
+    return documents.typed(documents.members(body)["count"], "bigint")
 
 
 def pending_requests(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """The planned pages of each download that have no good reply yet, with the ``attempts`` made so far."""
-    replies = parse_pages(pages).groupBy(*PAGE_KEY)
-    replies = replies.agg(F.count("*").alias("attempts"), F.bool_or(F.isnull("fault")).alias("done"))
-    waiting = _planned_pages(downloads).join(replies, list(PAGE_KEY), "left").where("done IS NOT TRUE")
-    return waiting.select(
-        *PAGE_KEY,
-        F.concat(F.regexp_replace("layer_url", r"/+\z", ""), F.lit("/query")).alias("query_url"),
-        "where_clause",
-        F.expr("least(page_size, total - result_offset) AS expected_features"),
-        F.coalesce("attempts", F.lit(0)).alias("attempts"),
-    )
+    waiting = _planned_pages(downloads).join(_answers(pages), list(PAGE_KEY), "left").where("received IS NULL")
+    return _as_requests(waiting, "least(page_size, total - result_offset)")
+
+
+def missing_stretches(pages: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Like ``pending_requests``, but a good page that came back short or empty is not taken for done.
+
+    A service may cap its pages below the size that was asked for. The rest of a short page is therefore asked for in
+    pages of the size that it had, up to the next offset that has been tried.
+    """
+    answers = _answers(pages).join(downloads, "download_id").withColumn("total", expected_count(downloads))
+    starts = _planned_pages(downloads).unionByName(answers, allowMissingColumns=True).where("page_size > 0")
+    starts = starts.groupBy(*PAGE_KEY, "layer_url", "where_clause", "page_size", "total")
+    starts = starts.agg(F.max("attempts").alias("attempts"), F.coalesce(F.max("received"), F.lit(0)).alias("received"))
+    planned = F.expr("result_offset - result_offset % page_size")
+    following = F.lead("result_offset").over(Window.partitionBy("download_id", planned).orderBy("result_offset"))
+    gaps = starts.withColumn("stop", F.least(following, planned + F.col("page_size"), "total"))
+    gaps = gaps.where("total > 0 AND result_offset + received < stop")
+    gaps = gaps.withColumn("step", F.expr("coalesce(nullif(received, 0), page_size)"))
+    offsets = F.expr("explode(sequence(result_offset + received, stop - 1, step))")
+    return _as_requests(gaps.withColumn("result_offset", offsets), "least(step, stop - result_offset)")
 
 
 def audit(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each download with what its latest good pages hold, and a ``verdict``.
 
-    That is ``no_count``, ``short``, ``long``, ``repeats`` or ``complete``.
+    That is ``no_count``, ``short``, ``long``, ``repeats`` or ``complete``. Only the object ids of a page are shuffled.
+    """
+    ids = F.transform("features", lambda entry: F.try_variant_get(entry, f"$.attributes.{OBJECT_ID}", "string"))
+    replies = parse_pages(pages).withColumn("ids", ids).groupBy(*PAGE_KEY)
+    latest_ids = F.expr("max_by(ids, if(fault IS NULL, page_id, NULL)) AS ids")
+    offsets = replies.agg(F.count("fault").alias("failed"), latest_ids)
+    entries = offsets.selectExpr("download_id", "failed", "isnotnull(ids) AS good", "posexplode_outer(ids) AS (no, id)")
+    return audit_entries(entries, downloads)
+
+
+def audit_entries(entries: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The ``audit`` of pages that are parsed already.
+
+    ``entries`` has a row for each feature ``no`` and ``id`` of a latest ``good`` page, and one with a null ``no`` for a
+    page without features. The first row of a page also stands for so many ``failed`` replies.
     """
-    found = _received(pages)
-    report = downloads.select("download_id", "layer", expected_count().alias("expected"))
+    found = _received(entries)
+    report = downloads.select("download_id", "layer", expected_count(downloads).alias("expected"))
     verdict = (
         F.when(F.isnull("expected"), "no_count")
         .when(F.expr("features < expected"), "short")
@@ -50,23 +76,34 @@ def audit(pages: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def _planned_pages(downloads: DataFrame) -> DataFrame:
     """One row per download and ``result_offset``. A very large download is listed in stretches, by many tasks."""
-    counted = downloads.withColumn("total", evaluated(expected_count())).where("total > 0 AND page_size > 0")
+    counted = downloads.withColumn("total", evaluated(expected_count(downloads))).where("total > 0 AND page_size > 0")
     stretch = f"bigint(page_size) * {_PAGES_PER_STRETCH}"
     stretches = counted.selectExpr("*", f"explode(sequence(0L, total - 1, {stretch})) AS first")
     offsets = f"sequence(first, first + least({stretch}, total - first) - 1, page_size)"
     return stretches.repartition("download_id", "first").selectExpr("*", f"explode({offsets}) AS result_offset")
 
 
-def _received(pages: DataFrame) -> DataFrame:
+def _answers(pages: DataFrame) -> DataFrame:
+    """Per download and offset, the ``attempts`` and the features ``received`` with the latest good reply, if any."""
+    received = F.expr("max_by(array_size(features), if(fault IS NULL, page_id, NULL)) AS received")
+    return parse_pages(pages).groupBy(*PAGE_KEY).agg(F.count("*").alias("attempts"), received)
+
+
+def _as_requests(offsets: DataFrame, features: str) -> DataFrame:
+    return offsets.select(
+        *PAGE_KEY,
+        F.concat(F.regexp_replace("layer_url", r"/+\z", ""), F.lit("/query")).alias("query_url"),
+        "where_clause",
+        F.expr(features).alias("expected_features"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+    )
+
+
+def _received(entries: DataFrame) -> DataFrame:
     """Per download, its ``pages``, ``failed_replies``, ``features`` and ``repeated_features``.
 
-    Only the object ids of a page are shuffled, and a download's ids are spread over the cluster to be compared.
+    A download's ids are spread over the cluster to be compared.
     """
-    ids = F.transform("features", lambda entry: F.try_variant_get(entry, "$.attributes.OBJECTID", "string"))
-    replies = parse_pages(pages).withColumn("ids", ids).groupBy(*PAGE_KEY)
-    latest_ids = F.expr("max_by(ids, if(fault IS NULL, page_id, NULL)) AS ids")
-    offsets = replies.agg(F.count("fault").alias("failed"), latest_ids)
-    entries = offsets.selectExpr("download_id", "failed", "isnotnull(ids) AS good", "posexplode_outer(ids) AS (no, id)")
     by_id = entries.groupBy("download_id", "id").agg(
         F.expr("count_if(coalesce(no, 0) = 0 AND good) AS pages"),
         F.expr("sum(if(coalesce(no, 0) = 0, failed, 0)) AS failed_replies"),

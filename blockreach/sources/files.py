@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,6 +44,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    """The beginning of a file."""
+    system, path = resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if it exists."""
     system, path = resolve(spark, location)

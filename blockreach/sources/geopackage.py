@@ -17,12 +17,13 @@ from blockreach.functions.sqltext import quoted
 from blockreach.kernels import gpkg_files
 from blockreach.operators.layers import attribute_columns, crs_of, with_geometry
 from blockreach.operators.skew import split_groups
-from blockreach.session import materialize, spread
+from blockreach.session import materialize, spread, task_slots
 from blockreach.sources import blobs, files
 from blockreach.sources.editions import new_edition, require_edition
 
 ROWS_PER_FILE = 25_000
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_STRETCH = 25_000
+_STRETCHES_PER_TASK = 8
 
 # Spark types and the GeoPackage column types that hold them. Other types are stored as text.
 _COLUMN_TYPES = {
@@ -36,7 +37,7 @@ _COLUMN_TYPES = {
     "binary": "BLOB",
 }
 _SPARK_TYPES = {stored: kind for kind, stored in _COLUMN_TYPES.items()} | {"INT": "bigint", "REAL": "double"}
-_DESCRIPTION = "geometry_column string, srid int, columns array<array<string>>, rows bigint"
+_DESCRIPTION = "geometry_column string, srid int, columns array<array<string>>, first_rows array<bigint>"
 
 
 def write_geopackages(
@@ -45,7 +46,7 @@ def write_geopackages(
     """Write a layer as GeoPackage files, replacing the earlier edition. ``key`` is its unique integer id.
 
     No file mixes values of ``by``, and a large group is split over files of about ``rows_per_file`` rows. Open rings
-    are closed, and an unusable shape is stored as null.
+    are closed, each hole follows the outline that it lies in, and an unusable shape is stored as null.
     """
     spark, srid, types = layer.sparkSession, crs_of(layer), dict(layer.dtypes)
     columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)}
@@ -69,15 +70,16 @@ def write_geopackages(
             gpkg_files.write_file(to_arrow_schema(rows.schema).empty_table(), f"{target}/part-empty.gpkg", layout)
 
 
-def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+def read_geopackages(spark: SparkSession, location: str, name: str, stretch: int = _ROWS_PER_STRETCH) -> DataFrame:
     """Load a named layer from a GeoPackage file or a folder of them, with its attributes and CRS.
 
     A large file is read by several tasks, and files without the layer are passed over. Raises ``ValueError`` if
     none has it, if they disagree about it, or if it has no CRS.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(require_edition(spark, location))
-    description = F.from_json(on_batches(gpkg_files.describe, "string", "path", layer=name), _DESCRIPTION)
-    described = materialize(listed.selectExpr("_metadata.file_path AS path").withColumn("layer", description))
+    description = on_batches(gpkg_files.describe, "string", "path", layer=name, rows=stretch)
+    paths = listed.selectExpr("_metadata.file_path AS path")
+    described = materialize(paths.withColumn("layer", F.from_json(description, _DESCRIPTION)))
     described = described.where("layer IS NOT NULL").select("path", "layer.*")
     layouts = described.select("srid", "columns").distinct().head(2)
     if len(layouts) != 1:
@@ -88,10 +90,10 @@ def read_geopackages(spark: SparkSession, location: str, name: str, rows_per_tas
 
     fields = [f"{quoted(column)} {_SPARK_TYPES.get(kind.upper().split('(')[0], 'string')}" for column, kind in columns]
     schema = StructType.fromDDL(", ".join([*fields, "_blob binary"]))
-    stretches = described.withColumn("first_row", F.expr(f"explode(sequence(0L, rows, {rows_per_task}))"))
-    tasks = max(described.agg(F.sum("rows")).first()[0] // rows_per_task, spark.sparkContext.defaultParallelism)
-    read = functools.partial(gpkg_files.read_stretches, layer=name, schema=to_arrow_schema(schema), rows=rows_per_task)
-    rows = stretches.repartition(tasks, "path", "first_row").mapInArrow(read, schema)
+    stretches = described.select("path", "geometry_column", F.explode("first_rows").alias("first_row"))
+    tasks = max(stretches.count() // _STRETCHES_PER_TASK, task_slots(spark))
+    read = functools.partial(gpkg_files.read_stretches, layer=name, schema=to_arrow_schema(schema), rows=stretch)
+    rows = stretches.repartitionByRange(tasks, "path", "first_row").sortWithinPartitions("path").mapInArrow(read, schema)
 
     rows = rows.withColumns({"_shape": blobs.decoded("_blob"), "_empty": blobs.is_empty("_blob")})
     geometry = F.when(F.isnotnull("_shape"), geo.shape("_shape.kind", "if(_empty, array(), _shape.parts)", srid))

@@ -1,15 +1,20 @@
-"""Opening a layer from one string, as a command line or a settings file gives it."""
+"""Opening or storing a layer by one string, as a command line or a settings file gives it."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blockreach.operators.layers import line_layer, point_layer, polygon_layer
-from blockreach.session import spread
-from blockreach.sources.geopackage import read_geopackages
-from blockreach.sources.stored import read_layer, read_table
+from blockreach.functions.cells import find_column
+from blockreach.operators.layers import crs_of, line_layer, point_layer, polygon_layer
+from blockreach.operators.master import BLOCK_ID
+from blockreach.session import materialize, spread
+from blockreach.sources.geopackage import read_geopackages, write_geopackages
+from blockreach.sources.stored import read_layer, read_table, write_layer
+
+_NAMED_LAYER = re.compile(r"(.+)#([^/]+)")
 
 
 def open_layer(spark: SparkSession, source: str) -> DataFrame:
@@ -19,7 +24,7 @@ def open_layer(spark: SparkSession, source: str) -> DataFrame:
     * ``PATH#NAME`` is a layer of a GeoPackage file, or of a folder of them.
     * ``PATH@EPSG`` is a Parquet table with ``rings``, ``paths`` or ``lon`` and ``lat`` in that coordinate system.
     """
-    if named := re.fullmatch(r"(.+)#([^/]+)", source):
+    if named := _NAMED_LAYER.fullmatch(source):
         return read_geopackages(spark, *named.groups())
     if plain := re.fullmatch(r"(.+)@(\d+)", source):
         table, srid = read_table(spark, plain[1]), int(plain[2])
@@ -28,3 +33,16 @@ def open_layer(spark: SparkSession, source: str) -> DataFrame:
                 return as_layer(spread(table, column), column, srid)
         return point_layer(table, srid=srid)
     return read_layer(spark, source)
+
+
+def store_layer(layer: DataFrame, target: str) -> DataFrame:
+    """Store a layer as Parquet at ``PATH``, or as GeoPackage files at ``PATH#NAME``, and return it with its ``srid``.
+
+    GeoPackage rows need an id, so a layer without ``fid`` is given one.
+    """
+    if not (named := _NAMED_LAYER.fullmatch(target)):
+        return write_layer(layer, target)
+    key = find_column(layer, BLOCK_ID)
+    numbered = layer if key else materialize(layer.withColumn(BLOCK_ID, F.monotonically_increasing_id() + 1))
+    write_geopackages(numbered, *named.groups(), key or BLOCK_ID)
+    return read_geopackages(layer.sparkSession, *named.groups()).withColumn("srid", F.lit(crs_of(layer)))

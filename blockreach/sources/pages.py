@@ -21,8 +21,8 @@ from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
 from blockreach.session import spread
 
+OBJECT_ID = "OBJECTID"
 PAGE_KEY = ("download_id", "result_offset")
-MAX_FIELDS = 2_000
 
 _NOT_A_NUMBER = r'"(?:[^"\\]++|\\.)*+"|true|false'
 
@@ -39,7 +39,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A good page has status 200 and a body that is a well-formed JSON object with a ``features`` array.
     """
-    body = documents.parse_document(F.when(F.col("http_status") == 200, F.col("page_body")))
+    body = documents.parse_document(pages.sparkSession, F.when(F.col("http_status") == 200, F.col("page_body")))
     parsed = pages.withColumn("page_body", evaluated(body))
     parsed = parsed.withColumn("features", evaluated(F.try_variant_get("page_body", "$.features", "array<variant>")))
     fault = (
@@ -63,7 +63,7 @@ def explode_features(good_pages: DataFrame, keep_empty: bool = False) -> DataFra
     With ``keep_empty``, a page without entries gives one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    entries = spread(good_pages, "page_id").select("*", explode("features").alias("feature_no", "_entry"))
+    entries = good_pages.select("*", explode("features").alias("feature_no", "_entry"))
     attributes, shape = (documents.members(F.col("_entry"), path) for path in ("$.attributes", "$.geometry"))
     return entries.withColumns({"attributes": attributes, "shape": shape}).drop("features", "_entry")
 
@@ -96,7 +96,7 @@ def decode_geometry(features: DataFrame) -> DataFrame:
 
 def page_features(pages: DataFrame, downloads: DataFrame, *layers: str) -> DataFrame:
     """The features of the latest good pages, not yet decoded."""
-    return explode_features(latest_good_pages(parse_pages(of_downloads(pages, downloads, *layers))))
+    return explode_features(spread(latest_good_pages(parse_pages(of_downloads(pages, downloads, *layers))), "page_id"))
 
 
 def attribute(name: str, column_type: str = "string") -> Column:
@@ -104,6 +104,11 @@ def attribute(name: str, column_type: str = "string") -> Column:
     return documents.typed(F.col("attributes")[name], column_type)
 
 
+def attribute_cells(fields: Mapping[str, str]) -> dict[str, Column]:
+    """A column for each attribute that ``fields`` gives a type."""
+    return {name: attribute(name, column_type) for name, column_type in fields.items()}
+
+
 def attribute_types(features: DataFrame) -> DataFrame:
     """Per layer and ``attribute_name``: the narrowest ``value_type`` for its values, ``filled`` and ``missing``."""
     # Every feature also gives one row without a name, which counts the features in the same pass.
@@ -133,19 +138,15 @@ def read_features(
     fields: Mapping[str, str] | None = None,
     geometry: bool = True,
 ) -> DataFrame:
-    """One layer of the service as a table: ``page_id``, ``feature_no``, a column per field and the geometry.
+    """One layer of the service as a table: ``page_id``, ``feature_no``, its fields and the geometry.
 
     ``where`` is a condition on ``attribute(...)`` columns, applied before any geometry is decoded. ``fields`` maps
-    attribute names to column types. By default every feature and every field is returned, and the fields and
-    their types are found by a first pass over the pages.
+    attribute names to column types. By default every feature is returned, with all its fields in the map
+    ``attributes``, however many names there are; ``attribute`` reads them and ``attribute_types`` lists them.
     """
     features = page_features(pages, downloads, layer)
-    if fields is None:
-        found = attribute_types(features).select("attribute_name", "value_type")
-        fields = dict(found.sort("attribute_name").head(MAX_FIELDS + 1))
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"layer {layer} has more than {MAX_FIELDS} attribute names; pass the fields to read")
     if where is not None:
         features = features.where(where)
-    columns = ["page_id", "feature_no", *[attribute(name, kind).alias(name) for name, kind in fields.items()]]
+    cells = {"attributes": F.col("attributes")} if fields is None else attribute_cells(fields)
+    columns = ["page_id", "feature_no", *[cell.alias(name) for name, cell in cells.items()]]
     return decode_geometry(features).select(*columns, "geometry") if geometry else features.select(*columns)

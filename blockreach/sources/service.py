@@ -31,6 +31,8 @@ class FeatureService:
     connections: int = 8
     count_timeout_s: float = 60.0
     page_timeout_s: float = 120.0
+    # The wait before failed requests are made again. It doubles each time.
+    retry_pause_s: float = 1.0
     transport: Transport = http.get
 
     def fetch_count(self) -> str | None:
@@ -40,7 +42,7 @@ class FeatureService:
         return body if status == 200 else None
 
     def fetch_pages(self, pending: DataFrame) -> DataFrame:
-        """Make the requests of ``downloads.pending_requests``, ``connections`` at a time. One row per reply.
+        """Make the requests of ``downloads.missing_stretches``, ``connections`` at a time. One row per reply.
 
         Address, filter and paging are those that the download was started with.
         """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockreach.functions import geometry as geo
 from blockreach.operators.layers import reproject
+from blockreach.session import spread
 from blockreach.sources import pages
 from blockreach.sources.keyed_table import KeyedTable, keep_latest
 from blockreach.streaming.runner import start_batches
@@ -19,7 +20,8 @@ _FEATURES = "features array<struct<feature_no: int, objectid: bigint, centre_x:
 class PageIngest:
     """The usable features of the latest good page for each download and offset, with their centres in metres.
 
-    A page is stored as one row, so a later reply replaces all its features, even if it has fewer.
+    A page is stored as one row, so a later reply replaces all its features, even if it has fewer. An object id may
+    be written as a number or as text, as in the audit of downloads.
     """
 
     def __init__(self, downloads: DataFrame, location: str) -> None:
@@ -42,9 +44,9 @@ class PageIngest:
 
     def _ingest(self, batch: DataFrame, number: int) -> None:
         replies = pages.parse_pages(pages.of_downloads(batch, self._downloads))
-        entries = pages.explode_features(pages.latest_good_pages(replies), keep_empty=True)
+        entries = pages.explode_features(spread(pages.latest_good_pages(replies), "page_id"), keep_empty=True)
         by_page = reproject(pages.decode_geometry(entries)).groupBy(*pages.PAGE_KEY, "page_id", "layer")
-        object_id = pages.attribute("OBJECTID", "bigint").alias("objectid")
+        object_id = pages.attribute(pages.OBJECT_ID).try_cast("bigint").alias("objectid")
         feature = F.struct("feature_no", object_id, *[geo.centre(k).alias(f"centre_{k}") for k in "xy"])
         self._pages.upsert(by_page.agg(F.collect_list(F.when(geo.is_usable(), feature)).alias("features")), number)
         self._rejects.upsert(replies.where(F.isnotnull("fault")), number)

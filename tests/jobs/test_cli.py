@@ -7,6 +7,7 @@ import pytest
 from blockreach.cli import main
 from blockreach.operators.layers import crs_of
 from blockreach.sources.csv_table import read_csv
+from blockreach.sources.geopackage import read_geopackages
 from blockreach.sources.stored import read_documents, read_layer, read_table, write_layer
 from tests.support.samples import eight_stops, five_blocks, table
 
@@ -53,6 +54,14 @@ def test_buffers_of_another_distance(spark, inputs, tmp_path):
     assert counted.select(*plain.columns, "sitp_count").collect() == expected
 
 
+def test_jobs_write_geopackage_targets(spark, inputs, tmp_path):
+    main(["count", inputs["files"], inputs["stops"], f"{tmp_path}/counted#manzanas", f"{tmp_path}/csv"])
+    main(["buffer", inputs["stops"], f"{tmp_path}/around#buffers"])
+    counted = read_geopackages(spark, f"{tmp_path}/counted", "manzanas")
+    assert dict(counted.select("mancodigo", "sitp_count").collect()) == {"001": 3, "002": 1, "003": 1, "004": 2, "005": 1}
+    assert read_geopackages(spark, f"{tmp_path}/around", "buffers").select("fid").distinct().count() == 8
+
+
 def test_listing_commands_and_named_queries(spark, tmp_path, capsys):
     listings = table(spark, "listing_id string, cover_path string, created_at timestamp", [("a", "c", None)])
     images = table(spark, "image_id bigint, listing_id string, sort_order int, image_path string", [(1, "a", 1, "c")])

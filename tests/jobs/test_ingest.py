@@ -3,10 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from blockreach.cli import main
 from blockreach.jobs import end_to_end, ingest
 from blockreach.operators.layers import crs_of
 from blockreach.sources import pages
+from blockreach.sources.locations import open_layer
 from blockreach.sources.service import FeatureService
 from blockreach.sources.stored import read_layer, read_table
 from blockreach.sources.tables import Tables
@@ -20,7 +23,7 @@ GEOMETRIES = {
 }
 
 
-def service(layer, broken_offsets=()):
+def service(layer, broken_offsets=(), page_size=2, cap=2):
     features = [
         {"attributes": {"OBJECTID": n, "MANCODIGO": f"00{n}", "AREA": n / 2 or 0}, "geometry": geometry}
         for n, geometry in enumerate(GEOMETRIES[layer])
@@ -31,10 +34,10 @@ def service(layer, broken_offsets=()):
             return 400, ""
         if "returnCountOnly" in parameters:
             return 200, json.dumps({"count": len(features)})
-        start, size = int(parameters["resultOffset"]), int(parameters["resultRecordCount"])
+        start, size = int(parameters["resultOffset"]), min(int(parameters["resultRecordCount"]), cap)
         return (503, "busy") if start in broken_offsets else (200, json.dumps({"features": features[start:][:size]}))
 
-    return FeatureService(URL, where="ACTIVE = 1", page_size=2, connections=2, transport=reply)
+    return FeatureService(URL, where="ACTIVE = 1", page_size=page_size, connections=2, retry_pause_s=0, transport=reply)
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +61,30 @@ def test_a_resumed_download_asks_only_for_what_is_missing(tables):
 def test_the_source_returns_every_feature_and_field_by_default(tables):
     saved = tables.read("layer_pages"), tables.read("layer_downloads")
     blocks = pages.read_features(*saved, "blocks")
-    assert blocks.drop("geometry").dtypes[2:] == [("AREA", "double"), ("MANCODIGO", "string"), ("OBJECTID", "bigint")]
     assert (blocks.count(), crs_of(blocks)) == (5, 4326)
+    assert blocks.selectExpr("map_keys(attributes)").distinct().collect() == [(["AREA", "MANCODIGO", "OBJECTID"],)]
     large = pages.read_features(*saved, "blocks", pages.attribute("AREA", "double") > 1, {"OBJECTID": "bigint"})
-    assert sorted(large.collect()) == sorted(blocks.where("AREA > 1").select(*large.columns).collect())
+    by_hand = blocks.where("double(attributes.AREA) > 1").withColumn("attributes", F.expr("bigint(attributes.OBJECTID)"))
+    assert sorted(large.collect()) == sorted(by_hand.collect())
+
+
+def test_a_service_that_caps_its_pages_is_downloaded_in_full(spark, tmp_path):
+    tables, capped = Tables(spark, str(tmp_path)), service("stops", page_size=4, cap=1)
+    download = ingest.start_download(tables, capped, "stops")
+    with pytest.raises(ingest.IncompleteDownload, match="short"):
+        ingest.finish_download(tables, service("stops", [2], page_size=4, cap=1), download, attempts=1)
+    ingest.finish_download(tables, capped, download)
+    replies = tables.read("layer_pages").sort("page_id").select("result_offset", "http_status")
+    assert replies.collect() == [(0, 200), (4, 200), (1, 200), (2, 503), (3, 200), (2, 200)]
+
+
+def test_ingest_keeps_all_attributes_or_the_chosen_ones(spark, tables, tmp_path):
+    main(["ingest", tables.folder, "stops", f"{tmp_path}/all", f"{tmp_path}/rejects"])
+    stop = read_layer(spark, f"{tmp_path}/all").where("fid = 2").first()
+    assert (stop.mancodigo, json.loads(stop.attributes)) == ("001", {"OBJECTID": 1, "MANCODIGO": "001", "AREA": 0.5})
+    main(["ingest", tables.folder, "stops", f"{tmp_path}/some#stops", f"{tmp_path}/rejects", "--fields", "AREA:double"])
+    chosen = open_layer(spark, f"{tmp_path}/some#stops").drop("page_id", "feature_no", "geometry")
+    assert sorted(chosen.collect()) == [(n + 1, n / 2) for n in range(5)]
 
 
 def test_ingest_sets_aside_what_it_cannot_use(spark, tables, tmp_path):

@@ -27,7 +27,7 @@ def test_projection_holds_across_the_mapped_area(spark):
     assert projected[PLACES.index((-74.2, 4.5))] == pytest.approx([986_405.9877, 989_363.1770], abs=1e-3)
 
 
-@pytest.mark.parametrize("srid", PROJECTED_SYSTEMS)
+@pytest.mark.parametrize("srid", [*PROJECTED_SYSTEMS, 3857, 4686])
 def test_projecting_there_and_back_changes_nothing(spark, srid):
     places = [(-74.2, 4.5), (-77.0, 1.0), (-71.0, 11.0)]
     there = layers.reproject(layers.point_layer(table(spark, "lon double, lat double", places)), srid)
@@ -36,14 +36,21 @@ def test_projecting_there_and_back_changes_nothing(spark, srid):
     assert np.abs(vertices(layers.reproject(there, 3116)) - plane.to_metres(places)).max() < 1e-5
 
 
+@pytest.mark.parametrize(("srid", "x", "y"), [(4686, -74.2, 4.5), (3857, -8_259_906.2169, 501_453.5101)])
+def test_layers_in_national_degrees_and_web_mercator_are_measured_alike(spark, srid, x, y):
+    points = layers.point_layer(table(spark, "lon double, lat double", [(x, y), (0.0, 0.0)]), srid=srid)
+    (found,) = vertices(layers.usable(layers.reproject(points)))
+    assert found == pytest.approx([986_405.9877, 989_363.1770], abs=1e-3)
+
+
 def test_a_layer_without_a_known_crs_is_refused(spark):
     points = layers.point_layer(table(spark, "lon double, lat double", PLACES))
     with pytest.raises(ValueError, match="no CRS"):
         layers.reproject(points.withMetadata("geometry", {}))
     with pytest.raises(ValueError, match="no column geometry"):
         layers.reproject(points.drop("geometry"))
-    with pytest.raises(ValueError, match="EPSG:3857 is not supported"):
-        layers.reproject(points, 3857)
+    with pytest.raises(ValueError, match="EPSG:21897 is not supported"):
+        layers.reproject(points, 21897)
 
 
 def test_faulty_shapes_keep_their_rows_but_are_not_usable(spark):

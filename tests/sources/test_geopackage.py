@@ -1,15 +1,18 @@
 """GeoPackage files, looked at with SQLite itself."""
 
+import io
 import sqlite3
+import struct
 from contextlib import closing
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blockreach.operators.layers import crs_of
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
 from tests.support.odd_rows import blob, box
-from tests.support.samples import layer, line, point, polygon
+from tests.support.samples import ORIGIN, layer, line, point, polygon
 
 
 def ask(path, query):
@@ -27,6 +30,36 @@ def write_by_hand(path, srid, count):
         file.executemany('INSERT INTO "bus stops" VALUES (?, ?, ?, ?)', rows)
 
 
+def polygons_in(stored):
+    """The rings of each member of a little-endian multi-polygon blob with an x and y envelope."""
+    stream = io.BytesIO(stored[40:])
+
+    def count(layout="<BII"):
+        return struct.unpack(layout, stream.read(struct.calcsize(layout)))[-1]
+
+    def ring():
+        return (np.frombuffer(stream.read(16 * count("<I")), "<f8").reshape(-1, 2) - ORIGIN).tolist()
+
+    return [[ring() for _ in range(count())] for _ in range(count())]
+
+
+def test_holes_are_written_with_the_outline_that_they_lie_in(spark, tmp_path):
+    outline, hole, island, second = box(0, 0, 90, 90), box(20, 20, 50, 50), box(40, 40, 9, 9), box(200, 0, 90, 90)
+    corner = [[0, 0], [0, 90], [30, 90], [30, 30], [90, 30], [90, 0], [0, 0]]
+    touching = [[0, 0], [30, 60], [90, 90], [60, 30], [0, 0]]
+    cases = [
+        ([hole, outline], [[outline, hole]]),
+        ([outline, second, hole], [[outline, hole], [second]]),
+        ([corner, island], [[corner], [island]]),
+        ([island, hole, outline], [[island], [outline, hole]]),
+        ([touching, outline], [[outline, touching]]),
+    ]
+    write_geopackages(layer(spark, "fid", [polygon(*rings) for rings, _ in cases]), str(tmp_path), "shapes", "fid")
+    (path,) = tmp_path.glob("*/*.gpkg")
+    found = [polygons_in(stored) for (stored,) in ask(path, "SELECT geom FROM shapes ORDER BY fid")]
+    assert found == [polygons for _, polygons in cases]
+
+
 def test_files_declare_their_layer_and_do_not_mix_groups(spark, tmp_path):
     blocks = layer(spark, "fid", [polygon(box(200 * n, 0, 90, 90)) for n in range(60)])
     blocks = blocks.withColumn("district", F.expr("CASE WHEN fid <= 45 THEN 'a/b' WHEN fid <= 50 THEN 'a_b' END"))
@@ -55,7 +88,7 @@ def test_a_rerun_replaces_the_files_even_with_no_rows(spark, tmp_path):
 
 def test_one_large_file_is_read_in_stretches(spark, tmp_path):
     write_by_hand(tmp_path / "stops.gpkg", 4326, 40)
-    stops = read_geopackages(spark, str(tmp_path / "stops.gpkg"), "bus stops", rows_per_task=8)
+    stops = read_geopackages(spark, str(tmp_path / "stops.gpkg"), "bus stops", stretch=8)
     assert (crs_of(stops), stops.columns) == (4326, ["fid", "CODE", "open", "geometry"])
     found = sorted(stops.selectExpr("fid", "CODE", "open", "geometry.bbox.ymin").collect())
     assert found == [(7 * n, f"{n:03d}", n % 2 == 1, 4.0 + n / 100) for n in range(40)]

@@ -60,6 +60,20 @@ def test_a_master_file_from_another_tool_is_numbered_in_file_order(spark, tmp_pa
     assert_rows(loaded.collect(), [*((n, *line.split(",")) for n, line in enumerate(lines, 1)), (61, None, None)])
 
 
+def test_csv_parts_with_different_headers_are_matched_by_name(spark, tmp_path):
+    parts = {
+        "a.csv": "line_no,mancodigo,sitp_count\n1,001,10\n",
+        "b 100% ñ.csv": 'line_no,mancodigo,"no\nte",sitp_count\n2,002,hi,20\n',
+        "c.csv": "SITP_COUNT,mancodigo\r\n30,003\r\n",
+        "d.csv": "",
+    }
+    for name, text in parts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    loaded = csv_table.read_master_csv(spark, str(tmp_path))
+    assert loaded.columns == ["line_no", "mancodigo", "sitp_count", "no\nte"]
+    assert sorted(loaded.collect()) == [(1, "001", "10", None), (2, "002", "20", "hi"), (2**63 - 1, "003", "30", None)]
+
+
 def test_an_empty_table_keeps_its_header(spark, tmp_path):
     csv_table.write_csv(table(spark, "a string, b int", []), str(tmp_path))
     assert csv_table.read_csv(spark, str(tmp_path)).columns == ["a", "b"]

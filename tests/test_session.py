@@ -28,3 +28,24 @@ def test_only_small_tables_are_spread(spark):
     small, large = spark.range(1_000, numPartitions=1), spark.range(10**12)
     assert session.spread(small, "id").rdd.getNumPartitions() == session.task_slots(spark)
     assert session.spread(large, "id") is large
+
+
+def test_a_table_is_broadcast_by_the_size_of_its_rows_and_not_of_its_files(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    nested = "named_struct('lines', array_repeat(map('a', repeat('x', 1000)), 100)) AS wide"
+    table = session.materialize(spark.range(50).selectExpr("id", nested))
+    assert session.input_bytes(table) < 100_000 and not session.fits_broadcast(table)
+    assert session.fits_broadcast(table.where("id < 5"))
+
+
+def test_only_the_result_of_a_long_job_stays(spark):
+    steps = []
+
+    def build():
+        steps.extend(session.side_by_side(spark, *2 * [lambda: session.materialize(spark.range(3))]))
+        return steps[0].union(steps[1])
+
+    with session.discarding_intermediates(spark):
+        result = session.materialize_alone(spark, build)
+        assert result.count() == 6 and not any(files.exists(spark, step.inputFiles()[0]) for step in steps)
+    assert not files.exists(spark, result.inputFiles()[0])
