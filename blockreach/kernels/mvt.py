@@ -2,88 +2,133 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterable
-from itertools import groupby, islice, pairwise
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from blockreach.kernels import arrays
 
 EXTENT = 4096
+# Shapes are cut this many pixels outside their tile, so that the cut is not drawn as an outline.
+MARGIN = 64
 
-# Field numbers and drawing commands of the format.
+# Field numbers, wire types and drawing commands of the format.
 _TILE_LAYER = 3
 _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
 _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
 _VALUE_STRING, _VALUE_DOUBLE = 1, 3
+_EIGHT_BYTES, _COUNTED_BYTES = 1, 2
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
 
+_PIXEL = np.array([[0, 0], [1, 0], [1, 1], [0, 1]])
+
 
-def draw_polygons(polygons: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> pa.Array:
-    """Drawing commands for clean, closed rings whose coordinates run from 0 to 1 across the world."""
+def draw_polygons(polygons: pa.Array, anchors: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Array) -> pa.Array:
+    """Drawing commands for the part of each polygon in its tile, from coordinates that run from 0 to 1 over the world.
+
+    The rings are clean, each outline before its holes. A polygon that leaves no area is drawn as the pixel of its
+    anchor, a point on it, if that lies in the tile. Otherwise it has no commands.
+    """
     x, y, part_sizes, shape_sizes = arrays.read_parts(polygons)
-    row = np.repeat(arrays.owners(shape_sizes), part_sizes)
-    in_tile = (axis * 2.0 ** zoom.to_numpy()[row] - tile.to_numpy()[row] for axis, tile in ((x, tile_x), (y, tile_y)))
-    pixels = zip(*(np.rint(axis * EXTENT).astype(int).tolist() for axis in in_tile))
-    rings = ([pixel for pixel, _ in groupby(islice(pixels, size))] for size in part_sizes.tolist())
-    return pa.array([_draw(islice(rings, size)) for size in shape_sizes.tolist()], pa.binary())
+    scale, corner = EXTENT * 2.0 ** zoom.to_numpy()[:, None], EXTENT * np.column_stack([column, row])
+    shape, ring = arrays.owners(shape_sizes), arrays.owners(part_sizes)
+    points = np.column_stack([x, y]) * scale[shape[ring]] - corner[shape[ring]]
+    pixels, ring = _visible(points, ring, shape)
+    drawn = _commands(pixels, ring, shape[ring], len(polygons))
+
+    dots = np.floor(anchors.flatten().to_numpy().reshape(-1, 2) * scale - corner).astype(np.int64)
+    lost = np.setdiff1d(np.flatnonzero(((dots >= 0) & (dots < EXTENT)).all(axis=1)), shape[ring])
+    owner = np.repeat(lost, len(_PIXEL))
+    return arrays.joined(drawn, _commands((dots[lost, None] + _PIXEL).reshape(-1, 2), owner, owner, len(polygons)))
 
 
 def pack_tiles(tiles: pa.Array, layer: str) -> pa.Array:
     """One tile for each list of features. A feature is a struct of its ``drawing`` and its properties."""
     records, sizes = arrays.unnest(tiles)
-    names = [field.name for field in records.type if field.name != "drawing"]
-    features = zip(*(records.field(name).to_pylist() for name in ["drawing", *names]))
-    return pa.array([_tile(layer, names, islice(features, size)) for size in sizes.tolist()], pa.binary())
-
-
-def _draw(rings: Iterable[list]) -> bytes:
-    """A ring that has shrunk to no area is left out, and so are holes until there is an outline."""
-    numbers, cursor = [], (0, 0)
-    for ring in rings:
-        area = sum(a[0] * b[1] - b[0] * a[1] for a, b in pairwise(ring))
-        if area > 0 or (area < 0 and numbers):
-            steps = [_zigzag(b[k] - a[k]) for a, b in pairwise([cursor, *ring[:-1]]) for k in (0, 1)]
-            numbers += [_MOVE_TO | 1 << 3, *steps[:2]]
-            numbers += [_LINE_TO | (len(ring) - 2) << 3, *steps[2:], _CLOSE_PATH | 1 << 3]
-            cursor = ring[-2]
-    return _varints(numbers)
-
-
-def _tile(layer: str, names: list[str], features: Iterable[tuple]) -> bytes:
-    body = [_varints([_LAYER_VERSION << 3, 2, _LAYER_EXTENT << 3, EXTENT]), _field(_LAYER_NAME, layer.encode())]
-    values, polygon = {}, _varints([_FEATURE_TYPE << 3, _POLYGON])
-    for drawing, *cells in features:
-        pairs = ((key, values.setdefault(cell, len(values))) for key, cell in enumerate(cells) if cell is not None)
-        tags = _field(_FEATURE_TAGS, _varints(number for pair in pairs for number in pair))
-        body.append(_field(_LAYER_FEATURE, tags + polygon + _field(_FEATURE_GEOMETRY, drawing)))
-    body += [_field(_LAYER_KEY, name.encode()) for name in names]
-    body += [_field(_LAYER_VALUE, _value(cell)) for cell in values]
-    return _field(_TILE_LAYER, b"".join(body))
-
-
-def _value(cell: str | float) -> bytes:
-    if isinstance(cell, str):
-        return _field(_VALUE_STRING, cell.encode())
-    return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, cell)
-
-
-def _field(number: int, payload: bytes) -> bytes:
-    return _varints([number << 3 | 2, len(payload)]) + payload
-
-
-def _zigzag(number: int) -> int:
-    return (number << 1) ^ (number >> 63)
-
-
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 127:
-            encoded.append(number & 127 | 128)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+    names, tile = [field.name for field in records.type if field.name != "drawing"], arrays.owners(sizes)
+    tags, tables, listed = [], [], np.zeros(len(sizes), np.int64)
+    for key, name in enumerate(names):
+        cells = records.field(name).dictionary_encode()
+        given = cells.is_valid().to_numpy(zero_copy_only=False)
+        entries, entry = np.unique(tile[given] << 32 | cells.indices.drop_null().to_numpy(), return_inverse=True)
+        counts = np.bincount(entries >> 32, minlength=len(sizes))
+        number = entry + (listed - arrays.starts(counts))[tile[given]]
+        tags.append(arrays.chained(_varints(np.column_stack([np.full(len(entry), key), number]).ravel()), 2 * given))
+        tables.append(arrays.chained(_field(_LAYER_VALUE, _values(cells.dictionary)).take(entries & 0xFFFFFFFF), counts))
+        listed += counts
+
+    geometry = bytes([_FEATURE_TYPE << 3, _POLYGON]), _field(_FEATURE_GEOMETRY, records.field("drawing"))
+    features = _field(_LAYER_FEATURE, arrays.joined(_field(_FEATURE_TAGS, arrays.joined(*tags)), *geometry))
+    return _field(_TILE_LAYER, arrays.joined(_layer_head(layer, names), arrays.chained(features, sizes), *tables))
+
+
+def _visible(points: np.ndarray, ring: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices in whole pixels, with their rings, of what still has an area after clipping and rounding."""
+    is_outline = (_areas(points, ring, len(shape)) >= 0) | arrays.changes(shape)
+    for axis in (0, 1):
+        points, ring = _clip(points, ring, points[:, axis] + MARGIN)
+        points, ring = _clip(points, ring, EXTENT + MARGIN - points[:, axis])
+    pixels = np.rint(points).astype(np.int64)
+    moves = (pixels != pixels[_following(ring)]).any(axis=1)
+    area, piece = _areas(pixels, ring, len(shape)), np.cumsum(is_outline) - 1
+    has_ground = (area[is_outline] > 0) & (np.bincount(piece, area) > 0)
+    kept = moves & (np.where(is_outline, area > 0, area < 0) & has_ground[piece])[ring]
+    return pixels[kept], ring[kept]
+
+
+def _clip(points: np.ndarray, ring: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rings cut to the side of a line where ``depth`` is not negative (Sutherland and Hodgman, 1974)."""
+    after = _following(ring)
+    crosses = (depth >= 0) != (depth[after] >= 0)
+    share = np.divide(depth, depth - depth[after], out=np.zeros(len(depth)), where=crosses)
+    kept = np.column_stack([depth >= 0, crosses]).ravel()
+    candidates = np.hstack([points, points + (points[after] - points) * share[:, None]]).reshape(-1, 2)
+    return candidates[kept], np.repeat(ring, 2)[kept]
+
+
+def _following(ring: np.ndarray) -> np.ndarray:
+    """The next vertex around each vertex's ring."""
+    opens, after = arrays.changes(ring), np.arange(1, len(ring) + 1)
+    after[np.roll(opens, -1)] = np.flatnonzero(opens)
+    return after
+
+
+def _areas(points: np.ndarray, ring: np.ndarray, rings: int) -> np.ndarray:
+    (x, y), (next_x, next_y) = points.T, points[_following(ring)].T
+    return np.bincount(ring, x * next_y - next_x * y, rings)
+
+
+def _commands(pixels: np.ndarray, ring: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    """Each vertex gives its step from the one before, behind or ahead of a command where its ring needs one."""
+    steps = pixels - np.roll(pixels, 1, axis=0) * ~arrays.changes(owner)[:, None]
+    opens, always = arrays.changes(ring), np.ones((len(ring), 2), bool)
+    ahead = np.where(opens, _MOVE_TO | 1 << 3, _LINE_TO | (np.bincount(ring)[ring] - 1) << 3)
+    numbers = np.column_stack([ahead, (steps << 1) ^ (steps >> 63), np.full(len(ring), _CLOSE_PATH | 1 << 3)])
+    written = np.column_stack([opens | np.roll(opens, 1), always, np.roll(opens, -1)])
+    return arrays.chained(_varints(numbers[written]), np.bincount(owner, written.sum(axis=1), rows).astype(np.int64))
+
+
+def _layer_head(layer: str, keys: list[str]) -> bytes:
+    settings = _varints(np.array([_LAYER_VERSION << 3, 2, _LAYER_EXTENT << 3, EXTENT]))
+    names = _field(_LAYER_NAME, pa.array([layer])), _field(_LAYER_KEY, pa.array(keys))
+    return b"".join(pa.concat_arrays([settings, *names]).to_pylist())
+
+
+def _values(cells: pa.Array) -> pa.Array:
+    if cells.type in (pa.string(), pa.large_string()):
+        return _field(_VALUE_STRING, cells)
+    doubles = arrays.binary(cells.to_numpy().astype("<f8"), np.full(len(cells), 8))
+    return arrays.joined(bytes([_VALUE_DOUBLE << 3 | _EIGHT_BYTES]), doubles)
+
+
+def _field(number: int, payloads: pa.Array) -> pa.Array:
+    lengths = _varints(pc.binary_length(payloads).to_numpy())
+    return arrays.joined(bytes([number << 3 | _COUNTED_BYTES]), lengths, payloads.cast(pa.binary()))
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    """Each number in groups of seven bits, lowest first, with the top bit set on all groups but the last."""
+    sizes = np.searchsorted(128 ** np.arange(1, 9), numbers, side="right") + 1
+    number, group = arrays.spans(sizes)
+    return arrays.binary((numbers[number] >> 7 * group & 127 | 128 * (group < sizes[number] - 1)).astype(np.uint8), sizes)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
 from blockreach.functions.chains import reach_paths
-from blockreach.functions.sqltext import double
+from blockreach.functions.projection import METRES
+from blockreach.functions.sqltext import double, let
 from blockreach.operators.counts import attach_counts, indicator_layer, weighted_shapes
-from blockreach.operators.layers import reproject, usable
+from blockreach.operators.layers import reproject, usable, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import sum_within
@@ -21,6 +22,8 @@ from blockreach.session import materialize, spread
 # As shares of the slack: the pitch of the raster, and the largest half-diagonal of a site that may read from it.
 _PITCH = 0.5
 _SMALL_SITE = 0.8
+# The pitch of the lattice for larger sites. Half its diagonal, the most that a vertex moves, is within the slack.
+_LATTICE = 1.4
 _COLUMNS_PER_SWEEP = 256
 
 
@@ -30,14 +33,13 @@ def estimate_counts(
     """Per site, its key and a count for each layer between the exact ones at ``distance`` minus and plus ``slack``.
 
     Each feature paints its catchment on a raster, as a +1 and a -1 on every line that it crosses. A running sum
-    along the line gives the count at any node, and a site reads the node nearest to its centre. The few sites
-    too large to stand for one node are counted exactly.
+    along the line gives the count at any node, and a site reads the node nearest to its centre. A site too large
+    to stand for one node is measured against the features snapped to a lattice, where those of a cell are summed.
     """
     if not 0 < slack <= distance / 5:
         raise ValueError(f"the slack must be positive and at most a fifth of the distance, got {slack}")
     names, pitch = list(layers), _PITCH * slack
-    features = weighted_shapes(indicator_layer(layers), names)
-    features = materialize(features.withColumn("feature", F.monotonically_increasing_id()))
+    features = _numbered(weighted_shapes(indicator_layer(layers), names))
     # The worst case of a feature that must count: the site's size, then both lattices and the gaps between samples.
     radius = math.hypot(distance - slack + _SMALL_SITE * slack + pitch / math.sqrt(2), slack / 2) + pitch / math.sqrt(8)
 
@@ -53,10 +55,22 @@ def estimate_counts(
 
     counts = lookup(placed.where("small"), raster, ["line", "col"], [key]).select(key, *names)
     if not placed.where("NOT small").isEmpty():
-        counts = counts.unionByName(sum_within(features, measurable.where(~is_small), distance, [key], names))
+        snapped = _numbered(weighted_shapes(_snapped(features, _LATTICE * slack), names))
+        counts = counts.unionByName(sum_within(snapped, measurable.where(~is_small), distance, [key], names))
     return attach_counts(sites.select(key), counts, key)
 
 
+def _numbered(features: DataFrame) -> DataFrame:
+    return materialize(features.withColumn("feature", F.monotonically_increasing_id()))
+
+
+def _snapped(features: DataFrame, pitch: float) -> DataFrame:
+    """Move every vertex to the nearest node of a lattice, and keep one of those that follow each other on a node."""
+    vertex = ", ".join(f"rint(v[{axis}] / {double(pitch)}) * {double(pitch)}" for axis in (0, 1))
+    part = let("filter(moved, (v, i) -> NOT v <=> get(moved, i - 1))", moved=f"transform(part, v -> array({vertex}))")
+    return with_geometry(features, geo.shape("geometry.kind", f"transform(geometry.parts, part -> {part})", None), METRES)
+
+
 def _paint(features: DataFrame, names: list[str], radius: float, pitch: float, spacing: float) -> DataFrame:
     """Signed weights at the raster nodes where each feature's catchment begins, and just after it ends."""
     paths = spread(features, "feature").select("feature", *names, reach_paths(radius).alias("paths"))

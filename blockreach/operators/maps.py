@@ -11,15 +11,15 @@ from blockreach.functions import geometry as geo
 from blockreach.functions.batches import on_batches
 from blockreach.functions.documents import to_document
 from blockreach.functions.projection import DEGREES, METRES, project_parts_sql
+from blockreach.functions.sqltext import let
 from blockreach.kernels import mvt
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.polygons import repair
-from blockreach.operators.skew import bundle
 from blockreach.session import materialize, spread
 
 _TILE = ("zoom", "tile_x", "tile_y")
 _SQUARES_PER_SIDE = 64
-_FEATURES_PER_TILE = 20_000
+_LONGEST_EDGE_M = 5_000
 
 
 def with_geojson(polygons: DataFrame, key: str, properties: Sequence[str]) -> DataFrame:
@@ -41,38 +41,48 @@ def vector_tiles(
     overview_zooms: Sequence[int],
     detail_zooms: Sequence[int],
 ) -> DataFrame:
-    """A pyramid of MVT tiles in the usual web tiling, with one layer called ``name``.
+    """A pyramid of MVT tiles in the usual web tiling: one whole tile for each address, with a layer called ``name``.
 
-    Detail tiles hold the polygons, copies drawn once. Overview tiles hold a 64 by 64 grid of squares instead, so
-    their size does not grow with the data. Every feature has its number of ``rows`` and the means of ``measures``,
-    and a polygon also its ``label``. A tile with very many features comes as several, numbered by ``piece``.
+    Detail tiles hold the polygons, clipped and with copies drawn once; one that is too small or flat to show is drawn
+    as a pixel. Overview tiles hold a 64 by 64 grid of squares instead, so their size does not grow with the data.
+    Every feature has its number of ``rows`` and the means of ``measures``, and a polygon also its ``label``.
     """
     totals = {"rows": F.count("*")}
     for measure in measures:
         totals |= {f"sum_{measure}": F.sum(measure), f"count_{measure}": F.count(measure)}
     shapes = distinct_shapes(polygons, F.min(label).alias(label), *[total.alias(n) for n, total in totals.items()])
-    middle = F.array(F.array(F.array(geo.centre("x"), geo.centre("y"))))
-    shapes = repair(spread(shapes, "geometry.bbox").withColumn("middle", middle))
-    outline = geo.shape("'polygon'", _world_sql("geometry.parts"), None)
-    shapes = shapes.withColumns({"middle": F.expr(_world_sql("middle"))[0][0], "outline": outline})
-    shapes = materialize(shapes.drop("geometry"))
+    points = F.array(F.array(F.array(geo.centre("x"), geo.centre("y")), F.col("geometry.parts")[0][0]))
+    shapes = repair(spread(shapes, "geometry.bbox").withColumn("points", points))
+    outline = geo.shape("'polygon'", _world_sql(_short_edges_sql()), None)
+    middle, anchor = (F.expr(_world_sql("points"))[0][n] for n in (0, 1))
+    shapes = shapes.withColumns({"middle": middle, "anchor": anchor, "outline": outline})
+    shapes = materialize(shapes.drop("geometry", "points"))
 
     squares = _squares(shapes, list(totals), overview_zooms)
     features = _details(shapes, detail_zooms).unionByName(squares, allowMissingColumns=True)
     means = [F.round(F.try_divide(f"sum_{measure}", f"count_{measure}"), 2).alias(measure) for measure in measures]
-    drawing = on_batches(mvt.draw_polygons, "binary", "parts", *_TILE).alias("drawing")
+    drawing = on_batches(mvt.draw_polygons, "binary", "parts", "anchor", *_TILE).alias("drawing")
     features = materialize(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
     feature = F.struct("drawing", label, "rows", *measures)
-    tiles = bundle(features, _TILE, feature, F.sum("rows").alias("rows"), size=_FEATURES_PER_TILE)
-    return spread(tiles, *_TILE, "piece").select(
+    tiles = features.groupBy(*_TILE).agg(F.collect_list(feature).alias("items"), F.sum("rows").alias("rows"))
+    return spread(tiles, *_TILE).select(
         *_TILE,
-        F.col("piece").cast("int"),
         F.array_size("items").alias("features"),
         "rows",
         on_batches(mvt.pack_tiles, "binary", F.sort_array("items"), layer=name).alias("tile"),
     )
 
 
+def _short_edges_sql() -> str:
+    """The closed rings with points set along their long edges, which are not straight on a web map."""
+    pieces = f"greatest(ceil(hypot(next[0] - v[0], next[1] - v[1]) / {_LONGEST_EDGE_M}), 1)"
+    point = ", ".join(f"v[{axis}] + (next[{axis}] - v[{axis}]) * n / pieces" for axis in (0, 1))
+    edge = let(f"transform(sequence(0, pieces - 1), n -> array({point}))", next="coalesce(get(ring, i + 1), v)", pieces=pieces)
+    span = "hypot(geometry.bbox.xmax - geometry.bbox.xmin, geometry.bbox.ymax - geometry.bbox.ymin)"
+    rings = f"transform(geometry.parts, ring -> flatten(transform(ring, (v, i) -> {edge})))"
+    return f"if({span} > {_LONGEST_EDGE_M}, {rings}, geometry.parts)"
+
+
 def _world_sql(parts: str) -> str:
     """Parts in metres as Web Mercator coordinates that run from 0 to 1, eastwards and southwards."""
     vertex = "array(v[0] / 360 + 0.5D, 0.5D - asinh(tan(radians(v[1]))) / (2 * pi()))"
@@ -84,9 +94,10 @@ def _zoom_levels(zooms: Sequence[int]) -> Column:
 
 
 def _details(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    placed = shapes.where(F.isnotnull("outline.bbox")).withColumn("zoom", _zoom_levels(zooms))
-    for k in "xy":
-        first, last = (f"floor(outline.bbox.{k}{side} * pow(2, zoom))" for side in ("min", "max"))
+    placed = shapes.withColumn("zoom", _zoom_levels(zooms))
+    for n, k in enumerate("xy"):
+        ends = f"least(outline.bbox.{k}min, anchor[{n}])", f"greatest(outline.bbox.{k}max, anchor[{n}])"
+        first, last = (f"floor({end} * pow(2, zoom))" for end in ends)
         placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{k}")
     return placed.withColumn("parts", F.col("outline.parts")).drop("outline", "middle")
 
@@ -99,4 +110,5 @@ def _squares(shapes: DataFrame, totals: Sequence[str], zooms: Sequence[int]) ->
     corners = ", ".join(f"array((x + {dx}) / {across}, (y + {dy}) / {across})" for dx, dy in clockwise)
     tile = [f"{k} DIV {_SQUARES_PER_SIDE} AS tile_{k}" for k in "xy"]
     summed = squares.agg(*[F.sum(name).alias(name) for name in totals])
-    return summed.selectExpr("zoom", *tile, f"array(array({corners})) AS parts", *totals)
+    drawn = summed.selectExpr("zoom", *tile, f"array(array({corners})) AS parts", *totals)
+    return drawn.withColumn("anchor", F.col("parts")[0][0])

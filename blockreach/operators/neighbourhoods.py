@@ -1,62 +1,104 @@
-"""Blocks as a network of neighbours: connected zones, and walks from block to block."""
+"""Blocks as a network of neighbours: connected zones, and walks from block to block.
+
+Blocks whose first vertices share a small grid cell are all neighbours of each other: a *pile*, with its lowest node as
+*head*. On ordinary ground nearly every block is a head. Only links to heads are listed in full, so the stored links
+grow with the blocks and not with their square, however many are heaped on one spot.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
+from blockreach.functions.sqltext import struct
 from blockreach.operators.graph import shortest_distances, summarise_components
+from blockreach.operators.grid import box_pairs
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.skew import lookup
-from blockreach.operators.spatial_join import pairs_within
+from blockreach.operators.spatial_join import RESOLUTION_M, pairs_within
 from blockreach.session import materialize, spread
 
 # Blocks this close face each other across a street.
 STREET_M = 40.0
 
+_ENDS = ("source", "target")
+_HEADS = ["source_head", "target_head"]
+_LENGTH = "hypot(source_x - target_x, source_y - target_y)"
+
 
 @dataclass(frozen=True)
 class BlockNetwork:
-    """The usable blocks of a layer, with all copies of a shape folded into one node.
+    """The usable blocks of a layer, with all copies of a shape folded into one node. Neighbours lie within ``gap``.
 
-    ``nodes`` is a layer with ``node`` (the lowest key of the shape's rows), its centre ``x``, ``y`` and any summaries.
+    ``nodes`` is a layer with ``node`` (the lowest key of the shape's rows), the ``head`` of its pile, its centre ``x``,
+    ``y`` and any summaries.
     """
 
     key: str
+    gap: float
     members: DataFrame
     nodes: DataFrame
 
     @classmethod
-    def of(cls, blocks: DataFrame, key: str, *summaries: Column) -> BlockNetwork:
+    def of(cls, blocks: DataFrame, key: str, gap: float, *summaries: Column) -> BlockNetwork:
         """Fold and store the blocks, with the given aggregates over the rows of each shape."""
-        rows = materialize(usable(reproject(blocks)).withColumn("shape", geo.shape_key()))
-        nodes = rows.groupBy("shape", "geometry").agg(F.min(key).alias("node"), *summaries)
-        nodes = nodes.withColumns({"x": geo.centre("x"), "y": geo.centre("y")})
-        return cls(key, rows.select(key, "shape"), materialize(spread(nodes, "node")))
-
-    def end(self, name: str) -> DataFrame:
-        """The nodes as one end of a link: ``<name>``, ``<name>_x``, ``<name>_y`` and the geometry."""
-        return self.nodes.selectExpr(f"node AS {name}", f"x AS {name}_x", f"y AS {name}_y", "geometry")
-
-    def links(self, gap: float) -> DataFrame:
-        """Each ``source`` and higher ``target`` whose polygons lie within ``gap``."""
-        return pairs_within(self.end("source"), self.end("target"), gap).where("source < target")
+        side = 0.99 * max(gap, RESOLUTION_M / 2) / math.sqrt(2)
+        cell = F.array([F.floor(F.col("geometry.parts")[0][0][axis] / side) for axis in (0, 1)])
+        rows = materialize(usable(reproject(blocks)).withColumns({"shape": geo.shape_key(), "cell": cell}))
+        piles = materialize(rows.groupBy("cell").agg(F.min(key).alias("head"), F.count("*").alias("count")))
+        nodes = rows.groupBy("cell", "shape", "geometry").agg(F.min(key).alias("node"), *summaries)
+        nodes = lookup(nodes, piles.where("count > 1").drop("count"), ["cell"], ["node"], loads=piles).drop("cell")
+        nodes = nodes.withColumns({"head": F.coalesce("head", "node"), "x": geo.centre("x"), "y": geo.centre("y")})
+        return cls(key, gap, rows.select(key, "shape"), materialize(spread(nodes, "node")))
+
+    def head_links(self) -> DataFrame:
+        """Every pair of neighbours that includes a head, once, with a head as its ``target``."""
+        pairs = pairs_within(as_end(self.nodes, "source"), as_end(self.nodes.where("node = head"), "target"), self.gap)
+        return materialize(pairs.where("source < target OR source != source_head"))
+
+    def links(self) -> DataFrame:
+        """Pairs of neighbours that connect all that neighbours connect: the head links, and one between other piles.
+
+        The lower blocks of two piles are compared only if their boxes are near and no head link joins the piles.
+        """
+        links, lower = self.head_links(), self.nodes.where("node != head")
+        box = struct(**{side: f"{side[1:]}(geometry.bbox.{side})" for side in geo.BOX_FIELDS})
+        boxes = lower.groupBy("head").agg(F.expr(box).alias("bbox"))
+        near = box_pairs(*(boxes.withColumnRenamed("head", name) for name in _HEADS), self.gap + RESOLUTION_M, "0")
+        joined = links.select(F.least(*_HEADS).alias(_HEADS[0]), F.greatest(*_HEADS).alias(_HEADS[1])).distinct()
+        doubtful = materialize(near.where("source_head < target_head").select(*_HEADS).join(joined, _HEADS, "left_anti"))
+        if doubtful.isEmpty():
+            return links
+        sides = (
+            lookup(as_end(lower, end), doubtful.select(head).distinct(), [head], [end], "left_semi")
+            for end, head in zip(_ENDS, _HEADS)
+        )
+        pairs = pairs_within(*sides, self.gap).where("source_head < target_head")
+        bridges = pairs.groupBy(*_HEADS).agg(F.min(F.struct(*links.columns)).alias("link")).select("link.*")
+        return links.unionByName(materialize(bridges))
 
     def per_row(self, by_shape: DataFrame) -> DataFrame:
         """Hand a table with one row per ``shape`` back to the block rows."""
         return lookup(self.members, by_shape, ["shape"], [self.key]).drop("shape")
 
 
+def as_end(nodes: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Nodes as one end of a link: the geometry, ``<name>``, and the head, centre and other columns under that prefix."""
+    renamed = [f"{column} AS {name}_{column}" for column in ("head", "x", "y", *columns)]
+    return nodes.selectExpr(f"node AS {name}", *renamed, "geometry")
+
+
 def connected_zones(blocks: DataFrame, key: str, amount: str, gap: float = STREET_M) -> DataFrame:
     """Each usable block with the ``zone_id`` (lowest key), ``zone_rows`` and ``zone_amount`` of its connected zone."""
     summaries = (F.count("*").alias("rows"), F.coalesce(F.sum(amount), F.lit(0)).alias("amount"))
-    network = BlockNetwork.of(blocks.select(key, amount, "geometry"), key, *summaries)
+    network = BlockNetwork.of(blocks.select(key, amount, "geometry"), key, gap, *summaries)
     zones = summarise_components(
         network.nodes.drop("geometry"),
-        network.links(gap).withColumn("place", F.col("source_x")),
+        network.links().withColumn("place", F.col("source_x")),
         F.min("node").alias("zone_id"),
         F.sum("rows").alias("zone_rows"),
         F.sum("amount").alias("zone_amount"),
@@ -68,14 +110,24 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     """Each usable block with ``walk_m``: the shortest way to any point, or null beyond ``limit``.
 
     A walk goes from centre to centre of neighbouring blocks, and ends at a point within ``gap`` of the last block.
+    Walks are first found along the head links. The other steps are not stored, but tried until none shortens a walk.
     """
-    network = BlockNetwork.of(blocks.select(key, "geometry"), key)
-    length = "hypot(source_x - target_x, source_y - target_y)"
+    network = BlockNetwork.of(blocks.select(key, "geometry"), key, gap)
     position = [geo.centre(k).alias(f"target_{k}") for k in "xy"]
     spots = distinct_shapes(points, F.count("*")).select(*position, "geometry")
-    last_steps = pairs_within(network.end("source"), spots, gap).selectExpr("source AS node", f"{length} AS distance")
-    ends = (("source", "target"), ("target", "source"))
-    both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in ends)
-    steps = network.links(gap).selectExpr(f"{length} AS length", f"inline(array({both_ways}))")
-    walks = shortest_distances(steps, last_steps, limit)
+    last_steps = pairs_within(as_end(network.nodes, "source"), spots, gap)
+    both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in (_ENDS, _ENDS[::-1]))
+    steps = network.head_links().selectExpr(f"{_LENGTH} AS length", f"inline(array({both_ways}))")
+    walks = shortest_distances(steps, last_steps.selectExpr("source AS node", f"{_LENGTH} AS distance"), limit)
+    while not (shorter := _shortcuts(network, walks, limit)).isEmpty():
+        walks = shortest_distances(steps, walks.unionByName(shorter), limit)
     return network.per_row(network.nodes.join(walks, "node").select("shape", F.col("distance").alias("walk_m")))
+
+
+def _shortcuts(network: BlockNetwork, walks: DataFrame, limit: float) -> DataFrame:
+    """Each ``node`` whose ``distance`` falls by a step between two blocks that are no heads."""
+    lower = network.nodes.where("node != head").join(walks, "node", "left")
+    sides = as_end(lower.where("distance IS NOT NULL"), "source", "distance"), as_end(lower, "target", "distance")
+    pairs = pairs_within(*sides, network.gap).withColumn("distance", F.expr(f"source_distance + {_LENGTH}"))
+    gains = F.coalesce(F.col("distance") < F.col("target_distance") - RESOLUTION_M, F.col("distance") <= limit)
+    return materialize(pairs.where(gains).groupBy(F.col("target").alias("node")).agg(F.min("distance").alias("distance")))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,43 +13,56 @@ from blockreach.functions.batches import on_batches
 from blockreach.kernels import regions as kernel
 from blockreach.operators.graph import summarise_components
 from blockreach.operators.neighbourhoods import STREET_M, BlockNetwork
-from blockreach.operators.skew import split_groups
+from blockreach.operators.ordering import running_sum
+from blockreach.operators.skew import ROWS_PER_PIECE
 from blockreach.session import materialize, spread
 
-# Tile size in metres, tile shift and share of the target size. Small areas form first and then whole regions, so
-# the borders of the small tiles do not show in the result.
-_PASSES = ((4_000.0, 0.0, 0.2), (25_000.0, 0.3, 1.0))
+# Small areas form first, in small tiles, and then whole regions in large ones, so tile borders do not show.
+_SMALL_TILE_M, _SMALL_SHARE, _LARGE_TILE_M = 4_000.0, 0.2, 25_000.0
+# Each pass shifts the tiles by this share of their size, the golden section, so that no border comes back.
+_SHIFT = 0.382
 _SCORES = ("first", "second")
 _MOVES = "array<struct<region: bigint, into: bigint>>"
 
 
+class _Partition(NamedTuple):
+    """The ``areas`` so far, the ``links`` between them, and the area of each shape in ``nodes``."""
+
+    areas: DataFrame
+    links: DataFrame
+    nodes: DataFrame
+
+
 def access_regions(
-    blocks: DataFrame, key: str, size: str, scores: Sequence[str], target: float, gap: float = STREET_M
+    blocks: DataFrame,
+    key: str,
+    size: str,
+    scores: Sequence[str],
+    target: float,
+    gap: float = STREET_M,
+    areas_per_task: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Each usable block with its ``town_id`` and ``region_id``, the lowest keys of its town and region.
 
     A town is a connected set of blocks. A region is a connected part of a town with similar values of the two
-    ``scores`` and a summed ``size`` near ``target``. Neighbouring areas are merged tile by tile, in a few passes over
-    an ever smaller network.
+    ``scores`` and a summed ``size`` near ``target``. Neighbouring areas are merged tile by tile, in shifted passes
+    over an ever smaller network, until nothing merges.
     """
     # Empty blocks weigh a little, so that a stretch of them still has a mean and a limit to its growth.
     weight = (F.sum(F.greatest(F.col(size), F.lit(0))) + 1.0).alias("size")
     means = [F.avg(score).alias(name) for score, name in zip(scores, _SCORES, strict=True)]
-    network = BlockNetwork.of(blocks.select(key, size, *scores, "geometry"), key, weight, *means)
-    links = materialize(network.links(gap).selectExpr("source AS a_region", "target AS b_region"))
+    network = BlockNetwork.of(blocks.select(key, size, *scores, "geometry"), key, gap, weight, *means)
+    links = network.links().selectExpr("source AS a_region", "target AS b_region")
     areas = _fill_scores(network.nodes.selectExpr("node AS region", "x", "y", "size", *_SCORES), links)
-    nodes = network.nodes.selectExpr("shape", "node AS region")
+    state = _Partition(areas, links, network.nodes.selectExpr("shape", "node AS region"))
 
-    weighted = [F.expr(f"round(sum({name} * size) / sum(size), 6) AS {name}") for name in ("x", "y", *_SCORES)]
-    ordered = ("least(a_region, b_region) AS a_region", "greatest(a_region, b_region) AS b_region")
-    steps = [partial(_merge_in_tiles, tile=tile, shift=shift, target=share * target) for tile, shift, share in _PASSES]
-    for step in (*steps, partial(_absorb_leftovers, smallest=target / 2)):
-        moves = materialize(step(areas, links))
-        areas = _moved(areas, moves, "region").groupBy("region")
-        areas = materialize(areas.agg(*weighted, F.sum("size").alias("size")))
-        links = _moved(_moved(links, moves, "a_region"), moves, "b_region")
-        links = materialize(links.where("a_region != b_region").selectExpr(*ordered).distinct())
-        nodes = _moved(nodes, moves, "region")
+    state = _merged(state, _merge_in_tiles(state, _SMALL_TILE_M, 0, _SMALL_SHARE * target, areas_per_task))
+    for turn in itertools.count(1):
+        moves = _merge_in_tiles(state, _LARGE_TILE_M, turn, target, areas_per_task)
+        if turn > 1 and moves.isEmpty():
+            break
+        state = _merged(state, moves)
+    areas, links, nodes = _merged(state, materialize(_absorb_leftovers(state.areas, state.links, target / 2)))
 
     placed = links.selectExpr("a_region AS region", "a_region AS source", "b_region AS target").join(areas, "region")
     towns = summarise_components(
@@ -68,16 +82,31 @@ def _fill_scores(areas: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.withColumns(filled).select(*areas.columns))
 
 
-def _merge_in_tiles(areas: DataFrame, links: DataFrame, tile: float, shift: float, target: float) -> DataFrame:
-    """Each merged ``region`` and the one it goes ``into``. Only links within one piece of a tile are looked at."""
-    tiled = areas.withColumn("tile", F.struct(*[F.floor(F.col(k) / tile + shift).alias(k) for k in "xy"]))
-    tiled = split_groups(tiled, ["tile"], ["region"])
+def _merged(state: _Partition, moves: DataFrame) -> _Partition:
+    """The partition after each moved ``region`` has gone ``into`` another."""
+    weighted = [F.expr(f"round(sum({name} * size) / sum(size), 6) AS {name}") for name in ("x", "y", *_SCORES)]
+    areas = _moved(state.areas, moves, "region").groupBy("region").agg(*weighted, F.sum("size").alias("size"))
+    links = _moved(_moved(state.links, moves, "a_region"), moves, "b_region").where("a_region != b_region")
+    links = links.selectExpr("least(a_region, b_region) AS a_region", "greatest(a_region, b_region) AS b_region")
+    return _Partition(materialize(areas), materialize(links.distinct()), _moved(state.nodes, moves, "region"))
+
+
+def _merge_in_tiles(state: _Partition, tile: float, turn: int, target: float, areas_per_task: int) -> DataFrame:
+    """Each merged ``region`` and the one it goes ``into``. Links across a border wait for another turn.
+
+    A crowded tile is cut into strips of equally many areas, which run the other way on the next turn.
+    """
+    corner = F.struct(*[F.floor(F.col(k) / tile + turn * _SHIFT).alias(k) for k in "xy"])
+    tiled, links = state.areas.withColumns({"tile": corner, "piece": F.lit(1)}), state.links
+    if not tiled.groupBy("tile").count().where(F.col("count") > areas_per_task).isEmpty():
+        ranked = running_sum(tiled, "piece", [*("xy", "yx")[turn % 2], "region"], ["tile"])
+        tiled = materialize(ranked.withColumn("piece", F.expr(f"before DIV {areas_per_task}")).select(*tiled.columns))
     for side in "ab":
         links = links.join(tiled.toDF(*[f"{side}_{name}" for name in tiled.columns]), f"{side}_region")
     link = F.struct(*[f"{side}_{name}" for side in "ab" for name in kernel.AREA_FIELDS])
     inner = spread(links.where("a_tile = b_tile AND a_piece = b_piece"), "a_tile", "a_piece")
-    merged = on_batches(kernel.merge_areas, _MOVES, "links", target=target)
-    return inner.groupBy("a_tile", "a_piece").agg(F.collect_list(link).alias("links")).select(F.inline(merged))
+    pieces = inner.groupBy("a_tile", "a_piece").agg(F.collect_list(link).alias("links"))
+    return materialize(pieces.select(F.inline(on_batches(kernel.merge_areas, _MOVES, "links", target=target))))
 
 
 def _absorb_leftovers(areas: DataFrame, links: DataFrame, smallest: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -111,20 +112,29 @@ def choose_sites(unserved: DataFrame, key: str, by: str, distance: float, picks:
     """Up to ``picks`` block centres per group, each bringing most of the group's still unserved dwellings in reach.
 
     This is the greedy rule for maximum coverage; ties go to the lowest key. All groups pick at the same time.
+    Gains are summed once and then lowered by the blocks that each pick serves, so no pairs are stored.
     """
+    if picks < 1:
+        raise ValueError(f"pick at least one site, not {picks}")
     summaries = (F.min(key).alias("block"), F.count("*").alias("rows"), F.expr("sum(greatest(dwellings, 0)) AS homes"))
     shapes = materialize(spread(distinct_shapes(unserved, *summaries, by=(by,)), "block"))
     sites = distinct_shapes(centres(shapes), F.min("block").alias("site"), by=(by,)).withColumnRenamed(by, "site_group")
-    pairs = pairs_within(shapes, sites, distance).where(F.col(by).eqNullSafe(F.col("site_group")))
-    pairs = materialize(pairs.drop("site_group"))
+    sites, same_group = materialize(spread(sites, "site")), F.col(by).eqNullSafe(F.col("site_group"))
 
-    served = pairs.limit(0).withColumn("pick_no", F.lit(0))
+    def homes_in_reach(blocks: DataFrame, sign: int) -> DataFrame:
+        sums = sum_within(sites, blocks.select(by, "homes", "geometry"), distance, ["site_group", "site", by], ["homes"])
+        return sums.where(same_group).select("site_group", "site", (sign * F.col("homes")).alias("gain"))
+
+    changes, picked = homes_in_reach(shapes, 1), []
     for pick_no in range(1, picks + 1):
-        gains = pairs.join(served, "block", "left_anti").groupBy(by, "site").agg(F.sum("homes").alias("gain"))
-        best = materialize(gains.where("gain > 0").groupBy(by).agg(F.expr("min_by(site, (-gain, site)) AS site")))
-        if best.isEmpty():
+        gains = materialize(changes.groupBy("site_group", "site").agg(F.sum("gain").alias("gain")).where("gain > 0"))
+        if picked and gains.isEmpty():
             break
-        newly_served = pairs.join(best, "site", "left_semi").join(served, "block", "left_anti")
-        served = materialize(served.unionByName(newly_served.withColumn("pick_no", F.lit(pick_no))))
+        best = gains.groupBy("site_group").agg(F.expr("min_by(site, (-gain, site)) AS site"))
+        reached = pairs_within(shapes.select(by, "block", "geometry"), sites.join(best, "site", "left_semi"), distance)
+        served = materialize(shapes.join(reached.where(same_group).select("block", "site"), "block"))
+        picked.append(served.select(by, F.lit(pick_no).alias("pick_no"), F.col("site").alias(key), "homes", "rows"))
+        if pick_no < picks:
+            shapes, changes = shapes.join(served, "block", "left_anti"), gains.unionByName(homes_in_reach(served, -1))
     gained = (F.sum("homes").alias("gained_dwellings"), F.sum("rows").alias("gained_rows"))
-    return served.groupBy(by, "pick_no", F.col("site").alias(key)).agg(*gained)
+    return functools.reduce(DataFrame.union, picked).groupBy(by, "pick_no", key).agg(*gained)

@@ -6,8 +6,8 @@ import struct
 from collections import Counter
 
 import numpy as np
-import pytest
 
+from blockreach.kernels import mvt
 from blockreach.plans import exports, rankings
 from tests.support import plane
 from tests.support.compare import assert_rows, checks
@@ -53,6 +53,14 @@ def pixels_to_metres(row, pixels):
     return plane.to_metres(np.column_stack([x * 360 - 180, np.degrees(np.arctan(np.sinh(math.pi * (1 - 2 * y))))]))
 
 
+def traced(rings):
+    """The points of a drawing that must lie on its shape: a lone pixel's middle, else all but the corners of a cut."""
+    pixels = np.concatenate(rings)
+    if len(pixels) == 4 and np.ptp(pixels, axis=0).max() == 1:
+        return pixels.mean(axis=0, keepdims=True)
+    return pixels[~np.isin(pixels, (-mvt.MARGIN, mvt.EXTENT + mvt.MARGIN)).all(axis=1)]
+
+
 @checks(exports.export_block_geopackages)
 def test_geopackages_lose_nothing(rows, world):
     expected = []
@@ -93,10 +101,11 @@ def test_tiles_show_every_block_in_its_place(rows, world):
             (block, shape), *others = by_code[cells.get("mancodigo")]
             drawn.update(other.vertices.tobytes() for _, other in by_code[cells.get("mancodigo")])
             if not others and cells["rows"] == 1:
-                assert plane.distance_to_edges(pixels_to_metres(row, np.concatenate(rings)), shape.edges).max() < 0.5
+                assert plane.distance_to_edges(pixels_to_metres(row, traced(rings)), shape.edges).max(initial=0) < 0.5
                 assert (cells.get("sitp_score"), cells.get("parques_score")) == world.stored_scores(block)
     assert all(summarised[zoom] == len(blocks) for zoom in exports.OVERVIEW_ZOOMS)
-    assert all(shape.area() == pytest.approx(0, abs=1) for _, shape in blocks if shape.vertices.tobytes() not in drawn)
+    assert all(shape.vertices.tobytes() in drawn for _, shape in blocks)
+    assert len({(row["zoom"], row["tile_x"], row["tile_y"]) for row in rows}) == len(rows)
 
 
 @checks(rankings.publish_master_pages)
