@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.batches import evaluated, on_batches
 from blockreach.functions.chains import reach_paths
-from blockreach.functions.geometry import PARTS_TYPE
+from blockreach.functions.geometry import BOX_FIELDS, PARTS_TYPE
 from blockreach.functions.projection import METRES
+from blockreach.functions.sqltext import struct, total
 from blockreach.kernels import chords, disks
+from blockreach.operators.graph import connected_components
 from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
@@ -45,7 +47,7 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
     """One polygon per value of ``by``: all ground within ``distance`` of any of the group's shapes.
 
     Disks are set along all shapes, thinned cell by cell and reduced to their uncovered arcs tile by tile.
-    Only the arcs of the finished outline are gathered by group, however many shapes the group has.
+    Each ring is stitched from its arcs on its own, and only finished rings are gathered by group.
     """
     _require_positive(distance)
     edges = path_segments(reproject(layer).select(by, reach_paths(distance).alias("paths")), "paths")
@@ -59,9 +61,15 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
     arcs = tiles.withColumn("arc", F.explode(on_batches(disks.outline_arcs, _ARCS, "centres", distance=distance)))
     for k in "xy":
         arcs = arcs.where(F.floor(F.col("arc")[k] / size) == F.col(f"tile_{k}"))
-    outlines = arcs.groupBy(by).agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
-    polygon = on_batches(chords.join_arcs, _POLYGON, "arcs", distance=distance)
-    return _as_layer(outlines.select(by, polygon.alias("_polygon")), area)
+    rings = _with_ring_numbers(materialize(arcs.select(by, "arc")), by).groupBy(by, "ring")
+    rings = spread(rings.agg(F.sort_array(F.collect_list("arc")).alias("arcs")), "ring")
+    rings = rings.select(by, on_batches(chords.join_arcs, _POLYGON, "arcs", distance=distance).alias("ring"))
+    polygon = struct(
+        parts="flatten(sort_array(collect_list(ring.parts)))",
+        bbox=struct(**{side: f"{side[1:]}(ring.bbox.{side})" for side in BOX_FIELDS}),
+        area=total("sort_array(collect_list(ring.area))"),
+    )
+    return _as_layer(rings.groupBy(by).agg(F.expr(polygon).alias("_polygon")), area)
 
 
 def outer_centres(points: DataFrame, distance: float, by: tuple[str, ...] = ()) -> DataFrame:
@@ -72,6 +80,16 @@ def outer_centres(points: DataFrame, distance: float, by: tuple[str, ...] = ())
     return cells.select(*by, F.inline(on_batches(disks.outer_centres, _POINTS, "items", distance=distance)))
 
 
+def _with_ring_numbers(arcs: DataFrame, by: str) -> DataFrame:
+    """Arcs that share an end are in one ``ring``. The rare ends without a match are all stitched together."""
+    head, tail = (F.xxhash64(by, f"arc.{end}") for end in ("head", "tail"))
+    links = arcs.select(head.alias("source"), tail.alias("target"), F.col("arc.x").alias("place"))
+    ends = arcs.select(F.xxhash64(by).alias("target"), F.posexplode(F.array(head, tail)).alias("end", "source"))
+    loose = ends.groupBy("source", "target").agg(F.expr("2 * sum(end) != count(*) AS loose")).where("loose")
+    rings = connected_components(links.unionByName(loose.selectExpr("source", "target", "0D AS place")))
+    return arcs.withColumn("node", head).join(rings, "node", "left").withColumn("ring", F.coalesce("component", "node"))
+
+
 def _require_positive(distance: float) -> None:
     if not 0 < distance < float("inf"):
         raise ValueError(f"the buffer distance must be finite and positive, got {distance}")

@@ -95,14 +95,15 @@ def fewest_hops(members: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the ``seeds``, with its fewest ``hops``.
 
     ``members`` pairs nodes with a ``group``, and one hop leads from a node to any other in the same group. The
-    search alternates between nodes and groups, so the pairs within a group are never formed.
+    search alternates between nodes and groups, so the pairs within a group are never formed. A group is dropped once
+    it has been entered, so no node is met again but those of the frontier, and only the frontiers are kept.
     """
-    hops = 0
-    frontier = reached = materialize(seeds.select("node", F.lit(hops).alias("hops")).distinct())
-    while not frontier.isEmpty():
-        hops += 1
-        entered = lookup(members, frontier, ["node"], ["group"], "left_semi").select("group").distinct()
-        fresh = lookup(members, entered, ["group"], ["node"], "left_semi").select("node", F.lit(hops).alias("hops"))
-        reached = materialize(reached.unionByName(fresh).groupBy("node").agg(F.min("hops").alias("hops")))
-        frontier = reached.where(F.col("hops") == hops)
-    return reached
+    frontiers = [materialize(seeds.select("node", F.lit(0).alias("hops")).distinct())]
+    members = members.select("node", "group")
+    while not frontiers[-1].isEmpty():
+        entered = lookup(members, frontiers[-1], ["node"], ["group"], "inner").selectExpr("group", "hops + 1 AS hops")
+        marked = materialize(lookup(members, entered.distinct(), ["group"], ["node"]))
+        fresh = marked.where("hops IS NOT NULL").select("node", "hops").distinct()
+        frontiers.append(materialize(fresh.join(frontiers[-1], "node", "left_anti")))
+        members = marked.where("hops IS NULL").drop("hops")
+    return functools.reduce(DataFrame.union, frontiers)

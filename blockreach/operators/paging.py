@@ -1,8 +1,8 @@
 """Answering a whole log of browse requests, each with its own minimums, limit and offset.
 
-The master table is cut into chunks of consecutive rows. Cumulative histograms tell how many rows of each chunk pass
-each distinct filter, a running sum over chunks finds the two chunks in which a page begins and ends, and only those
-are opened. No request is ever paired with all rows.
+The master table is cut into a few ranges of consecutive rows. Cumulative histograms tell how many rows of each range
+pass each distinct filter, which gives the totals and the ranges in which a page begins and ends. Only those ranges are
+cut again, for just the filters that ask for them, until they are chunks small enough to open.
 
 A filter is a pair of minimums. They, and the counts that they apply to, are in columns named after their layers.
 """
@@ -15,33 +15,41 @@ from pyspark.sql import functions as F
 from blockreach.functions.cells import figure, find_column
 from blockreach.operators import master
 from blockreach.operators.master import LINE
-from blockreach.operators.ordering import row_positions, running_sum
+from blockreach.operators.ordering import row_positions, running_max, running_sum
 from blockreach.operators.requests import or_default, requests_to
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize
 
 _LAYERS = [master.STOPS, master.PARKS]
+_SEARCH = ["range", *_LAYERS]
 _CHUNK_ROWS = 1_024
+_FAN_OUT = 64
 # Minimums are 32-bit integers. This value is below them all: it stands for no minimum, and for no count.
 _UNSET = -(2**32)
 
 
-def answer_pages(log: DataFrame, table: DataFrame, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
+def answer_pages(log: DataFrame, table: DataFrame, chunk_rows: int = _CHUNK_ROWS, fan_out: int = _FAN_OUT) -> DataFrame:
     """Each browse request with its ``total``, and the size and the first and last line of its page."""
-    asked, chunks = _browse_requests(log, table), _chunks(table, chunk_rows)
-    filters = asked.where("accepted").select(*_LAYERS).distinct()
-    passing = materialize(running_sum(_passing_rows(chunks, filters), "rows", ["chunk"], _LAYERS))
-
-    sized = lookup(asked, passing.where("before = 0").select(*_LAYERS, "overall"), _LAYERS, ["request_id"])
+    rows = _chunked_rows(table, chunk_rows)
+    asked = _raised_to_counts(_browse_requests(log, table).selectExpr("*", "0L AS range"), rows)
+    width, last_chunk = 1, rows.agg(F.max("chunk")).first()[0] or 0
+    while width * fan_out <= last_chunk:
+        width *= fan_out
+    passing = _passing_rows(rows, asked.where("accepted"), width, fan_out)
+
+    sized = lookup(asked, passing.groupBy(*_LAYERS).agg(F.sum("rows").alias("overall")), _LAYERS, ["request_id"])
     sized = sized.selectExpr(
         "*",
         "if(accepted, coalesce(overall, 0), NULL) AS total",
         "if(accepted, int(greatest(least(coalesce(overall, 0) - page_offset, page_limit), 0)), NULL) AS row_count",
     )
     both_ends = "explode(array(page_offset, page_offset + row_count - 1)) AS wanted"
-    ends = materialize(sized.where("row_count > 0").selectExpr("request_id", *_LAYERS, both_ends))
-    lines = _lines_at(ends.drop("request_id").distinct(), passing, chunks, chunk_rows)
-    bounds = lookup(ends, lines, [*_LAYERS, "wanted"], ["request_id"]).groupBy("request_id")
+    ends = materialize(sized.where("row_count > 0").selectExpr("request_id", *_SEARCH, both_ends))
+    probes = _narrowed(ends.selectExpr(*_SEARCH, "wanted", "wanted AS skip").distinct(), passing)
+    while width := width // fan_out:
+        probes = _narrowed(probes, _passing_rows(rows, probes, width, fan_out))
+
+    bounds = lookup(ends, _lines_at(probes, rows), [*_LAYERS, "wanted"], ["request_id"]).groupBy("request_id")
     bounds = bounds.agg(F.min(LINE).alias("first_line_no"), F.max(LINE).alias("last_line_no"))
     return sized.select("request_id", "accepted", "total", "row_count").join(bounds, "request_id", "left")
 
@@ -57,60 +65,78 @@ def _browse_requests(log: DataFrame, table: DataFrame) -> DataFrame:
     return materialize(requests_to(log, "browse", *paging, *minimums).withColumn("accepted", accepted))
 
 
-def _chunks(table: DataFrame, chunk_rows: int) -> DataFrame:
-    """Runs of consecutive rows as arrays. Minimums are whole numbers, so counts are cut to whole numbers too."""
+def _chunked_rows(table: DataFrame, chunk_rows: int) -> DataFrame:
+    """The rows with the number of their ``chunk``. Minimums are whole numbers, so counts are cut to such too."""
     counts = []
     for layer in _LAYERS:
         count = F.coalesce(figure(table, f"{layer}_count"), F.lit(_UNSET))
         counts.append(F.floor(F.greatest(F.least(count, F.lit(-_UNSET)), F.lit(_UNSET))).alias(layer))
-    rows = row_positions(table.select(LINE, *counts), [LINE]).groupBy(F.expr(f"position DIV {chunk_rows} AS chunk"))
-    return materialize(rows.agg(F.sort_array(F.collect_list(F.struct(LINE, *_LAYERS))).alias("entries")))
+    rows = row_positions(table.select(LINE, *counts), [LINE])
+    return materialize(rows.selectExpr(LINE, *_LAYERS, f"position DIV {chunk_rows} AS chunk"))
+
+
+def _values(counts: DataFrame, minimums: DataFrame, *by: str) -> DataFrame:
+    """Each distinct ``value`` of each ``layer``, by its number, with 0 or 1 as ``is_count`` and ``is_minimum``."""
+    stacked = f"posexplode(array({', '.join(_LAYERS)})) AS (layer, value)"
+    marked = counts.selectExpr(*by, stacked, "1 AS mark").union(minimums.selectExpr(*by, stacked, "0 AS mark"))
+    return marked.groupBy(*by, "layer", "value").agg(F.expr("max(mark) is_count"), F.expr("1 - min(mark) is_minimum"))
+
 
+def _recoded(df: DataFrame, codes: DataFrame, spread_by: str, *by: str) -> DataFrame:
+    """Replace the value of each layer by its ``code``."""
+    for number, layer in enumerate(_LAYERS):
+        own = codes.where(F.col("layer") == number).selectExpr(*by, f"value AS {layer}", "code")
+        df = lookup(df, own, [*by, layer], [spread_by], "inner").withColumn(layer, F.col("code")).drop("code")
+    return df
 
-def _passing_rows(chunks: DataFrame, filters: DataFrame) -> DataFrame:
-    """The number of ``rows`` of each chunk that pass each filter, where there are any.
 
-    One layer after the other, a count is replaced by each step of minimums that it meets.
+def _raised_to_counts(asked: DataFrame, rows: DataFrame) -> DataFrame:
+    """Raise each minimum to the next count that occurs. It passes the same rows, and fewer filters are distinct."""
+    values = _values(rows, asked).withColumn("negated", F.expr("if(is_count = 1, -value, NULL)"))
+    above = running_max(values, "negated", [F.desc("value")], ["layer"])
+    codes = above.selectExpr("layer", "value", f"-coalesce(negated, before, {_UNSET - 1}) AS code")
+    return materialize(_recoded(asked, materialize(codes), "request_id"))
+
+
+def _passing_rows(rows: DataFrame, searches: DataFrame, width: int, fan_out: int) -> DataFrame:
+    """For each filter and ``range`` searched, the passing ``rows`` of each ``part`` of it and those ``before`` it.
+
+    A part has ``width`` chunks. The minimums asked of a range are numbered as steps, and one layer after the other,
+    a count is replaced by each step that it meets.
     """
-    cube = chunks.select("chunk", F.inline("entries")).groupBy("chunk", *_LAYERS).agg(F.count("*").alias("rows"))
-    stepped = filters.selectExpr("*", *[f"{layer} AS asked_{layer}" for layer in _LAYERS])
+    searches = searches.select(*_SEARCH).distinct()
+    cube = rows.groupBy(F.expr(f"chunk DIV {width} AS part"), *_LAYERS).agg(F.count("*").alias("rows"))
+    cube = cube.withColumn("range", F.expr(f"part DIV {fan_out}"))
+    cube = materialize(lookup(cube, searches.select("range").distinct(), ["range"], ["part"], "left_semi"))
+    steps = running_sum(_values(cube, searches, "range"), "is_minimum", ["value"], ["range", "layer"])
+    steps = materialize(steps.selectExpr("range", "layer", "value", "before + is_minimum AS code"))
+
+    cube = _recoded(cube, steps, "part", "range")
     for layer in _LAYERS:
-        steps = _steps(chunks.select(F.explode(f"entries.{layer}").alias(layer)), filters.select(layer), layer)
-        stepped = stepped.join(steps, layer).withColumn(layer, F.col("step")).drop("step")
-        others = ["chunk", *[other for other in _LAYERS if other != layer]]
-        histogram = lookup(cube, steps, [layer], ["chunk"]).groupBy(*others, "step").agg(F.sum("rows").alias("rows"))
-        downwards = Window.partitionBy(*others).orderBy(F.desc("step"))
-        running = {"rows": F.sum("rows").over(downwards), "next": F.lead("step", 1, 0).over(downwards)}
-        spans = histogram.where("step > 0").withColumns(running)
-        cube = spans.selectExpr(*others, "rows", f"explode(sequence(next + 1, step)) AS {layer}")
-    asked = [f"asked_{layer} AS {layer}" for layer in _LAYERS]
-    return materialize(cube.join(stepped, _LAYERS).selectExpr(*asked, "chunk", "rows"))
-
-
-def _steps(counts: DataFrame, minimums: DataFrame, layer: str) -> DataFrame:
-    """Number the distinct counts and minimums so that a count meets a minimum if its ``step`` is no lower.
-
-    Minimums with no count between them share a step, so there are never more steps than distinct counts, plus one.
-    Both are small whole numbers, so their distinct values fit a plain window.
-    """
-    marked = counts.selectExpr("*", "true AS is_count").unionByName(minimums.selectExpr("*", "false AS is_count"))
-    values = marked.groupBy(layer).agg(F.max("is_count").alias("is_count"), (~F.min("is_count")).alias("is_minimum"))
-    upwards = Window.orderBy(layer)
-    values = values.withColumn("starts", F.col("is_minimum") & F.lag("is_count", 1, True).over(upwards))
-    return materialize(values.select(layer, F.count_if("starts").over(upwards).alias("step")))
-
-
-def _lines_at(probes: DataFrame, passing: DataFrame, chunks: DataFrame, chunk_rows: int) -> DataFrame:
-    """The ``line_no`` of the row at the 0-based position ``wanted`` among those that pass a filter."""
-    # A chunk's passing rows span two slots of positions at most, which turns the range join into an equi-join.
-    spanned = f"sequence(before DIV {chunk_rows}, (before + rows - 1) DIV {chunk_rows})"
-    slots = passing.selectExpr("*", f"explode({spanned}) AS slot")
-    hits = probes.selectExpr("*", f"wanted DIV {chunk_rows} AS slot").join(slots, [*_LAYERS, "slot"])
-    hits = hits.where("wanted >= before AND wanted < before + rows").groupBy(*_LAYERS, "chunk", "before")
-    hits = materialize(hits.agg(F.collect_list("wanted").alias("positions")))
-
+        others = ["part", *[other for other in _SEARCH if other != layer]]
+        histogram = cube.where(F.col(layer) > 0).groupBy(*others, layer).agg(F.sum("rows").alias("rows"))
+        downwards = Window.partitionBy(*others).orderBy(F.desc(layer))
+        spans = histogram.withColumns({"rows": F.sum("rows").over(downwards), "next": F.lead(layer, 1, 0).over(downwards)})
+        cube = spans.selectExpr(*others, "rows", f"explode(sequence(next + 1, {layer})) AS {layer}")
+    stepped = _recoded(searches.withColumn("asked", F.struct(*_LAYERS)), steps, "asked", "range")
+    passing = cube.join(stepped, _SEARCH).select("range", "asked.*", "part", "rows")
+    before = F.sum("rows").over(Window.partitionBy(*_SEARCH).orderBy("part")) - F.col("rows")
+    return materialize(passing.withColumn("before", before))
+
+
+def _narrowed(probes: DataFrame, passing: DataFrame) -> DataFrame:
+    """Move each probe, which must ``skip`` so many passing rows of its ``range``, to the part that holds its row."""
+    parts = lookup(probes, passing, _SEARCH, ["wanted"], "inner").where("skip >= before AND skip < before + rows")
+    return materialize(parts.selectExpr("part AS range", *_LAYERS, "wanted", "skip - before AS skip"))
+
+
+def _lines_at(probes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``line_no`` that each probe wants, once its range is a single chunk."""
+    hits = probes.groupBy(*_SEARCH).agg(F.collect_list(F.struct("wanted", "skip")).alias("positions"))
+    needed = rows.withColumnRenamed("chunk", "range").join(probes, "range", "left_semi").groupBy("range")
+    chunks = materialize(needed.agg(F.sort_array(F.collect_list(F.struct(LINE, *_LAYERS))).alias("entries")))
     passes = " AND ".join(f"entry.{layer} >= {layer}" for layer in _LAYERS)
-    opened = lookup(hits, chunks, ["chunk"], _LAYERS, "inner", rows_per_piece=500)
-    opened = opened.selectExpr(*_LAYERS, "before", "positions", f"filter(entries, entry -> {passes}).{LINE} AS lines")
-    found = opened.withColumn("wanted", F.explode("positions"))
-    return materialize(found.selectExpr(*_LAYERS, "wanted", f"lines[int(wanted - before)] AS {LINE}"))
+    opened = lookup(hits, chunks, ["range"], _LAYERS, "inner", rows_per_piece=500)
+    opened = opened.selectExpr(*_LAYERS, "positions", f"filter(entries, entry -> {passes}).{LINE} AS lines")
+    found = opened.select("*", F.inline("positions"))
+    return materialize(found.selectExpr(*_LAYERS, "wanted", f"lines[int(skip)] AS {LINE}"))

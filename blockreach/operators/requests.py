@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import on_batches
 from blockreach.functions.cells import figure, is_finite
 from blockreach.functions.urls import ImageStore
+from blockreach.kernels import dominance
 from blockreach.operators import master
 from blockreach.operators.listings import with_galleries
 from blockreach.operators.master import CODE, LINE, STORED_SCORES
 from blockreach.operators.ordering import first_places_per_group
-from blockreach.operators.skew import lookup
+from blockreach.operators.skew import bundle, lookup
 from blockreach.session import materialize
 
 _UUID = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 _WEIGHTS = (f"w_{master.STOPS}", f"w_{master.PARKS}")
+_SIGNS = "array(array(1, 1), array(1, -1), array(-1, 1), array(-1, -1))"
+_DOMINATED_BY = master.MAX_TOP_ROWS + 1
 _CLASSES_PER_SHELF = 1_024
+_CLASSES_PER_BUNDLE = 100_000
 
 
 def requests_to(log: DataFrame, endpoint: str, *arguments: Column) -> DataFrame:
@@ -54,16 +61,21 @@ def answer_rankings(accepted: DataFrame, table: DataFrame, classes_per_shelf: in
     """The first ``top_n`` master rows under each request's own weights.
 
     Rows with equal scores form a class, and keep their order under any weights, so only the first 100 of a class
-    can ever be asked for. Scores of 1 to 5 give about 25 classes. Each distinct pair of weights ranks the
-    classes, and opens only those that its longest request reaches.
+    can ever be asked for. Each distinct pair of weights ranks the classes, and opens only those that its longest
+    request reaches. Scores of 1 to 5 give about 25 classes, but edited ones may give any number. So for each choice
+    of signs, a class is first set aside if over 100 others are as good on both scores. It can then be reached only
+    by a tie with all of those, as under zero weights, and just such rankings are redone with every class.
     """
     classes = _score_classes(table)
-    rankings = accepted.groupBy(*_WEIGHTS).agg(F.max("top_n").alias("longest"))
-    offers, ranking = _offer_classes(rankings, classes, classes_per_shelf), Window.partitionBy(*_WEIGHTS)
-    offers = offers.withColumn("rank", F.rank().over(ranking.orderBy(F.desc_nulls_last("total_score"))))
-    ahead = F.sum("rows").over(ranking.orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
-    offers = offers.where(F.col("rank") <= master.MAX_TOP_ROWS).withColumn("ahead", ahead)
-    reached = materialize(offers.where("coalesce(ahead, 0) < longest"))
+    signs = F.array([F.when(F.col(name) < 0, -1).otherwise(1) for name in _WEIGHTS])
+    rankings = accepted.groupBy(*_WEIGHTS).agg(F.max("top_n").alias("longest")).withColumn("signs", signs)
+    signed = classes.selectExpr(*STORED_SCORES, "size(leaders) AS rows", f"explode({_SIGNS}) AS signs")
+    if classes.count() <= _DOMINATED_BY:
+        reached = _reached_classes(rankings, signed, classes_per_shelf)
+    else:
+        reached = _reached_classes(rankings, _contenders(signed), classes_per_shelf)
+        tied = reached.where("in_doubt").select(*rankings.columns).distinct()
+        reached = reached.where("NOT in_doubt").unionByName(_reached_classes(tied, signed, classes_per_shelf))
 
     opened = lookup(reached, classes, STORED_SCORES, _WEIGHTS, "inner")
     rows = opened.select(*_WEIGHTS, "total_score", F.inline("leaders"))
@@ -81,15 +93,35 @@ def _score_classes(table: DataFrame) -> DataFrame:
     return materialize(leaders.groupBy(*STORED_SCORES).agg(F.collect_list(F.struct(LINE, CODE)).alias("leaders")))
 
 
-def _offer_classes(rankings: DataFrame, classes: DataFrame, classes_per_shelf: int) -> DataFrame:
-    """Each ranking with every class's number of ``rows`` and ``total_score``.
+def _contenders(signed: DataFrame) -> DataFrame:
+    """Drop dominated classes within bundles, again and again while that halves them. The class without scores stays."""
+    axes = [(F.col(name) * F.col("signs")[n]).alias(axis) for n, (name, axis) in enumerate(zip(STORED_SCORES, "xy"))]
+    item, is_complete = F.struct(*axes, *STORED_SCORES, "rows"), F.isnotnull(STORED_SCORES[0])
+    kept, before = signed.where(is_complete), math.inf
+    while 0 < 2 * (count := kept.count()) <= before:
+        bundles = bundle(kept, ["signs"], item, size=_CLASSES_PER_BUNDLE)
+        band = on_batches(dominance.skyband, dict(bundles.dtypes)["items"], "items", depth=_DOMINATED_BY)
+        kept, before = materialize(bundles.select("signs", F.inline(band)).select(*signed.columns)), count
+    return kept.unionByName(signed.where(~is_complete))
+
 
-    Hand-edited scores may give any number of classes, so they are handed out in shelves of a bounded size.
+def _reached_classes(rankings: DataFrame, classes: DataFrame, classes_per_shelf: int) -> DataFrame:
+    """Each ranking with the classes that it reaches and their ``total_score``. Classes travel in bounded shelves.
+
+    A ranking is ``in_doubt`` if a class that was set aside might belong to it: ties or overflows blur the order.
     """
-    count = classes.count() // classes_per_shelf + 1
-    summary = F.struct(*STORED_SCORES, F.array_size("leaders").alias("rows"))
-    shelves = classes.groupBy(F.pmod(F.hash(*STORED_SCORES), count).alias("shelf"))
-    shelves = shelves.agg(F.collect_list(summary).alias("classes"))
-    rankings = rankings.withColumn("shelf", F.expr(f"explode(sequence(0, {count - 1}))"))
-    offers = lookup(rankings, shelves, ["shelf"], _WEIGHTS, "inner").select(*_WEIGHTS, "longest", F.inline("classes"))
-    return offers.withColumn("total_score", master.weighted_total(zip(map(F.col, STORED_SCORES), map(F.col, _WEIGHTS))))
+    count = classes.count() // (4 * classes_per_shelf) + 1
+    shelves = classes.groupBy("signs", F.pmod(F.hash(*STORED_SCORES), count).alias("shelf"))
+    shelves = shelves.agg(F.collect_list(F.struct(*STORED_SCORES, "rows")).alias("classes"))
+    asking = rankings.withColumn("shelf", F.expr(f"explode(sequence(0, {count - 1}))"))
+    offers = lookup(asking, shelves, ["signs", "shelf"], _WEIGHTS, "inner").select(*rankings.columns, F.inline("classes"))
+    total = master.weighted_total(zip(map(F.col, STORED_SCORES), map(F.col, _WEIGHTS)))
+
+    ranking = Window.partitionBy(*_WEIGHTS)
+    offers = offers.withColumn("total_score", total)
+    offers = offers.withColumn("rank", F.rank().over(ranking.orderBy(F.desc_nulls_last("total_score"))))
+    ahead = F.sum("rows").over(ranking.orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
+    offers = offers.withColumn("reached", F.coalesce(ahead, F.lit(0)) < F.col("longest"))
+    overflows = F.count(STORED_SCORES[0]).over(ranking) > F.count("total_score").over(ranking)
+    in_doubt = overflows | (F.count_if("reached").over(ranking) >= _DOMINATED_BY)
+    return materialize(offers.withColumn("in_doubt", in_doubt).where("reached"))

@@ -48,7 +48,7 @@ def test_overlaps_follow_the_even_odd_rule(spark):
 
 
 @pytest.mark.parametrize("distance", [60.0, 800.0])
-def test_single_and_merged_buffers_of_tangled_shapes(spark, distance):
+def test_single_and_merged_buffers_of_tangled_shapes(spark, as_on_a_cluster, distance):
     samples = scribbles(8, 45)
     shapes, tangled = list(map(as_shape, samples)), layer(spark, "id", samples).withColumn("third", F.col("id") % 3)
     for row in buffer(tangled, distance, "area_m2").selectExpr("id", "geometry.parts AS rings", "area_m2").collect():

@@ -31,7 +31,7 @@ def test_distances_settle_when_a_tile_is_split(spark):
     assert_rows(graph.shortest_distances(steps, seeds, 800.0, steps_per_tile=8).collect(), expected)
 
 
-def test_hops_lead_through_shared_groups(spark):
+def test_hops_lead_through_shared_groups(spark, as_on_a_cluster):
     members = [(1, "a"), (2, "a"), (3, "a"), (3, "b"), (4, "b"), (4, "c"), (5, "c"), (6, "d"), (7, "d")]
     found = graph.fewest_hops(table(spark, "node int, group string", members), table(spark, "node int", [(1,), (9,)]))
     assert dict(found.collect()) == {1: 0, 9: 0, 2: 1, 3: 1, 4: 2, 5: 3}

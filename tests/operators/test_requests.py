@@ -1,9 +1,12 @@
 """A log of requests gets the answers that each request would get alone, also on tables with many distinct values."""
 
+import math
 import random
 
+import pyarrow as pa
 import pytest
 
+from blockreach.kernels import dominance
 from blockreach.operators import paging, requests
 from tests.support.compare import assert_rows
 from tests.support.samples import table
@@ -35,17 +38,25 @@ def test_pages_that_span_many_chunks(spark, as_on_a_cluster, lines):
         log.append((request, "browse", limit, offset, *minimums))
         expected.append((request, True, len(passing), len(page), min(page, default=None), max(page, default=None)))
     schema = "request_id bigint, endpoint string, page_limit int, page_offset bigint, min_sitp int, min_parques int"
-    found = paging.answer_pages(table(spark, schema, log), table(spark, MASTER.format("count"), lines), chunk_rows=16)
+    found = paging.answer_pages(table(spark, schema, log), table(spark, MASTER.format("count"), lines), 16, fan_out=5)
     assert_rows(found.collect(), expected)
 
 
+def test_only_points_that_enough_others_dominate_are_dropped():
+    rng = random.Random(6)
+    points = [{"x": n // 20 / 2, "y": n % 20 / 2} for n in rng.sample(range(400), 150)]
+    expected = [p for p in points if sum(q["x"] >= p["x"] and q["y"] >= p["y"] for q in points) <= 7]
+    assert dominance.skyband(pa.array([points, [], points[:3]]), 7).to_pylist() == [expected, [], points[:3]]
+
+
 def test_rankings_over_many_shelves_of_score_classes(spark, as_on_a_cluster, lines):
-    weights = [(1.0, 1.0), (0.0, 0.0), (-0.0, 2.0), (-1.0, 0.5), (1e-20, -3.0)]
+    weights = [(1.0, 1.0), (0.0, 0.0), (-0.0, 2.0), (-1.0, 0.5), (1e-20, -3.0), (1e308, -1e308), (1e308, 1.0)]
     log = [(n, "top", top_n, *pair) for n, (top_n, pair) in enumerate((t, w) for t in (3, 100) for w in weights)]
     expected = []
     for request, _, top_n, *pair in log:
         scored = [(line, code, list(map(number, cells))) for line, code, *cells in lines]
         totals = [(line, code, None if None in s else s[0] * pair[0] + s[1] * pair[1]) for line, code, s in scored]
+        totals = [(line, code, None if total is None or math.isnan(total) else total) for line, code, total in totals]
         totals.sort(key=lambda row: (row[2] is None, -(row[2] or 0), row[1] is None, row[1] or "", row[0]))
         expected += [(request, place, *row) for place, row in enumerate(totals[:top_n], 1)]
     refused = [(90, "top", 101, 1.0, 1.0), (91, "top", 5, float("nan"), None)]
