@@ -5,49 +5,78 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockreach.operators import stop_edits
 from blockreach.operators.counts import WALK_M, attach_counts, indicator_layer, weights_within
 from blockreach.operators.master import BLOCK_ID
 from blockreach.session import materialize
-from blockreach.sources.keyed_table import KeyedTable, add_up
-from blockreach.streaming.runner import first_sightings, start_batches
+from blockreach.sources.keyed_table import BUCKETS, KeyedTable, add_up
+from blockreach.sources.tiled_layer import TiledLayer
+from blockreach.streaming.runner import start_batches
+
+_AMENITY = ["layer", "feature_id"]
 
 
 class _BlockCounts:
-    """Counts stored as increments, so that a batch writes only the blocks that it reaches."""
+    """Counts stored as increments. A batch reads only the blocks around it and writes only those that it reaches.
+
+    The blocks are stored by tile when the first batch comes.
+    """
 
-    def __init__(self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float = WALK_M) -> None:
+    def __init__(self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float) -> None:
         self._blocks, self._location, self._names, self._distance = blocks, location, list(counts), distance
         schema = ", ".join(f"{name} bigint" for name in (BLOCK_ID, *counts))
         self._counts = KeyedTable(blocks.sparkSession, f"{location}/counts", schema, add_up(BLOCK_ID))
+        self._tiles = TiledLayer(blocks.sparkSession, f"{location}/blocks")
 
     def read(self) -> DataFrame:
         """Every block with its counts so far."""
         return attach_counts(self._blocks.select(BLOCK_ID), self._counts.read(), BLOCK_ID)
 
     def _add(self, weighted: DataFrame, batch: int) -> None:
-        self._counts.upsert(weights_within(self._blocks, BLOCK_ID, weighted, self._names, self._distance), batch)
+        if not self._tiles.exists():
+            self._tiles.store(self._blocks.select(BLOCK_ID, "geometry"))
+        blocks = self._tiles.near(weighted, self._distance)
+        self._counts.upsert(weights_within(blocks, BLOCK_ID, weighted, self._names, self._distance), batch)
 
 
 class AmenityCounts(_BlockCounts):
-    """Counts of the distinct amenities near each block, while the amenity layers arrive."""
+    """Counts of the distinct amenities near each block, while the amenity layers arrive.
+
+    Of an amenity only the layer and id are remembered, in so many ``buckets``.
+    """
+
+    def __init__(
+        self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float = WALK_M, buckets: int = BUCKETS
+    ) -> None:
+        super().__init__(blocks, location, counts, distance)
+        spark, schema = blocks.sparkSession, "layer string, feature_id string"
+        self._seen = KeyedTable(spark, f"{location}/seen", schema, bucket_by="feature_id", buckets=buckets)
 
     def start(self, layers: Mapping[str, tuple[DataFrame, str]], every: str | None = None) -> StreamingQuery:
-        """Follow a streaming layer for each count, given with its id column. A row counts once, whenever it recurs."""
-        identified = {name: layer.withColumnRenamed(key, "feature_id") for name, (layer, key) in layers.items()}
-        features = first_sightings(indicator_layer(identified, keep=["feature_id"]))
-        return start_batches(features, self._add, self._location, every)
+        """Follow a streaming layer for each count, given with its id column. An id counts once, whenever it recurs."""
+        identified = {
+            name: layer.withColumns({"layer": F.lit(name), "feature_id": F.col(key).cast("string")})
+            for name, (layer, key) in layers.items()
+        }
+        return start_batches(indicator_layer(identified, keep=_AMENITY), self._add_unseen, self._location, every)
+
+    def _add_unseen(self, features: DataFrame, batch: int) -> None:
+        seen = self._seen.read(before=batch, matching=features.select(*_AMENITY).distinct())
+        unseen = materialize(features.dropDuplicates(_AMENITY).join(seen, _AMENITY, "left_anti"))
+        self._add(unseen, batch)
+        self._seen.upsert(unseen, batch)
 
 
 class StopEditCounts(_BlockCounts):
     """``stop_count`` and ``edited_stops`` for each block, while stops are added, moved and deleted."""
 
-    def __init__(self, blocks: DataFrame, location: str, distance: float = WALK_M) -> None:
+    def __init__(self, blocks: DataFrame, location: str, distance: float = WALK_M, buckets: int = BUCKETS) -> None:
         super().__init__(blocks, location, ["stop_count", "edited_stops"], distance)
-        spark = blocks.sparkSession
-        self._stops = KeyedTable(spark, f"{location}/stops", stop_edits.STATE_SCHEMA, stop_edits.latest_states)
+        states = stop_edits.STATE_SCHEMA, stop_edits.latest_states
+        self._stops = KeyedTable(blocks.sparkSession, f"{location}/stops", *states, bucket_by="stop_id", buckets=buckets)
 
     def start(self, stops: DataFrame, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of edits to the static layer ``stops``, which is counted once as batch 0."""

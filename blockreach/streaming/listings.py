@@ -12,8 +12,8 @@ from blockreach.operators.counts import WALK_M
 from blockreach.operators.layers import distinct_shapes
 from blockreach.operators.listings import distinct_pins, join_pins, with_cover_url, with_galleries
 from blockreach.operators.spatial_join import distance_join, sum_within
-from blockreach.session import materialize, spread
-from blockreach.sources.keyed_table import KeyedTable, add_up, keep_latest
+from blockreach.sources.keyed_table import BUCKETS, KeyedTable, add_up, keep_latest
+from blockreach.sources.tiled_layer import TiledLayer
 from blockreach.streaming.runner import first_sightings, start_batches
 
 _LATE_AFTER_MICROS = 24 * 3_600 * 1_000_000
@@ -26,18 +26,23 @@ class ListingAccess:
         self._location, self._store, self._distance = location, store, distance
         schema = "listing_id string, stop_count bigint, park_count bigint, nearest_stop_id bigint, cover_url string"
         self._feed = KeyedTable(spark, f"{location}/feed", schema)
+        self._stops, self._parks = (TiledLayer(spark, f"{location}/{name}") for name in ("stops", "parks"))
 
     def start(
-        self, listings: DataFrame, stops: DataFrame, parks: DataFrame, every: str | None = None
+        self, listings: DataFrame, stops: DataFrame | None, parks: DataFrame | None, every: str | None = None
     ) -> StreamingQuery:
-        """Follow a stream of listings. The static layers are projected once, and each small batch is sent to them."""
-        stops, parks = (
-            materialize(spread(distinct_shapes(layer, F.min(key).alias(key), F.count("*").alias(count)), key))
-            for layer, key, count in ((stops, "stop_id", "stop_count"), (parks, "park_id", "park_count"))
-        )
+        """Follow a stream of listings. The static layers are stored by tile, and a batch reads the tiles around it.
+
+        Pass None for a layer to go on with the one that an earlier start stored.
+        """
+        for layer, tiles, name in ((stops, self._stops, "stop"), (parks, self._parks, "park")):
+            if layer is not None:
+                summaries = F.min(f"{name}_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_count")
+                tiles.store(distinct_shapes(layer, *summaries))
 
         def enrich(batch: DataFrame, number: int) -> None:
-            found = self._surroundings(distinct_pins(batch), stops, parks)
+            pins = distinct_pins(batch)
+            found = self._surroundings(pins, *(tiles.near(pins, self._distance) for tiles in (self._stops, self._parks)))
             self._feed.upsert(with_cover_url(join_pins(batch, found), self._store), number)
 
         return start_batches(listings.select("listing_id", "lon", "lat", "cover_path"), enrich, self._location, every)
@@ -58,15 +63,16 @@ class ListingAccess:
 class ListingGalleries:
     """Detail records for listings whose images may arrive before them or at any time after.
 
-    Listings and images are stored as they come, and a batch rebuilds the records of the ids that it names.
+    Listings and images are stored as they come, in so many ``buckets`` by listing. A batch rebuilds the records of the
+    ids that it names, and reads only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, store: ImageStore) -> None:
+    def __init__(self, spark: SparkSession, location: str, store: ImageStore, buckets: int = BUCKETS) -> None:
         self._location, self._store = location, store
         listing = "listing_id string, title string"
         arrival = f"{listing}, cover_path string, image_id bigint, sort_order int, image_path string"
         record = f"{listing}, cover_url string, image_count int, image_urls array<string>, batch bigint"
-        self._arrivals = KeyedTable(spark, f"{location}/arrivals", arrival)
+        self._arrivals = KeyedTable(spark, f"{location}/arrivals", arrival, bucket_by="listing_id", buckets=buckets)
         self._records = KeyedTable(spark, f"{location}/records", record, keep_latest(["listing_id"], "batch"))
 
     def start(self, listings: DataFrame, images: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -110,8 +116,8 @@ class ListingViews:
         return start_batches(firsts, self._count, self._location, every)
 
     def read(self) -> DataFrame:
-        """One row per listing and day that has a view."""
-        return self._days.read()
+        """One row per listing and day that has a view. Unknown ids are left out here, so no batch reads listings."""
+        return self._days.read().join(self._listings, "listing_id", "left_semi")
 
     def _count(self, events: DataFrame, number: int) -> None:
         days = events.groupBy("listing_id", "view_day").agg(
@@ -119,4 +125,4 @@ class ListingViews:
             F.count_if("late").alias("late_views"),
             F.count("visitor").alias("visitors"),
         )
-        self._days.upsert(days.join(self._listings, "listing_id", "left_semi"), number)
+        self._days.upsert(days, number)

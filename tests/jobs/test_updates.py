@@ -11,6 +11,7 @@ from blockreach.operators.layers import point_layer, polygon_layer
 from blockreach.sources.keyed_table import KeyedTable
 from blockreach.sources.stored import read_table
 from blockreach.sources.tables import SCHEMAS, Tables
+from blockreach.sources.tiled_layer import TiledLayer
 from blockreach.streaming.block_counts import AmenityCounts, StopEditCounts
 from blockreach.streaming.listings import ListingAccess, ListingGalleries, ListingViews
 from blockreach.streaming.page_ingest import PageIngest
@@ -122,6 +123,25 @@ def test_streamed_edits_lower_counts_and_late_ones_change_nothing(folder, tmp_pa
     assert sorted(counts.read().collect()) == [(0, 1, 0), (1, 2, 2)]
 
 
+def test_a_small_batch_reads_only_its_own_tiles_and_buckets(spark, folder, tmp_path, monkeypatch):
+    far = [(n, None, None, None, 1, metres(box(60_000 * n, 0, 100, 100))) for n in range(2, 8)]
+    folder.add("city_blocks", [*far, (8, None, None, None, 1, metres(box(700, 0, 90_000, 100)))])
+    folder.add("bus_stops", [(n, None, *place(60_000 * (n % 8), 0)) for n in range(1, 41)])
+    counts = AmenityCounts(folder.blocks(), str(tmp_path / "out"), ["stops"])
+    layers, reads = {"stops": (point_layer(folder.stream("bus_stops")), "stop_id")}, {}
+    counts.start(layers).awaitTermination()
+
+    for kind, name in ((TiledLayer, "near"), (KeyedTable, "_scan")):
+        monkeypatch.setattr(kind, name, lambda *a, n=name, read=getattr(kind, name): reads.setdefault(n, read(*a)))
+    folder.add("bus_stops", [(41, None, *HERE)])
+    counts.start(layers).awaitTermination()
+    monkeypatch.undo()
+    assert sorted(row.fid for row in reads["near"].collect()) == [0, 1, 8]
+    assert "PartitionFilters: [tile" in reads["near"]._jdf.queryExecution().executedPlan().toString()
+    assert len(reads["_scan"].inputFiles()) <= 1 < len(list(tmp_path.glob("out/seen/**/bucket=*"))) / 10
+    assert dict(counts.read().collect()) == {0: 6, 1: 0, **dict.fromkeys(range(2, 8), 5), 8: 11}
+
+
 def test_the_highest_good_page_holds_whenever_it_arrives(folder, tmp_path, crashing):
     def page(page_id, offset, ids, status=200):
         features = [{"attributes": {"OBJECTID": n}, "geometry": dict(zip("xy", HERE))} for n in ids]
