@@ -54,7 +54,8 @@ def _audit_and_ingest(tables: Tables, layers: Mapping[str, str], rejects: str, r
         if incomplete:
             _log.warning("%d downloads came back incomplete; see %s", incomplete, report)
 
-    outputs = {audit: [report], partial(ingest.store_delivery, targets=layers, rejects=rejects): [*layers.values(), rejects]}
+    store = partial(ingest.store_delivery, targets=layers, rejects=rejects)
+    outputs = {audit: [report], store: [*layers.values(), rejects]}
     steps = [step for step, locations in outputs.items() if not all(current_edition(spark, at) for at in locations)]
     if steps:
         delivery = ingest.parse_delivery(tables.read_spread("layer_pages"), known, layers)

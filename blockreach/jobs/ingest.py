@@ -109,7 +109,8 @@ def parse_delivery(saved: DataFrame, known: DataFrame, layers: Collection[str])
     replies = entries.where("coalesce(feature_no, 0) = 0").select("layer", *pages.PAGE_KEY, "page_id", "fault", "count")
     starts = materialize(running_sum(pages.latest_good_pages(replies), "count", pages.PAGE_KEY, ["layer"]))
     features = lookup(entries, starts.select("page_id", "before"), ["page_id"], ["feature_no"], "inner", loads=starts)
-    return Delivery(replies.where("fault IS NOT NULL"), features.withColumn(BLOCK_ID, F.expr("before + feature_no + 1")))
+    features = features.withColumn(BLOCK_ID, F.expr("before + feature_no + 1"))
+    return Delivery(replies.where("fault IS NOT NULL"), features)
 
 
 def store_delivery(

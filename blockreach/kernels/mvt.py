@@ -55,7 +55,8 @@ def pack_tiles(tiles: pa.Array, layer: str) -> pa.Array:
         counts = np.bincount(entries >> 32, minlength=len(sizes))
         number = entry + (listed - arrays.starts(counts))[tile[given]]
         tags.append(arrays.chained(_varints(np.column_stack([np.full(len(entry), key), number]).ravel()), 2 * given))
-        tables.append(arrays.chained(_field(_LAYER_VALUE, _values(cells.dictionary)).take(entries & 0xFFFFFFFF), counts))
+        values = _field(_LAYER_VALUE, _values(cells.dictionary))
+        tables.append(arrays.chained(values.take(entries & 0xFFFFFFFF), counts))
         listed += counts
 
     geometry = bytes([_FEATURE_TYPE << 3, _POLYGON]), _field(_FEATURE_GEOMETRY, records.field("drawing"))
@@ -131,4 +132,5 @@ def _varints(numbers: np.ndarray) -> pa.Array:
     """Each number in groups of seven bits, lowest first, with the top bit set on all groups but the last."""
     sizes = np.searchsorted(128 ** np.arange(1, 9), numbers, side="right") + 1
     number, group = arrays.spans(sizes)
-    return arrays.binary((numbers[number] >> 7 * group & 127 | 128 * (group < sizes[number] - 1)).astype(np.uint8), sizes)
+    encoded = numbers[number] >> 7 * group & 127 | 128 * (group < sizes[number] - 1)
+    return arrays.binary(encoded.astype(np.uint8), sizes)

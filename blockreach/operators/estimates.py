@@ -68,7 +68,8 @@ def _snapped(features: DataFrame, pitch: float) -> DataFrame:
     """Move every vertex to the nearest node of a lattice, and keep one of those that follow each other on a node."""
     vertex = ", ".join(f"rint(v[{axis}] / {double(pitch)}) * {double(pitch)}" for axis in (0, 1))
     part = let("filter(moved, (v, i) -> NOT v <=> get(moved, i - 1))", moved=f"transform(part, v -> array({vertex}))")
-    return with_geometry(features, geo.shape("geometry.kind", f"transform(geometry.parts, part -> {part})", None), METRES)
+    parts = f"transform(geometry.parts, part -> {part})"
+    return with_geometry(features, geo.shape("geometry.kind", parts, None), METRES)
 
 
 def _paint(features: DataFrame, names: list[str], radius: float, pitch: float, spacing: float) -> DataFrame:

@@ -77,7 +77,8 @@ def _short_edges_sql() -> str:
     """The closed rings with points set along their long edges, which are not straight on a web map."""
     pieces = f"greatest(ceil(hypot(next[0] - v[0], next[1] - v[1]) / {_LONGEST_EDGE_M}), 1)"
     point = ", ".join(f"v[{axis}] + (next[{axis}] - v[{axis}]) * n / pieces" for axis in (0, 1))
-    edge = let(f"transform(sequence(0, pieces - 1), n -> array({point}))", next="coalesce(get(ring, i + 1), v)", pieces=pieces)
+    points = f"transform(sequence(0, pieces - 1), n -> array({point}))"
+    edge = let(points, next="coalesce(get(ring, i + 1), v)", pieces=pieces)
     span = "hypot(geometry.bbox.xmax - geometry.bbox.xmin, geometry.bbox.ymax - geometry.bbox.ymin)"
     rings = f"transform(geometry.parts, ring -> flatten(transform(ring, (v, i) -> {edge})))"
     return f"if({span} > {_LONGEST_EDGE_M}, {rings}, geometry.parts)"

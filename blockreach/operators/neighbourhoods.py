@@ -70,7 +70,8 @@ class BlockNetwork:
         boxes = lower.groupBy("head").agg(F.expr(box).alias("bbox"))
         near = box_pairs(*(boxes.withColumnRenamed("head", name) for name in _HEADS), self.gap + RESOLUTION_M, "0")
         joined = links.select(F.least(*_HEADS).alias(_HEADS[0]), F.greatest(*_HEADS).alias(_HEADS[1])).distinct()
-        doubtful = materialize(near.where("source_head < target_head").select(*_HEADS).join(joined, _HEADS, "left_anti"))
+        near = near.where("source_head < target_head").select(*_HEADS)
+        doubtful = materialize(near.join(joined, _HEADS, "left_anti"))
         if doubtful.isEmpty():
             return links
         sides = (
@@ -87,7 +88,7 @@ class BlockNetwork:
 
 
 def as_end(nodes: DataFrame, name: str, *columns: str) -> DataFrame:
-    """Nodes as one end of a link: the geometry, ``<name>``, and the head, centre and other columns under that prefix."""
+    """Nodes as one end of a link: the geometry, ``<name>``, and head, centre and ``columns`` under that prefix."""
     renamed = [f"{column} AS {name}_{column}" for column in ("head", "x", "y", *columns)]
     return nodes.selectExpr(f"node AS {name}", *renamed, "geometry")
 
@@ -116,7 +117,8 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     position = [geo.centre(k).alias(f"target_{k}") for k in "xy"]
     spots = distinct_shapes(points, F.count("*")).select(*position, "geometry")
     last_steps = pairs_within(as_end(network.nodes, "source"), spots, gap)
-    both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in (_ENDS, _ENDS[::-1]))
+    directions = (_ENDS, _ENDS[::-1])
+    both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in directions)
     steps = network.head_links().selectExpr(f"{_LENGTH} AS length", f"inline(array({both_ways}))")
     walks = shortest_distances(steps, last_steps.selectExpr("source AS node", f"{_LENGTH} AS distance"), limit)
     while not (shorter := _shortcuts(network, walks, limit)).isEmpty():
@@ -130,4 +132,5 @@ def _shortcuts(network: BlockNetwork, walks: DataFrame, limit: float) -> DataFra
     sides = as_end(lower.where("distance IS NOT NULL"), "source", "distance"), as_end(lower, "target", "distance")
     pairs = pairs_within(*sides, network.gap).withColumn("distance", F.expr(f"source_distance + {_LENGTH}"))
     gains = F.coalesce(F.col("distance") < F.col("target_distance") - RESOLUTION_M, F.col("distance") <= limit)
-    return materialize(pairs.where(gains).groupBy(F.col("target").alias("node")).agg(F.min("distance").alias("distance")))
+    by_node = pairs.where(gains).groupBy(F.col("target").alias("node"))
+    return materialize(by_node.agg(F.min("distance").alias("distance")))

@@ -116,7 +116,8 @@ def _passing_rows(rows: DataFrame, searches: DataFrame, width: int, fan_out: int
         others = ["part", *[other for other in _SEARCH if other != layer]]
         histogram = cube.where(F.col(layer) > 0).groupBy(*others, layer).agg(F.sum("rows").alias("rows"))
         downwards = Window.partitionBy(*others).orderBy(F.desc(layer))
-        spans = histogram.withColumns({"rows": F.sum("rows").over(downwards), "next": F.lead(layer, 1, 0).over(downwards)})
+        running = {"rows": F.sum("rows").over(downwards), "next": F.lead(layer, 1, 0).over(downwards)}
+        spans = histogram.withColumns(running)
         cube = spans.selectExpr(*others, "rows", f"explode(sequence(next + 1, {layer})) AS {layer}")
     stepped = _recoded(searches.withColumn("asked", F.struct(*_LAYERS)), steps, "asked", "range")
     passing = cube.join(stepped, _SEARCH).select("range", "asked.*", "part", "rows")

@@ -114,11 +114,11 @@ def _reached_classes(rankings: DataFrame, classes: DataFrame, classes_per_shelf:
     shelves = classes.groupBy("signs", F.pmod(F.hash(*STORED_SCORES), count).alias("shelf"))
     shelves = shelves.agg(F.collect_list(F.struct(*STORED_SCORES, "rows")).alias("classes"))
     asking = rankings.withColumn("shelf", F.expr(f"explode(sequence(0, {count - 1}))"))
-    offers = lookup(asking, shelves, ["signs", "shelf"], _WEIGHTS, "inner").select(*rankings.columns, F.inline("classes"))
+    offers = lookup(asking, shelves, ["signs", "shelf"], _WEIGHTS, "inner")
     total = master.weighted_total(zip(map(F.col, STORED_SCORES), map(F.col, _WEIGHTS)))
 
     ranking = Window.partitionBy(*_WEIGHTS)
-    offers = offers.withColumn("total_score", total)
+    offers = offers.select(*rankings.columns, F.inline("classes")).withColumn("total_score", total)
     offers = offers.withColumn("rank", F.rank().over(ranking.orderBy(F.desc_nulls_last("total_score"))))
     ahead = F.sum("rows").over(ranking.orderBy("rank").rangeBetween(Window.unboundedPreceding, -1))
     offers = offers.withColumn("reached", F.coalesce(ahead, F.lit(0)) < F.col("longest"))

@@ -122,7 +122,8 @@ def choose_sites(unserved: DataFrame, key: str, by: str, distance: float, picks:
     sites, same_group = materialize(spread(sites, "site")), F.col(by).eqNullSafe(F.col("site_group"))
 
     def homes_in_reach(blocks: DataFrame, sign: int) -> DataFrame:
-        sums = sum_within(sites, blocks.select(by, "homes", "geometry"), distance, ["site_group", "site", by], ["homes"])
+        homes = blocks.select(by, "homes", "geometry")
+        sums = sum_within(sites, homes, distance, ["site_group", "site", by], ["homes"])
         return sums.where(same_group).select("site_group", "site", (sign * F.col("homes")).alias("gain"))
 
     changes, picked = homes_in_reach(shapes, 1), []

@@ -114,7 +114,7 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once and return their results, so that each fills the cores that the others leave idle."""
+    """Run independent steps at once and return their results, so that each fills the cores the others leave idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

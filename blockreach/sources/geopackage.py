@@ -93,7 +93,8 @@ def read_geopackages(spark: SparkSession, location: str, name: str, stretch: int
     stretches = described.select("path", "geometry_column", F.explode("first_rows").alias("first_row"))
     tasks = max(stretches.count() // _STRETCHES_PER_TASK, task_slots(spark))
     read = functools.partial(gpkg_files.read_stretches, layer=name, schema=to_arrow_schema(schema), rows=stretch)
-    rows = stretches.repartitionByRange(tasks, "path", "first_row").sortWithinPartitions("path").mapInArrow(read, schema)
+    dealt = stretches.repartitionByRange(tasks, "path", "first_row").sortWithinPartitions("path")
+    rows = dealt.mapInArrow(read, schema)
 
     rows = rows.withColumns({"_shape": blobs.decoded("_blob"), "_empty": blobs.is_empty("_blob")})
     geometry = F.when(F.isnotnull("_shape"), geo.shape("_shape.kind", "if(_empty, array(), _shape.parts)", srid))

@@ -106,7 +106,7 @@ class KeyedTable:
         if self.bucket_by is not None and folders:
             buckets = ["*"] if keys is None else keys.agg(F.collect_set(self._bucket())).first()[0]
             pattern = f"bucket={{{','.join(map(str, buckets))}}}"
-            folders = [path for folder in folders for path in files.find(self.spark, folder, pattern)] if buckets else []
+            folders = [path for folder in folders if buckets for path in files.find(self.spark, folder, pattern)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _bucket(self) -> Column:

@@ -75,8 +75,8 @@ class StopEditCounts(_BlockCounts):
 
     def __init__(self, blocks: DataFrame, location: str, distance: float = WALK_M, buckets: int = BUCKETS) -> None:
         super().__init__(blocks, location, ["stop_count", "edited_stops"], distance)
-        states = stop_edits.STATE_SCHEMA, stop_edits.latest_states
-        self._stops = KeyedTable(blocks.sparkSession, f"{location}/stops", *states, bucket_by="stop_id", buckets=buckets)
+        spark, schema, merge = blocks.sparkSession, stop_edits.STATE_SCHEMA, stop_edits.latest_states
+        self._stops = KeyedTable(spark, f"{location}/stops", schema, merge, bucket_by="stop_id", buckets=buckets)
 
     def start(self, stops: DataFrame, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of edits to the static layer ``stops``, which is counted once as batch 0."""

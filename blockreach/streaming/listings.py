@@ -41,8 +41,7 @@ class ListingAccess:
                 tiles.store(distinct_shapes(layer, *summaries))
 
         def enrich(batch: DataFrame, number: int) -> None:
-            pins = distinct_pins(batch)
-            found = self._surroundings(pins, *(tiles.near(pins, self._distance) for tiles in (self._stops, self._parks)))
+            found = self._surroundings(distinct_pins(batch))
             self._feed.upsert(with_cover_url(join_pins(batch, found), self._store), number)
 
         return start_batches(listings.select("listing_id", "lon", "lat", "cover_path"), enrich, self._location, every)
@@ -51,7 +50,8 @@ class ListingAccess:
         """One row per listing."""
         return self._feed.read()
 
-    def _surroundings(self, pins: DataFrame, stops: DataFrame, parks: DataFrame) -> DataFrame:
+    def _surroundings(self, pins: DataFrame) -> DataFrame:
+        stops, parks = (tiles.near(pins, self._distance) for tiles in (self._stops, self._parks))
         points = pins.select("pin", "geometry")
         nearest = F.min(F.struct("distance_m", "stop_id"))["stop_id"].alias("nearest_stop_id")
         near_stops = distance_join(stops, points, self._distance).groupBy("pin")

@@ -58,7 +58,8 @@ def test_jobs_write_geopackage_targets(spark, inputs, tmp_path):
     main(["count", inputs["files"], inputs["stops"], f"{tmp_path}/counted#manzanas", f"{tmp_path}/csv"])
     main(["buffer", inputs["stops"], f"{tmp_path}/around#buffers"])
     counted = read_geopackages(spark, f"{tmp_path}/counted", "manzanas")
-    assert dict(counted.select("mancodigo", "sitp_count").collect()) == {"001": 3, "002": 1, "003": 1, "004": 2, "005": 1}
+    counts = dict(counted.select("mancodigo", "sitp_count").collect())
+    assert counts == {"001": 3, "002": 1, "003": 1, "004": 2, "005": 1}
     assert read_geopackages(spark, f"{tmp_path}/around", "buffers").select("fid").distinct().count() == 8
 
 

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from blockreach.cli import main
 from blockreach.jobs import end_to_end, ingest
@@ -64,8 +63,8 @@ def test_the_source_returns_every_feature_and_field_by_default(tables):
     assert (blocks.count(), crs_of(blocks)) == (5, 4326)
     assert blocks.selectExpr("map_keys(attributes)").distinct().collect() == [(["AREA", "MANCODIGO", "OBJECTID"],)]
     large = pages.read_features(*saved, "blocks", pages.attribute("AREA", "double") > 1, {"OBJECTID": "bigint"})
-    by_hand = blocks.where("double(attributes.AREA) > 1").withColumn("attributes", F.expr("bigint(attributes.OBJECTID)"))
-    assert sorted(large.collect()) == sorted(by_hand.collect())
+    by_hand = blocks.where("double(attributes.AREA) > 1").selectExpr("*", "bigint(attributes.OBJECTID) AS OBJECTID")
+    assert sorted(large.collect()) == sorted(by_hand.select(*large.columns).collect())
 
 
 def test_a_service_that_caps_its_pages_is_downloaded_in_full(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_zones_join_piles_whose_heads_are_apart(spark, as_on_a_cluster, strewn):
     blocks, _, near = strewn
     connected = np.linalg.matrix_power(near, len(near))
     found = neighbourhoods.connected_zones(layer(spark, "fid", blocks).withColumn("n", F.lit(2)), "fid", "n")
-    assert_rows(found.collect(), [(n, row.argmax() + 1, row.sum(), 2 * row.sum()) for n, row in enumerate(connected, 1)])
+    expected = [(n, row.argmax() + 1, row.sum(), 2 * row.sum()) for n, row in enumerate(connected, 1)]
+    assert_rows(found.collect(), expected)
 
 
 def test_walks_take_steps_between_blocks_that_are_no_heads(spark, strewn):
@@ -68,7 +69,7 @@ def test_walks_take_steps_between_blocks_that_are_no_heads(spark, strewn):
 
 def test_a_pick_lowers_the_gains_of_its_own_group_only(spark, as_on_a_cluster):
     row = layer(spark, "fid", [polygon(box(500 * (n % 5), 0, 10, 10)) for n in range(6)])
-    row = row.selectExpr("*", "if(fid < 6, NULL, 'b') AS district", "element_at(array(5, 1, 5, 1, 2, 7), int(fid)) dwellings")
+    row = row.selectExpr("*", "if(fid < 6, NULL, 'b') AS district", "array(5, 1, 5, 1, 2, 7)[fid - 1] AS dwellings")
     found = transit.choose_sites(row, "fid", "district", 800, picks=2)
     assert_rows(found.collect(), [(None, 1, 2, 11, 3), (None, 2, 4, 3, 2), ("b", 1, 6, 7, 1)])
 
@@ -76,7 +77,8 @@ def test_a_pick_lowers_the_gains_of_its_own_group_only(spark, as_on_a_cluster):
 def test_each_address_has_one_whole_and_clipped_tile(spark):
     specks = [polygon(box(n % 150 * 2, n // 150 * 2, 0.01 + n % 2, 0.01 + n % 2)) for n in range(22_000)]
     belt = polygon(box(-9_000, -9_000, 18_000, 18_000), box(-6_000, -6_000, 12_000, 12_000))
-    shapes = layer(spark, "fid", [belt, polygon([[9, 9], [50, 50]]), *specks]).selectExpr("*", "string(fid = 1) AS belt")
+    shapes = layer(spark, "fid", [belt, polygon([[9, 9], [50, 50]]), *specks])
+    shapes = shapes.selectExpr("*", "string(fid = 1) AS belt")
     tiles = maps.vector_tiles(shapes, "blocks", "belt", [], [8], [14]).where("zoom = 14").collect()
     assert len({(tile.tile_x, tile.tile_y) for tile in tiles}) == len(tiles)
     assert max(tile.features for tile in tiles) == 22_001

@@ -13,6 +13,7 @@ from tests.support.samples import table
 SPOT = '"geometry": {"x": -74.1, "y": 4.6}'
 FIRST = f'{{"attributes": {{"OBJECTID": 7, "OBJECTID": 1, "LONG": 12345678901234567890, "ROUND": 1.0}}, {SPOT}}}'
 SECOND = f'{{"attributes": {{"OBJECTID": "2", "LONG": 3}}, {SPOT}}}'
+ODD = f'{{"features": [{FIRST}, {SECOND}]}}'
 WIDE = json.dumps({"features": [{"attributes": {f"F{n}": n for n in range(2_500)}}]})
 
 
@@ -20,7 +21,7 @@ WIDE = json.dumps({"features": [{"attributes": {f"F{n}": n for n in range(2_500)
 def folder(spark, tmp_path_factory):
     tables = Tables(spark, str(tmp_path_factory.mktemp("pages")))
     started = [(n, layer, "url", "1=1", 5, moment(12, 1), '{"count":2}') for n, layer in enumerate(["stops", "parks"])]
-    replies = [(n, n, 0, 200, moment(12, 1), body) for n, body in enumerate([f'{{"features": [{FIRST}, {SECOND}]}}', WIDE])]
+    replies = [(n, n, 0, 200, moment(12, 1), body) for n, body in enumerate([ODD, WIDE])]
     for name, rows in (("layer_downloads", started), ("layer_pages", replies)):
         table(spark, SCHEMAS[name], rows).write.parquet(tables.path(name))
     return tables.folder
