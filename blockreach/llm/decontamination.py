@@ -56,9 +56,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, its ``n_items``, and the closest's ``item_id`` and ``edits``."""
+    """Each row's ``doc_id``, whether it is ``contaminated`` and by how many items, and the closest of them."""
     leaks = find_leaks(docs, benchmark, search).groupBy("fingerprint")
-    found = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n"), F.min(F.struct("edits", "item_id")).alias("best"))
+    found = leaks.agg(F.expr("count(DISTINCT struct(item_id)) AS n"), F.expr("min(struct(edits, item_id)) AS best"))
     rows = materialize(docs.select("doc_id", fingerprint().alias("fingerprint")))
     flagged = lookup(rows, materialize(found), ["fingerprint"], ["doc_id"])
     return flagged.selectExpr(

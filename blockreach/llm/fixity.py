@@ -37,7 +37,7 @@ class Trees(NamedTuple):
 
 
 def list_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files under each replica's folder: ``replica``, ``file``, ``path`` and ``size``."""
+    """The ``.warc`` and ``.warc.gz`` files in each replica's folder: ``replica``, ``file``, ``path``, ``size``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     listings = []
     for replica, folder in folders.items():
@@ -55,7 +55,7 @@ def build_trees(archives: DataFrame, replicas: Sequence[str], stretch_bytes: int
     Rows with a null are ignored, and a file that is listed twice is read once. A replica may have no files.
     """
     listed = archives.select("replica", "file", "path", "size").dropna().where(F.col("replica").isin(*replicas))
-    listed = materialize(listed.groupBy("replica", "file").agg(F.min("path").alias("path"), F.max("size").alias("size")))
+    listed = materialize(listed.groupBy("replica", "file").agg(F.expr("min(path) path"), F.expr("max(size) size")))
     lows = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch_bytes)))
     stretches = listed.withColumn("low", lows).withColumn("high", F.col("low") + stretch_bytes)
     tasks = max(task_slots(archives.sparkSession), (listed.agg(F.sum("size")).first()[0] or 0) // _STRETCH_BYTES)
@@ -100,8 +100,8 @@ def locate_damage(trees: Trees) -> DataFrame:
     which it now prolongs, is altered. Inserted or removed bytes displace all later records of their file.
     """
     votes = "size(filter(held, other -> other.record.digest <=> one.record.digest))"
-    held = F.array([F.struct(F.lit(name).alias("replica"), F.col("versions")[name].alias("record")) for name in trees.replicas])
-    disputed = mismatches(trees)[-1].withColumn("held", held)
+    disputed = mismatches(trees)[-1].withColumn("replicas", F.lit(list(trees.replicas)))
+    disputed = disputed.selectExpr("*", "transform(replicas, r -> (r AS replica, versions[r] AS record)) AS held")
     judged = disputed.selectExpr(
         "file", "offset", f"array_max(transform(held, (one, n) -> ({votes}, -n, one))).one AS good", "inline(held)"
     )
@@ -111,7 +111,7 @@ def locate_damage(trees: Trees) -> DataFrame:
         "offset",
         "coalesce(good.record.length, record.length) AS length",
         "coalesce(good.record.url, record.url) AS url",
-        "CASE WHEN record IS NULL THEN 'missing' WHEN good.record IS NULL THEN 'unexpected' ELSE 'altered' END AS fault",
+        "CASE WHEN record IS NULL THEN 'missing' WHEN good.record IS NULL THEN 'unexpected' ELSE 'altered' END fault",
         "lower(hex(good.record.digest)) AS expected_digest",
         "lower(hex(record.digest)) AS found_digest",
         "good.replica AS good_replica",

@@ -54,7 +54,7 @@ class BenchmarkIndex(NamedTuple):
 
 
 def build_index(texts: pa.Array, edit_share: float, recall: float, min_words: int) -> BenchmarkIndex:
-    """Index the items with at least ``min_words`` words. If a copy has k edits, one of its p parts has k // p at most."""
+    """Index the items of ``min_words`` words or more. If a copy has k edits, one of its p parts has k // p at most."""
     vocabulary, ids, counts = plain_words(texts)
     symbols, max_edits = ids.astype(np.uint32) + 1, (counts * edit_share + 1e-9).astype(np.int64)
     parts = np.where(counts >= min_words, -(-counts // _LONGEST_PART), 0)
@@ -79,7 +79,7 @@ def build_index(texts: pa.Array, edit_share: float, recall: float, min_words: in
 
 
 def find_items(texts: pa.Array, index: BenchmarkIndex) -> pa.Array:
-    """For each text, the ``item`` numbers that it holds, with their fewest ``edits`` and the ``end_word`` of that copy."""
+    """For each text, the ``item`` numbers that it holds, with the nearest copy's ``edits`` and ``end_word``."""
     vocabulary = pa.array(index.vocabulary, pa.string())
     return pa.concat_arrays([_search(texts[part], index, vocabulary) for part in words.chunks(texts, _CHUNK_BYTES)])
 
@@ -179,7 +179,8 @@ def _keys(windows: np.ndarray, walks: int) -> Iterator[np.ndarray]:
         walk = np.arange(_WALKS_AT_ONCE)
         coins = _odd_numbers(3 * first_walk, (steps, _WALKS_AT_ONCE, 1))
         shape = (_STEPS_PER_KEY, _KEYS_PER_WALK, _WALKS_AT_ONCE)
-        sampled, factors = (_odd_numbers(3 * first_walk + 1, shape) >> 1) % steps, _odd_numbers(3 * first_walk + 2, shape)
+        sampled = (_odd_numbers(3 * first_walk + 1, shape) >> 1) % steps
+        factors = _odd_numbers(3 * first_walk + 2, shape)
         embedded = np.empty((steps, _WALKS_AT_ONCE, count), np.uint32)
         at = np.tile(np.arange(count) * steps, (_WALKS_AT_ONCE, 1))
         for step in range(steps):

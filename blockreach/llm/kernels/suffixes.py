@@ -73,7 +73,7 @@ def _name_substrings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From ordered leftmost-smaller suffixes, the larger suffixes by a scan upwards and the smaller by one downwards."""
+    """From ordered leftmost-smaller suffixes, the larger ones by a scan upwards and the smaller by one downwards."""
     counts = np.bincount(text)
     ends = np.cumsum(counts)
     small_counts = np.bincount(text[smaller], minlength=len(counts))

@@ -61,7 +61,7 @@ def _records(file: pa.NativeFile, low: int, high: int, zipped: bool) -> Iterator
 
 
 def _pieces(file: pa.NativeFile, low: int, zipped: bool) -> Iterator[tuple[bytes | None, bytes]]:
-    """The file from ``low`` on, in bounded pieces. One that begins a record comes with the record's first plain bytes."""
+    """The file from ``low`` on, in bounded pieces. One that begins a record comes with its first plain bytes."""
     for at in range(low, file.size(), _BLOCK_BYTES):
         done, head = len(_RECORD_END), None
         behind = (_RECORD_END + file.read_at(min(at, done), max(at - done, 0)))[-done:]

@@ -3,8 +3,11 @@
 Of all sampling rates that give every source its target of words, entropy balancing takes those nearest, by relative
 entropy, to using each document once. They have the form ``rate = min(max_repeats, exp(tilt * size))`` with one tilt
 for each source, which minimises a convex dual. Newton's method finds the tilts: every step is an aggregate over the
-histogram of sizes. The rates are then rounded into whole copies. Texts are never shuffled, and nothing about the
-sources is collected, so there may be any number of them.
+histogram of sizes. The rates are then rounded into whole copies. Nothing about the sources is collected, so there may
+be any number of them, and texts are shuffled only if the plan is too large to broadcast.
+
+The tilt changes as few documents as it can: a source that must shrink loses its long ones first, and one that must grow
+repeats them first.
 """
 
 from __future__ import annotations
@@ -124,7 +127,8 @@ def _newton_step(histogram: DataFrame, state: DataFrame) -> DataFrame:
     words = F.col("rate") * F.col("count") * F.col("size")
     slope = F.when(F.col("rate") < F.col("max_repeats"), words * F.col("size"))
     rated = lookup(histogram, state, ["source"], ["size"]).withColumn("rate", _rate())
-    totals = [F.sum(term.cast(_EXACT)).cast("double").alias(name) for name, term in [("words", words), ("slope", slope)]]
+    terms = {"words": words, "slope": slope}
+    totals = [F.sum(term.cast(_EXACT)).cast("double").alias(name) for name, term in terms.items()]
 
     tilt, gap = F.col("tilt"), F.col("words") - F.col("target")
     solved = tilt.isNull() | (F.abs(gap) <= _TOLERANCE * (F.col("target") + 1))

@@ -1,5 +1,6 @@
 """Leaks equal those of an edit-distance search of every text for every item. The benchmark is made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -32,11 +33,14 @@ def case():
     for _, item in items:
         for share in (0, 0.1, 0.6):
             copy = edited(rng, item, int(share * len(item.split())))
-            rows.append((len(rows), f"{prose(rng, rng.choice([0, 40]))} {copy} {prose(rng, rng.choice([0, 9]))}", None, None))
+            before, after = prose(rng, rng.choice([0, 40])), prose(rng, rng.choice([0, 9]))
+            rows.append((len(rows), f"{before} {copy} {after}", None, None))
     rows += [(None, f"{items[2][1]} {items[3][1]} {items[2][1]}", None, None), rows[10], *odd_rows()]
     rows.append((700, f"{prose(rng, 5_000)} {items[1][1]}", "aa", "web"))
-    distances = [(row, n, item, plain_distance(item.split(), (row[1] or "").split())) for row in rows for n, item in items]
-    leaks = [(row, n, edits) for row, n, item, edits in distances if edits <= len(item.split()) // 5]
+    leaks = []
+    for row, (n, item) in itertools.product(rows, items):
+        if (edits := plain_distance(item.split(), (row[1] or "").split())) <= len(item.split()) // 5:
+            leaks.append((row, n, edits))
     return rows, [*items, (50, None), (51, ""), (52, rows[0][1][:12]), (53, items[0][1]), items[1]], leaks
 
 
@@ -73,7 +77,8 @@ def test_every_row_is_flagged_with_its_closest_item(spark, case):
     rows, items, leaks = case
     found = decontamination.flag_contaminated(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect()
     own = [sorted({(edits, n) for leaking, n, edits in leaks if leaking == row}) for row in rows]
-    expected = [(row[0], bool(hits), len(hits), *(hits[0][::-1] if hits else (None, None))) for row, hits in zip(rows, own)]
+    closest = [min(hits, default=(None, None))[::-1] for hits in own]
+    expected = [(row[0], bool(hits), len(hits), *best) for row, hits, best in zip(rows, own, closest)]
     assert ordered(found) == ordered(expected)
 
 

@@ -50,7 +50,7 @@ def trees(spark, tmp_path_factory):
     contents["c"]["x/plain.warc"].append(PLAIN[3])
     del contents["c"]["twice.warc"]
     archives = listing(spark, tmp_path_factory.mktemp("with space"), contents)
-    odd = spark.createDataFrame([(None, None, None, None), ("a", "sound.warc", None, 1)], archives.schema.simpleString())
+    odd = spark.createDataFrame([(None,) * 4, ("a", "sound.warc", None, 1)], archives.schema.simpleString())
     archives = archives.union(archives).union(odd).selectExpr("*", "'extra' AS low", "'extra' AS digest")
     return fixity.build_trees(archives, REPLICAS, stretch_bytes=300_000)
 
@@ -58,8 +58,9 @@ def trees(spark, tmp_path_factory):
 def test_leaves_are_the_records_however_a_file_is_cut_into_stretches(trees):
     found = trees.levels[-1].where("replica = 'c'").select("file", "offset", "url", "digest").collect()
     for name, records in (("sound.warc", PLAIN[:50]), ("x/zipped.warc.gz", ZIPPED)):
-        leaves = zip(offsets(records), enumerate(records))
-        expected = [(name, at, f"https://example.org/{n}", hashlib.sha256(b"\0" + data).digest()) for at, (n, data) in leaves]
+        digests = [hashlib.sha256(b"\0" + data).digest() for data in records]
+        leaves = enumerate(zip(offsets(records), digests))
+        expected = [(name, at, f"https://example.org/{n}", digest) for n, (at, digest) in leaves]
         assert sorted(tuple(row) for row in found if row.file == name) == expected
 
 

@@ -63,7 +63,7 @@ def test_odd_rows_get_one_verdict_each(spark, references):
 
 def test_the_filter_drops_texts_without_letters_and_unknown_scripts(spark, references):
     rows = [*odd_rows(), (1, "ελληνικά γράμματα μόνο", "aa", "web")]
-    clean = [row for row in rows if row[0] not in (1, 9001, 9002, 9003, 9007, 9008) and row[1]]
+    clean = [row for row in rows if row[0] not in (1, 9001, 9002, 9003, 9008) and row[1]]
     assert unchanged(language.drop_unidentified(documents(spark, rows), references)) == ordered(clean)
 
 

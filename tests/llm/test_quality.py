@@ -20,8 +20,8 @@ def plain_measures(doc_id, text):
     runs = list(zip(words, words[1:], words[2:]))
     seen = Counter(runs)
     repeated = len({at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)})
-    counts = (len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated)
-    return doc_id, *counts, len(words) < 50 or 100 * repeated > 50 * len(words)
+    counts = (len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
+    return doc_id, *counts, repeated, len(words) < 50 or 100 * repeated > 50 * len(words)
 
 
 def test_measures_equal_a_plain_count(spark):
