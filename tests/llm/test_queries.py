@@ -126,7 +126,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     clean = [(n, prose(rng, 120, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 30)]
     copies = [(100, clean[0][1], "aa", "s1"), (101, edited(rng, clean[1][1], 1), "bb", "s1")]
     leak = (102, f"{prose(rng, 40)} {edited(rng, item, 2)}", "aa", "s2")
-    readable = [row for row in odd_rows() if row[2] and row[1] and len(row[1]) > 100]
+    readable = [row for row in odd_rows() if row[1] and len(row[1]) > 100]
     documents(spark, [*clean, *copies, leak, *odd_rows()]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     inputs = []
