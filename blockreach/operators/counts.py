@@ -75,11 +75,11 @@ def count_on_buffers(sites: DataFrame, key: str, layers: Mapping[str, DataFrame]
     Its outline keeps within a narrow band around the distance, so it is drawn only for the sites with a row in there.
     """
     names, slack, shapes = list(layers), BUFFER_TOLERANCE * distance, reproject(sites.select(key, "geometry"))
-    features, band = materialize(weighted_shapes(indicator_layer(layers), names)), [distance - slack, distance + slack]
+    features, band = weighted_shapes(indicator_layer(layers), names), [distance - slack, distance + slack]
     totals = [F.max("band").alias("_in_band"), *[F.sum(quoted(name)).alias(name) for name in names]]
     found = materialize(sum_by_radius(shapes, features, band, [key], names).groupBy(key).agg(*totals))
     doubtful = shapes.join(found.where("_in_band = 1"), key, "left_semi").withColumn("core", F.col("geometry.bbox"))
-    tested = sum_on_buffers(materialize(buffer(doubtful, distance)), key, features, *band, names)
+    tested = sum_on_buffers(buffer(doubtful, distance), key, features, *band, names)
     return attach_counts(sites, found.where("_in_band = 0").drop("_in_band").unionByName(tested), key)
 
 
