@@ -2,12 +2,14 @@
 
 import itertools
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from blockreach.llm import queries, token_shards
@@ -89,6 +91,20 @@ def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts(spark, tmp_path):
         token_shards.write_token_shards(documents(spark, rows), str(tmp_path), tokenizer, 2)
 
 
+def test_the_file_of_a_task_that_died_is_never_read(spark, tmp_path, monkeypatch):
+    def dying_once(batches, write=shard_files.write_file, **settings):
+        yield from write(batches, **settings)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    rows, tokenizer = [(1, "kara moni")], queries.tokenizer_file(queries.WORD_TOKENIZER)
+    monkeypatch.setattr(token_shards, "shard_files", SimpleNamespace(write_file=dying_once))
+    token_shards.write_token_shards(documents(spark, rows), str(tmp_path), tokenizer, 2)
+    monkeypatch.undo()
+    found = token_shards.read_token_shards(spark, str(tmp_path)).select("doc_id", "ids").collect()
+    assert len(list(tmp_path.glob("*.rpg"))) == 2 and found == encoded(queries.WORD_TOKENIZER, rows)
+
+
 def test_a_damaged_shard_is_refused():
     data = bytearray(shard_files.pack(shard_files.Shard(pa.array([1]), np.array([3]), grammar.compress(np.arange(3)))))
     data[-2] ^= 1  # Deliberate damage.
