@@ -7,12 +7,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from blockreach.kernels import arrays
 from blockreach.llm.kernels import words
 
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 13
 _REMEMBERED_BYTES = 12 << 20
 
 
@@ -26,29 +27,40 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._hashes, self._places = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, without special tokens, and how many each text has."""
         if not self._by_word:
-            return self._encode_each(texts)
+            ids, counts = arrays.unnest(self._encode_each(texts))
+            return ids.to_numpy(), counts
         vocabulary, running, counts = words.split(texts)
-        place = words.places(vocabulary, self._words)
-        new = np.flatnonzero(place < 0)
+        per_word = self._encode_words(vocabulary.cast(pa.string())).take(running)
+        return per_word.values.to_numpy(), np.diff(per_word.offsets.to_numpy()[np.cumsum(counts)], prepend=0)
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        """A remembered word is found by its hash, in a sorted array, and then compared."""
+        hashes = words.hashes(distinct)
+        order, place = np.argsort(hashes), np.zeros(len(hashes), np.int32)
+        slot, known = np.searchsorted(self._hashes, hashes[order]), np.zeros(len(hashes), bool)
+        if len(self._words):
+            place[order] = self._places.take(slot, mode="clip")
+            known = pc.equal(self._words.take(place), distinct).to_numpy(zero_copy_only=False)
+        new, slot = order[~known[order]], slot[~known[order]]
         place[new] = len(self._words) + np.arange(len(new))
-        new_words = vocabulary.take(new).cast(pa.string())
-        ids, sizes = map(np.concatenate, zip((self._ids, self._sizes), self._encode_each(new_words)))
+        ids = pa.concat_arrays([self._ids, self._encode_each(distinct.take(new))])
         if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids, self._sizes = pa.concat_arrays([self._words, new_words]), ids, sizes
-        per_word = arrays.nest(pa.array(ids), sizes).take(place).take(running)
-        return per_word.values.to_numpy(), np.diff(per_word.offsets.to_numpy()[np.cumsum(counts)], prepend=0)
+            self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), ids
+            self._hashes = np.insert(self._hashes, slot, hashes[new])
+            self._places = np.insert(self._places, slot, place[new])
+        return ids.take(place)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, sizes = [], []
         for part in words.chunks(texts, _BYTES_PER_CALL):
             strings = texts[part].to_numpy(zero_copy_only=False).tolist()
             lists = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
             sizes.extend(map(len, lists))
-        return np.concatenate(ids), np.array(sizes, np.int64)
+        return arrays.nest(pa.array(np.concatenate(ids)), np.array(sizes, np.int64))

@@ -14,6 +14,8 @@ All numbers are little-endian. A shard is::
 from __future__ import annotations
 
 import itertools
+import math
+import operator
 import posixpath
 import struct
 import uuid
@@ -30,7 +32,6 @@ from blockreach.llm.kernels import encoding, grammar, words
 _MAGIC = b"RPG1"
 _SEAL = "<4sI"
 _COUNTS = "<5I"
-_CHUNK_BYTES = 8 << 20
 
 
 class Shard(NamedTuple):
@@ -48,21 +49,9 @@ def write_file(
 
     Every attempt takes a new file name, so a task that runs twice cannot harm the file that the index comes to name.
     """
-    if (first := next(batches, None)) is None:
-        return
-    part = first["part"][0].as_py()
-    name = f"tokens-{part:06d}-{uuid.uuid4().hex}.rpg"
-    shards = _shards(itertools.chain([first], batches), encoding.Encoder(tokenizer, by_word), end_id, shard_tokens)
-    system, path = storage.locate(folder)
-    system.create_dir(path)
-    entries = []
-    with system.open_output_stream(posixpath.join(path, name)) as file:
-        for shard in shards:
-            offset, ids = file.tell(), shard.doc_ids
-            entries.append((part, offset, file.write(pack(shard)), ids[0].as_py(), ids[-1].as_py(), shard.doc_ends[-1]))
-    columns = [pa.array(column, pa.int64()) for column in zip(*entries)]
-    names = ["file", "part", "offset", "n_bytes", "first_doc_id", "last_doc_id", "n_tokens"]
-    yield pa.record_batch([pa.array([name] * len(entries)), *columns], names)
+    shards = _shards(batches, encoding.Encoder(tokenizer, by_word), end_id, shard_tokens)
+    for part, own in itertools.groupby(shards, operator.itemgetter(0)):
+        yield _write_part((shard for _, shard in own), folder, part)
 
 
 def read_shards(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
@@ -76,7 +65,8 @@ def read_shards(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) ->
         inside = np.flatnonzero(np.diff(bounds))
         sizes = np.diff(bounds)[inside]
         lists = words.from_bytes(ids.astype("<u4"), 4 * sizes) if packed else arrays.nest(pa.array(ids, "int32"), sizes)
-        yield pa.record_batch({"doc_id": shard.doc_ids.take(inside), "start": entry["start"] + bounds[inside], "ids": lists})
+        start = entry["start"] + bounds[inside]
+        yield pa.record_batch({"doc_id": shard.doc_ids.take(inside), "start": start, "ids": lists})
 
 
 def pack(shard: Shard) -> bytes:
@@ -109,11 +99,27 @@ def _sections(width: int, first_rule: int, docs: int, rules: int, symbols: int)
     return [("<i8", docs), ("<u4", docs), ("<u4", rules), (symbol, 2 * rules), (symbol, symbols), ("?", docs)]
 
 
-def _shards(batches: Iterator[pa.RecordBatch], encoder: encoding.Encoder, end_id: int, size: int) -> Iterator[Shard]:
-    for batch in batches:
-        for part in words.chunks(batch["text"], _CHUNK_BYTES):
-            ids, counts = encoder.encode(batch["text"][part])
-            ids, bounds = np.insert(ids, np.cumsum(counts), end_id), np.append(0, np.cumsum(counts + 1))
-            for docs in arrays.slices(counts + 1, -(-len(ids) // -(-len(ids) // size))):
-                low, high = bounds[docs.start], bounds[docs.stop]
-                yield Shard(batch["doc_id"][part][docs], bounds[1:][docs] - low, grammar.compress(ids[low:high]))
+def _write_part(shards: Iterator[Shard], folder: str, part: int) -> pa.RecordBatch:
+    (system, path), name, entries = storage.locate(folder), f"tokens-{part:06d}-{uuid.uuid4().hex}.rpg", []
+    system.create_dir(path)
+    with system.open_output_stream(posixpath.join(path, name)) as file:
+        for shard in shards:
+            offset, ids = file.tell(), shard.doc_ids
+            entries.append((part, offset, file.write(pack(shard)), ids[0].as_py(), ids[-1].as_py(), shard.doc_ends[-1]))
+    columns = [pa.array(column, pa.int64()) for column in zip(*entries)]
+    names = ["file", "part", "offset", "n_bytes", "first_doc_id", "last_doc_id", "n_tokens"]
+    return pa.record_batch([pa.array([name] * len(entries)), *columns], names)
+
+
+def _shards(
+    batches: Iterator[pa.RecordBatch], encoder: encoding.Encoder, end_id: int, size: int
+) -> Iterator[tuple[int, Shard]]:
+    """The documents' ``part`` number with each shard. A run of texts is divided evenly, so that no shard is a stub."""
+    for rows in (batch[some] for batch in batches for some in words.chunks(batch["text"])):
+        ids, counts = encoder.encode(rows["text"])
+        ids, bounds = np.insert(ids, np.cumsum(counts), end_id), np.append(0, np.cumsum(counts + 1))
+        pa.default_memory_pool().release_unused()
+        for docs in arrays.slices(counts + 1, math.ceil(len(ids) / math.ceil(len(ids) / size))):
+            low, high = bounds[docs.start], bounds[docs.stop]
+            shard = Shard(rows["doc_id"][docs], bounds[1:][docs] - low, grammar.compress(ids[low:high]))
+            yield rows["part"][0].as_py(), shard

@@ -8,6 +8,8 @@ positions in the corpus. It is committed last, and a file that it does not name
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from blockreach.operators.ordering import running_sum
 from blockreach.session import materialize, task_slots
 from blockreach.sources import files
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _TEXT_BYTES_PER_FILE = 256 << 20
 _TOKENS_PER_READ = 64 << 20
 _ENTRIES = (
@@ -53,7 +57,9 @@ def write_token_shards(
     ordered = ranges.sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("part"))
     settings = {"tokenizer": definition, "by_word": by_word, "end_id": end_id, "shard_tokens": shard_tokens}
     write = functools.partial(shard_files.write_file, folder=files.qualified(spark, folder), **settings)
-    index = running_sum(materialize(ordered.mapInArrow(write, _ENTRIES)), "n_tokens", ["part", "offset"])
+    with _small_batches(spark):
+        shards = materialize(ordered.mapInArrow(write, _ENTRIES))
+    index = running_sum(shards, "n_tokens", ["part", "offset"])
     index.withColumnRenamed("before", "start").drop("part", "overall").write.parquet(f"{folder}/index")
 
 
@@ -74,6 +80,17 @@ def read_token_shards(
     return shards.repartition(_tasks(spark, tokens, _TOKENS_PER_READ)).mapInArrow(read, schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """A batch of texts is held several times over on its way to Python, beside the sort and the tokenizer."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def _tasks(spark: SparkSession, work: int, per_task: int) -> int:
     return max(task_slots(spark), work // per_task + 1)
 
