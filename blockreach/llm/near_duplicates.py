@@ -1,13 +1,13 @@
 """Near-duplicate documents by weighted Jaccard similarity, with BagMinHash signatures and banding.
 
 Two texts are linked if they share a band's bucket and their bags of shingles, compared exactly, are similar enough.
-A class is all that links connect. No link that would join two classes is lost, yet the pairs of a bucket are not listed:
+A class is all that links connect. No link between two classes is lost, yet the pairs of a bucket are not listed:
 
 1. Copies of a text become one node.
 2. Every node of a bucket is compared with the bucket's most central node, which joins a crowd of near copies in linear
    work.
-3. Where a bucket is still divided between classes, each node's shingles that any other class has at all bound its
-   overlap with them. That rules out texts that merely share boilerplate. Only the pairs that remain are compared.
+3. The nodes of buckets that are still divided between classes meet on their rarest shingles. Two exact bounds on the
+   overlap then rule out those that share only boilerplate or a template, and the few pairs that remain are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize, materialize_alone, release_shuffles
 
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,31 +140,50 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
 
 
 def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, but for the pivots, of the buckets where they lie in several classes, each with its ``component``."""
+    """The members of the buckets that hold several classes besides their pivot, each with its ``component``."""
     labelled = members.where("node != pivot AND count > 2").join(components, "node", "left")
     labelled = materialize(labelled.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
     facts = ("min(component) != max(component) AS divided", "min(size) AS smallest", "count(*) AS count")
     divided = materialize(labelled.groupBy("bucket").agg(*map(F.expr, facts)).where("divided"))
-    return materialize(lookup(labelled, divided.select("bucket", "smallest"), ["bucket"], ["node"], "inner", loads=divided))
+    return materialize(lookup(labelled, divided.drop("divided", "count"), ["bucket"], ["node"], "inner", loads=divided))
 
 
 def _remaining_pairs(divided: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from one bucket and two classes that the bound on their overlap does not rule out."""
-    shingles = bags.join(divided.select("node", "component").distinct(), "node")
-    shingles = materialize(shingles).select("node", "component", F.explode("bag").alias("shingle"))
-    facts = ("min(component) != max(component) AS foreign", "count(*) AS count")
-    foreign = materialize(shingles.groupBy("shingle").agg(*map(F.expr, facts)).where("foreign").drop("foreign"))
-    found = lookup(shingles, foreign.select("shingle"), ["shingle"], ["node"], "left_semi", loads=foreign)
-    bounded = divided.join(found.groupBy("node").agg(F.count("*").alias("bound")), "node")
-    least_sizes = F.col("size") + F.greatest("smallest", "bound")
-    hopeful = materialize(bounded.where(similarity.reached(F.col("bound"), least_sizes)))
-
-    # Every such pair has a member outside its bucket's largest class, so that class is never paired with itself.
-    classes = hopeful.groupBy("bucket", "component").count().groupBy("bucket")
+    """The pairs of these nodes from two classes that no bound on their overlap rules out.
+
+    Every such pair has a member outside the largest class on its shingle, so that class is never paired with itself.
+    Each bit in which two parities differ proves a shingle that only one of the nodes has.
+    """
+    prefixes = _prefixes(divided, bags, similarity)
+    classes = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
     largest = materialize(classes.agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("count")))
-    outsiders = lookup(hopeful, largest, ["bucket"], ["node"], loads=largest).where("component != largest")
-    outsiders = materialize(outsiders.select("bucket", F.struct("node", "component", "size", "bound").alias("other")))
-    pairs = lookup(hopeful, outsiders, ["bucket"], ["node"], "inner", rows_per_piece=500, loads=largest)
-    possible = similarity.reached(F.least("bound", "other.bound"), F.col("size") + F.col("other.size"))
+    outsiders = lookup(prefixes, largest, ["shingle"], ["node"], loads=largest).where("component != largest")
+    outsiders = materialize(outsiders.select("shingle", F.struct(*prefixes.columns).alias("other")))
+    pairs = lookup(prefixes, outsiders, ["shingle"], ["node"], "inner", rows_per_piece=500, loads=largest)
+
+    unshared = " + ".join(f"bit_count(parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
+    bound = F.expr(f"least(rest, other.rest, (common + other.common - ({unshared})) DIV 2)")
+    possible = similarity.reached(bound, F.col("size") + F.col("other.size"))
     pairs = pairs.where((F.col("component") != F.col("other.component")) & possible)
     return pairs.selectExpr("least(node, other.node) AS source", "greatest(node, other.node) AS target")
+
+
+def _prefixes(divided: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that could be the rarest that a node shares with a similar one (Xiao et al., 2008).
+
+    Only a node's ``common`` shingles count, those that another class has too. ``rest`` is how many of them are no
+    rarer than this one, and ``parity`` has a bit for whether an odd number of them hash to it.
+    """
+    nodes = divided.groupBy("node", "component", "size").agg(F.min("smallest").alias("smallest"))
+    shingles = materialize(bags.join(nodes, "node")).select(*nodes.columns, F.explode("bag").alias("shingle"))
+    facts = ("min(component) != max(component) AS is_common", "count(*) AS count")
+    counts = materialize(shingles.groupBy("shingle").agg(*map(F.expr, facts)).where("is_common").drop("is_common"))
+    common = lookup(shingles, counts, ["shingle"], ["node"], "inner", loads=counts)
+
+    own = Window.partitionBy("node")
+    word, bit = f"pmod(shingle >> 6, {_PARITY_WORDS})", "shiftleft(1L, int(shingle & 63))"
+    parity = F.array([F.expr(f"bit_xor(if({word} = {n}, {bit}, 0L))").over(own) for n in range(_PARITY_WORDS)])
+    rest = F.row_number().over(own.orderBy(F.desc("count"), "shingle"))
+    ranked = common.withColumns({"rest": rest, "common": F.count("*").over(own), "parity": parity})
+    suffices = similarity.reached(F.col("rest"), F.col("size") + F.greatest("smallest", "rest"))
+    return materialize(ranked.where(suffices).drop("smallest", "count"))

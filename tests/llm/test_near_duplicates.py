@@ -71,6 +71,11 @@ def test_crowds_of_near_copies_and_boilerplate_take_few_comparisons_each(spark,
     rng = random.Random(13)
     original, passage = prose(rng, 150), prose(rng, 100)
     texts = [edited(rng, original, 1) for _ in range(600)] + [f"{passage} {prose(rng, 18)}" for _ in range(600)]
+    # Forms with five of their blanks filled. Any two agree in one blank at most, so all are just too far apart.
+    form = prose(rng, 280).split()
+    for a, b in itertools.product(range(11), repeat=2):
+        filled = {4 + 55 * part + 5 * ((a + b * part) % 11) for part in range(5)}
+        texts.append(" ".join("x" if at in filled else word for at, word in enumerate(form)))
     verify, compared = near_duplicates._verified, []
 
     def counting(pairs, *rest):
@@ -79,8 +84,8 @@ def test_crowds_of_near_copies_and_boilerplate_take_few_comparisons_each(spark,
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     classes = near_duplicates.duplicate_classes(documents(spark, list(enumerate(texts))))
-    assert dict(classes.collect()) == {n: 0 if n < 600 else n for n in range(1_200)}
-    assert sum(compared) < 8 * len(texts)
+    assert dict(classes.collect()) == {n: 0 if n < 600 else n for n in range(len(texts))}
+    assert compared[0] < 8 * len(texts) and compared[1] < len(texts)
 
 
 def test_an_empty_table_has_no_classes(spark):
