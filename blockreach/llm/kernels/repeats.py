@@ -47,11 +47,17 @@ def pool_anchors(batches: Iterator[pa.RecordBatch], window: int, pools: int) ->
             yield _pooled(known, known["ref"] % pools, True)
 
 
-def repeated_anchors(pool: pa.Table) -> pa.Table:
-    """The segments of one pool whose anchor is in several texts, packed as the ``places`` of each ``ref``."""
+def repeated_anchors(pool: pa.Table, pools: int) -> pa.Table:
+    """Deal the segments of one pool whose anchor is in several texts to pools by their texts."""
     undecided, known = (_unpooled(pool.filter(pool["repeated"].to_numpy() == flag)) for flag in (False, True))
     repeated, _ = _in_several_texts(undecided["anchor"], undecided["ref"])
     segments = np.concatenate([known, undecided[repeated & (undecided["windows"] > 0)]])
+    return pa.Table.from_batches([_pooled(segments, segments["ref"] % pools, True)])
+
+
+def places_by_text(pool: pa.Table) -> pa.Table:
+    """The distinct segments of one pool, packed as the ``places`` of each ``ref``."""
+    segments = _unpooled(pool)
     segments = segments[np.lexsort((segments["start"], segments["ref"]))]
     segments = segments[arrays.changes(segments["ref"], segments["start"])]
     refs, counts = np.unique(segments["ref"], return_counts=True)
@@ -159,14 +165,13 @@ def _unpooled(rows: pa.Table) -> np.ndarray:
 
 
 def _places(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """The row, start, end and anchor of each distinct segment. Those of another text with the same ref may not fit."""
+    """The row, start, end and anchor of each segment. Those of another text with the same ref may not fit."""
     places = words.flat_bytes(rows["places"]).view(_PLACE)
     text = arrays.owners(words.byte_lengths(rows["places"]) // _PLACE.itemsize)
     start = places["start"].astype(np.int64)
     end = start + places["windows"] + window - 1
-    _, once = np.unique(text << 32 | start, return_index=True)
-    once = once[end[once] <= words.byte_lengths(rows["data"])[text[once]]]
-    return text[once], start[once], end[once], places["anchor"][once]
+    fits = end <= words.byte_lengths(rows["data"])[text]
+    return text[fits], start[fits], end[fits], places["anchor"][fits]
 
 
 def _span_rows(texts: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:

@@ -26,6 +26,7 @@ from blockreach.session import materialize, materialize_alone, release_shuffles,
 _LAST_RANK = 2**63 - 1
 _ANCHORS_PER_POOL = 1_000_000
 _TEXT = ["rank", "ref"]
+_POOLED = "pool bigint, repeated boolean, segments binary"
 _SPANS = "rank bigint, ref bigint, start bigint, end bigint"
 _REMOVAL = "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
@@ -57,13 +58,14 @@ def _rows(texts: DataFrame) -> DataFrame:
     """The ``count`` and ``n_bytes`` of each distinct row, and the ``first_rank`` among the copies of its text."""
     n_bytes = F.octet_length("data").cast("bigint").alias("n_bytes")
     rows = materialize(texts.groupBy(*_TEXT, "fingerprint", n_bytes).count())
-    firsts = materialize(rows.groupBy("fingerprint").agg(F.min("rank").alias("first_rank"), F.count("*").alias("count")))
+    firsts = materialize(rows.groupBy("fingerprint").agg(F.expr("min(rank) first_rank"), F.count("*").alias("count")))
     return materialize(lookup(rows, firsts.drop("count"), ["fingerprint"], ["rank"], loads=firsts).drop("fingerprint"))
 
 
 def _spans(texts: DataFrame, rows: DataFrame, window: int, shard_segments: int) -> DataFrame:
     """The repeated ``spans`` of each row that has any. A later copy of a text is repeated from end to end."""
-    copies = rows.where(f"rank > first_rank AND n_bytes >= {window}").selectExpr(*_TEXT, "0L AS start", "n_bytes AS end")
+    copies = rows.where(f"rank > first_rank AND n_bytes >= {window}")
+    copies = copies.selectExpr(*_TEXT, "0L AS start", "n_bytes AS end")
     spans = _matched_spans(_suspect_segments(texts, rows, window), window, shard_segments).unionByName(copies)
     return spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -75,9 +77,9 @@ def _suspect_segments(texts: DataFrame, rows: DataFrame, window: int) -> DataFra
     anchors = 3 * (rows.agg(F.sum(F.col("n_bytes") * F.col("count"))).first()[0] or 0) // window
     pools = max(task_slots(spark), anchors // _ANCHORS_PER_POOL)
     deal = functools.partial(repeats.pool_anchors, window=window, pools=pools)
-    pooled = texts.select("ref", "data").mapInArrow(deal, "pool bigint, repeated boolean, segments binary")
-    found = pooled.groupBy("pool").applyInArrow(repeats.repeated_anchors, "ref bigint, places binary")
-    places = found.groupBy("ref").agg(F.listagg("places").alias("places"))
+    by_anchor = texts.select("ref", "data").mapInArrow(deal, _POOLED).groupBy("pool")
+    by_text = by_anchor.applyInArrow(lambda pool: repeats.repeated_anchors(pool, pools), _POOLED).groupBy("pool")
+    places = by_text.applyInArrow(repeats.places_by_text, "ref bigint, places binary")
     wanted = materialize(rows.where("rank = first_rank").select(*_TEXT).join(places, "ref"))
     release_shuffles(spark)
 
