@@ -196,18 +196,14 @@ def _fold(content: pa.Array, rank: np.ndarray) -> tuple[pa.Array, np.ndarray, np
 
 
 def _match_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Suffixes that begin with the same window are neighbours in the suffix array of the distinct segments."""
+    """Copies of a segment are sorted once, and not at all if no different segment has their anchor."""
     rank = segments["rank"].to_numpy()
     distinct, place, least_rank = _fold(segments["bytes"], rank)
-    text, sizes = words.flat_bytes(distinct), words.byte_lengths(distinct)
-    firsts, counts = arrays.starts(sizes), sizes - window + 1
-
-    # A suffix that runs out of its segment within a window belongs to no text.
-    earliest = np.full(len(text), np.iinfo(np.int64).max)
-    earliest[arrays.ranges(firsts, counts)] = np.repeat(least_rank, counts)
-    order = suffixes.suffix_array(text)
-    groups = np.flatnonzero(suffixes.common_prefixes(text, order)[order] < window)
-    earliest[order] = np.repeat(np.minimum.reduceat(earliest[order], groups), np.diff(groups, append=len(text)))
+    counts = words.byte_lengths(distinct) - window + 1
+    firsts, earliest = arrays.starts(counts), np.repeat(least_rank, counts)
+    rivals = np.unique(place[_in_several_texts(segments["anchor"].to_numpy(), place)[0]])
+    contested = arrays.ranges(firsts[rivals], counts[rivals])
+    earliest[contested] = _least_among_equals(distinct.take(rivals), earliest[contested], window)
 
     row, shift = arrays.spans(counts[place])
     later = earliest[firsts[place][row] + shift] < rank[row]
@@ -215,6 +211,18 @@ def _match_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return _span_rows(segments, *_merged(row[later], start, start + window))
 
 
+def _least_among_equals(segments: pa.Array, ranks: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the least rank of any with the same bytes. Their suffixes are neighbours in the suffix array."""
+    text, sizes = words.flat_bytes(segments), words.byte_lengths(segments)
+    # A suffix that runs out of its segment within a window belongs to no text.
+    starts, least = arrays.ranges(arrays.starts(sizes), sizes - window + 1), np.full(len(text), np.iinfo(np.int64).max)
+    least[starts] = ranks
+    order = suffixes.suffix_array(text)
+    groups = np.flatnonzero(suffixes.common_prefixes(text, order)[order] < window)
+    least[order] = np.repeat(np.minimum.reduceat(least[order], groups), np.diff(groups, append=len(text)))
+    return least[starts]
+
+
 def _merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each owner's spans in order, with those that touch or overlap made one."""
     starts, ends = np.sort(owner << 32 | start), np.sort(owner << 32 | end)
