@@ -107,7 +107,7 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
     trimmed = pc.utf8_lower(pc.ascii_rtrim(vocabulary, string.punctuation))
     spelled = np.frombuffer(_LOOKALIKES, np.uint8)[words.flat_bytes(trimmed)]
     letters = pc.replace_substring_regex(
-        words.from_bytes(spelled, words.byte_lengths(trimmed)).cast(pa.string()), r"[^\pL\pM]+", ""
+        arrays.binary(spelled, words.byte_lengths(trimmed)).cast(pa.string()), r"[^\pL\pM]+", ""
     )
     return pc.if_else(pc.match_substring_regex(trimmed, r"\pL"), letters, "")
 

@@ -32,7 +32,7 @@ class Reference(NamedTuple):
 
 def build_automata(samples: pa.Array) -> pa.Array:
     """The ``size`` and ``edges`` of each sample text's suffix automaton."""
-    plain = words.from_bytes(*_normalised(samples)).to_pylist()
+    plain = arrays.binary(*_normalised(samples)).to_pylist()
     kind = pa.struct([("size", pa.int64()), ("edges", pa.binary())])
     return pa.array([(len(text), _suffix_automaton(text).tobytes()) for text in plain], kind)
 

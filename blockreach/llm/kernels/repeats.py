@@ -62,7 +62,7 @@ def places_by_text(pool: pa.Table) -> pa.Table:
     segments = segments[arrays.changes(segments["ref"], segments["start"])]
     refs, counts = np.unique(segments["ref"], return_counts=True)
     places = segments[list(_PLACE.names)].astype(_PLACE).view(np.uint8)
-    return pa.table({"ref": refs, "places": words.from_bytes(places, counts * _PLACE.itemsize)})
+    return pa.table({"ref": refs, "places": arrays.binary(places, counts * _PLACE.itemsize)})
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def remove_spans(data: pa.Array, spans: pa.Array) -> pa.Array:
     sizes, content = words.byte_lengths(data), words.flat_bytes(data)
     cuts = (arrays.starts(sizes)[text, None] + np.column_stack([start, end])).ravel()
     stays = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(content)))
-    kept = words.from_bytes(content[stays], sizes - np.bincount(text, end - start, len(sizes)).astype(np.int64))
+    kept = arrays.binary(content[stays], sizes - np.bincount(text, end - start, len(sizes)).astype(np.int64))
     runs = arrays.write_records(text, {"start": start, "end": end}, len(sizes))
     return pa.StructArray.from_arrays([runs, kept], ["spans", "kept"])
 
@@ -184,7 +184,7 @@ def _with_content(spans: pa.RecordBatch, anchor: pa.Array, content: pa.Array) ->
 
 def _slices(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     parts = [data[arrays.ranges(firsts[some], sizes[some])] for some in arrays.slices(sizes)]
-    return words.from_bytes(np.concatenate(parts), sizes)
+    return arrays.binary(np.concatenate(parts), sizes)
 
 
 def _fold(content: pa.Array, rank: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

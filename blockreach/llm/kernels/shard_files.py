@@ -64,7 +64,7 @@ def read_shards(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) ->
         bounds = np.append(0, shard.doc_ends).clip(entry["low"], entry["high"])
         inside = np.flatnonzero(np.diff(bounds))
         sizes = np.diff(bounds)[inside]
-        lists = words.from_bytes(ids.astype("<u4"), 4 * sizes) if packed else arrays.nest(pa.array(ids, "int32"), sizes)
+        lists = arrays.binary(ids.astype("<u4"), 4 * sizes) if packed else arrays.nest(pa.array(ids, "int32"), sizes)
         start = entry["start"] + bounds[inside]
         yield pa.record_batch({"doc_id": shard.doc_ids.take(inside), "start": start, "ids": lists})
 

@@ -36,12 +36,6 @@ def flat_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[first:last]
 
 
-def from_bytes(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Binary values of these sizes, from their bytes laid end to end."""
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(data)])
-
-
 def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``size`` bytes, which keeps temporary arrays small."""
     return arrays.slices(byte_lengths(texts), size)
