@@ -74,7 +74,6 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = _nodes(texts, similarity)
     members = _shared_buckets(nodes)
     bags = _bags(texts, nodes.join(members, "node", "left_semi"), similarity)
-    release_shuffles(docs.sparkSession)
 
     joined = nodes.drop("buckets").join(_components(members, bags, similarity), "node", "left")
     joined = joined.where("component IS NOT NULL OR count > 1").withColumn("component", F.coalesce("component", "node"))
@@ -121,11 +120,12 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _bags(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``bag`` of each of these nodes, made from one copy of its text."""
+    """The ``bag`` of each of these nodes, made from its first row. Only if that row is repeated must copies go."""
     wanted = materialize(nodes.select("fingerprint", "count", "node", F.col("doc_id").alias("first_id")))
     chosen = lookup(texts, wanted, ["fingerprint"], ["doc_id"], "inner", loads=wanted).where("doc_id <=> first_id")
     bag = on_batches(bagminhash.bags, "array<bigint>", whole_text(), shingle_words=similarity.shingle_words)
-    return materialize(chosen.select("node", bag.alias("bag")).distinct())
+    bags = _wide_step(chosen.select("node", bag.alias("bag")))
+    return bags if bags.count() == wanted.count() else _wide_step(bags.distinct())
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,7 +136,7 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
         compared = lookup(compared, own, [end], [other], "inner", rows_per_piece=100, loads=pairs.groupBy(end).count())
     overlap = F.size(F.array_intersect("source_bag", "target_bag"))
     similar = compared.where(similarity.reached(overlap, F.size("source_bag") + F.size("target_bag")))
-    return materialize(similar.selectExpr("source", "target", "double(target) AS place"))
+    return _wide_step(similar.selectExpr("source", "target", "double(target) AS place"))
 
 
 def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def _prefixes(divided: DataFrame, bags: DataFrame, similarity: Similarity) -> Da
     rarer than this one, and ``parity`` has a bit for whether an odd number of them hash to it.
     """
     nodes = divided.groupBy("node", "component", "size").agg(F.min("smallest").alias("smallest"))
-    shingles = materialize(bags.join(nodes, "node")).select(*nodes.columns, F.explode("bag").alias("shingle"))
+    shingles = _wide_step(bags.join(nodes, "node")).select(*nodes.columns, F.explode("bag").alias("shingle"))
     facts = ("min(component) != max(component) AS is_common", "count(*) AS count")
     counts = materialize(shingles.groupBy("shingle").agg(*map(F.expr, facts)).where("is_common").drop("is_common"))
     common = lookup(shingles, counts, ["shingle"], ["node"], "inner", loads=counts)
@@ -187,3 +187,9 @@ def _prefixes(divided: DataFrame, bags: DataFrame, similarity: Similarity) -> Da
     ranked = common.withColumns({"rest": rest, "common": F.count("*").over(own), "parity": parity})
     suffices = similarity.reached(F.col("rest"), F.col("size") + F.greatest("smallest", "rest"))
     return materialize(ranked.where(suffices).drop("smallest", "count"))
+
+
+def _wide_step(df: DataFrame) -> DataFrame:
+    """Materialize a step that shuffles texts or bags, on disks that the steps before it have left."""
+    release_shuffles(df.sparkSession)
+    return materialize(df)
