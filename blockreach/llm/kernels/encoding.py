@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,15 @@ from blockreach.kernels import arrays
 from blockreach.llm.kernels import words
 
 _BYTES_PER_CALL = 1 << 13
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 16 << 20
 
 
 class Encoder:
-    """Encodes the texts of one task. ``by_word`` does each distinct word once and remembers the first million or so."""
+    """Encodes the texts of one task. ``by_word`` does each distinct word once and remembers the first million or so.
+
+    Many such tokenizers also fold case and part letters from punctuation. For them ``Word,`` is known once ``word``
+    and ``,`` are, and plain letters can go straight to the model, as the steps before it would leave them unchanged.
+    """
 
     def __init__(self, definition: str, by_word: bool) -> None:
         # A task has one core, and the library would start a thread for each core of the machine.
@@ -27,20 +33,32 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        self._model = self._tokenizer.model if by_word and _isolates_letters(self._tokenizer) else None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._hashes, self._places = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, without special tokens, and how many each text has."""
-        if not self._by_word:
-            ids, counts = arrays.unnest(self._encode_each(texts))
-            return ids.to_numpy(), counts
-        vocabulary, running, counts = words.split(texts)
-        per_word = self._encode_words(vocabulary.cast(pa.string())).take(running)
-        return per_word.values.to_numpy(), np.diff(per_word.offsets.to_numpy()[np.cumsum(counts)], prepend=0)
+        if self._by_word:
+            vocabulary, running, counts = words.split(texts.cast(pa.string()))
+            lists = _chained(self._encode_words(vocabulary).take(running), counts)
+        else:
+            lists = _encode_each(self._through_tokenizer, texts)
+        ids, counts = arrays.unnest(lists)
+        return ids.to_numpy(), counts
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        """A remembered word is found by its hash, in a sorted array, and then compared."""
+        if self._model is None:
+            return self._recalled(distinct)
+        letters = pc.ascii_lower(pc.ascii_rtrim(distinct, string.punctuation))
+        plain, marks = pc.ascii_is_alpha(letters), pc.ascii_ltrim(distinct, string.ascii_letters)
+        parts = pc.if_else(plain, letters, distinct), pc.if_else(plain, marks, "")
+        pieces = pa.concat_arrays(parts).dictionary_encode()
+        in_pairs = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        return _chained(self._recalled(pieces.dictionary).take(in_pairs), np.full(len(distinct), 2))
+
+    def _recalled(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. A remembered one is found by its hash, in a sorted array, and then compared."""
         hashes = words.hashes(distinct)
         order, place = np.argsort(hashes), np.zeros(len(hashes), np.int32)
         slot, known = np.searchsorted(self._hashes, hashes[order]), np.zeros(len(hashes), bool)
@@ -49,18 +67,46 @@ class Encoder:
             known = pc.equal(self._words.take(place), distinct).to_numpy(zero_copy_only=False)
         new, slot = order[~known[order]], slot[~known[order]]
         place[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(distinct.take(new))])
+        ids = pa.concat_arrays([self._ids, self._encode_new(distinct.take(new))])
         if self._words.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), ids
             self._hashes = np.insert(self._hashes, slot, hashes[new])
             self._places = np.insert(self._places, slot, place[new])
         return ids.take(place)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for part in words.chunks(texts, _BYTES_PER_CALL):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            lists = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
-            sizes.extend(map(len, lists))
-        return arrays.nest(pa.array(np.concatenate(ids)), np.array(sizes, np.int64))
+    def _encode_new(self, distinct: pa.Array) -> pa.Array:
+        plain = pc.ascii_is_alpha(distinct).to_numpy(zero_copy_only=False) & (self._model is not None)
+        quick = _encode_each(self._through_model, distinct.filter(plain))
+        both = pa.concat_arrays([quick, _encode_each(self._through_tokenizer, distinct.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), len(quick) + np.cumsum(~plain)) - 1)
+
+    def _through_tokenizer(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _through_model(self, plain: list[str]) -> list[list[int]]:
+        return [[token.id for token in self._model.tokenize(word)] for word in plain]
+
+
+def _isolates_letters(tokenizer: Tokenizer) -> bool:
+    """Whether a run of ASCII letters reaches the model in lower case and by itself, whatever punctuation follows it."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probes = (tokenizer.normalizer.normalize_str(string.ascii_letters + mark) for mark in ("", *string.punctuation))
+    firsts = {tokenizer.pre_tokenizer.pre_tokenize_str(probe)[0][0] for probe in probes}
+    could_hide_a_token = any(not text.lstrip(string.ascii_letters).strip(string.punctuation) for text in added)
+    return firsts == {string.ascii_letters.lower()} and not could_hide_a_token
+
+
+def _encode_each(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.Array:
+    ids, sizes = [], []
+    for part in words.chunks(texts, _BYTES_PER_CALL):
+        lists = encode(texts[part].to_numpy(zero_copy_only=False).tolist())
+        ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
+        sizes.extend(map(len, lists))
+    return arrays.nest(pa.array(np.concatenate(ids)), np.array(sizes, np.int64))
+
+
+def _chained(lists: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Runs of so many lists, each made one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(np.append(0, np.cumsum(counts))), lists.values)

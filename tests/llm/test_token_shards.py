@@ -58,8 +58,8 @@ def test_repeats_fold_into_nested_rules():
     assert len(compressed.sequence) + len(compressed.rules) < 100 and compressed.sequence.itemsize == 2
 
 
-@settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"aeΣİ'sd1.! \n\x0b\x1c ́", "<|endoftext|>"])).map("".join)))
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.lists(st.sampled_from([*"aeASΣİ'sd1.,_! \n\x0b\x1c ́", "<|endoftext|>"])).map("".join)))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     whole, by_word = ([part.tolist() for part in encoder.encode(pa.array(texts, pa.string()))] for encoder in encoders)
     assert whole == by_word
