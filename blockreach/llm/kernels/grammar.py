@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from blockreach.kernels import arrays
-
 # With a vocabulary of up to 50,000 ids, this many rules keep every symbol within two bytes.
 MAX_RULES = 15_000
 
@@ -15,6 +13,7 @@ MAX_RULES = 15_000
 _MIN_USES = 5
 _FIRST_BATCH = 384
 _FULL = 0.9
+_MIN_GAIN = 0.02
 _SLOT_BITS = 17
 
 
@@ -28,7 +27,7 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
-    """Replace the most frequent pairs by new symbols until no pair pays for its rule or few rules are left.
+    """Replace the most frequent pairs by new symbols until a pass would gain little or few rules are left.
 
     A pass replaces a batch of pairs, twice as many as there are rules already, so that few passes are needed.
     """
@@ -38,7 +37,7 @@ def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
     while len(rules) < _FULL * max_rules:
         room = min(max(2 * len(rules), _FIRST_BATCH), max_rules - len(rules))
         places, rank = _frequent_pairs(sequence, room)
-        if not len(places):
+        if len(places) <= _MIN_GAIN * len(sequence):
             break
         example = np.full(room, -1)
         example[rank] = places
