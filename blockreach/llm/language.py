@@ -14,7 +14,6 @@ from blockreach.functions.batches import on_batches
 from blockreach.llm.documents import on_all_cores, whole_text
 from blockreach.llm.kernels import cross_parsing
 from blockreach.llm.kernels.cross_parsing import Reference
-from blockreach.operators.ordering import first_places_per_group
 from blockreach.session import materialize
 
 MIN_SCORE = 0.02
@@ -27,15 +26,16 @@ def learn_languages(
 ) -> list[Reference]:
     """Build an automaton for each ``lang``, in the order of their names, from ``lang`` and ``text`` alone.
 
-    The sample of a language is bounded: one passage of ``passage_chars`` from each of ``passages`` distinct texts.
+    The sample of a language is bounded: one passage of ``passage_chars`` each from up to ``passages`` distinct texts.
     The texts' hashes choose both, so reruns agree and copies count once. Rows with a null ``lang`` or without a
     letter teach nothing. A language takes about 2 MB in every task; more than ``max_languages`` are an error.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    drawn = first_places_per_group(labelled.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], passages)
-    drawn = materialize(drawn)
-    if (found := drawn.where("place = 1").count()) > max_languages:
+    # Each passage has its own share of the hashes, so no language meets in one task.
+    drawn = labelled.groupBy("lang", F.pmod("draw", F.lit(passages))).agg(F.min("draw").alias("draw"))
+    drawn = materialize(drawn.select("lang", "draw"))
+    if (found := drawn.select("lang").distinct().count()) > max_languages:
         raise ValueError(f"the column lang has {found} values; raise max_languages if they all are languages")
 
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int")
