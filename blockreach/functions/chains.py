@@ -36,13 +36,18 @@ def edge_runs() -> Column:
     return F.expr(f"if({is_short}, {one_run}, flatten(transform(geometry.parts, (part, part_no) -> {runs})))")
 
 
+def part_chains() -> Column:
+    """The chain of each part of a usable shape."""
+    return F.expr(f"transform(geometry.parts, part -> {_chain_sql('part')})")
+
+
 def reach_paths(distance: float) -> Column:
     """Paths such that the ground within ``distance`` of them is the ground within ``distance`` of the shape.
 
     These are the shape's own chains and, for a polygon so wide that its middle may be out of their reach, a
     lattice of points inside it. Null for an unusable shape.
     """
-    chains = F.expr(f"transform(geometry.parts, part -> {_chain_sql('part')})")
+    chains = part_chains()
     is_wide = (F.col("geometry.kind") == "polygon") & (F.least(geo.extent("x"), geo.extent("y")) > 1.9 * distance)
     return F.when(is_wide, F.concat(chains, _inner_points(distance))).when(geo.is_usable(), chains)
 

@@ -14,7 +14,7 @@ from blockreach.functions.chains import reach_paths
 from blockreach.functions.geometry import BOX_FIELDS, PARTS_TYPE
 from blockreach.functions.projection import METRES
 from blockreach.functions.sqltext import struct, total
-from blockreach.kernels import chords, disks
+from blockreach.kernels import chords, disks, touching
 from blockreach.operators.graph import connected_components
 from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
@@ -43,6 +43,17 @@ def buffer(layer: DataFrame, distance: float, area: str | None = None) -> DataFr
     return _as_layer(paths.withColumn("_polygon", polygon).drop("_paths"), area)
 
 
+def touching_buffer(layer: DataFrame, distance: float, chains: str, solid: str) -> DataFrame:
+    """The rows whose buffer touches a second shape, given as its ``chains`` in metres and whether it is ``solid``.
+
+    The polygon is the one that ``buffer`` gives, but is not kept.
+    """
+    _require_positive(distance)
+    paths = reproject(layer).withColumn("_paths", evaluated(reach_paths(distance)))
+    touches = on_batches(touching.buffer_touches, "boolean", "_paths", chains, solid, distance=distance)
+    return paths.where(touches).drop("_paths")
+
+
 def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | None = None) -> DataFrame:
     """One polygon per value of ``by``: all ground within ``distance`` of any of the group's shapes.
 

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.chains import part_chains
 from blockreach.functions.sqltext import quoted
-from blockreach.operators.buffers import BUFFER_TOLERANCE, buffer
+from blockreach.operators.buffers import BUFFER_TOLERANCE, touching_buffer
 from blockreach.operators.layers import distinct_shapes, reproject, stack_layers
-from blockreach.operators.spatial_join import sum_by_radius, sum_on_buffers, sum_within
+from blockreach.operators.skew import lookup
+from blockreach.operators.spatial_join import sum_by_radius, sum_or_single_out, sum_within
 from blockreach.session import materialize
 
 # The standard catchment, in metres: about a ten-minute walk.
@@ -72,15 +74,24 @@ def count_by_code(
 def count_on_buffers(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], distance: float) -> DataFrame:
     """Add to ``sites`` the number of each layer's rows that touch the very polygon that ``buffer`` draws around them.
 
-    Its outline keeps within a narrow band around the distance, so it is drawn only for the sites with a row in there.
+    Its outline keeps within a narrow band around the distance, so one distance join settles all pairs but those in the
+    band, about one in a hundred. For these the polygon is drawn and tested on the spot, and never shuffled.
     """
     names, slack, shapes = list(layers), BUFFER_TOLERANCE * distance, reproject(sites.select(key, "geometry"))
-    features, band = weighted_shapes(indicator_layer(layers), names), [distance - slack, distance + slack]
-    totals = [F.max("band").alias("_in_band"), *[F.sum(quoted(name)).alias(name) for name in names]]
-    found = materialize(sum_by_radius(shapes, features, band, [key], names).groupBy(key).agg(*totals))
-    doubtful = shapes.join(found.where("_in_band = 1"), key, "left_semi").withColumn("core", F.col("geometry.bbox"))
-    tested = sum_on_buffers(buffer(doubtful, distance), key, features, *band, names)
-    return attach_counts(sites, found.where("_in_band = 0").drop("_in_band").unionByName(tested), key)
+    features = weighted_shapes(indicator_layer(layers), names).withColumn("_feature", F.monotonically_increasing_id())
+    features = materialize(features)
+    found = materialize(sum_or_single_out(shapes, features, distance - slack, distance + slack, key, "_feature", names))
+    touching = _on_buffers(shapes, found.where("_feature IS NOT NULL"), features, key, distance)
+    pairs = found.where("_feature IS NULL").unionByName(touching)
+    return attach_counts(sites, pairs.groupBy(key).agg(*[F.sum(quoted(name)).alias(name) for name in names]), key)
+
+
+def _on_buffers(sites: DataFrame, pairs: DataFrame, features: DataFrame, key: str, distance: float) -> DataFrame:
+    """The pairs whose ``_feature`` touches the buffer polygon of their site."""
+    is_solid = F.col("geometry.kind") == "polygon"
+    partners = features.select("_feature", part_chains().alias("_chains"), is_solid.alias("_solid"))
+    both = lookup(sites.join(pairs, key), partners, ["_feature"], [key], loads=pairs.groupBy("_feature").count())
+    return touching_buffer(both, distance, "_chains", "_solid").select(*map(quoted, pairs.columns))
 
 
 def count_by_radius(sites: DataFrame, key: str, layers: Mapping[str, DataFrame], radii: Sequence[float]) -> DataFrame:

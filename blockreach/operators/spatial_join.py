@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
 
 from blockreach.functions.edges import box_gap_sql, box_reach_sql
-from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double, quoted
 from blockreach.operators import contact
 from blockreach.operators.contact import SQUARED_DISTANCE
@@ -81,21 +80,17 @@ def sum_by_radius(
     return matches.groupBy(*by, "band").agg(*_sums(amounts))
 
 
-def sum_on_buffers(
-    buffers: DataFrame, key: str, right: DataFrame, inner: float, outer: float, amounts: Sequence[str]
+def sum_or_single_out(
+    left: DataFrame, right: DataFrame, inner: float, outer: float, key: str, partner: str, amounts: Sequence[str]
 ) -> DataFrame:
-    """Per buffer polygon, the sums over the right rows that touch that very polygon.
+    """Per left ``key``, the sums over the pairs within ``inner``, and a row for each further pair within ``outer``.
 
-    The column ``core`` holds the box of the shape that the polygon was drawn around, at a distance between ``inner``
-    and ``outer``. That box settles all pairs but those near the outline.
+    ``partner`` numbers the right rows from 0. It is null on the rows of sums.
     """
-    left = contact.outlines(buffers.select(key, "core", "geometry"), "a_")
-    left = left.withColumnRenamed("bbox", "whole").withColumnRenamed("core", "bbox")
-    pairs = box_pairs(left, contact.outlines(right, "b_"), outer, contact.RUN_BYTES)
-    reach = F.expr(f"if({box_reach_sql('a_', 'b_')} <= {double(inner**2)}, 0D, double('inf'))")
-    own_box = {f"a_{side}": F.col("whole")[side] for side in BOX_FIELDS}
-    bounded = pairs.withColumns({"_gap": F.lit(0.0), "_reach": reach, **own_box})
-    return _matches(bounded, [key], [0.0], [key], amounts).groupBy(key).agg(*_sums(amounts))
+    pairs = _candidates(left, right, outer)
+    pairs = pairs.withColumn(partner, F.expr(f"if(_reach > {_squared_limit(inner)}, {quoted(partner)}, -1L)"))
+    matches = _matches(pairs, [key], [inner, outer], [key, partner], amounts)
+    return matches.groupBy(key, F.when(F.col("band") == 1, F.col(partner)).alias(partner)).agg(*_sums(amounts))
 
 
 def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) -> DataFrame:

@@ -3,16 +3,20 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blockreach.kernels.touching import touches
 from blockreach.operators import counts
+from blockreach.operators.buffers import buffer
 from blockreach.operators.layers import point_layer
 from blockreach.operators.nearest import nearest
 from blockreach.operators.point_sums import sum_near_points
 from blockreach.operators.spatial_join import distance_join, pairs_within, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
+from tests.support.plane import Shape
 from tests.support.samples import (
     as_shape,
     eight_stops,
@@ -56,6 +60,47 @@ def test_left_join_pads_lone_rows_and_repeats_repeated_ones(spark):
     assert sorted(joined.collect()) == [(1, "001", 3, 800.0), (2, "002", 4, 400.0), (2, "002", 4, 400.0), *lone]
 
 
+def test_counts_on_buffers_follow_the_drawn_outline_and_not_the_distance(spark, strategy):
+    sites = [point(0, 0), polygon(box(0, 0, 0.5, 0.5)), line([[0, 0], [1, 1]]), point(9_000, 0)]
+    random = np.random.default_rng(5)
+    spots = random.uniform(797, 803, 300) * np.exp(1j * random.uniform(0, 2 * np.pi, 300))
+    xy = [(float(spot.real), float(spot.imag)) for spot in spots]
+    features = [
+        *[point(x, y) for x, y in xy[:200] + xy[:20]],
+        *[line([[2 * x, 2 * y], [x, y]]) for x, y in xy[200:250]],
+        *[polygon(box(x, y, 1, 1)) for x, y in xy[250:]],
+    ]
+    shapes, own = list(map(as_shape, features)), layer(spark, "a", sites)
+    drawn = buffer(own, 800).orderBy("a").select("geometry.parts").collect()
+    outlines = [Shape("polygon", list(map(np.array, row.parts))) for row in drawn]
+    on_outline = [sum(outline.distance(shape) == 0 for shape in shapes) for outline in outlines]
+    assert on_outline != [sum(as_shape(site).distance(shape) <= 800 for shape in shapes) for site in sites]
+
+    counted = counts.count_on_buffers(own, "a", {"found": layer(spark, "b", features)}, 800)
+    assert [row.found for row in counted.orderBy("a").collect()] == on_outline
+
+
+def test_a_drawn_polygon_touches_what_meets_enters_or_encloses_it():
+    def closed(ring):
+        return [*ring, ring[0]]
+
+    frame, around = [box(0, 0, 1_000, 1_000), box(400, 400, 200, 200)], closed(box(-30, -40, 1_100, 1_100))
+    cases = [
+        ([[[0, 500], [0, 500]]], False, True),
+        ([[[0, 1_500], [0, 1_500]]], False, False),
+        ([[[200, 200], [200, 200]]], False, True),
+        ([[[480, 500], [480, 500]]], False, False),
+        ([[[-50, 100], [1_050, 100], [1_050, 100]]], False, True),
+        ([around], True, True),
+        ([around], False, False),
+        ([closed(box(-500, -500, 2_000, 2_000)), around], True, False),
+    ]
+    chains, solid, expected = map(list, zip(*cases))
+    parts = pa.list_(pa.list_(pa.list_(pa.float64())))
+    found = touches(pa.array([frame] * len(cases), parts), pa.array(chains, parts), pa.array(solid))
+    assert found.to_pylist() == expected
+
+
 def test_touching_crossing_containing_and_holes(spark):
     frame = polygon(box(0, 0, 1_000, 1_000), box(400, 400, 200, 200))
     others = [
