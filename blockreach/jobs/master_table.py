@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from blockreach.operators.counts import WALK_M
-from blockreach.operators.master import conflicting_codes, refresh_scores
+from blockreach.operators.master import conflicting_codes, layer_counts, refresh_scores, scores_from_counts
 from blockreach.session import materialize, side_by_side
 from blockreach.sources.csv_table import read_master_csv, write_csv
 from blockreach.sources.editions import current_edition
@@ -34,10 +34,14 @@ def update_master_table(
     spark = blocks.sparkSession
     if not current_edition(spark, location):
         return write_csv(refresh_scores(blocks, layers, None, distance, at_least_one), location)
-    previous = materialize(read_master_csv(spark, location))
+    counts, previous = side_by_side(
+        spark,
+        lambda: layer_counts(blocks, layers, distance, at_least_one),
+        lambda: materialize(read_master_csv(spark, location)),
+    )
     table, conflicts = side_by_side(
         spark,
-        lambda: refresh_scores(blocks, layers, previous, distance, at_least_one),
+        lambda: scores_from_counts(blocks, counts, list(layers), previous),
         lambda: materialize(conflicting_codes(previous)),
     )
     write_table(conflicts, conflicts_location(location))

@@ -57,12 +57,18 @@ def code_counts(
     return count_by_code(code_as_text(blocks), BLOCK_ID, CODE, layers, distance, at_least_one)
 
 
+def layer_counts(
+    blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
+) -> DataFrame:
+    """``code_counts`` under the names of the master table's count columns."""
+    return code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one)
+
+
 def code_scores(
     blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, the count and score columns of each layer. Scores rank block rows, not codes."""
-    by_column = {f"{name}_count": layer for name, layer in layers.items()}
-    counts = materialize(code_counts(blocks, by_column, distance, at_least_one))
+    counts = materialize(layer_counts(blocks, layers, distance, at_least_one))
     scored = score_counts(counts, {f"{name}_count": f"{name}_score" for name in layers}, weight="block_rows")
     return scored.select(CODE, *map(quoted, metric_columns(layers)))
 
@@ -79,8 +85,14 @@ def refresh_scores(
     Every column of ``previous`` that is not recomputed is carried over from the code's first row, and the fresh
     counts and scores come last. Codes that are no longer among the blocks vanish.
     """
-    table = code_counts(blocks, {f"{name}_count": layer for name, layer in layers.items()}, distance, at_least_one)
-    fresh, carried = metric_columns(layers), []
+    return scores_from_counts(blocks, layer_counts(blocks, layers, distance, at_least_one), list(layers), previous)
+
+
+def scores_from_counts(
+    blocks: DataFrame, counts: DataFrame, layers: Sequence[str], previous: DataFrame | None = None
+) -> DataFrame:
+    """``refresh_scores`` for ``counts`` that ``layer_counts`` has already given."""
+    table, fresh, carried = counts, metric_columns(layers), []
     if previous is not None:
         replaced = {name.lower() for name in (LINE, CODE, *fresh)}
         carried = [name for name in previous.columns if name.lower() not in replaced]

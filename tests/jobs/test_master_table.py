@@ -46,7 +46,7 @@ def test_a_refresh_keeps_other_columns_survives_a_stop_and_can_be_repeated(spark
 
     with monkeypatch.context() as patched, pytest.raises(PySparkException):
         failing = spark.range(9, numPartitions=3).withColumn("id", F.expr("id DIV (8 - id)"))
-        patched.setattr(master_table, "refresh_scores", lambda *_: failing)
+        patched.setattr(master_table, "scores_from_counts", lambda *_: failing)
         update_master_table(blocks, stops, location)
     assert sorted(read_master_csv(spark, location).collect()) == before
 
