@@ -30,6 +30,8 @@ _SESSION_DEFAULTS = {
     ),
     # Jobs have many steps that recur: keep their generated code compiled, and build their plans faster.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SPLIT_BYTES = 128 << 20
