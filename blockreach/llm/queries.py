@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import logging
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.llm import (
     decontamination,
+    fill_in_middle,
+    filter_audit,
+    jaccard_join,
     language,
     mixing,
     near_duplicates,
@@ -31,6 +35,14 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
+# What fails each of the standard filters: too short, repetitive, shouting, markup, and copies.
+STANDARD_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_chars",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
 
 _LOG = logging.getLogger(__name__)
 
@@ -40,6 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """A query's result stated as plain DuckDB SQL, which makes no attempt to scale. The tests hold the query to it."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenizer_file(name: str) -> str:
     """Where a tokenizer's file lies on the machine that submits the job."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -122,6 +139,28 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By source, what each of the ``STANDARD_FILTERS`` removes at each step of all 120 orders. No source counts as ''."""
+    measured = filter_audit.measure_documents(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    failures = {name: F.expr(condition) for name, condition in STANDARD_FILTERS.items()}
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    audit = filter_audit.audit_filters(measured, failures, F.coalesce("source", F.lit("")), losses)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under exact links: sets of five-word shingles that share 80% of their union."""
+    return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of the text restored."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

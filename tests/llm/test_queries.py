@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,9 @@ from tests.llm.test_quality import BASE, plain_measures
 from tests.llm.test_repeated_spans import plain_removal
 from tests.llm.test_token_shards import encoded
 
+STATED_IN_SQL = (queries.shingle_components, queries.filter_interactions, queries.infill_examples)
 QUERIES = (
+    *STATED_IN_SQL,
     queries.near_duplicate_classes,
     queries.source_mix,
     queries.repeated_span_removal,
@@ -58,6 +61,16 @@ def token_digests(rows):
     return digests
 
 
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_equals_its_sql(query, result, sample_dir):
+    with duckdb.connect() as database:
+        for name in ("documents", "labels"):
+            database.from_arrow(pq.read_table(f"{sample_dir}/{name}.parquet")).create(name)
+        expected = database.sql(queries.plain_sql(query.__name__))
+        assert list(result(query)[0].asDict()) == expected.columns
+        assert ordered(result(query)) == ordered(expected.fetchall())
+
+
 def test_token_counts_lie_between_the_words_and_the_bytes(result, table):
     counts = dict(result(queries.unigram_token_counts))
     assert all(text.count(" ") < counts[doc_id] <= len(text.encode()) + 1 for doc_id, text, *_ in table("documents"))
