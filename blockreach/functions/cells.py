@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -37,6 +40,13 @@ def find_column(df: DataFrame, name: str) -> str | None:
     return next((column for column in df.columns if column.lower() == name.lower()), None)
 
 
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """The wanted column name, numbered from 2 if a taken one equals it in all but case."""
+    folded = {name.upper().lower() for name in taken}
+    names = itertools.chain([wanted], (f"{wanted}_{number}" for number in itertools.count(2)))
+    return next(name for name in names if name.upper().lower() not in folded)
+
+
 def figure(df: DataFrame, name: str, absent: float | None = None) -> Column:
     """A text or numeric column as doubles, with null for what is no number; ``absent`` if the table lacks it."""
     column = find_column(df, name)

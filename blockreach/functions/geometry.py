@@ -19,14 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockreach.functions.projection import mapped_area, project_parts_sql
+from blockreach.functions.projection import Crs, mapped_area, project_parts_sql
 from blockreach.functions.sqltext import double, let, struct, total
 
 PARTS_TYPE = "array<array<array<double>>>"
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
 
 
-def shape(kind: str, parts: str, srid: int | None) -> Column:
+def shape(kind: str, parts: str, srid: Crs | None) -> Column:
     """A geometry whose vertices are checked against the mapped area of ``srid``.
 
     Pass no ``srid`` for parts computed from a usable shape, which may reach beyond that area.
@@ -42,7 +42,7 @@ def shape(kind: str, parts: str, srid: int | None) -> Column:
     return F.expr(let(geometry, members=parts, xs=xs, ys=ys, box=box))
 
 
-def projected(geometry: str, source: int, target: int) -> Column:
+def projected(geometry: str, source: Crs, target: Crs) -> Column:
     """The geometry in another system. An empty shape stays empty; an unusable one loses its parts."""
     moved = project_parts_sql(f"{geometry}.parts", source, target)
     parts = f"if({geometry}.bbox IS NOT NULL OR size({geometry}.parts) = 0, {moved}, NULL)"

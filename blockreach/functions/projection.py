@@ -1,60 +1,29 @@
 """Coordinate systems, and the Transverse Mercator formulas that lead between them.
 
-Both directions use the Krüger series to fourth order (Karney, "Transverse Mercator with an accuracy
-of a few nanometers", J. Geodesy 85, 2011), which is good to well under 1 mm in the mapped area.
+A system is one of the EPSG codes listed here, or a ``CoordinateSystem`` that the caller describes. Both directions
+use the Krüger series to fourth order (Karney, "Transverse Mercator with an accuracy of a few nanometers",
+J. Geodesy 85, 2011), which is good to well under 1 mm in the mapped area.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
+from blockreach.functions.datums import GRS80, WGS84, Ellipsoid, Helmert, from_datum_sql, onto_datum_sql
 from blockreach.functions.sqltext import double, let, struct
 
 DEGREES = 4326
 METRES = 3116
+NATIONAL_DEGREES = 4686
 WEB_MERCATOR = 3857
-# By EPSG code: the name, datum and ellipsoid of each system of degrees. They need no shift from one to the other.
-GEOGRAPHIC_SYSTEMS = {
-    DEGREES: '"WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]]',
-    4686: (
-        '"MAGNA-SIRGAS",DATUM["Marco_Geocentrico_Nacional_de_Referencia",'
-        'SPHEROID["GRS 1980",6378137,298.257222101],TOWGS84[0,0,0,0,0,0,0]]'
-    ),
-}
-
-# The GRS80 ellipsoid.
-_SEMI_MAJOR_AXIS = 6378137.0
-_FLATTENING = 1 / 298.257222101
-
-_N = _FLATTENING / (2 - _FLATTENING)
-_ECCENTRICITY = math.sqrt(_FLATTENING * (2 - _FLATTENING))
-_RECTIFYING_RADIUS = _SEMI_MAJOR_AXIS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
-
-# Series coefficients: sphere to plane, plane to sphere, and conformal to geodetic latitude.
-_TO_PLANE = (
-    _N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16 + 41 * _N**4 / 180,
-    13 * _N**2 / 48 - 3 * _N**3 / 5 + 557 * _N**4 / 1440,
-    61 * _N**3 / 240 - 103 * _N**4 / 140,
-    49561 * _N**4 / 161280,
-)
-_TO_SPHERE = (
-    _N / 2 - 2 * _N**2 / 3 + 37 * _N**3 / 96 - _N**4 / 360,
-    _N**2 / 48 + _N**3 / 15 - 437 * _N**4 / 1440,
-    17 * _N**3 / 480 - 37 * _N**4 / 840,
-    4397 * _N**4 / 161280,
-)
-_TO_GEODETIC = (
-    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45,
-    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45,
-    56 * _N**3 / 15 - 136 * _N**4 / 35,
-    4279 * _N**4 / 630,
-)
+# They need no shift from one to the other.
+GEOGRAPHIC_SYSTEMS = (DEGREES, NATIONAL_DEGREES)
 
 
 @dataclass(frozen=True)
 class TransverseMercator:
-    """A projected system on GRS80, in metres, with no datum shift from WGS84."""
+    """A map grid in metres, with its origin in degrees."""
 
     latitude: float
     longitude: float
@@ -62,20 +31,21 @@ class TransverseMercator:
     false_easting: float = 1_000_000.0
     false_northing: float = 1_000_000.0
 
-    @property
-    def radius(self) -> float:
-        """Metres on the map per radian of the series."""
-        return self.scale * _RECTIFYING_RADIUS
 
-    @property
-    def equator_northing(self) -> float:
-        """The y coordinate of the equator."""
-        phi = math.radians(self.latitude)
-        isometric = math.asinh(math.tan(phi)) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * math.sin(phi))
-        xi = math.atan(math.sinh(isometric))
-        arc = xi + sum(c * math.sin(2 * j * xi) for j, c in enumerate(_TO_PLANE, 1))
-        return self.false_northing - self.radius * arc
+@dataclass(frozen=True)
+class CoordinateSystem:
+    """Positions on a datum: in a ``grid``, or else as longitude and latitude.
+
+    A datum on GRS80 or WGS84 needs no ``shift``. Any other cannot be converted without one, as guessing that there is
+    none would move shapes by hundreds of metres.
+    """
 
+    ellipsoid: Ellipsoid = GRS80
+    shift: Helmert | None = None
+    grid: TransverseMercator | None = None
+
+
+Crs = int | CoordinateSystem
 
 # By EPSG code: the five MAGNA-SIRGAS zones, the national grid and UTM zone 18N.
 PROJECTED_SYSTEMS = {
@@ -87,108 +57,126 @@ PROJECTED_SYSTEMS = {
     9377: TransverseMercator(4.0, -73.0, 0.9992, 5_000_000.0, 2_000_000.0),
     32618: TransverseMercator(0.0, -75.0, 0.9996, 500_000.0, 0.0),
 }
+KNOWN_CODES = sorted([WEB_MERCATOR, *GEOGRAPHIC_SYSTEMS, *PROJECTED_SYSTEMS])
 
 # The mapped area: west, south, east and north in degrees, and its reach around a false origin.
 _AREA_DEGREES = (-84.0, -6.0, -64.0, 16.0)
 _AREA_REACH_M = 1_500_000.0
 
+_XI_TERM = "sin({k} * z.xi) * cosh({k} * z.eta)"
+_ETA_TERM = "cos({k} * z.xi) * sinh({k} * z.eta)"
+
 
-def projected_system(srid: int) -> TransverseMercator:
-    """The parameters of a Transverse Mercator system, by EPSG code."""
-    if srid not in PROJECTED_SYSTEMS:
-        known = sorted([WEB_MERCATOR, *GEOGRAPHIC_SYSTEMS, *PROJECTED_SYSTEMS])
-        raise ValueError(f"EPSG:{srid} is not supported; use one of {known}")
-    return PROJECTED_SYSTEMS[srid]
+def described(crs: Crs) -> CoordinateSystem:
+    """The datum and grid of a system. Web Mercator is drawn from the degrees that this gives for it."""
+    if isinstance(crs, CoordinateSystem):
+        return crs
+    if crs not in KNOWN_CODES:
+        raise ValueError(f"EPSG:{crs} is not supported; use one of {KNOWN_CODES}, or describe it as a CoordinateSystem")
+    return CoordinateSystem(grid=PROJECTED_SYSTEMS.get(crs))
 
 
-def mapped_area(srid: int) -> tuple[float, float, float, float]:
+def mapped_area(crs: Crs) -> tuple[float, float, float, float]:
     """The box outside which a coordinate is a mistake, such as (0, 0) or swapped axes."""
-    if srid in GEOGRAPHIC_SYSTEMS:
-        return _AREA_DEGREES
-    if srid == WEB_MERCATOR:
+    if crs == WEB_MERCATOR:
         west, south, east, north = map(math.radians, _AREA_DEGREES)
         sides = west, math.asinh(math.tan(south)), east, math.asinh(math.tan(north))
-        return tuple(_SEMI_MAJOR_AXIS * side for side in sides)
-    system = projected_system(srid)
-    x, y = system.false_easting, system.false_northing
+        return tuple(GRS80.semi_major_axis * side for side in sides)
+    if (grid := described(crs).grid) is None:
+        return _AREA_DEGREES
+    x, y = grid.false_easting, grid.false_northing
     return x - _AREA_REACH_M, y - _AREA_REACH_M, x + _AREA_REACH_M, y + _AREA_REACH_M
 
 
-def well_known_text(srid: int) -> str:
-    """The system's definition in the form that map files carry."""
-    angles = 'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]'
-    authority = f'AUTHORITY["EPSG","{srid}"]'
-    if srid in GEOGRAPHIC_SYSTEMS:
-        return f"GEOGCS[{GEOGRAPHIC_SYSTEMS[srid]},{angles},{authority}]"
-    if srid == WEB_MERCATOR:
-        return (
-            f'PROJCS["WGS 84 / Pseudo-Mercator",{well_known_text(DEGREES)},'
-            f'PROJECTION["Popular_Visualisation_Pseudo_Mercator"],UNIT["metre",1],{authority}]'
-        )
-    system = projected_system(srid)
-    datum = 'DATUM["GRS_1980",SPHEROID["GRS 1980",6378137,298.257222101],TOWGS84[0,0,0,0,0,0,0]]'
-    names = ("latitude_of_origin", "central_meridian", "scale_factor", "false_easting", "false_northing")
-    parameters = ",".join(f'PARAMETER["{name}",{value!r}]' for name, value in zip(names, astuple(system)))
-    return (
-        f'PROJCS["EPSG:{srid}",GEOGCS["GRS 1980",{datum},{angles}],PROJECTION["Transverse_Mercator"],'
-        f'{parameters},UNIT["metre",1],{authority}]'
-    )
-
-
-def project_parts_sql(parts: str, source: int, target: int) -> str:
+def project_parts_sql(parts: str, source: Crs, target: Crs) -> str:
     """SQL that moves every vertex of ``parts`` to another system, leaving heights out."""
-    vertex = "vertex"
-    radius = double(_SEMI_MAJOR_AXIS)
+    origin, goal, radius = described(source), described(target), double(GRS80.semi_major_axis)
     if source == WEB_MERCATOR:
         vertex = f"array(degrees(vertex[0] / {radius}), degrees(atan(sinh(vertex[1] / {radius}))))"
-    elif source not in GEOGRAPHIC_SYSTEMS:
-        vertex = _inverse(vertex, projected_system(source))
+    elif origin.grid:
+        vertex = _Series(origin).inverse("vertex")
+    else:
+        vertex = "vertex" if goal.grid else "slice(vertex, 1, 2)"
+    if (origin.ellipsoid, origin.shift) != (goal.ellipsoid, goal.shift):
+        for system, shifted in ((origin, from_datum_sql), (goal, onto_datum_sql)):
+            if system.shift:
+                vertex = shifted(vertex, system.ellipsoid, system.shift)
+            elif system.ellipsoid not in (GRS80, WGS84):
+                raise ValueError(f"{system.ellipsoid} belongs to another datum, whose shift is not given")
     if target == WEB_MERCATOR:
         vertex = let(f"array({radius} * radians(place[0]), {radius} * asinh(tan(radians(place[1]))))", place=vertex)
-    elif target not in GEOGRAPHIC_SYSTEMS:
-        vertex = let(_forward("place", projected_system(target)), place=vertex)
-    elif source in GEOGRAPHIC_SYSTEMS:
-        vertex = "slice(vertex, 1, 2)"
+    elif goal.grid:
+        vertex = let(_Series(goal).forward("place"), place=vertex)
     return f"transform({parts}, part -> transform(part, vertex -> {vertex}))"
 
 
-def _series(coefficients: tuple[float, ...], term: str) -> str:
-    terms = (f"{double(c)} * {term.format(k=double(2 * j))}" for j, c in enumerate(coefficients, 1))
-    return f"({' + '.join(terms)})"
+class _Series:
+    """The formulas of one grid on one ellipsoid, as SQL."""
 
+    def __init__(self, system: CoordinateSystem) -> None:
+        ellipsoid, self._grid = system.ellipsoid, system.grid
+        n = ellipsoid.flattening / (2 - ellipsoid.flattening)
+        self._eccentricity = e = math.sqrt(ellipsoid.squared_eccentricity)
+        # Metres on the map per radian of the series.
+        self._radius = self._grid.scale * (ellipsoid.semi_major_axis / (1 + n) * (1 + n**2 / 4 + n**4 / 64))
 
-_XI_TERM = "sin({k} * z.xi) * cosh({k} * z.eta)"
-_ETA_TERM = "cos({k} * z.xi) * sinh({k} * z.eta)"
+        # Series coefficients: sphere to plane, plane to sphere, and conformal to geodetic latitude.
+        self._to_plane = (
+            n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180,
+            13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
+            61 * n**3 / 240 - 103 * n**4 / 140,
+            49561 * n**4 / 161280,
+        )
+        self._to_sphere = (
+            n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96 - n**4 / 360,
+            n**2 / 48 + n**3 / 15 - 437 * n**4 / 1440,
+            17 * n**3 / 480 - 37 * n**4 / 840,
+            4397 * n**4 / 161280,
+        )
+        self._to_geodetic = (
+            2 * n - 2 * n**2 / 3 - 2 * n**3 + 116 * n**4 / 45,
+            7 * n**2 / 3 - 8 * n**3 / 5 - 227 * n**4 / 45,
+            56 * n**3 / 15 - 136 * n**4 / 35,
+            4279 * n**4 / 630,
+        )
 
+        phi = math.radians(self._grid.latitude)
+        xi = math.atan(math.sinh(math.asinh(math.tan(phi)) - e * math.atanh(e * math.sin(phi))))
+        arc = xi + sum(c * math.sin(2 * j * xi) for j, c in enumerate(self._to_plane, 1))
+        self._equator_northing = self._grid.false_northing - self._radius * arc
+
+    def forward(self, vertex: str) -> str:
+        e, radius = double(self._eccentricity), double(self._radius)
+        sine = f"sin(radians({vertex}[1]))"
+        x = f"{double(self._grid.false_easting)} + {radius} * (z.eta + {_sum(self._to_plane, _ETA_TERM)})"
+        y = f"{double(self._equator_northing)} + {radius} * (z.xi + {_sum(self._to_plane, _XI_TERM)})"
+        return let(
+            f"array({x}, {y})",
+            sphere=struct(
+                tangent=f"sinh(atanh({sine}) - {e} * atanh({e} * {sine}))",
+                turn=f"radians({vertex}[0] - {double(self._grid.longitude)})",
+            ),
+            z=struct(
+                xi="atan2(sphere.tangent, cos(sphere.turn))",
+                eta="atanh(sin(sphere.turn) / sqrt(1 + sphere.tangent * sphere.tangent))",
+            ),
+        )
+
+    def inverse(self, vertex: str) -> str:
+        radius, back = double(self._radius), self._to_sphere
+        longitude = f"{double(self._grid.longitude)} + degrees(atan2(sinh(sphere.eta), cos(sphere.xi)))"
+        latitude = f"degrees(conformal + {_sum(self._to_geodetic, 'sin({k} * conformal)')})"
+        return let(
+            f"array({longitude}, {latitude})",
+            z=struct(
+                xi=f"({vertex}[1] - {double(self._equator_northing)}) / {radius}",
+                eta=f"({vertex}[0] - {double(self._grid.false_easting)}) / {radius}",
+            ),
+            sphere=struct(xi=f"z.xi - {_sum(back, _XI_TERM)}", eta=f"z.eta - {_sum(back, _ETA_TERM)}"),
+            conformal="asin(sin(sphere.xi) / cosh(sphere.eta))",
+        )
 
-def _forward(vertex: str, system: TransverseMercator) -> str:
-    e, radius = double(_ECCENTRICITY), double(system.radius)
-    sine = f"sin(radians({vertex}[1]))"
-    x = f"{double(system.false_easting)} + {radius} * (z.eta + {_series(_TO_PLANE, _ETA_TERM)})"
-    y = f"{double(system.equator_northing)} + {radius} * (z.xi + {_series(_TO_PLANE, _XI_TERM)})"
-    return let(
-        f"array({x}, {y})",
-        sphere=struct(
-            tangent=f"sinh(atanh({sine}) - {e} * atanh({e} * {sine}))",
-            turn=f"radians({vertex}[0] - {double(system.longitude)})",
-        ),
-        z=struct(
-            xi="atan2(sphere.tangent, cos(sphere.turn))",
-            eta="atanh(sin(sphere.turn) / sqrt(1 + sphere.tangent * sphere.tangent))",
-        ),
-    )
-
-
-def _inverse(vertex: str, system: TransverseMercator) -> str:
-    radius = double(system.radius)
-    longitude = f"{double(system.longitude)} + degrees(atan2(sinh(sphere.eta), cos(sphere.xi)))"
-    latitude = f"degrees(conformal + {_series(_TO_GEODETIC, 'sin({k} * conformal)')})"
-    return let(
-        f"array({longitude}, {latitude})",
-        z=struct(
-            xi=f"({vertex}[1] - {double(system.equator_northing)}) / {radius}",
-            eta=f"({vertex}[0] - {double(system.false_easting)}) / {radius}",
-        ),
-        sphere=struct(xi=f"z.xi - {_series(_TO_SPHERE, _XI_TERM)}", eta=f"z.eta - {_series(_TO_SPHERE, _ETA_TERM)}"),
-        conformal="asin(sin(sphere.xi) / cosh(sphere.eta))",
-    )
+
+def _sum(coefficients: tuple[float, ...], term: str) -> str:
+    terms = (f"{double(c)} * {term.format(k=double(2 * j))}" for j, c in enumerate(coefficients, 1))
+    return f"({' + '.join(terms)})"

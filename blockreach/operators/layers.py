@@ -9,38 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions import crs_text
 from blockreach.functions import geometry as geo
 from blockreach.functions.cells import find_column
-from blockreach.functions.projection import DEGREES, METRES
+from blockreach.functions.projection import DEGREES, METRES, CoordinateSystem, Crs
 from blockreach.functions.sqltext import quoted
 from blockreach.session import spread
 
 
-def with_geometry(df: DataFrame, geometry: Column, srid: int) -> DataFrame:
-    """Set the geometry column and declare its coordinate system."""
-    return df.withColumn("geometry", geometry).withMetadata("geometry", {"srid": srid})
+def with_geometry(df: DataFrame, geometry: Column, srid: Crs) -> DataFrame:
+    """Set the geometry column and declare its coordinate system, by EPSG code or by description."""
+    declared = {"srid": crs_text.srid_of(srid)}
+    if isinstance(srid, CoordinateSystem):
+        declared |= {"system": crs_text.to_json(srid), "wkt": crs_text.well_known_text(srid)}
+    return df.withColumn("geometry", geometry).withMetadata("geometry", declared)
 
 
-def point_layer(df: DataFrame, x: str = "lon", y: str = "lat", srid: int = DEGREES) -> DataFrame:
+def point_layer(df: DataFrame, x: str = "lon", y: str = "lat", srid: Crs = DEGREES) -> DataFrame:
     """A layer of the points in two coordinate columns, which stay."""
     vertex = f"array(double({quoted(x)}), double({quoted(y)}))"
     return with_geometry(df, geo.shape("'point'", f"array(array({vertex}))", srid), srid)
 
 
-def line_layer(df: DataFrame, paths: str, srid: int) -> DataFrame:
+def line_layer(df: DataFrame, paths: str, srid: Crs) -> DataFrame:
     """A layer of the lines in the ``paths`` column, which the geometry replaces."""
     return with_geometry(df, geo.shape("'line'", quoted(paths), srid), srid).drop(paths)
 
 
-def polygon_layer(df: DataFrame, rings: str, srid: int) -> DataFrame:
+def polygon_layer(df: DataFrame, rings: str, srid: Crs) -> DataFrame:
     """A layer of the polygons in the ``rings`` column, which the geometry replaces."""
     return with_geometry(df, geo.shape("'polygon'", quoted(rings), srid), srid).drop(rings)
 
 
-def crs_of(layer: DataFrame) -> int:
-    """The layer's EPSG code. Raises ``ValueError`` if it has none."""
+def crs_of(layer: DataFrame) -> Crs:
+    """The layer's EPSG code or the description of its system. Raises ``ValueError`` if it has neither."""
     require_columns(layer, "geometry")
-    srid = layer.schema["geometry"].metadata.get("srid")
+    declared = layer.schema["geometry"].metadata
+    if "system" in declared:
+        return crs_text.from_json(declared["system"])
+    srid = declared.get("srid")
     if srid is None or srid <= 0:
         raise ValueError("the layer has no CRS; declare one with with_geometry()")
     return srid
@@ -58,7 +65,7 @@ def attribute_columns(layer: DataFrame) -> list[str]:
     return [name for name in layer.columns if name != "geometry"]
 
 
-def reproject(layer: DataFrame, srid: int = METRES) -> DataFrame:
+def reproject(layer: DataFrame, srid: Crs = METRES) -> DataFrame:
     """Bring a layer to another coordinate system; no change if it is there already."""
     source = crs_of(layer)
     return layer if source == srid else with_geometry(layer, geo.projected("geometry", source, srid), srid)
@@ -98,14 +105,6 @@ def centres(layer: DataFrame) -> DataFrame:
     return point_layer(placed, "x", "y", METRES)
 
 
-def line_runs(lines: DataFrame, edges: int = 10) -> DataFrame:
-    """One row for each run of so many edges along the paths of the usable lines."""
-    paths = usable(lines).withColumn("_path", F.explode("geometry.parts")).drop("geometry")
-    runs = paths.withColumn("_first", F.expr(f"explode(sequence(1, greatest(size(_path) - 1, 1), {edges}))"))
-    run = geo.shape("'line'", f"array(slice(_path, _first, {edges + 1}))", None)
-    return with_geometry(runs, run, crs_of(lines)).drop("_path", "_first")
-
-
 def stack_layers(layers: list[DataFrame]) -> DataFrame:
     """The rows of several layers with the same columns; in metres unless they share a system."""
     systems = {crs_of(layer) for layer in layers}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockreach.functions.crs_text import srid_of
 from blockreach.operators.layers import crs_of
 from blockreach.session import spread
 from blockreach.sources.editions import new_edition, require_edition
@@ -27,9 +28,9 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 def write_layer(layer: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a layer's attributes, geometry and CRS, and return what was stored.
 
-    Spark keeps the CRS in the schema. Other tools find it in the ``srid`` column.
+    Spark keeps the CRS in the schema. Other tools find its code in the ``srid`` column.
     """
-    return write_table(layer.withColumn("srid", F.lit(crs_of(layer))), location, partition_by)
+    return write_table(layer.withColumn("srid", F.lit(srid_of(crs_of(layer)))), location, partition_by)
 
 
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
