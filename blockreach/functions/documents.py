@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -14,20 +14,29 @@ _WRITE_OPTIONS = {
 # The JSON values that each column type accepts. Text accepts every value.
 _ACCEPTED = {"bigint": ["bigint"], "double": ["bigint", "double"], "boolean": ["boolean"]}
 
+# A variant forgets how a number of 19 digits or more was written. So a member with such a value is parsed as an
+# object that has the number's text under this key.
+_DIGITS_KEY = "blockreach:number"
+_LONG_VALUE = r"\s*+-?[1-9]\d{18}"
+_UP_TO_LONG_VALUE = rf'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!{_LONG_VALUE}))*+:\s*+'
+_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
 
 def to_document(*fields: Column | str) -> Column:
     """A JSON object of the fields, null ones included."""
-    return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
+    return F.to_json(F.struct(*fields), WRITE_OPTIONS)
 
 
 def parse_document(spark: SparkSession, text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one well-formed JSON value.
+    """The text as a variant, or null unless it is exactly one well-formed JSON value. Read it with ``typed``.
 
     Spark stops reading after the first value, so the text is parsed as the head of a two-element array;
     anything that trails it then shows. An object may repeat a key, and the last value holds. Spark has only a
     session setting for that, which this turns on.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.regexp_replace(text, rf"\G({_UP_TO_LONG_VALUE})({_NUMBER})", f'$1{{"{_DIGITS_KEY}":"$2"}}')
+    text = F.when(text.rlike(f":{_LONG_VALUE}"), wrapped).otherwise(text)
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
     return F.transform(F.array(values), lambda pair: F.when(F.array_size(pair) == 2, pair[0]))[0]
 
@@ -37,25 +46,48 @@ def members(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def json_type(value: Column) -> Column:
-    """``bigint``, ``double``, ``boolean`` or, for all else, ``string``. Null for a null or absent value."""
-    initials = F.substring(F.schema_of_variant(value), 1, 3)
-    # Spark holds an integer beyond 64 bits as a decimal, as it does a number like 1.0.
-    is_long_integer = F.schema_of_variant(value).endswith(",0)") & F.try_variant_get(value, "$", "bigint").isNull()
+def json_text(value: Column) -> Column:
+    """A parsed object or array, or its ``members``, as JSON again."""
+    return F.regexp_replace(F.to_json(value), rf'\{{"{_DIGITS_KEY}":"({_NUMBER})"\}}', "$1")
+
+
+def json_type(value: Column, any_length: bool = True) -> Column:
+    """``bigint``, ``double``, ``boolean`` or, for all else, ``string``. Null for a null or absent value.
+
+    A ``bigint`` is written without fraction or exponent. Unless it may have ``any_length``, it also fits in 64 bits.
+    """
+    initials, digits = _initials(value), _long_number(value)
+    is_whole = digits.rlike(r"\A-?\d+\z") if any_length else digits.try_cast("bigint").isNotNull()
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit(None))
-        .when((initials == "BIG") | (initials == "DEC") & is_long_integer, "bigint")
-        .when(initials.isin("DEC", "DOU"), "double")
+        .when((initials == "BIG") | is_whole, "bigint")
+        .when(initials.isin("DEC", "DOU") | digits.isNotNull(), "double")
         .when(initials == "BOO", "boolean")
         .otherwise("string")
     )
 
 
 def typed(value: Column, column_type: str) -> Column:
-    """A JSON value as a ``string``, ``bigint``, ``double`` or ``boolean``; null if it is of another kind."""
+    """A JSON value as a ``bigint``, ``double`` or ``boolean``, and null if it is of another kind; or as a ``string``.
+
+    Text stays as it is in a string, and any other value becomes its JSON text.
+    """
     converted = F.try_variant_get(value, "$", column_type)
     if column_type == "string":
-        return converted
+        # Spark would write 3.0 as 3, which is another kind of value.
+        fraction = F.regexp_replace(F.to_json(value), r"\A-?\d+\z", "$0.0")
+        is_nested = _initials(value).isin("OBJ", "ARR")
+        return F.when(_initials(value) == "DEC", fraction).when(is_nested, json_text(value)).otherwise(converted)
     if column_type not in _ACCEPTED:
         raise ValueError(f"a JSON value can be read as string, {', '.join(_ACCEPTED)}, not as {column_type}")
+    converted = F.coalesce(converted, _long_number(value).try_cast(column_type))
     return F.when(json_type(value).isin(_ACCEPTED[column_type]), converted)
+
+
+def _initials(value: Column) -> Column:
+    """The first letters of the name of the value's Spark type."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def _long_number(value: Column) -> Column:
+    return F.try_variant_get(value, f"$['{_DIGITS_KEY}']", "string")

@@ -34,6 +34,11 @@ def of_downloads(pages: DataFrame, downloads: DataFrame, *layers: str) -> DataFr
     return lookup(pages, wanted, ["download_id"], ["page_id"], "inner", rows_per_piece=200)
 
 
+def transport_fault() -> Column:
+    """What its status alone shows to be wrong with a reply, else null."""
+    return F.when(F.isnull("http_status"), "no_reply").when(F.col("http_status") != 200, "http_error")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``page_body`` by its ``features``, or by the ``fault`` that makes the reply useless.
 
@@ -42,12 +47,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     body = documents.parse_document(pages.sparkSession, F.when(F.col("http_status") == 200, F.col("page_body")))
     parsed = pages.withColumn("page_body", evaluated(body))
     parsed = parsed.withColumn("features", evaluated(F.try_variant_get("page_body", "$.features", "array<variant>")))
-    fault = (
-        F.when(F.isnull("http_status"), "no_reply")
-        .when(F.col("http_status") != 200, "http_error")
-        .when(F.isnull("page_body"), "malformed_body")
-        .when(F.isnull("features"), "no_features")
-    )
+    fault = transport_fault().when(F.isnull("page_body"), "malformed_body").when(F.isnull("features"), "no_features")
     return parsed.withColumn("fault", fault).drop("page_body")
 
 
@@ -109,12 +109,15 @@ def attribute_cells(fields: Mapping[str, str]) -> dict[str, Column]:
     return {name: attribute(name, column_type) for name, column_type in fields.items()}
 
 
-def attribute_types(features: DataFrame) -> DataFrame:
-    """Per layer and ``attribute_name``: the narrowest ``value_type`` for its values, ``filled`` and ``missing``."""
+def attribute_types(features: DataFrame, any_length: bool = True) -> DataFrame:
+    """Per layer and ``attribute_name``: the narrowest ``value_type`` for its values, ``filled`` and ``missing``.
+
+    Unless integers may have ``any_length``, those beyond 64 bits count as doubles.
+    """
     # Every feature also gives one row without a name, which counts the features in the same pass.
     nameless = "array(struct(string(NULL) AS key, cast(NULL AS variant) AS value))"
     values = features.selectExpr("layer", f"inline(concat({nameless}, coalesce(map_entries(attributes), array())))")
-    kinds = values.groupBy("layer", "key", documents.json_type(F.col("value")).alias("kind")).count()
+    kinds = values.groupBy("layer", "key", documents.json_type(F.col("value"), any_length).alias("kind")).count()
     names = kinds.groupBy("layer", F.col("key").alias("attribute_name")).agg(
         F.sort_array(F.collect_list("kind")).alias("kinds"),
         F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
