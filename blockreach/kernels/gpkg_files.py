@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
 import json
-import posixpath
 import sqlite3
 import struct
-import urllib.parse
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 
-from blockreach.kernels import arrays, storage, wkb
+from blockreach.kernels import arrays, sqlite_files, storage, wkb
 
 # The file identifiers and the three tables that the GeoPackage standard, version 1.3, requires.
 _REQUIRED_TABLES = """
@@ -39,77 +34,67 @@ INSERT INTO gpkg_spatial_ref_sys VALUES
   ('Undefined Cartesian SRS', -1, 'NONE', -1, 'undefined', NULL),
   ('Undefined geographic SRS', 0, 'NONE', 0, 'undefined', NULL);
 """
-_ADD_SYSTEM = "INSERT INTO gpkg_spatial_ref_sys VALUES ('EPSG:' || :srid, :srid, 'EPSG', :srid, :definition, NULL)"
+# The standard's schema extension, which describes columns beyond their type.
+_SCHEMA_TABLES = """
+CREATE TABLE gpkg_extensions (
+  table_name TEXT, column_name TEXT, extension_name TEXT NOT NULL, definition TEXT NOT NULL, scope TEXT NOT NULL,
+  UNIQUE (table_name, column_name, extension_name));
+CREATE TABLE gpkg_data_columns (
+  table_name TEXT NOT NULL, column_name TEXT NOT NULL, name TEXT, title TEXT, description TEXT, mime_type TEXT,
+  constraint_name TEXT, PRIMARY KEY (table_name, column_name), UNIQUE (table_name, name));
+INSERT INTO gpkg_extensions VALUES
+  ('gpkg_data_columns', NULL, 'gpkg_schema', 'http://www.geopackage.org/spec/#extension_schema', 'read-write');
+"""
+_ADD_SYSTEM = """
+INSERT INTO gpkg_spatial_ref_sys
+VALUES (:organization || ':' || :code, :code, :organization, :code, :definition, :description)
+"""
 _ADD_CONTENTS = """
 INSERT INTO gpkg_contents (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)
 VALUES (:name, 'features', :name, :xmin, :ymin, :xmax, :ymax, :srid)
 """
-_ADD_GEOMETRY_COLUMN = "INSERT INTO gpkg_geometry_columns VALUES (:name, 'geom', :type, :srid, 0, 0)"
-_FIND_LAYER = "SELECT column_name, srs_id FROM gpkg_geometry_columns WHERE table_name = ?"
+_ADD_GEOMETRY_COLUMN = "INSERT INTO gpkg_geometry_columns VALUES (:name, :geometry, :type, :srid, 0, 0)"
+_ADD_NOTE = "INSERT INTO gpkg_data_columns (table_name, column_name, description) VALUES (?, ?, ?)"
 
 _GEOMETRY_TYPES = {frozenset(["polygon"]): "MULTIPOLYGON", frozenset(["line"]): "MULTILINESTRING"}
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 4_000
 
 
 class Layout(NamedTuple):
-    """A layer's name, the SQLite types of its attributes, its EPSG code and the definitions of such codes."""
-
-    name: str
-    columns: dict[str, str]
-    srid: int
-    systems: dict[int, str]
+    """What the files of a layer have in common.
 
-
-def write_file(rows: pa.Table, path: str, layout: Layout) -> None:
-    """Write rows as one layer. A task may run twice: both write the same rows, and neither shows half a file."""
-    system, target = storage.locate(path)
-    unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-    system.create_dir(posixpath.dirname(target))
-    with system.open_output_stream(unfinished) as sink:
-        sink.write(_file_content(rows, layout))
-    system.move(unfinished, target)
-
-
-def describe(paths: pa.Array, layer: str, rows: int) -> pa.Array:
-    """For each file, JSON with the layer's ``srid``, ``columns`` and ``geometry_column``, or null if it has none.
-
-    ``first_rows`` lists the row id at which each stretch of so many ``rows`` begins.
+    ``columns`` gives the attributes' SQLite types and ``notes`` some of their descriptions. ``key`` and ``geometry``
+    name the id and shape columns. ``systems`` are coordinate systems, the layer's own first, each with its
+    ``organization``, ``code``, ``definition`` and ``description``.
     """
-    return pa.array([_describe(path, layer, rows) for path in paths.to_pylist()], pa.string())
 
+    name: str
+    key: str | None
+    geometry: str
+    columns: dict[str, str]
+    notes: dict[str, str]
+    systems: list[dict]
 
-def read_stretches(
-    batches: Iterator[pa.RecordBatch], layer: str, schema: pa.Schema, rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Read up to ``rows`` rows from each ``path`` and ``first_row``. The last field takes the geometry blob.
 
-    A file is opened once for all its stretches that follow each other.
-    """
-    stretches = (stretch for batch in batches for stretch in batch.to_pylist())
-    for (path, geometry), own in itertools.groupby(stretches, lambda row: (row["path"], row["geometry_column"])):
-        names = ", ".join(map(_quoted, [*schema.names[:-1], geometry]))
-        query = f"SELECT {names} FROM {_quoted(layer)} WHERE rowid >= ? ORDER BY rowid LIMIT ?"
-        with closing(_open(path)) as file:
-            records = itertools.chain.from_iterable(file.execute(query, (row["first_row"], rows)) for row in own)
-            while some := list(itertools.islice(records, _ROWS_PER_BATCH)):
-                columns = [pa.array(cells).cast(kind, safe=False) for cells, kind in zip(zip(*some), schema.types)]
-                yield pa.record_batch(columns, schema=schema)
-
-
-def _file_content(rows: pa.Table, layout: Layout) -> bytes:
+def file_content(rows: pa.Table, layout: Layout) -> bytes:
+    """A file with one layer, from rows with its attributes and a ``geometry`` whose rings are closed."""
     (kinds, parts, boxes), table = rows["geometry"].combine_chunks().flatten(), _quoted(layout.name)
     sides = {field.name: values for field, values in zip(boxes.type, boxes.flatten())}
     facts = {side: pc.min_max(values)[side[1:]].as_py() for side, values in sides.items()}
-    facts |= {"name": layout.name, "srid": layout.srid}
+    facts |= {"name": layout.name, "geometry": layout.geometry, "srid": layout.systems[0]["code"]}
     facts["type"] = _GEOMETRY_TYPES.get(frozenset(kinds.drop_null().unique().to_pylist()), "GEOMETRY")
-    definition = ", ".join(f"{_quoted(name)} {kind}" for name, kind in layout.columns.items())
+    types = layout.columns | {layout.key: "INTEGER PRIMARY KEY NOT NULL", layout.geometry: facts["type"]}
+    definition = ", ".join(f"{_quoted(name)} {kind}" for name, kind in types.items())
     cells = [rows[name].to_pylist() for name in layout.columns]
-    blobs = arrays.joined(_headers(sides, layout.srid), wkb.encode(kinds, parts))
+    blobs = arrays.joined(_headers(sides, facts["srid"]), wkb.encode(kinds, parts))
     records = zip(*cells, pc.if_else(kinds.is_valid(), blobs, None).to_pylist())
 
     with closing(sqlite3.connect(":memory:")) as file:
-        file.executescript(f"{_REQUIRED_TABLES} CREATE TABLE {table} ({definition}, geom {facts['type']});")
-        file.executemany(_ADD_SYSTEM, [{"srid": srid, "definition": text} for srid, text in layout.systems.items()])
+        file.executescript(f"{_REQUIRED_TABLES} CREATE TABLE {table} ({definition});")
+        if layout.notes:
+            file.executescript(_SCHEMA_TABLES)
+            file.executemany(_ADD_NOTE, [(layout.name, *note) for note in layout.notes.items()])
+        file.executemany(_ADD_SYSTEM, layout.systems)
         file.execute(_ADD_CONTENTS, facts)
         file.execute(_ADD_GEOMETRY_COLUMN, facts)
         file.executemany(f"INSERT INTO {table} VALUES ({'?, ' * len(cells)}?)", records)
@@ -117,22 +102,80 @@ def _file_content(rows: pa.Table, layout: Layout) -> bytes:
         return file.serialize()
 
 
-def _describe(path: str, layer: str, rows: int) -> str | None:
-    with closing(_open(path)) as file:
-        for geometry, srid in file.execute(_FIND_LAYER, (layer,)).fetchall():
-            columns = file.execute("SELECT name, type FROM pragma_table_info(?) WHERE name != ?", (layer, geometry))
-            facts = {"geometry_column": geometry, "srid": srid, "columns": columns.fetchall()}
-            return json.dumps({**facts, "first_rows": list(_first_rows(file, _quoted(layer), rows))})
+def layout_of(file: sqlite3.Connection, layer: str) -> Layout | None:
+    """The layout of a layer in an open file, or None if it has no such layer."""
+    tables = {name for (name,) in file.execute("SELECT name FROM sqlite_master")}
+
+    def ask(columns: str, table: str, key: str, value: object) -> list[tuple]:
+        query = f"SELECT {columns} FROM {table} WHERE {key} = ?"
+        return file.execute(query, (value,)).fetchall() if table in tables else []
+
+    for geometry, srid in ask("column_name, srs_id", "gpkg_geometry_columns", "table_name", layer):
+        listed = "SELECT name, upper(type), pk FROM pragma_table_info(?) WHERE name != ? COLLATE NOCASE"
+        columns = file.execute(listed, (layer, geometry)).fetchall()
+        keys = [(name, kind) for name, kind, is_key in columns if is_key]
+        key = keys[0][0] if [kind for _, kind in keys] == ["INTEGER"] else None
+        notes = dict(ask("column_name, coalesce(description, '')", "gpkg_data_columns", "table_name", layer))
+        defined = "upper(organization), organization_coordsys_id, definition, description"
+        (system,) = ask(defined, "gpkg_spatial_ref_sys", "srs_id", srid) or [("EPSG", srid, None, None)]
+        system = dict(zip(("organization", "code", "definition", "description"), system))
+        return Layout(layer, key, geometry, {name: kind for name, kind, _ in columns}, notes, [system])
     return None
 
 
-def _first_rows(file: sqlite3.Connection, table: str, rows: int) -> Iterator[int]:
-    """Each step starts at the row id that the last one found, so the table is walked once."""
-    query = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
-    found = file.execute(query, (-(2**63), 0)).fetchone()
-    while found:
-        yield found[0]
-        found = file.execute(query, (found[0], rows)).fetchone()
+def describe(paths: pa.Array, layer: str) -> pa.Array:
+    """For each file that has the layer, its ``layout`` as JSON, and the ``essence`` of it on which files must agree."""
+    found = []
+    for path in paths.to_pylist():
+        with sqlite_files.connect(*storage.locate(path)) as file:
+            layout = layout_of(file, layer)
+        found.append(layout and (json.dumps(layout), _essence(layout)))
+    return pa.array(found, pa.struct({"layout": pa.string(), "essence": pa.string()}))
+
+
+def read_rows(
+    file: sqlite3.Connection, layout: Layout, schema: pa.Schema, share: tuple[int, int], where: str, values: Sequence
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the nth of so many equal ranges of row ids that meet a condition with placeholders for ``values``.
+
+    The condition calls the fields ``c0``, ``c1`` and so on. A binary field that is no attribute takes the geometry.
+    """
+    table, row_id = f"{_quoted(layout.name)} AS layer", _quoted(layout.key) if layout.key else "_rowid_"
+    cells = ", ".join(f"{_cell_sql(field, layout)} AS c{n}" for n, field in enumerate(schema))
+    rows, (number, shares) = f"SELECT {cells} FROM {table}", share
+    if shares > 1:
+        low, high = (file.execute(f"SELECT {end}({row_id}) FROM {table}").fetchone()[0] or 0 for end in ("min", "max"))
+        first, stop = (low + (high + 1 - low) * n // shares for n in (number, number + 1))
+        rows += f" WHERE {row_id} BETWEEN {first} AND {stop - 1}" if stop > first else " WHERE 0"
+    # Text goes to Arrow as it is stored, without being decoded on the way.
+    file.text_factory = bytes
+    matching = file.execute(f"SELECT * FROM ({rows}) WHERE {where}", values)
+    while some := matching.fetchmany(_ROWS_PER_BATCH):
+        columns = [pa.array(cells).cast(kind, safe=False) for cells, kind in zip(zip(*some), schema.types)]
+        yield pa.record_batch(columns, schema=schema)
+
+
+def _cell_sql(field: pa.Field, layout: Layout) -> str:
+    """A cell as the type of its field. SQLite lets any cell hold anything, so filters must see the same conversion."""
+    is_geometry = pa.types.is_binary(field.type) and field.name not in layout.columns
+    cell = f"layer.{_quoted(layout.geometry if is_geometry else field.name)}"
+    if field.name == layout.key:
+        return cell
+    if pa.types.is_string(field.type):
+        return f"CAST({cell} AS TEXT) COLLATE BINARY"
+    if pa.types.is_binary(field.type):
+        return f"CAST({cell} AS BLOB)"
+    if pa.types.is_integer(field.type):
+        largest = 2 ** (field.type.bit_width - 1) - 1
+        return f"CASE WHEN {cell} BETWEEN {-largest} - 1 AND {largest} THEN CAST({cell} AS INTEGER) END"
+    number = f"{cell} != 0" if pa.types.is_boolean(field.type) else f"CAST({cell} AS REAL)"
+    return f"CASE WHEN typeof({cell}) IN ('integer', 'real') THEN {number} END"
+
+
+def _essence(layout: Layout) -> str:
+    """Tools word the definition of one EPSG code differently."""
+    system = layout.systems[0]
+    return json.dumps([layout.columns, system["code"] if system["organization"] == "EPSG" else system])
 
 
 def _quoted(name: str) -> str:
@@ -144,14 +187,3 @@ def _headers(sides: dict[str, pa.Array], srid: int) -> pa.Array:
     corners = [sides[side].to_numpy(zero_copy_only=False) for side in ("xmin", "xmax", "ymin", "ymax")]
     envelopes = arrays.binary(np.column_stack(corners).astype("<f8"), np.full(len(corners[0]), 32))
     return arrays.joined(struct.pack("<2sBBi", b"GP", 0, 0b011, srid), envelopes)
-
-
-def _open(path: str) -> sqlite3.Connection:
-    """Open a mounted file in place. SQLite cannot read from other storage, so such a file is loaded into memory."""
-    system, name = storage.locate(path)
-    if isinstance(system, fs.LocalFileSystem):
-        return sqlite3.connect(f"file:{urllib.parse.quote(name)}?immutable=1", uri=True)
-    file = sqlite3.connect(":memory:")
-    with system.open_input_stream(name) as source:
-        file.deserialize(source.read())
-    return file

@@ -9,23 +9,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from blockreach.kernels import arrays
+from blockreach.kernels import arrays, nesting
 
 # By type code. A multi form adds 3; heights, measures or both add 1000, 2000 or 3000.
 _POINT, _LINE, _POLYGON = 1, 2, 3
 _KINDS = {_POINT: "point", _LINE: "line", _POLYGON: "polygon"}
 _NUMBERS_PER_VERTEX = {0: 2, 1: 3, 2: 3, 3: 4}
-_PROBES_PER_RING = 32
 
 
 def decode(blobs: pa.Array) -> pa.Array:
-    """Each blob's ``kind``, number of ``members`` and ``parts``; null if it is cut off or of another type."""
+    """Each blob's ``kind``, number of ``members`` and ``parts``; null if it is cut off or of another type.
+
+    ``member_starts`` lists the places among the parts at which a member begins.
+    """
     shapes = [_decode(blob) for blob in blobs.to_numpy(zero_copy_only=False)]
     parts = [part for _, _, own in shapes for part in own]
     sizes = (np.array(list(map(len, lists)), np.int64) for lists in (parts, [own for _, _, own in shapes]))
     fields = {
         "kind": pa.array([kind for kind, _, _ in shapes], pa.string()),
-        "members": pa.array([members for _, members, _ in shapes], pa.int32()),
+        "members": pa.array([len(starts) for _, starts, _ in shapes], pa.int32()),
+        "member_starts": pa.array([starts for _, starts, _ in shapes], pa.list_(pa.int32())),
         "parts": arrays.write_parts(arrays.Parts(*np.concatenate([np.zeros((0, 2)), *parts]).T, *sizes)),
     }
     return pa.StructArray.from_arrays(fields.values(), fields, mask=fields["kind"].is_null())
@@ -42,7 +45,7 @@ def encode(kinds: pa.Array, shapes: pa.Array) -> pa.Array:
     outline, first_part, ends = np.arange(len(owner)), arrays.starts(shape_sizes), np.cumsum(part_sizes)
     for shape in np.flatnonzero((code == _POLYGON) & (shape_sizes > 1)):
         own = first_part[shape] + np.arange(shape_sizes[shape])
-        outline[own] = own[_outlines([vertices[ends[part] - part_sizes[part] : ends[part]] for part in own])]
+        outline[own] = own[nesting.shells_around([vertices[ends[n] - part_sizes[n] : ends[n]] for n in own])]
 
     parts = arrays.joined(_counts(part_sizes, code[owner] != _POINT), arrays.binary(vertices, 16 * part_sizes))
     leads, member_sizes = np.unique(outline, return_counts=True)
@@ -54,21 +57,22 @@ def encode(kinds: pa.Array, shapes: pa.Array) -> pa.Array:
     return arrays.joined(opening, _counts(members, is_multi), arrays.chained(bodies, members))
 
 
-def _decode(blob: bytes | None) -> tuple[str | None, int, list[np.ndarray]]:
+def _decode(blob: bytes | None) -> tuple[str | None, list[int], list[np.ndarray]]:
     stream = io.BytesIO(blob or b"")
     try:
         order, code, width = _read_header(stream)
         if code in _KINDS:
-            return _KINDS[code], 1, _read_parts(stream, order, code, width)
-        kind, members, parts = _KINDS[code - 3], _read_count(stream, order), []
-        for _ in range(members):
+            return _KINDS[code], [0], _read_parts(stream, order, code, width)
+        kind, starts, parts = _KINDS[code - 3], [], []
+        for _ in range(_read_count(stream, order)):
             order, member_code, width = _read_header(stream)
             if member_code != code - 3:
-                return None, 0, []
+                return None, [], []
+            starts.append(len(parts))
             parts += _read_parts(stream, order, member_code, width)
-        return kind, members, parts
+        return kind, starts, parts
     except (struct.error, KeyError, ValueError):
-        return None, 0, []
+        return None, [], []
 
 
 def _read_count(stream: io.BytesIO, order: str) -> int:
@@ -95,29 +99,3 @@ def _headers(codes: np.ndarray) -> pa.Array:
 
 def _counts(numbers: np.ndarray, written: np.ndarray) -> pa.Array:
     return arrays.binary(numbers[written].astype("<u4"), 4 * written)
-
-
-def _outlines(rings: list[np.ndarray]) -> np.ndarray:
-    """For a hole, the outline directly around it; for an outline, which may be an island in a hole, itself."""
-    local = [ring - ring[0] for ring in rings]
-    areas = [abs(ring[:-1, 0] @ ring[1:, 1] - ring[1:, 0] @ ring[:-1, 1]) for ring in local]
-    outline, larger = np.arange(len(rings)), []
-    for ring in np.argsort(np.negative(areas), kind="stable"):
-        around = next((other for other in reversed(larger) if _encloses(rings[other], rings[ring])), None)
-        if around is not None and outline[around] == around:
-            outline[ring] = around
-        larger.append(ring)
-    return outline
-
-
-def _encloses(outer: np.ndarray, inner: np.ndarray) -> bool:
-    """Rings may touch, so this is a vote among those points of the inner ring that are not on the outer one."""
-    if (inner.min(axis=0) > outer.max(axis=0)).any() or (inner.max(axis=0) < outer.min(axis=0)).any():
-        return False
-    stride = len(inner) // _PROBES_PER_RING + 1
-    probes = np.vstack([inner[::stride], ((inner[:-1] + inner[1:]) / 2)[::stride]])
-    (ax, ay), (bx, by) = ((ends[:, None] - probes).T for ends in (outer[:-1], outer[1:]))
-    turn = ax * by - ay * bx
-    touches = ((np.abs(turn) <= 1e-9 * ((bx - ax) ** 2 + (by - ay) ** 2)) & (ax * bx + ay * by <= 0)).any(axis=1)
-    inside = (((ay > 0) != (by > 0)) & ((turn > 0) == (by > 0))).sum(axis=1) % 2
-    return 2 * inside[~touches].sum() >= (~touches).sum()

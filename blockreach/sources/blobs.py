@@ -14,7 +14,7 @@ from blockreach.functions.projection import DEGREES, METRES
 from blockreach.kernels import wkb
 from blockreach.operators.layers import with_geometry
 
-_DECODED = f"struct<kind: string, members: int, parts: {geo.PARTS_TYPE}>"
+_DECODED = f"struct<kind: string, members: int, member_starts: array<int>, parts: {geo.PARTS_TYPE}>"
 
 
 def srid_of(blob: str) -> Column:
@@ -31,7 +31,7 @@ def is_empty(blob: str) -> Column:
 
 
 def decoded(blob: str) -> Column:
-    """A struct of the geometry's ``kind``, number of ``members`` and ``parts``; null for a null or corrupt blob."""
+    """The geometry as the struct that ``wkb.decode`` describes; null for a null or corrupt blob."""
     envelope_bytes = f"get(array(0, 32, 48, 48, 64), shiftright({_flags_sql(blob)}, 1) & 7)"
     body = F.when(srid_of(blob).isNotNull(), F.expr(f"substring({blob}, 9 + {envelope_bytes})"))
     return on_batches(wkb.decode, _DECODED, body)

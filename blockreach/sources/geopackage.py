@@ -1,31 +1,38 @@
-"""Layers as folders of GeoPackage files, which many tasks write and read at once."""
+"""Layers as folders of GeoPackage files, which many tasks write and read at once.
+
+One location may hold several named layers. Writing one replaces its earlier edition, and leaves the others as they are.
+"""
 
 from __future__ import annotations
 
-import functools
+import hashlib
+import json
+import weakref
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from blockreach.functions import crs_text
 from blockreach.functions import geometry as geo
 from blockreach.functions.batches import on_batches
-from blockreach.functions.projection import DEGREES, well_known_text
+from blockreach.functions.cells import find_column, free_name
+from blockreach.functions.documents import WRITE_OPTIONS
+from blockreach.functions.projection import DEGREES, KNOWN_CODES, CoordinateSystem, Crs
 from blockreach.functions.sqltext import quoted
 from blockreach.kernels import gpkg_files
-from blockreach.operators.layers import attribute_columns, crs_of, with_geometry
+from blockreach.operators.layers import attribute_columns, crs_of, require_columns, with_geometry
 from blockreach.operators.skew import split_groups
-from blockreach.session import materialize, spread, task_slots
+from blockreach.session import has_small_inputs, task_slots
 from blockreach.sources import blobs, files
-from blockreach.sources.editions import new_edition, require_edition
+from blockreach.sources.editions import new_edition, published_editions, require_edition
+from blockreach.sources.geopackage_format import SPLIT_BYTES, GeoPackageSource, table_schema
 
 ROWS_PER_FILE = 25_000
-_ROWS_PER_STRETCH = 25_000
-_STRETCHES_PER_TASK = 8
 
-# Spark types and the GeoPackage column types that hold them. Other types are stored as text.
+# Spark types and the GeoPackage column types that hold them.
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
     "tinyint": "TINYINT",
@@ -34,77 +41,209 @@ _COLUMN_TYPES = {
     "bigint": "INTEGER",
     "float": "FLOAT",
     "double": "DOUBLE",
+    "string": "TEXT",
     "binary": "BLOB",
+    "date": "DATE",
+    "timestamp": "DATETIME",
 }
-_SPARK_TYPES = {stored: kind for kind, stored in _COLUMN_TYPES.items()} | {"INT": "bigint", "REAL": "double"}
-_DESCRIPTION = "geometry_column string, srid int, columns array<array<string>>, first_rows array<bigint>"
+# Any other type is stored as text, or as JSON if it is nested, and named in the column's description after this.
+_TYPE_NOTE = "SQL type: "
+_NESTED_TYPES = ("array", "map", "struct", "variant")
+_ZONED_TIME = r":\d\d(\.\d*)?(Z|[+-][\d:]+)\z"
+# Spark offers filters to Python sources only with this on. It changes no result, as those that take any fail without.
+_PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
+
+_sessions_with_source: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 
 def write_geopackages(
     layer: DataFrame, location: str, name: str, key: str, by: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Write a layer as GeoPackage files, replacing the earlier edition. ``key`` is its unique integer id.
+    """Write a layer as GeoPackage files with all its attributes and its CRS. ``key`` is its unique integer id.
 
-    No file mixes values of ``by``, and a large group is split over files of about ``rows_per_file`` rows. Open rings
-    are closed, each hole follows the outline that it lies in, and an unusable shape is stored as null.
+    Files have about ``rows_per_file`` rows at most. Each task writes the rows that it has, unless no file may mix
+    values of ``by``. Open rings are closed and no vertex moves. A ring wholly inside an odd number of its shape's other
+    rings is a hole of the shell directly around it. An unusable shape is stored as null, and so is a NaN.
     """
-    spark, srid, types = layer.sparkSession, crs_of(layer), dict(layer.dtypes)
-    columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)}
-    systems = {code: well_known_text(code) for code in (DEGREES, srid)}
-    layout = gpkg_files.Layout(name, columns | {key: "INTEGER PRIMARY KEY"}, srid, systems)
+    spark, layout = layer.sparkSession, _layout_for(layer, name, key)
     parts = F.when(F.col("geometry.kind") == "polygon", geo.closed_rings()).otherwise(F.col("geometry.parts"))
-    rows = _with_file_names(layer, key, by, rows_per_file).select(
-        *[F.col(quoted(name)).cast("string" if kind == "TEXT" else types[name]) for name, kind in columns.items()],
-        F.when(geo.is_usable(), F.col("geometry").withField("parts", parts)).alias("geometry"),
-        "_file",
-    )
+    geometry = F.when(geo.is_usable(), F.col("geometry").withField("parts", parts)).alias("geometry")
+    cells = [_stored_cell(column, kind).alias(column) for column, kind in layer.dtypes if column != "geometry"]
+    label = free_name("_file", layer.columns)
+    rows = _in_files(layer, label, layout.key, by, rows_per_file).select(*cells, geometry, label)
 
+    _register_source(spark)
     with new_edition(spark, location) as folder:
-        target = files.qualified(spark, folder)
-
-        def write(group: pa.Table) -> pa.Table:
-            gpkg_files.write_file(group, f"{target}/{group['_file'][0].as_py()}", layout)
-            return pa.table({"rows": [len(group)]})
-
-        if not spread(rows, "_file").groupBy(F.xxhash64("_file"), "_file").applyInArrow(write, "rows bigint").count():
-            gpkg_files.write_file(to_arrow_schema(rows.schema).empty_table(), f"{target}/part-empty.gpkg", layout)
-
-
-def read_geopackages(spark: SparkSession, location: str, name: str, stretch: int = _ROWS_PER_STRETCH) -> DataFrame:
-    """Load a named layer from a GeoPackage file or a folder of them, with its attributes and CRS.
-
-    A large file is read by several tasks, and files without the layer are passed over. Raises ``ValueError`` if
-    none has it, if they disagree about it, or if it has no CRS.
+        writer = rows.write.format(GeoPackageSource.name()).options(layout=json.dumps(layout), fileColumn=label)
+        writer.mode("append").save(files.qualified(spark, folder))
+        files.touch(spark, f"{folder}/{_layer_marker(name)}")
+
+
+def read_geopackages(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    where: Column | str | None = None,
+    fields: Sequence[str] | None = None,
+    crs: Crs | None = None,
+    member_starts: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Load a named layer from a GeoPackage file or a folder of them: by default every row and field, with its CRS.
+
+    ``where`` is any condition on the layer. Its plain tests of attributes are made by SQLite, so that only matching
+    rows leave the files. ``fields`` lists the columns to return, of which ``geometry`` may be one. ``crs`` overrules
+    what the files declare. ``member_starts`` names an extra column with the places among a shape's parts at which the
+    members of the stored geometry begin; those of a polygon are its shells.
+
+    A large file is read by several tasks, a few pages at a time, and files without the layer are passed over. A cell
+    that does not fit its column's type is null. Raises ``ValueError`` if no file has the layer, if they disagree about
+    it, if it has no CRS, or if it lacks a field that is asked for.
     """
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(require_edition(spark, location))
-    description = on_batches(gpkg_files.describe, "string", "path", layer=name, rows=stretch)
-    paths = listed.selectExpr("_metadata.file_path AS path")
-    described = materialize(paths.withColumn("layer", F.from_json(description, _DESCRIPTION)))
-    described = described.where("layer IS NOT NULL").select("path", "layer.*")
-    layouts = described.select("srid", "columns").distinct().head(2)
+    edition = _edition_with(spark, location, name)
+    layout = _common_layout(spark, edition, name)
+    crs, stored = crs or _declared_crs(layout, location), table_schema(layout)
+    blank = _as_layer(spark.read.schema(stored).parquet(), layout, crs)
+    condition = F.expr(where) if isinstance(where, str) else where
+    require_columns(blank, *(fields or []))
+    shown = [find_column(blank, field) for field in fields or blank.columns]
+    needed = {*shown, *_columns_of(condition, blank), *(["geometry"] if member_starts else [])}
+
+    _register_source(spark)
+    reader = spark.read.format(GeoPackageSource.name()).options(layer=name, pushFilters=condition is not None)
+    reader = reader.options(splitBytes=split_bytes, minPartitions=task_slots(spark))
+    schema = StructType([field for field, column in zip(stored, blank.columns) if column in needed])
+    layer = _as_layer(reader.schema(schema).load(files.qualified(spark, edition)), layout, crs, member_starts)
+    columns = [quoted(column) for column in (*shown, member_starts) if column is not None]
+    if condition is None:
+        return layer.select(*columns)
+    spark.conf.set(_PUSHDOWN_SETTING, "true")
+    # Spark keeps the filters that a Python source last took for all later uses of the same DataFrame. The generator
+    # lets no other filter through to the source, so these are always the same.
+    return layer.where(condition).select(F.inline(F.array(F.struct(*columns))))
+
+
+def _register_source(spark: SparkSession) -> None:
+    """Spark looks a Python source up in the calling thread's active session, and a new thread has none."""
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+    if spark not in _sessions_with_source:
+        spark.dataSource.register(GeoPackageSource)
+        _sessions_with_source.add(spark)
+
+
+def _layout_for(layer: DataFrame, name: str, key: str) -> gpkg_files.Layout:
+    crs, types = crs_of(layer), dict(layer.dtypes)
+    require_columns(layer, key)
+    key = find_column(layer, key)
+    if not isinstance(layer.schema[key].dataType, IntegralType):
+        raise ValueError(f"the id {key} must be an integer, not {types[key]}")
+    columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)}
+    notes = {column: _TYPE_NOTE + types[column] for column in columns if types[column] not in _COLUMN_TYPES}
+    # Every file must also list the degrees of WGS84.
+    systems = [_system_entry(system) for system in dict.fromkeys([crs, DEGREES])]
+    return gpkg_files.Layout(name, key, free_name("geom", columns), columns, notes, systems)
+
+
+def _system_entry(crs: Crs) -> dict:
+    is_described = isinstance(crs, CoordinateSystem)
+    return {
+        "organization": "NONE" if is_described else "EPSG",
+        "code": crs_text.srid_of(crs),
+        "definition": crs_text.well_known_text(crs),
+        "description": crs_text.to_json(crs) if is_described else None,
+    }
+
+
+def _declared_crs(layout: gpkg_files.Layout, location: str) -> Crs:
+    """By its code if that is known here, and otherwise by what the file says about it."""
+    system = layout.systems[0]
+    if system["code"] <= 0:
+        raise ValueError(f"layer {layout.name} at {location} has no CRS")
+    if system["organization"] == "EPSG" and (system["code"] in KNOWN_CODES or not system["definition"]):
+        return system["code"]
+    if (system["description"] or "").startswith('{"ellipsoid"'):
+        return crs_text.from_json(system["description"])
+    return crs_text.from_well_known_text(system["definition"])
+
+
+def _stored_cell(column: str, kind: str) -> Column:
+    cell = F.col(quoted(column))
+    if kind == "timestamp":
+        return F.get_json_object(F.to_json(F.struct(cell.alias("at")), WRITE_OPTIONS), "$.at")
+    if kind.startswith(_NESTED_TYPES):
+        return F.to_json(cell, WRITE_OPTIONS)
+    return cell if kind in _COLUMN_TYPES and kind != "date" else cell.cast("string")
+
+
+def _loaded_cell(column: str, layout: gpkg_files.Layout) -> Column:
+    """The reverse of ``_stored_cell``. A time without a zone is in UTC."""
+    cell, note = F.col(quoted(column)), layout.notes.get(column, "")
+    if layout.columns[column] == "DATETIME":
+        return F.when(cell.rlike(_ZONED_TIME), cell).otherwise(F.concat(cell, F.lit("Z"))).try_cast("timestamp")
+    if note.startswith(_TYPE_NOTE):
+        kind = note.removeprefix(_TYPE_NOTE)
+        return F.from_json(cell, kind) if kind.startswith(_NESTED_TYPES) else cell.try_cast(kind)
+    return cell.try_cast("date") if layout.columns[column] == "DATE" else cell
+
+
+def _in_files(layer: DataFrame, label: str, key: str, by: str | None, rows_per_file: int) -> DataFrame:
+    """Add a ``label`` that the rows of one file share, with those rows next to each other."""
+    if by is None:
+        number = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        return layer.withColumn(label, F.format_string("%05d", F.floor(number / rows_per_file)))
+    rows = layer.select(F.struct("*").alias("row"), F.col(quoted(by)).cast("string").alias("group"))
+    pieces = split_groups(rows.withColumn("id", F.col("row")[key]), ["group"], ["id"], rows_per_file)
+    # The hash keeps apart the groups whose readable names are equal.
+    readable = F.substring(F.regexp_replace(F.coalesce("group", F.lit("null")), "[^A-Za-z0-9]+", "_"), 1, 40)
+    named = pieces.select("row.*", F.format_string("%s-%016x-%d", readable, F.xxhash64("group"), "piece").alias(label))
+    tasks = [task_slots(layer.sparkSession)] if has_small_inputs(layer) else []
+    return named.repartition(*tasks, F.col(label)).sortWithinPartitions(label)
+
+
+def _layer_marker(name: str) -> str:
+    return f"_LAYER-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
+def _edition_with(spark: SparkSession, location: str, name: str) -> str:
+    """The last finished edition that this layer was written to, else whatever is current at the location."""
+    editions = reversed(published_editions(spark, location))
+    marked = (edition for edition in editions if files.exists(spark, f"{edition}/{_layer_marker(name)}"))
+    return next(marked, None) or require_edition(spark, location)
+
+
+def _common_layout(spark: SparkSession, edition: str, name: str) -> gpkg_files.Layout:
+    """Executors look at the first pages of all files."""
+    listed = spark.read.format("binaryFile").options(pathGlobFilter="*.gpkg", recursiveFileLookup=True).load(edition)
+    description = on_batches(gpkg_files.describe, "struct<layout: string, essence: string>", "path", layer=name)
+    found = listed.selectExpr("_metadata.file_path AS path").select(description.alias("file")).select("file.*")
+    layouts = [layout for _, layout in found.groupBy("essence").agg(F.min("layout")).head(3) if layout]
     if len(layouts) != 1:
-        raise ValueError(f"the files at {location} {'disagree about the' if layouts else 'have no'} layer {name}")
-    srid, columns = layouts[0]
-    if srid <= 0:
-        raise ValueError(f"layer {name} at {location} has no CRS")
-
-    fields = [f"{quoted(column)} {_SPARK_TYPES.get(kind.upper().split('(')[0], 'string')}" for column, kind in columns]
-    schema = StructType.fromDDL(", ".join([*fields, "_blob binary"]))
-    stretches = described.select("path", "geometry_column", F.explode("first_rows").alias("first_row"))
-    tasks = max(stretches.count() // _STRETCHES_PER_TASK, task_slots(spark))
-    read = functools.partial(gpkg_files.read_stretches, layer=name, schema=to_arrow_schema(schema), rows=stretch)
-    dealt = stretches.repartitionByRange(tasks, "path", "first_row").sortWithinPartitions("path")
-    rows = dealt.mapInArrow(read, schema)
-
-    rows = rows.withColumns({"_shape": blobs.decoded("_blob"), "_empty": blobs.is_empty("_blob")})
-    geometry = F.when(F.isnotnull("_shape"), geo.shape("_shape.kind", "if(_empty, array(), _shape.parts)", srid))
-    return with_geometry(rows, geometry, srid).drop("_blob", "_shape", "_empty")
-
-
-def _with_file_names(layer: DataFrame, key: str, by: str | None, rows_per_file: int) -> DataFrame:
-    """Add ``_file``. The hash keeps apart the groups whose readable names are equal."""
-    grouped = layer.withColumn("_group", (F.col(by) if by else F.col("geometry.kind")).cast("string"))
-    pieces = split_groups(grouped, ["_group"], [key], rows_per_file, "_piece")
-    readable = F.substring(F.regexp_replace(F.coalesce("_group", F.lit("null")), "[^A-Za-z0-9]+", "_"), 1, 40)
-    file_name = F.format_string("part-%s-%016x-%05d.gpkg", readable, F.xxhash64("_group"), "_piece")
-    return pieces.withColumn("_file", file_name)
+        raise ValueError(f"the files at {edition} {'disagree about the' if layouts else 'have no'} layer {name}")
+    return gpkg_files.Layout(*json.loads(layouts[0]))
+
+
+def _as_layer(table: DataFrame, layout: gpkg_files.Layout, crs: Crs, member_starts: str | None = None) -> DataFrame:
+    """The source's columns in their order, with the blob as ``geometry``. An attribute of that name gets another."""
+    spare = free_name("geometry", [*layout.columns, "geometry"])
+    names = {column: spare if column.lower() == "geometry" else column for column in layout.columns}
+    cells = [_loaded_cell(column, layout).alias(names[column]) for column in table.columns if column in names]
+    if layout.geometry not in table.columns:
+        return table.select(*cells)
+    blob = quoted(layout.geometry)
+    stored = F.struct(blobs.decoded(blob).alias("shape"), blobs.is_empty(blob).alias("empty"))
+    rows = table.select(*cells, stored.alias("geometry"))
+    if member_starts:
+        rows = rows.withColumn(member_starts, F.col("geometry.shape.member_starts"))
+    shape = geo.shape("geometry.shape.kind", "if(geometry.empty, array(), geometry.shape.parts)", crs)
+    return with_geometry(rows, F.when(F.isnotnull("geometry.shape"), shape), crs)
+
+
+def _columns_of(condition: Column | None, layer: DataFrame) -> list[str]:
+    """The columns that a condition reads."""
+    if condition is None:
+        return []
+    try:
+        columns = layer.select(condition)._jdf.queryExecution().analyzed().references().toSeq()
+    except AnalysisException as error:
+        raise ValueError(f"the filter does not fit the layer's fields {layer.columns}: {error}") from None
+    return [columns.apply(n).name() for n in range(columns.size())]

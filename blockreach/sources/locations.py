@@ -6,43 +6,54 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from blockreach.functions.cells import find_column
-from blockreach.operators.layers import crs_of, line_layer, point_layer, polygon_layer
+from blockreach.functions import geometry as geo
+from blockreach.functions.cells import find_column, free_name
+from blockreach.functions.crs_text import srid_of
+from blockreach.functions.projection import Crs
+from blockreach.operators.layers import crs_of, line_layer, point_layer, polygon_layer, with_geometry
 from blockreach.operators.master import BLOCK_ID
-from blockreach.session import materialize, spread
+from blockreach.session import spread
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
 from blockreach.sources.stored import read_layer, read_table, write_layer
 
 _NAMED_LAYER = re.compile(r"(.+)#([^/]+)")
 
 
-def open_layer(spark: SparkSession, source: str) -> DataFrame:
-    """Load a layer in any of the three forms in which one can be named.
+def open_layer(spark: SparkSession, source: str, crs: Crs | None = None) -> DataFrame:
+    """Load a layer in any of the three forms in which one can be named. ``crs`` overrules the one that it declares.
 
     * ``PATH`` is a layer that this library stored.
     * ``PATH#NAME`` is a layer of a GeoPackage file, or of a folder of them.
     * ``PATH@EPSG`` is a Parquet table with ``rings``, ``paths`` or ``lon`` and ``lat`` in that coordinate system.
+      Given a ``crs``, the path alone will do.
     """
     if named := _NAMED_LAYER.fullmatch(source):
-        return read_geopackages(spark, *named.groups())
+        return read_geopackages(spark, *named.groups(), crs=crs)
     if plain := re.fullmatch(r"(.+)@(\d+)", source):
-        table, srid = read_table(spark, plain[1]), int(plain[2])
-        for column, as_layer in (("rings", polygon_layer), ("paths", line_layer)):
-            if column in table.columns:
-                return as_layer(spread(table, column), column, srid)
-        return point_layer(table, srid=srid)
-    return read_layer(spark, source)
+        source, crs = plain[1], crs or int(plain[2])
+    if crs is None:
+        return read_layer(spark, source)
+    table = read_table(spark, source)
+    for column, as_layer in (("rings", polygon_layer), ("paths", line_layer)):
+        if column in table.columns:
+            return as_layer(spread(table, column), column, crs)
+    if "geometry" in table.columns and not plain:
+        return with_geometry(table.drop("srid"), geo.shape("geometry.kind", "geometry.parts", crs), crs)
+    return point_layer(table, srid=crs)
 
 
 def store_layer(layer: DataFrame, target: str) -> DataFrame:
     """Store a layer as Parquet at ``PATH``, or as GeoPackage files at ``PATH#NAME``, and return it with its ``srid``.
 
-    GeoPackage rows need an id, so a layer without ``fid`` is given one.
+    GeoPackage rows need an id, so a layer without an integer ``fid`` is given one.
     """
     if not (named := _NAMED_LAYER.fullmatch(target)):
         return write_layer(layer, target)
     key = find_column(layer, BLOCK_ID)
-    numbered = layer if key else materialize(layer.withColumn(BLOCK_ID, F.monotonically_increasing_id() + 1))
-    write_geopackages(numbered, *named.groups(), key or BLOCK_ID)
-    return read_geopackages(layer.sparkSession, *named.groups()).withColumn("srid", F.lit(crs_of(layer)))
+    if key is None or not isinstance(layer.schema[key].dataType, IntegralType):
+        key = free_name(BLOCK_ID, layer.columns)
+        layer = layer.withColumn(key, F.monotonically_increasing_id() + 1)
+    write_geopackages(layer, *named.groups(), key)
+    return read_geopackages(layer.sparkSession, *named.groups()).withColumn("srid", F.lit(srid_of(crs_of(layer))))

@@ -1,5 +1,6 @@
 """Results stay whole when every task of a step fails midway and is run again."""
 
+import pytest
 from pyspark import TaskContext
 
 from blockreach.operators.counts import count_within
@@ -29,8 +30,10 @@ def test_positions(spark, as_on_a_cluster):
     assert sorted(placed.collect()) == [(n, n) for n in range(300)]
 
 
-def test_geopackage_files(spark, tmp_path):
+@pytest.mark.parametrize("by", ["mancodigo", None])
+def test_geopackage_files(spark, tmp_path, by):
     blocks = five_blocks(spark)
-    write_geopackages(failing_once(blocks), str(tmp_path), "blocks", "fid", by="mancodigo")
+    write_geopackages(failing_once(blocks), str(tmp_path), "blocks", "fid", by, rows_per_file=1)
+    assert [path.suffix for path in tmp_path.glob("*/**/[!._]*")] == 5 * [".gpkg"]
     loaded = read_geopackages(spark, str(tmp_path), "blocks").select(*blocks.columns)
     assert sorted(loaded.collect()) == sorted(blocks.collect())

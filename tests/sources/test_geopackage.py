@@ -1,17 +1,26 @@
 """GeoPackage files, looked at with SQLite itself."""
 
+import datetime
 import io
 import sqlite3
 import struct
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from blockreach.kernels import gpkg_files, nesting, sqlite_files
 from blockreach.operators.layers import crs_of
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
 from tests.support.odd_rows import blob, box
+from tests.support.plane import Shape
 from tests.support.samples import ORIGIN, layer, line, point, polygon
 
 
@@ -30,6 +39,12 @@ def write_by_hand(path, srid, count):
         file.executemany('INSERT INTO "bus stops" VALUES (?, ?, ?, ?)', rows)
 
 
+def rows_read(df):
+    """The result, and how many rows the files handed to Spark for it."""
+    rows = sorted(df.collect())
+    return rows, df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def polygons_in(stored):
     """The rings of each member of a little-endian multi-polygon blob with an x and y envelope."""
     stream = io.BytesIO(stored[40:])
@@ -47,12 +62,17 @@ def test_holes_are_written_with_the_outline_that_they_lie_in(spark, tmp_path):
     outline, hole, island, second = box(0, 0, 90, 90), box(20, 20, 50, 50), box(40, 40, 9, 9), box(200, 0, 90, 90)
     corner = [[0, 0], [0, 90], [30, 90], [30, 30], [90, 30], [90, 0], [0, 0]]
     touching = [[0, 0], [30, 60], [90, 90], [60, 30], [0, 0]]
+    jutting, shortcut, pond = box(50, 20, 50, 50), [[10, 10], [10, 80], [80, 10], [10, 10]], box(42, 42, 2, 2)
     cases = [
         ([hole, outline], [[outline, hole]]),
         ([outline, second, hole], [[outline, hole], [second]]),
         ([corner, island], [[corner], [island]]),
         ([island, hole, outline], [[island], [outline, hole]]),
         ([touching, outline], [[outline, touching]]),
+        ([outline, jutting], [[outline], [jutting]]),
+        ([corner, shortcut], [[corner], [shortcut]]),
+        ([pond, island, hole, outline], [[island, pond], [outline, hole]]),
+        ([outline, outline[::-1]], [[outline, outline[::-1]]]),
     ]
     write_geopackages(layer(spark, "fid", [polygon(*rings) for rings, _ in cases]), str(tmp_path), "shapes", "fid")
     (path,) = tmp_path.glob("*/*.gpkg")
@@ -88,7 +108,8 @@ def test_a_rerun_replaces_the_files_even_with_no_rows(spark, tmp_path):
 
 def test_one_large_file_is_read_in_stretches(spark, tmp_path):
     write_by_hand(tmp_path / "stops.gpkg", 4326, 40)
-    stops = read_geopackages(spark, str(tmp_path / "stops.gpkg"), "bus stops", stretch=8)
+    stops = read_geopackages(spark, str(tmp_path / "stops.gpkg"), "bus stops", split_bytes=2_500)
+    assert stops.select(F.spark_partition_id()).distinct().count() == 5
     assert (crs_of(stops), stops.columns) == (4326, ["fid", "CODE", "open", "geometry"])
     found = sorted(stops.selectExpr("fid", "CODE", "open", "geometry.bbox.ymin").collect())
     assert found == [(7 * n, f"{n:03d}", n % 2 == 1, 4.0 + n / 100) for n in range(40)]
@@ -103,3 +124,105 @@ def test_unclear_layers_are_refused(spark, tmp_path):
     write_by_hand(tmp_path / "b.gpkg", 4326, 1)
     with pytest.raises(ValueError, match="disagree"):
         read_geopackages(spark, str(tmp_path), "bus stops")
+
+
+@settings(deadline=None, max_examples=300)
+@given(*2 * [st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)), min_size=1, max_size=7)])
+def test_a_ring_is_enclosed_only_if_no_point_of_it_sticks_out(outer, inner):
+    outer, inner = (Shape("polygon", [ORIGIN + np.array(ring) @ [[0.8, 0.6], [-0.6, 0.8]]]) for ring in (outer, inner))
+    probes = np.linspace(inner.edges[:, :2], inner.edges[:, 2:], 3_001).reshape(-1, 2)
+    expected = outer.distance_to_points(probes).max() < 1e-7
+    assert nesting.encloses(outer.vertices @ [1, 1j], inner.vertices @ [1, 1j], 1e-7) == expected
+
+
+def test_attributes_of_any_name_and_type_come_back_as_they_were(spark, tmp_path):
+    cells = {
+        "geom": "'clashes'",
+        "_file": "true",
+        'a."b': "float(fid / 4)",
+        "day": "date'2025-03-01' + int(fid)",
+        "at": "timestamp_micros(1700000000000000 + fid)",
+        "local": "timestamp_ntz'2025-03-01 01:02:03'",
+        "price": "cast(fid / 3 AS decimal(30, 20))",
+        "tags": "array(named_struct('a b', fid))",
+        "raw": "unhex('00ff')",
+    }
+    blocks = layer(spark, "fid", [polygon(box(0, 0, 9, 9))] * 3)
+    blocks = blocks.select("fid", *[F.expr(f"if(fid > 1, {cell}, NULL)").alias(name) for name, cell in cells.items()], "geometry")
+    write_geopackages(blocks.coalesce(1), str(tmp_path), "blocks", "fid")
+    write_geopackages(blocks.select("fid", "geometry").limit(1), str(tmp_path), "another layer", "fid")
+
+    loaded = read_geopackages(spark, str(tmp_path), "blocks")
+    assert (loaded.dtypes, sorted(loaded.collect())) == (blocks.dtypes, sorted(blocks.collect()))
+    assert read_geopackages(spark, str(tmp_path), "another layer").count() == 1
+    path = min(tmp_path.glob("*/*.gpkg"))
+    assert ask(path, "SELECT day, at FROM blocks WHERE fid = 2") == [("2025-03-03", "2023-11-14T22:13:20.000002Z")]
+    assert ask(path, "SELECT type FROM pragma_table_info('blocks') WHERE name IN ('day', 'at')") == [("DATE",), ("DATETIME",)]
+
+
+def test_a_failed_write_leaves_no_file_and_the_earlier_layer_current(spark, tmp_path):
+    shapes = layer(spark, "fid", [point(n, 0) for n in range(40)]).coalesce(1)
+    write_geopackages(shapes, str(tmp_path), "points", "fid")
+    before = {path for path in tmp_path.rglob("*") if path.is_file()}
+    # The last file repeats an id, so its task fails when it has already written three.
+    with pytest.raises((PySparkException, Py4JJavaError), match="UNIQUE"):
+        write_geopackages(shapes.withColumn("fid", F.expr("least(fid, 39)")), str(tmp_path), "points", "fid", None, 10)
+    assert {path for path in tmp_path.rglob("*") if path.is_file()} == before
+    assert read_geopackages(spark, str(tmp_path), "points").count() == 40
+
+
+def test_filters_reach_the_files_and_give_the_rows_of_filtering_afterwards(spark, tmp_path):
+    write_by_hand(path := tmp_path / "stops.gpkg", 4326, 40)
+    with closing(sqlite3.connect(path)) as file, file:
+        for column in ("bays MEDIUMINT", "width FLOAT", "name TEXT COLLATE NOCASE", "since DATETIME"):
+            file.execute(f'ALTER TABLE "bus stops" ADD {column}')
+        # Cells that do not fit their columns, as SQLite allows.
+        bays, names = [None, 3, 7, 7.9, "many", 2**40], ["Sur", "sur", "", None, "it's 100%"]
+        changes = [(bays[n % 6], n / 10, names[n % 5], f"2025-01-{n % 28 + 1:02d}T00:00:00", 7 * n) for n in range(40)]
+        file.executemany('UPDATE "bus stops" SET bays = ?, width = ?, name = ?, since = ? WHERE fid = ?', changes)
+
+    whole = spark.createDataFrame(read_geopackages(spark, str(tmp_path), "bus stops").toArrow())
+    assert whole.selectExpr("unix_seconds(min(since))").first()[0] == datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC).timestamp()
+    in_files = ["bays >= 7 AND name != 'sur' AND fid < 200", "NOT bays <=> 7 AND name IN ('Sur', '') AND open"]
+    in_files.append("name LIKE '%0\\%%' AND code LIKE '0%' AND bays IS NULL")
+    in_spark = ["width <= float(1.1) AND name > 'S' AND geometry.bbox.ymin > 4.02"]
+    for condition in in_files + in_spark:
+        found, read = rows_read(read_geopackages(spark, str(tmp_path), "bus stops", condition, ["fid", "name"]))
+        assert found and found == sorted(whole.where(condition).select("fid", "name").collect())
+        assert (read == len(found)) == (condition in in_files)
+
+
+def test_a_further_filter_does_not_stick_to_a_filtered_layer(spark, tmp_path):
+    write_by_hand(tmp_path / "stops.gpkg", 4326, 40)
+    stops = read_geopackages(spark, str(tmp_path), "bus stops", F.col("open"))
+    assert (stops.where("fid < 70").count(), stops.count(), crs_of(stops)) == (5, 20, 4326)
+    for wrong in ({"fields": ["fid", "height"]}, {"where": "height > 3"}):
+        with pytest.raises(ValueError, match="height"):
+            read_geopackages(spark, str(tmp_path), "bus stops", **wrong)
+
+
+def test_a_file_on_other_storage_is_read_in_ranges_and_only_where_needed(tmp_path):
+    write_by_hand(path := tmp_path / "stops.gpkg", 4326, 150_000)
+    reads, failing = [], []
+
+    class Remote(io.FileIO):
+        def read(self, count):
+            reads.append(count)
+            if failing:
+                raise OSError("a made-up loss of the connection")
+            return super().read(count)
+
+    class Storage(fs.SubTreeFileSystem):
+        def open_input_file(self, name):
+            return pa.PythonFile(Remote(tmp_path / name), "r")
+
+    def count(share, where):
+        with sqlite_files.connect(Storage(str(tmp_path), fs.LocalFileSystem()), path.name) as file:
+            layout, schema = gpkg_files.layout_of(file, "bus stops"), pa.schema({"fid": "int64", "CODE": "string"})
+            return sum(map(len, gpkg_files.read_rows(file, layout, schema, share, where, [])))
+
+    assert count((0, 1), "c0 BETWEEN 70000 AND 70069") == 10 and sum(reads) < path.stat().st_size / 3
+    assert sum(count((n, 3), "1") for n in range(3)) == 150_000 and max(reads) < path.stat().st_size / 10
+    failing.append(True)
+    with pytest.raises(OSError, match="made-up loss"):
+        count((0, 1), "1")
