@@ -1,6 +1,7 @@
 """Storing the catchments of blocks and the amenities counted in them. A rerun replaces each output.
 
-A layer's target is a folder for Parquet, or ``PATH#NAME`` for GeoPackage files.
+A layer's target is a folder for Parquet, or ``PATH#NAME`` for GeoPackage files. A block layer needs a code, a
+geometry and a CRS; one without ``fid`` is given row ids, which the outputs keep.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from blockreach.functions.sqltext import quoted
 from blockreach.operators.buffers import buffer
 from blockreach.operators.counts import WALK_M, count_on_buffers, totals_by_code
 from blockreach.operators.layers import reproject
-from blockreach.operators.master import BLOCK_ID, CODE, STOPS, code_as_text, code_counts
+from blockreach.operators.master import BLOCK_ID, CODE, STOPS, code_as_text, code_counts, with_block_ids
 from blockreach.operators.skew import lookup
-from blockreach.session import materialize
+from blockreach.session import materialize, side_by_side
 from blockreach.sources.csv_table import write_csv
 from blockreach.sources.locations import store_layer
 
+BLOCK_LAYER_NAME = "manzanas"
+
 
 def store_buffers(layer: DataFrame, target: str, distance: float = WALK_M) -> DataFrame:
     """Store every row with its buffer polygon and ``area_m2``, and return the stored layer."""
@@ -28,19 +31,20 @@ def store_counted_blocks(
     blocks: DataFrame,
     amenities: DataFrame,
     layer_target: str,
-    csv_target: str,
+    csv_target: str | None = None,
     distance: float = WALK_M,
     column: str = f"{STOPS}_count",
     at_least_one: bool = True,
 ) -> DataFrame:
     """Add to the blocks the number of amenities within ``distance``, summed by code, and return the stored layer.
 
-    The layer keeps all attributes and the blocks' own shapes; the CSV has the same rows without them.
+    The layer keeps all attributes and the blocks' own shapes; the CSV, if any, has the same rows without them.
     """
-    blocks = code_as_text(reproject(blocks)).drop(column)
+    blocks = with_block_ids(code_as_text(reproject(blocks)).drop(column))
     counted = _with_count(blocks, code_counts(blocks, {column: amenities}, distance, at_least_one), column)
     stored = store_layer(counted, layer_target)
-    write_csv(stored.drop("srid"), csv_target)
+    if csv_target:
+        write_csv(stored.drop("srid"), csv_target)
     return stored
 
 
@@ -56,12 +60,25 @@ def store_counted_buffers(
 
     Buffers are much larger than their blocks, so the counts are joined first and the stored ones are never shuffled.
     """
-    blocks = code_as_text(reproject(blocks)).select(BLOCK_ID, CODE, "geometry")
+    blocks = with_block_ids(code_as_text(reproject(blocks))).select(BLOCK_ID, CODE, "geometry")
     counted = count_on_buffers(blocks, BLOCK_ID, {column: amenities}, distance)
     counts = totals_by_code(counted, CODE, [column], [column] if at_least_one else [])
     return store_buffers(_with_count(blocks, counts, column), target, distance)
 
 
+def deliver_geopackages(
+    blocks: DataFrame, amenities: DataFrame, location: str, distance: float = WALK_M, column: str = f"{STOPS}_count"
+) -> tuple[str, str]:
+    """Run the count and buffer jobs straight into two GeoPackage layers at one location, and return their names."""
+    blocks, buffers = with_block_ids(code_as_text(blocks)), f"buffer_{distance:g}m"
+    side_by_side(
+        blocks.sparkSession,
+        lambda: store_counted_blocks(blocks, amenities, f"{location}#{BLOCK_LAYER_NAME}", None, distance, column),
+        lambda: store_buffers(blocks, f"{location}#{buffers}", distance),
+    )
+    return BLOCK_LAYER_NAME, buffers
+
+
 def _with_count(layer: DataFrame, counts: DataFrame, column: str) -> DataFrame:
     counts = materialize(counts)
     loads = counts.select(CODE, F.col("block_rows").alias("count"))

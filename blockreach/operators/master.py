@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from blockreach.functions.cells import figure, find_column
 from blockreach.functions.sqltext import quoted
 from blockreach.operators.counts import WALK_M, count_by_code
-from blockreach.operators.layers import require_columns
+from blockreach.operators.layers import crs_of, require_columns
 from blockreach.operators.ordering import first_places, row_positions
 from blockreach.operators.scoring import score_counts
 from blockreach.operators.skew import lookup
-from blockreach.session import materialize
+from blockreach.session import materialize, spread
 
 # The names of the block id, block code and row order columns, and of the stop and park layers.
 BLOCK_ID = "fid"
@@ -45,16 +45,24 @@ def metric_columns(layers: Iterable[str]) -> list[str]:
 
 
 def code_as_text(blocks: DataFrame) -> DataFrame:
-    """Refuse a block layer without ids or codes, and make the code text, neither padded nor trimmed."""
-    require_columns(blocks, BLOCK_ID, CODE)
+    """Refuse a block layer without codes or a CRS, and make the code text, neither padded nor trimmed."""
+    require_columns(blocks, CODE)
+    crs_of(blocks)
     return blocks.withColumn(CODE, F.col(CODE).cast("string"))
 
 
+def with_block_ids(blocks: DataFrame) -> DataFrame:
+    """The layer as it is if it has row ids. Otherwise it is stored with ids that tell even equal rows apart."""
+    if find_column(blocks, BLOCK_ID):
+        return blocks
+    return spread(materialize(blocks.withColumn(BLOCK_ID, F.monotonically_increasing_id() + 1)), BLOCK_ID)
+
+
 def code_counts(
     blocks: DataFrame, layers: Mapping[str, DataFrame], distance: float = WALK_M, at_least_one: bool = True
 ) -> DataFrame:
     """Per block code, its ``block_rows`` and one count for each layer, under the layer's name."""
-    return count_by_code(code_as_text(blocks), BLOCK_ID, CODE, layers, distance, at_least_one)
+    return count_by_code(with_block_ids(code_as_text(blocks)), BLOCK_ID, CODE, layers, distance, at_least_one)
 
 
 def layer_counts(
@@ -83,7 +91,8 @@ def refresh_scores(
     """The next edition of the master table: one row per block, with the block's id as ``line_no``.
 
     Every column of ``previous`` that is not recomputed is carried over from the code's first row, and the fresh
-    counts and scores come last. Codes that are no longer among the blocks vanish.
+    counts and scores come last. Codes that are no longer among the blocks vanish. Blocks without ids are numbered in
+    the order of their codes, so that a rerun gives the same table.
     """
     return scores_from_counts(blocks, layer_counts(blocks, layers, distance, at_least_one), list(layers), previous)
 
@@ -99,8 +108,7 @@ def scores_from_counts(
         earlier = first_row_per_code(previous, carried)
         table = table.join(earlier.select(CODE, F.struct(*map(quoted, earlier.columns)).alias("earlier")), CODE, "left")
     table = materialize(table)
-    rows = code_as_text(blocks).select(F.col(BLOCK_ID).alias(LINE), CODE)
-    rows = lookup(rows, table, [CODE], [LINE], loads=table.withColumnRenamed("block_rows", "count"))
+    rows = lookup(_numbered_codes(blocks), table, [CODE], [LINE], loads=table.withColumnRenamed("block_rows", "count"))
     scores = {f"{name}_count": f"{name}_score" for name in layers}
     scored = score_counts(rows, scores, weight="block_rows", ranked=table)
     return scored.select(LINE, CODE, *[F.col("earlier")[name].alias(name) for name in carried], *map(quoted, fresh))
@@ -185,3 +193,12 @@ def rank_blocks(table: DataFrame, weights: Mapping[str, float], n: int = DEFAULT
     scored = table.select(LINE, F.col(CODE).alias(CODE), *[cell.alias(name) for name, cell in figures.items()])
     best = first_places(scored.withColumn("total_score", total), ranking_order(), n)
     return best.select("place", CODE, *map(quoted, figures), "total_score")
+
+
+def _numbered_codes(blocks: DataFrame) -> DataFrame:
+    blocks = code_as_text(blocks)
+    if find_column(blocks, BLOCK_ID):
+        return blocks.select(F.col(BLOCK_ID).alias(LINE), CODE)
+    # Rows with one code are alike in the table. The tie only lets a crowd of them spread over several tasks.
+    codes = materialize(blocks.select(CODE, F.monotonically_increasing_id().alias("tie")))
+    return row_positions(codes, [F.asc_nulls_last(CODE), "tie"]).select((F.col("position") + 1).alias(LINE), CODE)

@@ -63,6 +63,15 @@ def test_jobs_write_geopackage_targets(spark, inputs, tmp_path):
     assert read_geopackages(spark, f"{tmp_path}/around", "buffers").select("fid").distinct().count() == 8
 
 
+def test_a_layer_of_nothing_but_codes_and_shapes_is_counted_row_by_row(spark, inputs, tmp_path):
+    bare = five_blocks(spark).drop("fid")
+    write_layer(bare.union(bare.where("mancodigo = '004'")), f"{tmp_path}/bare")
+    for command in ("count", "count-buffers"):
+        main([command, f"{tmp_path}/bare", inputs["stops"], f"{tmp_path}/{command}", "--distance", "550"])
+        counts = sorted(read_layer(spark, f"{tmp_path}/{command}").select("mancodigo", "sitp_count").collect())
+        assert counts == [("001", 2), ("002", 1), ("003", 1), ("004", 4), ("004", 4), ("005", 1)]
+
+
 def test_listing_commands_and_named_queries(spark, tmp_path, capsys):
     listings = table(spark, "listing_id string, cover_path string, created_at timestamp", [("a", "c", None)])
     images = table(spark, "image_id bigint, listing_id string, sort_order int, image_path string", [(1, "a", 1, "c")])
