@@ -3,7 +3,8 @@
 This is a partition-based join (Patel and DeWitt, SIGMOD 1996). A pair that shares several cells is kept only
 in the one that holds the lower left corner of the boxes' overlap (Dittrich and Seeger, ICDE 2000), so no
 ``distinct`` follows. Coarser grids take the rare shapes that would cover too many cells: a pair meets on the
-grid of its larger member.
+grid of its larger member. Rows may also have a *lane*, any further key on which they must agree; it is mixed into
+the cell's number, so rows in different lanes never meet.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from blockreach.functions.edges import box_gap_sql, boxes_meet_sql
 from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
+from blockreach.operators import traversal
 from blockreach.operators.skew import hot_keys, replicate, scatter, useful_pieces
 from blockreach.session import broadcast_limit, materialize
 
@@ -33,7 +35,7 @@ _TOP_LEVEL = 2
 
 
 def box_pairs(
-    left: DataFrame, right: DataFrame, distance: float, right_bytes: str, cell: float | None = None
+    left: DataFrame, right: DataFrame, distance: float, right_bytes: str, cell: float | None = None, cut: bool = False
 ) -> DataFrame:
     """Every pair of rows whose ``bbox`` structs lie within ``distance``, once, with all their other columns.
 
@@ -41,15 +43,16 @@ def box_pairs(
     right rows. ``right`` should be the smaller side. It is measured with ``right_bytes``, SQL for the size of
     a row's payload, and broadcast if all its copies fit in ``spark.blockreach.broadcastBytes``; the left side
     is then not shuffled at all. Otherwise both sides are shuffled by cell, with crowded cells split.
+
+    If the sides have the columns ``a_lane`` and ``b_lane``, these must be equal. With ``cut``, ``right`` holds
+    ``contact.outlines``, and long lines among them are cut into pieces. The pairs are then those of the pieces, and
+    have the column ``b_shape``, which the pieces of one line share.
     """
     if not 0 <= distance < float("inf"):
         raise ValueError(f"the distance must be finite and not negative, got {distance}")
     cell = cell or max(2.0 * distance, _MIN_CELL_M)
-    left = _with_level(left, "a_", 0.0, cell)
-    right = materialize(_with_level(right, "b_", distance, cell).withColumn("b_row", F.monotonically_increasing_id()))
-
-    copies = f"pow(b_span / pow({_SPAN}, b_level) + 1, 2) + {_TOP_LEVEL}"
-    size, right_level = right.selectExpr(f"sum(({copies}) * ({_ROW_BYTES} + {right_bytes}))", "max(b_level)").first()
+    left = _with_level(flatten_box(left, "a_"), "a_", 0.0, cell)
+    right, size, right_level = _measured(flatten_box(right, "b_"), distance, cell, right_bytes, cut)
     left_cells = _with_cells(left, "a_", 0.0, cell, right_level or 0)
     if (size or 0) <= _broadcast_bytes(left.sparkSession):
         right_cells = _with_cells(right, "b_", distance, cell, _TOP_LEVEL).drop("_level", "_size")
@@ -75,6 +78,24 @@ def with_halo_tiles(points: DataFrame, size: float, halo: float) -> DataFrame:
     return points
 
 
+def _measured(
+    right: DataFrame, distance: float, cell: float, right_bytes: str, cut: bool
+) -> tuple[DataFrame, float | None, int | None]:
+    """The right side numbered and stored, the bytes of all its copies, and its highest level."""
+    right = materialize(_with_level(right, "b_", distance, cell).withColumn("b_row", F.monotonically_increasing_id()))
+    piece = max(cell, 2.0 * distance, _MIN_CELL_M)
+    copies = f"pow(b_span / pow({_SPAN}, b_level) + 1, 2) + {_TOP_LEVEL}"
+    size, level, has_long_lines = right.selectExpr(
+        f"sum(({copies}) * ({_ROW_BYTES} + {right_bytes}))",
+        "max(b_level)",
+        f"bool_or({traversal.is_long_line_sql(piece)})" if cut else "false",
+    ).first()
+    if not has_long_lines:
+        return right, size, level
+    pieces = traversal.cut_long_lines(right.withColumnRenamed("b_row", "b_shape").drop("b_span", "b_level"), piece)
+    return _measured(pieces, distance, cell, right_bytes, cut=False)
+
+
 def _broadcast_bytes(spark: SparkSession) -> int:
     default = _DEFAULT_BROADCAST_BYTES if broadcast_limit(spark) > 0 else 0
     return int(spark.conf.get(BROADCAST_SETTING, str(default)))
@@ -85,7 +106,7 @@ def _with_level(df: DataFrame, prefix: str, margin: float, cell: float) -> DataF
     widest = f"greatest({prefix}xmax - {prefix}xmin, {prefix}ymax - {prefix}ymin)"
     span = f"({widest} + {double(2 * margin)}) / {double(cell)}"
     level = " + ".join(f"int({span} > {_SPAN**n})" for n in range(1, _TOP_LEVEL + 1))
-    return flatten_box(df, prefix).selectExpr("*", f"{span} AS {prefix}span", f"{level} AS {prefix}level")
+    return df.selectExpr("*", f"{span} AS {prefix}span", f"{level} AS {prefix}level")
 
 
 def _with_cells(df: DataFrame, prefix: str, margin: float, cell: float, partner_level: int) -> DataFrame:
@@ -96,18 +117,22 @@ def _with_cells(df: DataFrame, prefix: str, margin: float, cell: float, partner_
     for k in "xy":
         low, high = f"{prefix}{k}min - {double(margin)}", f"{prefix}{k}max + {double(margin)}"
         df = df.selectExpr("*", f"explode(sequence(floor(({low}) / _size), floor(({high}) / _size))) AS _{k}")
-    return df.selectExpr("*", f"{_cell_key_sql('_x', '_y')} AS _cell").drop("_x", "_y")
+    return df.selectExpr("*", f"{_cell_key_sql('_x', '_y', df, prefix)} AS _cell").drop("_x", "_y")
 
 
-def _cell_key_sql(x: str, y: str) -> str:
-    return f"(shiftleft({x}, 32) + shiftleft({y}, 2) + _level)"
+def _cell_key_sql(x: str, y: str, df: DataFrame, prefix: str) -> str:
+    key = f"(shiftleft({x}, 32) + shiftleft({y}, 2) + _level)"
+    return f"({key} ^ xxhash64({prefix}lane))" if f"{prefix}lane" in df.columns else key
 
 
 def _once_each(joined: DataFrame, distance: float) -> DataFrame:
     """Of the rows that share a cell, keep the pairs within the distance, each in just one cell."""
     corner = [f"floor(greatest(a_{k}min, b_{k}min - {double(distance)}) / _size)" for k in "xy"]
     near = f"{boxes_meet_sql('a_', 'b_', distance)} AND {box_gap_sql('a_', 'b_')} <= {double(distance**2)}"
-    at_home = f"_level = greatest(a_level, b_level) AND _cell = {_cell_key_sql(*corner)}"
+    at_home = f"_level = greatest(a_level, b_level) AND _cell = {_cell_key_sql(*corner, joined, 'a_')}"
+    if "a_lane" in joined.columns:
+        # As a plain equality this would become a join key, and the rows would no longer be placed by cell alone.
+        at_home += " AND a_lane ^ b_lane = 0"
     return joined.where(f"{near} AND {at_home}").drop("_level", "_size", "a_level", "b_level", "a_span", "b_span")
 
 

@@ -2,12 +2,14 @@
 
 ``grid`` proposes pairs, their bounding boxes settle most of them, and ``contact`` tests the rest edge by edge.
 Both layers are brought to metres, and unusable shapes match nothing. Pass the larger layer on the left. Its
-attributes must tell its rows apart; they become grouping keys, so pass only those that are needed.
+attributes must tell its rows apart; they become grouping keys, so pass only those that are needed. Long lines belong
+on the right, where ``traversal`` cuts them into pieces; a pair is then as near as the nearest of its pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,18 @@ from blockreach.session import materialize
 RESOLUTION_M = 1e-7
 
 
+class Pairing(NamedTuple):
+    """What a pair must meet besides being near, as SQL.
+
+    The right row's bigint ``lane`` is among the left row's array of distinct ``lanes``, which makes it part of the join
+    key, and the ``condition`` on both rows holds.
+    """
+
+    lanes: str
+    lane: str
+    condition: str
+
+
 def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float = 0.0, how: str = "left") -> DataFrame:
     """The attributes of every pair of rows within ``distance``, and their ``distance_m``.
 
@@ -47,27 +61,35 @@ def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float =
 
 def distance_join(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
     """The attributes of every pair within ``distance``, and their least ``distance_m``."""
-    keys = [*attribute_columns(left), *attribute_columns(right), "b_row", *MEETING_PLACE]
-    measured = measure_pairs(_candidates(left, right, distance, cell), keys, _squared_limit(distance))
-    return measured.drop("b_row", *MEETING_PLACE)
+    pairs = candidate_pairs(left, right, distance, cell)
+    keys = [*attribute_columns(left), *attribute_columns(right), *(["b_shape"] if _in_pieces(pairs) else [])]
+    measured = measure_pairs(pairs, [*keys, "b_row", *MEETING_PLACE], _squared_limit(distance))
+    if _in_pieces(pairs):
+        measured = measured.groupBy(*map(quoted, keys)).agg(F.min("distance_m").alias("distance_m"))
+    return measured.drop("b_shape", "b_row", *MEETING_PLACE)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
     """Like ``distance_join`` without the distance, which spares most pairs the edge tests."""
-    columns = attribute_columns(left) + attribute_columns(right)
-    matches = _matches(_candidates(left, right, distance, cell), [], [distance], [*columns, "b_row"], [])
+    pairs, columns = candidate_pairs(left, right, distance, cell), attribute_columns(left) + attribute_columns(right)
+    matches = _matches(pairs, [], [distance], [*columns, "b_shape" if _in_pieces(pairs) else "b_row"], [])
     return matches.select(*map(quoted, columns))
 
 
 def sum_within(
-    left: DataFrame, right: DataFrame, distance: float, by: Sequence[str], amounts: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    distance: float,
+    by: Sequence[str],
+    amounts: Sequence[str],
+    pairing: Pairing | None = None,
 ) -> DataFrame:
     """Sum columns of either side over the pairs within ``distance``, grouped by columns of either side.
 
     Pairs are summed where they are found. Only partial sums and, after a broadcast, borderline pairs are shuffled.
     """
-    matches = _matches(_candidates(left, right, distance), attribute_columns(left), [distance], by, amounts)
-    return matches.groupBy(*by).agg(*_sums(amounts))
+    pairs = candidate_pairs(left, right, distance, pairing=pairing)
+    return _matches(pairs, attribute_columns(left), [distance], by, amounts).groupBy(*by).agg(*_sums(amounts))
 
 
 def sum_by_radius(
@@ -76,7 +98,7 @@ def sum_by_radius(
     """``sum_within`` for ascending radii in one join. ``band`` is the index of the first radius that holds a pair."""
     if list(radii) != sorted(set(radii)):
         raise ValueError(f"the radii must ascend, got {list(radii)}")
-    matches = _matches(_candidates(left, right, radii[-1]), attribute_columns(left), radii, by, amounts)
+    matches = _matches(candidate_pairs(left, right, radii[-1]), attribute_columns(left), radii, by, amounts)
     return matches.groupBy(*by, "band").agg(*_sums(amounts))
 
 
@@ -87,8 +109,9 @@ def sum_or_single_out(
 
     ``partner`` numbers the right rows from 0. It is null on the rows of sums.
     """
-    pairs = _candidates(left, right, outer)
-    pairs = pairs.withColumn(partner, F.expr(f"if(_reach > {_squared_limit(inner)}, {quoted(partner)}, -1L)"))
+    pairs = candidate_pairs(left, right, outer)
+    if not _in_pieces(pairs):
+        pairs = pairs.withColumn(partner, F.expr(f"if(_reach > {_squared_limit(inner)}, {quoted(partner)}, -1L)"))
     matches = _matches(pairs, [key], [inner, outer], [key, partner], amounts)
     return matches.groupBy(key, F.when(F.col("band") == 1, F.col(partner)).alias(partner)).agg(*_sums(amounts))
 
@@ -107,13 +130,19 @@ def measure_pairs(pairs: DataFrame, keys: Sequence[str], squared_limit: str) ->
     return folded.where(f"{SQUARED_DISTANCE} <= _bound").selectExpr(*map(quoted, keys), distance)
 
 
-def _candidates(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, distance: float, cell: float | None = None, pairing: Pairing | None = None
+) -> DataFrame:
     """The pairs whose boxes are near, with a lower bound ``_gap`` and an upper bound ``_reach`` on their distance."""
     shared = set(attribute_columns(left)) & set(attribute_columns(right))
     if shared:
         raise ValueError(f"both layers have the column {', '.join(sorted(shared))}; rename it on one side")
-    sides = contact.outlines(left, "a_"), contact.outlines(right, "b_")
-    pairs = box_pairs(*sides, distance + RESOLUTION_M / 2, contact.RUN_BYTES, cell)
+    left, right = contact.outlines(left, "a_"), contact.outlines(right, "b_")
+    if pairing:
+        left = left.withColumn("a_lane", F.expr(f"explode({pairing.lanes})"))
+        right = right.withColumn("b_lane", F.expr(pairing.lane))
+    pairs = box_pairs(left, right, distance + RESOLUTION_M / 2, contact.RUN_BYTES, cell, cut=True)
+    pairs = pairs.where(pairing.condition) if pairing else pairs
     return pairs.selectExpr("*", f"{box_gap_sql('a_', 'b_')} AS _gap", f"{box_reach_sql('a_', 'b_')} AS _reach")
 
 
@@ -135,16 +164,25 @@ def _matches(
     rows = contact.unfold(pairs, settled=is_settled, certain=is_match, enough=f"CASE {smallest_in_doubt} END")
 
     identity = [F.expr(f"if({is_settled}, -1L, b_row) AS _pair")]
+    exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
+    if _in_pieces(pairs):
+        pair = [quoted(name) for name in dict.fromkeys([*by, *left_keys, *amounts, "b_shape"])]
+        pieces = rows.groupBy(*pair, "band", *identity, *MEETING_PLACE).agg(*contact.folding()).select(*pair, exact_band)
+        nearest = pieces.where(is_match).groupBy(*pair).agg(F.min("band").alias("band"))
+        return nearest.select(*map(quoted, [*by, "band", *amounts]))
     for name in (name for name in left_keys if name not in by):
         # Spark's quickest hash table takes no null keys.
         blank = "0" if isinstance(pairs.schema[name].dataType, NumericType) else "NULL"
         identity.append(F.expr(f"if({is_settled}, {blank}, {quoted(name)})"))
     groups = rows.groupBy(*map(quoted, by), "band", *identity, *MEETING_PLACE)
     folded = groups.agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
-    exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
     return folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts]).where(is_match)
 
 
+def _in_pieces(pairs: DataFrame) -> bool:
+    return "b_shape" in pairs.columns
+
+
 def _once(folded: DataFrame, amount: str) -> Column:
     """An unfolded pair repeats its amount on each of its edge rows; take it once."""
     divided_by = "DIV" if isinstance(folded.schema[amount].dataType, LongType) else "/"

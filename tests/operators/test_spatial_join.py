@@ -13,7 +13,7 @@ from blockreach.operators.buffers import buffer
 from blockreach.operators.layers import point_layer
 from blockreach.operators.nearest import nearest
 from blockreach.operators.point_sums import sum_near_points
-from blockreach.operators.spatial_join import distance_join, pairs_within, spatial_join, sum_within
+from blockreach.operators.spatial_join import candidate_pairs, distance_join, pairs_within, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
 from tests.support.plane import Shape
@@ -165,6 +165,14 @@ def test_a_cell_that_is_crowded_on_both_sides_is_split_and_loses_no_pair(spark,
     assert max(by_task) < sum(by_task) / 2
 
 
+def test_a_diagonal_line_meets_candidates_in_proportion_to_its_length(spark):
+    lattice = spark.range(200 * 200).selectExpr("id AS a", "1e6 + id DIV 200 * 250 AS x", "1e6 + id % 200 * 250 AS y")
+    sites = point_layer(lattice, "x", "y", 3116).drop("x", "y")
+    lines = layer(spark, "b", [line([[1_010, 1_130], [1_010 + 12 * n, 1_130 + 11 * n]]) for n in (1_000, 4_000)])
+    met = dict(candidate_pairs(sites, lines, 300).groupBy("b").count().collect())
+    assert 3.5 < met[2] / met[1] < 4.5 and met[2] < 200 * 200 / 10
+
+
 def test_point_sums_in_and_around_dense_clusters(spark, strategy):
     rng = np.random.default_rng(7)
     places = 1e6 + np.concatenate([rng.normal(0, 0.5, (2_500, 2)), rng.integers(-90, 90, (900, 2)), [[900, 0]]])
