@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.functions.times import utc_month
-from blockreach.operators.layers import point_layer
+from blockreach.operators.history import with_validity
+from blockreach.operators.layers import point_layer, usable
 
 STATE_SCHEMA = "stop_id bigint, edited_at timestamp, edit_id bigint, present boolean, lon double, lat double"
 _STATE = ("edited_at", "edit_id", "present", "lon", "lat")
@@ -43,6 +44,16 @@ def latest_states(states: DataFrame, *summaries: Column, by: tuple[str, ...] = (
     return latest.select("*", "state.*").drop("state")
 
 
+def stop_versions(stops: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every usable position that a stop has had, as a point layer with ``valid_from`` and ``valid_to``.
+
+    Of the edits to a stop at one instant, only that with the greatest id ever holds.
+    """
+    states = initial_states(stops).unionByName(edited_states(edits)).withColumn("instant", F.col("edited_at"))
+    versions = with_validity(latest_states(states, by=("instant",)), "stop_id", "instant")
+    return usable(point_layer(versions.where("present").select("stop_id", "valid_from", "valid_to", "lon", "lat")))
+
+
 def transitions(current: DataFrame, arriving: DataFrame) -> DataFrame:
     """The arriving states that supersede the current ones, each with the one it replaces as the struct ``old``."""
     known = current.select("stop_id", F.struct(*_STATE).alias("old"))
