@@ -35,6 +35,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SPLIT_BYTES = 128 << 20
+_STEPS_AT_ONCE = 8
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
@@ -117,7 +118,7 @@ def release_shuffles(spark: SparkSession) -> None:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results, so that each fills the cores the others leave idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
@@ -181,6 +182,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_limit(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism

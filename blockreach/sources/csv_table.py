@@ -10,6 +10,7 @@ import functools
 import re
 import urllib.parse
 from collections import defaultdict
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from blockreach.functions.cells import empty_to_null, find_column
 from blockreach.functions.sqltext import quoted
 from blockreach.operators.master import LINE
 from blockreach.operators.ordering import row_positions
-from blockreach.sources import files
+from blockreach.session import input_bytes, split_limit
+from blockreach.sources import csv_splits, files
 from blockreach.sources.editions import new_edition, require_edition
 
 _DIALECT = {
@@ -29,8 +31,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file whose cells may hold line breaks is read by a single task, so files are kept short.
+# Most readers give a file whose cells may hold line breaks to a single task, so files are kept short.
 _ROWS_PER_FILE = 1_000_000
+# The endings by which Spark knows a compressed file.
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 _FIRST_RECORD = re.compile(rb'[\r\n]*((?:"[^"]*"?|[^"\r\n]+)*)')
 _HEADER_BYTES = 2_048
 _FILES_AT_ONCE = 16
@@ -49,11 +53,22 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Load a CSV file, folder or output of ``write_csv``, with every cell as text and empty ones as null.
 
     The files of a folder may have different headers. Columns are matched by name, and are null where a file lacks them.
+    A file beyond ``spark.sql.files.maxPartitionBytes`` is read by several tasks, unless it is compressed.
     """
     groups = _files_by_header(spark, require_edition(spark, location))
-    parts = [spark.read.options(multiLine=True, **_DIALECT).csv(paths) for paths in groups]
-    table = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in table.columns})
+    return _united(_in_splits_if_large(_read_whole_files(spark, paths), paths) for paths in groups)
+
+
+def read_numbered_csv(spark: SparkSession, location: str, split_bytes: int | None = None) -> DataFrame:
+    """Load uncompressed CSV with one header in parallel: each record's ``record_no``, ``first_line`` and ``cells``.
+
+    The cells are text, and null if empty. ``csv_splits.read_records`` has the details.
+    """
+    groups = _files_by_header(spark, require_edition(spark, location))
+    whole = _read_whole_files(spark, groups[0])
+    if len(groups) > 1 or not whole.columns or _is_compressed(whole):
+        raise ValueError(f"{location} must be uncompressed CSV with one and the same header in every file")
+    return _numbered(whole, groups[0], split_bytes)
 
 
 def read_master_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -61,12 +76,47 @@ def read_master_csv(spark: SparkSession, location: str) -> DataFrame:
 
     A row that someone added without a line number comes after all others.
     """
-    table = read_csv(spark, location)
-    if find_column(table, LINE):
+    groups = _files_by_header(spark, require_edition(spark, location))
+    parts = [_read_whole_files(spark, paths) for paths in groups]
+    if any(find_column(part, LINE) for part in parts):
+        table = _united(map(_in_splits_if_large, parts, groups))
         return table.withColumn(LINE, F.coalesce(F.col(LINE).try_cast("bigint"), F.lit(2**63 - 1)))
-    located = table.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
-    numbered = row_positions(located, ["_file", "_row"])
-    return numbered.select((F.col("position") + 1).alias(LINE), *map(quoted, table.columns))
+    if len(parts) == 1 and parts[0].columns and not _is_compressed(parts[0]):
+        return _numbered(parts[0], groups[0]).select(F.col("record_no").alias(LINE), "cells.*")
+    places = {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}
+    numbered = row_positions(_united(_nulled(part).withColumns(places) for part in parts), list(places))
+    return numbered.select((F.col("position") + 1).alias(LINE), *map(quoted, _united(parts).columns))
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.options(multiLine=True, **_DIALECT).csv(paths)
+
+
+def _in_splits_if_large(whole: DataFrame, paths: list[str]) -> DataFrame:
+    """The same rows as Spark's own reader gives, which is quicker for files that one task may read."""
+    limit = split_limit(whole.sparkSession)
+    if input_bytes(whole) > limit and not _is_compressed(whole):
+        if not whole.sparkSession.read.format("binaryFile").load(paths).where(F.col("length") > limit).isEmpty():
+            return _numbered(whole, paths, min(limit, csv_splits.MAX_SPLIT_BYTES)).select("cells.*")
+    return _nulled(whole)
+
+
+def _numbered(whole: DataFrame, paths: list[str], split_bytes: int | None = None) -> DataFrame:
+    records = csv_splits.read_records(whole.sparkSession, paths, whole.columns, _DIALECT, split_bytes)
+    cells = [empty_to_null(F.col("cells")[name]).alias(name) for name in whole.columns]
+    return records.withColumn("cells", F.struct(*cells))
+
+
+def _is_compressed(whole: DataFrame) -> bool:
+    return any(path.endswith(_COMPRESSED) for path in whole.inputFiles())
+
+
+def _nulled(table: DataFrame) -> DataFrame:
+    return table.withColumns({name: empty_to_null(F.col(quoted(name))) for name in table.columns})
+
+
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def _files_by_header(spark: SparkSession, edition: str) -> list[list[str]]:
