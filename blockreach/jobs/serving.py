@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.functions.documents import to_document
+from blockreach.functions.documents import WRITE_OPTIONS, to_document
 from blockreach.functions.sqltext import quoted
 from blockreach.functions.urls import ImageStore
 from blockreach.operators import master
-from blockreach.operators.listings import FEED_COLUMNS, newest_listings, with_galleries
+from blockreach.operators.layers import require_columns
+from blockreach.operators.listings import FEED_COLUMNS, newest_listings, with_cover_url, with_galleries
 from blockreach.operators.ordering import row_positions
 from blockreach.session import materialize
-from blockreach.sources.stored import write_documents
+from blockreach.sources.stored import read_documents, write_documents
 from blockreach.sources.views import read_view
 
 
@@ -62,7 +63,7 @@ def top(table: DataFrame, weights: Mapping[str, float], n: int = master.DEFAULT_
 def feed(listings: DataFrame, store: ImageStore, limit: int = 20, columns: Sequence[str] | None = None) -> Answer:
     """The newest listings with their cover addresses: ``{items}``. As one document, it is no longer than a page."""
     if limit > master.MAX_PAGE_ROWS:
-        raise ValueError(f"limit must be at most {master.MAX_PAGE_ROWS}, got {limit}")
+        raise ValueError(f"limit must be at most {master.MAX_PAGE_ROWS}, got {limit}; export the feed for more")
     newest = materialize(newest_listings(listings, store, limit, columns))
     return Answer(newest, newest.agg(to_document(_in_order("place", newest.columns[1:]).alias("items"))))
 
@@ -80,6 +81,28 @@ def feed_from_view(
     return feed(read_view(spark, view, needed, jdbc=jdbc), store, limit, columns)
 
 
+def export_feed(
+    spark: SparkSession,
+    view: str,
+    store: ImageStore,
+    target: str,
+    columns: Sequence[str] | None = None,
+    limit: int | None = None,
+    jdbc: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Store the rows of a view as JSON, one item per line with its ``cover_url``, and return them as read back.
+
+    By default all rows and columns are exported, in no order and without a shuffle. The view needs no column but
+    ``cover_path``, which is exported only if it is among the ``columns``. Null fields are written out.
+    """
+    hidden = ["cover_path"] if columns and "cover_path" not in map(str.lower, columns) else []
+    rows = read_view(spark, view, columns and [*columns, *hidden], limit, jdbc)
+    require_columns(rows, "cover_path")
+    items = with_cover_url(rows, store).drop(*hidden)
+    write_documents(items.select(to_document("*")), target)
+    return read_documents(spark, target).select(F.inline(F.array(F.from_json("value", items.schema, WRITE_OPTIONS))))
+
+
 def publish_details(
     listings: DataFrame, images: DataFrame, store: ImageStore, target: str, ids: Sequence[str] | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blockreach.functions.sqltext import quoted
+from blockreach.operators.layers import require_columns
 
 
 def read_view(
@@ -19,9 +20,15 @@ def read_view(
     """Chosen columns of a view, up to ``limit`` rows in no particular order.
 
     ``jdbc`` holds the options of Spark's JDBC source, such as ``url`` and ``partitionColumn``; Spark then pushes the
-    columns and the limit to the database. Without it the name is looked up in the session's catalog.
+    columns and the limit to the database. Without it the name is looked up in the session's catalog. Raises
+    ``ValueError`` for an unknown view or column.
     """
+    if limit is not None and limit < 0:
+        raise ValueError(f"limit must not be negative, got {limit}")
+    if not (jdbc or spark.catalog.tableExists(name)):
+        raise ValueError(f"there is no view or table called {name}")
     view = spark.read.format("jdbc").options(**jdbc, dbtable=name).load() if jdbc else spark.table(name)
     if columns:
+        require_columns(view, *columns)
         view = view.select(*map(quoted, columns))
     return view if limit is None else view.limit(limit)

@@ -75,6 +75,18 @@ def test_the_feed_keeps_null_fields(listings):
     assert json.loads(serving.feed(listings, STORE, limit=0).json()) == {"items": []}
 
 
+def test_an_export_takes_any_number_of_rows_from_any_view_with_covers(spark, tmp_path):
+    spark.range(6_000).selectExpr("id", "if(id = 0, '', 'c') AS cover_path").createOrReplaceTempView("covers")
+    assert serving.export_feed(spark, "covers", STORE, str(tmp_path), ["id"]).count() == 6_000
+    documents = {row.value for row in read_documents(spark, str(tmp_path)).collect()}
+    assert {'{"id":0,"cover_url":null}', f'{{"id":5999,"cover_url":"{PREFIX}c"}}'} < documents
+    limited = serving.export_feed(spark, "covers", STORE, str(tmp_path), limit=7)
+    assert (limited.count(), limited.columns) == (7, ["id", "cover_path", "cover_url"])
+    for view, columns, named in (("nowhere", None, "nowhere"), ("covers", ["id", "price"], "no column price")):
+        with pytest.raises(ValueError, match=named):
+            serving.export_feed(spark, view, STORE, str(tmp_path), columns)
+
+
 def test_detail_documents_for_chosen_ids(spark, listings, tmp_path):
     schema = "image_id bigint, listing_id string, sort_order int, image_path string"
     images = table(spark, schema, [(1, "aa", None, ""), (2, "aa", 3, "p"), (3, "bb", 1, "q")])
