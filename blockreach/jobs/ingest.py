@@ -3,26 +3,48 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
+import re
 import time
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.documents import json_text
 from blockreach.operators.layers import reproject
 from blockreach.operators.master import BLOCK_ID, CODE
 from blockreach.operators.ordering import running_sum
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize, side_by_side
-from blockreach.sources import downloads, files, pages
+from blockreach.sources import attributes, downloads, files, pages
 from blockreach.sources.locations import store_layer
 from blockreach.sources.service import FeatureService
 from blockreach.sources.stored import write_layer, write_table
 from blockreach.sources.tables import SCHEMAS, Tables
 
 BLOCK_LAYER = "blocks"
+# Every layer has a schema of its own, and so a write of its own.
+MAX_LAYERS = 1_000
+
+
+@dataclass(frozen=True)
+class Columns:
+    """Which attributes become columns: all of them, or the ``fields`` listed. Their types are found from the data.
+
+    ``types`` overrules that, by layer and attribute, and gives a column even if no feature has the attribute. A value
+    that does not fit such a type is null.
+    """
+
+    fields: Collection[str] | None = None
+    types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
+# Block codes are text, even if a service sends all of them as numbers.
+CODE_AS_TEXT = Columns(types={BLOCK_LAYER: {CODE.upper(): "string"}})
 
 
 class IncompleteDownload(RuntimeError):
@@ -76,34 +98,55 @@ def finish_download(tables: Tables, service: FeatureService, download_id: int, a
         raise IncompleteDownload(f"download {download_id} is {report.asDict() if report else 'unknown'}")
 
 
+def ingest_all_layers(tables: Tables, folder: str, columns: Columns = Columns()) -> dict[str, DataFrame]:
+    """``ingest_layers`` for every layer that the downloads name, into ``layers`` and ``rejects`` under a folder.
+
+    Lines without paths are kept, like polygons without rings.
+    """
+    targets = layer_folders(tables.read("layer_downloads"), f"{folder}/layers")
+    return ingest_layers(tables, targets, f"{folder}/rejects", columns, ("polygon", "line"))
+
+
 def ingest_layers(
-    tables: Tables, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] | None = None
+    tables: Tables,
+    targets: Mapping[str, str],
+    rejects: str,
+    columns: Columns = CODE_AS_TEXT,
+    empty_kinds: Collection[str] = ("polygon",),
 ) -> dict[str, DataFrame]:
     """Store the downloaded features of each layer in ``targets`` there, in metres, and return the stored layers.
 
-    ``fields`` gives, by layer, the attributes to keep and their types; their columns are named in lower case. Any
-    other layer keeps all its attributes as the JSON object ``attributes``, and its block code, if it has one, as a
-    column. Features with a usable shape and polygons without rings are kept. The others, and the pages that failed,
-    are stored at ``rejects`` with a reason. ``fid`` numbers a layer's features in the order of the service, so a rerun
-    gives the same ids.
+    A layer has ``fid``, ``page_id``, ``feature_no``, a typed column for each attribute, and the geometry. ``fid``
+    numbers its features in the order of the service, so a rerun gives the same ids. Features with a usable shape, or an
+    empty one of the ``empty_kinds``, are kept. The others, and the pages that failed, are stored at ``rejects`` with a
+    reason.
     """
     wanted = tables.read("layer_downloads").where(F.col("layer").isin(*targets))
-    return store_delivery(parse_delivery(tables.read_spread("layer_pages"), wanted, targets), targets, rejects, fields)
+    delivery = parse_delivery(tables.read_spread("layer_pages"), wanted, targets, empty_kinds)
+    return store_delivery(delivery, targets, rejects, columns)
+
 
+def layer_folders(known: DataFrame, folder: str) -> dict[str, str]:
+    """A folder for each layer that the ``known`` downloads name. A name that is unsafe in a path is made safe."""
+    names = [name for (name,) in known.select("layer").dropna().distinct().coalesce(1).head(MAX_LAYERS + 1)]
+    if len(names) > MAX_LAYERS:
+        raise ValueError(f"the downloads name over {MAX_LAYERS} layers; choose those to store in one run")
+    return {name: f"{folder}/{_folder_name(name)}" for name in sorted(names)}
 
-def parse_delivery(saved: DataFrame, known: DataFrame, layers: Collection[str]) -> Delivery:
+
+def parse_delivery(
+    saved: DataFrame, known: DataFrame, layers: Collection[str], empty_kinds: Collection[str] = ("polygon",)
+) -> Delivery:
     """Parse the ``saved`` pages of the ``known`` downloads, and decode the shapes of these ``layers``.
 
-    The ids follow from the sizes of the pages, so no feature has to be sorted.
+    A feature that is not to be stored gets a ``reason``. The ids follow from the sizes of the pages, so no feature has
+    to be sorted.
     """
     replies = pages.parse_pages(pages.of_downloads(saved, known)).withColumn("count", F.array_size("features"))
     entries = pages.explode_features(replies, keep_empty=True)
     entries = entries.withColumn("shape", F.when(F.col("layer").isin(*layers), F.col("shape")))
-    facts = {
-        "reason": F.expr("if(outcome = 'ok' OR outcome = 'empty' AND geometry.kind = 'polygon', NULL, outcome)"),
-        "object_id": pages.attribute(pages.OBJECT_ID),
-        CODE: pages.attribute(CODE.upper()),
-    }
+    is_kept = (F.col("outcome") == "ok") | (F.col("outcome") == "empty") & F.col("geometry.kind").isin(*empty_kinds)
+    facts = {"reason": F.when(is_kept, None).otherwise(F.col("outcome")), "object_id": pages.attribute(pages.OBJECT_ID)}
     entries = materialize(reproject(pages.decode_geometry(entries)).withColumns(facts))
 
     replies = entries.where("coalesce(feature_no, 0) = 0").select("layer", *pages.PAGE_KEY, "page_id", "fault", "count")
@@ -114,14 +157,16 @@ def parse_delivery(saved: DataFrame, known: DataFrame, layers: Collection[str])
 
 
 def store_delivery(
-    delivery: Delivery, targets: Mapping[str, str], rejects: str, fields: Mapping[str, Mapping[str, str]] | None = None
+    delivery: Delivery, targets: Mapping[str, str], rejects: str, columns: Columns = CODE_AS_TEXT
 ) -> dict[str, DataFrame]:
     """The storing half of ``ingest_layers``."""
-    features = delivery.features.where("feature_no IS NOT NULL")
+    features = delivery.features.where(F.isnotnull("feature_no") & F.col("layer").isin(*targets))
     failed = delivery.failed.select("layer", "page_id", F.col("fault").alias("reason"))
     refused = features.select("layer", "page_id", "feature_no", "reason").unionByName(failed, allowMissingColumns=True)
     refused = refused.where(F.isnotnull("reason") & F.col("layer").isin(*targets))
-    writes = [partial(_store, features, layer, target, (fields or {}).get(layer)) for layer, target in targets.items()]
+    found = attributes.layer_schemas(features, columns.fields)
+    schemas = {layer: found.get(layer, {}) | dict(columns.types.get(layer, {})) for layer in targets}
+    writes = [partial(_store, features, layer, target, schemas[layer]) for layer, target in targets.items()]
     return dict(zip(targets, side_by_side(features.sparkSession, *writes, partial(write_table, refused, rejects))))
 
 
@@ -139,20 +184,22 @@ def decode_layers(tables: Tables, target: str, rejects: str) -> DataFrame:
     ``target``. The others are stored at ``rejects``.
     """
     features = pages.page_features(tables.read_spread("layer_pages"), tables.read("layer_downloads"))
-    features = materialize(pages.decode_geometry(features).withColumn("attributes", F.to_json("attributes")))
+    features = materialize(pages.decode_geometry(features).withColumn("attributes", json_text(F.col("attributes"))))
     write_layer(features.where("outcome = 'ok'").drop("outcome"), target, partition_by=["layer"])
     write_table(features.where("outcome != 'ok'").drop("geometry"), rejects)
     return features
 
 
-def _store(features: DataFrame, layer: str, target: str, fields: Mapping[str, str] | None) -> DataFrame:
-    kept = features.where((F.col("layer") == layer) & F.isnull("reason"))
-    if fields is None:
-        has_code = layer == BLOCK_LAYER or not kept.where(F.isnotnull(CODE)).isEmpty()
-        cells = [*([CODE] if has_code else []), F.to_json("attributes").alias("attributes")]
-    else:
-        cells = [cell.alias(name.lower()) for name, cell in pages.attribute_cells(fields).items()]
-    return store_layer(kept.select(BLOCK_ID, "page_id", "feature_no", *cells, "geometry"), target)
+def _store(features: DataFrame, layer: str, target: str, schema: Mapping[str, str]) -> DataFrame:
+    kept, origin = features.where((F.col("layer") == layer) & F.isnull("reason")), [BLOCK_ID, "page_id", "feature_no"]
+    cells = attributes.typed_columns(dict(sorted(schema.items())), [*origin, "geometry", "srid"])
+    return store_layer(kept.select(*origin, *cells, "geometry"), target)
+
+
+def _folder_name(layer: str) -> str:
+    """The hash keeps apart the names that are equal once they are safe, also where paths ignore case."""
+    safe = re.sub("[^a-z0-9]+", "_", layer.lower()).strip("_")[:80] or "layer"
+    return safe if safe == layer else f"{safe}-{hashlib.sha256(layer.encode()).hexdigest()[:12]}"
 
 
 def _append(tables: Tables, name: str, rows: DataFrame) -> None:
