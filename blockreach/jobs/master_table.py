@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blockreach.jobs import download, ingest
 from blockreach.operators.counts import WALK_M
-from blockreach.operators.master import conflicting_codes, layer_counts, refresh_scores, scores_from_counts
+from blockreach.operators.layers import require_columns
+from blockreach.operators.master import (
+    CODE,
+    LINE,
+    code_as_text,
+    conflicting_codes,
+    layer_counts,
+    refresh_scores,
+    scores_from_counts,
+)
 from blockreach.session import materialize, side_by_side
-from blockreach.sources.csv_table import read_master_csv, write_csv
-from blockreach.sources.editions import current_edition
+from blockreach.sources.csv_table import read_master_csv, read_numbered_csv, write_csv
+from blockreach.sources.editions import current_edition, new_edition
+from blockreach.sources.service import Service
 from blockreach.sources.stored import write_table
 
 
@@ -19,6 +32,11 @@ def conflicts_location(location: str) -> str:
     return f"{location.rstrip('/')}_conflicts"
 
 
+def downloads_location(location: str) -> str:
+    """Where refreshes from a service keep their downloads, one edition each."""
+    return f"{location.rstrip('/')}_downloads"
+
+
 def update_master_table(
     blocks: DataFrame,
     layers: Mapping[str, DataFrame],
@@ -46,3 +64,44 @@ def update_master_table(
     )
     write_table(conflicts, conflicts_location(location))
     return write_csv(table, location)
+
+
+def refresh_from_service(
+    blocks: DataFrame,
+    downloads: DataFrame,
+    layers: Sequence[str],
+    service: Service,
+    location: str,
+    distance: float = WALK_M,
+    at_least_one: bool = True,
+    strict: bool = False,
+    folder: str | None = None,
+    attempts: int = download.ATTEMPTS,
+) -> DataFrame:
+    """Fetch the named amenity ``layers`` and ``update_master_table`` with them, in one run.
+
+    A download that fails is skipped and reported, like those that are short or have no count. If ``strict``, a failed
+    download raises ``IncompleteDownload`` instead, and the earlier table stays as it is. Each refresh fetches anew, into
+    an edition of ``downloads_location``; name the ``folder`` of a stopped one to go on with the pages that it holds.
+    """
+    blocks, wanted = code_as_text(blocks), downloads.where(F.col("layer").isin(*layers))
+    with nullcontext(folder) if folder else new_edition(blocks.sparkSession, downloads_location(location)) as folder:
+        fetched = download.fetch_downloads(wanted, service, folder, attempts)
+        if strict and (failed := fetched.report.where("outcome = 'failed'").count()):
+            raise ingest.IncompleteDownload(f"{failed} of the downloads in {folder} failed; the table was not changed")
+        targets = {name: f"{folder}/layers/{name}" for name in layers}
+        amenities = download.store_downloads(fetched, folder, targets, ingest.Columns(fields=[])).layers
+    return update_master_table(blocks, amenities, location, distance, at_least_one)
+
+
+def import_master_table(spark: SparkSession, source: str, location: str, split_bytes: int | None = None) -> DataFrame:
+    """Take over a table that another tool wrote as one CSV file, so that browsing follows the order of its records.
+
+    Many tasks read the file at once. Every cell stays the text that it is. Returns the records that were stored, as
+    ``read_numbered_csv`` gives them. Raises ``FileNotFoundError`` without the file, and ``ValueError`` without codes.
+    """
+    records = materialize(read_numbered_csv(spark, source, split_bytes))
+    require_columns(cells := records.select("cells.*"), CODE)
+    kept = [F.col("cells")[name].alias(name) for name in cells.drop(LINE).columns]
+    write_csv(records.select(F.col("record_no").alias(LINE), *kept), location)
+    return records

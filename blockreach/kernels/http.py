@@ -22,18 +22,9 @@ def get(url: str, parameters: Mapping[str, str], timeout: float) -> tuple[int |
         return None, None
 
 
-def fetch_pages(
-    batches: Iterator[pa.RecordBatch], transport: Callable, parameters: Mapping[str, str], timeout: float
-) -> Iterator[pa.RecordBatch]:
-    """One reply per request. Each is handed on at once, as bodies are large."""
-    for batch in batches:
-        for row, request in enumerate(batch.to_pylist()):
-            page = {
-                "where": request["where_clause"],
-                "resultOffset": str(request["result_offset"]),
-                "resultRecordCount": str(request["expected_features"]),
-            }
-            status, body = transport(request["query_url"], {**parameters, **page}, timeout)
-            reply = batch.slice(row, 1).select(["download_id", "result_offset"])
-            reply = reply.append_column("http_status", pa.array([status], pa.int32()))
-            yield reply.append_column("page_body", pa.array([body], pa.string()))
+def fetch(batches: Iterator[pa.RecordBatch], transport: Callable, timeout: float) -> Iterator[pa.RecordBatch]:
+    """Each request's row with its reply. That is handed on at once, as bodies are large."""
+    for request in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        status, body = transport(request["url"][0].as_py(), dict(request["parameters"][0].as_py()), timeout)
+        reply = request.append_column("http_status", pa.array([status], pa.int32()))
+        yield reply.append_column("page_body", pa.array([body], pa.string()))

@@ -18,9 +18,14 @@ def expected_count(downloads: DataFrame) -> Column:
     return documents.typed(documents.members(body)["count"], "bigint")
 
 
+def query_url(layer_url: Column | str = "layer_url") -> Column:
+    """The address of a layer's query operation."""
+    return F.concat(F.regexp_replace(layer_url, r"/+\z", ""), F.lit("/query"))
+
+
 def pending_requests(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """The planned pages of each download that have no good reply yet, with the ``attempts`` made so far."""
-    waiting = _planned_pages(downloads).join(_answers(pages), list(PAGE_KEY), "left").where("received IS NULL")
+    waiting = planned_pages(downloads).join(_answers(pages), list(PAGE_KEY), "left").where("received IS NULL")
     return _as_requests(waiting, "least(page_size, total - result_offset)")
 
 
@@ -31,7 +36,7 @@ def missing_stretches(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     pages of the size that it had, up to the next offset that has been tried.
     """
     answers = _answers(pages).join(downloads, "download_id").withColumn("total", expected_count(downloads))
-    starts = _planned_pages(downloads).unionByName(answers, allowMissingColumns=True).where("page_size > 0")
+    starts = planned_pages(downloads).unionByName(answers, allowMissingColumns=True).where("page_size > 0")
     starts = starts.groupBy(*PAGE_KEY, "layer_url", "where_clause", "page_size", "total")
     starts = starts.agg(F.max("attempts").alias("attempts"), F.coalesce(F.max("received"), F.lit(0)).alias("received"))
     planned = F.expr("result_offset - result_offset % page_size")
@@ -74,7 +79,7 @@ def audit_entries(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     return report.join(found, "download_id", "left").fillna(0, found.columns).withColumn("verdict", verdict)
 
 
-def _planned_pages(downloads: DataFrame) -> DataFrame:
+def planned_pages(downloads: DataFrame) -> DataFrame:
     """One row per download and ``result_offset``. A very large download is listed in stretches, by many tasks."""
     counted = downloads.withColumn("total", evaluated(expected_count(downloads))).where("total > 0 AND page_size > 0")
     stretch = f"bigint(page_size) * {_PAGES_PER_STRETCH}"
@@ -92,7 +97,7 @@ def _answers(pages: DataFrame) -> DataFrame:
 def _as_requests(offsets: DataFrame, features: str) -> DataFrame:
     return offsets.select(
         *PAGE_KEY,
-        F.concat(F.regexp_replace("layer_url", r"/+\z", ""), F.lit("/query")).alias("query_url"),
+        query_url().alias("query_url"),
         "where_clause",
         F.expr(features).alias("expected_features"),
         F.coalesce("attempts", F.lit(0)).alias("attempts"),

@@ -1,25 +1,40 @@
-"""Requests to a live paged feature service. Executors fetch the pages, and every reply is kept as it came."""
+"""Requests to a paged feature service, and the two things that can answer them: the service, or its saved replies.
+
+A table of *downloads* says what to fetch. Requests are rows with a ``url`` and a map of query ``parameters``, and a
+reply is its request's row with an ``http_status`` and a ``page_body``, both null if none came.
+"""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockreach.kernels import http
-from blockreach.sources.pages import PAGE_KEY
+from blockreach.operators.ordering import first_places_per_group
+from blockreach.operators.skew import lookup
+from blockreach.session import materialize
+from blockreach.sources.downloads import query_url
+from blockreach.sources.pages import OBJECT_ID, PAGE_KEY
+from blockreach.sources.tables import Tables
 
 # Takes a URL, query parameters and a timeout in seconds. Returns status and body, both None without a reply.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
 
-_REPLY = "download_id bigint, result_offset bigint, http_status int, page_body string"
+DOWNLOADS = (
+    "download_id bigint, layer string, layer_url string, where_clause string, out_fields string, page_size int, "
+    "order_by string"
+)
+_REPLY = "http_status int, page_body string"
 
 
 @dataclass(frozen=True)
-class FeatureService:
+class LayerQuery:
     """One layer of a service, and what to ask of it. The service itself applies ``where`` and ``out_fields``."""
 
     layer_url: str
@@ -27,14 +42,125 @@ class FeatureService:
     out_fields: str = "*"
     page_size: int = 2_000
     # Without a fixed order, pages may overlap or leave features out.
-    order_by: str = "OBJECTID"
+    order_by: str = OBJECT_ID
+
+
+class Service(Protocol):
+    """What answers requests. Replies are stored after every ``requests_per_wave``, or only at the end of a pass."""
+
+    requests_per_wave: int | None
+    # The wait before failed requests are made again. It doubles each time.
+    retry_pause_s: float
+
+    def downloads(self, spark: SparkSession, layers: Mapping[str, LayerQuery]) -> DataFrame:
+        """The downloads that bring these named layers."""
+
+    def counts(self, requests: DataFrame) -> DataFrame:
+        """The replies to count requests."""
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        """The replies to page requests, each of which also has its 1-based ``attempt``."""
+
+
+def as_downloads(table: DataFrame) -> DataFrame:
+    """The columns of ``DOWNLOADS``. A table that names no fields or order asks for all fields, by object id."""
+    defaults = {"out_fields": LayerQuery.out_fields, "order_by": LayerQuery.order_by}
+    filled = table.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in table.columns})
+    return filled.to(StructType.fromDDL(DOWNLOADS)).fillna(defaults)
+
+
+def count_request() -> dict[str, Column]:
+    """The ``url`` and ``parameters`` that ask how many features a download will bring."""
+    return _request(where=F.col("where_clause"), returnCountOnly=F.lit("true"))
+
+
+def page_request(features: Column) -> dict[str, Column]:
+    """The ``url`` and ``parameters`` that ask for so many features from a download's ``result_offset``, in degrees."""
+    return _request(
+        where=F.col("where_clause"),
+        outFields=F.col("out_fields"),
+        orderByFields=F.col("order_by"),
+        returnGeometry=F.lit("true"),
+        outSR=F.lit("4326"),
+        resultOffset=F.col("result_offset"),
+        resultRecordCount=features,
+    )
+
+
+@dataclass(frozen=True, kw_only=True)
+class LiveService:
+    """Executors make the requests, no more than ``connections`` at a time."""
+
     connections: int = 8
     count_timeout_s: float = 60.0
     page_timeout_s: float = 120.0
-    # The wait before failed requests are made again. It doubles each time.
+    requests_per_wave: int = 10_000
     retry_pause_s: float = 1.0
     transport: Transport = http.get
 
+    def downloads(self, spark: SparkSession, layers: Mapping[str, LayerQuery]) -> DataFrame:
+        """One download for each layer."""
+        rows = [(number, name, *astuple(query)) for number, (name, query) in enumerate(sorted(layers.items()), 1)]
+        return spark.createDataFrame(rows, DOWNLOADS)
+
+    def counts(self, requests: DataFrame) -> DataFrame:
+        return self._fetch(requests, self.count_timeout_s)
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        return self._fetch(requests, self.page_timeout_s)
+
+    def _fetch(self, requests: DataFrame, timeout: float) -> DataFrame:
+        fetch = functools.partial(http.fetch, transport=self.transport, timeout=timeout)
+        dealt = requests.repartition(self.connections, *PAGE_KEY)
+        return dealt.mapInArrow(fetch, StructType([*requests.schema, *StructType.fromDDL(_REPLY)]))
+
+
+@dataclass(frozen=True)
+class SavedReplies:
+    """Answers from the tables ``layer_downloads`` and ``layer_pages``, by joins and without any network.
+
+    The nth request for a page gets the nth saved reply for it. A request gets none if there are fewer, or if its address
+    or filter is not that of the saved download.
+    """
+
+    tables: Tables
+    requests_per_wave = None
+    retry_pause_s = 0.0
+
+    def downloads(self, spark: SparkSession, layers: Mapping[str, LayerQuery]) -> DataFrame:
+        """The saved downloads from each address, with their own page sizes; only those with its filter, if it has one."""
+        saved, found = self.tables.read("layer_downloads"), []
+        for name, query in layers.items():
+            has_filter = (F.col("where_clause") == query.where) | (query.where == LayerQuery.where)
+            own = saved.where((query_url() == query_url(F.lit(query.layer_url))) & has_filter)
+            found.append(own.withColumns({"layer": F.lit(name), "out_fields": F.lit(query.out_fields)}))
+        return as_downloads(functools.reduce(DataFrame.union, found))
+
+    def counts(self, requests: DataFrame) -> DataFrame:
+        status = F.when(F.col("is_saved"), 200).alias("http_status")
+        return self._recognised(requests).select(*requests.columns, status, F.col("count_body").alias("page_body"))
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        """Replies are chosen by their keys alone, so that each body moves once at most."""
+        saved, (attempts,) = self.tables.read_spread("layer_pages"), requests.agg(F.max("attempt")).first()
+        turns = first_places_per_group(saved.select(*PAGE_KEY, "page_id"), PAGE_KEY, [F.col("page_id")], attempts or 0)
+        turns = turns.selectExpr(*PAGE_KEY, "place AS attempt", "true AS is_saved", "page_id")
+        chosen = materialize(self._recognised(requests).join(turns, [*PAGE_KEY, "attempt", "is_saved"], "left"))
+        answered = lookup(saved.drop(*PAGE_KEY), chosen.where("page_id IS NOT NULL"), ["page_id"], ["page_id"], "inner")
+        replies = answered.unionByName(chosen.where("page_id IS NULL"), allowMissingColumns=True)
+        return replies.select(*requests.columns, "http_status", "page_body")
+
+    def _recognised(self, requests: DataFrame) -> DataFrame:
+        saved = self.tables.read("layer_downloads").withColumns({"url": query_url(), "is_saved": F.lit(True)})
+        keys = ["download_id", "url", "where_clause"]
+        asked = requests.withColumn("where_clause", F.col("parameters")["where"])
+        return asked.join(saved.select(*keys, "is_saved", "count_body"), keys, "left")
+
+
+@dataclass(frozen=True)
+class FeatureService(LayerQuery, LiveService):
+    """A single layer of a live service, for a download that is recorded in the page tables."""
+
     def fetch_count(self) -> str | None:
         """The body of the reply to the count request."""
         parameters = {"f": "json", "where": self.where, "returnCountOnly": "true"}
@@ -42,20 +168,18 @@ class FeatureService:
         return body if status == 200 else None
 
     def fetch_pages(self, pending: DataFrame) -> DataFrame:
-        """Make the requests of ``downloads.missing_stretches``, ``connections`` at a time. One row per reply.
+        """Make the requests of ``downloads.missing_stretches``. One row per reply.
 
         Address, filter and paging are those that the download was started with.
         """
-        # The parameters of the service's query operation; features are asked for in degrees.
-        parameters = {
-            "f": "json",
-            "outFields": self.out_fields,
-            "orderByFields": self.order_by,
-            "returnGeometry": "true",
-            "outSR": "4326",
-        }
-        fetch = functools.partial(
-            http.fetch_pages, transport=self.transport, parameters=parameters, timeout=self.page_timeout_s
-        )
-        requests = pending.repartition(self.connections, *PAGE_KEY)
-        return requests.mapInArrow(fetch, _REPLY).withColumn("fetched_at", F.current_timestamp())
+        asked = pending.withColumns({"out_fields": F.lit(self.out_fields), "order_by": F.lit(self.order_by)})
+        parameters = page_request(F.col("expected_features"))["parameters"].alias("parameters")
+        replies = self.pages(asked.select(*PAGE_KEY, F.col("query_url").alias("url"), parameters))
+        return replies.drop("url", "parameters").withColumn("fetched_at", F.current_timestamp())
+
+
+def _request(**parameters: Column) -> dict[str, Column]:
+    """The parameters are those of the service's query operation."""
+    named = {"f": F.lit("json"), **parameters}
+    values = F.array(*[value.cast("string") for value in named.values()])
+    return {"url": query_url(), "parameters": F.map_from_arrays(F.lit(list(named)), values)}
