@@ -2,25 +2,67 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions import documents
 from blockreach.functions import geometry as geo
-from blockreach.jobs import ingest
+from blockreach.jobs import download, ingest, master_table
 from blockreach.jobs.end_to_end import AMENITY_LAYERS, rank_from_downloads
-from blockreach.operators.master import metric_columns
+from blockreach.operators.master import CODE, LINE, metric_columns
 from blockreach.session import run_folder
-from blockreach.sources import blobs, downloads, pages
+from blockreach.sources import attributes, blobs, downloads, pages
+from blockreach.sources.service import SavedReplies
+from blockreach.sources.stored import read_layer, write_layer
 from blockreach.sources.tables import Tables
 
+_ATTRIBUTE_CELLS = (
+    "layer string, page_id bigint, feature_no int, attribute_name string, value_type string, text_value string, "
+    "number_value double, centre_x double, centre_y double"
+)
+
 
 def ingest_block_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the downloaded blocks as a layer in metres, and describe each stored block by code, size and bounds."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "ingest")
     layer = ingest.ingest_layers(tables, {"blocks": f"{folder}/blocks"}, f"{folder}/rejects")["blocks"]
-    vertices = F.coalesce(geo.vertex_count(), F.lit(0))
-    return layer.select("page_id", "feature_no", "mancodigo", "srid", vertices.alias("vertex_count"), "geometry.bbox.*")
+    vertices = F.coalesce(geo.vertex_count(), F.lit(0)).alias("vertex_count")
+    return layer.select("page_id", "feature_no", F.col(CODE).alias(CODE), "srid", vertices, "geometry.bbox.*")
+
+
+def ingest_layers_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every downloaded layer in metres with a typed column per attribute, and list each stored cell."""
+    layers = ingest.ingest_all_layers(Tables(spark, data_dir), run_folder(spark, "typed-layers"))
+    centre = [geo.centre(axis).alias(f"centre_{axis}") for axis in "xy"]
+    cells = [
+        attributes.attribute_rows(layer, F.lit(name).alias("layer"), "page_id", "feature_no", *centre)
+        for name, layer in layers.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, cells, spark.read.schema(_ATTRIBUTE_CELLS).parquet())
+
+
+def download_live_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all downloads again from their saved replies, with up to three tries a page, and report on each."""
+    tables = Tables(spark, data_dir)
+    wanted, folder = tables.read("layer_downloads"), run_folder(spark, "downloads")
+    return download.download_layers(wanted, SavedReplies(tables), folder).report
+
+
+def refresh_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fetched blocks with nothing but code and shape, then fetch stops and parks and score them in one run."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "service-refresh")
+    service, known, name = SavedReplies(tables), tables.read("layer_downloads"), ingest.BLOCK_LAYER
+    fetched = download.fetch_downloads(known.where(F.col("layer") == name), service, f"{folder}/download")
+    columns, targets = ingest.Columns([], ingest.CODE_AS_TEXT.types), {name: f"{folder}/download/{name}"}
+    blocks = download.store_downloads(fetched, f"{folder}/download", targets, columns, ["polygon"]).layers[name]
+    write_layer(blocks.select(CODE, "geometry"), f"{folder}/blocks")
+
+    renamed = [F.when(F.col("layer") == source, scored) for scored, source in AMENITY_LAYERS.items()]
+    amenities = known.withColumn("layer", F.coalesce(*renamed)), list(AMENITY_LAYERS), service
+    table = master_table.refresh_from_service(read_layer(spark, f"{folder}/blocks"), *amenities, f"{folder}/master")
+    return table.drop(LINE)
 
 
 def download_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,40 @@
-"""Queries that hand the blocks to desktop map tools and to web maps."""
+"""Queries that hand the blocks to desktop map tools, to web maps, and to people with other coordinate systems."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
+from blockreach.functions.datums import Ellipsoid, Helmert
+from blockreach.functions.projection import NATIONAL_DEGREES, WEB_MERCATOR, CoordinateSystem, Crs, TransverseMercator
+from blockreach.jobs import catchments, exchange, map_windows
+from blockreach.jobs.catchments import BLOCK_LAYER_NAME
 from blockreach.operators import maps
-from blockreach.operators.layers import attribute_columns, crs_of
+from blockreach.operators.layers import attribute_columns, crs_of, reproject
 from blockreach.operators.master import STORED_SCORES, with_stored_scores
-from blockreach.session import materialize, run_folder
+from blockreach.session import materialize, run_folder, side_by_side
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
-from blockreach.sources.stored import write_documents, write_table
+from blockreach.sources.stored import read_layer, write_documents, write_table
 from blockreach.sources.tables import Tables
 
-BLOCK_LAYER_NAME = "manzanas"
 OVERVIEW_ZOOMS = range(6, 13)
 DETAIL_ZOOMS = range(13, 15)
+# The map windows that are answered: xmin, ymin, xmax and ymax in metres.
+MAP_WINDOWS = [
+    (1_001_500, 1_001_500, 1_002_500, 1_002_500),
+    (1_002_000, 1_002_000, 1_005_000, 1_004_000),
+    (1_006_000, 1_006_500, 1_008_000, 1_007_500),
+    (1_015_000, 1_015_500, 1_018_000, 1_017_500),
+]
+# The grid of an older survey, on the International ellipsoid of 1924.
+OLD_SURVEY = CoordinateSystem(
+    Ellipsoid(6_378_388.0, 297.0),
+    Helmert(translation=(-221.9, -274.1, 397.6), rotation=(13.6e-6, -2.2e-6, -13.6e-6), scale=1.0000022),
+    TransverseMercator(latitude=4.0, longitude=-75.0, scale=0.9996, false_easting=2e6, false_northing=2e6),
+)
 
 
 def export_block_geopackages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +53,47 @@ def export_block_geopackages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deliver_geopackage_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and buffer the blocks straight into two GeoPackage layers, and measure each as a map tool would read it."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "delivery")
+    names = catchments.deliver_geopackages(tables.blocks(), tables.stops(), folder)
+    blocks = _measured_as_stored(spark, folder, names[0], "mancodigo", "sitp_count")
+    return blocks.join(_measured_as_stored(spark, folder, names[1]).selectExpr("fid", "area_m2 AS buffer_m2"), "fid")
+
+
+def scan_geopackage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From GeoPackage files of all blocks, the bounds of coded blocks with 40 dwellings or more outside district 00001."""
+    folder, where = run_folder(spark, "scan"), "dwellings >= 40 AND district_code != '00001' AND mancodigo IS NOT NULL"
+    write_geopackages(Tables(spark, data_dir).blocks(), folder, BLOCK_LAYER_NAME, key="fid")
+    found = read_geopackages(spark, folder, BLOCK_LAYER_NAME, where, ["fid", "mancodigo", "dwellings", "geometry"])
+    return found.select(*attribute_columns(found), F.lit(crs_of(found)).alias("srid"), "geometry.bbox.*")
+
+
+def answer_map_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store blocks, stops, parks and routes for reading by place, and list what each of the ``MAP_WINDOWS`` shows."""
+    tables = Tables(spark, data_dir)
+    layers = {"blocks": tables.blocks(), "stops": tables.stops(), "parks": tables.parks(), "routes": tables.routes()}
+    rows = ", ".join(str((number, *window)) for number, window in enumerate(MAP_WINDOWS, 1))
+    windows = spark.sql(f"VALUES {rows} AS windows (window_no, xmin, ymin, xmax, ymax)")
+    return map_windows.answer_windows(windows, map_windows.store_for_windows(layers, run_folder(spark, "by-place")))
+
+
+def convert_layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the blocks in national degrees and in Web Mercator: their bounds there, and their centres back in metres."""
+
+    def round_trip(srid: int) -> DataFrame:
+        rows = _there_and_back(Tables(spark, data_dir).blocks(), srid)
+        return rows.select("fid", F.lit(srid).alias("stored_srid"), *rows.columns[1:])
+
+    degrees, web = side_by_side(spark, partial(round_trip, NATIONAL_DEGREES), partial(round_trip, WEB_MERCATOR))
+    return degrees.union(web)
+
+
+def shift_layer_datum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the blocks in the grid of the ``OLD_SURVEY``: their bounds there, and their centres back in metres."""
+    return _there_and_back(Tables(spark, data_dir).blocks(), OLD_SURVEY)
+
+
 def export_scores_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable blocks with their scores as GeoJSON features, one per line, and return them with bounds."""
     properties = ["mancodigo", *STORED_SCORES]
@@ -51,6 +110,27 @@ def export_score_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(tiles.withColumnRenamed("rows", "block_rows"), run_folder(spark, "tiles"))
 
 
+def _measured_as_stored(spark: SparkSession, folder: str, name: str, *fields: str) -> DataFrame:
+    """The ``shells``, ``holes`` and ``area_m2`` of a GeoPackage layer's polygons, by the roles that the files give."""
+    layer = read_geopackages(spark, folder, name, fields=["fid", *fields, "geometry"], member_starts="starts")
+    # A buffer may reach beyond the mapped area.
+    layer = layer.withColumn("geometry", geo.shape("geometry.kind", "geometry.parts", None))
+    signs = F.transform("geometry.parts", lambda _, place: F.when(F.array_contains("starts", place), 1).otherwise(-1))
+    areas = F.zip_with(geo.ring_areas(), signs, lambda area, sign: F.abs(area) * sign)
+    area, shells = F.aggregate(areas, F.lit(0.0), lambda so_far, own: so_far + own), F.array_size("starts")
+    measures = {"shells": shells, "holes": geo.part_count() - shells, "area_m2": area}
+    return layer.withColumns(measures).select("fid", *fields, *measures)
+
+
+def _there_and_back(blocks: DataFrame, crs: Crs) -> DataFrame:
+    """The way back goes by nothing but what was stored with the layer."""
+    location = run_folder(blocks.sparkSession, "exchange")
+    exchange.export_in(blocks, location, crs)
+    stored = read_layer(blocks.sparkSession, location)
+    stored = stored.select("fid", "mancodigo", geo.vertex_count().alias("vertex_count"), "geometry.bbox.*", "geometry")
+    return reproject(stored).withColumns({f"centre_{axis}": geo.centre(axis) for axis in "xy"}).drop("geometry")
+
+
 def _scored_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return with_stored_scores(tables.blocks(), "fid", tables.read("master_table"))

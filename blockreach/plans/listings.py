@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from blockreach.functions.cells import is_finite, is_positive
 from blockreach.functions.urls import ImageStore
 from blockreach.jobs import serving
+from blockreach.operators import comparables, history, master, models, scoring
 from blockreach.operators import listings as homes
-from blockreach.operators import master, models, scoring
+from blockreach.operators.counts import WALK_M
+from blockreach.operators.layers import point_layer, usable
 from blockreach.operators.ordering import first_places
 from blockreach.operators.requests import answer_details
+from blockreach.operators.stop_edits import stop_versions
 from blockreach.plans.proximity import stops_and_parks
 from blockreach.session import materialize, run_folder
 from blockreach.sources.tables import Tables
 
 IMAGE_STORE = ImageStore("https://media.example.test/")
+FEED_VIEW = "listings_feed"
+COMPARABLES = 10
 TRAINING_ENDS = datetime.datetime(2025, 9, 1, tzinfo=datetime.UTC)
 
 
@@ -34,6 +39,13 @@ def listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("listing_id", *rows.drop("listing_id").columns)
 
 
+def export_feed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export five columns of all rows of the view ``listings_feed`` as JSON lines, with cover addresses, and read them."""
+    Tables(spark, data_dir).read("listings").createOrReplaceTempView(FEED_VIEW)
+    columns = ["listing_id", "title", "offer", "price", "cover_path"]
+    return serving.export_feed(spark, FEED_VIEW, IMAGE_STORE, run_folder(spark, "feed-export"), columns)
+
+
 def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its ordered images and their addresses; also stored as one JSON document each."""
     details = serving.publish_details(*_listings_and_images(spark, data_dir), IMAGE_STORE, run_folder(spark, "details"))
@@ -59,6 +71,26 @@ def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("listing_id", "fid", "mancodigo", "district_code", "on_block", *master.STORED_SCORES)
 
 
+def listing_access_since_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each placed and dated listing, the stops within 800 m when it was posted and now, and those lost and gained."""
+    tables = Tables(spark, data_dir)
+    listings = usable(point_layer(tables.read_spread("listings").where("created_at IS NOT NULL")))
+    stops = stop_versions(tables.read("bus_stops"), tables.read("stop_edits"))
+    changes = history.changes_since(listings, "listing_id", "created_at", stops, "stop_id", WALK_M)
+    return changes.withColumnsRenamed({name: f"stops_{name}" for name in changes.columns[1:]})
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price per square metre against the median of its ten nearest with the same offer within 800 m."""
+    priced = F.isnotnull("offer") & is_positive(F.col("price")) & is_positive(F.col("area_m2"))
+    listings = Tables(spark, data_dir).read_spread("listings").where(priced)
+    points = point_layer(listings.selectExpr("listing_id", "offer", "price / area_m2 AS price_m2", "lon", "lat"))
+    found = comparables.with_neighbours(points, "listing_id", "offer", ["price_m2"], COMPARABLES, WALK_M)
+    median = comparables.median(F.col("neighbours.price_m2")).alias("median_price_m2")
+    compared = found.select("listing_id", "price_m2", F.col("neighbours.listing_id").alias("comparable_ids"), median)
+    return compared.withColumn("relative_price", F.try_divide("price_m2", "median_price_m2"))
+
+
 def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-connected rentals of at least 40 square metres for up to 4,000,000, with stops counting double."""
     tables = Tables(spark, data_dir)

@@ -80,7 +80,7 @@ def test_a_service_that_caps_its_pages_is_downloaded_in_full(spark, tmp_path):
 def test_ingest_keeps_all_attributes_or_the_chosen_ones(spark, tables, tmp_path):
     main(["ingest", tables.folder, "stops", f"{tmp_path}/all", f"{tmp_path}/rejects"])
     stop = read_layer(spark, f"{tmp_path}/all").where("fid = 2").first()
-    assert (stop.mancodigo, json.loads(stop.attributes)) == ("001", {"OBJECTID": 1, "MANCODIGO": "001", "AREA": 0.5})
+    assert (stop.OBJECTID, stop.MANCODIGO, stop.AREA) == (1, "001", 0.5)
     main(["ingest", tables.folder, "stops", f"{tmp_path}/some#stops", f"{tmp_path}/rejects", "--fields", "AREA:double"])
     chosen = open_layer(spark, f"{tmp_path}/some#stops").drop("page_id", "feature_no", "geometry")
     assert sorted(chosen.collect()) == [(n + 1, n / 2) for n in range(5)]

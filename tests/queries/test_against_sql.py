@@ -4,13 +4,17 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from blockreach.plans import downloads, listings, plain_sql, proximity, rankings, scores, updates
+from blockreach.plans import downloads, exports, listings, plain_sql, proximity, rankings, scores, updates
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, checks
 
 QUERIES = [
     downloads.audit_downloads,
     downloads.resume_downloads,
+    exports.answer_map_windows,
+    exports.scan_geopackage_files,
+    listings.export_feed_view,
+    listings.listing_access_since_posted,
     listings.listing_image_audit,
     listings.price_percentile_scores,
     proximity.count_stops_near_blocks,
@@ -33,6 +37,14 @@ QUERIES = [
     updates.stream_amenity_counts,
     updates.stream_listing_views,
 ]
+# These return projected coordinates or quotients, whose last digits depend on the order of the arithmetic.
+MEASURING_QUERIES = [
+    downloads.download_live_layer,
+    downloads.ingest_layers_with_attributes,
+    exports.convert_layer_crs,
+    exports.shift_layer_datum,
+    listings.comparable_listings,
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +60,10 @@ def test_query_equals_its_sql(name, rows, database):
     expected = database.sql(plain_sql(name))
     assert all(list(row) == expected.columns for row in rows[:1])
     assert_rows(rows, expected.fetchall(), tolerance=0)
+
+
+@pytest.mark.parametrize("name", [pytest.param(query.__name__, marks=checks(query)) for query in MEASURING_QUERIES])
+def test_query_comes_close_to_its_sql(name, rows, database):
+    expected = database.sql(plain_sql(name))
+    assert list(rows[0]) == expected.columns
+    assert_rows(rows, expected.fetchall(), tolerance=1e-9)

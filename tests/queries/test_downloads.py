@@ -1,13 +1,16 @@
 """The queries on saved pages and archived layers, against plain Python parsing."""
 
 import struct
+from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 
 from blockreach.plans import downloads
+from blockreach.sources.pages import PAGE_KEY
 from tests.support.compare import assert_rows, checks
 from tests.support.plane import Shapes, shape_of
-from tests.support.world import grouped, parse_object, scores, summed_by_code
+from tests.support.world import decoded, grouped, page_entries, parse_object, scores, summed_by_code
 
 
 def kept(world, layer):
@@ -86,6 +89,27 @@ def test_ranking_from_raw_pages(rows, world):
     assert_rows(rows, [(place, *row) for place, row in enumerate(table[:100], 1)])
 
 
+@checks(downloads.refresh_from_service)
+def test_refresh_counts_only_downloads_whose_pages_all_came_within_three_tries(rows, world):
+    replies = grouped(sorted(world["layer_pages"], key=lambda page: page["page_id"]), itemgetter(*PAGE_KEY))
+    layers = defaultdict(list)
+    for download in world["layer_downloads"]:
+        count, size = parse_object(download["count_body"]).get("count"), download["page_size"]
+        offsets = range(0, count, size) if type(count) is int and size > 0 else []
+        tries = ([page_entries(page) for page in replies[download["download_id"], offset][:3]] for offset in offsets)
+        pages = [next((entries for entries in own if entries is not None), None) for own in tries]
+        if None not in pages:
+            layers[download["layer"]] += [decoded(entry) for entries in pages for entry in entries]
+
+    blocks = [f for f in layers["blocks"] if f["shape"] or (f["kind"] == "polygon" and f["parts"] == [])]
+    codes, columns = [code_of(block["attributes"]) for block in blocks], []
+    for layer in ("stops", "parks"):
+        amenities = Shapes(feature["shape"] for feature in layers[layer])
+        counts = summed_by_code(codes, [len(amenities.near(block["shape"], 800)) for block in blocks], least=1)
+        columns += [counts, scores(counts)]
+    assert_rows(rows, zip(codes, *columns))
+
+
 @checks(downloads.scan_paged_layer)
 def test_source_filter_equals_filtering_afterwards(rows, world):
     expected = []

@@ -11,6 +11,7 @@ from blockreach.kernels import mvt
 from blockreach.plans import exports, rankings
 from tests.support import plane
 from tests.support.compare import assert_rows, checks
+from tests.support.odd_rows import FIRST_ID
 from tests.support.world import grouped, number
 
 
@@ -117,3 +118,38 @@ def test_every_master_row_is_on_one_page(rows, world):
         document = {"total": len(table), "limit": 200, "offset": offset, "data": data}
         expected.append((offset, len(page), len(table), page[0]["line_no"], page[-1]["line_no"], document))
     assert_rows([{**row, "page_json": json.loads(row["page_json"])} for row in rows], expected)
+
+
+def lies_in(inner, outer):
+    """By many points along every edge."""
+    inner, outer = (plane.Shape("polygon", [ring]) for ring in (inner, outer))
+    probes = np.linspace(inner.edges[:, :2], inner.edges[:, 2:], 200).reshape(-1, 2)
+    return outer.distance_to_points(probes).max() < 1e-6
+
+
+def is_convex(ring):
+    steps = np.diff(plane.closed(ring), axis=0) @ [1, 1j]
+    turns = np.angle(np.roll(steps[steps != 0], -1) / steps[steps != 0])
+    return abs(turns.sum()) > 6 and abs(np.abs(turns).sum() - 2 * math.pi) < 1e-9
+
+
+@checks(exports.deliver_geopackage_layers)
+def test_delivered_layers_have_their_counts_shells_holes_and_areas(rows, world):
+    expected, buffers = [], {row["fid"]: row.pop("buffer_m2") for row in rows}
+    for block, shape, count in zip(world.blocks, world.shapes("city_blocks"), world.code_counts("bus_stops")):
+        measures, buffer_m2 = (None, None, None), buffers[block["fid"]]
+        assert (buffer_m2 is None) == (shape is None)
+        if shape:
+            rings = list(enumerate(shape.parts))
+            inside = {(m, n) for m, inner in rings for n, outer in rings if m != n and lies_in(inner, outer)}
+            depths = Counter(m for m, n in inside if m > n or (n, m) not in inside)
+            area = sum((-1) ** depths[n] * abs(plane.signed_area(ring)) for n, ring in rings)
+            holes = sum(depth % 2 for depth in depths.values())
+            measures = (len(rings) - holes, holes, area)
+            least, most = (area + shape.length * reach + math.pi * reach**2 for reach in (798, 802))
+            assert least <= buffer_m2 <= most if len(rings) == 1 and is_convex(shape.parts[0]) else buffer_m2 > 2e6
+        expected.append((block["fid"], block["mancodigo"], count, *measures))
+    assert_rows(rows, expected, tolerance=1e-3)
+    # The frame of 3 km around a courtyard of 2 km keeps a hole in its buffer.
+    least, most = (9e6 + 12_000 * reach + math.pi * reach**2 - (2_000 - 2 * reach) ** 2 for reach in (798, 802))
+    assert least <= buffers.get(FIRST_ID + 1, least) <= most

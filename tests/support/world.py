@@ -82,6 +82,18 @@ def page_entries(page):
     return entries if page["http_status"] == 200 and isinstance(entries, list) else None
 
 
+def decoded(entry):
+    """The kind, parts, shape and attributes of an entry of a page."""
+    geometry, kind, parts = member(entry, "geometry"), None, None
+    if "x" in geometry and "y" in geometry:
+        kind, parts = "point", [[[geometry["x"], geometry["y"]]]]
+    elif "paths" in geometry:
+        kind, parts = "line", geometry["paths"]
+    elif "rings" in geometry:
+        kind, parts = "polygon", geometry["rings"]
+    return {"kind": kind, "parts": parts, "shape": shape_of(kind, parts, 4326), "attributes": member(entry, "attributes")}
+
+
 class World:
     """The tables of one folder."""
 
@@ -152,16 +164,7 @@ class World:
         found = []
         for page in self.chosen_pages:
             for place, entry in enumerate(page_entries(page)):
-                geometry, kind, parts = member(entry, "geometry"), None, None
-                if "x" in geometry and "y" in geometry:
-                    kind, parts = "point", [[[geometry["x"], geometry["y"]]]]
-                elif "paths" in geometry:
-                    kind, parts = "line", geometry["paths"]
-                elif "rings" in geometry:
-                    kind, parts = "polygon", geometry["rings"]
-                decoded = {"kind": kind, "parts": parts, "shape": shape_of(kind, parts, 4326)}
-                placed = {"layer": layers[page["download_id"]], "feature_no": place}
-                found.append({**page, **placed, **decoded, "attributes": member(entry, "attributes")})
+                found.append({**page, "layer": layers[page["download_id"]], "feature_no": place, **decoded(entry)})
         return found
 
     @cached_property
