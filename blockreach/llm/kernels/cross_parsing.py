@@ -15,7 +15,7 @@ from blockreach.llm.kernels import words
 UNDETERMINED = "und"
 
 _CHUNK_BYTES = 16 << 20
-# A text is parsed in stretches of this many bytes, all of them side by side; a phrase ends where its stretch does.
+# A text is parsed in stretches of this many bytes, all of them side by side, and then the seams are mended.
 _STRETCH = 2048
 _LITERALS = 256
 _LITERAL_BITS = 8.0
@@ -38,26 +38,34 @@ def build_automata(samples: pa.Array) -> pa.Array:
 
 
 def identify(texts: pa.Array, references: list[Reference]) -> pa.Array:
-    """Each text's cheapest language as ``lang_pred``, and the share of bits saved over the runner-up as ``score``."""
+    """Each text's cheapest language as ``lang_pred``, and the share of bits saved over the runner-up as ``score``.
+
+    ``cost`` is the winner's bits per byte without the first phrase, which even the shortest text has to pay for.
+    """
     names = np.array([*(reference.lang for reference in references), UNDETERMINED], object)
-    choice, score = np.full(len(texts), -1), np.zeros(len(texts))
+    choice, score, cost = np.full(len(texts), -1), np.zeros(len(texts)), np.full(len(texts), _LITERAL_BITS)
     if references:
-        bits = np.hstack([_bits_per_byte(texts[part], references) for part in words.chunks(texts, _CHUNK_BYTES)])
+        parts = [_bits_per_byte(texts[part], references) for part in words.chunks(texts, _CHUNK_BYTES)]
+        bits, later_bits = np.concatenate(parts, axis=2)
         ranked = np.sort(bits, axis=0)
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         choice[readable] = bits.argmin(axis=0)[readable]
         score[readable] = 1 - ranked[0, readable] / ranked[1:, readable].min(axis=0, initial=_LITERAL_BITS)
-    return pa.StructArray.from_arrays([pa.array(names[choice], pa.string()), score.clip(0)], ["lang_pred", "score"])
+        cost[readable] = later_bits[choice[readable], readable]
+    fields = {"lang_pred": pa.array(names[choice], pa.string()), "score": score.clip(0), "cost": cost}
+    return pa.StructArray.from_arrays(fields.values(), fields)
 
 
 def count_phrases(data: np.ndarray, sizes: np.ndarray, references: list[Reference]) -> np.ndarray:
     """For each reference and each text of these sizes, the number of phrases in the greedy parse."""
     text, number = arrays.spans(-(-sizes // _STRETCH))
+    firsts = arrays.starts(sizes)[text] + number * _STRETCH
     lengths = np.minimum(sizes[text] - number * _STRETCH, _STRETCH)
     longest_first = np.argsort(-lengths, kind="stable")
-    firsts = (arrays.starts(sizes)[text] + number * _STRETCH)[longest_first]
+    openings, in_text_order = firsts[longest_first], np.argsort(longest_first)
     still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    columns = [data[step:][firsts[:running]] for step, running in enumerate(still_running)]
+    columns = [data[step:][openings[:running]] for step, running in enumerate(still_running)]
+    sequels = [(n, memoryview(data[firsts[n] : firsts[n] + lengths[n]])) for n in np.flatnonzero(number).tolist()]
 
     counts = []
     for reference in references:
@@ -67,15 +75,42 @@ def count_phrases(data: np.ndarray, sizes: np.ndarray, references: list[Referenc
             current = state[: len(column)]
             current[:] = moves.take(current + codes.take(column))
             phrases[: len(column)] += current < width * width
-        counts.append(np.bincount(text[longest_first], phrases, len(sizes)))
+        phrases = phrases[in_text_order]
+        phrases[number > 0] += _seam_changes(sequels, state[in_text_order].tolist(), codes.tolist(), moves, width)
+        counts.append(np.bincount(text, phrases, len(sizes)))
     return np.array(counts)
 
 
+def _seam_changes(
+    sequels: list[tuple[int, memoryview]], last_states: list[int], codes: list[int], table: np.ndarray, width: int
+) -> np.ndarray:
+    """How the phrase count of each later stretch of a text changes if it goes on from where the one before it ended.
+
+    That parse is followed beside the one from the start state until they agree, which mostly takes a few phrases.
+    """
+    moves, changes, fresh = memoryview(table), [], width * width
+    for stretch, content in sequels:
+        carried, assumed, change = last_states[stretch - 1], 0, 0
+        for byte in content:
+            carried, assumed = moves[carried + codes[byte]], moves[assumed + codes[byte]]
+            if carried == assumed:
+                break
+            change += (carried < fresh) - (assumed < fresh)
+        else:
+            last_states[stretch] = carried
+        changes.append(change)
+    return np.array(changes, np.int16)
+
+
 def _bits_per_byte(texts: pa.Array, references: list[Reference]) -> np.ndarray:
-    """A phrase costs a pointer into the sample or a literal byte, which evens out samples of unequal size."""
+    """By reference and text, with the first phrase and without it.
+
+    A phrase costs a pointer into the sample or a literal byte, which evens out samples of unequal size.
+    """
     data, sizes = _normalised(texts)
+    phrases = count_phrases(data, sizes, references)
     phrase_bits = np.log2([[reference.size + _LITERALS] for reference in references])
-    return count_phrases(data, sizes, references) * phrase_bits / np.maximum(sizes, 1)
+    return np.stack([phrases, phrases - 1]) * phrase_bits / np.maximum(sizes, 1)
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

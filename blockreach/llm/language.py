@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.batches import on_batches
-from blockreach.llm.documents import on_all_cores, whole_text
+from blockreach.functions.batches import evaluated, on_batches
+from blockreach.llm.documents import on_all_cores, whole_row, whole_text
 from blockreach.llm.kernels import cross_parsing
 from blockreach.llm.kernels.cross_parsing import Reference
 from blockreach.session import materialize
 
 MIN_SCORE = 0.02
+# In bits per byte. Text in a learned language costs from 2 to 4, random letters over 6, and another script over 8.
+MAX_COST = 5.0
 
 _LETTER = r"\p{L}"
 
@@ -52,21 +54,28 @@ def identify_languages(docs: DataFrame, references: list[Reference]) -> DataFram
 
     The score, from 0 to 1, is the share of bits that the winner saves over the runner-up or over plain bytes. A tie
     goes to the first language and scores 0. A text that is null or has no letter is ``und`` with score 0, as is every
-    text when no language was learned.
+    text when no language was learned. An empty table gives no rows.
     """
     verdicts = on_all_cores(docs.select("doc_id", "text")).select("doc_id", _verdict(references).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    return verdicts.select("doc_id", "verdict.lang_pred", "verdict.score")
 
 
-def drop_unidentified(docs: DataFrame, references: list[Reference], min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and reaches ``min_score``.
+def drop_unidentified(
+    docs: DataFrame, references: list[Reference], min_score: float = MIN_SCORE, max_cost: float = MAX_COST
+) -> DataFrame:
+    """The rows, unchanged, whose text has a letter and fits a learned language.
 
-    With no language learned there is nothing to score against, and a letter is enough.
+    It does if its cheapest language takes at most ``max_cost`` bits per byte, however close another comes, so related
+    languages do not cancel out. A costlier text, such as a list of names, stays only if it reaches ``min_score``. With
+    no language learned there is nothing to score against, and a letter is enough.
     """
     readable = on_all_cores(docs).where(F.col("text").rlike(_LETTER))
-    return readable.where(_verdict(references).score >= min_score) if references else readable
+    if not references:
+        return readable
+    judged = readable.select(whole_row(), evaluated(_verdict(references)).alias("verdict"))
+    return judged.where((F.col("verdict.cost") <= max_cost) | (F.col("verdict.score") >= min_score)).select("row.*")
 
 
 def _verdict(references: list[Reference]) -> Column:
-    kind = "struct<lang_pred: string, score: double>"
+    kind = "struct<lang_pred: string, score: double, cost: double>"
     return on_batches(cross_parsing.identify, kind, whole_text(), references=references)

@@ -44,6 +44,31 @@ def test_phrases_are_the_longest_matches(sample, texts):
     assert found.tolist() == [[plain_phrases(text, sample) for text in texts]]
 
 
+def test_phrases_run_on_through_long_texts():
+    rng = random.Random(4)
+    sample = prose(rng, 1_600)
+    texts = [sample[:9_000], prose(rng, 2_000), sample[5:4_200] + sample, "ka" * 5_000, "", sample[:2_049]]
+    reference = cross_parsing.Reference("x", **cross_parsing.build_automata(pa.array([sample]))[0].as_py())
+    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), np.array([len(text) for text in texts])
+    found = cross_parsing.count_phrases(data, sizes, [reference])
+    assert found.tolist() == [[plain_phrases(text, sample) for text in texts]] and found[0, 0] == 1
+
+
+def test_two_names_for_one_language_lose_no_text(spark, references):
+    rng, twins = random.Random(5), [*references, references[0]._replace(lang="aa-GB")]
+    rows = [(n, prose(rng, 5 + n), "aa", "web") for n in range(30)]
+    docs = documents(spark, [*rows, (99, "ελληνικά γράμματα μόνο", "aa", "web")])
+    assert unchanged(language.drop_unidentified(docs, twins)) == ordered(rows)
+    tied = language.identify_languages(docs, twins).where("doc_id < 99")
+    assert tied.select("lang_pred", "score").distinct().collect() == [("aa", 0.0)]
+
+
+def test_an_empty_table_has_no_verdicts_and_too_many_labels_are_refused(spark, training, references):
+    assert language.identify_languages(documents(spark, []), references).collect() == []
+    with pytest.raises(ValueError, match="max_languages"):
+        language.learn_languages(documents(spark, training), max_languages=2)
+
+
 def test_unseen_texts_are_identified_despite_unequal_samples(spark, references):
     rng = random.Random(3)
     rows = [(n, prose(rng, 4 + n, lang).upper(), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]

@@ -159,3 +159,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert uncontaminated == ordered({*clean, *readable})
     assert set(mixed) <= set(uncontaminated) and max(Counter(mixed).values()) == 3
     assert ordered(stored) == ordered((doc_id, *rest) for doc_id, _, *rest in token_digests(mixed))
+
+
+def test_an_empty_table_stays_empty_through_the_pipeline(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "kara")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
