@@ -6,15 +6,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# With a vocabulary of up to 50,000 ids, this many rules keep every symbol within two bytes.
-MAX_RULES = 15_000
+# A rule is stored as about four symbols' worth of bytes and saves one for each use.
+MIN_USES = 5
 
-# A rule is stored as four symbols' worth of bytes and saves one for each use.
-_MIN_USES = 5
 _FIRST_BATCH = 384
-_FULL = 0.9
-_MIN_GAIN = 0.02
-_SLOT_BITS = 17
+_SLOTS_PER_PAIR = 16
 
 
 class Grammar(NamedTuple):
@@ -26,27 +22,34 @@ class Grammar(NamedTuple):
     sequence: np.ndarray
 
 
-def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
-    """Replace the most frequent pairs by new symbols until a pass would gain little or few rules are left.
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace the most frequent pairs by new symbols until no pair is left that would pay for a rule.
 
-    A pass replaces a batch of pairs, twice as many as there are rules already, so that few passes are needed.
+    A pass replaces a batch of pairs, twice as many as there are rules already, so that few passes are needed. A new
+    pair is no more frequent than the one that stood at its seam before. So a seam whose pair is rare is never looked at
+    again, and each pass is shorter than the last.
     """
     first_rule = int(ids.max(initial=0)) + 1
-    sequence = ids.astype(np.uint16 if first_rule + max_rules <= 1 << 16 else np.uint32)
-    rules, lengths = np.zeros((0, 2), sequence.dtype), np.ones(first_rule, np.uint32)
-    while len(rules) < _FULL * max_rules:
-        room = min(max(2 * len(rules), _FIRST_BATCH), max_rules - len(rules))
-        places, rank = _frequent_pairs(sequence, room)
-        if len(places) <= _MIN_GAIN * len(sequence):
-            break
-        example = np.full(room, -1)
-        example[rank] = places
-        used = example >= 0
-        new_rules = np.column_stack([sequence[example[used]], sequence[example[used] + 1]])
-        sequence[places] = (len(lengths) - 1 + np.cumsum(used))[rank]
-        sequence = np.delete(sequence, places + 1)
+    sequence, stays = ids.astype(np.uint32), np.ones(len(ids), bool)
+    rules, lengths = np.zeros((0, 2), np.uint32), np.ones(first_rule, np.uint32)
+    lefts, rights = np.arange(len(ids))[:-1], np.arange(1, len(ids))
+    while True:
+        keys = sequence.take(lefts).astype(np.uint32 if len(lengths) < 1 << 16 else np.uint64, copy=False)
+        keys = keys * len(lengths) + sequence.take(rights)
+        joined = np.append(rights[:-1] == lefts[1:], False)
+        hopeful, seams, rule = _frequent_pairs(keys, joined, max(2 * len(rules), _FIRST_BATCH))
+        if not len(seams):
+            return Grammar(first_rule, rules, lengths[first_rule:], sequence[stays])
+        example = np.empty(rule.max() + 1, np.int64)
+        example[rule] = seams
+        new_rules = np.column_stack([sequence[lefts[example]], sequence[rights[example]]])
+        sequence[lefts.take(seams)], stays[rights.take(seams)] = len(lengths) + rule, False
         rules, lengths = np.vstack([rules, new_rules]), np.append(lengths, lengths[new_rules].sum(1, np.uint32))
-    return Grammar(first_rule, rules, lengths[first_rule:], sequence)
+
+        followed = seams[joined.take(seams)]
+        lefts[followed + 1], hopeful[seams] = lefts.take(followed), False
+        remaining = np.flatnonzero(hopeful)
+        lefts, rights = lefts.take(remaining), rights.take(remaining)
 
 
 def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
@@ -66,33 +69,44 @@ def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
     return ids[start - bounds[first] : stop - bounds[first]]
 
 
-def _frequent_pairs(sequence: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places, none overlapping, of up to ``limit`` of the most frequent pairs, and the rank of the pair at each."""
-    bits = 8 * sequence.itemsize
-    keys = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << bits | sequence[1:]
+def _frequent_pairs(keys: np.ndarray, joined: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which seams may hold a frequent pair; and those to replace now, with the number of the new rule at each.
+
+    ``joined`` says whether a seam shares a symbol with the next. Up to ``limit`` of the most frequent pairs are taken.
+    """
+    # In a run of one symbol, only every other pair can be replaced.
+    shadowed = _every_other(np.flatnonzero((keys[1:] == keys[:-1]) & joined[: len(keys) - 1]) + 1)
     pairs, uses = np.unique(keys, return_counts=True)
-    pairs, uses = pairs[uses >= _MIN_USES], uses[uses >= _MIN_USES]
-    pairs = pairs[np.argsort(-uses, kind="stable")[:limit]]
+    uses -= np.bincount(np.searchsorted(pairs, keys[shadowed]), minlength=len(pairs))
+    paying = np.flatnonzero(uses >= MIN_USES)
+    pairs = pairs[paying[np.argsort(-uses[paying], kind="stable")]]
 
     # Of pairs that hash to one slot, the most frequent is replaced now and the others in a later pass.
-    slots, ranks = np.unique(_slots(pairs), return_index=True)
-    key_in_slot, rank_in_slot = np.zeros(1 << _SLOT_BITS, keys.dtype), np.full(1 << _SLOT_BITS, limit, np.int32)
-    key_in_slot[slots], rank_in_slot[slots] = pairs[ranks], ranks
-    slot = _slots(keys)
-    places = np.flatnonzero(key_in_slot[slot] == keys)
-    rank = rank_in_slot[slot[places]]
-
-    # Where two overlap the more frequent wins, and in a run of one symbol every other pair.
-    overlap, step = np.diff(places) == 1, np.diff(rank)
-    loses = rank == limit
-    loses[1:] |= overlap & (step > 0)
-    loses[:-1] |= overlap & (step < 0)
-    repeats = np.flatnonzero(overlap & (step == 0)) + 1
-    run_start = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    loses[repeats[(repeats - run_start) % 2 == 0]] = True
-    return places[~loses], rank[~loses]
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    bits = 8 * keys.itemsize
-    return (keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)) >> (bits - _SLOT_BITS)).astype(np.int64)
+    bits, limit = (_SLOTS_PER_PAIR * len(pairs) // 2 + 1).bit_length(), min(limit, len(pairs))
+    rank_in_slot = np.full(1 << bits, len(pairs), np.min_scalar_type(len(pairs)))
+    np.minimum.at(rank_in_slot, _slots(pairs, bits), np.arange(len(pairs), dtype=rank_in_slot.dtype))
+    ranks = rank_in_slot.take(_slots(keys, bits))
+    seams = np.flatnonzero(ranks < limit)
+    seams = seams[pairs.take(ranks.take(seams)) == keys.take(seams)]
+
+    # Where two overlap the more frequent wins, unless it has lost itself.
+    rank = ranks.take(seams).astype(np.int64)
+    overlap, rises = (np.diff(seams) == 1) & joined.take(seams[:-1]), rank[1:] >= rank[:-1]
+    rank[_every_other(np.flatnonzero(overlap & rises) + 1)] = limit
+    rank[-_every_other(-np.flatnonzero(overlap & ~rises)[::-1])] = limit
+    pays = np.append(np.bincount(rank, minlength=limit)[:limit] >= MIN_USES, False)
+    won = np.flatnonzero(pays.take(rank))
+    return ranks < len(pairs), seams.take(won), (np.cumsum(pays) - 1).take(rank.take(won))
+
+
+def _every_other(numbers: np.ndarray) -> np.ndarray:
+    """The first, third and so on of each run of consecutive numbers."""
+    opens = np.ones(len(numbers), bool)
+    opens[1:] = np.diff(numbers) > 1
+    places = np.arange(len(numbers))
+    return numbers[(places - np.maximum.accumulate(places * opens)) & 1 == 0]
+
+
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    width = 8 * keys.itemsize
+    return (keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - width)) >> (width - bits)).astype(np.int64)

@@ -2,12 +2,12 @@
 
 All numbers are little-endian. A shard is::
 
-    header     "RPG1", then as uint32: CRC-32 of the rest, bytes per symbol, first rule, documents, rules, symbols
+    header     "RPG2", then as uint32: CRC-32 of the rest, bits per symbol, first rule, documents, rules, symbols
     doc_ids    int64 per document, 0 for a null id
     doc_ends   uint32 per document: the shard's tokens up to the document's end
     lengths    uint32 per rule: the tokens that it stands for
-    rules      two symbols per rule
-    sequence   the symbols
+    low_bits   uint16 per symbol: two for each rule, and then the sequence
+    high_bits  for each further bit from the lowest, that bit of every symbol, eight to a byte from its top
     null_ids   one byte per document, 1 if its id is null
 """
 
@@ -29,7 +29,8 @@ import pyarrow as pa
 from blockreach.kernels import arrays, storage
 from blockreach.llm.kernels import encoding, grammar, words
 
-_MAGIC = b"RPG1"
+_MAGIC = b"RPG2"
+_LOW_BITS = 16
 _SEAL = "<4sI"
 _COUNTS = "<5I"
 
@@ -72,8 +73,10 @@ def read_shards(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) ->
 def pack(shard: Shard) -> bytes:
     """A shard's bytes."""
     first_rule, rules, lengths, sequence = shard.tokens
-    counts = (sequence.itemsize, first_rule, len(shard.doc_ids), len(rules), len(sequence))
-    columns = (shard.doc_ids.fill_null(0), shard.doc_ends, lengths, rules, sequence, shard.doc_ids.is_null())
+    symbols, bits = np.append(rules, sequence), max((first_rule + len(rules) - 1).bit_length(), _LOW_BITS)
+    high_bits = np.packbits(np.array([symbols >> bit & 1 for bit in range(_LOW_BITS, bits)], bool))
+    counts = (bits, first_rule, len(shard.doc_ids), len(rules), len(sequence))
+    columns = (shard.doc_ids.fill_null(0), shard.doc_ends, lengths, symbols, high_bits, shard.doc_ids.is_null())
     sections = (np.asarray(column).astype(kind).tobytes() for column, (kind, _) in zip(columns, _sections(*counts)))
     body = b"".join([struct.pack(_COUNTS, *counts), *sections])
     return struct.pack(_SEAL, _MAGIC, zlib.crc32(body)) + body
@@ -88,15 +91,20 @@ def unpack(data: bytes) -> Shard:
     for kind, count in _sections(*counts):
         columns.append(np.frombuffer(body, kind, count, at).copy())
         at += columns[-1].nbytes
-    doc_ids, doc_ends, lengths, rules, sequence, null_ids = columns
+    doc_ids, doc_ends, lengths, low_bits, high_bits, null_ids = columns
+    symbols, planes = low_bits.astype(np.uint32), counts[0] - _LOW_BITS
+    for bit, plane in enumerate(np.unpackbits(high_bits, count=planes * len(symbols)).reshape(planes, len(symbols))):
+        symbols |= plane.astype(np.uint32) << _LOW_BITS + bit
+    rules, sequence = np.split(symbols, [2 * len(lengths)])
     tokens = grammar.Grammar(counts[1], rules.reshape(-1, 2), lengths, sequence)
     return Shard(pa.array(doc_ids, mask=null_ids), doc_ends.astype(np.int64), tokens)
 
 
-def _sections(width: int, first_rule: int, docs: int, rules: int, symbols: int) -> list[tuple[str, int]]:
+def _sections(bits: int, first_rule: int, docs: int, rules: int, sequence: int) -> list[tuple[str, int]]:
     """The type and length of each array that follows a header with these numbers."""
-    symbol = f"<u{width}"
-    return [("<i8", docs), ("<u4", docs), ("<u4", rules), (symbol, 2 * rules), (symbol, symbols), ("?", docs)]
+    symbols = 2 * rules + sequence
+    high_bytes = math.ceil((bits - _LOW_BITS) * symbols / 8)
+    return [("<i8", docs), ("<u4", docs), ("<u4", rules), ("<u2", symbols), ("u1", high_bytes), ("?", docs)]
 
 
 def _write_part(shards: Iterator[Shard], folder: str, part: int) -> pa.RecordBatch:

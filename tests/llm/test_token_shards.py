@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -24,6 +25,18 @@ def encoded(name, rows):
     return [(row[0], [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 2]) for row in rows]
 
 
+def pair_uses(sequence):
+    """How often each pair could be replaced."""
+    uses = Counter(pair for pair in itertools.pairwise(sequence) if pair[0] != pair[1])
+    for symbol, run in itertools.groupby(sequence):
+        uses[symbol, symbol] += len(list(run)) // 2
+    return uses
+
+
+def packed(tokens):
+    return shard_files.pack(shard_files.Shard(pa.array([1]), np.array([0]), tokens))
+
+
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(11)
@@ -51,11 +64,29 @@ def test_any_range_of_a_grammar_expands_to_the_original(runs, data):
     compressed = grammar.compress(ids)
     assert grammar.expand(compressed, 0, len(ids)).tolist() == ids.tolist()
     assert grammar.expand(compressed, start, stop).tolist() == ids[start:stop].tolist()
+    assert max(pair_uses(compressed.sequence.tolist()).values(), default=0) < grammar.MIN_USES
 
 
 def test_repeats_fold_into_nested_rules():
     compressed = grammar.compress(np.tile(np.random.default_rng(0).integers(0, 40_000, 50), 2_000))
-    assert len(compressed.sequence) + len(compressed.rules) < 100 and compressed.sequence.itemsize == 2
+    assert len(compressed.sequence) + len(compressed.rules) < 100
+    assert len(packed(compressed)) == 41 + 2 * len(compressed.sequence) + 8 * len(compressed.rules)
+
+
+def test_a_long_repeat_folds_whole_and_widens_the_symbols_by_one_bit():
+    ids = np.tile(np.random.default_rng(1).integers(0, 49_000, 25_000), 40)
+    compressed = grammar.compress(ids)
+    assert len(compressed.sequence) < 50 and len(packed(compressed)) < 25_100 * (4 + 2 * 17 / 8)
+    assert (grammar.expand(shard_files.unpack(packed(compressed)).tokens, 0, len(ids)) == ids).all()
+
+
+def test_batches_of_pairs_compress_as_well_as_one_pair_at_a_time():
+    sequence, rules = list(prose(random.Random(2), 1_500).encode()), 0
+    compressed = grammar.compress(np.array(sequence))
+    while (best := pair_uses(sequence).most_common(1)[0])[1] >= grammar.MIN_USES:
+        text, rules = "".join(map(chr, sequence)), rules + 1
+        sequence = list(map(ord, text.replace("".join(map(chr, best[0])), chr(256 + rules))))
+    assert len(compressed.sequence) + 4 * len(compressed.rules) < 1.1 * (len(sequence) + 4 * rules)
 
 
 @settings(deadline=None, max_examples=400)
