@@ -4,7 +4,8 @@ Item-sized windows slide over every text. The CGK embedding and sampling of its
 the target recall is reached, and each window that shares a key with an item is verified by exact edit distance. So
 there are no false matches, and verbatim copies are never missed. Case and punctuation are ignored.
 
-The benchmark is indexed in blocks of bounded size. Each block travels to the texts, which are scanned and not shuffled.
+The benchmark is indexed in blocks of bounded size, which travel to the texts. The corpus is scanned once and never
+shuffled: if there are several blocks, one sieve for all of them first sets aside the texts that could hold any item.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from blockreach.functions.batches import on_batches
 from blockreach.llm.documents import fingerprint, on_all_cores, whole_row, whole_text
 from blockreach.llm.kernels import cgk
+from blockreach.llm.kernels.sieve import Sieve
 from blockreach.operators.skew import lookup
 from blockreach.session import materialize
 
@@ -30,29 +32,41 @@ _MATCHES = "array<struct<item: bigint, edits: bigint, end_word: bigint>>"
 class Search:
     """A copy may differ from its item by ``edit_share`` of the item's words, rounded down.
 
-    At that distance copies are found with probability ``recall``, and nearer ones more surely. An item of fewer than
-    ``min_words`` words occurs by chance, so it matches nothing. About ``block_bytes`` of items are indexed at a time;
-    an index is some twenty times larger than its items.
+    At that distance copies are found with probability ``recall``, and nearer ones more surely. An item of under
+    ``verbatim_below`` words must be copied exactly. Such items may also occur by chance; those of under ``min_words``
+    are ignored. About ``block_bytes`` of items are indexed at a time, in some twenty times as many bytes.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 8
+    verbatim_below: int = 8
+    min_words: int = 1
     block_bytes: int = 2 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.edit_share <= 0.5:
+            raise ValueError(f"edit_share must be from 0 to 0.5, got {self.edit_share}")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row for each document row and distinct benchmark text that it holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same text go by their least id, and null texts match
     nothing. The result has the document's ``doc_id`` and ``fingerprint``, the ``item_id``, the fewest ``edits`` of any
-    copy, and as ``end_word`` the number of the document's words up to the end of that copy.
+    copy, and as ``end_word`` the number of the document's words up to the end of that copy. An empty table gives no
+    rows.
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.block_bytes + 1
-    texts = on_all_cores(docs.select("doc_id", "text"))
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    return functools.reduce(DataFrame.union, [_scan(texts, items.where(block == n), search) for n in range(blocks)])
+    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, count = on_all_cores(docs.select("doc_id", "text")), item_bytes // search.block_bytes + 1
+    if count == 1:
+        return _scan(texts, items, search)
+    items, sieve = materialize(items), Sieve(item_bytes)
+    blocks = [items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == number) for number in range(count)]
+    for block in blocks:
+        cgk.add_to_sieve(sieve, _loaded(block, search)["text"].combine_chunks(), search.edit_share)
+    suspects = materialize(texts.where(on_batches(cgk.may_hold_items, "boolean", whole_text(), sieve=sieve)))
+    return functools.reduce(DataFrame.union, [_scan(suspects, block, search) for block in blocks])
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -73,10 +87,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return lookup(rows, leaking, ["fingerprint"], ["doc_id"], "left_anti").select("row.*")
 
 
+def _loaded(items: DataFrame, search: Search) -> pa.Table:
+    """The items of one block that have enough words."""
+    block = items.toArrow().sort_by("text")
+    return block.filter(cgk.plain_words(block["text"].combine_chunks()).counts >= search.min_words)
+
+
 def _scan(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The leaks of one block of items."""
-    block = items.toArrow().sort_by("text")
-    index = cgk.build_index(block["text"].combine_chunks(), search.edit_share, search.recall, search.min_words)
+    block = _loaded(items, search)
+    index = cgk.build_index(block["text"].combine_chunks(), search.edit_share, search.recall, search.verbatim_below)
     ids = texts.sparkSession.createDataFrame(pa.table({"item": np.arange(len(block)), "item_id": block["item_id"]}))
     matches = texts.select("*", F.inline(on_batches(cgk.find_items, _MATCHES, whole_text(), index=index)))
     named = matches.join(F.broadcast(ids), "item")

@@ -7,6 +7,7 @@ a small edit distance becomes a small Hamming distance, and a few sampled steps
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,72 +17,77 @@ import pyarrow.compute as pc
 
 from blockreach.kernels import arrays
 from blockreach.llm.kernels import words
+from blockreach.llm.kernels.sieve import Sieve
 
-# A window is the widest of these that its item fills. Items beyond the longest part are indexed in equal parts.
-_WIDTHS = np.array([1, 2, 3, 4, 6, 8, 10, 12, 15, 19, 24, 30, 38])
-_LONGEST_PART = 48
-_KEYS_PER_WALK = 4
+# A window is exactly as wide as its item. Items beyond this many words are indexed in equal parts.
+_LONGEST_PART = 64
+_KEYS_PER_WALK = 6
 _STEPS_PER_KEY = 4
-_WALKS_AT_ONCE = 4
+_STEPS_PER_STRETCH = 10
+_WALKS_AT_ONCE = 16
 _MAX_WALKS = 1024
-_TRIALS = 1000
-_WINDOWS_AT_ONCE = 8192
-_PAIR_BITS = 20
+_TRIALS = 300
+_WINDOWS_AT_ONCE = 2048
 _CHUNK_BYTES = 8 << 20
+# Added to every symbol, so that the zeros around a text toss a fair coin too.
+_BLANK = np.uint32(0x9E3779B9)
 
 
 class WindowIndex(NamedTuple):
-    """The item parts that are sought through windows of one ``width``, allowing that many ``edits``.
+    """The sorted ``keys`` that so many ``walks`` give the parts of one width; ``items`` says whose each key is."""
 
-    ``keys`` is sorted, and ``items`` says whose each key is. ``pairs`` is a bit set of the parts' adjacent word pairs.
-    """
-
-    width: int
-    edits: int
     walks: int
     keys: np.ndarray
     items: np.ndarray
-    pairs: np.ndarray
 
 
 class BenchmarkIndex(NamedTuple):
-    """Items as lists of symbols. A word's symbol is its place in the ``vocabulary`` plus 1; any other word is 0."""
+    """Items as ``symbols``, the 64-bit hashes of their words, and the ``windows`` that seek them, by width."""
 
-    vocabulary: list[str]
-    items: list[list[int]]
+    symbols: np.ndarray
+    bounds: np.ndarray
     max_edits: np.ndarray
-    windows: list[WindowIndex]
+    sieve: Sieve
+    windows: dict[int, WindowIndex]
+
+
+def build_index(texts: pa.Array, edit_share: float, recall: float, verbatim_below: int) -> BenchmarkIndex:
+    """Index every word of every item. A copy of an item with under ``verbatim_below`` words may have no edit."""
+    symbols, counts = _symbols(texts)
+    sieve, windows, walks = Sieve(texts.nbytes), {}, {}
+    for width, items, firsts in _parts(counts):
+        edits = _edits(width, edit_share)
+        sieve.add(symbols, firsts, width, edits)
+        # Widths ascend, and the same edits are hardest to bear in the narrowest window.
+        if edits not in walks:
+            walks[edits] = walks_for_recall(width, edits, recall)
+        keys = np.hstack(list(_keys(symbols[firsts[:, None] + np.arange(width)], walks[edits])))
+        order = np.argsort(keys, axis=None)
+        windows[width] = WindowIndex(walks[edits], keys.ravel()[order], items[order // keys.shape[1]].astype(np.int32))
+    max_edits = np.array([_edits(count, edit_share) * (count >= verbatim_below) for count in counts.tolist()])
+    return BenchmarkIndex(symbols, np.append(0, np.cumsum(counts)), max_edits, sieve, windows)
 
 
-def build_index(texts: pa.Array, edit_share: float, recall: float, min_words: int) -> BenchmarkIndex:
-    """Index the items of ``min_words`` words or more. If a copy has k edits, one of its p parts has k // p at most."""
-    vocabulary, ids, counts = plain_words(texts)
-    symbols, max_edits = ids.astype(np.uint32) + 1, (counts * edit_share + 1e-9).astype(np.int64)
-    parts = np.where(counts >= min_words, -(-counts // _LONGEST_PART), 0)
-    item, number = arrays.spans(parts)
-    length, edits = counts[item] // parts[item], max_edits[item] // parts[item]
-    first = arrays.starts(counts)[item] + number * length
-    widths = _WIDTHS[np.searchsorted(_WIDTHS, length, side="right") - 1]
-
-    windows = []
-    for width in np.unique(widths).tolist():
-        own = widths == width
-        allowed = int(edits[own].max())
-        walks = walks_for_recall(width, allowed, recall)
-        keys = np.hstack(list(_keys(symbols[first[own, None] + np.arange(width)], walks)))
-        order = np.argsort(keys, axis=None)
-        pairs = np.zeros(1 << _PAIR_BITS, bool)
-        pairs[_pair_slots(symbols)[arrays.ranges(first[own], length[own] - 1)]] = True
-        owners = item[own][order // keys.shape[1]].astype(np.int32)
-        windows.append(WindowIndex(width, allowed, walks, keys.ravel()[order], owners, np.packbits(pairs)))
-    items = [run.tolist() for run in np.split(symbols, np.cumsum(counts))[:-1]]
-    return BenchmarkIndex(vocabulary.to_pylist(), items, max_edits, windows)
+def add_to_sieve(sieve: Sieve, texts: pa.Array, edit_share: float) -> None:
+    """Let the sieve pass every window that an index of these items would embed and could match."""
+    symbols, counts = _symbols(texts)
+    for width, _, firsts in _parts(counts):
+        sieve.add(symbols, firsts, width, _edits(width, edit_share))
+
+
+def may_hold_items(texts: pa.Array, sieve: Sieve) -> pa.Array:
+    """Whether each text has a window that passes the sieve."""
+    flags = np.zeros(len(texts), bool)
+    for part in words.chunks(texts, _CHUNK_BYTES):
+        symbols, openings, _ = _padded(texts[part])
+        for width, starts in sieve.windows(symbols):
+            flags[part][np.searchsorted(openings, starts + width) - 1] = True
+    return pa.array(flags)
 
 
 def find_items(texts: pa.Array, index: BenchmarkIndex) -> pa.Array:
     """For each text, the ``item`` numbers that it holds, with the nearest copy's ``edits`` and ``end_word``."""
-    vocabulary = pa.array(index.vocabulary, pa.string())
-    return pa.concat_arrays([_search(texts[part], index, vocabulary) for part in words.chunks(texts, _CHUNK_BYTES)])
+    return pa.concat_arrays([_search(texts[part], index) for part in words.chunks(texts, _CHUNK_BYTES)])
 
 
 def plain_words(texts: pa.Array) -> words.Words:
@@ -96,20 +102,26 @@ def plain_words(texts: pa.Array) -> words.Words:
 
 
 def walks_for_recall(width: int, edits: int, recall: float) -> int:
-    """How many walks it takes until that share of windows with so many random edits has a key of its original."""
-    random = np.random.default_rng(width)
-    originals = random.integers(1, 1 << 31, (_TRIALS, width), np.uint32)
-    copies, place = originals.copy(), np.arange(width)
-    for _ in range(edits):
-        at, shift = random.integers(0, width, (_TRIALS, 1)), random.integers(-1, 2, (_TRIALS, 1))
-        copies = np.take_along_axis(np.pad(copies, ((0, 0), (0, 1))), place + shift * (place >= at), axis=1)
-        copies[(place == at) & (shift < 1)] = 0
-
-    found = np.zeros(_TRIALS, bool)
-    for done, keys in enumerate(_keys(np.vstack([originals, copies]), _MAX_WALKS), start=1):
-        found |= (keys[:_TRIALS] == keys[_TRIALS:]).any(axis=1)
-        if found.mean() >= recall:
-            return done * _WALKS_AT_ONCE
+    """How many walks it takes until that share of copies has a key of its original, under the worst pattern of edits.
+
+    Words are replaced, added or left out, either evenly spread or together at the start or in the middle. A few hundred
+    trials cannot show a rare miss, so the chance that one walk succeeds is measured, and discounted by a fifth.
+    """
+    if not edits:
+        return 1
+    random, turns = np.random.default_rng(width), np.arange(edits)
+    originals, strangers = random.integers(1, 1 << 62, (2, _TRIALS, width))
+    known, chances = next(_keys(originals, _WALKS_AT_ONCE)), []
+    for places in (turns * width // edits, turns, turns + (width - edits) // 2):
+        replaced = np.where(np.isin(np.arange(width), places), strangers, originals)
+        longer = np.insert(originals, places, strangers[:, :edits], axis=1)
+        shorter = np.pad(np.delete(originals, places, axis=1), ((0, 0), (edits, edits)))
+        for copies in (replaced, longer, shorter):
+            ends = (next(_keys(windows, _WALKS_AT_ONCE)) == known for windows in (copies[:, :width], copies[:, -width:]))
+            chances.append(np.logical_or(*ends).reshape(_TRIALS, _KEYS_PER_WALK, -1).any(axis=1).mean())
+    for walks in range(1, _MAX_WALKS + 1):
+        if 1 - (1 - 0.8 * min(chances)) ** walks >= recall:
+            return walks
     raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {recall} for {edits} edits in {width} words")
 
 
@@ -130,71 +142,100 @@ def nearest_copy(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-def _search(texts: pa.Array, index: BenchmarkIndex, vocabulary: pa.Array) -> pa.Array:
-    found, ids, counts = plain_words(texts)
-    symbols = (words.places(found, vocabulary) + 1).astype(np.uint32)[ids]
-    symbols = np.append(symbols, np.zeros(_LONGEST_PART, np.uint32))
-    slots, ends = _pair_slots(symbols), np.cumsum(counts)
-    candidates = [pairs for window in index.windows for pairs in _candidates(symbols, slots, len(ids), window)]
-    item, start = np.divmod(np.unique(np.concatenate([np.zeros(0, np.int64), *candidates])), len(symbols))
-    text = np.searchsorted(ends, start, side="right")
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    vocabulary, ids, counts = plain_words(texts)
+    return words.hashes(vocabulary)[ids], counts
+
+
+def _edits(count: int, edit_share: float) -> int:
+    return int(count * edit_share + 1e-9)
+
+
+def _parts(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each width, with the item and the first word of every part that has it.
+
+    If a copy is within a share of edits of its item, then one of the item's parts is within that share as well.
+    """
+    parts = -(-counts // _LONGEST_PART)
+    item, number = arrays.spans(parts)
+    first, end = (counts[item] * (number + side) // parts[item] for side in (0, 1))
+    for width in np.unique(end - first).tolist():
+        own = end - first == width
+        yield width, item[own], arrays.starts(counts)[item[own]] + first[own]
+
+
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' symbols with zeros around each, so that a window may overhang it; and where each begins and ends."""
+    running, counts = _symbols(texts)
+    ends = np.cumsum(counts + _LONGEST_PART)
+    symbols = np.zeros(ends.max(initial=0) + _LONGEST_PART, np.int64)
+    symbols[arrays.ranges(ends - counts, counts)] = running
+    return symbols, ends - counts, ends
+
+
+def _search(texts: pa.Array, index: BenchmarkIndex) -> pa.Array:
+    symbols, openings, ends = _padded(texts)
+    sifted = index.sieve.windows(symbols)
+    found = (_candidates(symbols, starts, width, index.windows[width]) for width, starts in sifted)
+    candidates = np.unique(np.concatenate([np.zeros(0, np.int64), *itertools.chain.from_iterable(found)]))
+    item, stop = np.divmod(candidates, len(symbols))
+    text = np.searchsorted(openings, stop) - 1
 
     hits, heads = [], np.flatnonzero(arrays.changes(item, text))
     for head, tail in zip(heads, [*heads[1:], len(item)]):
-        owner, sought = text[head], index.items[item[head]]
-        opening = ends[owner] - counts[owner]
-        low, high = max(start[head] - 2 * len(sought), opening), min(start[tail - 1] + 2 * len(sought), ends[owner])
+        owner, sought = text[head], index.symbols[index.bounds[item[head]] : index.bounds[item[head] + 1]].tolist()
+        low, high = max(stop[head] - 2 * len(sought), openings[owner]), min(stop[tail - 1] + 2 * len(sought), ends[owner])
         edits, end = nearest_copy(sought, symbols[low:high].tolist())
         if edits <= index.max_edits[item[head]]:
-            hits.append((owner, item[head], edits, low - opening + end))
+            hits.append((owner, item[head], edits, low - openings[owner] + end))
     owner, *fields = np.array(sorted(hits), np.int64).reshape(-1, 4).T
     return arrays.write_records(owner, dict(zip(("item", "edits", "end_word"), fields)), len(texts))
 
 
-def _candidates(symbols: np.ndarray, slots: np.ndarray, count: int, window: WindowIndex) -> Iterator[np.ndarray]:
-    """The items and window starts that share a key, as ``item * len(symbols) + start``.
-
-    An edit spoils two word pairs at most, so a window with fewer known pairs than that leaves cannot match any item,
-    and it is not worth embedding.
-    """
-    known = np.zeros(len(symbols), np.int32)
-    np.cumsum(np.unpackbits(window.pairs)[slots], out=known[1:])
-    in_window = known[window.width - 1 :][:count] - known[:count]
-    possible = np.flatnonzero(in_window >= window.width - 1 - 2 * window.edits)
-    for done in range(0, len(possible), _WINDOWS_AT_ONCE):
-        starts, pairs = possible[done : done + _WINDOWS_AT_ONCE], []
-        for keys in _keys(symbols[starts[:, None] + np.arange(window.width)], window.walks):
-            low, high = (np.searchsorted(window.keys, keys.ravel(), side) for side in ("left", "right"))
-            items = window.items[arrays.ranges(low, high - low)].astype(np.int64)
-            pairs.append(np.unique(items * len(symbols) + starts[arrays.owners(high - low) // keys.shape[1]]))
+def _candidates(symbols: np.ndarray, starts: np.ndarray, width: int, index: WindowIndex) -> Iterator[np.ndarray]:
+    """The items and the ends of the windows that share a key, as ``item * len(symbols) + end``."""
+    for done in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some, pairs = starts[done : done + _WINDOWS_AT_ONCE], []
+        for keys in _keys(symbols[some[:, None] + np.arange(width)], index.walks):
+            sought = keys.ravel()
+            low = np.searchsorted(index.keys, sought)
+            shared = np.flatnonzero(index.keys.take(low, mode="clip") == sought)
+            sizes = np.searchsorted(index.keys, sought[shared], "right") - low[shared]
+            items = index.items[arrays.ranges(low[shared], sizes)].astype(np.int64)
+            pairs.append(np.unique(items * len(symbols) + np.repeat(some[shared // keys.shape[1]], sizes) + width))
         yield np.unique(np.concatenate(pairs))
 
 
 def _keys(windows: np.ndarray, walks: int) -> Iterator[np.ndarray]:
-    """The keys of each window, a few walks at a time. A walk passes half a word per step on average."""
+    """The keys of each window, a few walks at a time.
+
+    A walk passes half a word per step on average. Two walks that have met stay together until the next edit, so each
+    key samples its steps from one stretch of a few words, and the stretches are spread over the whole walk.
+    """
     count, width = windows.shape
     steps = 2 * width - 1
-    padded = np.pad(windows, ((0, 0), (0, steps - width))).ravel() + 1
+    stretch = min(steps, _STEPS_PER_STRETCH)
+    padded = np.pad(windows.astype(np.uint32), ((0, 0), (0, steps - width))).ravel() + _BLANK
     for first_walk in range(0, walks, _WALKS_AT_ONCE):
-        walk = np.arange(_WALKS_AT_ONCE)
-        coins = _odd_numbers(3 * first_walk, (steps, _WALKS_AT_ONCE, 1))
-        shape = (_STEPS_PER_KEY, _KEYS_PER_WALK, _WALKS_AT_ONCE)
-        sampled = (_odd_numbers(3 * first_walk + 1, shape) >> 1) % steps
-        factors = _odd_numbers(3 * first_walk + 2, shape)
-        embedded = np.empty((steps, _WALKS_AT_ONCE, count), np.uint32)
-        at = np.tile(np.arange(count) * steps, (_WALKS_AT_ONCE, 1))
+        walk = np.arange(min(walks - first_walk, _WALKS_AT_ONCE))
+        coins = _odd_numbers(4 * first_walk, (steps, len(walk), 1))
+        shape = (_STEPS_PER_KEY, _KEYS_PER_WALK, len(walk))
+        sampled = _spread(4 * first_walk + 1, shape[1:], steps - stretch + 1) + _spread(4 * first_walk + 2, shape, stretch)
+        factors = _odd_numbers(4 * first_walk + 3, shape)
+        embedded = np.empty((steps, len(walk), count), np.uint32)
+        at = np.tile(np.arange(count) * steps, (len(walk), 1))
         for step in range(steps):
-            embedded[step] = padded[at]
+            padded.take(at, out=embedded[step], mode="clip")
             at += embedded[step] * coins[step] >> 31
         keys = (embedded[sampled, walk] * factors[..., None]).sum(axis=0, dtype=np.uint32)
         yield keys.reshape(-1, count).T
 
 
+def _spread(seed: int, shape: tuple[int, ...], size: int) -> np.ndarray:
+    """Random-looking numbers below ``size``; along the first axis, one from each equal share of that range."""
+    return ((np.arange(shape[0]) * size + (_odd_numbers(seed, shape).T >> 1) % size) // shape[0]).T
+
+
 def _odd_numbers(seed: int, shape: tuple[int, ...]) -> np.ndarray:
     """Random-looking multipliers that every task derives alike."""
     return arrays.scramble(np.arange(np.prod(shape)) + (seed << 32)).astype(np.uint32).reshape(shape) | 1
-
-
-def _pair_slots(symbols: np.ndarray) -> np.ndarray:
-    first, second = _odd_numbers(-1, (2,))
-    return ((symbols[:-1] * first + symbols[1:] * second) >> (32 - _PAIR_BITS)).astype(np.int64)

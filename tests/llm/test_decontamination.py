@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from blockreach.llm import decontamination
 from blockreach.llm.kernels import cgk
+from blockreach.llm.kernels.sieve import Sieve
 from tests.llm.corpora import documents, edited, odd_rows, ordered, prose, unchanged
 
 ITEMS = "item_id bigint, text string"
@@ -58,6 +59,41 @@ def test_copies_at_the_greatest_distance_are_found_with_the_target_recall():
     assert np.mean([[hit["item"] for hit in hits] == [n] for n, hits in enumerate(found)]) >= 0.99
 
 
+@pytest.mark.parametrize("edit", [(1, 0), (1, 1), (0, 1)], ids=["left out", "replaced", "added"])
+@pytest.mark.parametrize("placing", ["spread", "first", "middle", "last"])
+def test_every_pattern_of_edits_is_found_at_both_ends_of_a_text_and_inside_it(edit, placing):
+    rng, texts = random.Random(12), []
+    items = [prose(rng, rng.randint(8, 140)) for _ in range(450)]
+    for n, item in enumerate(items):
+        words = item.split()
+        turns, spare = np.arange(len(words) // 5), len(words) - len(words) // 5
+        places = {"spread": 5 * turns + n % 5, "first": turns, "middle": turns + spare // 2, "last": turns + spare}
+        for at in places[placing][::-1]:
+            words[at : at + edit[0]] = [f"x{rng.randrange(10**9)}"] * edit[1]
+        texts.append(" ".join([prose(rng, 20 * (n % 3 != 0)), *words, prose(rng, 20 * (n % 3 != 1))]))
+    found = cgk.find_items(pa.array(texts), cgk.build_index(pa.array(items), 0.2, 0.99, 8)).to_pylist()
+    assert np.mean([[hit["item"] for hit in hits] == [n] for n, hits in enumerate(found)]) >= 0.99
+
+
+def test_short_items_match_only_verbatim_and_can_be_ignored(spark):
+    items = spark.createDataFrame([(1, "What is the capital of Burkina Faso?"), (2, "Ouagadougou"), (3, "?")], ITEMS)
+    texts = ["Q: what is the capital of Burkina Faso", "What is the capital of Burkina?", "It is Ouagadougou."]
+    for search, leaks in ((decontamination.Search(), [(0, 1), (2, 2)]), (decontamination.Search(min_words=2), [(0, 1)])):
+        found = decontamination.find_leaks(documents(spark, list(enumerate(texts))), items, search)
+        assert sorted(found.select("doc_id", "item_id").collect()) == leaks
+
+
+def test_one_sieve_for_a_large_benchmark_sets_aside_little_but_the_leaks():
+    rng = random.Random(13)
+    items = pa.array([prose(rng, rng.randint(8, 90)) for _ in range(5_000)])
+    sieve = Sieve(items.nbytes)
+    for block in (items[:2_000], items[2_000:]):
+        cgk.add_to_sieve(sieve, block, 0.2)
+    leaks = [edited(rng, item, len(item.split()) // 5) for item in items.to_pylist()[::25]]
+    flags = cgk.may_hold_items(pa.array([*leaks, *(prose(rng, 300) for _ in range(300))]), sieve).to_pylist()
+    assert all(flags[:200]) and sum(flags[200:]) < 15
+
+
 def test_case_punctuation_and_missing_spaces_do_not_hide_an_item():
     items = pa.array(["Wie groß ist die Summe von zwei und drei?", "二加三等于多少请回答"])
     texts = pa.array(["So: «WIE GROSS ist,die summe\nvon | zwei—und drei»", "问题二加三等于多少请回答吧"])
