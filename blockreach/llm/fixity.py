@@ -12,10 +12,12 @@ import functools
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import on_batches
 from blockreach.llm.kernels import warc
+from blockreach.operators.skew import lookup
 from blockreach.session import materialize, task_slots
 from blockreach.sources import files
 
@@ -30,10 +32,11 @@ _NODE_PREFIX = "\x01"
 
 
 class Trees(NamedTuple):
-    """The nodes of all ``replicas``, as one table for each depth: roots first, records last."""
+    """The nodes of all ``replicas``, as one table for each depth: roots first, records last; and the files hashed."""
 
     replicas: Sequence[str]
     levels: Sequence[DataFrame]
+    archives: DataFrame
 
 
 def list_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -69,7 +72,7 @@ def build_trees(archives: DataFrame, replicas: Sequence[str], stretch_bytes: int
     levels = [materialize(leaves.withColumns(branch))]
     for depth in reversed(range(len(BRANCH))):
         levels.insert(0, materialize(_parents(levels[0], depth)))
-    return Trees(tuple(replicas), levels)
+    return Trees(tuple(replicas), levels, listed)
 
 
 def mismatches(trees: Trees) -> list[DataFrame]:
@@ -94,30 +97,64 @@ def mismatches(trees: Trees) -> list[DataFrame]:
 def locate_damage(trees: Trees) -> DataFrame:
     """One row for each ``replica``, ``file`` and record ``offset`` where the replica departs from the others.
 
-    The version that most replicas hold counts as right; a tie goes to the replica that is named first. The ``fault``
-    is ``altered``, ``missing`` or ``unexpected``, and the row gives the record's ``url`` and ``length``, both digests
-    and a ``good_replica`` to restore from. A record whose first bytes are destroyed is missing, and the one before it,
-    which it now prolongs, is altered. Inserted or removed bytes displace all later records of their file.
+    The version that most replicas hold counts as right. In a tie, a record that passes its own checks beats an absent
+    one, which beats one that fails them. The row gives the record's ``url`` and ``length``, both digests, a
+    ``good_replica`` to restore from, and the ``fault``:
+
+    * ``altered``, ``missing`` or ``unexpected``. A record whose first bytes are destroyed is missing, and the one before
+      it, which it now prolongs, is altered.
+    * ``moved``: all replicas have the record intact, but bytes were added or lost before it. It is at ``found_offset``.
+    * ``undecided``, for every replica and without a good one, if nothing tells which version is right.
     """
-    votes = "size(filter(held, other -> other.record.digest <=> one.record.digest))"
-    disputed = mismatches(trees)[-1].withColumn("replicas", F.lit(list(trees.replicas)))
-    disputed = disputed.selectExpr("*", "transform(replicas, r -> (r AS replica, versions[r] AS record)) AS held")
-    judged = disputed.selectExpr(
-        "file", "offset", f"array_max(transform(held, (one, n) -> ({votes}, -n, one))).one AS good", "inline(held)"
+    version = "struct(struct(offset, digest) AS version, length, url, sound)"
+    cases = _disputed_records(trees).groupBy("file", "moved", "case")
+    cases = cases.agg(F.expr(f"map_from_entries(collect_list(struct(replica, {version}))) AS versions"))
+    cases = cases.withColumn("replicas", F.lit(list(trees.replicas)))
+    votes = "size(filter(replicas, other -> versions[other].version <=> versions[r].version))"
+    standing = f"({votes} AS votes, coalesce(2 * int(versions[r].sound), 1) AS trust)"
+    held = f"transform(replicas, (r, n) -> ({standing} AS standing, -n AS turn, r AS replica, versions[r] AS record))"
+    is_tied = "exists(held, one -> one.standing = best.standing AND NOT one.record.version <=> best.record.version)"
+    judged = cases.selectExpr("file", "moved", f"{held} AS held").selectExpr("*", "array_max(held) AS best")
+    judged = judged.selectExpr("*", f"if({is_tied}, NULL, best) AS good", "inline(held)")
+    fault = (
+        "CASE WHEN good IS NULL THEN 'undecided' WHEN moved THEN 'moved' WHEN record IS NULL THEN 'missing' "
+        "WHEN good.record IS NULL THEN 'unexpected' ELSE 'altered' END"
     )
-    return judged.where("NOT record.digest <=> good.record.digest").selectExpr(
+    return judged.where("good IS NULL OR NOT record.version <=> good.record.version").selectExpr(
         "replica",
         "file",
-        "offset",
+        "coalesce(good.record, record, best.record).version.offset AS offset",
         "coalesce(good.record.length, record.length) AS length",
         "coalesce(good.record.url, record.url) AS url",
-        "CASE WHEN record IS NULL THEN 'missing' WHEN good.record IS NULL THEN 'unexpected' ELSE 'altered' END fault",
-        "lower(hex(good.record.digest)) AS expected_digest",
-        "lower(hex(record.digest)) AS found_digest",
+        f"{fault} AS fault",
+        "lower(hex(good.record.version.digest)) AS expected_digest",
+        "lower(hex(record.version.digest)) AS found_digest",
         "good.replica AS good_replica",
+        "record.version.offset AS found_offset",
     )
 
 
+def _disputed_records(trees: Trees) -> DataFrame:
+    """The mismatching leaves, each with the ``case`` in which it is compared, and whether it is ``moved`` and ``sound``.
+
+    Only those that are not moved are read again. A moved one counts as sound if the rest of its file is.
+    """
+    records = mismatches(trees)[-1].selectExpr("file", "offset", "explode(versions) AS (replica, record)")
+    records = records.select("replica", "file", "offset", "record.*")
+    turn = F.row_number().over(Window.partitionBy("file", "digest", "replica").orderBy("offset"))
+    holders = F.count("*").over(Window.partitionBy("file", "digest", "turn"))
+    records = records.repartition("file", "digest").withColumn("turn", turn)
+    records = materialize(records.withColumn("moved", holders == len(trees.replicas)))
+
+    place = ["replica", "file"]
+    changed = lookup(records.where("NOT moved"), trees.archives.drop("size"), place, ["offset"], "inner")
+    changed = materialize(changed.withColumn("sound", on_batches(warc.are_sound, "boolean", "path", "offset", "length")))
+    damaged = changed.where("NOT sound").select(*place, "sound").distinct()
+    moved = lookup(records.where("moved"), damaged, place, ["offset"]).fillna(True, "sound")
+    case = "struct(if(moved, digest, NULL), if(moved, turn, offset)) AS case"
+    return changed.drop("path").unionByName(moved).selectExpr("*", case)
+
+
 def _parents(children: DataFrame, depth: int) -> DataFrame:
     """The nodes at a depth: each hashes the names and digests of its children, in order."""
     ordered = F.sort_array(F.collect_list(F.struct(F.col(BRANCH[depth]).alias("name"), "digest")))

@@ -6,6 +6,7 @@ headers are not trusted, so damage stays local, every byte belongs to a record,
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import re
@@ -24,7 +25,11 @@ _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
 _PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)")
 _MEMBER_START = re.compile(rb"\x1f\x8b\x08")
 _TARGET = re.compile(rb"\r\nWARC-Target-URI:[ \t]*([^\r\n]*)\r\n", re.IGNORECASE)
+_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
+_BLOCK_DIGEST = re.compile(rb"\r\nWARC-Block-Digest:[ \t]*(md5|sha1|sha256|sha512):(\w+)", re.IGNORECASE)
 _HEAD_BYTES = 2048
+# So many compressed bytes inflate to 16 MB at most.
+_INFLATE_BYTES = 16 << 10
 _BLOCK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 10_000
 _LEAF = pa.struct(
@@ -43,6 +48,41 @@ def hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_struct_array(pa.array(leaves, _LEAF))
 
 
+def are_sound(paths: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Whether each record passes its own checks: the CRC of its gzip member, or its length and any block digest."""
+    verdicts, records = [], zip(paths.to_pylist(), offsets.to_pylist(), lengths.to_pylist())
+    for path, own in itertools.groupby(records, lambda record: record[0]):
+        system, name = storage.locate(path)
+        with system.open_input_file(name) as file:
+            passes = _is_whole_member if path.endswith(".gz") else _fits_its_header
+            verdicts += [passes(file.get_stream(offset, length)) for _, offset, length in own]
+    return pa.array(verdicts, pa.bool_())
+
+
+def _is_whole_member(record: pa.NativeFile) -> bool:
+    inflater = zlib.decompressobj(wbits=31)
+    try:
+        while not inflater.unused_data and (data := record.read(_INFLATE_BYTES)):
+            inflater.decompress(data)
+    except zlib.error:
+        return False
+    return inflater.eof and not inflater.unused_data
+
+
+def _fits_its_header(record: pa.NativeFile) -> bool:
+    header, _, data = record.read(_BLOCK_BYTES).partition(_RECORD_END)
+    if not (_VERSION.match(header) and (length := _LENGTH.search(header))):
+        return False
+    claimed, left = _BLOCK_DIGEST.search(header), int(length[1])
+    digest = hashlib.new(claimed[1].decode().lower() if claimed else "sha1")
+    while data and len(data) <= left:
+        digest.update(data)
+        data, left = record.read(_BLOCK_BYTES), left - len(data)
+    digest.update(data[:left])
+    spellings = base64.b32encode(digest.digest()).rstrip(b"="), base64.b16encode(digest.digest())
+    return data[left:] + record.read(_HEAD_BYTES) == _RECORD_END and (not claimed or claimed[2].upper() in spellings)
+
+
 def _records(file: pa.NativeFile, low: int, high: int, zipped: bool) -> Iterator[tuple[int, int, str | None, bytes]]:
     """The offset, length, address and digest of each record. An empty file is one empty record."""
     offset, url, end, digest = (0 if low == 0 else None), None, low, hashlib.sha256(LEAF_PREFIX)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -64,6 +65,25 @@ def test_leaves_are_the_records_however_a_file_is_cut_into_stretches(trees):
         assert sorted(tuple(row) for row in found if row.file == name) == expected
 
 
+def test_a_root_equals_that_of_a_plain_merkle_tree(trees):
+    def digest(leaves, depth):
+        if depth == len(fixity.BRANCH):
+            return leaves[0].digest
+        lines = ["\x01"]
+        for name, below in itertools.groupby(leaves, lambda leaf: leaf[depth]):
+            spelled = name.encode().hex() if isinstance(name, str) else f"{name:x}"
+            lines.append(f"{spelled} {digest(list(below), depth + 1).hex()}".upper())
+        return hashlib.sha256("\n".join(lines).encode()).digest()
+
+    leaves = sorted(trees.levels[-1].select(*fixity.BRANCH, "replica", "digest").collect())
+    roots = {replica: digest([leaf for leaf in leaves if leaf.replica == replica], 0) for replica in REPLICAS}
+    assert dict(trees.levels[0].select("replica", "digest").collect()) == roots
+
+    held = Counter((leaf.file, leaf.offset, leaf.digest) for leaf in leaves)
+    flat = {(file, offset) for (file, offset, _), holders in held.items() if holders < len(REPLICAS)}
+    assert set(fixity.mismatches(trees)[-1].select("file", "offset").collect()) == flat
+
+
 def test_each_kind_of_damage_is_located_in_its_replica(trees):
     plain, zipped = offsets(PLAIN), offsets(ZIPPED)
     expected = [
@@ -90,8 +110,29 @@ def test_equal_branches_are_not_entered(trees):
 @pytest.mark.parametrize(
     ("first", "second", "expected"),
     [({}, {}, []), (INTACT, INTACT, []), ({"one.warc": PLAIN[:1]}, {}, [("b", "missing")])],
-    ids=["empty", "equal", "a tie goes to the first replica"],
+    ids=["empty", "equal", "a sound record beats an absent one"],
 )
 def test_two_replicas(spark, tmp_path, first, second, expected):
     trees = fixity.build_trees(listing(spark, tmp_path, {"a": first, "b": second}), ["a", "b"])
     assert fixity.locate_damage(trees).select("replica", "fault").collect() == expected
+
+
+def test_between_two_replicas_the_records_own_checks_decide(spark, tmp_path):
+    body = b"signed content"
+    head = f"WARC/1.1\r\nWARC-Block-Digest: sha256:{hashlib.sha256(body).hexdigest()}\r\nContent-Length: {len(body)}"
+    signed = b"\r\n\r\n".join([head.encode(), body, b""])
+    intact = {"first.warc.gz": ZIPPED[:3], "second.warc": [signed], "shifted.warc": PLAIN[8:13], "bare.warc": PLAIN[9:10]}
+    first = intact | {"first.warc.gz": [ZIPPED[0], flipped(ZIPPED[1], len(ZIPPED[1]) - 6), ZIPPED[2]]}
+    first["shifted.warc"] = [PLAIN[8], PLAIN[9][:500] + b"!" + PLAIN[9][500:], *PLAIN[10:13]]
+    second = intact | {"second.warc": [flipped(signed, len(signed) - 6)], "bare.warc": [flipped(PLAIN[9], 500)]}
+    trees = fixity.build_trees(listing(spark, tmp_path, {"a": first, "b": second}), ["a", "b"])
+    shifted = offsets(PLAIN[8:13])
+    assert ordered(fixity.locate_damage(trees).select("replica", "file", "offset", "fault", "good_replica").collect()) == ordered(
+        [
+            ("a", "first.warc.gz", len(ZIPPED[0]), "altered", "b"),
+            ("b", "second.warc", 0, "altered", "a"),
+            ("a", "shifted.warc", shifted[1], "altered", "b"),
+            *[("a", "shifted.warc", offset, "moved", "b") for offset in shifted[2:-1]],
+            *[(replica, "bare.warc", 0, "undecided", None) for replica in "ab"],
+        ]
+    )
