@@ -2,7 +2,8 @@
 
 A window's *anchor* is a piece of it that its own bytes choose (a mod-minimizer; Groot Koerkamp and Pibiri, 2024), so
 equal windows have equal anchors. Neighbouring windows mostly choose the same piece and then form one *segment*.
-Texts go by a 64-bit hash, their ``ref``. Hashes only route the work; windows are matched by their bytes.
+A *chain* is a run of neighbouring segments, cut where their anchors say. Texts go by a 64-bit hash, their ``ref``.
+Hashes only route the work; windows are matched by their bytes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _MAX_RUN = 127
 _SCAN_BYTES = 1 << 17
 _POOL_BYTES = 16 << 20
 _CUT_BYTES = 4 << 20
+# One anchor in so many opens a chain, and none is longer than four times that.
+CHAIN_SEGMENTS = 16
 
 
 def pool_anchors(batches: Iterator[pa.RecordBatch], window: int, pools: int) -> Iterator[pa.RecordBatch]:
@@ -65,36 +68,41 @@ def places_by_text(pool: pa.Table) -> pa.Table:
     return pa.table({"ref": refs, "places": arrays.binary(places, counts * _PLACE.itemsize)})
 
 
-def cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row for each of a text's ``places``, with its ``anchor`` and ``bytes``.
-
-    Segments that an earlier text close by has as well are settled at once, and come as merged spans without either.
+def cut_chains(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One row for each chain of a text's ``places``, with its least ``anchor``, its ``bytes`` and ``places``."""
+    for rows in (batch[part] for batch in batches for part in words.chunks(batch["data"], _CUT_BYTES)):
+        text, places = _places(rows)
+        # The segments of another text with the same ref may not fit.
+        fits = places["start"] + places["windows"] + window - 1 <= words.byte_lengths(rows["data"])[text]
+        text, places = text[fits], places[fits]
+        start = places["start"].astype(np.int64)
+        opens = arrays.changes(text, start - arrays.starts(places["windows"].astype(np.int64)))
+        opens |= places["anchor"] % CHAIN_SEGMENTS == 0
+        turn = arrays.spans(np.diff(np.flatnonzero(opens), append=len(opens)))[1]
+        heads = np.flatnonzero(turn % (4 * CHAIN_SEGMENTS) == 0)
+        counts, text, start = np.diff(heads, append=len(places)), text[heads], start[heads]
+        sizes = arrays.sums(places["windows"], counts) + window - 1
+        chains = _excerpts(rows, "data", text, start, start, sizes, np.minimum.reduceat(places["anchor"], heads))
+        yield chains.append_column("places", arrays.binary(places.view(np.uint8), counts * _PLACE.itemsize))
+
+
+def match_shards(batches: Iterator[pa.RecordBatch], window: int, shard_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut chains or segments that arrive sorted by anchor into shards, and give the spans that an earlier text has.
+
+    These have no ``anchor`` or ``bytes``. What a shard cannot settle is handed on with both: of a chain, the segments
+    in which a window leads the shard; and of a segment whose anchor is ``split`` over several shards, those windows.
     """
-    for batch in batches:
-        for part in words.chunks(batch["data"], _CUT_BYTES):
-            rows = batch[part]
-            text, start, end, anchor = _places(rows, window)
-            firsts = arrays.starts(words.byte_lengths(rows["data"]))[text] + start
-            content, rank = _slices(words.flat_bytes(rows["data"]), firsts, end - start), rows["rank"].to_numpy()[text]
-            _, distinct, least_rank = _fold(content, rank)
-            settled = least_rank[distinct] < rank
-            spans = _span_rows(rows, *_merged(text[settled], start[settled], end[settled]))
-            yield _with_content(spans, pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.binary()))
-            yield _with_content(_span_rows(rows, text, start, end), pa.array(anchor), content).filter(~settled)
-
-
-def match_shards(batches: Iterator[pa.RecordBatch], window: int, shard_segments: int) -> Iterator[pa.RecordBatch]:
-    """Cut segments that arrive sorted by anchor into shards, and give the spans that an earlier text also has."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
-        anchors = held["anchor"].to_numpy()
-        complete = int(np.searchsorted(anchors, anchors[-1]))
-        if complete >= shard_segments:
-            yield _match_shard(held[:complete], window)
+        while len(held) > shard_rows:
+            anchors = held["anchor"].to_numpy()
+            if (complete := int(np.searchsorted(anchors, anchors[shard_rows - 1], "right"))) == len(held):
+                break
+            yield from _match_shard(held[:complete], window)
             held = held[complete:]
     if held is not None:
-        yield _match_shard(held, window)
+        yield from _match_shard(held, window)
 
 
 def remove_spans(data: pa.Array, spans: pa.Array) -> pa.Array:
@@ -164,58 +172,62 @@ def _unpooled(rows: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.tobytes() for table in tables), _SEGMENT)
 
 
-def _places(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """The row, start, end and anchor of each segment. Those of another text with the same ref may not fit."""
+def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each of the packed ``places``, and the places."""
     places = words.flat_bytes(rows["places"]).view(_PLACE)
-    text = arrays.owners(words.byte_lengths(rows["places"]) // _PLACE.itemsize)
-    start = places["start"].astype(np.int64)
-    end = start + places["windows"] + window - 1
-    fits = end <= words.byte_lengths(rows["data"])[text]
-    return text[fits], start[fits], end[fits], places["anchor"][fits]
+    return arrays.owners(words.byte_lengths(rows["places"]) // _PLACE.itemsize), places
 
 
 def _span_rows(texts: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"rank": texts["rank"].take(row), "ref": texts["ref"].take(row), "start": start, "end": end})
 
 
-def _with_content(spans: pa.RecordBatch, anchor: pa.Array, content: pa.Array) -> pa.RecordBatch:
-    return spans.append_column("anchor", anchor).append_column("bytes", content)
-
-
-def _slices(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def _excerpts(
+    rows: pa.RecordBatch,
+    column: str,
+    row: np.ndarray,
+    start: np.ndarray,
+    shift: np.ndarray,
+    sizes: np.ndarray,
+    anchor: np.ndarray,
+) -> pa.RecordBatch:
+    """Spans from ``start`` in their texts, with an ``anchor`` and the ``bytes`` that lie at ``shift`` in a column."""
+    data, firsts = words.flat_bytes(rows[column]), arrays.starts(words.byte_lengths(rows[column]))[row] + shift
     parts = [data[arrays.ranges(firsts[some], sizes[some])] for some in arrays.slices(sizes)]
-    return arrays.binary(np.concatenate(parts), sizes)
-
-
-def _fold(content: pa.Array, rank: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct values, each row's place in them, and the least rank that has each."""
-    encoded = content.dictionary_encode()
-    place, least_rank = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(least_rank, place, rank)
-    return encoded.dictionary, place, least_rank
-
-
-def _match_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Copies of a segment are sorted once, and not at all if no different segment has their anchor."""
-    rank = segments["rank"].to_numpy()
-    distinct, place, least_rank = _fold(segments["bytes"], rank)
-    counts = words.byte_lengths(distinct) - window + 1
-    firsts, earliest = arrays.starts(counts), np.repeat(least_rank, counts)
-    rivals = np.unique(place[_in_several_texts(segments["anchor"].to_numpy(), place)[0]])
-    contested = arrays.ranges(firsts[rivals], counts[rivals])
-    earliest[contested] = _least_among_equals(distinct.take(rivals), earliest[contested], window)
-
-    row, shift = arrays.spans(counts[place])
-    later = earliest[firsts[place][row] + shift] < rank[row]
-    start = segments["start"].to_numpy()[row[later]] + shift[later]
-    return _span_rows(segments, *_merged(row[later], start, start + window))
+    spans = _span_rows(rows, row, start, start + sizes).append_column("anchor", pa.array(anchor))
+    return spans.append_column("bytes", arrays.binary(np.concatenate(parts), sizes))
+
+
+def _match_shard(rows: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    counts, starts = words.byte_lengths(rows["bytes"]) - window + 1, rows["start"].to_numpy()
+    row, shift = arrays.spans(counts)
+    rank = rows["rank"].to_numpy()[row]
+    later = _least_among_equals(rows["bytes"], rank, window) < rank
+    start = starts[row[later]] + shift[later]
+    spans = _span_rows(rows, *_merged(row[later], start, start + window))
+    spans = spans.append_column("anchor", pa.nulls(len(spans), pa.int64()))
+    yield spans.append_column("bytes", pa.nulls(len(spans), pa.binary()))
+
+    if "places" in rows.schema.names:
+        row, places = _places(rows)
+        windows = places["windows"].astype(np.int64)
+        shift, anchor, leads = places["start"] - starts[row], places["anchor"], arrays.sums(later, windows) < windows
+    else:
+        windows, anchor = np.ones_like(row), rows["anchor"].to_numpy()[row]
+        leads = ~later & rows["split"].to_numpy(zero_copy_only=False)[row]
+    row, shift = row[leads], shift[leads]
+    yield _excerpts(rows, "bytes", row, starts[row] + shift, shift, windows[leads] + window - 1, anchor[leads])
 
 
 def _least_among_equals(segments: pa.Array, ranks: np.ndarray, window: int) -> np.ndarray:
     """For each window, the least rank of any with the same bytes. Their suffixes are neighbours in the suffix array."""
-    text, sizes = words.flat_bytes(segments), words.byte_lengths(segments)
+    # Two arbitrary bytes end each segment. Otherwise a row of equal segments would be one long period, which takes the
+    # sort through many more steps.
+    numbers = arrays.binary(arrays.scramble(np.arange(len(segments))).astype(np.uint16), np.full(len(segments), 2))
+    text, sizes = words.flat_bytes(arrays.joined(segments, numbers)), words.byte_lengths(segments)
     # A suffix that runs out of its segment within a window belongs to no text.
-    starts, least = arrays.ranges(arrays.starts(sizes), sizes - window + 1), np.full(len(text), np.iinfo(np.int64).max)
+    starts = arrays.ranges(arrays.starts(sizes + 2), sizes - window + 1)
+    least = np.full(len(text), np.iinfo(np.int64).max)
     least[starts] = ranks
     order = suffixes.suffix_array(text)
     groups = np.flatnonzero(suffixes.common_prefixes(text, order)[order] < window)

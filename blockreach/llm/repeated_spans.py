@@ -4,10 +4,13 @@ The result is exact for the whole corpus although no task sees more than a shard
 
 1. Every window of bytes has an anchor that depends on the window alone. Anchors are shuffled without their text, and
    those that only one text has are dropped, with all their windows.
-2. The segments around the other anchors are shuffled by anchor, so all copies of a window meet in one shard.
-3. Each shard's suffix array and common prefixes give the earliest document for every window in it.
+2. The passages around the other anchors are shuffled as long chains, so that most copies of a passage meet in a shard.
+   The shard's suffix array and common prefixes give the earliest document in it for every window.
+3. A window that leads there may still have an earlier copy elsewhere. The short segments with such windows are shuffled
+   by their own anchors, so all remaining copies of a window meet, and are sorted in the same way.
 
-An anchor with too many segments for a shard has its windows grouped by Spark itself, with the same result.
+An anchor with too many segments for one shard is split over several, and the earliest documents that these find are
+merged. Only later copies of a whole text are settled without a suffix array.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ _LAST_RANK = 2**63 - 1
 _ANCHORS_PER_POOL = 1_000_000
 _TEXT = ["rank", "ref"]
 _POOLED = "pool bigint, repeated boolean, segments binary"
-_SPANS = "rank bigint, ref bigint, start bigint, end bigint"
+_EXCERPTS = "rank bigint, ref bigint, start bigint, end bigint, anchor bigint, bytes binary"
 _REMOVAL = "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
 
@@ -37,7 +40,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_segments: int = 8192
     Texts are read as UTF-8 bytes and judged as they came, not by what is left of them. Repeats within a document stay.
     Rows with the same id do not count against each other, and a null id ranks as the largest. Each row gives its
     ``doc_id``, its ``n_bytes``, the maximal removed ``spans`` as byte offsets, and the bytes that are ``kept``. A span
-    may end inside a character; ``make_valid_utf8(string(kept))`` gives clean text.
+    may end inside a character; ``make_valid_utf8(string(kept))`` gives clean text. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError(f"the window must be at least one byte, got {window}")
@@ -66,12 +69,12 @@ def _spans(texts: DataFrame, rows: DataFrame, window: int, shard_segments: int)
     """The repeated ``spans`` of each row that has any. A later copy of a text is repeated from end to end."""
     copies = rows.where(f"rank > first_rank AND n_bytes >= {window}")
     copies = copies.selectExpr(*_TEXT, "0L AS start", "n_bytes AS end")
-    spans = _matched_spans(_suspect_segments(texts, rows, window), window, shard_segments).unionByName(copies)
+    spans = _matched_spans(_suspect_chains(texts, rows, window), window, shard_segments).unionByName(copies)
     return spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _suspect_segments(texts: DataFrame, rows: DataFrame, window: int) -> DataFrame:
-    """From the first copy of each text, the segments whose anchor another text has too."""
+def _suspect_chains(texts: DataFrame, rows: DataFrame, window: int) -> DataFrame:
+    """From the first copy of each text, the chains of segments whose anchor another text has too."""
     spark = texts.sparkSession
     # There are about three anchors to a window's length.
     anchors = 3 * (rows.agg(F.sum(F.col("n_bytes") * F.col("count"))).first()[0] or 0) // window
@@ -84,28 +87,34 @@ def _suspect_segments(texts: DataFrame, rows: DataFrame, window: int) -> DataFra
     release_shuffles(spark)
 
     chosen = lookup(texts.select(*_TEXT, "data"), wanted, _TEXT, ["rank"], "inner", loads=rows)
-    cut = functools.partial(repeats.cut_segments, window=window)
-    segments = materialize(chosen.mapInArrow(cut, f"{_SPANS}, anchor bigint, bytes binary"))
+    cut = functools.partial(repeats.cut_chains, window=window)
+    chains = materialize(chosen.mapInArrow(cut, f"{_EXCERPTS}, places binary"))
     release_shuffles(spark)
-    return segments
+    return chains
 
 
-def _matched_spans(segments: DataFrame, window: int, shard_segments: int) -> DataFrame:
-    """The parts of the segments that an earlier text has."""
-    decided, undecided = segments.where("bytes IS NULL").drop("anchor", "bytes"), segments.where("bytes IS NOT NULL")
-    crowded = materialize(undecided.groupBy("anchor").count().where(F.col("count") > shard_segments))
-    sized = lookup(undecided, crowded, ["anchor"], [*_TEXT, "start"], loads=crowded)
-    shards = sized.where("count IS NULL").drop("count").repartition("anchor").sortWithinPartitions("anchor")
-    match = functools.partial(repeats.match_shards, window=window, shard_segments=shard_segments)
-    spans = decided.unionByName(shards.mapInArrow(match, _SPANS))
-    return spans if crowded.isEmpty() else spans.unionByName(_grouped_windows(sized.where("count > 0"), window))
+def _matched_spans(chains: DataFrame, window: int, shard_segments: int) -> DataFrame:
+    """The parts of the chains that an earlier text has."""
+    # Neighbouring segments overlap by three quarters.
+    first = _sorted_in_shards(chains, window, max(4 * shard_segments // repeats.CHAIN_SEGMENTS, 1))
+    second = _sorted_in_shards(first.where("bytes IS NOT NULL"), window, shard_segments)
+    settled = first.union(second).where("bytes IS NULL").select(*_TEXT, "start", "end")
+    return settled.union(_outranked(second.where("bytes IS NOT NULL")))
 
 
-def _grouped_windows(segments: DataFrame, window: int) -> DataFrame:
-    """The single windows of these segments that an earlier text has."""
-    shifted = segments.withColumn("shift", F.expr(f"explode(sequence(0, length(bytes) - {window}))"))
-    windows = shifted.selectExpr(*_TEXT, "start + shift AS start", f"substring(bytes, shift + 1, {window}) AS bytes")
-    firsts = windows.groupBy("bytes").agg(F.min("rank").alias("first_rank"), F.count("*").alias("count"))
+def _sorted_in_shards(excerpts: DataFrame, window: int, shard_rows: int) -> DataFrame:
+    """What ``repeats.match_shards`` makes of chains or segments, when those with one anchor meet."""
+    crowded = materialize(excerpts.groupBy("anchor").count().where(F.col("count") > shard_rows))
+    sized = lookup(excerpts, crowded, ["anchor"], [*_TEXT, "start"], loads=crowded)
+    piece = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / shard_rows))
+    keyed = sized.withColumns({"anchor": F.xxhash64("anchor", piece), "split": F.isnotnull("count")}).drop("count")
+    match = functools.partial(repeats.match_shards, window=window, shard_rows=shard_rows)
+    return materialize(keyed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, _EXCERPTS))
+
+
+def _outranked(leaders: DataFrame) -> DataFrame:
+    """Of the windows that lead in their own shard, those that an earlier text has in another."""
+    firsts = leaders.groupBy("bytes").agg(F.min("rank").alias("first_rank"), F.count("*").alias("count"))
     firsts = materialize(firsts.where("count > 1"))
-    later = lookup(windows, firsts, ["bytes"], [*_TEXT, "start"], "inner", loads=firsts).where("rank > first_rank")
-    return later.selectExpr(*_TEXT, "start", f"start + {window} AS end")
+    later = lookup(leaders, firsts, ["bytes"], [*_TEXT, "start"], "inner", loads=firsts).where("rank > first_rank")
+    return later.select(*_TEXT, "start", "end")
