@@ -45,9 +45,10 @@ def fill_in_middle(
     """Each row's ``doc_id``, its number ``n`` of units, its ``form`` and the ``output`` text.
 
     Cuts fall between units: code points (``char``), words with the white space after them, or lines. Of the texts,
-    ``rate_percent`` are rearranged, and ``suffix_first_percent`` of those as ``spm`` (suffix, prefix, middle) rather than
-    ``psm``. ``prefix_chars`` and ``middle_chars`` count their code points. The others are ``plain``, with null counts, as
-    are all empty or null texts and those that hold a sentinel. Rows with a null id draw as if it were empty text.
+    ``rate_percent`` are rearranged, and ``suffix_first_percent`` of those as ``spm`` (suffix, prefix, middle) rather
+    than ``psm``. ``prefix_chars`` and ``middle_chars`` count their code points. The others are ``plain``, with null
+    counts, as are all empty or null texts and those that hold a sentinel. Rows with a null id draw as if it were empty
+    text.
     """
     if unit not in wavelet.UNIT_CLASSES:
         raise ValueError(f"the unit must be one of {', '.join(wavelet.UNIT_CLASSES)}, got {unit!r}")
@@ -64,10 +65,10 @@ def fill_in_middle(
     form = F.when(stays, "plain").when(form_chance % 100 < suffix_first_percent, "spm").otherwise("psm")
     found = "struct<n: bigint, first: bigint, second: bigint>"
     cuts = on_batches(wavelet.cuts, found, "text", one_cut, other_cut, unit=unit)
-    cut = texts.select("doc_id", "text", form.alias("form"), cuts.alias("cuts"))
+    cut = texts.select("doc_id", "text", form.alias("form"), cuts.alias("cuts")).select("*", "cuts.*")
 
-    bounds = {"prefix": "1, cuts.first", "middle": "cuts.first + 1, cuts.second - cuts.first", "suffix": "cuts.second + 1"}
-    pieces = F.struct(*[F.expr(f"string(substring(binary(text), {where})) AS {name}") for name, where in bounds.items()])
+    bounds = {"prefix": "1, first", "middle": "first + 1, second - first", "suffix": "second + 1"}
+    pieces = F.struct(*[F.expr(f"string(substring(binary(text), {span})) AS {name}") for name, span in bounds.items()])
     cut = cut.withColumn("pieces", evaluated(F.when(F.col("form") != "plain", pieces)))
     prefix, middle, suffix = (F.concat(F.lit(getattr(sentinels, name)), f"pieces.{name}") for name in bounds)
     output = (
@@ -76,7 +77,7 @@ def fill_in_middle(
         .otherwise(F.col("text"))
     )
     lengths = [F.length(f"pieces.{name}").cast("bigint").alias(f"{name}_chars") for name in ("prefix", "middle")]
-    return cut.select("doc_id", "cuts.n", "form", *lengths, output.alias("output"))
+    return cut.select("doc_id", "n", "form", *lengths, output.alias("output"))
 
 
 def restored_text(output: Column, form: Column, sentinels: Sentinels = Sentinels()) -> Column:

@@ -120,7 +120,7 @@ def measure_documents(docs: DataFrame, labels: DataFrame, symbols: str = "[#$%&*
 
 
 def _steps(names: Sequence[str], orders: Sequence[Sequence[str]] | None) -> Column:
-    """An array with every ``step`` of every ``filter_order``, its filter's ``bit`` and the subset applied ``before``."""
+    """An array of each ``step`` of each ``filter_order``, its filter's ``bit`` and the subset applied ``before``."""
     if orders is None and len(names) > MAX_FILTERS_IN_ALL_ORDERS:
         raise ValueError(f"{len(names)} filters have {math.factorial(len(names))} orders; choose some with `orders`")
     if orders is not None and not (orders and all(sorted(order) == sorted(names) for order in orders)):

@@ -101,8 +101,8 @@ def locate_damage(trees: Trees) -> DataFrame:
     one, which beats one that fails them. The row gives the record's ``url`` and ``length``, both digests, a
     ``good_replica`` to restore from, and the ``fault``:
 
-    * ``altered``, ``missing`` or ``unexpected``. A record whose first bytes are destroyed is missing, and the one before
-      it, which it now prolongs, is altered.
+    * ``altered``, ``missing`` or ``unexpected``. A record whose first bytes are destroyed is missing, and the one
+      before it, which it now prolongs, is altered.
     * ``moved``: all replicas have the record intact, but bytes were added or lost before it. It is at ``found_offset``.
     * ``undecided``, for every replica and without a good one, if nothing tells which version is right.
     """
@@ -135,7 +135,7 @@ def locate_damage(trees: Trees) -> DataFrame:
 
 
 def _disputed_records(trees: Trees) -> DataFrame:
-    """The mismatching leaves, each with the ``case`` in which it is compared, and whether it is ``moved`` and ``sound``.
+    """Each mismatching leaf with the ``case`` in which it is compared, and whether it is ``moved`` and ``sound``.
 
     Only those that are not moved are read again. A moved one counts as sound if the rest of its file is.
     """
@@ -148,7 +148,8 @@ def _disputed_records(trees: Trees) -> DataFrame:
 
     place = ["replica", "file"]
     changed = lookup(records.where("NOT moved"), trees.archives.drop("size"), place, ["offset"], "inner")
-    changed = materialize(changed.withColumn("sound", on_batches(warc.are_sound, "boolean", "path", "offset", "length")))
+    is_sound = on_batches(warc.are_sound, "boolean", "path", "offset", "length")
+    changed = materialize(changed.withColumn("sound", is_sound))
     damaged = changed.where("NOT sound").select(*place, "sound").distinct()
     moved = lookup(records.where("moved"), damaged, place, ["offset"]).fillna(True, "sound")
     case = "struct(if(moved, digest, NULL), if(moved, turn, offset)) AS case"

@@ -86,9 +86,9 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def jaccard_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[DataFrame, DataFrame]:
     """Every link between two different texts, and the documents that have each text.
 
-    The first table has ``source`` below ``target``, and their exact ``overlap`` and ``union``. The second has each row's
-    ``doc_id``, ``n_shingles``, the ``node`` that stands for its text, and ``n_links``, the other rows that it links with.
-    The links of a crowd of near copies grow with its square; ``jaccard_components`` does not list them.
+    The first table has ``source`` below ``target``, and their exact ``overlap`` and ``union``. The second has each
+    row's ``doc_id``, ``n_shingles``, the ``node`` that stands for its text, and ``n_links``, the other rows that it
+    links with. The links of a crowd of near copies grow with its square; ``jaccard_components`` does not list them.
     """
     texts = _texts(docs)
     nodes = _nodes(texts, join)
@@ -102,7 +102,8 @@ def jaccard_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
     partners = lookup(ends, nodes.select("node", "count"), ["node"], ["own"], "inner")
     partners = partners.groupBy(F.col("own").alias("node")).agg(F.sum("count").alias("partners"))
     n_links = "if(size = 0, 0, count - 1) + coalesce(partners, 0) AS n_links"
-    named = materialize(nodes.join(partners, "node", "left").selectExpr("fingerprint", "size", "count", "node", n_links))
+    counted = nodes.join(partners, "node", "left")
+    named = materialize(counted.selectExpr("fingerprint", "size", "count", "node", n_links))
     rows = lookup(texts.drop("text"), named, ["fingerprint"], ["doc_id"], loads=named)
     return links, rows.selectExpr("doc_id", "size AS n_shingles", "node", "n_links")
 
@@ -112,7 +113,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _nodes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A ``node`` for each distinct text, with its ``first_id``, row ``count``, ``size`` and its low-hashed ``shingles``.
+    """A ``node`` for each distinct text, with its ``first_id``, row ``count``, ``size`` and low-hashed ``shingles``.
 
     These are somewhat more than the share that a set may keep to itself, which is enough to show that most texts do.
     """
@@ -153,7 +154,7 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFr
 
 
 def _shared_parts(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each set that still has enough ``shingles`` without its private ones, and the rarest of them as its ``prefix``."""
+    """Each set that has enough ``shingles`` without its private ones, and the rarest of them as its ``prefix``."""
     entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     counts = materialize(entries.groupBy("shingle").count().where("count > 1"))
     shared = lookup(entries, counts, ["shingle"], ["node"], "inner", loads=counts)
@@ -200,7 +201,7 @@ def _prefix_entries(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _hub_visits(entries: DataFrame) -> DataFrame:
-    """For each ``node``, the ``host`` block with the most sets on one of its prefix shingles, unless that is its own."""
+    """For each ``node``, the ``host`` block with the most sets on one of its prefix shingles, if not its own."""
     blocks = entries.groupBy("shingle", "block").count().groupBy("shingle")
     facts = ("max(struct(count, block)) AS hub", "sum(count) AS count", "count(*) > 1 AS divided")
     hubs = materialize(blocks.agg(*map(F.expr, facts)).where("divided").drop("divided"))
@@ -211,7 +212,8 @@ def _hub_visits(entries: DataFrame) -> DataFrame:
 
 def _visits(probes: DataFrame, entries: DataFrame, loads: DataFrame, wanted: str) -> DataFrame:
     """Each probing ``node`` with every ``wanted`` ``host`` block that may hold a partner from another component."""
-    facts = ("min(size) AS smallest", "max(fits) AS takes", "if(min(component) = max(component), min(component), NULL) sole")
+    sole = "if(min(component) = max(component), min(component), NULL) AS sole"
+    facts = ("min(size) AS smallest", "max(fits) AS takes", sole)
     hosts = materialize(entries.groupBy("shingle", F.col("block").alias("host")).agg(*map(F.expr, facts)))
     met = lookup(probes, hosts, ["shingle"], ["node"], "inner", rows_per_piece=500, loads=loads)
     possible = met.where(f"{wanted} AND smallest <= fits AND size <= takes AND NOT component <=> sole")
@@ -230,7 +232,7 @@ def _compare(sets: DataFrame, visits: DataFrame, join: JaccardJoin, at_home: boo
     visitors = visitors.withColumns({"probes": F.lit(True), "resident": F.lit(False)})
 
     housed = sets.withColumnRenamed("block", "host").join(hosts, "host", "left" if at_home else "inner")
-    residents = housed.select(*payload.columns, "host", F.expr("explode(sequence(0L, coalesce(pieces, 1) - 1)) AS tile"))
+    residents = housed.selectExpr(*payload.columns, "host", "explode(sequence(0L, coalesce(pieces, 1) - 1)) AS tile")
     residents = residents.withColumns({"probes": F.lit(at_home) & (F.col("tile") == 0), "resident": F.lit(True)})
 
     member = F.struct(*payload.columns, "probes", "resident")

@@ -37,9 +37,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int, below: int | None = None)
 def tile_links(tiles: pa.Array, percent: int, spanning: bool) -> pa.Array:
     """For each tile, the ``source``, ``target``, ``overlap`` and ``union`` of the links among its members.
 
-    A member has a ``node`` number, the ``component`` that it is known to be in, its ``size``, those ``shingles`` that it
-    may share, and a role: if it ``probes``, it is compared with all that are ``resident``. With ``spanning``, a pair is
-    passed over once other links connect it, so a crowd of near copies costs about one intersection a member.
+    A member has a ``node`` number, the ``component`` that it is known to be in, its ``size``, those ``shingles`` that
+    it may share, and a role: if it ``probes``, it is compared with all that are ``resident``. With ``spanning``, a pair
+    is passed over once other links connect it, so a crowd of near copies costs about one intersection a member.
     """
     members, counts = arrays.unnest(tiles)
     columns = dict(zip(members.type.names, members.flatten()))

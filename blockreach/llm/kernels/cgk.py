@@ -117,7 +117,7 @@ def walks_for_recall(width: int, edits: int, recall: float) -> int:
         longer = np.insert(originals, places, strangers[:, :edits], axis=1)
         shorter = np.pad(np.delete(originals, places, axis=1), ((0, 0), (edits, edits)))
         for copies in (replaced, longer, shorter):
-            ends = (next(_keys(windows, _WALKS_AT_ONCE)) == known for windows in (copies[:, :width], copies[:, -width:]))
+            ends = (next(_keys(end, _WALKS_AT_ONCE)) == known for end in (copies[:, :width], copies[:, -width:]))
             chances.append(np.logical_or(*ends).reshape(_TRIALS, _KEYS_PER_WALK, -1).any(axis=1).mean())
     for walks in range(1, _MAX_WALKS + 1):
         if 1 - (1 - 0.8 * min(chances)) ** walks >= recall:
@@ -184,7 +184,8 @@ def _search(texts: pa.Array, index: BenchmarkIndex) -> pa.Array:
     hits, heads = [], np.flatnonzero(arrays.changes(item, text))
     for head, tail in zip(heads, [*heads[1:], len(item)]):
         owner, sought = text[head], index.symbols[index.bounds[item[head]] : index.bounds[item[head] + 1]].tolist()
-        low, high = max(stop[head] - 2 * len(sought), openings[owner]), min(stop[tail - 1] + 2 * len(sought), ends[owner])
+        low = max(stop[head] - 2 * len(sought), openings[owner])
+        high = min(stop[tail - 1] + 2 * len(sought), ends[owner])
         edits, end = nearest_copy(sought, symbols[low:high].tolist())
         if edits <= index.max_edits[item[head]]:
             hits.append((owner, item[head], edits, low - openings[owner] + end))
@@ -220,7 +221,8 @@ def _keys(windows: np.ndarray, walks: int) -> Iterator[np.ndarray]:
         walk = np.arange(min(walks - first_walk, _WALKS_AT_ONCE))
         coins = _odd_numbers(4 * first_walk, (steps, len(walk), 1))
         shape = (_STEPS_PER_KEY, _KEYS_PER_WALK, len(walk))
-        sampled = _spread(4 * first_walk + 1, shape[1:], steps - stretch + 1) + _spread(4 * first_walk + 2, shape, stretch)
+        stretch_starts = _spread(4 * first_walk + 1, shape[1:], steps - stretch + 1)
+        sampled = stretch_starts + _spread(4 * first_walk + 2, shape, stretch)
         factors = _odd_numbers(4 * first_walk + 3, shape)
         embedded = np.empty((steps, len(walk), count), np.uint32)
         at = np.tile(np.arange(count) * steps, (len(walk), 1))

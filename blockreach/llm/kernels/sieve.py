@@ -18,7 +18,7 @@ _LEAST_BITS, _MOST_BITS = 22, 30
 
 
 class Sieve:
-    """Takes about 16 bits for each byte of the items, and 128 MB at most. ``edits`` gives those allowed in each width."""
+    """Takes up to 16 bits for each byte of the items, and 128 MB at most. ``edits`` gives those allowed by width."""
 
     def __init__(self, item_bytes: int) -> None:
         self._slot_bits = min(max((8 * item_bytes).bit_length(), _LEAST_BITS), _MOST_BITS)

@@ -140,7 +140,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By source, what each of the ``STANDARD_FILTERS`` removes at each step of all 120 orders. No source counts as ''."""
+    """By source, what each of the ``STANDARD_FILTERS`` removes at each step of all 120 orders. Null counts as ''."""
     measured = filter_audit.measure_documents(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
     failures = {name: F.expr(condition) for name, condition in STANDARD_FILTERS.items()}
     losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}

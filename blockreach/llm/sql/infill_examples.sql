@@ -1,7 +1,8 @@
 -- The cuts are counted in code points directly, and a text is taken to be restored unchanged.
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS body, length(coalesce(text, '')) AS n,
-        list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256(concat('1:', doc_id)), place, 8))::BIGINT) AS draws
+        list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256(concat('1:', doc_id)), place, 8))::BIGINT)
+            AS draws
     FROM documents
 ), cut AS (
     SELECT *,
@@ -23,6 +24,7 @@ WITH drawn AS (
 SELECT doc_id, n, form,
     if(form = 'plain', NULL, early) AS prefix_chars,
     if(form = 'plain', NULL, late - early) AS middle_chars,
-    sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle ELSE body END) AS output_sha256,
+    sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle ELSE body END)
+        AS output_sha256,
     sha256(body) AS restored_sha256
 FROM pieces

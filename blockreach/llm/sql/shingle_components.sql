@@ -9,14 +9,16 @@ WITH RECURSIVE texts AS (
     FROM (SELECT DISTINCT node, words FROM texts)
 ), shingles AS (
     SELECT DISTINCT node,
-        string_agg(word, ' ') OVER (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
     FROM placed
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT node, count(*) AS size FROM shingles GROUP BY node
 ), links AS (
     SELECT source, target
-    FROM (SELECT a.node AS source, b.node AS target, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    FROM (SELECT a.node AS source, b.node AS target, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
     JOIN sizes own ON own.node = source
     JOIN sizes other ON other.node = target
     WHERE 100 * shared >= 80 * (own.size + other.size - shared)

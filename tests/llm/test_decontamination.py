@@ -78,7 +78,8 @@ def test_every_pattern_of_edits_is_found_at_both_ends_of_a_text_and_inside_it(ed
 def test_short_items_match_only_verbatim_and_can_be_ignored(spark):
     items = spark.createDataFrame([(1, "What is the capital of Burkina Faso?"), (2, "Ouagadougou"), (3, "?")], ITEMS)
     texts = ["Q: what is the capital of Burkina Faso", "What is the capital of Burkina?", "It is Ouagadougou."]
-    for search, leaks in ((decontamination.Search(), [(0, 1), (2, 2)]), (decontamination.Search(min_words=2), [(0, 1)])):
+    for settings_given, leaks in (({}, [(0, 1), (2, 2)]), ({"min_words": 2}, [(0, 1)])):
+        search = decontamination.Search(**settings_given)
         found = decontamination.find_leaks(documents(spark, list(enumerate(texts))), items, search)
         assert sorted(found.select("doc_id", "item_id").collect()) == leaks
 

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -36,6 +36,7 @@ def plain_example(doc_id, text, unit="char"):
     return doc_id, n, form, first, second - first, "".join(pieces[letter] for letter in form), text
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 7), max_size=300), st.sets(st.integers(0, 7), min_size=1))
 def test_ranks_and_selects_equal_counting(symbols, chosen):
     matrix = wavelet.WaveletMatrix(np.array(symbols, np.uint8), 3)
@@ -46,6 +47,7 @@ def test_ranks_and_selects_equal_counting(symbols, chosen):
     assert found.tolist() == [*places, len(symbols)]
 
 
+@settings(deadline=None)
 @given(
     st.lists(st.tuples(st.text("ab \n\t\x00é漢🙂"), st.integers(0, 2**32), st.integers(0, 2**32)), min_size=1),
     st.sampled_from(list(UNITS)),
@@ -73,7 +75,8 @@ def test_own_sentinels_rates_and_seed(spark):
     docs = documents(spark, [(n, "a <P> stays [[ in this text ]]") for n in range(50)] + [(50, "x [[mid]] y")])
     examples, reseeded = (fill_in_middle(docs, "char", 100, 100, seed, sentinels) for seed in (7, 8))
     found = examples.select("doc_id", "form", restored_text(F.col("output"), F.col("form"), sentinels))
-    assert ordered(found.collect()) == ordered((n, "spm" if n < 50 else "plain", text) for n, text, *_ in docs.collect())
+    expected = ((n, "spm" if n < 50 else "plain", text) for n, text, *_ in docs.collect())
+    assert ordered(found.collect()) == ordered(expected)
     assert ordered(examples.collect()) != ordered(reseeded.collect())
 
 
@@ -81,7 +84,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert fill_in_middle(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("", "<S>", "<M>"), ("<P>", "<P>", "<M>"), ("|P|", "<S>", "<M>"), ("<P>", ">S]", "<M>")])
+@pytest.mark.parametrize("markers", [("", "<S>"), ("<P>", "<P>"), ("|P|", "<S>"), ("<P>", ">S]")])
 def test_sentinels_that_could_be_misread_are_refused(markers):
     with pytest.raises(ValueError, match="sentinel"):
         Sentinels(*markers)

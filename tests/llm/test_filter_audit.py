@@ -64,11 +64,13 @@ def test_every_step_of_every_order_with_odd_rows_and_a_crowd_of_copies(spark, as
     rng, rows = random.Random(1), odd_rows()
     for doc_id in range(240):
         text = prose(rng, rng.choice([20, 199, 200, 260]))
-        text = " ".join([text] * rng.choice([1, 1, 2, 3])) + rng.choice(["", "", " 50%", " " + "É" * 90, " " + "X" * 200])
+        text = " ".join([text] * rng.choice([1, 1, 2, 3]))
+        text += rng.choice(["", "", " 50%", " " + "É" * 90, " " + "X" * 200])
         rows.append((doc_id, rows[-1][1] if doc_id % 7 == 0 else text, "aa", rng.choice(["web", "books", "", None])))
     rows += [(doc_id, rows[20][1], "aa", rng.choice(["web", "mirror"])) for doc_id in range(1_000, 1_120)]
-    rows += [(2_000, "A" + "a" * 49, "aa", "edge"), (2_001, "A" + "🙂" * 48, "aa", "edge"), (2_002, "a A a A", "aa", "edge")]
-    labels = [(doc_id, rng.choice([0, 1, None]), rng.choice([0, 1, None])) for doc_id in [*range(0, 300, 2), *range(40)]]
+    rows += [(2_000, "A" + "a" * 49, "aa", "edge"), (2_001, "A" + "🙂" * 48, "aa", "edge")]
+    rows.append((2_002, "a A a A", "aa", "edge"))
+    labels = [(doc_id, *rng.choices([0, 1, None], k=2)) for doc_id in [*range(0, 300, 2), *range(40)]]
     labels += [(None, 1, 1), (9005, 1, 0), (9006, 0, 1)]
     assert ordered(audited(spark, tmp_path, rows, labels)) == ordered(plain_audit(rows, labels))
 
@@ -89,5 +91,6 @@ def test_own_filters_in_chosen_orders(spark):
 
 @pytest.mark.parametrize("filters, orders", [(0, None), (8, None), (2, [["0"]]), (2, [["0", "0"]]), (2, [])])
 def test_impossible_requests_are_refused(spark, filters, orders):
+    failures = {str(n): F.lit(True) for n in range(filters)}
     with pytest.raises(ValueError):
-        filter_audit.audit_filters(spark.range(1), {str(n): F.lit(True) for n in range(filters)}, F.lit(0), orders=orders)
+        filter_audit.audit_filters(spark.range(1), failures, F.lit(0), orders=orders)

@@ -121,13 +121,15 @@ def test_between_two_replicas_the_records_own_checks_decide(spark, tmp_path):
     body = b"signed content"
     head = f"WARC/1.1\r\nWARC-Block-Digest: sha256:{hashlib.sha256(body).hexdigest()}\r\nContent-Length: {len(body)}"
     signed = b"\r\n\r\n".join([head.encode(), body, b""])
-    intact = {"first.warc.gz": ZIPPED[:3], "second.warc": [signed], "shifted.warc": PLAIN[8:13], "bare.warc": PLAIN[9:10]}
+    intact = {"first.warc.gz": ZIPPED[:3], "second.warc": [signed], "shifted.warc": PLAIN[8:13]}
+    intact["bare.warc"] = PLAIN[9:10]
     first = intact | {"first.warc.gz": [ZIPPED[0], flipped(ZIPPED[1], len(ZIPPED[1]) - 6), ZIPPED[2]]}
     first["shifted.warc"] = [PLAIN[8], PLAIN[9][:500] + b"!" + PLAIN[9][500:], *PLAIN[10:13]]
     second = intact | {"second.warc": [flipped(signed, len(signed) - 6)], "bare.warc": [flipped(PLAIN[9], 500)]}
     trees = fixity.build_trees(listing(spark, tmp_path, {"a": first, "b": second}), ["a", "b"])
     shifted = offsets(PLAIN[8:13])
-    assert ordered(fixity.locate_damage(trees).select("replica", "file", "offset", "fault", "good_replica").collect()) == ordered(
+    found = fixity.locate_damage(trees).select("replica", "file", "offset", "fault", "good_replica")
+    assert ordered(found.collect()) == ordered(
         [
             ("a", "first.warc.gz", len(ZIPPED[0]), "altered", "b"),
             ("b", "second.warc", 0, "altered", "a"),

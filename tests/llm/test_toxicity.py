@@ -1,10 +1,13 @@
 """The classifier finds planted abuse in unseen texts. The insults are nonsense words, made up for these tests."""
 
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from blockreach.llm import toxicity
 from blockreach.llm.kernels import abuse, boosting
@@ -64,6 +67,47 @@ def test_features_worked_by_hand():
     assert second["term_near_you"] == 0 and not any(empty.values())
 
 
+def test_bounds_on_examples_and_entries_hold_and_all_toxic_labels_score_one(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [(n, sample(rng, n % 3 == 0)) for n in range(300)])
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(300)], LABELS)
+    small = toxicity.learn_toxicity(docs, labels, max_examples=150, max_entries=3)
+    assert len(small.lexicon[0]) == 3 and 100 < toxicity._examples(docs, labels, 150).count() <= 150
+    certain = toxicity.learn_toxicity(docs, labels.where("toxic = 1"))
+    assert toxicity.score_toxicity(docs, certain).select("score").distinct().collect() == [(1.0,)]
+
+
+def test_the_first_split_is_the_best_of_all_and_margins_follow_the_trees():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 12, (400, 4)).astype(float)
+    labels = (rows[:, 2] + rng.normal(0, 2, 400) > 7).astype(int)
+    forest = boosting.fit_forest(rows, labels)
+    chance = 1 / (1 + np.exp(-forest.base))
+
+    def gain(split):
+        sides = (labels[(rows[:, split[0]] > split[1]) == side] for side in (False, True))
+        return sum((side - chance).sum() ** 2 / (len(side) * chance * (1 - chance) + 2) for side in sides)
+
+    def leaf(row, features, thresholds, leaves, node=0):
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        return leaves[node - len(features)]
+
+    best = max(itertools.product(range(4), np.arange(0.5, 11)), key=gain)
+    assert (forest.features[0, 0], forest.thresholds[0, 0]) == best
+    walked = [forest.base + sum(leaf(row, *tree) for tree in zip(*forest[1:])) for row in rows[:50]]
+    assert boosting.margins(forest, rows[:50]) == pytest.approx(walked)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 1), min_size=1, max_size=12))
+def test_calibration_equals_the_greatest_of_the_least_means(labels):
+    places = range(len(labels))
+    means = {(low, high): np.mean(labels[low : high + 1]) for low in places for high in places[low:]}
+    expected = [max(min(means[low, high] for high in places[n:]) for low in places[: n + 1]) for n in places]
+    assert np.interp(places, *boosting.fit_isotonic(np.array(places), np.array(labels))) == pytest.approx(expected)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((3_000, 3))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(int)
