@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from blockreach.functions import crs_text
 from blockreach.functions import geometry as geo
@@ -47,7 +47,7 @@ _COLUMN_TYPES = {
     "timestamp": "DATETIME",
 }
 # Any other type is stored as text, or as JSON if it is nested, and named in the column's description after this.
-_TYPE_NOTE = "SQL type: "
+_TYPE_NOTE = "Spark type: "
 _NESTED_TYPES = ("array", "map", "struct", "variant")
 _ZONED_TIME = r":\d\d(\.\d*)?(Z|[+-][\d:]+)\z"
 # Spark offers filters to Python sources only with this on. It changes no result, as those that take any fail without.
@@ -61,7 +61,7 @@ def write_geopackages(
 ) -> None:
     """Write a layer as GeoPackage files with all its attributes and its CRS. ``key`` is its unique integer id.
 
-    Files have about ``rows_per_file`` rows at most. Each task writes the rows that it has, unless no file may mix
+    Files have about ``rows_per_file`` rows at most. A large layer is not shuffled, unless no file may mix
     values of ``by``. Open rings are closed and no vertex moves. A ring wholly inside an odd number of its shape's other
     rings is a hole of the shell directly around it. An unusable shape is stored as null, and so is a NaN.
     """
@@ -138,7 +138,8 @@ def _layout_for(layer: DataFrame, name: str, key: str) -> gpkg_files.Layout:
     if not isinstance(layer.schema[key].dataType, IntegralType):
         raise ValueError(f"the id {key} must be an integer, not {types[key]}")
     columns = {column: _COLUMN_TYPES.get(types[column], "TEXT") for column in attribute_columns(layer)}
-    notes = {column: _TYPE_NOTE + types[column] for column in columns if types[column] not in _COLUMN_TYPES}
+    others = (layer.schema[column] for column in columns if types[column] not in _COLUMN_TYPES)
+    notes = {field.name: _TYPE_NOTE + field.dataType.json() for field in others}
     # Every file must also list the degrees of WGS84.
     systems = [_system_entry(system) for system in dict.fromkeys([crs, DEGREES])]
     return gpkg_files.Layout(name, key, free_name("geom", columns), columns, notes, systems)
@@ -181,14 +182,16 @@ def _loaded_cell(column: str, layout: gpkg_files.Layout) -> Column:
     if layout.columns[column] == "DATETIME":
         return F.when(cell.rlike(_ZONED_TIME), cell).otherwise(F.concat(cell, F.lit("Z"))).try_cast("timestamp")
     if note.startswith(_TYPE_NOTE):
-        kind = note.removeprefix(_TYPE_NOTE)
-        return F.from_json(cell, kind) if kind.startswith(_NESTED_TYPES) else cell.try_cast(kind)
+        kind = StructField.fromJson({"name": column, "type": json.loads(note.removeprefix(_TYPE_NOTE))}).dataType
+        return F.from_json(cell, kind) if kind.typeName() in _NESTED_TYPES else cell.try_cast(kind)
     return cell.try_cast("date") if layout.columns[column] == "DATE" else cell
 
 
 def _in_files(layer: DataFrame, label: str, key: str, by: str | None, rows_per_file: int) -> DataFrame:
     """Add a ``label`` that the rows of one file share, with those rows next to each other."""
     if by is None:
+        # A small layer is gathered, or its few rows would lie in as many files as there are cores.
+        layer = layer.hint("rebalance", key).sortWithinPartitions(quoted(key)) if has_small_inputs(layer) else layer
         number = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
         return layer.withColumn(label, F.format_string("%05d", F.floor(number / rows_per_file)))
     rows = layer.select(F.struct("*").alias("row"), F.col(quoted(by)).cast("string").alias("group"))
@@ -246,4 +249,4 @@ def _columns_of(condition: Column | None, layer: DataFrame) -> list[str]:
         columns = layer.select(condition)._jdf.queryExecution().analyzed().references().toSeq()
     except AnalysisException as error:
         raise ValueError(f"the filter does not fit the layer's fields {layer.columns}: {error}") from None
-    return [columns.apply(n).name() for n in range(columns.size())]
+    return [find_column(layer, columns.apply(n).name()) for n in range(columns.size())]

@@ -1,6 +1,5 @@
 """GeoPackage files, looked at with SQLite itself."""
 
-import datetime
 import io
 import sqlite3
 import struct
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from blockreach.kernels import gpkg_files, nesting, sqlite_files
 from blockreach.operators.layers import crs_of
 from blockreach.sources.geopackage import read_geopackages, write_geopackages
-from tests.support.odd_rows import blob, box
+from tests.support.odd_rows import blob, box, moment
 from tests.support.plane import Shape
 from tests.support.samples import ORIGIN, layer, line, point, polygon
 
@@ -147,8 +146,8 @@ def test_attributes_of_any_name_and_type_come_back_as_they_were(spark, tmp_path)
         "tags": "array(named_struct('a b', fid))",
         "raw": "unhex('00ff')",
     }
-    blocks = layer(spark, "fid", [polygon(box(0, 0, 9, 9))] * 3)
-    blocks = blocks.select("fid", *[F.expr(f"if(fid > 1, {cell}, NULL)").alias(name) for name, cell in cells.items()], "geometry")
+    attributes = [F.expr(f"if(fid > 1, {cell}, NULL)").alias(name) for name, cell in cells.items()]
+    blocks = layer(spark, "fid", [polygon(box(0, 0, 9, 9))] * 3).select("fid", *attributes, "geometry")
     write_geopackages(blocks.coalesce(1), str(tmp_path), "blocks", "fid")
     write_geopackages(blocks.select("fid", "geometry").limit(1), str(tmp_path), "another layer", "fid")
 
@@ -157,7 +156,8 @@ def test_attributes_of_any_name_and_type_come_back_as_they_were(spark, tmp_path)
     assert read_geopackages(spark, str(tmp_path), "another layer").count() == 1
     path = min(tmp_path.glob("*/*.gpkg"))
     assert ask(path, "SELECT day, at FROM blocks WHERE fid = 2") == [("2025-03-03", "2023-11-14T22:13:20.000002Z")]
-    assert ask(path, "SELECT type FROM pragma_table_info('blocks') WHERE name IN ('day', 'at')") == [("DATE",), ("DATETIME",)]
+    types = dict(ask(path, "SELECT name, type FROM pragma_table_info('blocks')"))
+    assert (types["day"], types["at"], types["geom_2"]) == ("DATE", "DATETIME", "MULTIPOLYGON")
 
 
 def test_a_failed_write_leaves_no_file_and_the_earlier_layer_current(spark, tmp_path):
@@ -182,7 +182,7 @@ def test_filters_reach_the_files_and_give_the_rows_of_filtering_afterwards(spark
         file.executemany('UPDATE "bus stops" SET bays = ?, width = ?, name = ?, since = ? WHERE fid = ?', changes)
 
     whole = spark.createDataFrame(read_geopackages(spark, str(tmp_path), "bus stops").toArrow())
-    assert whole.selectExpr("unix_seconds(min(since))").first()[0] == datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC).timestamp()
+    assert whole.selectExpr("unix_seconds(min(since))").first()[0] == moment(1, 1).timestamp()
     in_files = ["bays >= 7 AND name != 'sur' AND fid < 200", "NOT bays <=> 7 AND name IN ('Sur', '') AND open"]
     in_files.append("name LIKE '%0\\%%' AND code LIKE '0%' AND bays IS NULL")
     in_spark = ["width <= float(1.1) AND name > 'S' AND geometry.bbox.ymin > 4.02"]
