@@ -102,8 +102,10 @@ def _in_splits_if_large(whole: DataFrame, paths: list[str]) -> DataFrame:
 
 
 def _numbered(whole: DataFrame, paths: list[str], split_bytes: int | None = None) -> DataFrame:
-    records = csv_splits.read_records(whole.sparkSession, paths, whole.columns, _DIALECT, split_bytes)
-    cells = [empty_to_null(F.col("cells")[name]).alias(name) for name in whole.columns]
+    # Spark takes the first line break for the kind that ends records, even if it is inside a quoted name.
+    columns = [*whole.columns[:-1], whole.columns[-1].removesuffix("\r")]
+    records = csv_splits.read_records(whole.sparkSession, paths, columns, _DIALECT, split_bytes)
+    cells = [empty_to_null(F.col("cells")[name]).alias(name) for name in columns]
     return records.withColumn("cells", F.struct(*cells))
 
 
