@@ -42,7 +42,7 @@ _log = logging.getLogger(__name__)
 
 
 class Fetched(NamedTuple):
-    """The ``report`` on each download, and all ``replies`` to page requests, with the ``fault`` of those that failed."""
+    """The ``report`` on each download, and all ``replies`` to page requests, each with its ``fault`` if any."""
 
     report: DataFrame
     replies: DataFrame
@@ -74,8 +74,8 @@ def fetch_downloads(downloads: DataFrame, service: Service, folder: str, attempt
     """Ask for each download's count, and then for each of its pages until a good reply comes, however short it is.
 
     No request is made more than ``attempts`` times, restarts included; raise it to try failed ones again. The report
-    has each download's ``layer``, the ``expected`` count, its page ``attempts``, the ``features`` received and the first
-    ``outcome`` that applies: ``no_count``, ``failed`` if a page never came, ``short``, or ``done``.
+    has each download's ``layer``, the ``expected`` count, its page ``attempts``, the ``features`` received and the
+    first ``outcome`` that applies: ``no_count``, ``failed`` if a page never came, ``short``, or ``done``.
     """
     if attempts < 1:
         raise ValueError(f"attempts must be at least 1, got {attempts}")

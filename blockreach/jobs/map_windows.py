@@ -31,9 +31,10 @@ def store_for_windows(layers: Mapping[str, DataFrame], folder: str) -> dict[str,
 def answer_windows(windows: DataFrame, layers: Mapping[str, str]) -> DataFrame:
     """For each ``window_no``, every ``layer`` and distinct ``feature_id`` whose shape shares a point with the window.
 
-    ``windows`` has ``xmin``, ``ymin``, ``xmax`` and ``ymax`` in metres, borders included. One with a missing side or with
-    its sides crossed shows nothing. ``layers`` names stored layers, whose first column is their id. Shapes are tested
-    exactly, so holes and the gaps between paths do not count. ``wholly_inside`` holds if the window has all vertices.
+    ``windows`` has ``xmin``, ``ymin``, ``xmax`` and ``ymax`` in metres, borders included. One with a missing side or
+    with its sides crossed shows nothing. ``layers`` names stored layers, whose first column is their id. Shapes are
+    tested exactly, so holes and the gaps between paths do not count. ``wholly_inside`` holds if the window has all
+    vertices.
     """
     frames = materialize(_as_polygons(windows))
     areas = frames.select("geometry.bbox")

@@ -81,8 +81,9 @@ def refresh_from_service(
     """Fetch the named amenity ``layers`` and ``update_master_table`` with them, in one run.
 
     A download that fails is skipped and reported, like those that are short or have no count. If ``strict``, a failed
-    download raises ``IncompleteDownload`` instead, and the earlier table stays as it is. Each refresh fetches anew, into
-    an edition of ``downloads_location``; name the ``folder`` of a stopped one to go on with the pages that it holds.
+    download raises ``IncompleteDownload`` instead, and the earlier table stays as it is. Each refresh fetches anew,
+    into an edition of ``downloads_location``; name the ``folder`` of a stopped one to go on with the pages that it
+    holds.
     """
     blocks, wanted = code_as_text(blocks), downloads.where(F.col("layer").isin(*layers))
     with nullcontext(folder) if folder else new_edition(blocks.sparkSession, downloads_location(location)) as folder:

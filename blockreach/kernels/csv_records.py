@@ -32,7 +32,7 @@ _SUMMARY = pa.struct({"lines": pa.int64(), "ends_quoted": pa.list_(pa.bool_()),
 
 
 def summarise(paths: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-    """Each stretch's ``lines``; and whether it ``ends_quoted``, and its ``records``, if it begins unquoted or quoted."""
+    """Each stretch's ``lines`` and, for an unquoted and a quoted start, whether it ``ends_quoted`` and ``records``."""
     found = []
     for path, low, high in zip(paths.to_pylist(), lows.to_pylist(), highs.to_pylist()):
         with _open(path) as file:
@@ -59,12 +59,12 @@ def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ahead *= 2
         bounds = np.append(np.flatnonzero(~quoted[:-1]), len(lines))
         joined = arrays.chained(lines[bounds[0] :], np.diff(bounds)).take(np.searchsorted(bounds, firsts))
-        numbers = {"record_no": stretch["records"] + 1 + np.arange(len(firsts)), "first_line": stretch["lines"] + 1 + firsts}
-        yield pa.record_batch({**numbers, "text": _without_line_end(joined)})
+        numbers, first_lines = stretch["records"] + 1 + np.arange(len(firsts)), stretch["lines"] + 1 + firsts
+        yield pa.record_batch({"record_no": numbers, "first_line": first_lines, "text": _without_line_end(joined)})
 
 
 def quote_states(lines: pa.Array) -> np.ndarray:
-    """Whether each line, and then the end, begins inside a quoted cell: one row if the first does not, one if it does."""
+    """Whether each line, and then the end, begins inside quotes: one row if the first does not, and one if it does."""
     turning = np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False))
     tested = (pc.match_substring_regex(lines.take(turning), pattern) for pattern in _ENDS_QUOTED)
     from_outside, from_inside = (matches.to_numpy(zero_copy_only=False) for matches in tested)

@@ -29,8 +29,8 @@ def with_neighbours(
 ) -> DataFrame:
     """Add to each usable row its ``neighbours``: the first ``k`` other rows of its ``kind`` within ``distance``.
 
-    They go by the distance between centres and then by their unique ``key``. Each is a struct of its key, its ``values``
-    and its ``distance_m``. Rows on the very same spot are neighbours at distance 0.
+    They go by the distance between centres and then by their unique ``key``. Each is a struct of its key, its
+    ``values`` and its ``distance_m``. Rows on the very same spot are neighbours at distance 0.
     """
     if k < 1 or not 0 < distance < math.inf:
         raise ValueError(f"k and the distance must be positive, got {k} and {distance}")

@@ -52,14 +52,18 @@ def sum_as_of(
 
     periods = ", ".join(_period_sql("unix_micros(_time)", level) for level in levels or [0])
     timed = sites.withColumn("_time", F.col(quoted(time))).where("_time IS NOT NULL")
-    return sum_within(timed, listed.drop("_level"), distance, by, amounts, Pairing(f"array({periods})", "_period", _IS_VALID))
+    pairing = Pairing(f"array({periods})", "_period", _IS_VALID)
+    return sum_within(timed, listed.drop("_level"), distance, by, amounts, pairing)
 
 
-def changes_since(sites: DataFrame, key: str, time: str, versions: DataFrame, feature: str, distance: float) -> DataFrame:
+def changes_since(
+    sites: DataFrame, key: str, time: str, versions: DataFrame, feature: str, distance: float
+) -> DataFrame:
     """Per site: the features within ``distance`` at its ``time`` and after all changes, as ``then`` and ``now``.
 
     ``lost`` counts those that were near then and are not now, and ``gained`` the reverse. One join finds all four. It
-    sums the features that never moved, and lists only those that did, to see if they are near at both times.
+    sums the features that never moved, and lists only those that did, to see if they are near at both times. A site
+    without a time or a usable shape gets zeros.
     """
     versions = materialize(versions.select(feature, *VALIDITY, "geometry", geo.shape_key().alias("_shape")))
     facts = ("count(*) AS count", "min(_shape) != max(_shape) AS _moved", "bool_or(valid_to IS NULL) AS _lasts")

@@ -167,8 +167,8 @@ def _matches(
     exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
     if _in_pieces(pairs):
         pair = [quoted(name) for name in dict.fromkeys([*by, *left_keys, *amounts, "b_shape"])]
-        pieces = rows.groupBy(*pair, "band", *identity, *MEETING_PLACE).agg(*contact.folding()).select(*pair, exact_band)
-        nearest = pieces.where(is_match).groupBy(*pair).agg(F.min("band").alias("band"))
+        pieces = rows.groupBy(*pair, "band", *identity, *MEETING_PLACE).agg(*contact.folding())
+        nearest = pieces.select(*pair, exact_band).where(is_match).groupBy(*pair).agg(F.min("band").alias("band"))
         return nearest.select(*map(quoted, [*by, "band", *amounts]))
     for name in (name for name in left_keys if name not in by):
         # Spark's quickest hash table takes no null keys.

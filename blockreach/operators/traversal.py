@@ -53,8 +53,9 @@ def _with_crossings_sql(run: str, cell: float) -> str:
 def _pieces_sql(path: str, cell: float) -> str:
     """The stretches of a path whose edges have their middles in one cell."""
     middle = struct(**{k: f"floor(({path}[n].{k} + {path}[n + 1].{k}) / {double(2 * cell)})" for k in "xy"})
+    vertices = "coalesce(get(firsts, n + 1), size(cells)) - start + 1"
     return let(
-        f"transform(firsts, (start, n) -> slice({path}, start + 1, coalesce(get(firsts, n + 1), size(cells)) - start + 1))",
+        f"transform(firsts, (start, n) -> slice({path}, start + 1, {vertices}))",
         cells=f"transform(sequence(0, size({path}) - 2), n -> {middle})",
         firsts="filter(sequence(0, size(cells) - 1), n -> n = 0 OR cells[n] != get(cells, n - 1))",
     )

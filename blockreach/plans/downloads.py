@@ -51,7 +51,7 @@ def download_live_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fetched blocks with nothing but code and shape, then fetch stops and parks and score them in one run."""
+    """Store the fetched blocks with just code and shape, then fetch stops and parks and score them in one run."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "service-refresh")
     service, known, name = SavedReplies(tables), tables.read("layer_downloads"), ingest.BLOCK_LAYER
     fetched = download.fetch_downloads(known.where(F.col("layer") == name), service, f"{folder}/download")

@@ -62,7 +62,7 @@ def deliver_geopackage_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_geopackage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From GeoPackage files of all blocks, the bounds of coded blocks with 40 dwellings or more outside district 00001."""
+    """From GeoPackage files of all blocks, the coded ones with 40 dwellings or more outside district 00001."""
     folder, where = run_folder(spark, "scan"), "dwellings >= 40 AND district_code != '00001' AND mancodigo IS NOT NULL"
     write_geopackages(Tables(spark, data_dir).blocks(), folder, BLOCK_LAYER_NAME, key="fid")
     found = read_geopackages(spark, folder, BLOCK_LAYER_NAME, where, ["fid", "mancodigo", "dwellings", "geometry"])
@@ -79,7 +79,7 @@ def answer_map_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the blocks in national degrees and in Web Mercator: their bounds there, and their centres back in metres."""
+    """Store the blocks in EPSG:4686 and in Web Mercator: their bounds there, and their centres back in metres."""
 
     def round_trip(srid: int) -> DataFrame:
         rows = _there_and_back(Tables(spark, data_dir).blocks(), srid)

@@ -40,7 +40,7 @@ def listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_feed_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export five columns of all rows of the view ``listings_feed`` as JSON lines, with cover addresses, and read them."""
+    """Five columns of all rows of the view ``listings_feed``, with cover addresses, as exported to JSON lines."""
     Tables(spark, data_dir).read("listings").createOrReplaceTempView(FEED_VIEW)
     columns = ["listing_id", "title", "offer", "price", "cover_path"]
     return serving.export_feed(spark, FEED_VIEW, IMAGE_STORE, run_folder(spark, "feed-export"), columns)
@@ -72,7 +72,7 @@ def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_access_since_posted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each placed and dated listing, the stops within 800 m when it was posted and now, and those lost and gained."""
+    """Per placed and dated listing, the stops within 800 m when it was posted and now, and those lost and gained."""
     tables = Tables(spark, data_dir)
     listings = usable(point_layer(tables.read_spread("listings").where("created_at IS NOT NULL")))
     stops = stop_versions(tables.read("bus_stops"), tables.read("stop_edits"))

@@ -12,7 +12,9 @@ nearest AS (
     WHERE apart <= 640000
     QUALIFY row_number() OVER (PARTITION BY own.id ORDER BY apart, other.id) <= 10
 ),
-compared AS (SELECT id, list(other_id ORDER BY apart, other_id) AS ids, median(price_m2) AS middle FROM nearest GROUP BY id)
+compared AS (
+    SELECT id, list(other_id ORDER BY apart, other_id) AS ids, median(price_m2) AS middle FROM nearest GROUP BY id
+)
 SELECT
     id AS listing_id, price_m2, coalesce(ids, []) AS comparable_ids, middle AS median_price_m2,
     price_m2 / middle AS relative_price

@@ -10,7 +10,8 @@ planned AS (
     WHERE expected > 0 AND page_size > 0
 ),
 first_good AS (
-    FROM (SELECT *, row_number() OVER (PARTITION BY download_id, result_offset ORDER BY page_id) AS turn FROM layer_pages)
+    FROM (SELECT *, row_number() OVER (PARTITION BY download_id, result_offset ORDER BY page_id) AS turn
+          FROM layer_pages)
     WHERE turn <= 3 AND http_status = 200 AND json_type(try_cast(page_body AS JSON), '$.features') = 'ARRAY'
     QUALIFY turn = min(turn) OVER (PARTITION BY download_id, result_offset)
 ),

@@ -18,7 +18,8 @@ features AS (
 shapes AS (
     SELECT
         id, true AS is_in_degrees,
-        try_cast(json(regexp_replace(coordinates, '"(?:[^"\\]|\\.)*"|true|false', 'null', 'g')) AS DOUBLE[][][]) AS parts
+        try_cast(json(regexp_replace(coordinates, '"(?:[^"\\]|\\.)*"|true|false', 'null', 'g')) AS DOUBLE[][][])
+            AS parts
     FROM features
 ),
 -- include shared/vertices_in_metres

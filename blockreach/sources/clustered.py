@@ -62,8 +62,8 @@ def write_clustered(layer: DataFrame, location: str, row_group_bytes: int = ROW_
 def read_around(spark: SparkSession, location: str, areas: DataFrame, cover: Column | None = None) -> DataFrame:
     """At least those rows of a stored layer whose boxes meet any ``bbox`` of the ``areas``, which are in metres.
 
-    There may be any number of areas. Their ``covering_filter`` can be passed if it is known. A layer that was not stored
-    by ``write_clustered`` gives the same rows, but more of it is read.
+    There may be any number of areas. Their ``covering_filter`` can be passed if it is known. A layer that was not
+    stored by ``write_clustered`` gives the same rows, but more of it is read.
     """
     edition, cover = require_edition(spark, location), covering_filter(areas) if cover is None else cover
     if files.exists(spark, f"{edition}/{_EXTENTS}"):

@@ -1,9 +1,9 @@
 """Reading large CSV files with many tasks, in file order, although their quoted cells may hold line breaks.
 
 Spark's own reader gives such a file to a single task. Here it is cut into stretches of bytes and read twice, without
-any shuffle of its contents. The first pass summarises each stretch in one row. A prefix scan over those rows tells every
-stretch whether it begins inside quotes, and how many lines and records come before it. The second pass cuts out the
-records, and Spark's parser splits them into cells.
+any shuffle of its contents. The first pass summarises each stretch in one row. A prefix scan over those rows tells
+every stretch whether it begins inside quotes, and how many lines and records come before it. The second pass cuts out
+the records, and Spark's parser splits them into cells.
 """
 
 from __future__ import annotations

@@ -119,8 +119,8 @@ class LiveService:
 class SavedReplies:
     """Answers from the tables ``layer_downloads`` and ``layer_pages``, by joins and without any network.
 
-    The nth request for a page gets the nth saved reply for it. A request gets none if there are fewer, or if its address
-    or filter is not that of the saved download.
+    The nth request for a page gets the nth saved reply for it. A request gets none if there are fewer, or if its
+    address or filter is not that of the saved download.
     """
 
     tables: Tables
@@ -128,7 +128,7 @@ class SavedReplies:
     retry_pause_s = 0.0
 
     def downloads(self, spark: SparkSession, layers: Mapping[str, LayerQuery]) -> DataFrame:
-        """The saved downloads from each address, with their own page sizes; only those with its filter, if it has one."""
+        """The saved downloads from each address, with their own page sizes; given a filter, only those with it."""
         saved, found = self.tables.read("layer_downloads"), []
         for name, query in layers.items():
             has_filter = (F.col("where_clause") == query.where) | (query.where == LayerQuery.where)

@@ -59,7 +59,8 @@ def test_each_download_ends_in_its_own_way_and_none_holds_up_another(spark, tmp_
     journal, folder = tmp_path / "journal", str(tmp_path / "job")
     wanted = downloads(spark, **{kind: kind for kind in ("broken", "flaky", "short", "silent", "sound")})
     report, layers = download.download_layers(wanted, service(journal), folder)
-    assert sorted(report.select("layer", "expected", "attempts", "features", "outcome", "stored_features").collect()) == [
+    outcomes = report.select("layer", "expected", "attempts", "features", "outcome", "stored_features")
+    assert sorted(outcomes.collect()) == [
         ("broken", 5, 5, 3, "failed", 0),
         ("flaky", 5, 5, 5, "done", 5),
         ("short", 6, 3, 5, "short", 5),

@@ -3,8 +3,6 @@
 import datetime
 import random
 
-from pyspark.sql import functions as F
-
 from blockreach.operators import history
 from blockreach.operators.layers import point_layer
 from tests.support.samples import as_shape, layer, scribbles, table
@@ -26,7 +24,8 @@ def test_every_site_sees_the_layer_of_its_own_time(spark, as_on_a_cluster):
         for feature in range(40)
         for micros in [None, *sorted(rng.sample(INSTANTS, feature % 7))][feature % 2 :]
     ]
-    near = [{n for n, place in enumerate(places, 1) if as_shape(site).distance(as_shape(place)) <= 333} for site in sites]
+    shapes = list(enumerate(map(as_shape, places), 1))
+    near = [{n for n, shape in shapes if site.distance(shape) <= 333} for site in map(as_shape, sites)]
     expected = []
     for site, (time, in_reach) in enumerate(zip(times, near), 1):
         seen = [state for state in states if time is not None and (state[1] is None or state[1] <= time)]
@@ -36,7 +35,8 @@ def test_every_site_sees_the_layer_of_its_own_time(spark, as_on_a_cluster):
 
     changes = table(spark, "feature int, since timestamp, place bigint", [(f, at(t), p) for f, t, p in states])
     versions = history.with_validity(changes, "feature", "since").join(layer(spark, "place", places), "place")
-    timed = layer(spark, "site", sites).join(table(spark, "site bigint, at timestamp", enumerate(map(at, times), 1)), "site")
+    visits = table(spark, "site bigint, at timestamp", enumerate(map(at, times), 1))
+    timed = layer(spark, "site", sites).join(visits, "site")
     assert sorted(history.changes_since(timed, "site", "at", versions, "feature", 333).collect()) == expected
     assert min(sum(row[column] > 0 for row in expected) for column in range(1, 5)) > 10
 

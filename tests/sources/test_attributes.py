@@ -44,7 +44,8 @@ def tables(spark, tmp_path_factory):
     odd = [feature(0, {"x": -74.1, "y": 4.6}), feature(1, {"paths": []}), feature(2, None)]
     plain = ['{"attributes": {"name": "text here"}, "geometry": {"x": -74.1, "y": 4.6}}']
     started = [(n, layer, "url", "1=1", 5, moment(12, 1), None) for n, layer in enumerate([ODD_LAYER, "stops", "void"])]
-    replies = [(n, n, 0, 200, moment(12, 1), f'{{"features": [{", ".join(own)}]}}') for n, own in enumerate([odd, plain])]
+    bodies = (f'{{"features": [{", ".join(own)}]}}' for own in (odd, plain))
+    replies = [(n, n, 0, 200, moment(12, 1), body) for n, body in enumerate(bodies)]
     for name, rows in (("layer_downloads", started), ("layer_pages", replies)):
         table(spark, SCHEMAS[name], rows).write.parquet(tables.path(name))
     return tables
@@ -63,7 +64,7 @@ def test_every_layer_gets_its_own_typed_columns(spark, tables, tmp_path):
     stored = read_layer(spark, str(folder))
     columns = {field.metadata["attribute"]: field for field in stored.schema if "attribute" in field.metadata}
     rows = sorted(stored.collect())
-    found = {name: (field.dataType.simpleString(), [row[field.name] for row in rows]) for name, field in columns.items()}
+    found = {name: (own.dataType.simpleString(), [row[own.name] for row in rows]) for name, own in columns.items()}
     assert found == {name: case[1:] for name, case in CASES.items()}
     renamed = {name: field.name for name, field in columns.items() if field.name != name}
     assert renamed == {"": "unnamed", "Geometry": "Geometry_2", "fid": "fid_2", "name": "name_3"}

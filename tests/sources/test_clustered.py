@@ -40,7 +40,8 @@ def test_a_small_area_reads_a_small_part_of_a_large_layer(spark, as_on_a_cluster
 
     found, whole = read_around(spark, str(tmp_path), area), read_layer(spark, str(tmp_path))
     assert whole.count() == 120_000
-    assert sorted(found.collect()) == sorted(points.where(F.col("x").between(low, high) & F.col("y").between(low, high)).collect())
+    expected = points.where(F.col("x").between(low, high) & F.col("y").between(low, high))
+    assert sorted(found.collect()) == sorted(expected.collect())
     scanned = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
     assert 0 < scanned < 120_000 / 20 and len(found.inputFiles()) < len(whole.inputFiles()) / 2
 
@@ -52,8 +53,8 @@ def test_a_small_area_reads_a_small_part_of_a_large_layer(spark, as_on_a_cluster
 
 @pytest.mark.parametrize("clustered", [True, False])
 def test_many_windows_show_exactly_the_shapes_that_they_touch(spark, tmp_path, clustered):
-    shapes, rng = scribbles(5, 80), np.random.default_rng(5)
-    write_layer(layer(spark, "id", shapes).withColumn("copy", F.explode(F.lit([1, 1]))), location := f"{tmp_path}/plain")
+    shapes, rng, location = scribbles(5, 80), np.random.default_rng(5), f"{tmp_path}/plain"
+    write_layer(layer(spark, "id", shapes).withColumn("copy", F.explode(F.lit([1, 1]))), location)
     if clustered:
         main(["cluster", str(tmp_path), f"shapes={location}"])
         location = f"{tmp_path}/shapes"
@@ -67,5 +68,6 @@ def test_many_windows_show_exactly_the_shapes_that_they_touch(spark, tmp_path, c
                 expected.append((number, "shapes", n, inside))
 
     rows = [(n, *as_shape(polygon(box(*frame))).box) for n, frame in enumerate(frames)]
-    rows += [(60, -np.inf, -np.inf, np.inf, np.inf), (61, None, 0, 9e9, 9e9), (62, 0, 0, np.nan, 9e9), (63, 9e9, 0, 0, 9e9)]
+    rows += [(60, -np.inf, -np.inf, np.inf, np.inf), (61, None, 0, 9e9, 9e9)]
+    rows += [(62, 0, 0, np.nan, 9e9), (63, 9e9, 0, 0, 9e9)]
     assert sorted(answer_windows(table(spark, WINDOWS, rows), {"shapes": location}).collect()) == sorted(expected)

@@ -91,7 +91,8 @@ def decoded(entry):
         kind, parts = "line", geometry["paths"]
     elif "rings" in geometry:
         kind, parts = "polygon", geometry["rings"]
-    return {"kind": kind, "parts": parts, "shape": shape_of(kind, parts, 4326), "attributes": member(entry, "attributes")}
+    shape = shape_of(kind, parts, 4326)
+    return {"kind": kind, "parts": parts, "shape": shape, "attributes": member(entry, "attributes")}
 
 
 class World:
