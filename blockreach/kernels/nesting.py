@@ -19,11 +19,11 @@ def shells_around(rings: list[np.ndarray]) -> np.ndarray:
     slack = _NOISE * max(np.abs(ring).max(initial=0) for ring in rings)
     boxes = np.array([np.hstack([-ring, ring]).max(axis=0, initial=-np.inf) for ring in rings])
     points = [ring @ [1, 1j] for ring in rings]
-    around: list[list[int]] = []
+    covers = []
     for ring, box in enumerate(boxes):
         wider = np.flatnonzero((boxes + slack >= box).all(axis=1)) if len(points[ring]) else []
-        rivals = (other for other in wider if other > ring or other < ring and ring not in around[other])
-        around.append([other for other in rivals if encloses(points[other], points[ring], slack)])
+        covers.append([other for other in wider if other != ring and encloses(points[other], points[ring], slack)])
+    around = [[other for other in own if other < ring or ring not in covers[other]] for ring, own in enumerate(covers)]
 
     depth, shell = [len(others) for others in around], np.arange(len(rings))
     for ring in np.flatnonzero(np.remainder(depth, 2)):

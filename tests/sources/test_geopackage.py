@@ -184,7 +184,7 @@ def test_filters_reach_the_files_and_give_the_rows_of_filtering_afterwards(spark
     whole = spark.createDataFrame(read_geopackages(spark, str(tmp_path), "bus stops").toArrow())
     assert whole.selectExpr("unix_seconds(min(since))").first()[0] == moment(1, 1).timestamp()
     in_files = ["bays >= 7 AND name != 'sur' AND fid < 200", "NOT bays <=> 7 AND name IN ('Sur', '') AND open"]
-    in_files.append("name LIKE '%0\\%%' AND code LIKE '0%' AND bays IS NULL")
+    in_files.append("contains(name, '0%') AND code LIKE '0%' AND bays IS NULL")
     in_spark = ["width <= float(1.1) AND name > 'S' AND geometry.bbox.ymin > 4.02"]
     for condition in in_files + in_spark:
         found, read = rows_read(read_geopackages(spark, str(tmp_path), "bus stops", condition, ["fid", "name"]))
