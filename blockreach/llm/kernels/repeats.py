@@ -199,10 +199,12 @@ def _excerpts(
 
 
 def _match_shard(rows: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    counts, starts = words.byte_lengths(rows["bytes"]) - window + 1, rows["start"].to_numpy()
-    row, shift = arrays.spans(counts)
-    rank = rows["rank"].to_numpy()[row]
-    later = _least_among_equals(rows["bytes"], rank, window) < rank
+    """Rows whose anchor no other document has in the shard lead it as they are, and need no sorting."""
+    starts, ranks, anchors = (rows[name].to_numpy() for name in ("start", "rank", "anchor"))
+    row, shift = arrays.spans(words.byte_lengths(rows["bytes"]) - window + 1)
+    contested, later = _in_several_texts(anchors, ranks)[0], np.zeros(len(row), bool)
+    rank = ranks[row[contested[row]]]
+    later[contested[row]] = _least_among_equals(rows["bytes"].filter(contested), rank, window) < rank
     start = starts[row[later]] + shift[later]
     spans = _span_rows(rows, *_merged(row[later], start, start + window))
     spans = spans.append_column("anchor", pa.nulls(len(spans), pa.int64()))
@@ -213,7 +215,7 @@ def _match_shard(rows: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
         windows = places["windows"].astype(np.int64)
         shift, anchor, leads = places["start"] - starts[row], places["anchor"], arrays.sums(later, windows) < windows
     else:
-        windows, anchor = np.ones_like(row), rows["anchor"].to_numpy()[row]
+        windows, anchor = np.ones_like(row), anchors[row]
         leads = ~later & rows["split"].to_numpy(zero_copy_only=False)[row]
     row, shift = row[leads], shift[leads]
     yield _excerpts(rows, "bytes", row, starts[row] + shift, shift, windows[leads] + window - 1, anchor[leads])

@@ -7,6 +7,8 @@ import numpy as np
 from blockreach.kernels import arrays
 
 _EMPTY = -1
+# Array steps do not pay for fewer entries than this.
+_LEAST_BLOCK = 48
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -93,21 +95,29 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> None:
     """Append the suffix before each one to the bucket of its ``symbol_before``, unless that is -1.
 
-    All entries up to the next empty slot are final, so they are taken in one step.
+    All entries up to the next empty slot are final, so they are taken in one step. Where those are few, the scan goes
+    on one entry at a time for a while.
     """
+    entries, symbol_of, free = map(memoryview, (order, symbol_before, heads))
     at, look = 0, 1024
     while at < len(order):
         block = order[at : at + look]
         gap = block.argmin()
         block = block[:gap] if block[gap] == _EMPTY else block
+        if len(block) < _LEAST_BLOCK:
+            for suffix in entries[at : at + 2 * _LEAST_BLOCK]:
+                if (symbol := symbol_of[suffix]) >= 0:
+                    entries[free[symbol]] = suffix - 1
+                    free[symbol] += 1
+            at += 2 * _LEAST_BLOCK
+            continue
         at, look = at + len(block), max(4 * len(block), 1024)
-        symbols = symbol_before[block]
-        inducing = np.flatnonzero(symbols >= 0)
-        keys = symbols[inducing].astype(np.int64) << 32 | inducing
+        keys = symbol_before.take(block).astype(np.int64) << 32 | np.arange(len(block))
         keys.sort()
+        keys = keys[keys.searchsorted(0) :]
         bucket, turn = keys >> 32, np.arange(len(keys))
         opens = turn.copy()
         opens[1:] *= bucket[1:] != bucket[:-1]
-        slots = heads[bucket] + turn - np.maximum.accumulate(opens)
-        order[slots] = block[keys & 0xFFFFFFFF] - 1
+        slots = heads.take(bucket) + turn - np.maximum.accumulate(opens)
+        order[slots] = block.take(keys & 0xFFFFFFFF) - 1
         np.maximum.at(heads, bucket, slots + 1)
