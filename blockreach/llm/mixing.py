@@ -66,7 +66,7 @@ def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
-    """The mix itself: every row, unchanged, as often as ``balance`` and ``with_copies`` decide."""
+    """The mix itself: every row, unchanged, as often as ``balance`` and ``with_copies`` decide; none if empty."""
     sized = size_documents(docs, seed)
     plan = balance(materialize(sized.drop("row")), weights, share, max_repeats)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))

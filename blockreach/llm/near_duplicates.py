@@ -47,7 +47,10 @@ class Similarity:
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's ``doc_id`` and the least id in its class as ``class_id``, which is null only if all of them are."""
+    """Each row's ``doc_id`` and the least id in its class as ``class_id``, which is null only if all of them are.
+
+    An empty table gives no rows.
+    """
     rows = _with_classes(docs.select("doc_id", fingerprint().alias("fingerprint")), docs, similarity)
     return rows.selectExpr("doc_id", "if(count IS NULL, doc_id, class_id) AS class_id")
 

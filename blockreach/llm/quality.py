@@ -53,7 +53,8 @@ def judge_quality(
     """The columns of ``measure_texts`` for each row, with the names of the ``broken_rules`` and whether it is ``kept``.
 
     A document is kept if it passes the base rule and lies within all limits; a rate on a limit is within it. A null
-    language or source is a group like any other. See ``adaptive_limits`` for the settings.
+    language or source is a group like any other. A repeated row counts each time, in the sketches too, and an empty
+    table gives no rows. See ``adaptive_limits`` for the settings.
     """
     measures = materialize(measure_texts(docs))
     limits = materialize(adaptive_limits(measures, rules, reach, min_documents))

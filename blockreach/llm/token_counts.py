@@ -43,6 +43,9 @@ def read_unigram_model(path: str) -> UnigramModel:
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """The ``doc_id`` and ``n_tokens`` of every row. Texts are not normalised; a null or empty one has no tokens."""
+    """The ``doc_id`` and ``n_tokens`` of every row. Texts are not normalised; a null or empty one has no tokens.
+
+    A repeated row is counted each time, and an empty table gives no rows.
+    """
     tokens = on_batches(count_pieces, "bigint", whole_text(), model=model)
     return on_all_cores(docs.select("doc_id", "text")).select("doc_id", tokens.alias("n_tokens"))

@@ -37,7 +37,8 @@ def write_token_shards(
     """Write each row's token ids and then ``end_id`` to a new ``folder``, in ascending order of ``doc_id``.
 
     Rows with the same id follow each other in an order that their texts fix, and null ids come last. A null or empty
-    text is just the end id. A shard holds about ``shard_tokens`` ids, or more to finish a document.
+    text is just the end id. A shard holds about ``shard_tokens`` ids, or more to finish a document. An empty table
+    gives an empty index and no files.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. If that tokenizer drops white space and never
     looks across it, ``by_word`` gives the same ids several times faster.

@@ -53,7 +53,7 @@ def learn_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and, as ``score``, the probability that its text is toxic. Nothing is shuffled.
 
-    Null and empty texts are scored too, with all features at 0.
+    Null and empty texts are scored too, with all features at 0. An empty table gives no rows.
     """
     score = on_batches(abuse.score, "double", whole_text(), model=model)
     return on_all_cores(docs.select("doc_id", "text")).select("doc_id", score.alias("score"))
