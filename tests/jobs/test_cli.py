@@ -63,6 +63,19 @@ def test_jobs_write_geopackage_targets(spark, inputs, tmp_path):
     assert read_geopackages(spark, f"{tmp_path}/around", "buffers").select("fid").distinct().count() == 8
 
 
+def test_delivered_layers_can_be_scanned_with_a_filter(spark, inputs, tmp_path):
+    main(["deliver", inputs["blocks"], inputs["stops"], f"{tmp_path}/files", "--distance", "550"])
+    chosen = "--where", "sitp_count > 1", "--fields", "mancodigo"
+    main(["scan", f"{tmp_path}/files", "manzanas", f"{tmp_path}/served", *chosen])
+    assert sorted(read_table(spark, f"{tmp_path}/served").collect()) == [("001",), ("004",)]
+    assert read_geopackages(spark, f"{tmp_path}/files", "buffer_550m").columns[:2] == ["fid", "mancodigo"]
+
+
+def test_windows_from_the_command_line(spark, inputs, tmp_path):
+    main(["windows", str(tmp_path), f"blocks={inputs['blocks']}", "--window", "1e6", "1e6", "1003050", "1000100"])
+    assert sorted(read_table(spark, str(tmp_path)).collect()) == [(1, "blocks", 1, True), (1, "blocks", 2, False)]
+
+
 def test_a_layer_of_nothing_but_codes_and_shapes_is_counted_row_by_row(spark, inputs, tmp_path):
     bare = five_blocks(spark).drop("fid")
     write_layer(bare.union(bare.where("mancodigo = '004'")), f"{tmp_path}/bare")
@@ -81,6 +94,9 @@ def test_listing_commands_and_named_queries(spark, tmp_path, capsys):
 
     feed = printed(capsys, "feed", "feed_view", "https://example.test/", "--bucket", "b", "--columns", "listing_id")
     assert feed == {"items": [{"listing_id": "a", "cover_url": "https://example.test/storage/v1/object/public/b/c"}]}
+    main(["export-feed", "feed_view", "https://example.test", f"{tmp_path}/items", "--bucket", "b"])
+    exported = json.loads(read_documents(spark, f"{tmp_path}/items").first().value)
+    assert exported == {**feed["items"][0], "cover_path": "c", "created_at": None}
     main(["details", "feed_view", f"{tmp_path}/listing_images.parquet", "https://example.test", f"{tmp_path}/details"])
     assert read_documents(spark, f"{tmp_path}/details").count() == 1
     main(["query", "listing_image_audit", str(tmp_path), "--target", f"{tmp_path}/audit"])

@@ -11,7 +11,7 @@ from blockreach.jobs import download, ingest, master_table
 from blockreach.operators.layers import crs_of
 from blockreach.sources.csv_table import read_master_csv
 from blockreach.sources.service import LayerQuery, LiveService, SavedReplies
-from blockreach.sources.stored import read_layer, read_table
+from blockreach.sources.stored import read_layer, read_table, write_layer
 from blockreach.sources.tables import SCHEMAS, Tables
 from tests.support.odd_rows import moment
 from tests.support.plane import to_degrees
@@ -129,6 +129,10 @@ def test_saved_replies_answer_only_the_requests_that_they_were_saved_for(spark,
     main(["fetch", f"{tmp_path}/job", address, "--saved", tables.folder, "--where", "ZONE = 2"])
     assert read_table(spark, f"{tmp_path}/job/report").collect() == [(2, "halts", 5, 1, 5, "done")]
     assert read_layer(spark, f"{tmp_path}/job/layers/halts").count() == 5
+    write_layer(five_blocks(spark), f"{tmp_path}/blocks")
+    main(["refresh-live", f"{tmp_path}/blocks", f"{tmp_path}/master", address, "--saved", tables.folder])
+    counts = [row.halts_count for row in sorted(read_master_csv(spark, f"{tmp_path}/master").collect())]
+    assert counts == ["4", "6", "1", "1", "1"]
     altered = tables.read("layer_downloads").replace("ZONE = 1", "ZONE = 3")
     report = download.fetch_downloads(altered, SavedReplies(tables), f"{tmp_path}/other", attempts=1).report
     assert dict(report.select("download_id", "outcome").collect()) == {1: "no_count", 2: "done"}
