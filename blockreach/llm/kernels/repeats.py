@@ -90,18 +90,16 @@ def match_shards(batches: Iterator[pa.RecordBatch], window: int, shard_rows: int
     """Cut chains or segments that arrive sorted by anchor into shards, and give the spans that an earlier text has.
 
     These have no ``anchor`` or ``bytes``. What a shard cannot settle is handed on with both: of a chain, the segments
-    in which a window leads the shard; and of a segment whose anchor is ``split`` over several shards, those windows.
+    in which a window leads the shard; and of a segment, such windows if its anchor may go on in the next or the
+    previous shard.
     """
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         while len(held) > shard_rows:
-            anchors = held["anchor"].to_numpy()
-            if (complete := int(np.searchsorted(anchors, anchors[shard_rows - 1], "right"))) == len(held):
-                break
-            yield from _match_shard(held[:complete], window)
-            held = held[complete:]
-    if held is not None:
+            yield from _match_shard(held[:shard_rows], window)
+            held = held[shard_rows:]
+    if held:
         yield from _match_shard(held, window)
 
 
@@ -216,7 +214,7 @@ def _match_shard(rows: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
         shift, anchor, leads = places["start"] - starts[row], places["anchor"], arrays.sums(later, windows) < windows
     else:
         windows, anchor = np.ones_like(row), anchors[row]
-        leads = ~later & rows["split"].to_numpy(zero_copy_only=False)[row]
+        leads = ~later & ((anchor == anchors[0]) | (anchor == anchors[-1]))
     row, shift = row[leads], shift[leads]
     yield _excerpts(rows, "bytes", row, starts[row] + shift, shift, windows[leads] + window - 1, anchor[leads])
 

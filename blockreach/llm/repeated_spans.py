@@ -9,7 +9,7 @@ The result is exact for the whole corpus although no task sees more than a shard
 3. A window that leads there may still have an earlier copy elsewhere. The short segments with such windows are shuffled
    by their own anchors, so all remaining copies of a window meet, and are sorted in the same way.
 
-An anchor with too many segments for one shard is split over several, and the earliest documents that these find are
+Shards have a fixed size, so an anchor may be split over several; the earliest documents that these find for it are
 merged. Only later copies of a whole text are settled without a suffix array.
 """
 
@@ -103,13 +103,10 @@ def _matched_spans(chains: DataFrame, window: int, shard_segments: int) -> DataF
 
 
 def _sorted_in_shards(excerpts: DataFrame, window: int, shard_rows: int) -> DataFrame:
-    """What ``repeats.match_shards`` makes of chains or segments, when those with one anchor meet."""
-    crowded = materialize(excerpts.groupBy("anchor").count().where(F.col("count") > shard_rows))
-    sized = lookup(excerpts, crowded, ["anchor"], [*_TEXT, "start"], loads=crowded)
-    piece = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / shard_rows))
-    keyed = sized.withColumns({"anchor": F.xxhash64("anchor", piece), "split": F.isnotnull("count")}).drop("count")
+    """What ``repeats.match_shards`` makes of chains or segments. Ranges stay even, however crowded an anchor is."""
+    ranges = excerpts.repartitionByRange("anchor", F.xxhash64(*_TEXT, "start")).sortWithinPartitions("anchor")
     match = functools.partial(repeats.match_shards, window=window, shard_rows=shard_rows)
-    return materialize(keyed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, _EXCERPTS))
+    return materialize(ranges.mapInArrow(match, _EXCERPTS))
 
 
 def _outranked(leaders: DataFrame) -> DataFrame:
