@@ -45,16 +45,25 @@ def with_galleries(listings: DataFrame, images: DataFrame, store: ImageStore) ->
     Images without a listing are dropped first, so that a pile of them is never gathered. Only a gallery that is
     part of the result comes together in one row.
     """
-    image = F.struct(F.isnull("sort_order").alias("unplaced"), "sort_order", "image_id", "image_path")
     wanted = lookup(images, listings.select("listing_id"), ["listing_id"], ["image_id"], "left_semi")
-    galleries = wanted.groupBy("listing_id").agg(F.sort_array(F.collect_list(image)).alias("images"))
+    galleries = wanted.groupBy("listing_id").agg(F.collect_list(gallery_entry()).alias("images"))
+    detailed = with_cover_url(listings, store).join(galleries, "listing_id", "left")
+    return detailed.withColumn("images", ordered_gallery(F.coalesce("images", F.array()), store))
+
+
+def gallery_entry() -> Column:
+    """An image row as a struct that sorts by its place in the gallery."""
+    return F.struct(F.isnull("sort_order").alias("unplaced"), "sort_order", "image_id", "image_path")
+
+
+def ordered_gallery(entries: Column, store: ImageStore) -> Column:
+    """An array of gallery entries in their order, each with its ``url``."""
 
     def addressed(item: Column) -> Column:
         fields = [item[name].alias(name) for name in ("image_id", "sort_order", "image_path")]
         return F.struct(*fields, store.url(item["image_path"]).alias("url"))
 
-    detailed = with_cover_url(listings, store).join(galleries, "listing_id", "left")
-    return detailed.withColumn("images", F.transform(F.coalesce("images", F.array()), addressed))
+    return F.transform(F.sort_array(entries), addressed)
 
 
 def audit_images(listings: DataFrame, images: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,6 @@ from blockreach.sources.editions import new_edition, published_editions
 
 Merge = Callable[[DataFrame], DataFrame]
 
-BUCKETS = 32
-
 
 def add_up(*keys: str) -> Merge:
     """Rows are increments: every column but the keys is summed."""
@@ -47,34 +45,28 @@ def append_only(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``location``. ``merge`` folds the rows of several batches into one row per key.
-
-    With ``bucket_by``, rows are stored in ``buckets`` folders by a hash of that column, and reading some keys opens
-    only their folders. Neither may change once the table exists.
-    """
+    """The table at ``location``. ``merge`` folds the rows of several batches into one row per key."""
 
     spark: SparkSession
     location: str
     schema: str
     merge: Merge = append_only
     batches_per_snapshot: int = 32
-    bucket_by: str | None = None
-    buckets: int = BUCKETS
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the changes of one batch. The last batch of a series also stores a snapshot."""
         series, place = divmod(batch, self.batches_per_snapshot)
         prefix = f"{self.location}/series-{series:010d}/batch-{batch:012d}"
         with new_edition(self.spark, f"{prefix}-changes") as folder:
-            self._write(changes.to(StructType.fromDDL(self.schema)), folder)
+            changes.to(StructType.fromDDL(self.schema)).write.parquet(folder)
         if place == self.batches_per_snapshot - 1:
             with new_edition(self.spark, f"{prefix}-snapshot") as snapshot:
-                self._write(self.merge(self._scan([*self._folders(batch).values(), folder])), snapshot)
+                self.merge(self._scan([*self._folders(batch).values(), folder])).write.parquet(snapshot)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; with ``matching``, only the rows that have those keys."""
         folders = self._folders(before).values()
-        rows = self._scan(folders, matching)
+        rows = self._scan(folders)
         if folders and matching is not None:
             rows = lookup(rows, matching, matching.columns, rows.columns, "left_semi")
         return self.merge(rows)
@@ -95,19 +87,5 @@ class KeyedTable:
                         return folders
         return folders
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.bucket_by is None:
-            rows.write.parquet(folder)
-        else:
-            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-            bucketed.write.partitionBy("bucket").parquet(folder)
-
-    def _scan(self, folders: Collection[str], keys: DataFrame | None = None) -> DataFrame:
-        if self.bucket_by is not None and folders:
-            buckets = ["*"] if keys is None else keys.agg(F.collect_set(self._bucket())).first()[0]
-            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
-            folders = [path for folder in folders if buckets for path in files.find(self.spark, folder, pattern)]
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self.buckets))

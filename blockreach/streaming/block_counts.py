@@ -7,14 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from blockreach.operators import stop_edits
 from blockreach.operators.counts import WALK_M, attach_counts, indicator_layer, weights_within
 from blockreach.operators.master import BLOCK_ID
-from blockreach.session import materialize
-from blockreach.sources.keyed_table import BUCKETS, KeyedTable, add_up
+from blockreach.sources.editions import current_edition, require_edition
+from blockreach.sources.keyed_table import KeyedTable, add_up
+from blockreach.sources.stored import write_table
 from blockreach.sources.tiled_layer import TiledLayer
 from blockreach.streaming.runner import start_batches
+from blockreach.streaming.state import first_per_key, replacements
 
 _AMENITY = ["layer", "feature_id"]
 
@@ -25,7 +28,7 @@ class _BlockCounts:
     The blocks are stored by tile when the first batch comes.
     """
 
-    def __init__(self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float) -> None:
+    def __init__(self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float = WALK_M) -> None:
         self._blocks, self._location, self._names, self._distance = blocks, location, list(counts), distance
         schema = ", ".join(f"{name} bigint" for name in (BLOCK_ID, *counts))
         self._counts = KeyedTable(blocks.sparkSession, f"{location}/counts", schema, add_up(BLOCK_ID))
@@ -45,51 +48,38 @@ class _BlockCounts:
 class AmenityCounts(_BlockCounts):
     """Counts of the distinct amenities near each block, while the amenity layers arrive.
 
-    Of an amenity only the layer and id are remembered, in so many ``buckets``.
+    Of an amenity only the layer and id are remembered.
     """
 
-    def __init__(
-        self, blocks: DataFrame, location: str, counts: Sequence[str], distance: float = WALK_M, buckets: int = BUCKETS
-    ) -> None:
-        super().__init__(blocks, location, counts, distance)
-        spark, schema = blocks.sparkSession, "layer string, feature_id string"
-        self._seen = KeyedTable(spark, f"{location}/seen", schema, bucket_by="feature_id", buckets=buckets)
-
     def start(self, layers: Mapping[str, tuple[DataFrame, str]], every: str | None = None) -> StreamingQuery:
         """Follow a streaming layer for each count, given with its id column. An id counts once, whenever it recurs."""
         identified = {
             name: layer.withColumns({"layer": F.lit(name), "feature_id": F.col(key).cast("string")})
             for name, (layer, key) in layers.items()
         }
-        return start_batches(indicator_layer(identified, keep=_AMENITY), self._add_unseen, self._location, every)
-
-    def _add_unseen(self, features: DataFrame, batch: int) -> None:
-        seen = self._seen.read(before=batch, matching=features.select(*_AMENITY).distinct())
-        unseen = materialize(features.dropDuplicates(_AMENITY).join(seen, _AMENITY, "left_anti"))
-        self._add(unseen, batch)
-        self._seen.upsert(unseen, batch)
+        unseen = first_per_key(indicator_layer(identified, keep=_AMENITY), _AMENITY)
+        return start_batches(unseen, self._add, self._location, every)
 
 
 class StopEditCounts(_BlockCounts):
-    """``stop_count`` and ``edited_stops`` for each block, while stops are added, moved and deleted."""
+    """``stop_count`` and ``edited_stops`` for each block, while stops are added, moved and deleted.
+
+    Each stop's last edit is remembered. A newer one lowers the counts where the stop was and raises them where it is.
+    """
 
-    def __init__(self, blocks: DataFrame, location: str, distance: float = WALK_M, buckets: int = BUCKETS) -> None:
+    def __init__(self, blocks: DataFrame, location: str, distance: float = WALK_M) -> None:
         super().__init__(blocks, location, ["stop_count", "edited_stops"], distance)
-        spark, schema, merge = blocks.sparkSession, stop_edits.STATE_SCHEMA, stop_edits.latest_states
-        self._stops = KeyedTable(spark, f"{location}/stops", schema, merge, bucket_by="stop_id", buckets=buckets)
 
     def start(self, stops: DataFrame, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of edits to the static layer ``stops``, which is counted once as batch 0."""
-        if not self._stops.next_batch():
-            self._apply(stop_edits.initial_states(stops), 0)
-
-        def apply_edits(states: DataFrame, number: int) -> None:
-            self._apply(states, number + 1)
-
-        return start_batches(stop_edits.edited_states(edits), apply_edits, self._location, every)
-
-    def _apply(self, states: DataFrame, batch: int) -> None:
-        current = self._stops.read(before=batch, matching=states.select("stop_id").distinct())
-        moved = materialize(stop_edits.transitions(current, states))
-        self._add(stop_edits.signed_points(moved), batch)
-        self._stops.upsert(moved, batch)
+        """Follow a stream of edits to the static layer ``stops``, which only the first start reads."""
+        states = self._starting_states(stops).unionByName(stop_edits.edited_states(edits))
+        version = [F.unix_micros("edited_at"), F.col("edit_id")]
+        moves = replacements(states, "stop_id", version, ["edit_id", "present", "lon", "lat"])
+        return start_batches(stop_edits.signed_points(moves), self._add, self._location, every)
+
+    def _starting_states(self, stops: DataFrame) -> DataFrame:
+        """The layer as a stream that arrives whole with the first batch, so that no later batch has to read it."""
+        spark, location = stops.sparkSession, f"{self._location}/starting-stops"
+        if current_edition(spark, location) is None:
+            write_table(stop_edits.initial_states(stops).to(StructType.fromDDL(stop_edits.STATE_SCHEMA)), location)
+        return spark.readStream.schema(stop_edits.STATE_SCHEMA).parquet(require_edition(spark, location))

@@ -10,11 +10,12 @@ from blockreach.functions.times import utc_day
 from blockreach.functions.urls import ImageStore
 from blockreach.operators.counts import WALK_M
 from blockreach.operators.layers import distinct_shapes
-from blockreach.operators.listings import distinct_pins, join_pins, with_cover_url, with_galleries
+from blockreach.operators.listings import distinct_pins, gallery_entry, join_pins, ordered_gallery, with_cover_url
 from blockreach.operators.spatial_join import distance_join, sum_within
-from blockreach.sources.keyed_table import BUCKETS, KeyedTable, add_up, keep_latest
+from blockreach.sources.keyed_table import KeyedTable, add_up, keep_latest
 from blockreach.sources.tiled_layer import TiledLayer
-from blockreach.streaming.runner import first_sightings, start_batches
+from blockreach.streaming.runner import start_batches
+from blockreach.streaming.state import first_sightings
 
 _LATE_AFTER_MICROS = 24 * 3_600 * 1_000_000
 
@@ -63,35 +64,33 @@ class ListingAccess:
 class ListingGalleries:
     """Detail records for listings whose images may arrive before them or at any time after.
 
-    Listings and images are stored as they come, in so many ``buckets`` by listing. A batch rebuilds the records of the
-    ids that it names, and reads only their buckets.
+    Spark's state store holds what has arrived for each listing id, and a batch rebuilds only the records of the ids
+    that it names. Images that still wait for their listing are held together, like the gallery that they will be.
     """
 
-    def __init__(self, spark: SparkSession, location: str, store: ImageStore, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, location: str, store: ImageStore) -> None:
         self._location, self._store = location, store
-        listing = "listing_id string, title string"
-        arrival = f"{listing}, cover_path string, image_id bigint, sort_order int, image_path string"
-        record = f"{listing}, cover_url string, image_count int, image_urls array<string>, batch bigint"
-        self._arrivals = KeyedTable(spark, f"{location}/arrivals", arrival, bucket_by="listing_id", buckets=buckets)
-        self._records = KeyedTable(spark, f"{location}/records", record, keep_latest(["listing_id"], "batch"))
+        record = "listing_id string, title string, cover_url string, image_count int, image_urls array<string>"
+        latest = keep_latest(["listing_id"], "batch")
+        self._records = KeyedTable(spark, f"{location}/records", f"{record}, batch bigint", latest)
 
     def start(self, listings: DataFrame, images: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of listings and a stream of images."""
-        owned = images.where(F.isnotnull("listing_id")).select("listing_id", "image_id", "sort_order", "image_path")
-        arrivals = listings.select("listing_id", "title", "cover_path").unionByName(owned, allowMissingColumns=True)
-        return start_batches(arrivals, self._rebuild, self._location, every)
+        listed = listings.select("listing_id", F.struct("title", "cover_path").alias("listing"))
+        owned = images.where(F.isnotnull("listing_id")).select("listing_id", gallery_entry().alias("image"))
+        arrivals = listed.unionByName(owned, allowMissingColumns=True).groupBy("listing_id")
+        known = arrivals.agg(F.max("listing").alias("listing"), F.collect_list("image").alias("images"))
+        return start_batches(known.where(F.isnotnull("listing")), self._rebuild, self._location, every)
 
     def read(self) -> DataFrame:
         """One record per listing that has arrived."""
         return self._records.read().drop("batch")
 
-    def _rebuild(self, batch: DataFrame, number: int) -> None:
-        known = self._arrivals.read(before=number, matching=batch.select("listing_id").distinct()).unionByName(batch)
-        listings = known.where(F.isnull("image_id")).select("listing_id", "title", "cover_path")
-        records = with_galleries(listings, known.where(F.isnotnull("image_id")), self._store)
-        summary = {"image_count": F.array_size("images"), "image_urls": F.col("images.url"), "batch": F.lit(number)}
+    def _rebuild(self, changed: DataFrame, number: int) -> None:
+        records = with_cover_url(changed.select("listing_id", "listing.*", "images"), self._store)
+        urls = ordered_gallery(F.col("images"), self._store)["url"]
+        summary = {"image_count": F.array_size("images"), "image_urls": urls, "batch": F.lit(number)}
         self._records.upsert(records.withColumns(summary), number)
-        self._arrivals.upsert(batch, number)
 
 
 class ListingViews:

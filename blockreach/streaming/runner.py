@@ -1,26 +1,15 @@
-"""What the streaming jobs share: dropping repeats, and handing batches to code that writes keyed tables."""
+"""Handing the batches of a stream to code that writes keyed tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockreach.session import discarding_intermediates, materialize
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregate combines copies before the
-    shuffle. The current time is fixed for a batch, even when it is repeated, so it tells batches apart.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return stamped.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], location: str, every: str | None = None
 ) -> StreamingQuery:

@@ -74,6 +74,15 @@ def listing(listing_id, position=(None, None), cover=None):
     return listing_id, "title", None, None, None, None, *position, cover, None
 
 
+def state_use(query):
+    """Finish a stream. For each stateful step, the keys that it holds and those that the last batch wrote."""
+    query.awaitTermination()
+    steps = query.lastProgress.stateOperators
+    assert all(step.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0 for step in steps)
+    assert all(step.customMetrics["rocksdbGetCount"] < step.numRowsTotal / 2 for step in steps)
+    return [(step.numRowsTotal, step.numRowsUpdated) for step in steps]
+
+
 @pytest.mark.parametrize("batches", [(LATER_EDITS, EARLIER_EDITS), (EARLIER_EDITS, LATER_EDITS + EARLIER_EDITS)])
 def test_merging_in_any_batches(spark, tmp_path, batches):
     stop_updates.store_stop_layer(table(spark, SCHEMAS["bus_stops"], STOPS), f"{tmp_path}/stops")
@@ -123,7 +132,7 @@ def test_streamed_edits_lower_counts_and_late_ones_change_nothing(folder, tmp_pa
     assert sorted(counts.read().collect()) == [(0, 1, 0), (1, 2, 2)]
 
 
-def test_a_small_batch_reads_only_its_own_tiles_and_buckets(spark, folder, tmp_path, monkeypatch):
+def test_a_small_batch_reads_only_its_own_tiles_and_keys(spark, folder, tmp_path, monkeypatch):
     far = [(n, None, None, None, 1, metres(box(60_000 * n, 0, 100, 100))) for n in range(2, 8)]
     folder.add("city_blocks", [*far, (8, None, None, None, 1, metres(box(700, 0, 90_000, 100)))])
     folder.add("bus_stops", [(n, None, *place(60_000 * (n % 8), 0)) for n in range(1, 41)])
@@ -131,17 +140,47 @@ def test_a_small_batch_reads_only_its_own_tiles_and_buckets(spark, folder, tmp_p
     layers, reads = {"stops": (point_layer(folder.stream("bus_stops")), "stop_id")}, {}
     counts.start(layers).awaitTermination()
 
-    for kind, name in ((TiledLayer, "near"), (KeyedTable, "_scan")):
-        monkeypatch.setattr(kind, name, lambda *a, n=name, read=getattr(kind, name): reads.setdefault(n, read(*a)))
+    monkeypatch.setattr(TiledLayer, "near", lambda *a, read=TiledLayer.near: reads.setdefault("near", read(*a)))
     folder.add("bus_stops", [(41, None, *HERE)])
-    counts.start(layers).awaitTermination()
+    assert state_use(counts.start(layers)) == [(41, 1)] * 2
     monkeypatch.undo()
     assert sorted(row.fid for row in reads["near"].collect()) == [0, 1, 8]
     assert "PartitionFilters: [tile" in reads["near"]._jdf.queryExecution().executedPlan().toString()
-    assert len(reads["_scan"].inputFiles()) <= 1 < len(list(tmp_path.glob("out/seen/**/bucket=*"))) / 10
     assert dict(counts.read().collect()) == {0: 6, 1: 0, **dict.fromkeys(range(2, 8), 5), 8: 11}
 
 
+def test_a_flood_of_edits_to_one_stop_touches_one_key(folder, tmp_path):
+    counts = StopEditCounts(folder.blocks(), str(tmp_path / "out"))
+
+    def start():
+        return counts.start(folder.read("bus_stops"), folder.stream("stop_edits"))
+
+    # Equal times before 1970, and ids that a double could not tell apart.
+    early, last_id = moment(5, 1).replace(year=1960), 2**62
+    folder.add("bus_stops", [(n, None, *HERE) for n in range(200)])
+    folder.add("stop_edits", [(-5, 8, "upsert", float("nan"), None, early, early)])
+    start().awaitTermination()
+    folder.add("stop_edits", [(last_id - n, 7, "delete", None, None, early, early) for n in range(1, 300)])
+    folder.add("stop_edits", [(last_id, 7, "upsert", *THERE, early, early), (-6, 8, "upsert", *HERE, early, early)])
+    assert state_use(start()) == [(200, 1)]
+    assert sorted(counts.read().collect()) == [(0, 198, 0), (1, 1, 1)]
+
+
+def test_a_new_image_touches_only_its_own_listing(spark, folder, tmp_path):
+    galleries = ListingGalleries(spark, str(tmp_path / "out"), STORE)
+
+    def start():
+        return galleries.start(folder.stream("listings"), folder.stream("listing_images"))
+
+    folder.add("listings", [listing(str(n)) for n in range(200)])
+    folder.add("listing_images", [(n, str(n), 2, "old", None) for n in range(200)] + [(200, None, 1, "lost", None)])
+    start().awaitTermination()
+    folder.add("listing_images", [(201, "7", 1, "new", None)])
+    assert state_use(start()) == [(200, 1)]
+    expected = {str(n): [f"{PREFIX}old"] for n in range(200)} | {"7": [f"{PREFIX}new", f"{PREFIX}old"]}
+    assert dict(galleries.read().select("listing_id", "image_urls").collect()) == expected
+
+
 def test_the_highest_good_page_holds_whenever_it_arrives(folder, tmp_path, crashing):
     def page(page_id, offset, ids, status=200):
         features = [{"attributes": {"OBJECTID": n}, "geometry": dict(zip("xy", HERE))} for n in ids]
