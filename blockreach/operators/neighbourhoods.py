@@ -28,6 +28,8 @@ STREET_M = 40.0
 _ENDS = ("source", "target")
 _HEADS = ["source_head", "target_head"]
 _LENGTH = "hypot(source_x - target_x, source_y - target_y)"
+_FAN = ["head", "from_x", "from_y"]
+_FROM_ORIGIN = "hypot(x - from_x, y - from_y)"
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ class BlockNetwork:
         The lower blocks of two piles are compared only if their boxes are near and no head link joins the piles.
         """
         links, lower = self.head_links(), self.nodes.where("node != head")
-        box = struct(**{side: f"{side[1:]}(geometry.bbox.{side})" for side in geo.BOX_FIELDS})
-        boxes = lower.groupBy("head").agg(F.expr(box).alias("bbox"))
+        boxes = lower.groupBy("head").agg(_common_box())
         near = box_pairs(*(boxes.withColumnRenamed("head", name) for name in _HEADS), self.gap + RESOLUTION_M, "0")
         joined = links.select(F.least(*_HEADS).alias(_HEADS[0]), F.greatest(*_HEADS).alias(_HEADS[1])).distinct()
         near = near.where("source_head < target_head").select(*_HEADS)
@@ -111,7 +112,8 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     """Each usable block with ``walk_m``: the shortest way to any point, or null beyond ``limit``.
 
     A walk goes from centre to centre of neighbouring blocks, and ends at a point within ``gap`` of the last block.
-    Walks are first found along the head links. The other steps are not stored, but tried until none shortens a walk.
+    Walks are first found along the head links. The other steps are not stored. They are tried from the blocks whose
+    walk has just changed, until none shortens a walk.
     """
     network = BlockNetwork.of(blocks.select(key, "geometry"), key, gap)
     position = [geo.centre(k).alias(f"target_{k}") for k in "xy"]
@@ -120,17 +122,54 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     directions = (_ENDS, _ENDS[::-1])
     both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in directions)
     steps = network.head_links().selectExpr(f"{_LENGTH} AS length", f"inline(array({both_ways}))")
-    walks = shortest_distances(steps, last_steps.selectExpr("source AS node", f"{_LENGTH} AS distance"), limit)
-    while not (shorter := _shortcuts(network, walks, limit)).isEmpty():
-        walks = shortest_distances(steps, walks.unionByName(shorter), limit)
+    gains = _shortest_ways(last_steps.selectExpr("source", _LENGTH, "target_x", "target_y"))
+    walks = changed = shortest_distances(steps, gains, limit)
+    lower = network.nodes.where("node != head")
+    while not (sources := materialize(lower.join(changed, "node"))).isEmpty():
+        gains = _shortcuts(_with_origins(sources, steps, walks, gains), lower.join(walks, "node", "left"), gap, limit)
+        if gains.isEmpty():
+            break
+        before, walks = walks, shortest_distances(steps, walks.union(gains.select(*walks.columns)), limit)
+        changed = walks.join(before, walks.columns, "left_anti")
     return network.per_row(network.nodes.join(walks, "node").select("shape", F.col("distance").alias("walk_m")))
 
 
-def _shortcuts(network: BlockNetwork, walks: DataFrame, limit: float) -> DataFrame:
-    """Each ``node`` whose ``distance`` falls by a step between two blocks that are no heads."""
-    lower = network.nodes.where("node != head").join(walks, "node", "left")
-    sides = as_end(lower.where("distance IS NOT NULL"), "source", "distance"), as_end(lower, "target", "distance")
-    pairs = pairs_within(*sides, network.gap).withColumn("distance", F.expr(f"source_distance + {_LENGTH}"))
-    gains = F.coalesce(F.col("distance") < F.col("target_distance") - RESOLUTION_M, F.col("distance") <= limit)
-    by_node = pairs.where(gains).groupBy(F.col("target").alias("node"))
-    return materialize(by_node.agg(F.min("distance").alias("distance")))
+def _shortest_ways(ways: DataFrame) -> DataFrame:
+    """From rows of a node, a distance and the position that it was reached from, the shortest for each ``node``."""
+    by_node = ways.toDF("node", "distance", "from_x", "from_y").groupBy("node")
+    return materialize(by_node.agg(F.expr("min(struct(distance, from_x, from_y)) AS way")).select("node", "way.*"))
+
+
+def _with_origins(nodes: DataFrame, steps: DataFrame, walks: DataFrame, gains: DataFrame) -> DataFrame:
+    """Add ``from_x`` and ``from_y``: where each node was reached from, by one of the steps or of the latest gains."""
+    inward = lookup(steps, nodes.selectExpr("node AS target"), ["target"], ["source"], "left_semi")
+    inward = lookup(inward, walks.withColumnRenamed("node", "source"), ["source"], ["target"], "inner")
+    ways = _shortest_ways(inward.selectExpr("target", "distance + length", "x", "y").union(gains))
+    return nodes.join(ways.drop("distance"), "node")
+
+
+def _shortcuts(sources: DataFrame, targets: DataFrame, gap: float, limit: float) -> DataFrame:
+    """The shortest way to each of the targets whose ``distance`` falls by a step from one of the sources.
+
+    The sources of a pile that were reached from the same spot form a *fan*. No way through a fan beats the straight
+    line from that spot, so one bound settles a target against all its members, and a heap is not paired with itself.
+    """
+
+    def shortens(distance: str) -> Column:
+        return F.coalesce(F.expr(distance) < F.col("target_distance") - RESOLUTION_M, F.expr(distance) <= limit)
+
+    fans = sources.groupBy(*_FAN).agg(F.expr(f"min(distance - {_FROM_ORIGIN}) AS base"), _common_box())
+    boxes = targets.selectExpr("node", "x", "y", "distance AS target_distance", "geometry.bbox")
+    near = box_pairs(boxes, fans, gap + RESOLUTION_M, "0")
+    hopeful = materialize(near.where(shortens(f"base + {_FROM_ORIGIN}")).select(*_FAN, "node"))
+    sources = lookup(sources, hopeful.select(*_FAN).distinct(), _FAN, ["node"], "left_semi")
+    targets = targets.join(hopeful, "node", "left_semi")
+
+    pairs = pairs_within(as_end(sources, "source", "distance"), as_end(targets, "target", "distance"), gap)
+    way = f"source_distance + {_LENGTH}"
+    return _shortest_ways(pairs.where(shortens(way)).selectExpr("target", way, "source_x", "source_y"))
+
+
+def _common_box() -> Column:
+    """An aggregate: the ``bbox`` around the shapes of a group."""
+    return F.expr(struct(**{side: f"{side[1:]}(geometry.bbox.{side})" for side in geo.BOX_FIELDS})).alias("bbox")

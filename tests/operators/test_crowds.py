@@ -67,6 +67,22 @@ def test_walks_take_steps_between_blocks_that_are_no_heads(spark, strewn):
     assert_rows(found.collect(), [(n, length if length <= 120 else None) for n, length in enumerate(walk, 1)])
 
 
+def test_walks_do_not_pair_a_heap_with_itself(spark, monkeypatch):
+    pair, tested = neighbourhoods.pairs_within, []
+
+    def counting(*sides):
+        tested.append((pairs := pair(*sides)).count())
+        return pairs
+
+    # Only the first block, which is long, reaches the stop. All the heap lies at its other end.
+    blocks, stop = [polygon(box(-200, 0, 195, 100)), *heap(1_000)], point(-210, 50)
+    monkeypatch.setattr(neighbourhoods, "pairs_within", counting)
+    found = neighbourhoods.walking_distances(layer(spark, "fid", blocks), "fid", layer(spark, "id", [stop]), 800.0)
+    centres = np.array([as_shape(block).centre for block in blocks])
+    assert_rows(found.collect(), list(enumerate(107.5 + np.linalg.norm(centres - centres[0], axis=1), 1)))
+    assert sum(tested) < 12 * len(blocks)
+
+
 def test_a_pick_lowers_the_gains_of_its_own_group_only(spark, as_on_a_cluster):
     row = layer(spark, "fid", [polygon(box(500 * (n % 5), 0, 10, 10)) for n in range(6)])
     row = row.selectExpr("*", "if(fid < 6, NULL, 'b') AS district", "array(5, 1, 5, 1, 2, 7)[fid - 1] AS dwellings")
