@@ -56,6 +56,14 @@ def test_induced_sorting_and_common_prefixes_equal_plain_ones(data):
     assert suffixes.common_prefixes(text, order)[order].tolist() == shared
 
 
+def test_long_substrings_that_differ_only_late_or_in_length_are_sorted():
+    rng = random.Random(15)
+    slopes = [b"a" * rng.randint(1, 30) + b"z" * rng.randint(1, 30) + b"m" * rng.randint(0, 12) for _ in range(25)]
+    data = b"".join(rng.choices(slopes, k=150))
+    expected = sorted(range(len(data)), key=lambda at: data[at:])
+    assert suffixes.suffix_array(np.frombuffer(data, np.uint8)).tolist() == expected
+
+
 def test_removal_equals_a_table_of_all_windows(spark, corpus):
     assert removal(spark, corpus) == plain_removal(corpus, 50)
 
