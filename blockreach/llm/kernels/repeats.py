@@ -2,7 +2,7 @@
 
 A window's *anchor* is a piece of it that its own bytes choose (a mod-minimizer; Groot Koerkamp and Pibiri, 2024), so
 equal windows have equal anchors. Neighbouring windows mostly choose the same piece and then form one *segment*.
-A *chain* is a run of neighbouring segments, cut where their anchors say. Texts go by a 64-bit hash, their ``ref``.
+A *chain* is a run of neighbouring segments, cut where their anchors say. Each text has a number of its own, its ``ref``.
 Hashes only route the work; windows are matched by their bytes.
 """
 
@@ -27,6 +27,8 @@ _POOL_BYTES = 16 << 20
 _CUT_BYTES = 4 << 20
 # One anchor in so many opens a chain, and none is longer than four times that.
 CHAIN_SEGMENTS = 16
+# The ref of a witness, which stands for several texts.
+NO_TEXT = 0
 
 
 def pool_anchors(batches: Iterator[pa.RecordBatch], window: int, pools: int) -> Iterator[pa.RecordBatch]:
@@ -44,7 +46,7 @@ def pool_anchors(batches: Iterator[pa.RecordBatch], window: int, pools: int) ->
             segments["anchor"] %= pools << _LOW_BITS
             repeated, witness = _in_several_texts(segments["anchor"], segments["ref"])
             witnesses = segments[witness]
-            witnesses["ref"], witnesses["windows"] = 0, 0
+            witnesses["ref"], witnesses["windows"] = NO_TEXT, 0
             undecided, known = np.concatenate([segments[~repeated], witnesses]), segments[repeated]
             yield _pooled(undecided, undecided["anchor"] >> _LOW_BITS, False)
             yield _pooled(known, known["ref"] % pools, True)
@@ -72,9 +74,6 @@ def cut_chains(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     """One row for each chain of a text's ``places``, with its least ``anchor``, its ``bytes`` and ``places``."""
     for rows in (batch[part] for batch in batches for part in words.chunks(batch["data"], _CUT_BYTES)):
         text, places = _places(rows)
-        # The segments of another text with the same ref may not fit.
-        fits = places["start"] + places["windows"] + window - 1 <= words.byte_lengths(rows["data"])[text]
-        text, places = text[fits], places[fits]
         start = places["start"].astype(np.int64)
         opens = arrays.changes(text, start - arrays.starts(places["windows"].astype(np.int64)))
         opens |= places["anchor"] % CHAIN_SEGMENTS == 0

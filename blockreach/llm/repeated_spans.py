@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.batches import on_batches
@@ -46,10 +46,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_segments: int = 8192
         raise ValueError(f"the window must be at least one byte, got {window}")
     data = F.coalesce("text", F.lit("")).cast("binary")
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK))
-    columns = {"rank": rank, "ref": F.xxhash64(data), "fingerprint": fingerprint(), "data": data}
+    columns = {"rank": rank, "ref": _hashed(data), "fingerprint": fingerprint(), "data": data}
     texts = on_all_cores(docs.select("doc_id", "text")).withColumns(columns).drop("text")
 
-    rows = _rows(texts)
+    texts, rows = _with_own_refs(texts, _rows(texts))
     spans = materialize_alone(docs.sparkSession, lambda: _spans(texts, rows, window, shard_segments))
     joined = lookup(texts, spans, _TEXT, ["doc_id"], loads=rows)
     removal = on_batches(repeats.remove_spans, _REMOVAL, "data", "spans").alias("removal")
@@ -57,12 +57,31 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_segments: int = 8192
     return measured.select("doc_id", "n_bytes", "removal.*")
 
 
+def _hashed(data: Column) -> Column:
+    """Eight bytes that stand for a text, as every one of its anchors must carry them."""
+    return F.xxhash64(data)
+
+
 def _rows(texts: DataFrame) -> DataFrame:
     """The ``count`` and ``n_bytes`` of each distinct row, and the ``first_rank`` among the copies of its text."""
     n_bytes = F.octet_length("data").cast("bigint").alias("n_bytes")
     rows = materialize(texts.groupBy(*_TEXT, "fingerprint", n_bytes).count())
     firsts = materialize(rows.groupBy("fingerprint").agg(F.expr("min(rank) first_rank"), F.count("*").alias("count")))
-    return materialize(lookup(rows, firsts.drop("count"), ["fingerprint"], ["rank"], loads=firsts).drop("fingerprint"))
+    return materialize(lookup(rows, firsts.drop("count"), ["fingerprint"], ["rank"], loads=firsts))
+
+
+def _with_own_refs(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``ref`` that no other text has. Among billions a few share one, and are hashed anew."""
+    while True:
+        owners = rows.where("rank = first_rank").groupBy("ref").count()
+        taken = materialize(owners.where(f"count > 1 OR ref = {repeats.NO_TEXT}").selectExpr("ref", "true AS taken"))
+        if taken.isEmpty():
+            return texts, rows
+        fresh = F.expr("if(taken, xxhash64(ref, fingerprint), ref)")
+        texts, rows = (
+            lookup(table, taken, ["ref"], ["rank"]).withColumn("ref", fresh).drop("taken") for table in (texts, rows)
+        )
+        rows = materialize(rows)
 
 
 def _spans(texts: DataFrame, rows: DataFrame, window: int, shard_segments: int) -> DataFrame:

@@ -75,6 +75,11 @@ def test_tiny_shards_and_crowded_anchors_give_the_same_rule(spark, settings, cor
     assert removal(spark, rows, window=23, shard_segments=4) == plain_removal(rows, 23)
 
 
+def test_texts_whose_hashes_collide_lose_the_same_spans(spark, monkeypatch, corpus):
+    monkeypatch.setattr(repeated_spans, "_hashed", lambda data, hashed=repeated_spans._hashed: hashed(data) % 2)
+    assert removal(spark, corpus) == plain_removal(corpus, 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing as long as a window"), (2, None)]])
 def test_tables_without_a_window_lose_nothing(spark, rows):
     assert removal(spark, rows) == plain_removal(rows, 50)
