@@ -46,15 +46,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The text ends in its only 0."""
     smaller = _classify(text)
-    leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    starts = np.flatnonzero(leftmost)
-
-    by_substring = _induce(text, smaller, starts[np.argsort(text[starts], kind="stable")])
-    ranked = (np.cumsum(leftmost) - 1)[by_substring[leftmost[by_substring]]]
-    names = np.empty(len(starts), np.int32)
-    names[ranked] = _name_substrings(text, starts[ranked], (np.diff(starts, append=starts[-1]) + 1)[ranked])
-    if names.max() + 1 < len(names):
-        ranked = _sort_suffixes(names)
+    starts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(text, starts)
+    ranked = _sort_suffixes(names) if names.max() + 1 < len(names) else np.argsort(names)
     return _induce(text, smaller, starts[ranked])
 
 
@@ -64,14 +58,27 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(text[changes] < text[changes + 1], np.diff(changes, prepend=-1)), True)
 
 
-def _name_substrings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Rising numbers for sorted substrings, the same for equal ones."""
-    alike = np.flatnonzero(lengths[1:] == lengths[:-1])
-    sizes = lengths[alike]
-    unequal = text[arrays.ranges(starts[alike], sizes)] != text[arrays.ranges(starts[alike + 1], sizes)]
-    differs = np.ones(len(starts), bool)
-    differs[alike + 1] = arrays.sums(unequal, sizes) > 0
-    return np.cumsum(differs) - 1
+def _name_substrings(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Number the substrings from each start up to and with the next one in sorted order, equal ones alike.
+
+    Most are a few symbols long, so they are sorted by as many symbols at a time as fit in a word, which spares two of
+    the four scans. One that ends comes after one that goes on, as only its last suffix is smaller than the next.
+    """
+    beyond, lengths = int(text.max()) + 1, np.diff(starts, append=starts[-1]) + 1
+    bits = beyond.bit_length()
+    per_word = (63 - len(starts).bit_length()) // bits
+    place, tied, done = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+    while len(tied):
+        keys, at, left = place[tied], starts[tied] + done, lengths[tied] - done
+        for step in range(per_word):
+            keys <<= bits
+            keys |= np.where(step < left, text.take(at + step, mode="clip"), beyond)
+        order, turn = np.argsort(keys), np.arange(len(tied))
+        tied, keys, done = tied[order], keys[order], done + per_word
+        opens, opened = arrays.changes(keys), arrays.changes(keys >> bits * per_word)
+        place[tied] += np.maximum.accumulate(turn * opens) - np.maximum.accumulate(turn * opened)
+        tied = tied[(left[order] >= per_word) & ~(opens & np.append(opens[1:], True))]
+    return (np.cumsum(np.bincount(place) > 0, dtype=np.int32) - 1)[place]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -99,7 +106,7 @@ def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
     on one entry at a time for a while.
     """
     entries, symbol_of, free = map(memoryview, (order, symbol_before, heads))
-    at, look = 0, 1024
+    at, look, turns = 0, 1024, np.arange(len(order))
     while at < len(order):
         block = order[at : at + look]
         gap = block.argmin()
@@ -112,10 +119,10 @@ def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
             at += 2 * _LEAST_BLOCK
             continue
         at, look = at + len(block), max(4 * len(block), 1024)
-        keys = symbol_before.take(block).astype(np.int64) << 32 | np.arange(len(block))
+        keys = symbol_before.take(block).astype(np.int64) << 32 | turns[: len(block)]
         keys.sort()
         keys = keys[keys.searchsorted(0) :]
-        bucket, turn = keys >> 32, np.arange(len(keys))
+        bucket, turn = keys >> 32, turns[: len(keys)]
         opens = turn.copy()
         opens[1:] *= bucket[1:] != bucket[:-1]
         slots = heads.take(bucket) + turn - np.maximum.accumulate(opens)
