@@ -2,7 +2,7 @@
 
 A window's *anchor* is a piece of it that its own bytes choose (a mod-minimizer; Groot Koerkamp and Pibiri, 2024), so
 equal windows have equal anchors. Neighbouring windows mostly choose the same piece and then form one *segment*.
-A *chain* is a run of neighbouring segments, cut where their anchors say. Each text has a number of its own, its ``ref``.
+A *chain* is a run of neighbouring segments, cut where their anchors say. Each text goes by a ``ref`` of its own.
 Hashes only route the work; windows are matched by their bytes.
 """
 

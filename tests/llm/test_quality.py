@@ -54,6 +54,23 @@ def test_limits_adapt_to_each_source_and_small_groups_borrow_theirs(spark):
     assert found == [(broken, not broken) for _, broken in cases]
 
 
+def test_verdicts_equal_those_from_exact_quantiles_away_from_the_fence(spark):
+    rng, rule = random.Random(8), quality.Rule("symbols", "n_symbols / n_words", 0.0)
+    rows, rates = [], {}
+    for n in range(900):
+        source, usual = [("web", 20), ("code", 200), (None, 60)][n % 3]
+        symbols = int(usual * rng.lognormvariate(0, 1))
+        rows.append((n, prose(rng, 60) + "#" * symbols, "aa", source))
+        rates.setdefault(source, {})[n] = symbols / 60
+    kept = dict(quality.judge_quality(documents(spark, rows), [rule], reach=1.0).select("doc_id", "kept").collect())
+    for own in rates.values():
+        low, median, high = np.quantile(list(own.values()), [0.25, 0.5, 0.75], method="inverted_cdf")
+        fence, doubt = median + high - low, sketches.RELATIVE_ERROR * (median + high + low)
+        expected = {n: rate <= fence for n, rate in own.items() if abs(rate - fence) > doubt}
+        assert len(expected) > 0.98 * len(own) and set(expected.values()) == {False, True}
+        assert {n: kept[n] for n in expected} == expected
+
+
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 2_000), np.zeros(300))
     table = spark.createDataFrame([(n % 3, value) for n, value in enumerate(values.tolist())], "part int, value double")
