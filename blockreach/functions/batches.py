@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blockreach.kernels import arrays
+
+# How many items, in all its bundles together, a task should hand to Python.
+ITEMS_PER_TASK = 250_000
+
 
 def on_batches(kernel: Callable[..., pa.Array], result_type: str, *inputs: Column | str, **settings: object) -> Column:
     """The column that ``kernel`` computes from Arrow batches of the inputs, with ``settings`` as keyword arguments.
@@ -23,6 +29,20 @@ def on_batches(kernel: Callable[..., pa.Array], result_type: str, *inputs: Colum
     return F.arrow_udf(call, result_type)(*inputs)
 
 
+def on_bundles(kernel: Callable[..., pa.Array], result_type: str, bundles: Column | str, **settings: object) -> Column:
+    """``on_batches`` for a column of long arrays, of which the kernel sees a few at a time.
+
+    A batch has thousands of rows however long they are, and a kernel needs many times the memory of its input.
+    """
+
+    @functools.wraps(kernel)
+    def in_slices(batch: pa.Array) -> pa.Array:
+        sizes = arrays.unnest(batch)[1]
+        return pa.concat_arrays([kernel(batch[rows], **settings) for rows in arrays.slices(sizes)])
+
+    return on_batches(in_slices, result_type, bundles)
+
+
 def evaluated(column: Column) -> Column:
     """The same value, for ``withColumn``, behind a generator so that Spark does not copy it into later steps."""
     return F.explode_outer(F.array(column))

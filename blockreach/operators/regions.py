@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockreach.functions.batches import on_batches
+from blockreach.functions.batches import ITEMS_PER_TASK, on_bundles
 from blockreach.kernels import regions as kernel
 from blockreach.operators.graph import summarise_components
 from blockreach.operators.neighbourhoods import STREET_M, BlockNetwork
 from blockreach.operators.ordering import running_sum
 from blockreach.operators.skew import ROWS_PER_PIECE
-from blockreach.session import materialize, spread
+from blockreach.session import deal, materialize
 
 # Small areas form first, in small tiles, and then whole regions in large ones, so tile borders do not show.
 _SMALL_TILE_M, _SMALL_SHARE, _LARGE_TILE_M = 4_000.0, 0.2, 25_000.0
@@ -104,9 +104,10 @@ def _merge_in_tiles(state: _Partition, tile: float, turn: int, target: float, ar
     for side in "ab":
         links = links.join(tiled.toDF(*[f"{side}_{name}" for name in tiled.columns]), f"{side}_region")
     link = F.struct(*[f"{side}_{name}" for side in "ab" for name in kernel.AREA_FIELDS])
-    inner = spread(links.where("a_tile = b_tile AND a_piece = b_piece"), "a_tile", "a_piece")
+    inner = links.where("a_tile = b_tile AND a_piece = b_piece")
+    inner = deal(inner, state.links.count() / ITEMS_PER_TASK, "a_tile", "a_piece")
     pieces = inner.groupBy("a_tile", "a_piece").agg(F.collect_list(link).alias("links"))
-    return materialize(pieces.select(F.inline(on_batches(kernel.merge_areas, _MOVES, "links", target=target))))
+    return materialize(pieces.select(F.inline(on_bundles(kernel.merge_areas, _MOVES, "links", target=target))))
 
 
 def _absorb_leftovers(areas: DataFrame, links: DataFrame, smallest: float) -> DataFrame:

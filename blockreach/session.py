@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import gc
+import math
 import shutil
 import tempfile
 import uuid
@@ -135,6 +136,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_slots(df.sparkSession), F.xxhash64(*keys))
 
 
+def deal(df: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into as many ``tasks`` as the next step's work calls for, and at least one for each core.
+
+    Spark sizes partitions by their compressed bytes, which says little about the memory of a step that multiplies its
+    rows or hands them to Python. A join or an aggregate on the same keys keeps these partitions.
+    """
+    return df.repartition(max(math.ceil(tasks), task_slots(df.sparkSession)), *keys)
+
+
 def has_small_inputs(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is too little to give every core a file split."""
     return input_bytes(df) < task_slots(df.sparkSession) * _SPLIT_BYTES
