@@ -17,7 +17,7 @@ from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
 from blockreach.operators import traversal
 from blockreach.operators.skew import hot_keys, replicate, scatter, useful_pieces
-from blockreach.session import broadcast_limit, materialize
+from blockreach.session import broadcast_limit, deal, materialize
 
 # Where a pair was found. An aggregate that also groups by these columns needs no shuffle after a shuffled join.
 MEETING_PLACE = ("_cell", "_salt")
@@ -28,6 +28,10 @@ _ROW_BYTES = 128
 
 _MIN_CELL_M = 250.0
 _ROWS_PER_CELL_PIECE = 1_000
+# A task holds the pairs that it finds until they are folded. So it gets about this many meetings of two rows in a
+# cell, and each row that it must sort counts as a few more.
+_MEETINGS_PER_TASK = 2_000_000
+_MEETINGS_PER_ROW = 5
 
 # A box is at most this many cells wide on its own grid, and the next grid's cells are this many times larger.
 _SPAN = 32
@@ -42,7 +46,8 @@ def box_pairs(
     The boxes come back as ``a_xmin`` to ``a_ymax`` and ``b_xmin`` to ``b_ymax``, and ``b_row`` numbers the
     right rows. ``right`` should be the smaller side. It is measured with ``right_bytes``, SQL for the size of
     a row's payload, and broadcast if all its copies fit in ``spark.blockreach.broadcastBytes``; the left side
-    is then not shuffled at all. Otherwise both sides are shuffled by cell, with crowded cells split.
+    is then not shuffled at all. Otherwise both sides are shuffled by cell, with crowded cells split, into a number of
+    tasks that grows with the pairs.
 
     If the sides have the columns ``a_lane`` and ``b_lane``, these must be equal. With ``cut``, ``right`` holds
     ``contact.outlines``, and long lines among them are cut into pieces. The pairs are then those of the pieces, and
@@ -62,7 +67,24 @@ def box_pairs(
     loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
     left_level = loads.agg(F.max("top")).first()[0]
     right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
-    return _once_each(_salted_join(left_cells, loads.drop("top"), right_cells), distance)
+    return _once_each(join_cells(left_cells, loads.drop("top"), right_cells), distance)
+
+
+def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on ``_cell``, given the left side's row ``count`` for each. Every pair stays at its ``MEETING_PLACE``.
+
+    Where one side is crowded it is split, the right one by ``b_row``, and the other side is copied to every piece.
+    """
+    pieces, on = useful_pieces(left.sparkSession), ["_cell"]
+    right_loads = materialize(right.groupBy(*on).count())
+    hot_left, hot_right = (hot_keys(loads, _ROWS_PER_CELL_PIECE, pieces) for loads in (left_loads, right_loads))
+    left = replicate(scatter(left, hot_left, on, left.columns, "_a"), hot_right, on, "_b")
+    right = replicate(scatter(right, hot_right, on, ["b_row"], "_b"), hot_left, on, "_a")
+    left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
+    tasks = _meetings(left_loads, right_loads) / _MEETINGS_PER_TASK
+    left, right = (deal(side, tasks, *MEETING_PLACE) for side in (left, right))
+    # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
+    return left.join(right.hint("merge"), list(MEETING_PLACE))
 
 
 def flatten_box(df: DataFrame, prefix: str) -> DataFrame:
@@ -136,13 +158,8 @@ def _once_each(joined: DataFrame, distance: float) -> DataFrame:
     return joined.where(f"{near} AND {at_home}").drop("_level", "_size", "a_level", "b_level", "a_span", "b_span")
 
 
-def _salted_join(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on the cell. Where one side is crowded it is split, and the other side is copied to every piece."""
-    pieces, on = useful_pieces(left.sparkSession), ["_cell"]
-    hot_left = hot_keys(left_loads, _ROWS_PER_CELL_PIECE, pieces)
-    hot_right = hot_keys(right.groupBy(*on).count(), _ROWS_PER_CELL_PIECE, pieces)
-    left = replicate(scatter(left, hot_left, on, left.columns, "_a"), hot_right, on, "_b")
-    right = replicate(scatter(right, hot_right, on, ["b_row"], "_b"), hot_left, on, "_a")
-    left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
-    # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
-    return left.join(right.hint("merge"), list(MEETING_PLACE))
+def _meetings(left_loads: DataFrame, right_loads: DataFrame) -> float:
+    """The work of a join on the cell, from each side's row ``count`` by cell."""
+    left, right = left_loads.withColumnRenamed("count", "a"), right_loads.withColumnRenamed("count", "b")
+    both = left.join(right, "_cell", "full").fillna(0)
+    return both.selectExpr(f"sum(double(a) * b + {_MEETINGS_PER_ROW} * (a + b))").first()[0] or 0.0

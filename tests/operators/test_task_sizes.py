@@ -1,8 +1,15 @@
 """What one task holds stays bounded as the tables grow, and no step moves more than it must."""
 
+import re
+
 import pytest
 
-from blockreach.operators import regions
+from blockreach.operators import grid, regions
+from blockreach.plans import proximity
+from blockreach.sources.tables import SCHEMAS
+from tests.support.compare import assert_rows
+from tests.support.odd_rows import box, degrees, metres, moment, place
+from tests.support.samples import table
 
 
 @pytest.fixture
@@ -30,3 +37,49 @@ def test_regions_are_merged_a_few_tiles_at_a_time(spark, little_memory):
     links = spark.range(299_999).selectExpr("id AS a_region", "id + 1 AS b_region")
     moves = regions._merge_in_tiles(regions._Partition(areas, links, None), 1_000.0, 0, 100.0, 5_000)
     assert sorted(moves.collect()) == [(n + 1, n) for n in range(0, 300_000, 1_000)]
+
+
+IDS = range(1, 41)
+PAIRS = [(a, b) for a in IDS for b in IDS]
+
+
+@pytest.fixture(scope="module")
+def dense_tables(spark, tmp_path_factory):
+    """A town made up for these tests: forty of everything, all within 200 m of each other."""
+    rows = {
+        "city_blocks": [(n, str(n), "1", "1", 10, metres(box(2 * n, 0, 1, 1))) for n in IDS],
+        "bus_stops": [(n, None, *place(2 * n, 20)) for n in IDS],
+        "parks": [(n, None, None, degrees(box(2 * n, 40, 1, 1))) for n in IDS],
+        "bus_routes": [(n, None, degrees([[2 * n, 60], [2 * n, 70]])) for n in IDS],
+        "stop_edits": [(1, 1, "delete", None, None, moment(3, 9), moment(3, 9))],
+        "master_table": [(1, "1", None, None, "7", "2", "8", "3")],
+        "listings": [(str(n), *5 * [None], *place(2 * n, 21), None, None) for n in IDS],
+    }
+    folder = tmp_path_factory.mktemp("dense")
+    for name, content in rows.items():
+        table(spark, SCHEMAS[name], content).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def in_small_tasks(spark, dense_tables, as_on_a_cluster, monkeypatch):
+    """Run a query with room for a hundred pairs in a task, and require its join to take as many tasks as that needs."""
+    once_each, tasks = grid._once_each, []
+
+    def recording(joined, distance):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        tasks.extend(map(int, re.findall(r"hashpartitioning\(_cell\S*, _salt\S*, (\d+)\)", plan)))
+        return once_each(joined, distance)
+
+    def run(query, *columns):
+        found = query(spark, dense_tables).select(*columns).collect()
+        assert max(tasks) >= len(PAIRS) / 100
+        return found
+
+    monkeypatch.setattr(grid, "_once_each", recording)
+    monkeypatch.setattr(grid, "_MEETINGS_PER_TASK", 100, raising=False)
+    return run
+
+
+def test_stop_pairs_take_tasks_by_their_number(in_small_tasks):
+    assert_rows(in_small_tasks(proximity.block_stop_pairs, "fid", "stop_id"), PAIRS)
