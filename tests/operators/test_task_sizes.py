@@ -5,7 +5,7 @@ import re
 import pytest
 
 from blockreach.operators import grid, regions
-from blockreach.plans import proximity
+from blockreach.plans import planning, proximity
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box, degrees, metres, moment, place
@@ -83,3 +83,8 @@ def in_small_tasks(spark, dense_tables, as_on_a_cluster, monkeypatch):
 
 def test_stop_pairs_take_tasks_by_their_number(in_small_tasks):
     assert_rows(in_small_tasks(proximity.block_stop_pairs, "fid", "stop_id"), PAIRS)
+
+
+def test_weighted_access_takes_tasks_by_its_pairs(in_small_tasks):
+    found = in_small_tasks(planning.distance_weighted_access, "stops_per_1000")
+    assert sum(10 * row.stops_per_1000 for row in found) == pytest.approx(1_000 * len(IDS))
