@@ -88,3 +88,8 @@ def test_stop_pairs_take_tasks_by_their_number(in_small_tasks):
 def test_weighted_access_takes_tasks_by_its_pairs(in_small_tasks):
     found = in_small_tasks(planning.distance_weighted_access, "stops_per_1000")
     assert sum(10 * row.stops_per_1000 for row in found) == pytest.approx(1_000 * len(IDS))
+
+
+def test_route_pairs_take_tasks_by_their_number(in_small_tasks):
+    found = in_small_tasks(proximity.block_route_pairs, "fid", "route_id")
+    assert_rows(found, PAIRS)
