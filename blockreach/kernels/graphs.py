@@ -44,14 +44,14 @@ def _roots(links: pa.Table, seed: int) -> pa.RecordBatch:
 def relax(steps: pa.Array, limit: float) -> pa.Array:
     """For each list of steps, the least ``distance`` of every node that they bring within ``limit``.
 
-    A step has a ``source``, a ``target``, a ``length`` and its source's ``known`` distance.
+    A step has a ``source``, a ``target``, a ``length`` and a ``known`` distance of its source, or infinity.
     """
     row, step = arrays.read_records(steps)
     nodes, index = np.unique(np.concatenate([step["source"], step["target"]]), return_inverse=True)
     slots, index = np.unique(np.tile(row, 2) * len(nodes) + index, return_inverse=True)
     source, target = index.reshape(2, -1)
     distance = np.full(len(slots), np.inf)
-    distance[source] = step["known"]
+    np.minimum.at(distance, source, step["known"])
     improved = distance <= limit
     while improved.any():
         active, before = improved[source], distance.copy()

@@ -10,15 +10,16 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.batches import on_batches
+from blockreach.functions.batches import ITEMS_PER_TASK, on_bundles
 from blockreach.kernels import graphs
 from blockreach.operators.grid import with_halo_tiles
-from blockreach.operators.skew import bundle, lookup
-from blockreach.session import materialize
+from blockreach.operators.skew import lookup, split_groups
+from blockreach.session import deal, materialize
 
 _LINKS_PER_TASK = 250_000
 _STEPS_PER_TILE = 250_000
 _TILE_IN_LIMITS = 5
+_PIECE = ("tile_x", "tile_y", "piece")
 _ROOTS = "node bigint, root bigint, place double"
 _DISTANCES = "array<struct<node: bigint, distance: double>>"
 
@@ -68,24 +69,31 @@ def shortest_distances(
     ``seeds`` gives nodes their starting ``distance``. ``steps`` has ``source``, ``target``, the source's position
     ``x``, ``y`` and a ``length`` no shorter than the straight line. A path within the limit therefore stays in a
     tile widened by the limit, and one pass over such tiles is exact. Only if a crowded tile had to be split are
-    passes repeated, until no distance falls.
+    passes repeated, until no distance falls. ``steps`` is read several times, but only those near a seed are shuffled.
     """
-    steps = materialize(steps.where(F.col("length") <= limit))
+    tiled = with_halo_tiles(steps.where(F.col("length") <= limit), _TILE_IN_LIMITS * limit, limit)
+    tiled = split_groups(tiled, ["tile_x", "tile_y"], ["source", "target"], steps_per_tile)
     best = materialize(seeds.where(F.col("distance") <= limit).groupBy("node").agg(F.min("distance").alias("distance")))
     while True:
-        relaxed = _relax_in_tiles(steps, best, limit, steps_per_tile)
+        relaxed = _relax_in_tiles(tiled.select(*_PIECE, "source", "target", "length"), best, limit)
         best = relaxed.where("node IS NOT NULL").select("node", "distance")
         if not relaxed.selectExpr("bool_or(split) AND bool_or(NOT distance <=> before)").first()[0]:
             return best
 
 
-def _relax_in_tiles(steps: DataFrame, best: DataFrame, limit: float, steps_per_tile: int) -> DataFrame:
-    """Each node's ``distance`` after one pass and ``before`` it, and whether any tile was ``split``."""
-    known = lookup(steps, best.selectExpr("node AS source", "distance AS known"), ["source"], ["target"])
-    step = F.struct("source", "target", "length", F.coalesce("known", F.lit(float("inf"))).alias("known"))
-    tiled = with_halo_tiles(known, _TILE_IN_LIMITS * limit, limit)
-    tiles = bundle(tiled, ["tile_x", "tile_y"], step, size=steps_per_tile)
-    found = tiles.select("piece", F.inline_outer(on_batches(graphs.relax, _DISTANCES, "items", limit=limit)))
+def _relax_in_tiles(steps: DataFrame, best: DataFrame, limit: float) -> DataFrame:
+    """Each node's ``distance`` after one pass and ``before`` it, and whether any tile was ``split``.
+
+    A known distance enters each piece of a tile once, as a step from its node to itself.
+    """
+    known = best.selectExpr("node AS source", "node AS target", "0D AS length", "distance AS known")
+    starts = materialize(lookup(steps.select(*_PIECE, "source").distinct(), known, ["source"], _PIECE, "inner"))
+    entered = materialize(starts.select(*_PIECE).distinct())
+    steps = lookup(steps, entered, _PIECE, ["source", "target"], "left_semi").withColumn("known", F.lit(float("inf")))
+    steps = steps.unionByName(starts)
+    tiles = deal(steps, steps.count() / ITEMS_PER_TASK, *_PIECE).groupBy(*_PIECE)
+    tiles = tiles.agg(F.collect_list(F.struct("source", "target", "length", "known")).alias("items"))
+    found = tiles.select("piece", F.inline_outer(on_bundles(graphs.relax, _DISTANCES, "items", limit=limit)))
     merged = found.unionByName(best.selectExpr("*", "distance AS before"), allowMissingColumns=True).groupBy("node")
     least = [F.min(name).alias(name) for name in ("distance", "before")]
     return materialize(merged.agg(*least, F.expr("max(piece) > 0 AS split")))

@@ -20,11 +20,13 @@ from blockreach.operators.grid import box_pairs
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.skew import lookup
 from blockreach.operators.spatial_join import RESOLUTION_M, pairs_within
-from blockreach.session import materialize, spread
+from blockreach.session import fits_broadcast, materialize
 
 # Blocks this close face each other across a street.
 STREET_M = 40.0
 
+# Cells many blocks wide, so that few outlines lie on a border and are shuffled twice.
+_CELL_M = 750.0
 _ENDS = ("source", "target")
 _HEADS = ["source_head", "target_head"]
 _LENGTH = "hypot(source_x - target_x, source_y - target_y)"
@@ -36,38 +38,56 @@ _FROM_ORIGIN = "hypot(x - from_x, y - from_y)"
 class BlockNetwork:
     """The usable blocks of a layer, with all copies of a shape folded into one node. Neighbours lie within ``gap``.
 
-    ``nodes`` is a layer with ``node`` (the lowest key of the shape's rows), the ``head`` of its pile, its centre ``x``,
-    ``y`` and any summaries.
+    ``nodes`` is a layer with ``node`` (the lowest key of the shape's rows), the ``head`` of its pile and its centre
+    ``x``, ``y``. ``lower`` has those of them that are not heads.
     """
 
     key: str
     gap: float
     members: DataFrame
     nodes: DataFrame
+    lower: DataFrame
 
     @classmethod
-    def of(cls, blocks: DataFrame, key: str, gap: float, *summaries: Column) -> BlockNetwork:
-        """Fold and store the blocks, with the given aggregates over the rows of each shape."""
+    def of(cls, blocks: DataFrame, key: str, gap: float) -> BlockNetwork:
+        """Store the blocks, and fold those that lie in piles. Any other is a node as it stands."""
         side = 0.99 * max(gap, RESOLUTION_M / 2) / math.sqrt(2)
         cell = F.array([F.floor(F.col("geometry.parts")[0][0][axis] / side) for axis in (0, 1)])
         rows = materialize(usable(reproject(blocks)).withColumns({"shape": geo.shape_key(), "cell": cell}))
-        piles = materialize(rows.groupBy("cell").agg(F.min(key).alias("head"), F.count("*").alias("count")))
-        nodes = rows.groupBy("cell", "shape", "geometry").agg(F.min(key).alias("node"), *summaries)
-        nodes = lookup(nodes, piles.where("count > 1").drop("count"), ["cell"], ["node"], loads=piles).drop("cell")
-        nodes = nodes.withColumns({"head": F.coalesce("head", "node"), "x": geo.centre("x"), "y": geo.centre("y")})
-        return cls(key, gap, rows.select(key, "shape"), materialize(spread(nodes, "node")))
-
-    def head_links(self) -> DataFrame:
-        """Every pair of neighbours that includes a head, once, with a head as its ``target``."""
-        pairs = pairs_within(as_end(self.nodes, "source"), as_end(self.nodes.where("node = head"), "target"), self.gap)
-        return materialize(pairs.where("source < target OR source != source_head"))
+        piles = rows.groupBy("cell").agg(F.min(key).alias("head"), F.count("*").alias("count"))
+        piles = materialize(piles.where("count > 1"))
+        placed = lookup(rows, piles.drop("count"), ["cell"], [key], loads=piles)
+        if not fits_broadcast(piles.drop("count")):
+            placed = materialize(placed)
+        alone = placed.where("head IS NULL").select("shape", "geometry", *map(F.col(key).alias, ("head", "node")))
+        piled = placed.where("head IS NOT NULL").groupBy("shape", "geometry", "head").agg(F.min(key).alias("node"))
+        centre = {k: geo.centre(k) for k in "xy"}
+        rows, alone, piled = (layer.withColumns(centre) for layer in (rows, alone, materialize(piled)))
+        return cls(key, gap, rows, alone.unionByName(piled), piled.where("node != head"))
+
+    def summarise(self, *summaries: Column) -> DataFrame:
+        """Each ``shape`` with its ``node``, its centre and the given aggregates over its rows."""
+        place = [F.min(self.key).alias("node"), *[F.min(k).alias(k) for k in "xy"]]
+        return materialize(self.members.groupBy("shape").agg(*place, *summaries))
+
+    def head_links(self, goals: DataFrame | None = None) -> DataFrame:
+        """Every pair of neighbours that includes a head, once, with a head as its ``target``.
+
+        The same join links nodes to the shapes of a layer of ``goals``. These have a centre, and a null ``target``.
+        """
+        targets = as_end(self.nodes.where("node = head"), "target")
+        if goals is not None:
+            goals = reproject(goals).select(*[geo.centre(k).alias(f"target_{k}") for k in "xy"], "geometry")
+            targets = targets.unionByName(goals, allowMissingColumns=True)
+        pairs = pairs_within(as_end(self.nodes, "source"), targets, self.gap, max(_CELL_M, 2 * self.gap))
+        return materialize(pairs.where("source < target OR source != source_head OR target IS NULL"))
 
     def links(self) -> DataFrame:
         """Pairs of neighbours that connect all that neighbours connect: the head links, and one between other piles.
 
         The lower blocks of two piles are compared only if their boxes are near and no head link joins the piles.
         """
-        links, lower = self.head_links(), self.nodes.where("node != head")
+        links, lower = self.head_links(), self.lower
         boxes = lower.groupBy("head").agg(_common_box())
         near = box_pairs(*(boxes.withColumnRenamed("head", name) for name in _HEADS), self.gap + RESOLUTION_M, "0")
         joined = links.select(F.least(*_HEADS).alias(_HEADS[0]), F.greatest(*_HEADS).alias(_HEADS[1])).distinct()
@@ -85,7 +105,7 @@ class BlockNetwork:
 
     def per_row(self, by_shape: DataFrame) -> DataFrame:
         """Hand a table with one row per ``shape`` back to the block rows."""
-        return lookup(self.members, by_shape, ["shape"], [self.key]).drop("shape")
+        return lookup(self.members.select(self.key, "shape"), by_shape, ["shape"], [self.key]).drop("shape")
 
 
 def as_end(nodes: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -97,9 +117,9 @@ def as_end(nodes: DataFrame, name: str, *columns: str) -> DataFrame:
 def connected_zones(blocks: DataFrame, key: str, amount: str, gap: float = STREET_M) -> DataFrame:
     """Each usable block with the ``zone_id`` (lowest key), ``zone_rows`` and ``zone_amount`` of its connected zone."""
     summaries = (F.count("*").alias("rows"), F.coalesce(F.sum(amount), F.lit(0)).alias("amount"))
-    network = BlockNetwork.of(blocks.select(key, amount, "geometry"), key, gap, *summaries)
+    network = BlockNetwork.of(blocks.select(key, amount, "geometry"), key, gap)
     zones = summarise_components(
-        network.nodes.drop("geometry"),
+        network.summarise(*summaries).drop("x", "y"),
         network.links().withColumn("place", F.col("source_x")),
         F.min("node").alias("zone_id"),
         F.sum("rows").alias("zone_rows"),
@@ -116,21 +136,20 @@ def walking_distances(blocks: DataFrame, key: str, points: DataFrame, limit: flo
     walk has just changed, until none shortens a walk.
     """
     network = BlockNetwork.of(blocks.select(key, "geometry"), key, gap)
-    position = [geo.centre(k).alias(f"target_{k}") for k in "xy"]
-    spots = distinct_shapes(points, F.count("*")).select(*position, "geometry")
-    last_steps = pairs_within(as_end(network.nodes, "source"), spots, gap)
+    links, lower = network.head_links(distinct_shapes(points, F.count("*"))), network.lower
+    links, last_steps = links.where("target IS NOT NULL"), links.where("target IS NULL")
     directions = (_ENDS, _ENDS[::-1])
     both_ways = ", ".join(f"struct({a} AS source, {b} AS target, {a}_x AS x, {a}_y AS y)" for a, b in directions)
-    steps = network.head_links().selectExpr(f"{_LENGTH} AS length", f"inline(array({both_ways}))")
+    steps = links.selectExpr(f"{_LENGTH} AS length", f"inline(array({both_ways}))")
     gains = _shortest_ways(last_steps.selectExpr("source", _LENGTH, "target_x", "target_y"))
     walks = changed = shortest_distances(steps, gains, limit)
-    lower = network.nodes.where("node != head")
     while not (sources := materialize(lower.join(changed, "node"))).isEmpty():
         gains = _shortcuts(_with_origins(sources, steps, walks, gains), lower.join(walks, "node", "left"), gap, limit)
         if gains.isEmpty():
             break
-        before, walks = walks, shortest_distances(steps, walks.union(gains.select(*walks.columns)), limit)
-        changed = walks.join(before, walks.columns, "left_anti")
+        onward = shortest_distances(steps, gains, limit).join(walks.toDF("node", "before"), "node", "left")
+        changed = materialize(onward.where("before IS NULL OR distance < before").drop("before"))
+        walks = materialize(walks.join(changed, "node", "left_anti").union(changed))
     return network.per_row(network.nodes.join(walks, "node").select("shape", F.col("distance").alias("walk_m")))
 
 

@@ -51,10 +51,11 @@ def access_regions(
     # Empty blocks weigh a little, so that a stretch of them still has a mean and a limit to its growth.
     weight = (F.sum(F.greatest(F.col(size), F.lit(0))) + 1.0).alias("size")
     means = [F.avg(score).alias(name) for score, name in zip(scores, _SCORES, strict=True)]
-    network = BlockNetwork.of(blocks.select(key, size, *scores, "geometry"), key, gap, weight, *means)
+    network = BlockNetwork.of(blocks.select(key, size, *scores, "geometry"), key, gap)
+    shapes = network.summarise(weight, *means)
     links = network.links().selectExpr("source AS a_region", "target AS b_region")
-    areas = _fill_scores(network.nodes.selectExpr("node AS region", "x", "y", "size", *_SCORES), links)
-    state = _Partition(areas, links, network.nodes.selectExpr("shape", "node AS region"))
+    areas = _fill_scores(shapes.selectExpr("node AS region", "x", "y", "size", *_SCORES), links)
+    state = _Partition(areas, links, shapes.selectExpr("shape", "node AS region"))
 
     state = _merged(state, _merge_in_tiles(state, _SMALL_TILE_M, 0, _SMALL_SHARE * target, areas_per_task))
     for turn in itertools.count(1):

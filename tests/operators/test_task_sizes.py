@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from blockreach.operators import grid, regions
+from blockreach.operators import graph, grid, regions
 from blockreach.plans import planning, proximity
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
@@ -93,3 +94,11 @@ def test_weighted_access_takes_tasks_by_its_pairs(in_small_tasks):
 def test_route_pairs_take_tasks_by_their_number(in_small_tasks):
     found = in_small_tasks(proximity.block_route_pairs, "fid", "route_id")
     assert_rows(found, PAIRS)
+
+
+def test_walks_are_relaxed_only_in_tiles_that_hold_a_seed(spark, little_memory):
+    little_memory(graph.graphs, "relax")
+    chain = spark.range(80_000).selectExpr("id AS source", "id + 1 AS target", "if(id < 3, 2e3, 9e4) AS x", "2e3 AS y")
+    steps = chain.where("source != 2").withColumn("length", F.lit(5.0))
+    found = graph.shortest_distances(steps, table(spark, "node bigint, distance double", [(0, 1.0)]), 800.0)
+    assert_rows(found.collect(), [(0, 1.0), (1, 6.0), (2, 11.0)])
