@@ -102,3 +102,8 @@ def test_walks_are_relaxed_only_in_tiles_that_hold_a_seed(spark, little_memory):
     steps = chain.where("source != 2").withColumn("length", F.lit(5.0))
     found = graph.shortest_distances(steps, table(spark, "node bigint, distance double", [(0, 1.0)]), 800.0)
     assert_rows(found.collect(), [(0, 1.0), (1, 6.0), (2, 11.0)])
+
+
+def test_district_reach_takes_tasks_by_its_pairs(in_small_tasks):
+    found = in_small_tasks(planning.approx_district_reach, "served_rows", "distinct_stops")
+    assert_rows(found, [(40, 40)])
