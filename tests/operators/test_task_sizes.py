@@ -107,3 +107,8 @@ def test_walks_are_relaxed_only_in_tiles_that_hold_a_seed(spark, little_memory):
 def test_district_reach_takes_tasks_by_its_pairs(in_small_tasks):
     found = in_small_tasks(planning.approx_district_reach, "served_rows", "distinct_stops")
     assert_rows(found, [(40, 40)])
+
+
+def test_route_catchments_take_tasks_by_their_pairs(in_small_tasks):
+    found = in_small_tasks(proximity.route_catchments, "route_id", "block_rows", "dwellings")
+    assert_rows(found, [(n, 40, 400) for n in IDS])
