@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.batches import evaluated, on_batches
+from blockreach.functions.batches import ITEMS_PER_TASK, evaluated, on_batches, on_bundles
 from blockreach.functions.chains import reach_paths
 from blockreach.functions.geometry import BOX_FIELDS, PARTS_TYPE
 from blockreach.functions.projection import METRES
@@ -19,8 +19,8 @@ from blockreach.operators.graph import connected_components
 from blockreach.operators.grid import with_halo_tiles
 from blockreach.operators.layers import reproject, with_geometry
 from blockreach.operators.segments import cut_segments, path_segments
-from blockreach.operators.skew import bundle
-from blockreach.session import materialize, spread
+from blockreach.operators.skew import split_groups
+from blockreach.session import deal, materialize
 
 # How far an outline may be from the true distance, as a share of it.
 BUFFER_TOLERANCE = 0.0025
@@ -64,17 +64,20 @@ def dissolve_buffers(layer: DataFrame, by: str, distance: float, area: str | Non
     edges = path_segments(reproject(layer).select(by, reach_paths(distance).alias("paths")), "paths")
     lattice = disks.LATTICE * distance
     snapped = [(F.rint(F.col(f"{k}1") / lattice) * lattice).alias(k) for k in "xy"]
-    centres = outer_centres(cut_segments(edges, disks.SPACING * distance).select(by, *snapped), distance, (by,))
+    centres = cut_segments(edges, disks.SPACING * distance).select(by, *snapped)
+    centres = materialize(outer_centres(centres, distance, (by,)))
 
     size, tile = _TILE_IN_DISTANCES * distance, (by, "tile_x", "tile_y")
-    tiles = spread(with_halo_tiles(centres, size, 2 * chords.INFLATION * distance), *tile).groupBy(*tile)
+    tiles = with_halo_tiles(centres, size, 2 * chords.INFLATION * distance)
+    tiles = deal(tiles, tiles.count() / ITEMS_PER_TASK, *tile).groupBy(*tile)
     tiles = tiles.agg(F.collect_list(F.struct("x", "y")).alias("centres"))
-    arcs = tiles.withColumn("arc", F.explode(on_batches(disks.outline_arcs, _ARCS, "centres", distance=distance)))
+    arcs = tiles.withColumn("arc", F.explode(on_bundles(disks.outline_arcs, _ARCS, "centres", distance=distance)))
     for k in "xy":
         arcs = arcs.where(F.floor(F.col("arc")[k] / size) == F.col(f"tile_{k}"))
-    rings = _with_ring_numbers(materialize(arcs.select(by, "arc")), by).groupBy(by, "ring")
-    rings = spread(rings.agg(F.sort_array(F.collect_list("arc")).alias("arcs")), "ring")
-    rings = rings.select(by, on_batches(chords.join_arcs, _POLYGON, "arcs", distance=distance).alias("ring"))
+    arcs = materialize(arcs.select(by, "arc"))
+    rings = deal(_with_ring_numbers(arcs, by), arcs.count() / ITEMS_PER_TASK, by, "ring").groupBy(by, "ring")
+    rings = rings.agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
+    rings = rings.select(by, on_bundles(chords.join_arcs, _POLYGON, "arcs", distance=distance).alias("ring"))
     polygon = struct(
         parts="flatten(sort_array(collect_list(ring.parts)))",
         bbox=struct(**{side: f"{side[1:]}(ring.bbox.{side})" for side in BOX_FIELDS}),
@@ -87,8 +90,10 @@ def outer_centres(points: DataFrame, distance: float, by: tuple[str, ...] = ())
     """Few of the points ``x``, ``y``, whose disks cover exactly the same ground as those of all of them."""
     cell = {f"cell_{k}": F.floor(F.col(k) / (disks.CELL * distance)) for k in "xy"}
     placed = materialize(points.select(*by, "x", "y").distinct()).withColumns(cell)
-    cells = spread(bundle(placed, [*by, *cell], F.struct("x", "y")), *cell, "piece")
-    return cells.select(*by, F.inline(on_batches(disks.outer_centres, _POINTS, "items", distance=distance)))
+    pieces, piece = split_groups(placed, [*by, *cell], ["x", "y"]), (*by, *cell, "piece")
+    cells = deal(pieces, placed.count() / ITEMS_PER_TASK, *piece).groupBy(*piece)
+    cells = cells.agg(F.collect_list(F.struct("x", "y")).alias("items"))
+    return cells.select(*by, F.inline(on_bundles(disks.outer_centres, _POINTS, "items", distance=distance)))
 
 
 def _with_ring_numbers(arcs: DataFrame, by: str) -> DataFrame:

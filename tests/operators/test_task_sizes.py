@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blockreach.operators import graph, grid, regions
+from blockreach.kernels import disks
+from blockreach.operators import buffers, graph, grid, regions
 from blockreach.plans import planning, proximity
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
@@ -112,3 +113,11 @@ def test_district_reach_takes_tasks_by_its_pairs(in_small_tasks):
 def test_route_catchments_take_tasks_by_their_pairs(in_small_tasks):
     found = in_small_tasks(proximity.route_catchments, "route_id", "block_rows", "dwellings")
     assert_rows(found, [(n, 40, 400) for n in IDS])
+
+
+def test_disks_are_thinned_a_few_cells_at_a_time(spark, little_memory):
+    little_memory(disks, "outer_centres")
+    # Forty centres on a circle in each cell, so that every disk adds to the union.
+    x = "(id DIV 40 % 100) * 560 + 280 + 200 * cos(id % 40 * pi() / 20) AS x"
+    y = "(id DIV 4000) * 560 + 280 + 200 * sin(id % 40 * pi() / 20) AS y"
+    assert buffers.outer_centres(spark.range(300_000).selectExpr(x, y), 800.0).count() == 300_000
