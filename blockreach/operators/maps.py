@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as geo
-from blockreach.functions.batches import on_batches
+from blockreach.functions.batches import ITEMS_PER_TASK, on_batches, on_bundles
 from blockreach.functions.documents import to_document
 from blockreach.functions.projection import DEGREES, METRES, project_parts_sql
 from blockreach.functions.sqltext import let
 from blockreach.kernels import mvt
 from blockreach.operators.layers import distinct_shapes, reproject, usable
 from blockreach.operators.polygons import repair
-from blockreach.session import materialize, spread
+from blockreach.session import deal, materialize, spread
 
 _TILE = ("zoom", "tile_x", "tile_y")
 _SQUARES_PER_SIDE = 64
@@ -64,12 +64,12 @@ def vector_tiles(
     drawing = on_batches(mvt.draw_polygons, "binary", "parts", "anchor", *_TILE).alias("drawing")
     features = materialize(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
     feature = F.struct("drawing", label, "rows", *measures)
-    tiles = features.groupBy(*_TILE).agg(F.collect_list(feature).alias("items"), F.sum("rows").alias("rows"))
-    return spread(tiles, *_TILE).select(
+    tiles = deal(features, features.count() / ITEMS_PER_TASK, *_TILE).groupBy(*_TILE)
+    return tiles.agg(F.collect_list(feature).alias("items"), F.sum("rows").alias("rows")).select(
         *_TILE,
         F.array_size("items").alias("features"),
         "rows",
-        on_batches(mvt.pack_tiles, "binary", F.sort_array("items"), layer=name).alias("tile"),
+        on_bundles(mvt.pack_tiles, "binary", F.sort_array("items"), layer=name).alias("tile"),
     )
 
 

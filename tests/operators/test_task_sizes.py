@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blockreach.kernels import disks
-from blockreach.operators import buffers, graph, grid, regions
+from blockreach.kernels import disks, mvt
+from blockreach.operators import buffers, graph, grid, maps, regions
+from blockreach.operators.layers import polygon_layer
 from blockreach.plans import planning, proximity
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
@@ -121,3 +122,12 @@ def test_disks_are_thinned_a_few_cells_at_a_time(spark, little_memory):
     x = "(id DIV 40 % 100) * 560 + 280 + 200 * cos(id % 40 * pi() / 20) AS x"
     y = "(id DIV 4000) * 560 + 280 + 200 * sin(id % 40 * pi() / 20) AS y"
     assert buffers.outer_centres(spark.range(300_000).selectExpr(x, y), 800.0).count() == 300_000
+
+
+def test_map_tiles_are_packed_a_few_at_a_time(spark, little_memory):
+    little_memory(mvt, "pack_tiles")
+    corners = spark.range(19_000).selectExpr("1e6 + id % 100 / 100 AS x", "1e6 + id DIV 100 / 100 AS y")
+    specks = corners.selectExpr("'a' AS code", "array(array(array(x, y), array(x, y + 1), array(x + 1, y))) AS rings")
+    tiles = maps.vector_tiles(polygon_layer(specks, "rings", 3116), "blocks", "code", [], [], range(15))
+    found = tiles.where(F.length("tile") > 0).groupBy("zoom").agg(F.sum("features"))
+    assert sorted(found.collect()) == [(zoom, 19_000) for zoom in range(15)]
