@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blockreach.kernels import disks, mvt
 from blockreach.operators import buffers, graph, grid, maps, regions
 from blockreach.operators.layers import polygon_layer
-from blockreach.plans import planning, proximity
+from blockreach.plans import planning, proximity, scores
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box, degrees, metres, moment, place
@@ -131,3 +131,8 @@ def test_map_tiles_are_packed_a_few_at_a_time(spark, little_memory):
     tiles = maps.vector_tiles(polygon_layer(specks, "rings", 3116), "blocks", "code", [], [], range(15))
     found = tiles.where(F.length("tile") > 0).groupBy("zoom").agg(F.sum("features"))
     assert sorted(found.collect()) == [(zoom, 19_000) for zoom in range(15)]
+
+
+def test_a_new_route_layer_takes_tasks_by_its_pairs(in_small_tasks):
+    found = in_small_tasks(scores.add_route_layer, "fid", "rutas_count")
+    assert_rows(found, [(n, 40) for n in IDS])
