@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from blockreach.functions.sqltext import double, let, struct
-
 
 @dataclass(frozen=True)
 class Ellipsoid:
@@ -71,53 +69,41 @@ class Helmert:
         return (matrix if to_grs80 == self.to_grs80 else np.linalg.inv(matrix))[:3]
 
 
-def onto_datum_sql(vertex: str, ellipsoid: Ellipsoid, shift: Helmert) -> str:
-    """From longitude and latitude on GRS80 to those on the other datum, by the formula of Bowring (1976)."""
+def onto_datum(lon: np.ndarray, lat: np.ndarray, ellipsoid: Ellipsoid, shift: Helmert) -> np.ndarray:
+    """From longitudes and latitudes on GRS80 to those on the other datum, by the formula of Bowring (1976)."""
     e2, ratio, axis = ellipsoid.squared_eccentricity, 1 - ellipsoid.flattening, ellipsoid.semi_major_axis
-    rise = f"moved.z + {double(e2 * axis / ratio)} * pow(sin(reduced), 3)"
-    run = f"across - {double(e2 * axis)} * pow(cos(reduced), 3)"
-    return let(
-        f"array(degrees(atan2(moved.y, moved.x)), degrees(atan2({rise}, {run})))",
-        **_on_surface(vertex, GRS80),
-        moved=_mapped("surface", shift.affine(to_grs80=False)),
-        across="hypot(moved.x, moved.y)",
-        reduced=f"atan2(moved.z, {double(ratio)} * across)",
-    )
-
-
-def from_datum_sql(vertex: str, ellipsoid: Ellipsoid, shift: Helmert) -> str:
-    """The reverse of ``onto_datum_sql``."""
-    back, squash = shift.affine(to_grs80=True), double(1 - GRS80.squared_eccentricity)
-
-    def product(a: str, b: str) -> str:
+    forth = shift.affine(to_grs80=False)
+    x, y, z = _turned(_on_surface(lon, lat, GRS80)[1], forth) + forth[:, 3:]
+    across = np.hypot(x, y)
+    reduced = np.arctan2(z, ratio * across)
+    rise, run = z + e2 * axis / ratio * np.sin(reduced) ** 3, across - e2 * axis * np.cos(reduced) ** 3
+    return np.degrees([np.arctan2(y, x), np.arctan2(rise, run)])
+
+
+def from_datum(lon: np.ndarray, lat: np.ndarray, ellipsoid: Ellipsoid, shift: Helmert) -> np.ndarray:
+    """The reverse of ``onto_datum``."""
+    back, squash = shift.affine(to_grs80=True), 1 - GRS80.squared_eccentricity
+
+    def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The scalar product in a space that is stretched until GRS80 is a sphere."""
-        return f"({a}.x * {b}.x + {a}.y * {b}.y + {a}.z * {b}.z / {squash})"
-
-    return let(
-        f"array(degrees(atan2(foot.y, foot.x)), degrees(atan2(foot.z, {squash} * hypot(foot.x, foot.y))))",
-        **_on_surface(vertex, ellipsoid),
-        moved=_mapped("surface", back),
-        upward=_mapped("normal", back * [1, 1, 1, 0]),
-        excess=f"{product('moved', 'moved')} - {double(GRS80.semi_major_axis**2)}",
-        slope=product("moved", "upward"),
-        height=f"-excess / (slope + sqrt(slope * slope - excess * {product('upward', 'upward')}))",
-        foot=struct(**{k: f"moved.{k} + height * upward.{k}" for k in "xyz"}),
-    )
-
-
-def _on_surface(vertex: str, ellipsoid: Ellipsoid) -> dict[str, str]:
-    """Bindings for the ellipsoid's unit ``normal`` at a longitude and latitude, and its ``surface`` point there."""
-    e2 = ellipsoid.squared_eccentricity
-    lon, lat = "radians(angles[0])", "radians(angles[1])"
-    return {
-        "angles": vertex,
-        "normal": struct(x=f"cos({lat}) * cos({lon})", y=f"cos({lat}) * sin({lon})", z=f"sin({lat})"),
-        "radius": f"{double(ellipsoid.semi_major_axis)} / sqrt(1 - {double(e2)} * normal.z * normal.z)",
-        "surface": struct(x="radius * normal.x", y="radius * normal.y", z=f"{double(1 - e2)} * radius * normal.z"),
-    }
-
-
-def _mapped(point: str, affine: np.ndarray) -> str:
-    factors = [*(f"{point}.{k}" for k in "xyz"), "1"]
-    rows = (" + ".join(f"{double(weight)} * {factor}" for weight, factor in zip(row, factors)) for row in affine)
-    return struct(**dict(zip("xyz", rows)))
+        return a[0] * b[0] + a[1] * b[1] + a[2] * b[2] / squash
+
+    normal, surface = _on_surface(lon, lat, ellipsoid)
+    moved, upward = _turned(surface, back) + back[:, 3:], _turned(normal, back)
+    excess, slope = product(moved, moved) - GRS80.semi_major_axis**2, product(moved, upward)
+    height = -excess / (slope + np.sqrt(slope * slope - excess * product(upward, upward)))
+    x, y, z = moved + height * upward
+    return np.degrees([np.arctan2(y, x), np.arctan2(z, squash * np.hypot(x, y))])
+
+
+def _on_surface(lon: np.ndarray, lat: np.ndarray, ellipsoid: Ellipsoid) -> tuple[np.ndarray, np.ndarray]:
+    """The ellipsoid's unit normals at longitudes and latitudes, and its surface points there, as three rows each."""
+    e2, lon, lat = ellipsoid.squared_eccentricity, np.radians(lon), np.radians(lat)
+    normal = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    radius = ellipsoid.semi_major_axis / np.sqrt(1 - e2 * normal[2] * normal[2])
+    return normal, np.array([[1], [1], [1 - e2]]) * radius * normal
+
+
+def _turned(points: np.ndarray, affine: np.ndarray) -> np.ndarray:
+    """The shift without its offset. A matrix product could round a vertex differently by its place in the batch."""
+    return sum(affine[:, [n]] * points[n] for n in range(3))

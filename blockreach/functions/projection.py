@@ -8,10 +8,16 @@ J. Geodesy 85, 2011), which is good to well under 1 mm in the mapped area.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from blockreach.functions.datums import GRS80, WGS84, Ellipsoid, Helmert, from_datum_sql, onto_datum_sql
+import numpy as np
+import pyarrow as pa
+
+from blockreach.functions.datums import GRS80, WGS84, Ellipsoid, Helmert, from_datum, onto_datum
 from blockreach.functions.sqltext import double, let, struct
+from blockreach.kernels import arrays
 
 DEGREES = 4326
 METRES = 3116
@@ -88,8 +94,39 @@ def mapped_area(crs: Crs) -> tuple[float, float, float, float]:
     return x - _AREA_REACH_M, y - _AREA_REACH_M, x + _AREA_REACH_M, y + _AREA_REACH_M
 
 
+def datum_shifts(source: Crs, target: Crs) -> list[Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """The steps that take degrees from one system's datum to another's. Raises ``ValueError`` if one is not known."""
+    origin, goal, steps = described(source), described(target), []
+    if (origin.ellipsoid, origin.shift) != (goal.ellipsoid, goal.shift):
+        for system, shifted in ((origin, from_datum), (goal, onto_datum)):
+            if system.shift:
+                steps.append(partial(shifted, ellipsoid=system.ellipsoid, shift=system.shift))
+            elif system.ellipsoid not in (GRS80, WGS84):
+                raise ValueError(f"{system.ellipsoid} belongs to another datum, whose shift is not given")
+    return steps
+
+
+def project_parts(shapes: pa.Array, source: Crs, target: Crs) -> pa.Array:
+    """Move every vertex of a batch of shapes to a system on any datum, leaving heights out. Null has no parts."""
+    origin, goal, radius = described(source), described(target), GRS80.semi_major_axis
+    x, y, *sizes = arrays.read_parts(shapes)
+    if source == WEB_MERCATOR:
+        x, y = np.degrees([x / radius, np.arctan(np.sinh(y / radius))])
+    elif origin.grid:
+        x, y = _Series(origin).to_degrees(x, y)
+    for shifted in datum_shifts(source, target):
+        x, y = shifted(x, y)
+    if target == WEB_MERCATOR:
+        x, y = radius * np.radians(x), radius * np.arcsinh(np.tan(np.radians(y)))
+    elif goal.grid:
+        x, y = _Series(goal).to_metres(x, y)
+    return arrays.write_parts(arrays.Parts(x, y, *sizes))
+
+
 def project_parts_sql(parts: str, source: Crs, target: Crs) -> str:
-    """SQL that moves every vertex of ``parts`` to another system, leaving heights out."""
+    """``project_parts`` as SQL, which needs no Python, for systems with no datum shift between them."""
+    if datum_shifts(source, target):
+        raise ValueError("these systems are on different datums; convert the layer with reproject()")
     origin, goal, radius = described(source), described(target), double(GRS80.semi_major_axis)
     if source == WEB_MERCATOR:
         vertex = f"array(degrees(vertex[0] / {radius}), degrees(atan(sinh(vertex[1] / {radius}))))"
@@ -97,12 +134,6 @@ def project_parts_sql(parts: str, source: Crs, target: Crs) -> str:
         vertex = _Series(origin).inverse("vertex")
     else:
         vertex = "vertex" if goal.grid else "slice(vertex, 1, 2)"
-    if (origin.ellipsoid, origin.shift) != (goal.ellipsoid, goal.shift):
-        for system, shifted in ((origin, from_datum_sql), (goal, onto_datum_sql)):
-            if system.shift:
-                vertex = shifted(vertex, system.ellipsoid, system.shift)
-            elif system.ellipsoid not in (GRS80, WGS84):
-                raise ValueError(f"{system.ellipsoid} belongs to another datum, whose shift is not given")
     if target == WEB_MERCATOR:
         vertex = let(f"array({radius} * radians(place[0]), {radius} * asinh(tan(radians(place[1]))))", place=vertex)
     elif goal.grid:
@@ -111,7 +142,7 @@ def project_parts_sql(parts: str, source: Crs, target: Crs) -> str:
 
 
 class _Series:
-    """The formulas of one grid on one ellipsoid, as SQL."""
+    """The formulas of one grid on one ellipsoid, as SQL and for NumPy arrays."""
 
     def __init__(self, system: CoordinateSystem) -> None:
         ellipsoid, self._grid = system.ellipsoid, system.grid
@@ -176,6 +207,24 @@ class _Series:
             conformal="asin(sin(sphere.xi) / cosh(sphere.eta))",
         )
 
+    def to_metres(self, lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        e, sine, turn = self._eccentricity, np.sin(np.radians(lat)), np.radians(lon - self._grid.longitude)
+        tangent = np.sinh(np.arctanh(sine) - e * np.arctanh(e * sine))
+        z = np.arctan2(tangent, np.cos(turn)) + 1j * np.arctanh(np.sin(turn) / np.sqrt(1 + tangent * tangent))
+        z = z + _sines(self._to_plane, z)
+        return self._grid.false_easting + self._radius * z.imag, self._equator_northing + self._radius * z.real
+
+    def to_degrees(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        z = (y - self._equator_northing) / self._radius + 1j * ((x - self._grid.false_easting) / self._radius)
+        sphere = z - _sines(self._to_sphere, z)
+        conformal = np.arcsin(np.sin(sphere.real) / np.cosh(sphere.imag))
+        longitude = self._grid.longitude + np.degrees(np.arctan2(np.sinh(sphere.imag), np.cos(sphere.real)))
+        return longitude, np.degrees(conformal + _sines(self._to_geodetic, conformal))
+
+
+def _sines(coefficients: tuple[float, ...], angle: np.ndarray) -> np.ndarray:
+    return sum(c * np.sin(2 * j * angle) for j, c in enumerate(coefficients, 1))
+
 
 def _sum(coefficients: tuple[float, ...], term: str) -> str:
     terms = (f"{double(c)} * {term.format(k=double(2 * j))}" for j, c in enumerate(coefficients, 1))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import crs_text
 from blockreach.functions import geometry as geo
+from blockreach.functions.batches import evaluated, on_batches
 from blockreach.functions.cells import find_column
-from blockreach.functions.projection import DEGREES, METRES, CoordinateSystem, Crs
+from blockreach.functions.projection import DEGREES, METRES, CoordinateSystem, Crs, datum_shifts, project_parts
 from blockreach.functions.sqltext import quoted
 from blockreach.session import spread
 
@@ -66,9 +67,21 @@ def attribute_columns(layer: DataFrame) -> list[str]:
 
 
 def reproject(layer: DataFrame, srid: Crs = METRES) -> DataFrame:
-    """Bring a layer to another coordinate system; no change if it is there already."""
+    """Bring a layer to another coordinate system; no change if it is there already.
+
+    The way to another datum is worked out on Arrow batches, as Spark would interpret its many terms vertex by vertex.
+    """
     source = crs_of(layer)
-    return layer if source == srid else with_geometry(layer, geo.projected("geometry", source, srid), srid)
+    if source == srid:
+        return layer
+    if not datum_shifts(source, srid):
+        return with_geometry(layer, geo.projected("geometry", source, srid), srid)
+    layer = layer.withColumn("geometry", evaluated(F.col("geometry")))
+    is_kept = geo.is_usable() | (F.array_size("geometry.parts") == 0)
+    parts = F.when(is_kept, F.col("geometry.parts"))
+    moved = F.when(is_kept, on_batches(project_parts, geo.PARTS_TYPE, parts, source=source, target=srid))
+    layer = with_geometry(layer.withColumn("_moved", moved), geo.shape("geometry.kind", "_moved", None), srid)
+    return layer.drop("_moved")
 
 
 def drop_null_geometry(layer: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from blockreach.kernels import disks, mvt
 from blockreach.operators import buffers, graph, grid, maps, regions
-from blockreach.operators.layers import polygon_layer
+from blockreach.operators.layers import polygon_layer, reproject
 from blockreach.plans import planning, proximity, scores
+from blockreach.plans.exports import OLD_SURVEY
 from blockreach.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box, degrees, metres, moment, place
-from tests.support.samples import table
+from tests.support.samples import five_blocks, table
 
 
 @pytest.fixture
@@ -136,3 +137,16 @@ def test_map_tiles_are_packed_a_few_at_a_time(spark, little_memory):
 def test_a_new_route_layer_takes_tasks_by_its_pairs(in_small_tasks):
     found = in_small_tasks(scores.add_route_layer, "fid", "rutas_count")
     assert_rows(found, [(n, 40) for n in IDS])
+
+
+def test_a_datum_is_shifted_once_per_batch_and_without_a_shuffle(spark):
+    shifted = reproject(five_blocks(spark).localCheckpoint(), OLD_SURVEY).select("geometry.parts", "geometry.bbox.*")
+    plan = shifted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|SINH", plan)
+
+
+def test_a_datum_shift_keeps_empty_shapes_and_blanks_unusable_ones(spark):
+    rings = [(1, []), (2, None), (3, [[[9e9, 0.0]]]), (4, [[[1e6]]]), (5, [[[1e6, 1e6, 2_600.0]]])]
+    shapes = polygon_layer(table(spark, "fid int, rings array<array<array<double>>>", rings), "rings", 3116)
+    found = [row.parts for row in reproject(shapes, OLD_SURVEY).orderBy("fid").select("geometry.parts").collect()]
+    assert found == [[], None, None, None, [[pytest.approx([2_101_952.478, 2_066_283.013], abs=1e-3)]]]
