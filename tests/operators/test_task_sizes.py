@@ -150,3 +150,8 @@ def test_a_datum_shift_keeps_empty_shapes_and_blanks_unusable_ones(spark):
     shapes = polygon_layer(table(spark, "fid int, rings array<array<array<double>>>", rings), "rings", 3116)
     found = [row.parts for row in reproject(shapes, OLD_SURVEY).orderBy("fid").select("geometry.parts").collect()]
     assert found == [[], None, None, None, [[pytest.approx([2_101_952.478, 2_066_283.013], abs=1e-3)]]]
+
+
+def test_park_pairs_take_tasks_by_their_number(in_small_tasks):
+    found = in_small_tasks(proximity.block_park_pairs, "fid", "park_id")
+    assert_rows(found, PAIRS)
