@@ -71,11 +71,12 @@ class Tables:
     def read_spread(self, name: str) -> DataFrame:
         """Scan a table whose rows cost much to process.
 
-        One that is too small to give every core a file split is dealt out; large ones are not shuffled. Blocks are
-        dealt by their unique id, which spares later steps their own shuffle.
+        One that is too small to give every core a file or a file split is dealt out; others are not shuffled. Blocks
+        are dealt by their unique id, which spares later steps their own shuffle.
         """
         table, keys = self.read(name), ["fid"] if name == "city_blocks" else []
-        return table.repartition(task_slots(self.spark), *keys) if has_small_inputs(table) else table
+        slots = task_slots(self.spark)
+        return table.repartition(slots, *keys) if has_small_inputs(table) and len(table.inputFiles()) < slots else table
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""

@@ -10,7 +10,8 @@ from blockreach.operators import buffers, graph, grid, maps, regions
 from blockreach.operators.layers import polygon_layer, reproject
 from blockreach.plans import planning, proximity, scores
 from blockreach.plans.exports import OLD_SURVEY
-from blockreach.sources.tables import SCHEMAS
+from blockreach.session import task_slots
+from blockreach.sources.tables import SCHEMAS, Tables
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box, degrees, metres, moment, place
 from tests.support.samples import five_blocks, table
@@ -155,3 +156,11 @@ def test_a_datum_shift_keeps_empty_shapes_and_blanks_unusable_ones(spark):
 def test_park_pairs_take_tasks_by_their_number(in_small_tasks):
     found = in_small_tasks(proximity.block_park_pairs, "fid", "park_id")
     assert_rows(found, PAIRS)
+
+
+def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, dense_tables, tmp_path):
+    one_file, many_files = Tables(spark, dense_tables), Tables(spark, str(tmp_path))
+    one_file.read("city_blocks").repartition(task_slots(spark)).write.parquet(many_files.path("city_blocks"))
+    plans = [tables.blocks()._jdf.queryExecution().executedPlan().toString() for tables in (one_file, many_files)]
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+    assert sorted(many_files.blocks().collect()) == sorted(one_file.blocks().collect())
