@@ -1,23 +1,31 @@
-"""Keeping the newest version of each key in a stream. Rows have a ``key``, a ``version`` and a ``value``, all text."""
+"""Keeping the newest version of each key in a stream.
+
+Rows have a ``key`` and an ``entry``: a version, a space and a value, all text. Spark converts every column anew for
+each key, so there are as few as can be.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+_REPLACEMENT = pd.Index(["value", "old"], dtype=object)
+
 
 def newest_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of each batch, the newest row of every key."""
     for batch in batches:
-        yield batch.sort_values(["version", "value"]).drop_duplicates("key", keep="last")
+        yield batch.sort_values("entry").drop_duplicates("key", keep="last")
 
 
 def replace_older(key: tuple[str], batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
     """If one of a key's rows is newer than the one held, hold that, and give its ``value`` with the ``old`` one."""
-    version, value = max(row for batch in batches for row in zip(batch["version"], batch["value"]))
+    version, value = max(entry for batch in batches for entry in batch["entry"].tolist()).split(" ", 1)
     old_version, old_value = held.getOption or ("", None)
     if version > old_version:
         held.update((version, value))
-        yield pd.DataFrame({"value": [value], "old": [old_value]})
+        # Given one block of a stated type, pandas has nothing to infer and builds the frame many times faster.
+        yield pd.DataFrame(np.array([[value, old_value]], object), columns=_REPLACEMENT, dtype=object, copy=False)

@@ -45,11 +45,8 @@ def replacements(stream: DataFrame, key: str, version: Sequence[Column], values:
     numbers of ``version`` in turn, nulls first. Values are held as JSON, so they should be numbers, booleans or text.
     """
     digits = [F.lpad(F.hex(part.cast("bigint").bitwiseXOR(_SIGN_BIT)), 16, "0") for part in version]
-    rows = stream.select(
-        F.col(key).cast("string").alias("key"),
-        F.concat(*[F.coalesce(part, F.lit("-")) for part in digits]).alias("version"),
-        F.to_json(F.struct(*values)).alias("value"),
-    )
+    entry = F.concat(*[F.coalesce(part, F.lit("-")) for part in digits], F.lit(" "), F.to_json(F.struct(*values)))
+    rows = stream.select(F.col(key).cast("string").alias("key"), entry.alias("entry"))
     by_key = rows.mapInPandas(versions.newest_in_batches, rows.schema).groupBy("key")
     schemas = "value string, old string", "version string, value string"
     replaced = by_key.applyInPandasWithState(versions.replace_older, *schemas, "update", GroupStateTimeout.NoTimeout)

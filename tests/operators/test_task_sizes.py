@@ -1,11 +1,13 @@
 """What one task holds stays bounded as the tables grow, and no step moves more than it must."""
 
 import re
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blockreach.kernels import disks, mvt
+from blockreach.kernels import disks, mvt, versions
 from blockreach.operators import buffers, graph, grid, maps, regions
 from blockreach.operators.layers import polygon_layer, reproject
 from blockreach.plans import planning, proximity, scores
@@ -164,3 +166,12 @@ def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, de
     plans = [tables.blocks()._jdf.queryExecution().executedPlan().toString() for tables in (one_file, many_files)]
     assert ["Exchange" in plan for plan in plans] == [True, False]
     assert sorted(many_files.blocks().collect()) == sorted(one_file.blocks().collect())
+
+
+def test_a_stream_hands_python_one_entry_per_row_and_the_newest_holds():
+    older, newer, held = '-7 {"name":"z z"}', '08 {"name":"a b"}', []
+    (rows,) = versions.newest_in_batches([pd.DataFrame({"key": ["1", "1"], "entry": [newer, older]})])
+    state = SimpleNamespace(getOption=("07", "{}"), update=held.append)
+    (replaced,) = versions.replace_older(("1",), [rows], state)
+    assert replaced.to_dict("records") == [{"value": '{"name":"a b"}', "old": "{}"}]
+    assert held == [("08", '{"name":"a b"}')]
