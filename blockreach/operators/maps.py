@@ -64,8 +64,8 @@ def vector_tiles(
     drawing = on_batches(mvt.draw_polygons, "binary", "parts", "anchor", *_TILE).alias("drawing")
     features = materialize(features.select(*_TILE, "rows", label, *means, drawing)).where("length(drawing) > 0")
     feature = F.struct("drawing", label, "rows", *measures)
-    tiles = deal(features, features.count() / ITEMS_PER_TASK, *_TILE).groupBy(*_TILE)
-    return tiles.agg(F.collect_list(feature).alias("items"), F.sum("rows").alias("rows")).select(
+    tiles = features.groupBy(*_TILE).agg(F.collect_list(feature).alias("items"), F.sum("rows").alias("rows"))
+    return deal(tiles.withColumn("_address", F.xxhash64(*_TILE)), features.count() / ITEMS_PER_TASK, "_address").select(
         *_TILE,
         F.array_size("items").alias("features"),
         "rows",
