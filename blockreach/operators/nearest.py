@@ -18,7 +18,7 @@ from blockreach.functions.edges import box_gap_sql, farthest_corner_sql
 from blockreach.functions.geometry import BOX_FIELDS
 from blockreach.functions.sqltext import double
 from blockreach.operators.contact import outlines
-from blockreach.operators.grid import flatten_box
+from blockreach.operators.grid import MEETING_PLACE, flatten_box, join_cells
 from blockreach.operators.layers import reproject, usable
 from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import lookup
@@ -47,13 +47,27 @@ def nearest(sites: DataFrame, key: str, features: DataFrame, feature_key: str, b
         cells = finest.groupBy(*[F.expr(f"cell_{axis} DIV {_BRANCHING**level} AS child_{axis}") for axis in "xy"])
         candidates = _narrow(candidates.drop("bound"), cells.agg(*_enclosing_box("c_")), by, feature_key, k)
 
-    shortlist = spread(candidates.select(*_CELL, by, feature_key, "bound"), *_CELL)
-    shortlist = lookup(shortlist, features.drop(*_CELL), [by, feature_key], _CELL, "inner")
-    pairs = lookup(sites, shortlist, _CELL, [key], "inner").where(f"{box_gap_sql('a_', 'b_')} <= bound")
-    measured = measure_pairs(pairs, [key, by, feature_key], "bound")
+    pairs = _shortlisted_pairs(sites, candidates, features, [by, feature_key])
+    measured = measure_pairs(pairs, [key, by, feature_key, *MEETING_PLACE], "bound").drop(*MEETING_PLACE)
     return first_places_per_group(measured, [key, by], [F.col("distance_m"), F.col(feature_key)], k)
 
 
+def _shortlisted_pairs(sites: DataFrame, candidates: DataFrame, features: DataFrame, keys: list[str]) -> DataFrame:
+    """Each site with the outlines of its cell's candidates whose boxes lie within the ``bound``.
+
+    Neighbouring cells share most candidates, so an outline travels once per parent cell, with its children's bounds.
+    """
+    parent = F.expr(f"shiftleft(cell_x DIV {_BRANCHING}, 32) + cell_y DIV {_BRANCHING} AS _cell")
+    child = F.expr(f"int(cell_x % {_BRANCHING} * {_BRANCHING} + cell_y % {_BRANCHING}) AS _child")
+    bounds = F.expr("map_from_entries(collect_list(struct(_child, bound))) AS _bounds")
+    shortlist = materialize(candidates.select(parent, child, *keys, "bound").groupBy("_cell", *keys).agg(bounds))
+    shortlist = lookup(shortlist, features.drop(*_CELL), keys, ["_cell"], "inner")
+    sites = sites.select("*", parent, child).drop(*_CELL)
+    pairs = join_cells(sites, sites.groupBy("_cell").count(), shortlist.withColumn("b_row", F.xxhash64(*keys)))
+    pairs = pairs.withColumn("bound", F.try_element_at("_bounds", "_child"))
+    return pairs.where(f"{box_gap_sql('a_', 'b_')} <= bound")
+
+
 def _contenders(features: DataFrame, feature_key: str, by: str, k: int) -> DataFrame:
     """The outlines, and one vertex as an anchor, of the k features with the lowest keys on each shape.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockreach.kernels import disks, mvt, versions
-from blockreach.operators import buffers, graph, grid, maps, regions
+from blockreach.operators import buffers, graph, grid, maps, nearest, regions
 from blockreach.operators.layers import polygon_layer, reproject
 from blockreach.plans import planning, proximity, scores
 from blockreach.plans.exports import OLD_SURVEY
@@ -16,7 +16,7 @@ from blockreach.session import task_slots
 from blockreach.sources.tables import SCHEMAS, Tables
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box, degrees, metres, moment, place
-from tests.support.samples import five_blocks, table
+from tests.support.samples import five_blocks, layer, point, table
 
 
 @pytest.fixture
@@ -155,6 +155,15 @@ def test_a_datum_shift_keeps_empty_shapes_and_blanks_unusable_ones(spark):
     assert found == [[], None, None, None, [[pytest.approx([2_101_952.478, 2_066_283.013], abs=1e-3)]]]
 
 
+def test_nearest_candidates_are_measured_where_they_meet(spark, as_on_a_cluster):
+    sites = layer(spark, "site", [point(250 * n, 0) for n in range(4)])
+    features = layer(spark, "feature", [point(0, 30), point(750, 40)]).withColumn("kind", F.lit("stop"))
+    found = nearest.nearest(sites, "site", features, "feature", "kind", k=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(site#.*feature#", plan)
+    assert sorted(found.select("site", "feature").collect()) == [(1, 1), (2, 1), (3, 2), (4, 2)]
+
+
 def test_park_pairs_take_tasks_by_their_number(in_small_tasks):
     found = in_small_tasks(proximity.block_park_pairs, "fid", "park_id")
     assert_rows(found, PAIRS)
