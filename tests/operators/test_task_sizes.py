@@ -169,6 +169,11 @@ def test_park_pairs_take_tasks_by_their_number(in_small_tasks):
     assert_rows(found, PAIRS)
 
 
+def test_coverage_history_takes_tasks_by_its_pairs(in_small_tasks):
+    found = in_small_tasks(planning.stop_coverage_history, "month_label", "served_rows", "count_sum")
+    assert_rows(found, [("2025-03", 40, 40 * 39)])
+
+
 def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, dense_tables, tmp_path):
     one_file, many_files = Tables(spark, dense_tables), Tables(spark, str(tmp_path))
     one_file.read("city_blocks").repartition(task_slots(spark)).write.parquet(many_files.path("city_blocks"))
