@@ -4,29 +4,48 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from blockreach.kernels import arrays
 from blockreach.kernels.arrays import Edges
 
+_FIELDS = ("x1", "y1", "x2", "y2", "weight")
+_SEGMENT_BYTES = 8 * len(_FIELDS)
+
+
+def pack(segments: pa.Array) -> pa.Array:
+    """Each list of segments as one binary value, which Spark copies whole instead of number by number."""
+    fields, sizes = arrays.read_records(segments)[1], arrays.unnest(segments)[1]
+    return arrays.binary(np.stack([fields[name] for name in _FIELDS], axis=1, dtype=float), _SEGMENT_BYTES * sizes)
+
 
 def weight_in_reach(paths: pa.Array, segments: pa.Array, distance: float) -> pa.Array:
     """Per row, the sum over its segments of ``weight`` times the share within ``distance`` of its paths.
 
     Every segment needs a length. A row without segments gives 0; the others need paths.
     """
-    sizes, total = arrays.unnest(segments)[1], np.zeros(len(paths))
+    return packed_weight_in_reach(paths, pack(segments), distance)
+
+
+def packed_weight_in_reach(paths: pa.Array, packed: pa.Array, distance: float) -> pa.Array:
+    """``weight_in_reach`` for segments in the form that ``pack`` gives."""
+    sizes, total = pc.binary_length(packed).fill_null(0).to_numpy() // _SEGMENT_BYTES, np.zeros(len(paths))
     given = np.flatnonzero(sizes)
     for part in arrays.slices(sizes[given]):
         rows = given[part]
-        owner, fields = arrays.read_records(segments.take(rows))
-        weight = fields.pop("weight")
-        shares = _shares(Edges(owner, **fields), arrays.read_edges(paths.take(rows)), distance)
+        (data,) = arrays.chained(packed.take(rows).cast(pa.binary()), np.array([len(rows)]))
+        *ends, weight = np.frombuffer(data.as_buffer()).reshape(-1, len(_FIELDS)).T.copy()
+        owner = arrays.owners(sizes[rows])
+        shares = _shares(Edges(owner, *ends), arrays.read_edges(paths.take(rows)), distance)
         total[rows] = np.bincount(owner, shares * weight)
     return pa.array(total)
 
 
 def _shares(segments: Edges, edges: Edges, distance: float) -> np.ndarray:
     """Each segment's share within ``distance`` of its owner's edges."""
+    facing, bearing = _facing(segments, edges)
+    inside, outside = _settle(segments, edges.x1[facing], edges.y1[facing], bearing, distance)
+    edges = _exposed(segments, edges, facing)
     edge_counts = np.bincount(edges.owner)
     first_edge = arrays.starts(edge_counts)
     length = np.hypot(edges.x2 - edges.x1, edges.y2 - edges.y1)
@@ -34,7 +53,6 @@ def _shares(segments: Edges, edges: Edges, distance: float) -> np.ndarray:
     unit_x, unit_y = np.cos(heading), np.sin(heading)
 
     row, x1, y1, x2, y2 = segments
-    inside, outside = _settle(segments, edges, first_edge, distance)
     shares, doubtful = inside.astype(float), np.flatnonzero(~inside & ~outside)
     for part in arrays.slices(edge_counts[row[doubtful]]):
         chosen = doubtful[part]
@@ -49,23 +67,46 @@ def _shares(segments: Edges, edges: Edges, distance: float) -> np.ndarray:
     return shares
 
 
-def _settle(segments: Edges, edges: Edges, first_edge: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments are surely in reach, and which surely not.
+def _facing(segments: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the edge that starts at the vertex facing its segments, and the bearing on which they lie.
 
     A row's segments lie close together, so one vertex faces them all: the one that is farthest in their direction.
-    What is near that vertex is in reach, and what lies too far beyond it in that direction is not.
     """
+    sample, first_edge = (arrays.starts(np.bincount(side.owner)) for side in (segments, edges))
+    bearing = np.arctan2(segments.y1[sample] - edges.y1[first_edge], segments.x1[sample] - edges.x1[first_edge])
+    ahead = edges.x1 * np.cos(bearing)[edges.owner] + edges.y1 * np.sin(bearing)[edges.owner]
+    foremost = np.flatnonzero(ahead == np.maximum.reduceat(ahead, first_edge)[edges.owner])
+    return foremost[arrays.changes(edges.owner[foremost])], bearing
+
+
+def _settle(
+    segments: Edges, x: np.ndarray, y: np.ndarray, bearing: np.ndarray, distance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments are surely in reach, being near the facing vertex, and which surely not, being far beyond it."""
     row, x1, y1, x2, y2 = segments
-    sample = arrays.starts(np.bincount(row))
-    bearing = np.arctan2(y1[sample] - edges.y1[first_edge], x1[sample] - edges.x1[first_edge])
-    cos, sin = np.cos(bearing), np.sin(bearing)
-    facing = np.lexsort((-edges.x1 * cos[edges.owner] - edges.y1 * sin[edges.owner], edges.owner))[first_edge]
-    x, y, cos, sin = edges.x1[facing][row], edges.y1[facing][row], cos[row], sin[row]
+    x, y, cos, sin = x[row], y[row], np.cos(bearing)[row], np.sin(bearing)[row]
     ends = ((x1 - x, y1 - y), (x2 - x, y2 - y))
     inside = np.maximum(*(dx * dx + dy * dy for dx, dy in ends)) <= distance**2
     return inside, np.minimum(*(dx * cos + dy * sin for dx, dy in ends)) > distance
 
 
+def _exposed(segments: Edges, edges: Edges, facing: np.ndarray) -> Edges:
+    """The facing edges, and the others that could be nearer than the facing vertex to one of their row's segments.
+
+    An edge cannot be if both its ends lie behind that vertex, seen from anywhere in the box around the segments.
+    """
+    first, leads = arrays.starts(np.bincount(segments.owner)), 0.0
+    for names in (("x1", "x2"), ("y1", "y2")):
+        spanned, ends = ([getattr(side, name) for name in names] for side in (segments, edges))
+        vertex = ends[0][facing]
+        low, high = ((pick.reduceat(pick(*spanned), first) - vertex)[edges.owner] for pick in (np.minimum, np.maximum))
+        offsets = np.array(ends) - vertex[edges.owner]
+        leads = leads + np.maximum(offsets * low, offsets * high)
+    kept = (leads > 0).any(axis=0)
+    kept[facing] = True
+    return Edges(*(values[kept] for values in edges))
+
+
 def _stretch_near_edge(along: tuple, across: tuple, length: np.ndarray, distance: float) -> tuple[np.ndarray, ...]:
     """Where, from 0 to 1, a segment enters and leaves the ground near one edge; NaN if its line never does.
 

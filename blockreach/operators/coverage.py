@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.batches import on_batches
+from blockreach.functions.batches import on_batches, on_bundles
 from blockreach.functions.chains import reach_paths
 from blockreach.functions.edges import farthest_corner_sql
 from blockreach.functions.sqltext import double, struct
@@ -48,7 +48,9 @@ def share_near_points(sites: DataFrame, key: str, points: DataFrame, distance: f
     near = _points_near(sites, key, points, distance)
     rim = spread(sites.join(near.where("NOT whole"), key), key)
     strips = seg.ground_strips(rim, _STRIPS_PER_SITE, tallest=distance / 100)
-    strips = strips.withColumn("covered", _in_reach(F.col("paths"), F.array(F.struct(*seg.ENDS, "weight")), distance))
+    strip = F.array(F.struct(*seg.ENDS, "weight"))
+    covered = on_batches(kernel.weight_in_reach, "double", "paths", strip, distance=distance)
+    strips = strips.withColumn("covered", covered)
     shares = strips.groupBy(key).agg(F.expr("round(sum(covered) / sum(weight), 9) AS share"))
     return near.where("whole").select(key, F.lit(1.0).alias("share")).unionByName(shares)
 
@@ -74,15 +76,13 @@ def _weight_within(sites: DataFrame, key: str, segments: DataFrame, distance: fl
     tiled, segment = materialize(segments).withColumns(tiles), F.struct(*seg.ENDS, "weight")
     summaries = (F.sum("weight").alias("total"), F.expr(_BUNDLE_BOX).alias("bbox"))
     bundles = bundle(tiled, list(tiles), segment, *summaries, size=_SEGMENTS_PER_BUNDLE)
+    bundles = bundles.select("bbox", on_bundles(kernel.pack, "binary", "items").alias("items"), "total")
 
     anchor = [F.col("geometry.parts")[0][0][n].alias(k) for n, k in enumerate("xy")]
     sites = usable(reproject(sites)).select(key, "geometry.bbox", *anchor, reach_paths(distance).alias("paths"))
-    pairs = box_pairs(sites, bundles.select("bbox", "items", "total"), distance, "56 * size(items)")
+    pairs = box_pairs(sites, bundles, distance, "length(items)")
     on_rim = F.expr(f"{farthest_corner_sql('b_', 'x', 'y')} > {double(distance**2)}")
-    cut = _in_reach(F.when(on_rim, F.col("paths")), F.when(on_rim, F.col("items")), distance)
+    inputs = (F.when(on_rim, F.col(name)) for name in ("paths", "items"))
+    cut = on_batches(kernel.packed_weight_in_reach, "double", *inputs, distance=distance)
     amounts = pairs.select(key, F.when(on_rim, cut).otherwise(F.col("total")).alias("amount"))
     return amounts.groupBy(key).agg(F.sum("amount").alias("amount"))
-
-
-def _in_reach(paths: Column, segments: Column, distance: float) -> Column:
-    return on_batches(kernel.weight_in_reach, "double", paths, segments, distance=distance)

@@ -4,10 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blockreach.kernels import disks, mvt, versions
+from blockreach.kernels import disks, mvt, segments, versions
 from blockreach.operators import buffers, graph, grid, maps, nearest, regions
 from blockreach.operators.layers import polygon_layer, reproject
 from blockreach.plans import planning, proximity, scores
@@ -182,6 +183,22 @@ def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, de
     assert sorted(many_files.blocks().collect()) == sorted(one_file.blocks().collect())
 
 
+def test_ground_on_the_rim_is_not_measured_against_the_far_side_of_a_block(monkeypatch):
+    stretch, tested = segments._stretch_near_edge, []
+
+    def counting(along, across, length, distance):
+        tested.append(len(length))
+        return stretch(along, across, length, distance)
+
+    monkeypatch.setattr(segments, "_stretch_near_edge", counting)
+    # The circle around the corner at the origin passes through (640, 480).
+    paths = pa.array([[box(-50.0, -50.0, 50.0, 50.0)], None])
+    strips = pa.array([[{"x1": 600.0, "y1": 480.0, "x2": 700.0, "y2": 480.0, "weight": 10.0}], None])
+    assert segments.weight_in_reach(paths, strips, 800.0).to_pylist() == pytest.approx([4, 0])
+    assert sum(tested) == 1
+    assert segments.packed_weight_in_reach(paths, segments.pack(strips), 800.0).to_pylist() == pytest.approx([4, 0])
+
+
 def test_a_stream_hands_python_one_entry_per_row_and_the_newest_holds():
     older, newer, held = '-7 {"name":"z z"}', '08 {"name":"a b"}', []
     (rows,) = versions.newest_in_batches([pd.DataFrame({"key": ["1", "1"], "entry": [newer, older]})])
