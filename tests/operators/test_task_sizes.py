@@ -143,6 +143,11 @@ def test_a_new_route_layer_takes_tasks_by_its_pairs(in_small_tasks):
     assert_rows(found, [(n, 40) for n in IDS])
 
 
+def test_route_lengths_take_tasks_by_their_pairs(in_small_tasks):
+    found = in_small_tasks(proximity.route_length_in_catchment, "fid", "routes", "route_m")
+    assert sorted(found) == [(n, 40, pytest.approx(400, abs=0.01)) for n in IDS]
+
+
 def test_a_datum_is_shifted_once_per_batch_and_without_a_shuffle(spark):
     shifted = reproject(five_blocks(spark).localCheckpoint(), OLD_SURVEY).select("geometry.parts", "geometry.bbox.*")
     plan = shifted._jdf.queryExecution().executedPlan().toString()
