@@ -180,6 +180,11 @@ def test_coverage_history_takes_tasks_by_its_pairs(in_small_tasks):
     assert_rows(found, [("2025-03", 40, 40 * 39)])
 
 
+def test_counts_by_radius_take_tasks_by_their_pairs(in_small_tasks):
+    found = in_small_tasks(proximity.counts_by_radius, "fid", "radius_m", "stop_count", "park_count")
+    assert_rows(found, [(n, radius, *2 * [40 if radius else 0]) for n in IDS for radius in proximity.RADII_M])
+
+
 def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, dense_tables, tmp_path):
     one_file, many_files = Tables(spark, dense_tables), Tables(spark, str(tmp_path))
     one_file.read("city_blocks").repartition(task_slots(spark)).write.parquet(many_files.path("city_blocks"))
