@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blockreach.kernels import disks, mvt, segments, versions
 from blockreach.operators import buffers, graph, grid, maps, nearest, regions
 from blockreach.operators.layers import polygon_layer, reproject
-from blockreach.plans import planning, proximity, scores
+from blockreach.plans import planning, proximity, scores, updates
 from blockreach.plans.exports import OLD_SURVEY
 from blockreach.session import task_slots
 from blockreach.sources.tables import SCHEMAS, Tables
@@ -193,6 +193,11 @@ def test_a_table_with_a_file_for_every_core_is_not_shuffled_to_be_read(spark, de
     assert sorted(many_files.blocks().collect()) == sorted(one_file.blocks().collect())
 
 
+def test_a_batch_of_listings_takes_tasks_by_its_pairs(in_small_tasks):
+    found = in_small_tasks(updates.stream_listing_access, "stop_count", "park_count", "nearest_stop_id")
+    assert_rows(found, [(40, 40, n) for n in IDS])
+
+
 def test_ground_on_the_rim_is_not_measured_against_the_far_side_of_a_block(monkeypatch):
     stretch, tested = segments._stretch_near_edge, []
 
