@@ -55,17 +55,22 @@ def floating_catchment_access(blocks: DataFrame, key: str, stops: DataFrame, dis
     """Per block with a stop in reach: ``weighted_stops``, and ``stops_per_1000`` dwellings that compete for them.
 
     This is the two-step floating catchment method (Luo and Wang, 2003), with a weight that falls from 1 at the
-    block to one half at ``distance``.
+    block to one half at ``distance``. Each step is a join that sums its pairs where it finds them, so none are stored
+    or regrouped by stop.
     """
-    homes = blocks.selectExpr(key, "greatest(dwellings, 0) AS homes", "geometry")
-    pairs = distance_join(homes, stop_spots(stops).select("spot", "stops", "geometry"), distance)
-    pairs = materialize(pairs.withColumn("weight", 1 - F.col("distance_m") / (2 * distance)).drop("distance_m"))
-    demand = pairs.groupBy("spot").agg(F.expr("sum(weight * homes) AS demand"))
+    homes, spots = blocks.selectExpr(key, "greatest(dwellings, 0) AS homes", "geometry"), stop_spots(stops)
+
+    def weighted_pairs(partners: DataFrame, *columns: str) -> DataFrame:
+        pairs = distance_join(homes, partners.select(*columns, "geometry"), distance)
+        return pairs.withColumn("weight", 1 - F.col("distance_m") / (2 * distance))
+
+    demand = materialize(weighted_pairs(spots, "spot").groupBy("spot").agg(F.expr("sum(weight * homes) AS demand")))
+    in_demand = lookup(spots, demand, ["spot"], ["lon", "lat"], "inner")
     access = (
         F.expr("sum(weight * stops) AS weighted_stops"),
         F.expr("1000 * coalesce(sum(try_divide(weight * stops, demand)), 0D) AS stops_per_1000"),
     )
-    return lookup(pairs, demand, ["spot"], [key]).groupBy(key).agg(*access)
+    return weighted_pairs(in_demand, "stops", "demand").groupBy(key).agg(*access)
 
 
 def find_hubs(stops: DataFrame, radius: float, min_stops: int) -> DataFrame:
