@@ -107,10 +107,12 @@ def _left_edges(right_edges: DataFrame, enough: str) -> DataFrame:
 
     distances = [edges.point_edge_distance_sql(f"{p}x1", f"{p}y1", q) for p, q in (("a_", "b_"), ("b_", "a_"))]
     distances.append(f"if(_boxes_meet AND {edges.edges_cross_sql('a_', 'b_')}, 0D, NULL)")
+    # The pieces of a line are folded together, so each must flip a hash of its own.
+    right_flip = _flip_sql("_casts", "b_x1", "b_y1", "a_", "-b_run.opens, b_row")
     measured = needed.selectExpr(
         "*",
         f"least(_known, {', '.join(distances)}) AS _apart",
-        f"if({is_first}, _left_flip, 0L) ^ {_flip_sql('_casts', 'b_x1', 'b_y1', 'a_', '-b_run.opens')} AS _flip",
+        f"if({is_first}, _left_flip, 0L) ^ {right_flip} AS _flip",
     )
     improves = f"_apart <= _bound AND ({is_first} OR _apart < _known)"
     return _keep(measured, f"_edge_stays AND {is_first} OR {improves} OR _flip != 0")

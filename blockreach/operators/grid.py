@@ -21,6 +21,8 @@ from blockreach.session import broadcast_limit, deal, materialize
 
 # Where a pair was found. An aggregate that also groups by these columns needs no shuffle after a shuffled join.
 MEETING_PLACE = ("_cell", "_salt")
+# Whether the left row meets all the pieces of a line in one such place.
+ONE_PLACE = "_one_place"
 
 BROADCAST_SETTING = "spark.blockreach.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -32,6 +34,8 @@ _ROWS_PER_CELL_PIECE = 1_000
 # cell, and each row that it must sort counts as a few more.
 _MEETINGS_PER_TASK = 2_000_000
 _MEETINGS_PER_ROW = 5
+# Far fewer rows leave a join task than meet in it, so one later task takes those of several.
+_JOIN_TASKS_PER_GATHER = 4
 
 # A box is at most this many cells wide on its own grid, and the next grid's cells are this many times larger.
 _SPAN = 32
@@ -51,7 +55,7 @@ def box_pairs(
 
     If the sides have the columns ``a_lane`` and ``b_lane``, these must be equal. With ``cut``, ``right`` holds
     ``contact.outlines``, and long lines among them are cut into pieces. The pairs are then those of the pieces, and
-    have the column ``b_shape``, which the pieces of one line share.
+    have the column ``b_shape``, which the pieces of one line share. After a shuffle they also have ``ONE_PLACE``.
     """
     if not 0 <= distance < float("inf"):
         raise ValueError(f"the distance must be finite and not negative, got {distance}")
@@ -67,24 +71,35 @@ def box_pairs(
     loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
     left_level = loads.agg(F.max("top")).first()[0]
     right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
-    return _once_each(join_cells(left_cells, loads.drop("top"), right_cells), distance)
+    pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells), distance)
+    if "b_shape" not in pairs.columns:
+        return pairs
+    in_one_cell = " AND ".join(f"floor(a_{k}min / {double(cell)}) = floor(a_{k}max / {double(cell)})" for k in "xy")
+    return pairs.withColumn(ONE_PLACE, F.expr("false" if right_level else in_one_cell))
 
 
 def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> DataFrame:
     """Join on ``_cell``, given the left side's row ``count`` for each. Every pair stays at its ``MEETING_PLACE``.
 
     Where one side is crowded it is split, the right one by ``b_row``, and the other side is copied to every piece.
+    Right rows that share a ``b_shape`` stay together.
     """
     pieces, on = useful_pieces(left.sparkSession), ["_cell"]
     right_loads = materialize(right.groupBy(*on).count())
     hot_left, hot_right = (hot_keys(loads, _ROWS_PER_CELL_PIECE, pieces) for loads in (left_loads, right_loads))
     left = replicate(scatter(left, hot_left, on, left.columns, "_a"), hot_right, on, "_b")
-    right = replicate(scatter(right, hot_right, on, ["b_row"], "_b"), hot_left, on, "_a")
+    shape = "b_shape" if "b_shape" in right.columns else "b_row"
+    right = replicate(scatter(right, hot_right, on, [shape], "_b"), hot_left, on, "_a")
     left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
     tasks = _meetings(left_loads, right_loads) / _MEETINGS_PER_TASK
     left, right = (deal(side, tasks, *MEETING_PLACE) for side in (left, right))
     # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
-    return left.join(right.hint("merge"), list(MEETING_PLACE))
+    return left.join(right.hint("merge"), list(MEETING_PLACE)).withMetadata("b_row", {"tasks": tasks})
+
+
+def gather(found: DataFrame, pairs: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` what was ``found`` among the ``pairs`` of a shuffled join, in tasks that grow with them."""
+    return deal(found, pairs.schema["b_row"].metadata["tasks"] / _JOIN_TASKS_PER_GATHER, *keys)
 
 
 def flatten_box(df: DataFrame, prefix: str) -> DataFrame:

@@ -19,7 +19,7 @@ from blockreach.functions.edges import box_gap_sql, box_reach_sql
 from blockreach.functions.sqltext import double, quoted
 from blockreach.operators import contact
 from blockreach.operators.contact import SQUARED_DISTANCE
-from blockreach.operators.grid import MEETING_PLACE, box_pairs
+from blockreach.operators.grid import MEETING_PLACE, ONE_PLACE, box_pairs, gather
 from blockreach.operators.layers import attribute_columns, reproject
 from blockreach.operators.skew import repeat_rows
 from blockreach.session import materialize
@@ -50,23 +50,32 @@ def spatial_join(left: DataFrame, right: DataFrame, key: str, distance: float =
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
     distinct = reproject(right).groupBy(*map(quoted, right.columns)).agg(F.count("*").alias("_copies"))
-    pairs = repeat_rows(distance_join(left, distinct, distance), "_copies")
+    pairs = repeat_rows(distance_join(left, distinct, distance, stored=how == "left"), "_copies")
     if how == "inner":
         return pairs
     # Joining the pairs back by key would shuffle them all, and send a crowded site's pairs to one task.
-    pairs = materialize(pairs)
     alone = left.drop("geometry").join(pairs.select(key).distinct(), key, "left_anti")
     return pairs.unionByName(alone, allowMissingColumns=True)
 
 
-def distance_join(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
-    """The attributes of every pair within ``distance``, and their least ``distance_m``."""
+def distance_join(
+    left: DataFrame, right: DataFrame, distance: float, cell: float | None = None, stored: bool = False
+) -> DataFrame:
+    """The attributes of every pair within ``distance``, and their least ``distance_m``.
+
+    A ``stored`` result can be read several times without joining again.
+    """
     pairs = candidate_pairs(left, right, distance, cell)
-    keys = [*attribute_columns(left), *attribute_columns(right), *(["b_shape"] if _in_pieces(pairs) else [])]
-    measured = measure_pairs(pairs, [*keys, "b_row", *MEETING_PLACE], _squared_limit(distance))
-    if _in_pieces(pairs):
-        measured = measured.groupBy(*map(quoted, keys)).agg(F.min("distance_m").alias("distance_m"))
-    return measured.drop("b_shape", "b_row", *MEETING_PLACE)
+    keys = [*attribute_columns(left), *attribute_columns(right), "b_shape" if _in_pieces(pairs) else "b_row"]
+    measured = measure_pairs(pairs, [*keys, *_place(pairs)], _squared_limit(distance)).drop(*MEETING_PLACE)
+    if ONE_PLACE not in pairs.columns:
+        measured = measured.drop("b_shape", "b_row")
+        return materialize(measured) if stored else measured
+    # Only a left row that lies across cells can have met a line more than once, so only its pairs are shuffled.
+    measured, pair = materialize(measured), [quoted(name) for name in keys]
+    repeats = gather(measured.where(f"NOT {ONE_PLACE}"), pairs, *pair)
+    nearest = repeats.groupBy(*pair).agg(F.min("distance_m").alias("distance_m"))
+    return measured.where(ONE_PLACE).drop(ONE_PLACE).unionByName(nearest).drop("b_shape")
 
 
 def pairs_within(left: DataFrame, right: DataFrame, distance: float, cell: float | None = None) -> DataFrame:
@@ -183,6 +192,10 @@ def _in_pieces(pairs: DataFrame) -> bool:
     return "b_shape" in pairs.columns
 
 
+def _place(pairs: DataFrame) -> list[str]:
+    return [name for name in (*MEETING_PLACE, ONE_PLACE) if name in pairs.columns]
+
+
 def _once(folded: DataFrame, amount: str) -> Column:
     """An unfolded pair repeats its amount on each of its edge rows; take it once."""
     divided_by = "DIV" if isinstance(folded.schema[amount].dataType, LongType) else "/"

@@ -3,8 +3,10 @@
 import pytest
 
 from blockreach.operators import grid, transit
+from blockreach.operators.spatial_join import distance_join, spatial_join
+from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
-from tests.support.samples import layer, polygon
+from tests.support.samples import layer, line, polygon
 
 IDS = range(1, 41)
 PAIRS = len(IDS) ** 2
@@ -35,6 +37,18 @@ def blocks(spark):
     return layer(spark, "fid", [polygon(box(100 + 2 * n, 100, 1, 1)) for n in IDS])
 
 
+@pytest.fixture
+def long_blocks(spark):
+    """Blocks that lie across two cells, and meet every route in both."""
+    return layer(spark, "fid", [polygon(box(100 + 2 * n, -10, 1, 1_200)) for n in IDS])
+
+
+@pytest.fixture
+def routes(spark):
+    """Lines that are cut into four pieces each."""
+    return layer(spark, "route", [line([[300 + n, -2_000], [300 + n, 2_000]]) for n in IDS])
+
+
 def test_weighted_access_does_not_shuffle_its_pairs(spark, run, blocks):
     stops = layer(spark, "stop_id", [point(2 * n, 20) for n in IDS])
     stops = stops.selectExpr("*", "geometry.bbox.xmin AS lon", "geometry.bbox.ymin AS lat")
@@ -42,3 +56,21 @@ def test_weighted_access_does_not_shuffle_its_pairs(spark, run, blocks):
     rows, moved, _ = run(access)
     assert sum(10 * row.stops_per_1000 for row in rows) == pytest.approx(1_000 * len(IDS))
     assert moved < PAIRS / 4
+
+
+def test_route_pairs_inside_a_cell_are_not_shuffled(run, blocks, routes):
+    rows, moved, _ = run(spatial_join(blocks, routes, "fid", 800, "inner"))
+    assert_rows(rows, [(a, b, 199.0 + b - 2 * a) for a in IDS for b in IDS])
+    assert moved < PAIRS / 4
+
+
+def test_route_pairs_across_cells_are_merged_in_small_tasks(run, long_blocks, routes):
+    rows, _, per_task = run(distance_join(long_blocks, routes, 800))
+    assert_rows(rows, [(a, b, 199.0 + b - 2 * a) for a in IDS for b in IDS])
+    assert per_task < PAIRS / 4
+
+
+def test_two_pieces_of_a_line_inside_a_polygon_do_not_cancel(spark):
+    field = layer(spark, "a", [polygon(box(-900, -900, 5_000, 5_000))])
+    track = layer(spark, "b", [line([[100, 100], [3_000, 100]])])
+    assert distance_join(field, track, 800).collect() == [(1, 1, 0.0)]
