@@ -172,13 +172,15 @@ def _matches(
     is_settled = "_gap > _bound"
     rows = contact.unfold(pairs, settled=is_settled, certain=is_match, enough=f"CASE {smallest_in_doubt} END")
 
-    identity = [F.expr(f"if({is_settled}, -1L, b_row) AS _pair")]
     exact_band = F.expr(f"least(band, {band(SQUARED_DISTANCE)}) AS band")
     if _in_pieces(pairs):
         pair = [quoted(name) for name in dict.fromkeys([*by, *left_keys, *amounts, "b_shape"])]
-        pieces = rows.groupBy(*pair, "band", *identity, *MEETING_PLACE).agg(*contact.folding())
-        nearest = pieces.select(*pair, exact_band).where(is_match).groupBy(*pair).agg(F.min("band").alias("band"))
-        return nearest.select(*map(quoted, [*by, "band", *amounts]))
+        lines = rows.groupBy(*pair, *_place(pairs)).agg(F.min("band").alias("band"), *contact.folding())
+        found = lines.select(*pair, *_place(pairs), exact_band).where(is_match)
+        if ONE_PLACE in pairs.columns:
+            found = _once_per_line(found, pairs, left_keys, by, amounts)
+        return found.select(*map(quoted, [*by, "band", *amounts]))
+    identity = [F.expr(f"if({is_settled}, -1L, b_row) AS _pair")]
     for name in (name for name in left_keys if name not in by):
         # Spark's quickest hash table takes no null keys.
         blank = "0" if isinstance(pairs.schema[name].dataType, NumericType) else "NULL"
@@ -188,6 +190,18 @@ def _matches(
     return folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts]).where(is_match)
 
 
+def _once_per_line(
+    found: DataFrame, pairs: DataFrame, left_keys: Sequence[str], by: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Sum the pairs that only one place can find, and keep one row with the least ``band`` for each other pair."""
+    group, is_sum = [quoted(name) for name in by], F.isnull("_pair")
+    identity = F.when(~F.col(ONE_PLACE), F.struct(*map(quoted, left_keys), "b_shape")).alias("_pair")
+    sums = found.groupBy(*group, "band", identity, *MEETING_PLACE).agg(F.count("*"), *_sums(amounts))
+    groups = gather(sums, pairs, *group, "_pair").groupBy(*group, "_pair", F.when(is_sum, F.col("band")))
+    once = [F.when(is_sum, F.sum(quoted(name))).otherwise(F.max(quoted(name))).alias(name) for name in amounts]
+    return groups.agg(F.min("band").alias("band"), *once)
+
+
 def _in_pieces(pairs: DataFrame) -> bool:
     return "b_shape" in pairs.columns
 

@@ -3,7 +3,7 @@
 import pytest
 
 from blockreach.operators import grid, transit
-from blockreach.operators.spatial_join import distance_join, spatial_join
+from blockreach.operators.spatial_join import distance_join, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
 from tests.support.samples import layer, line, polygon
@@ -74,3 +74,10 @@ def test_two_pieces_of_a_line_inside_a_polygon_do_not_cancel(spark):
     field = layer(spark, "a", [polygon(box(-900, -900, 5_000, 5_000))])
     track = layer(spark, "b", [line([[100, 100], [3_000, 100]])])
     assert distance_join(field, track, 800).collect() == [(1, 1, 0.0)]
+
+
+def test_blocks_are_summed_by_route_where_they_are_found(run, blocks, long_blocks, routes):
+    both = blocks.where("fid > 2").unionByName(long_blocks.where("fid <= 2")).selectExpr("*", "fid AS homes")
+    rows, moved, _ = run(sum_within(both, routes, 800, ["route"], ["homes"]))
+    assert_rows(rows, [(n, sum(IDS)) for n in IDS])
+    assert moved < PAIRS / 2
