@@ -2,7 +2,7 @@
 
 import pytest
 
-from blockreach.operators import grid, transit
+from blockreach.operators import counts, grid, transit
 from blockreach.operators.spatial_join import distance_join, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
@@ -81,3 +81,10 @@ def test_blocks_are_summed_by_route_where_they_are_found(run, blocks, long_block
     rows, moved, _ = run(sum_within(both, routes, 800, ["route"], ["homes"]))
     assert_rows(rows, [(n, sum(IDS)) for n in IDS])
     assert moved < PAIRS / 2
+
+
+def test_routes_are_counted_by_code_without_shuffling_their_pairs(run, blocks, routes):
+    coded = blocks.selectExpr("*", "string(fid % 2) AS code")
+    rows, moved, _ = run(counts.count_by_code(coded, "fid", "code", {"routes": routes}, 800, at_least_one=True))
+    assert_rows(rows, [("0", 20, PAIRS // 2), ("1", 20, PAIRS // 2)])
+    assert moved < PAIRS
