@@ -34,6 +34,8 @@ _ROWS_PER_CELL_PIECE = 1_000
 # cell, and each row that it must sort counts as a few more.
 _MEETINGS_PER_TASK = 2_000_000
 _MEETINGS_PER_ROW = 5
+# It also sorts the right rows with their outlines, of which it gets about this many bytes at most.
+_RIGHT_BYTES_PER_TASK = 128 << 20
 # Far fewer rows leave a join task than meet in it, so one later task takes those of several.
 _JOIN_TASKS_PER_GATHER = 4
 
@@ -51,7 +53,7 @@ def box_pairs(
     right rows. ``right`` should be the smaller side. It is measured with ``right_bytes``, SQL for the size of
     a row's payload, and broadcast if all its copies fit in ``spark.blockreach.broadcastBytes``; the left side
     is then not shuffled at all. Otherwise both sides are shuffled by cell, with crowded cells split, into a number of
-    tasks that grows with the pairs.
+    tasks that grows with the pairs and with those bytes.
 
     If the sides have the columns ``a_lane`` and ``b_lane``, these must be equal. With ``cut``, ``right`` holds
     ``contact.outlines``, and long lines among them are cut into pieces. The pairs are then those of the pieces, and
@@ -71,18 +73,18 @@ def box_pairs(
     loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
     left_level = loads.agg(F.max("top")).first()[0]
     right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
-    pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells), distance)
+    pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells, size or 0), distance)
     if "b_shape" not in pairs.columns:
         return pairs
     in_one_cell = " AND ".join(f"floor(a_{k}min / {double(cell)}) = floor(a_{k}max / {double(cell)})" for k in "xy")
     return pairs.withColumn(ONE_PLACE, F.expr("false" if right_level else in_one_cell))
 
 
-def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> DataFrame:
+def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame, right_bytes: float = 0) -> DataFrame:
     """Join on ``_cell``, given the left side's row ``count`` for each. Every pair stays at its ``MEETING_PLACE``.
 
     Where one side is crowded it is split, the right one by ``b_row``, and the other side is copied to every piece.
-    Right rows that share a ``b_shape`` stay together.
+    Right rows that share a ``b_shape`` stay together. Pass the ``right_bytes`` of all right rows if they are wide.
     """
     pieces, on = useful_pieces(left.sparkSession), ["_cell"]
     right_loads = materialize(right.groupBy(*on).count())
@@ -91,7 +93,7 @@ def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame) -> Data
     shape = "b_shape" if "b_shape" in right.columns else "b_row"
     right = replicate(scatter(right, hot_right, on, [shape], "_b"), hot_left, on, "_a")
     left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
-    tasks = _meetings(left_loads, right_loads) / _MEETINGS_PER_TASK
+    tasks = max(_meetings(left_loads, right_loads) / _MEETINGS_PER_TASK, right_bytes / _RIGHT_BYTES_PER_TASK)
     left, right = (deal(side, tasks, *MEETING_PLACE) for side in (left, right))
     # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
     return left.join(right.hint("merge"), list(MEETING_PLACE)).withMetadata("b_row", {"tasks": tasks})

@@ -88,3 +88,19 @@ def test_routes_are_counted_by_code_without_shuffling_their_pairs(run, blocks, r
     rows, moved, _ = run(counts.count_by_code(coded, "fid", "code", {"routes": routes}, 800, at_least_one=True))
     assert_rows(rows, [("0", 20, PAIRS // 2), ("1", 20, PAIRS // 2)])
     assert moved < PAIRS
+
+
+def test_routes_in_crowded_cells_are_counted_once_and_in_small_tasks(run, monkeypatch, blocks, long_blocks, routes):
+    monkeypatch.setattr(grid, "_ROWS_PER_CELL_PIECE", 30)
+    both = blocks.unionByName(long_blocks.where("fid <= 2").selectExpr("-fid AS fid", "geometry"))
+    rows, _, per_task = run(counts.count_within(both, "fid", {"routes": routes}).drop("geometry"))
+    assert_rows(rows, [(n, len(IDS)) for n in (-2, -1, *IDS)])
+    assert per_task < PAIRS / 4
+
+
+def test_a_join_takes_tasks_by_the_bytes_of_its_bundles(as_on_a_cluster, monkeypatch, blocks):
+    monkeypatch.setattr(grid, "_RIGHT_BYTES_PER_TASK", 100_000, raising=False)
+    bundles = blocks.selectExpr("geometry.bbox", "binary(repeat('x', 25000)) AS items")
+    pairs = grid.box_pairs(blocks.select("fid", "geometry.bbox"), bundles, 800, "length(items)")
+    assert pairs.count() == PAIRS
+    assert pairs.rdd.getNumPartitions() >= len(IDS) * 25_000 / 100_000
