@@ -99,6 +99,11 @@ def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame, right_b
     return left.join(right.hint("merge"), list(MEETING_PLACE)).withMetadata("b_row", {"tasks": tasks})
 
 
+def is_shuffled(pairs: DataFrame) -> bool:
+    """Whether the pairs come from ``join_cells`` and not from a broadcast."""
+    return "tasks" in pairs.schema["b_row"].metadata
+
+
 def gather(found: DataFrame, pairs: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` what was ``found`` among the ``pairs`` of a shuffled join, in tasks that grow with them."""
     return deal(found, pairs.schema["b_row"].metadata["tasks"] / _JOIN_TASKS_PER_GATHER, *keys)

@@ -19,7 +19,7 @@ from blockreach.functions.edges import box_gap_sql, box_reach_sql
 from blockreach.functions.sqltext import double, quoted
 from blockreach.operators import contact
 from blockreach.operators.contact import SQUARED_DISTANCE
-from blockreach.operators.grid import MEETING_PLACE, ONE_PLACE, box_pairs, gather
+from blockreach.operators.grid import MEETING_PLACE, ONE_PLACE, box_pairs, gather, is_shuffled
 from blockreach.operators.layers import attribute_columns, reproject
 from blockreach.operators.skew import repeat_rows
 from blockreach.session import materialize
@@ -97,8 +97,8 @@ def sum_within(
 
     Pairs are summed where they are found. Only partial sums and, after a broadcast, borderline pairs are shuffled.
     """
-    pairs = candidate_pairs(left, right, distance, pairing=pairing)
-    return _matches(pairs, attribute_columns(left), [distance], by, amounts).groupBy(*by).agg(*_sums(amounts))
+    pairs, keys = candidate_pairs(left, right, distance, pairing=pairing), attribute_columns(left)
+    return _totals(_matches(pairs, keys, [distance], by, amounts), pairs, keys, by, amounts)
 
 
 def sum_by_radius(
@@ -187,7 +187,22 @@ def _matches(
         identity.append(F.expr(f"if({is_settled}, {blank}, {quoted(name)})"))
     groups = rows.groupBy(*map(quoted, by), "band", *identity, *MEETING_PLACE)
     folded = groups.agg(F.count("*").alias("_rows"), *_sums(amounts), *contact.folding())
-    return folded.select(*map(quoted, by), exact_band, *[_once(folded, name) for name in amounts]).where(is_match)
+    once = [_once(folded, name) for name in amounts]
+    return folded.select(*map(quoted, by), exact_band, *once, *MEETING_PLACE).where(is_match)
+
+
+def _totals(
+    matches: DataFrame, pairs: DataFrame, left_keys: Sequence[str], by: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add up ``_matches``. A left row may have many groups, so after a shuffle they get tasks in step with the join.
+
+    The groups of one left row share a task, which a later window or join on its key then keeps.
+    """
+    group = [quoted(name) for name in by]
+    if is_shuffled(pairs) and not _in_pieces(pairs):
+        together = left_keys if left_keys and set(left_keys) <= set(by) else by
+        matches = gather(matches.groupBy(*group, *MEETING_PLACE).agg(*_sums(amounts)), pairs, *map(quoted, together))
+    return matches.groupBy(*group).agg(*_sums(amounts))
 
 
 def _once_per_line(

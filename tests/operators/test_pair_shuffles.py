@@ -1,12 +1,13 @@
 """After a shuffled join, pairs stay where they were found, or move to a number of tasks that grows with them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockreach.operators import counts, grid, transit
 from blockreach.operators.spatial_join import distance_join, spatial_join, sum_within
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
-from tests.support.samples import layer, line, polygon
+from tests.support.samples import layer, line, point, polygon
 
 IDS = range(1, 41)
 PAIRS = len(IDS) ** 2
@@ -104,3 +105,11 @@ def test_a_join_takes_tasks_by_the_bytes_of_its_bundles(as_on_a_cluster, monkeyp
     pairs = grid.box_pairs(blocks.select("fid", "geometry.bbox"), bundles, 800, "length(items)")
     assert pairs.count() == PAIRS
     assert pairs.rdd.getNumPartitions() >= len(IDS) * 25_000 / 100_000
+
+
+def test_running_counts_by_block_and_month_stay_in_small_tasks(spark, run, blocks):
+    opened = layer(spark, "month", [point(2 * n, 20) for n in IDS]).withColumn("stops", F.lit(1))
+    shifts = sum_within(blocks, opened, 800, ["fid", "month"], ["stops"])
+    rows, _, per_task = run(shifts.withColumn("stops", F.expr("sum(stops) OVER (PARTITION BY fid ORDER BY month)")))
+    assert_rows(rows, [(n, month, month) for n in IDS for month in IDS])
+    assert per_task < PAIRS / 4
