@@ -107,8 +107,8 @@ def sum_by_radius(
     """``sum_within`` for ascending radii in one join. ``band`` is the index of the first radius that holds a pair."""
     if list(radii) != sorted(set(radii)):
         raise ValueError(f"the radii must ascend, got {list(radii)}")
-    matches = _matches(candidate_pairs(left, right, radii[-1]), attribute_columns(left), radii, by, amounts)
-    return matches.groupBy(*by, "band").agg(*_sums(amounts))
+    pairs, keys = candidate_pairs(left, right, radii[-1]), attribute_columns(left)
+    return _totals(_matches(pairs, keys, radii, by, amounts), pairs, keys, [*by, "band"], amounts)
 
 
 def sum_or_single_out(

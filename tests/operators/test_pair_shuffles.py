@@ -113,3 +113,11 @@ def test_running_counts_by_block_and_month_stay_in_small_tasks(spark, run, block
     rows, _, per_task = run(shifts.withColumn("stops", F.expr("sum(stops) OVER (PARTITION BY fid ORDER BY month)")))
     assert_rows(rows, [(n, month, month) for n in IDS for month in IDS])
     assert per_task < PAIRS / 4
+
+
+def test_counts_by_radius_are_added_up_in_small_tasks(spark, run):
+    sites, radii = layer(spark, "fid", [point(100 + n / 100, 100) for n in range(320)]), [100, 200, 300, 400, 500]
+    stops = layer(spark, "stop", [point(100, 50 + radius) for radius in radii])
+    rows, _, per_task = run(counts.count_by_radius(sites, "fid", {"stops": stops}, radii))
+    assert_rows(rows, [(n, radius, radius // 100) for n in range(1, 321) for radius in radii])
+    assert per_task < len(rows) / 4
