@@ -77,7 +77,8 @@ def test_two_pieces_of_a_line_inside_a_polygon_do_not_cancel(spark):
     assert distance_join(field, track, 800).collect() == [(1, 1, 0.0)]
 
 
-def test_blocks_are_summed_by_route_where_they_are_found(run, blocks, long_blocks, routes):
+def test_blocks_are_summed_by_route_where_they_are_found(spark, run, blocks, long_blocks):
+    routes = layer(spark, "route", [line([[300 + n, -100], [300 + n, 2_000]]) for n in IDS])
     both = blocks.where("fid > 2").unionByName(long_blocks.where("fid <= 2")).selectExpr("*", "fid AS homes")
     rows, moved, _ = run(sum_within(both, routes, 800, ["route"], ["homes"]))
     assert_rows(rows, [(n, sum(IDS)) for n in IDS])
