@@ -9,6 +9,8 @@ the cell's number, so rows in different lanes never meet.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ _MEETINGS_PER_TASK = 2_000_000
 _MEETINGS_PER_ROW = 5
 # It also sorts the right rows with their outlines, of which it gets about this many bytes at most.
 _RIGHT_BYTES_PER_TASK = 128 << 20
+# The task that copies right rows to their cells holds the copies until it has sent them, and may make this many bytes.
+_COPIED_BYTES_PER_TASK = 512 << 20
 # Far fewer rows leave a join task than meet in it, so one later task takes those of several.
 _JOIN_TASKS_PER_GATHER = 4
 
@@ -44,6 +48,13 @@ _SPAN = 32
 _TOP_LEVEL = 2
 
 
+class _CopiedBytes(NamedTuple):
+    """The size of the stored right rows once they are copied to their cells."""
+
+    total: float
+    fullest_task: float
+
+
 def box_pairs(
     left: DataFrame, right: DataFrame, distance: float, right_bytes: str, cell: float | None = None, cut: bool = False
 ) -> DataFrame:
@@ -63,17 +74,20 @@ def box_pairs(
         raise ValueError(f"the distance must be finite and not negative, got {distance}")
     cell = cell or max(2.0 * distance, _MIN_CELL_M)
     left = _with_level(flatten_box(left, "a_"), "a_", 0.0, cell)
-    right, size, right_level = _measured(flatten_box(right, "b_"), distance, cell, right_bytes, cut)
+    right, sizes, right_level = _measured(flatten_box(right, "b_"), distance, cell, right_bytes, cut)
     left_cells = _with_cells(left, "a_", 0.0, cell, right_level or 0)
-    if (size or 0) <= _broadcast_bytes(left.sparkSession):
+    if sizes.total <= _broadcast_bytes(left.sparkSession):
         right_cells = _with_cells(right, "b_", distance, cell, _TOP_LEVEL).drop("_level", "_size")
         pairs = _once_each(left_cells.join(F.broadcast(right_cells), "_cell"), distance)
         return pairs.withColumns(dict.fromkeys(MEETING_PLACE, F.lit(0)))
 
     loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
     left_level = loads.agg(F.max("top")).first()[0]
+    if sizes.fullest_task > _COPIED_BYTES_PER_TASK:
+        # Files are split by their compressed bytes, so one task may have read the rows for gigabytes of copies.
+        right = deal(right, sizes.total / _RIGHT_BYTES_PER_TASK, "b_row")
     right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
-    pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells, size or 0), distance)
+    pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells, sizes.total), distance)
     if "b_shape" not in pairs.columns:
         return pairs
     in_one_cell = " AND ".join(f"floor(a_{k}min / {double(cell)}) = floor(a_{k}max / {double(cell)})" for k in "xy")
@@ -124,18 +138,19 @@ def with_halo_tiles(points: DataFrame, size: float, halo: float) -> DataFrame:
 
 def _measured(
     right: DataFrame, distance: float, cell: float, right_bytes: str, cut: bool
-) -> tuple[DataFrame, float | None, int | None]:
-    """The right side numbered and stored, the bytes of all its copies, and its highest level."""
+) -> tuple[DataFrame, _CopiedBytes, int | None]:
+    """The right side numbered and stored, the bytes of its copies, and its highest level."""
     right = materialize(_with_level(right, "b_", distance, cell).withColumn("b_row", F.monotonically_increasing_id()))
     piece = max(cell, 2.0 * distance, _MIN_CELL_M)
     copies = f"pow(b_span / pow({_SPAN}, b_level) + 1, 2) + {_TOP_LEVEL}"
-    size, level, has_long_lines = right.selectExpr(
-        f"sum(({copies}) * ({_ROW_BYTES} + {right_bytes}))",
-        "max(b_level)",
-        f"bool_or({traversal.is_long_line_sql(piece)})" if cut else "false",
-    ).first()
+    tasks = right.groupBy(F.spark_partition_id()).agg(
+        F.expr(f"sum(({copies}) * ({_ROW_BYTES} + {right_bytes})) AS bytes"),
+        F.expr("max(b_level) AS top"),
+        F.expr(f"bool_or({traversal.is_long_line_sql(piece) if cut else 'false'}) AS uncut"),
+    )
+    size, most, level, has_long_lines = tasks.selectExpr("sum(bytes)", "max(bytes)", "max(top)", "any(uncut)").first()
     if not has_long_lines:
-        return right, size, level
+        return right, _CopiedBytes(size or 0, most or 0), level
     pieces = traversal.cut_long_lines(right.withColumnRenamed("b_row", "b_shape").drop("b_span", "b_level"), piece)
     return _measured(pieces, distance, cell, right_bytes, cut=False)
 

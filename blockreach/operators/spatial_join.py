@@ -198,10 +198,12 @@ def _totals(
 
     The groups of one left row share a task, which a later window or join on its key then keeps.
     """
-    group = [quoted(name) for name in by]
+    group, is_per_row = [quoted(name) for name in by], left_keys and set(left_keys) <= set(by)
+    together = [quoted(name) for name in (left_keys if is_per_row else by)]
     if is_shuffled(pairs) and not _in_pieces(pairs):
-        together = left_keys if left_keys and set(left_keys) <= set(by) else by
-        matches = gather(matches.groupBy(*group, *MEETING_PLACE).agg(*_sums(amounts)), pairs, *map(quoted, together))
+        matches = gather(matches.groupBy(*group, *MEETING_PLACE).agg(*_sums(amounts)), pairs, *together)
+    elif is_shuffled(pairs) and is_per_row:
+        matches = gather(matches, pairs, *together)
     return matches.groupBy(*group).agg(*_sums(amounts))
 
 

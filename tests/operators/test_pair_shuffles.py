@@ -92,6 +92,34 @@ def test_routes_are_counted_by_code_without_shuffling_their_pairs(run, blocks, r
     assert moved < PAIRS
 
 
+def test_routes_are_added_up_by_block_in_small_tasks(spark, run, routes):
+    sites = layer(spark, "fid", [point(100 + n / 100, 100) for n in range(PAIRS)]).selectExpr("*", "fid % 2 AS code")
+    found = counts.count_by_code(sites, "fid", "code", {"routes": routes.where("route <= 2")}, 800, at_least_one=True)
+    rows, _, per_task = run(found)
+    assert_rows(rows, [(0, PAIRS // 2, PAIRS), (1, PAIRS // 2, PAIRS)])
+    assert per_task < PAIRS / 4
+
+
+def copies_per_sender(df):
+    """The most copies of right rows that the average task of a finished query sent to their cells."""
+    pending, most = [df._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange" and {"_cell", "b_runs"} <= set(node.schema().fieldNames()):
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value() / node.numMappers())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return most
+
+
+def test_routes_that_one_task_reads_are_copied_to_their_cells_by_many(run, settings, monkeypatch, blocks, routes):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr(grid, "_RIGHT_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(grid, "_COPIED_BYTES_PER_TASK", 40_000, raising=False)
+    found = counts.count_within(blocks, "fid", {"routes": routes}).drop("geometry")
+    assert_rows(run(found)[0], [(n, len(IDS)) for n in IDS])
+    assert 0 < copies_per_sender(found) < 2 * len(IDS)
+
+
 def test_routes_in_crowded_cells_are_counted_once_and_in_small_tasks(run, monkeypatch, blocks, long_blocks, routes):
     monkeypatch.setattr(grid, "_ROWS_PER_CELL_PIECE", 30)
     both = blocks.unionByName(long_blocks.where("fid <= 2").selectExpr("-fid AS fid", "geometry"))
