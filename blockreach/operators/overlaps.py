Read back less once overlapping blocks are measured

Symptom: overlapping_blocks read almost 14 rows for each block in its input.
Evidence: On 402,000 blocks it read 5,556,665 rows and shuffled 412 MB. After the join it read back all 545,564 candidates to keep 4,168, and scanned the whole layer four times to attach attributes to them.
Fix: Store only the candidates that overlap, and fetch the rows of their shapes in one pass that serves both sides. Hot shapes are salted by the counts that the pairs already carry.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 530 s, shuffle 4.69 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2587 -> 2060 s, shuffle 27.48 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 22.85 -> 12.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 620 -> 540 s, shuffle 4.69 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.batches import evaluated
 from blockreach.functions.geometry import shape_key
 from blockreach.functions.sqltext import double
 from blockreach.operators.grid import box_pairs
@@ -23,9 +24,7 @@ def find_overlaps(layer: DataFrame, key: str, min_area: float) -> DataFrame:
     row = F.struct(*attribute_columns(layer)).alias("row")
     rows = materialize(usable(reproject(layer)).select(row, shape_key().alias("shape"), "geometry.*"))
     pairs = _overlapping_shapes(rows.groupBy("shape", "bbox", "parts").count(), min_area)
-    for side in "ab":
-        members = rows.selectExpr(f"shape AS shape_{side}", f"row AS row_{side}")
-        pairs = lookup(members, materialize(pairs), [f"shape_{side}"], [f"row_{side}"], "inner")
+    pairs = _with_rows(pairs, rows.select("shape", "row"))
     in_order = f"row_a.{key} < row_b.{key}"
     return pairs.where(f"{in_order} OR shape_a != shape_b").selectExpr(
         f"if({in_order}, row_a, row_b) AS first", f"if({in_order}, row_b, row_a) AS second", "overlap_m2", "smaller_m2"
@@ -45,5 +44,19 @@ def _overlapping_shapes(shapes: DataFrame, min_area: float) -> DataFrame:
     # The rings of both polygons together enclose the ground that lies in exactly one of them.
     shared = (F.col("area_a") + F.col("area_b") - ground_area(F.concat("parts_a", "parts_b"))) / 2
     smaller = F.least("area_a", "area_b")
-    areas = (F.least(shared, smaller).alias("overlap_m2"), smaller.alias("smaller_m2"))
-    return materialize(pairs.select("shape_a", "shape_b", *areas)).where(F.col("overlap_m2") > min_area)
+    areas = (evaluated(F.least(shared, smaller)).alias("overlap_m2"), smaller.alias("smaller_m2"))
+    return materialize(pairs.select("shape_a", "shape_b", "count_a", *areas).where(F.col("overlap_m2") > min_area))
+
+
+def _with_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each pair of shapes with every ``row_a`` of the one and ``row_b`` of the other, in one pass over the rows."""
+    # A shape that several rows have is paired with itself, so ``count_a`` names every hot key.
+    ends = pairs.selectExpr("stack(2, shape_a, count_a, shape_b, 1L) AS (shape, count)")
+    paired = materialize(ends.groupBy("shape").agg(F.max("count").alias("count")))
+    members = materialize(lookup(rows, paired, ["shape"], ["row"], "inner", loads=paired).drop("count"))
+
+    def attach(found: DataFrame, side: str) -> DataFrame:
+        shape, row = f"shape_{side}", f"row_{side}"
+        return lookup(members.toDF(shape, row), found, [shape], [row], "inner", loads=paired.toDF(shape, "count"))
+
+    return attach(materialize(attach(pairs.drop("count_a"), "a")), "b")
