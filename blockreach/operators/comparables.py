@@ -3,6 +3,9 @@
 Points on one spot share one search, and only the first few of them can be anyone's neighbour. A spot searches no
 further than it must: if its own cell of some size already holds enough points, the cell's diagonal bounds the search.
 So neither a default pin nor a dense centre makes the number of pairs grow with the square of its points.
+
+A search stays in its own tile, to which the points in reach are copied, and takes the rows of its spot along. So pairs
+are ranked and listed in the task that finds them. Only the lists of crowded spots and tiles are shuffled after that.
 """
 
 from __future__ import annotations
@@ -10,19 +13,27 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach.operators.layers import centres
 from blockreach.operators.ordering import first_places_per_group
-from blockreach.operators.skew import lookup
+from blockreach.operators.skew import ROWS_PER_PIECE, hot_keys, join_on, lookup, replicate, scatter, useful_pieces
 from blockreach.operators.spatial_join import RESOLUTION_M
-from blockreach.session import materialize
+from blockreach.session import deal, materialize
 
 # At level n a search reaches the whole distance divided by this to the power n.
 _RATIO = 3.0
 _LEVELS = 12
 
+# The kind is wrapped in a struct, so that a plain join matches null with null and keeps its partitioning.
+_TILE = ["cell_x", "cell_y", "level", "_kind"]
+_MEETING_PLACE = [*_TILE, "_salt"]
+# A task sorts the pairs that it finds. So it gets about this many meetings of a search and a point, and each row that
+# it must sort for the join counts as a few more.
+_MEETINGS_PER_TASK = 1_000_000
+_MEETINGS_PER_ROW = 5
+
 
 def with_neighbours(
     layer: DataFrame, key: str, kind: str, values: Sequence[str], k: int, distance: float
@@ -37,14 +48,22 @@ def with_neighbours(
     spot = [kind, "x", "y"]
     rows = materialize(centres(layer).drop("geometry"))
     # A row is among the nearest of its own spot, so one more than k are sought.
-    contenders = materialize(first_places_per_group(rows.select(*spot, key, *values), spot, [F.col(key)], k + 1))
-    searches = materialize(_search_levels(contenders, kind, k + 1, distance))
-    pairs = _pairs_in_reach(searches, contenders.select(*spot, F.struct(key, *values).alias("other")), kind, distance)
-    nearest = first_places_per_group(pairs, spot, [F.col("distance_m"), F.col("other")[key]], k + 1)
-    listed = F.struct("place", F.col("other").withField("distance_m", F.col("distance_m")).alias("other"))
-    lists = materialize(nearest.groupBy(*spot).agg(F.sort_array(F.collect_list(listed))["other"].alias("neighbours")))
-    others = F.filter("neighbours", lambda other: other[key] != F.col(key))
-    return lookup(rows, lists, spot, [key]).withColumn("neighbours", F.slice(others, 1, k)).drop("x", "y")
+    spots = materialize(_spots(rows, spot, key, k + 1))
+    contenders = spots.select(*spot, F.explode("members").alias("member"))
+    contenders = contenders.select(*spot, F.struct(*[F.col("member")[name].alias(name) for name in (key, *values)]))
+    searches = _search_levels(spots, kind, k + 1, distance)
+    # A spot with more than k members may have further rows, which only the table knows.
+    searches = searches.withColumn("members", F.when(F.array_size("members") <= k, F.col("members")))
+    pairs = _pairs_in_reach(searches, contenders.toDF(*spot, "other"), kind, distance)
+    lists = materialize(_nearest_lists(pairs, kind, key, k + 1))
+
+    carried = lists.where("members IS NOT NULL").select(*spot, F.inline("members"), "nearest")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k + 1).alias("nearest")
+    crowded = materialize(lists.where("members IS NULL").groupBy(*spot).agg(merged))
+    found = lookup(rows, crowded, spot, [key], "inner").unionByName(carried)
+    others = F.filter("nearest", lambda near: near.other[key] != F.col(key))
+    neighbours = F.transform(F.slice(others, 1, k), lambda near: near.other.withField("distance_m", near.distance_m))
+    return found.withColumn("neighbours", neighbours).drop("nearest", "x", "y")
 
 
 def median(values: Column) -> Column:
@@ -57,28 +76,91 @@ def _reach(distance: float) -> Column:
     return distance / F.pow(F.lit(_RATIO), "level") + RESOLUTION_M / 2
 
 
-def _search_levels(contenders: DataFrame, kind: str, needed: int, distance: float) -> DataFrame:
+def _spots(rows: DataFrame, spot: list[str], key: str, needed: int) -> DataFrame:
+    """One row per spot, with the other columns of its first ``needed`` rows as ``members``."""
+    member = F.struct(*[name for name in rows.columns if name not in spot])
+    whole = Window.partitionBy(*spot).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leaders = first_places_per_group(rows.select(*spot, key, member.alias("member")), spot, [F.col(key)], needed)
+    return leaders.withColumn("members", F.collect_list("member").over(whole)).where("place = 1").select(*spot, "members")
+
+
+def _search_levels(spots: DataFrame, kind: str, needed: int, distance: float) -> DataFrame:
     """Each spot with the finest ``level`` at which a cell whose diagonal is within reach has the ``needed`` points."""
-    levels = contenders.withColumn("level", F.explode(F.lit(list(range(1, _LEVELS)))))
+    spot = [kind, "x", "y"]
     cell = {f"cell_{axis}": F.floor(F.col(axis) / (0.7 * _reach(distance))) for axis in "xy"}
-    celled, keys = levels.withColumns(cell), [kind, "level", *cell]
-    full = materialize(celled.groupBy(*keys).count().where(F.col("count") >= needed))
-    bounded = lookup(celled.where("place = 1"), full, keys, ["x", "y"], "inner", loads=full)
-    options = contenders.where("place = 1").selectExpr(kind, "x", "y", "0 AS level")
-    return options.union(bounded.select(options.columns)).groupBy(kind, "x", "y").agg(F.max("level").alias("level"))
+    keys = [kind, "level", *cell]
+
+    def in_full_cells(points: DataFrame, levels: range) -> DataFrame:
+        celled = points.select(*spot, "weight", F.explode(F.lit(list(levels))).alias("level")).withColumns(cell)
+        cells = celled.groupBy(*keys).agg(F.count("*").alias("count"), F.sum("weight").alias("points"))
+        full = materialize(cells.where(F.col("points") >= needed).drop("points"))
+        return lookup(celled, full, keys, ["x", "y"], "inner", loads=full).select(*spot, "weight", "level")
+
+    # A spot whose widest cell is not full has few points around it anyway, and is not counted on the finer grids.
+    dense = materialize(in_full_cells(spots.withColumn("weight", F.array_size("members")), range(1, 2)))
+    options = dense.union(in_full_cells(dense, range(2, _LEVELS)))
+    finest = materialize(options.groupBy(*spot).agg(F.max("level").alias("level")))
+    # No spot comes twice, so there are no hot keys to look for.
+    searches = lookup(spots, finest, spot, ["x", "y"], loads=finest.withColumn("count", F.lit(1)).limit(0))
+    return materialize(searches.fillna(0, ["level"]))
 
 
 def _pairs_in_reach(searches: DataFrame, contenders: DataFrame, kind: str, distance: float) -> DataFrame:
-    """Each searching spot with every ``other`` point in the reach of its level, and their ``distance_m``."""
-    (levels,) = searches.agg(F.collect_set("level")).first()
-    reach, keys = _reach(distance), [kind, "level", "cell_x", "cell_y"]
-    offered = contenders.withColumn("level", F.explode(F.lit(levels or [0])))
+    """Each searching spot with every ``other`` point in the reach of its level, and their ``distance_m``.
+
+    Pairs stay at their ``_MEETING_PLACE``. The spot's ``members`` are on its pairs at distance 0, unless the search is
+    split over several places.
+    """
+    offered = _in_tiles_within_reach(_at_searched_levels(contenders, searches, kind, distance), kind, distance)
+    offered = offered.select(*_TILE, F.col("x").alias("other_x"), F.col("y").alias("other_y"), "other")
+    searches = _in_own_tile(searches, kind, distance).select(*_TILE, "x", "y", "members")
+    tallies = offered.selectExpr(*_TILE, "1 AS count", "0 AS searches").union(searches.selectExpr(*_TILE, "0", "1"))
+    loads = materialize(tallies.groupBy(*_TILE).agg(*[F.sum(name).alias(name) for name in ("count", "searches")]))
+    (meetings,) = loads.selectExpr(f"sum(double(count) * searches + {_MEETINGS_PER_ROW} * (count + searches))").first()
+
+    # Few spots search any one tile, or they would search a finer one. It is the other side that may be crowded.
+    hot = hot_keys(loads.drop("searches"), ROWS_PER_PIECE, useful_pieces(loads.sparkSession))
+    searches = join_on(searches, hot, _TILE, "left").withColumn("members", F.expr("if(_pieces IS NULL, members, NULL)"))
+    searches = replicate(searches.drop("_pieces"), hot, _TILE, "_salt")
+    offered = scatter(offered, hot, _TILE, ["other_x", "other_y"], "_salt")
+    searches, offered = (deal(df, (meetings or 0) / _MEETINGS_PER_TASK, *_MEETING_PLACE) for df in (searches, offered))
+    # Spark's size estimate overlooks the copies per tile, so it must not choose a broadcast by itself.
+    pairs = offered.join(searches.hint("merge"), _MEETING_PLACE)
+    apart = F.hypot(F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y"))
+    pairs = pairs.where(apart <= _reach(distance)).withColumn("distance_m", F.rint(apart / RESOLUTION_M) * RESOLUTION_M)
+    return pairs.withColumn("members", F.expr("if(distance_m = 0, members, NULL)"))
+
+
+def _at_searched_levels(contenders: DataFrame, searches: DataFrame, kind: str, distance: float) -> DataFrame:
+    """Each point at ``level`` 0, and at every finer level at which some search reaches its tile."""
+    finer = _in_tiles_within_reach(searches.where("level > 0"), kind, distance)
+    searched = materialize(finer.select(_TILE).distinct())
+    (levels,) = searched.agg(F.collect_set("level")).first()
+    offered = _in_own_tile(contenders.withColumn("level", F.explode(F.lit(levels or [1]))), kind, distance)
+    wanted = materialize(lookup(offered, searched, _TILE, ["x", "y"], "inner").select(*contenders.columns, "level"))
+    return contenders.withColumn("level", F.lit(0)).union(wanted)
+
+
+def _in_own_tile(points: DataFrame, kind: str, distance: float) -> DataFrame:
+    """Add the ``_TILE`` that each point lies in. A tile is twice as wide as the reach of its level."""
+    cell = {f"cell_{axis}": F.floor(F.col(axis) / (2 * _reach(distance))) for axis in "xy"}
+    return points.withColumns({**cell, "_kind": F.struct(kind)})
+
+
+def _in_tiles_within_reach(points: DataFrame, kind: str, distance: float) -> DataFrame:
+    """Copy each point to every ``_TILE`` that the reach of its level extends into."""
+    reach = _reach(distance)
     for axis in "xy":
         first, last = (F.floor((F.col(axis) + sign * reach) / (2 * reach)) for sign in (-1, 1))
-        searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-        offered = offered.withColumn(f"cell_{axis}", F.floor(F.col(axis) / (2 * reach)))
-    # Few spots search any one cell, or they would search a finer one. It is the other side that may be crowded.
-    offered = offered.withColumnsRenamed({"x": "other_x", "y": "other_y"})
-    pairs = lookup(offered, searches, keys, ["other_x", "other_y"], "inner")
-    apart = F.hypot(F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y"))
-    return pairs.where(apart <= reach).withColumn("distance_m", F.rint(apart / RESOLUTION_M) * RESOLUTION_M)
+        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return points.withColumn("_kind", F.struct(kind))
+
+
+def _nearest_lists(pairs: DataFrame, kind: str, key: str, needed: int) -> DataFrame:
+    """For each spot and meeting place, the ``needed`` first pairs as ``nearest``, and the spot's ``members``."""
+    search, order = ["x", "y", *_MEETING_PLACE], [F.col("distance_m"), F.col("other")[key]]
+    leaders = first_places_per_group(pairs, search, order, needed)
+    whole = Window.partitionBy(*search).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A spot is at distance 0 from itself, so its first pair has the members.
+    lists = leaders.withColumn("nearest", F.collect_list(F.struct("distance_m", "other")).over(whole)).where("place = 1")
+    return lists.select(F.col("_kind")[kind].alias(kind), "x", "y", "members", "nearest")
