Search finer grids only around densely placed listings

Symptom: comparable_listings shuffled many times what it read: 130 MB for 6 MB of listings at first, and 23 MB once pairs were ranked in the task that finds them.
Evidence: On 60,000 listings it still read 748,863 rows and its largest task held 91 MB. Every listing was grouped by spot, copied to each finer grid and joined back, though only those in and around dense cells need that.
Fix: Find the dense cells first and send all other listings straight to the search. Listings on one spot are grouped inside the join's own partitions, and pairs are sorted without a second copy of their id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 303 -> 337 s, shuffle 1.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.50 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 310 -> 106 MB; at 6 GB of input CPU 780 -> 599 s, shuffle 9.70 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.99 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 872 -> 218 MB; with hot keys, at 1 GB of input CPU 358 -> 288 s, shuffle 1.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 310 -> 106 MB.

@@ -3,6 +3,7 @@
 Points on one spot share one search, and only the first few of them can be anyone's neighbour. A spot searches no
 further than it must: if its own cell of some size already holds enough points, the cell's diagonal bounds the search.
 So neither a default pin nor a dense centre makes the number of pairs grow with the square of its points.
+Only the rows in and around dense cells take those steps. The others go straight to the search.
 
 A search stays in its own tile, to which the points in reach are copied, and takes the rows of its spot along. So pairs
 are ranked and listed in the task that finds them. Only the lists of crowded spots and tiles are shuffled after that.
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockreach.functions.sqltext import quoted
 from blockreach.operators.layers import centres
 from blockreach.operators.ordering import first_places_per_group
 from blockreach.operators.skew import ROWS_PER_PIECE, hot_keys, join_on, lookup, replicate, scatter, useful_pieces
@@ -25,6 +27,8 @@ from blockreach.session import deal, materialize
 # At level n a search reaches the whole distance divided by this to the power n.
 _RATIO = 3.0
 _LEVELS = 12
+# The side of a cell as a share of the reach, so that its diagonal is within reach.
+_CELL_SIDE = 0.7
 
 # The kind is wrapped in a struct, so that a plain join matches null with null and keeps its partitioning.
 _TILE = ["cell_x", "cell_y", "level", "_kind"]
@@ -45,25 +49,25 @@ def with_neighbours(
     """
     if k < 1 or not 0 < distance < math.inf:
         raise ValueError(f"k and the distance must be positive, got {k} and {distance}")
-    spot = [kind, "x", "y"]
-    rows = materialize(centres(layer).drop("geometry"))
     # A row is among the nearest of its own spot, so one more than k are sought.
-    spots = materialize(_spots(rows, spot, key, k + 1))
-    contenders = spots.select(*spot, F.explode("members").alias("member"))
-    contenders = contenders.select(*spot, F.struct(*[F.col("member")[name].alias(name) for name in (key, *values)]))
-    searches = _search_levels(spots, kind, k + 1, distance)
-    # A spot with more than k members may have further rows, which only the table knows.
-    searches = searches.withColumn("members", F.when(F.array_size("members") <= k, F.col("members")))
-    pairs = _pairs_in_reach(searches, contenders.toDF(*spot, "other"), kind, distance)
-    lists = materialize(_nearest_lists(pairs, kind, key, k + 1))
-
-    carried = lists.where("members IS NOT NULL").select(*spot, F.inline("members"), "nearest")
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k + 1).alias("nearest")
-    crowded = materialize(lists.where("members IS NULL").groupBy(*spot).agg(merged))
-    found = lookup(rows, crowded, spot, [key], "inner").unionByName(carried)
-    others = F.filter("nearest", lambda near: near.other[key] != F.col(key))
+    spot, needed = [kind, "x", "y"], k + 1
+    points = centres(layer).drop("geometry")
+    row = F.struct(*[quoted(name) for name in points.drop("x", "y").columns]).alias("row")
+    rows = materialize(_with_density(materialize(points.select(*spot, row)), key, kind, needed, distance))
+    busy = materialize(rows.where("_dense IS NOT NULL"))
+    dense, fringe = (busy.where(side).drop("_dense") for side in ("_dense", "NOT _dense"))
+    leaders = materialize(first_places_per_group(dense, spot, [F.col("row")[key]], needed))
+    finer = materialize(_search_levels(leaders, kind, needed, distance))
+    searches = rows.where("_dense IS NOT TRUE").drop("_dense").withColumn("level", F.lit(0)).unionByName(finer)
+
+    other = F.struct(*[F.col("row")[name].alias(name) for name in (key, *values)]).alias("other")
+    wanted = _at_searched_levels(fringe.unionByName(finer.drop("level")).select(*spot, other), finer, kind, distance)
+    offered = searches.select(*spot, other).withColumn("level", F.lit(0)).unionByName(wanted)
+    lists = materialize(_nearest_lists(_pairs_in_reach(searches, offered, kind, needed, distance), kind, needed))
+
+    others = F.filter("nearest", lambda near: near.other[key] != F.col("row")[key])
     neighbours = F.transform(F.slice(others, 1, k), lambda near: near.other.withField("distance_m", near.distance_m))
-    return found.withColumn("neighbours", neighbours).drop("nearest", "x", "y")
+    return _rows_with_lists(lists, dense, key, kind, needed).select("row.*", neighbours.alias("neighbours"))
 
 
 def median(values: Column) -> Column:
@@ -76,69 +80,102 @@ def _reach(distance: float) -> Column:
     return distance / F.pow(F.lit(_RATIO), "level") + RESOLUTION_M / 2
 
 
-def _spots(rows: DataFrame, spot: list[str], key: str, needed: int) -> DataFrame:
-    """One row per spot, with the other columns of its first ``needed`` rows as ``members``."""
-    member = F.struct(*[name for name in rows.columns if name not in spot])
-    whole = Window.partitionBy(*spot).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaders = first_places_per_group(rows.select(*spot, key, member.alias("member")), spot, [F.col(key)], needed)
-    return leaders.withColumn("members", F.collect_list("member").over(whole)).where("place = 1").select(*spot, "members")
-
-
-def _search_levels(spots: DataFrame, kind: str, needed: int, distance: float) -> DataFrame:
-    """Each spot with the finest ``level`` at which a cell whose diagonal is within reach has the ``needed`` points."""
-    spot = [kind, "x", "y"]
-    cell = {f"cell_{axis}": F.floor(F.col(axis) / (0.7 * _reach(distance))) for axis in "xy"}
-    keys = [kind, "level", *cell]
-
-    def in_full_cells(points: DataFrame, levels: range) -> DataFrame:
-        celled = points.select(*spot, "weight", F.explode(F.lit(list(levels))).alias("level")).withColumns(cell)
-        cells = celled.groupBy(*keys).agg(F.count("*").alias("count"), F.sum("weight").alias("points"))
-        full = materialize(cells.where(F.col("points") >= needed).drop("points"))
-        return lookup(celled, full, keys, ["x", "y"], "inner", loads=full).select(*spot, "weight", "level")
-
-    # A spot whose widest cell is not full has few points around it anyway, and is not counted on the finer grids.
-    dense = materialize(in_full_cells(spots.withColumn("weight", F.array_size("members")), range(1, 2)))
-    options = dense.union(in_full_cells(dense, range(2, _LEVELS)))
-    finest = materialize(options.groupBy(*spot).agg(F.max("level").alias("level")))
-    # No spot comes twice, so there are no hot keys to look for.
-    searches = lookup(spots, finest, spot, ["x", "y"], loads=finest.withColumn("count", F.lit(1)).limit(0))
-    return materialize(searches.fillna(0, ["level"]))
+def _with_density(rows: DataFrame, key: str, kind: str, needed: int, distance: float) -> DataFrame:
+    """Add ``_dense``: whether the row's cell at level 1 has the ``needed`` rows; null if no such cell is near."""
+    celled, keys = _in_own_cell(rows.withColumn("level", F.lit(1)), distance), [kind, "cell_x", "cell_y"]
+    full = materialize(celled.groupBy(*keys).count().where(F.col("count") >= needed))
+    span = math.ceil(1 / _CELL_SIDE)
+    step = F.explode(F.lit(list(range(-span, span + 1))))
+    around = full.withColumn("_step_x", step).withColumn("_step_y", step)
+    around = around.withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + _step_{axis}") for axis in "xy"})
+    near = materialize(around.groupBy(*keys).agg(F.expr("any(_step_x = 0 AND _step_y = 0) AS _dense")))
+    celled = celled.withColumn("_key", F.col("row")[key])
+    return lookup(celled, near, keys, ["_key", "x", "y"], loads=full).select(*rows.columns, "_dense")
+
+
+def _search_levels(leaders: DataFrame, kind: str, needed: int, distance: float) -> DataFrame:
+    """The first rows of the spots in dense cells, with the finest ``level`` whose cell has the ``needed`` points."""
+    spot, keys = [kind, "x", "y"], [kind, "level", "cell_x", "cell_y"]
+    celled = _in_own_cell(leaders.withColumn("level", F.explode(F.lit(list(range(2, _LEVELS))))), distance)
+    full = materialize(celled.groupBy(*keys).count().where(F.col("count") >= needed))
+    bounded = lookup(celled.where("place = 1"), full, keys, ["x", "y"], "inner", loads=full)
+    finest = materialize(bounded.groupBy(*spot).agg(F.max("level").alias("level")))
+    # No spot has more than the needed rows left, so they need not be counted.
+    levelled = lookup(leaders, finest, spot, ["place"], loads=finest.withColumn("count", F.lit(needed)))
+    return levelled.fillna(1, ["level"]).drop("place")
+
+
+def _at_searched_levels(points: DataFrame, searches: DataFrame, kind: str, distance: float) -> DataFrame:
+    """Each point at every ``level`` at which one of these searches reaches its tile."""
+    searched = materialize(_in_tiles_within_reach(searches, kind, distance).select(_TILE).distinct())
+    (levels,) = searched.agg(F.collect_set("level")).first()
+    offered = _in_own_tile(points.withColumn("level", F.explode(F.lit(levels or [1]))), kind, distance)
+    return materialize(lookup(offered, searched, _TILE, ["x", "y"], "inner").select(*points.columns, "level"))
 
 
-def _pairs_in_reach(searches: DataFrame, contenders: DataFrame, kind: str, distance: float) -> DataFrame:
+def _pairs_in_reach(searches: DataFrame, offered: DataFrame, kind: str, needed: int, distance: float) -> DataFrame:
     """Each searching spot with every ``other`` point in the reach of its level, and their ``distance_m``.
 
-    Pairs stay at their ``_MEETING_PLACE``. The spot's ``members`` are on its pairs at distance 0, unless the search is
-    split over several places.
+    Pairs stay at their ``_MEETING_PLACE``, of which a search that is ``_split`` has several. The spot's ``members``
+    are only on its pairs at distance 0.
     """
-    offered = _in_tiles_within_reach(_at_searched_levels(contenders, searches, kind, distance), kind, distance)
+    offered = _in_tiles_within_reach(offered, kind, distance)
     offered = offered.select(*_TILE, F.col("x").alias("other_x"), F.col("y").alias("other_y"), "other")
-    searches = _in_own_tile(searches, kind, distance).select(*_TILE, "x", "y", "members")
+    searches = _in_own_tile(searches, kind, distance).select(*_TILE, "x", "y", "row")
     tallies = offered.selectExpr(*_TILE, "1 AS count", "0 AS searches").union(searches.selectExpr(*_TILE, "0", "1"))
     loads = materialize(tallies.groupBy(*_TILE).agg(*[F.sum(name).alias(name) for name in ("count", "searches")]))
     (meetings,) = loads.selectExpr(f"sum(double(count) * searches + {_MEETINGS_PER_ROW} * (count + searches))").first()
 
     # Few spots search any one tile, or they would search a finer one. It is the other side that may be crowded.
     hot = hot_keys(loads.drop("searches"), ROWS_PER_PIECE, useful_pieces(loads.sparkSession))
-    searches = join_on(searches, hot, _TILE, "left").withColumn("members", F.expr("if(_pieces IS NULL, members, NULL)"))
+    searches = join_on(searches, hot, _TILE, "left").withColumn("_split", F.isnotnull("_pieces"))
     searches = replicate(searches.drop("_pieces"), hot, _TILE, "_salt")
     offered = scatter(offered, hot, _TILE, ["other_x", "other_y"], "_salt")
-    searches, offered = (deal(df, (meetings or 0) / _MEETINGS_PER_TASK, *_MEETING_PLACE) for df in (searches, offered))
+    tasks = max((meetings or 0) / _MEETINGS_PER_TASK, int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    searches, offered = (deal(side, tasks, *_MEETING_PLACE) for side in (searches, offered))
     # Spark's size estimate overlooks the copies per tile, so it must not choose a broadcast by itself.
-    pairs = offered.join(searches.hint("merge"), _MEETING_PLACE)
+    pairs = offered.join(_spots(searches, needed).hint("merge"), _MEETING_PLACE)
     apart = F.hypot(F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y"))
     pairs = pairs.where(apart <= _reach(distance)).withColumn("distance_m", F.rint(apart / RESOLUTION_M) * RESOLUTION_M)
     return pairs.withColumn("members", F.expr("if(distance_m = 0, members, NULL)"))
 
 
-def _at_searched_levels(contenders: DataFrame, searches: DataFrame, kind: str, distance: float) -> DataFrame:
-    """Each point at ``level`` 0, and at every finer level at which some search reaches its tile."""
-    finer = _in_tiles_within_reach(searches.where("level > 0"), kind, distance)
-    searched = materialize(finer.select(_TILE).distinct())
-    (levels,) = searched.agg(F.collect_set("level")).first()
-    offered = _in_own_tile(contenders.withColumn("level", F.explode(F.lit(levels or [1]))), kind, distance)
-    wanted = materialize(lookup(offered, searched, _TILE, ["x", "y"], "inner").select(*contenders.columns, "level"))
-    return contenders.withColumn("level", F.lit(0)).union(wanted)
+def _spots(searches: DataFrame, needed: int) -> DataFrame:
+    """One search per spot and meeting place, with its rows as ``members``; null if some may have been left behind."""
+    spot = Window.partitionBy(*_MEETING_PLACE, "x", "y").orderBy(F.lit(0))
+    whole = spot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spots = searches.withColumns({"members": F.collect_list("row").over(whole), "place": F.row_number().over(spot)})
+    members = F.when(F.array_size("members") < needed, F.col("members"))
+    return spots.where("place = 1").withColumn("members", members).drop("row", "place")
+
+
+def _nearest_lists(pairs: DataFrame, kind: str, needed: int) -> DataFrame:
+    """For each spot and meeting place, the ``needed`` first pairs as ``nearest``, and the spot's ``members``."""
+    # The key is the first field of ``other``. Sorting by that field alone would add a copy of it to every pair.
+    search, order = ["x", "y", *_MEETING_PLACE], [F.col("distance_m"), F.col("other")]
+    whole = Window.partitionBy(search).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = F.collect_list(F.struct(*order)).over(whole)
+    # A spot is at distance 0 from itself, so its first pair has the members.
+    lists = first_places_per_group(pairs, search, order, needed).withColumn("nearest", nearest).where("place = 1")
+    return lists.select(F.col("_kind")[kind].alias(kind), "x", "y", "members", "nearest", "_split")
+
+
+def _rows_with_lists(lists: DataFrame, dense: DataFrame, key: str, kind: str, needed: int) -> DataFrame:
+    """Each ``row`` with the ``nearest`` of its spot. Spots without ``members`` have their rows among the ``dense``."""
+    spot, is_done = [kind, "x", "y"], F.expr("members IS NOT NULL AND NOT _split")
+    members = F.first("members", ignorenulls=True).alias("members")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, needed).alias("nearest")
+    merged = materialize(lists.where(~is_done).groupBy(*spot).agg(members, nearest))
+    whole = lists.where(is_done).drop("_split").unionByName(merged)
+    dense = dense.withColumn("_key", F.col("row")[key])
+    crowded = lookup(dense, merged.where("members IS NULL").drop("members"), spot, ["_key"], "inner")
+    return whole.select(F.explode("members").alias("row"), "nearest").union(crowded.select("row", "nearest"))
+
+
+def _in_own_cell(points: DataFrame, distance: float) -> DataFrame:
+    """Add the cell that each point lies in at its ``level``."""
+    side = _CELL_SIDE * _reach(distance)
+    return points.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
 
 
 def _in_own_tile(points: DataFrame, kind: str, distance: float) -> DataFrame:
@@ -154,13 +191,3 @@ def _in_tiles_within_reach(points: DataFrame, kind: str, distance: float) -> Dat
         first, last = (F.floor((F.col(axis) + sign * reach) / (2 * reach)) for sign in (-1, 1))
         points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
     return points.withColumn("_kind", F.struct(kind))
-
-
-def _nearest_lists(pairs: DataFrame, kind: str, key: str, needed: int) -> DataFrame:
-    """For each spot and meeting place, the ``needed`` first pairs as ``nearest``, and the spot's ``members``."""
-    search, order = ["x", "y", *_MEETING_PLACE], [F.col("distance_m"), F.col("other")[key]]
-    leaders = first_places_per_group(pairs, search, order, needed)
-    whole = Window.partitionBy(*search).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A spot is at distance 0 from itself, so its first pair has the members.
-    lists = leaders.withColumn("nearest", F.collect_list(F.struct("distance_m", "other")).over(whole)).where("place = 1")
-    return lists.select(F.col("_kind")[kind].alias(kind), "x", "y", "members", "nearest")

@@ -1,10 +1,37 @@
 """Nearest points of a kind, against sorting all distances."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 
+from blockreach.operators import comparables
 from blockreach.operators.comparables import with_neighbours
 from blockreach.operators.layers import point_layer
-from tests.support.samples import table
+from blockreach.session import materialize
+from tests.support.samples import ORIGIN, table
+
+# Points 200 m apart: each has dozens of others in reach, and none lies in a dense cell.
+LATTICE = [(n, "rent", 200 * (n % 20), 200 * (n // 20)) for n in range(400)]
+
+
+def neighbours_of(spark, points, k):
+    """Search among points that are given as id, kind and metres east and north."""
+    rows = [(key, kind, None if x is None else ORIGIN + x, ORIGIN + y) for key, kind, x, y in points]
+    placed = point_layer(table(spark, "id bigint, kind string, east double, north double", rows), "east", "north", 3116)
+    return with_neighbours(placed, "id", "kind", [], k, 800)
+
+
+def shuffled_rows(df):
+    """Run a plan and add up the rows that its shuffles write."""
+    df.collect()
+    pending, moved = [df._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return moved
 
 
 def test_neighbours_on_a_default_pin_in_a_dense_centre_and_far_out(spark, as_on_a_cluster):
@@ -21,3 +48,48 @@ def test_neighbours_on_a_default_pin_in_a_dense_centre_and_far_out(spark, as_on_
         eligible = (kinds == kind) & (ids != own) & (apart <= 800**2)
         expected[own] = [other for _, other in sorted(zip(apart[eligible], ids[eligible]))[:6]]
     assert dict(found.select("id", "neighbours.id").collect()) == expected
+
+
+def test_sparse_points_shuffle_neither_pairs_nor_copies_for_finer_grids(spark, as_on_a_cluster, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    steps = []
+
+    def recording(df):
+        steps.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(comparables, "materialize", recording)
+    pin = [(1_000 + n, "rent", -9_000, 0) for n in range(7)]
+    found = neighbours_of(spark, LATTICE + pin, 6)
+    # A point moves to be counted, to learn its cell's density, to search, and to the four tiles in its reach.
+    assert sum(map(shuffled_rows, [*steps, found])) < 8 * len(LATTICE)
+
+
+def test_searches_in_split_tiles_and_at_the_edge_of_a_dense_cell(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(comparables, "ROWS_PER_PIECE", 20)
+    places = np.random.default_rng(4).integers(0, 1_500, (200, 2))
+    places = np.concatenate([places, places[:30], places[:10], places[:5], places[:5]])
+    found = neighbours_of(spark, [(n, "rent", x, y) for n, (x, y) in enumerate(places.tolist())], 3)
+
+    expected = []
+    for own, place in enumerate(places):
+        order = np.argsort(((places - place) ** 2).sum(axis=1), kind="stable")
+        expected.append((own, order[order != own][:3].tolist()))
+    assert sorted(map(tuple, found.select("id", "neighbours.id").collect())) == expected
+
+
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_null_kinds_null_and_repeated_keys_and_missing_positions(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    no_kind = [(1, None, 0, 0), (2, None, 500, 0), *[(n, None, 5_000, 0) for n in (3, 4, 5, 6)]]
+    repeated = [(7, "rent", 0, 0), (7, "rent", 0, 0), (8, "rent", 500, 0), (7, "rent", 5_000, 0)]
+    no_key = [(None, "sale", 0, 0), (9, "sale", 300, 0), (10, "sale", 600, 0), (11, "sale", None, 0)]
+    found = neighbours_of(spark, no_kind + repeated + no_key, 2).select("id", "neighbours.id")
+    expected = [(1, (2,)), (2, (1,)), (3, (4, 5)), (4, (3, 5)), (5, (3, 4)), (6, (3, 4))]
+    expected += [(7, (8,)), (7, (8,)), (8, (7, 7)), (7, ()), (None, ()), (9, (10,)), (10, (9,))]
+    assert Counter((key, tuple(ids)) for key, ids in found.collect()) == Counter(expected)
+
+
+def test_no_points_give_no_rows(spark):
+    found = neighbours_of(spark, [], 2)
+    assert (found.columns, found.collect()) == (["id", "kind", "east", "north", "neighbours"], [])
