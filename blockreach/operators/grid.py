Use one table for both sides of the overlap join

Symptom: overlapping_blocks still read more than nine rows for each block in its input.
Evidence: On 402,000 blocks it read 3,842,930 rows, with 20 scans and 17 shuffles in its plans. The join of the shapes with themselves stored, counted and shuffled them once for each side.
Fix: The grid join can now pair a table with itself. It stores the shapes and counts their cells once, and one shuffle feeds both sides unless a crowded cell must be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 530 s, shuffle 4.69 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2587 -> 2060 s, shuffle 27.48 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 22.85 -> 12.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 620 -> 540 s, shuffle 4.69 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -56,7 +56,12 @@ class _CopiedBytes(NamedTuple):
 
 
 def box_pairs(
-    left: DataFrame, right: DataFrame, distance: float, right_bytes: str, cell: float | None = None, cut: bool = False
+    left: DataFrame | None,
+    right: DataFrame,
+    distance: float,
+    right_bytes: str,
+    cell: float | None = None,
+    cut: bool = False,
 ) -> DataFrame:
     """Every pair of rows whose ``bbox`` structs lie within ``distance``, once, with all their other columns.
 
@@ -69,12 +74,18 @@ def box_pairs(
     If the sides have the columns ``a_lane`` and ``b_lane``, these must be equal. With ``cut``, ``right`` holds
     ``contact.outlines``, and long lines among them are cut into pieces. The pairs are then those of the pieces, and
     have the column ``b_shape``, which the pieces of one line share. After a shuffle they also have ``ONE_PLACE``.
+
+    Without ``left``, the right rows meet each other and themselves at distance 0, and are computed, stored and counted
+    only once. Their other columns must start with ``b_``, and come back for the left side with ``a_``.
     """
     if not 0 <= distance < float("inf"):
         raise ValueError(f"the distance must be finite and not negative, got {distance}")
+    is_self_join = left is None
+    if is_self_join and (distance or cut):
+        raise ValueError("a distance or cut lines need a left side")
     cell = cell or max(2.0 * distance, _MIN_CELL_M)
-    left = _with_level(flatten_box(left, "a_"), "a_", 0.0, cell)
     right, sizes, right_level = _measured(flatten_box(right, "b_"), distance, cell, right_bytes, cut)
+    left = _as_left(right) if is_self_join else _with_level(flatten_box(left, "a_"), "a_", 0.0, cell)
     left_cells = _with_cells(left, "a_", 0.0, cell, right_level or 0)
     if sizes.total <= _broadcast_bytes(left.sparkSession):
         right_cells = _with_cells(right, "b_", distance, cell, _TOP_LEVEL).drop("_level", "_size")
@@ -82,11 +93,15 @@ def box_pairs(
         return pairs.withColumns(dict.fromkeys(MEETING_PLACE, F.lit(0)))
 
     loads = materialize(left_cells.groupBy("_cell").agg(F.count("*").alias("count"), F.max("a_level").alias("top")))
-    left_level = loads.agg(F.max("top")).first()[0]
+    left_level = right_level if is_self_join else loads.agg(F.max("top")).first()[0]
     if sizes.fullest_task > _COPIED_BYTES_PER_TASK:
         # Files are split by their compressed bytes, so one task may have read the rows for gigabytes of copies.
         right = deal(right, sizes.total / _RIGHT_BYTES_PER_TASK, "b_row")
     right_cells = _with_cells(right, "b_", distance, cell, left_level or 0).drop("_level", "_size")
+    if is_self_join:
+        joined = join_cells(None, loads.drop("top"), right_cells, sizes.total)
+        level = F.greatest("a_level", "b_level")
+        return _once_each(joined.withColumns({"_level": level, "_size": cell * F.pow(F.lit(_SPAN), level)}), distance)
     pairs = _once_each(join_cells(left_cells, loads.drop("top"), right_cells, sizes.total), distance)
     if "b_shape" not in pairs.columns:
         return pairs
@@ -94,21 +109,31 @@ def box_pairs(
     return pairs.withColumn(ONE_PLACE, F.expr("false" if right_level else in_one_cell))
 
 
-def join_cells(left: DataFrame, left_loads: DataFrame, right: DataFrame, right_bytes: float = 0) -> DataFrame:
+def join_cells(left: DataFrame | None, left_loads: DataFrame, right: DataFrame, right_bytes: float = 0) -> DataFrame:
     """Join on ``_cell``, given the left side's row ``count`` for each. Every pair stays at its ``MEETING_PLACE``.
 
     Where one side is crowded it is split, the right one by ``b_row``, and the other side is copied to every piece.
     Right rows that share a ``b_shape`` stay together. Pass the ``right_bytes`` of all right rows if they are wide.
+    Without ``left``, the right rows are on both sides.
     """
-    pieces, on = useful_pieces(left.sparkSession), ["_cell"]
-    right_loads = materialize(right.groupBy(*on).count())
+    pieces, on = useful_pieces(right.sparkSession), ["_cell"]
+    right_loads = left_loads if left is None else materialize(right.groupBy(*on).count())
+    # Both sides go to the same places, unless a cell is split.
+    is_shared = left is None and not left_loads.where(F.col("count") > _ROWS_PER_CELL_PIECE).count()
+    left = _as_left(right) if left is None else left
     hot_left, hot_right = (hot_keys(loads, _ROWS_PER_CELL_PIECE, pieces) for loads in (left_loads, right_loads))
     left = replicate(scatter(left, hot_left, on, left.columns, "_a"), hot_right, on, "_b")
     shape = "b_shape" if "b_shape" in right.columns else "b_row"
     right = replicate(scatter(right, hot_right, on, [shape], "_b"), hot_left, on, "_a")
     left, right = (side.selectExpr("*", f"_a * {pieces} + _b AS _salt").drop("_a", "_b") for side in (left, right))
     tasks = max(_meetings(left_loads, right_loads) / _MEETINGS_PER_TASK, right_bytes / _RIGHT_BYTES_PER_TASK)
-    left, right = (deal(side, tasks, *MEETING_PLACE) for side in (left, right))
+    if is_shared:
+        # One shuffle serves both sides if the same columns of each are used. Spark then sets no minimum of tasks.
+        least = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        right = deal(right, max(tasks, least), *MEETING_PLACE)
+        left = _as_left(right)
+    else:
+        left, right = (deal(side, tasks, *MEETING_PLACE) for side in (left, right))
     # Spark's size estimate overlooks the copies per cell, so it must not choose a broadcast by itself.
     return left.join(right.hint("merge"), list(MEETING_PLACE)).withMetadata("b_row", {"tasks": tasks})
 
@@ -136,6 +161,10 @@ def with_halo_tiles(points: DataFrame, size: float, halo: float) -> DataFrame:
     return points
 
 
+def _as_left(right: DataFrame) -> DataFrame:
+    return right.withColumnsRenamed({name: f"a_{name[2:]}" for name in right.columns if name.startswith("b_")})
+
+
 def _measured(
     right: DataFrame, distance: float, cell: float, right_bytes: str, cut: bool
 ) -> tuple[DataFrame, _CopiedBytes, int | None]:
@@ -198,5 +227,5 @@ def _once_each(joined: DataFrame, distance: float) -> DataFrame:
 def _meetings(left_loads: DataFrame, right_loads: DataFrame) -> float:
     """The work of a join on the cell, from each side's row ``count`` by cell."""
     left, right = left_loads.withColumnRenamed("count", "a"), right_loads.withColumnRenamed("count", "b")
-    both = left.join(right, "_cell", "full").fillna(0)
+    both = left.selectExpr("a", "a AS b") if left_loads is right_loads else left.join(right, "_cell", "full").fillna(0)
     return both.selectExpr(f"sum(double(a) * b + {_MEETINGS_PER_ROW} * (a + b))").first()[0] or 0.0

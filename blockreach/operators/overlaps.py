@@ -33,25 +33,24 @@ def find_overlaps(layer: DataFrame, key: str, min_area: float) -> DataFrame:
 
 def _overlapping_shapes(shapes: DataFrame, min_area: float) -> DataFrame:
     """Each overlapping pair of distinct shapes once, and each shape that several rows have paired with itself."""
-    shapes = materialize(spread(shapes, "shape").withColumn("area", ground_area(F.col("parts"))))
+    shapes = spread(shapes, "shape").withColumn("area", evaluated(ground_area(F.col("parts"))))
     shapes = shapes.where(F.col("area") > min_area)
-    columns = ("shape", "count", "parts", "area")
-    left, right = (shapes.selectExpr("bbox", *[f"{name} AS {name}_{side}" for name in columns]) for side in "ab")
+    shapes = shapes.selectExpr("bbox", "shape AS b_id", "count AS b_count", "parts AS b_parts", "area AS b_area")
 
     common_box = " * ".join(f"(least(a_{k}max, b_{k}max) - greatest(a_{k}min, b_{k}min))" for k in "xy")
-    pairs = box_pairs(left, right, 0.0, "48 * size(flatten(parts_b))").where(f"{common_box} > {double(min_area)}")
-    pairs = pairs.where("shape_a < shape_b OR shape_a = shape_b AND count_a > 1")
+    pairs = box_pairs(None, shapes, 0.0, "48 * size(flatten(b_parts))").where(f"{common_box} > {double(min_area)}")
+    pairs = pairs.where("a_id < b_id OR a_id = b_id AND a_count > 1")
     # The rings of both polygons together enclose the ground that lies in exactly one of them.
-    shared = (F.col("area_a") + F.col("area_b") - ground_area(F.concat("parts_a", "parts_b"))) / 2
-    smaller = F.least("area_a", "area_b")
+    shared = (F.col("a_area") + F.col("b_area") - ground_area(F.concat("a_parts", "b_parts"))) / 2
+    smaller = F.least("a_area", "b_area")
     areas = (evaluated(F.least(shared, smaller)).alias("overlap_m2"), smaller.alias("smaller_m2"))
-    return materialize(pairs.select("shape_a", "shape_b", "count_a", *areas).where(F.col("overlap_m2") > min_area))
+    pairs = pairs.select(F.col("a_id").alias("shape_a"), F.col("b_id").alias("shape_b"), "a_count", "b_count", *areas)
+    return materialize(pairs.where(F.col("overlap_m2") > min_area))
 
 
 def _with_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Each pair of shapes with every ``row_a`` of the one and ``row_b`` of the other, in one pass over the rows."""
-    # A shape that several rows have is paired with itself, so ``count_a`` names every hot key.
-    ends = pairs.selectExpr("stack(2, shape_a, count_a, shape_b, 1L) AS (shape, count)")
+    ends = pairs.selectExpr("stack(2, shape_a, a_count, shape_b, b_count) AS (shape, count)")
     paired = materialize(ends.groupBy("shape").agg(F.max("count").alias("count")))
     members = materialize(lookup(rows, paired, ["shape"], ["row"], "inner", loads=paired).drop("count"))
 
@@ -59,4 +58,4 @@ def _with_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         shape, row = f"shape_{side}", f"row_{side}"
         return lookup(members.toDF(shape, row), found, [shape], [row], "inner", loads=paired.toDF(shape, "count"))
 
-    return attach(materialize(attach(pairs.drop("count_a"), "a")), "b")
+    return attach(materialize(attach(pairs.drop("a_count", "b_count"), "a")), "b")

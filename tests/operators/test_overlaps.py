@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from blockreach.operators import overlaps, skew
+from blockreach.operators import grid, overlaps, skew
 from blockreach.session import materialize
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import box
@@ -25,6 +25,7 @@ def steps(monkeypatch):
         return materialize(df)
 
     monkeypatch.setattr(overlaps, "materialize", recording)
+    monkeypatch.setattr(grid, "materialize", recording)
     return planned
 
 
@@ -47,6 +48,29 @@ def test_candidates_are_measured_once_and_stored_only_if_they_overlap(spark, as_
     assert measured.count() == 1
 
 
+def test_shapes_are_measured_stored_counted_and_shuffled_once_for_both_sides(spark, as_on_a_cluster, settings, steps):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    overlaps.find_overlaps(layer(spark, "id", STRIPS), "id", 1.0)
+    (shapes,) = [df for df in steps if any("area" in name for name in df.columns)]
+    assert shapes._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sum("_cell" in df.columns for df in steps) == 1
+    measured = next(df for df in steps if "overlap_m2" in df.columns)
+    plan = measured._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("FileScan" in line and "parts" in line for line in plan) == 1
+    assert sum("ReusedExchange" in line and "parts" in line for line in plan) == 1
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "rows_per_piece"), [("0", 1_000), ("0", 2), ("1000000000", 1_000)])
+def test_shapes_of_all_sizes_meet_once_on_any_grid(spark, settings, monkeypatch, broadcast_bytes, rows_per_piece):
+    settings({grid.BROADCAST_SETTING: broadcast_bytes})
+    monkeypatch.setattr(grid, "_ROWS_PER_CELL_PIECE", rows_per_piece)
+    sides = [10, 20, 600, 9_000, 20_000, 300_000]
+    nested = layer(spark, "id", [polygon(box(-side / 2, -side / 2, side, side)) for side in sides])
+    found = overlaps.find_overlaps(nested, "id", 1.0).select("first.id", "second.id", "overlap_m2")
+    expected = [(a, b, sides[a - 1] ** 2.0) for a, b in itertools.combinations(range(1, len(sides) + 1), 2)]
+    assert_rows(found.collect(), expected)
+
+
 def test_the_copies_of_a_shape_are_split_over_tasks(spark, as_on_a_cluster, monkeypatch):
     hot_keys, pieces = skew.hot_keys, []
 
